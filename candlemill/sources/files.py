@@ -1,0 +1,36 @@
+"""Listing folders and keeping small text files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder behind Hadoop's file system API. It offers no way to delete or overwrite."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._new_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _path(self, name: str):
+        return self._new_path(f"{self.location}/{name}")
+
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
+
+    def children(self, name: str) -> list[str]:
+        return [status.getPath().getName() for status in self._system.listStatus(self._path(name))]
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, name: str, text: str, draft: str) -> None:
+        """Write `text` under the name `draft`, then rename it, so that `name` appears complete."""
+        with closing(self._system.create(self._path(draft), False)) as stream:
+            stream.write(bytearray(text.encode()))
+        if self.exists(name) or not self._system.rename(self._path(draft), self._path(name)):
+            raise FileExistsError(f"another writer has published {self.location}/{name}")
