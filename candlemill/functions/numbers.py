@@ -25,6 +25,11 @@ def round_price(number: str) -> str:
     return f"CAST({whole_cents} * 0.01 AS {PRICE})"
 
 
+def fits_price(number: str) -> str:
+    """Whether a double still fits the stored price type once it is rounded."""
+    return f"abs(rint({number} * 100)) < 1e10"
+
+
 def round_indicator(number: str) -> str:
     """A double as a stored indicator value, halves away from zero; null if it does not fit."""
     return f"try_cast({number} AS {INDICATOR_VALUE})"

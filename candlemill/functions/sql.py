@@ -1,4 +1,4 @@
-"""Shorthand for aggregate lists and window clauses."""
+"""Shorthand for aggregate lists, window clauses and costly expressions."""
 
 from __future__ import annotations
 
@@ -17,6 +17,14 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def once(expression: str) -> str:
+    """Keep a costly expression from being copied into later filters, which Spark would evaluate anew.
+
+    It becomes a generator of one row, so it must stand at the top of a select list.
+    """
+    return f"explode(array({expression}))"
+
+
 def over(keys: Sequence[str], order: str = "ts", frame: str = "") -> str:
     """A window clause over the rows that share `keys`."""
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import as_utc, instant
-from candlemill.jobs.loading import newest_bars, quarantine_oversized, quarantine_vendor_rows
+from candlemill.jobs.loading import quarantine_oversized, quarantine_vendor_rows
 from candlemill.jobs.writes import restate, upsert_rows
 from candlemill.operators.filters import watched, watched_symbols
 from candlemill.operators.indicators import STANDARD, IndicatorSet, calculate_indicators
+from candlemill.operators.normalize import newest_bars
 from candlemill.operators.reports import fetch_outcomes, run_report
 from candlemill.schemas import FETCH_OUTCOMES, INDICATORS, INGEST_COUNTS, PRICES
 from candlemill.session import cached, run_together

@@ -12,7 +12,7 @@ from candlemill.functions.times import instant
 from candlemill.jobs.writes import insert_absent, upsert_rows
 from candlemill.operators.indicators import IndicatorSet, calculate_indicators, oversized_indicators
 from candlemill.operators.merge import newest_per_key, upsert
-from candlemill.operators.normalize import normalize_bars, rejected_bars, rejected_values, storable_values
+from candlemill.operators.normalize import newest_bars, rejected_bars, rejected_values, storable_values
 from candlemill.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -29,11 +29,6 @@ from candlemill.session import cached, run_together
 from candlemill.sources.store import Store
 
 
-def newest_bars(vendor_rows: DataFrame) -> DataFrame:
-    """The last valid version of each bar, with its `row_id` and the number of valid `deliveries`."""
-    return newest_per_key(normalize_bars(vendor_rows), BAR_KEY, "row_id", count_as="deliveries")
-
-
 def _deliveries(batch: DataFrame) -> int:
     return batch.selectExpr("coalesce(sum(deliveries), 0)").first()[0]
 
@@ -81,8 +76,7 @@ def load_vendor_lines(store: Store, lines: DataFrame, clock: datetime) -> int:
     Files carry no sequence number, so the file whose name sorts last wins, and within it the greatest values.
     """
     quarantine_lines(store, lines)
-    order = f"struct(file_path, {', '.join(BAR_VALUES)})"
-    with cached(newest_per_key(normalize_bars(lines, keep=("file_path",)), BAR_KEY, order, "deliveries")) as bars:
+    with cached(newest_bars(lines, f"struct(file_path, {', '.join(BAR_VALUES)})", keep=["file_path"])) as bars:
         upsert_rows(store.table(PRICES), bars, clock)
         return _deliveries(bars)
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from candlemill.jobs.views import expose_store
 from candlemill.jobs.writes import insert_absent
-from candlemill.operators.merge import newest_per_key, stamped
-from candlemill.operators.normalize import normalize_bars
+from candlemill.operators.merge import stamped
+from candlemill.operators.normalize import newest_bars
 from candlemill.operators.reports import control_totals
-from candlemill.schemas import BAR_KEY, INDICATORS, PRICES, TableSpec
+from candlemill.schemas import INDICATORS, PRICES, TableSpec
 from candlemill.session import run_together
 from candlemill.sources.database import Database, read_database_table
 from candlemill.sources.store import Store
@@ -38,6 +38,6 @@ def bootstrap(store: Store, clock: datetime, vendor_rows: DataFrame | None = Non
     for spec in (PRICES, INDICATORS):
         store.table(spec).create()
     if vendor_rows is not None:
-        first_versions = newest_per_key(normalize_bars(vendor_rows), BAR_KEY, "~row_id")
+        first_versions = newest_bars(vendor_rows, order="~row_id")
         insert_absent(store.table(PRICES), stamped(first_versions, clock))
     expose_store(store)

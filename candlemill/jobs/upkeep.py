@@ -15,7 +15,7 @@ from candlemill.jobs.retention import RETENTION_DAYS, apply_retention
 from candlemill.jobs.writes import upsert_rows
 from candlemill.operators.indicators import STANDARD, IndicatorSet, session_indicators, stack_indicators
 from candlemill.operators.merge import absent_rows, newest_per_key
-from candlemill.operators.normalize import normalize_bars, storable_values
+from candlemill.operators.normalize import newest_bars, storable_values
 from candlemill.schemas import BAR_KEY, INDICATORS, LOADED_FETCHES, PRICES
 from candlemill.session import cached, run_together
 from candlemill.sources.store import Store
@@ -28,9 +28,8 @@ def load_fetches(store: Store, vendor_rows: DataFrame, clock: datetime, wanted:
     it yields. So every key ends with the value of the last fetch that has it, which takes one pass.
     """
     prices = store.table(PRICES)
-    valid = normalize_bars(vendor_rows, keep=("fetch_id", "row_id"))
     last_storable = [f"max_by({name}, IF({fits_indicator(name)}, fetch_id, NULL)) AS {name}" for name in wanted.series]
-    with cached(newest_per_key(valid, ["fetch_id", *BAR_KEY], "row_id")) as bars:
+    with cached(newest_bars(vendor_rows, within=["fetch_id"])) as bars:
         dates = prices.dates_of(bars)
         by_fetch = session_indicators(bars, wanted, within=["fetch_id"])
         values = storable_values(stack_indicators(by_fetch.groupBy(*BAR_KEY).agg(*exprs(*last_storable)), wanted))

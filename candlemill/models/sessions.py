@@ -29,7 +29,8 @@ def volume_profiles(bars: DataFrame, min_bars: int = 20) -> DataFrame:
 def cluster_sessions(bars: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """`volume_profiles` with the number of the k-means `cluster` that each belongs to."""
     profiles = checkpoint(volume_profiles(bars))
-    if profiles.isEmpty():
+    # k-means cannot be fitted to fewer than two different points.
+    if len(profiles.select(*SHARES).distinct().take(2)) < 2:
         return profiles.selectExpr("*", "0 AS cluster")
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster").fit(points)

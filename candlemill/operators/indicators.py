@@ -16,6 +16,7 @@ from candlemill.operators.history import CHUNK_ROWS, split_history, with_date
 from candlemill.operators.normalize import rejected_values, storable_values
 from candlemill.operators.smoothing import ema_decay, memory_rows, with_ema
 from candlemill.schemas import SESSION_KEY
+from candlemill.session import spread
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def close_steps(bars: DataFrame, keys: Sequence[str] = SESSION_KEY, keep: Sequen
     `delta` is the change from the previous close, and 0 for the first bar.
     """
     closes = with_date(bars).selectExpr(*keys, *keep, "ts", f"{cents('c')} AS close")
-    return closes.selectExpr(
+    return spread(closes, keys).selectExpr(
         "*",
         f"row_number() {over(keys)} - 1 AS position",
         f"count(*) {over(keys, frame=WHOLE)} AS group_bars",

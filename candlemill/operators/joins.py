@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.session import shuffle_partitions
+from candlemill.session import shuffle_partitions, spread
 
 # Grid cells are 8^level wide, from about a cent upwards. The top level is a single cell.
 _FINEST_LEVEL, _TOP_LEVEL = -2, 7
@@ -19,8 +19,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     Spark sizes a join by its input. It would broadcast a side that has been exploded since it was
     measured, or merge small inputs into one task that then has to produce the whole output.
     """
-    partitions = shuffle_partitions(left)
-    return left.repartition(partitions, *keys).join(right.repartition(partitions, *keys).hint("merge"), list(keys))
+    return spread(left, keys).join(spread(right, keys).hint("merge"), list(keys))
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -34,13 +33,13 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     shares = counts.withColumn("all_rows", counts.selectExpr("sum(key_rows)").scalar())
     salts = f"ceil({shuffle_partitions(many)} * key_rows / all_rows) AS salts"
     busy = F.broadcast(shares.selectExpr(*keys, salts).where("salts > 1"))
-    spread = many.join(busy, list(keys), "left").selectExpr(
+    salted = many.join(busy, list(keys), "left").selectExpr(
         *many.columns, f"pmod(xxhash64({spread_by}), coalesce(salts, 1)) AS salt"
     )
     copies = few.join(busy, list(keys), "left").selectExpr(
         *few.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
     )
-    return fan_out_join(spread, copies, [*keys, "salt"]).drop("salt")
+    return fan_out_join(salted, copies, [*keys, "salt"]).drop("salt")
 
 
 def range_join(ranges: DataFrame, points: DataFrame, keys: Sequence[str], ends: tuple[str, str], at: str) -> DataFrame:

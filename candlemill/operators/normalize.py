@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import fits_indicator, round_indicator, round_price
+from candlemill.functions.numbers import fits_indicator, fits_price, round_indicator, round_price
+from candlemill.functions.sql import once
 from candlemill.functions.times import parse_bar_time
+from candlemill.operators.merge import newest_per_key
 
 # Stored price columns and the vendor's names for them.
 VENDOR_PRICES = {"o": "open", "h": "high", "l": "low", "c": "close"}
@@ -16,7 +20,7 @@ _BAR_FAULT = f"""
          WHEN ts IS NULL THEN 'bad_time'
          WHEN {" OR ".join(f"{name} IS NULL OR isnan({name})" for name in VENDOR_PRICES.values())}
               THEN 'missing_price'
-         WHEN {" OR ".join(f"{name} IS NULL" for name in VENDOR_PRICES)} THEN 'price_overflow'
+         WHEN NOT ({" AND ".join(map(fits_price, VENDOR_PRICES.values()))}) THEN 'price_overflow'
          WHEN volume IS NULL THEN 'missing_volume'
     END"""
 
@@ -27,28 +31,45 @@ _VALUE_FAULT = f"""
     END"""
 
 
-def _converted(vendor_rows: DataFrame) -> DataFrame:
-    """Add `ts` and the rounded prices, null where they cannot be had."""
-    added = [f"{round_price(source)} AS {name}" for name, source in VENDOR_PRICES.items()]
-    if "ts" not in vendor_rows.columns:
-        # A filter is not pushed through a generator, so each time is parsed once instead of twice.
-        added.append(f"explode(array({parse_bar_time('bar_time')})) AS ts")
-    return vendor_rows.selectExpr("*", *added)
+def _timed(vendor_rows: DataFrame) -> DataFrame:
+    if "ts" in vendor_rows.columns:
+        return vendor_rows
+    return vendor_rows.selectExpr("*", f"{once(parse_bar_time('bar_time'))} AS ts")
+
+
+def _valid_bars(vendor_rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    prices = [f"{source} AS {name}" for name, source in VENDOR_PRICES.items()]
+    valid = _timed(vendor_rows).where(f"{_BAR_FAULT} IS NULL")
+    return valid.selectExpr(*keep, "upper(symbol) AS symbol", "ts", *prices, "volume AS v")
+
+
+def _in_cents(bars: DataFrame) -> DataFrame:
+    return bars.withColumns({name: F.expr(round_price(name)) for name in VENDOR_PRICES})
 
 
-def normalize_bars(vendor_rows: DataFrame, keep: tuple[str, ...] = ("row_id",)) -> DataFrame:
+def normalize_bars(vendor_rows: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """The valid vendor rows as bars: upper-case symbol, UTC instant, prices in cents.
 
     The time comes from the text `bar_time`, or from `ts` if a reader has parsed it already.
     Repeats and revisions stay. The columns in `keep` are passed through.
     """
-    valid = _converted(vendor_rows).where(f"{_BAR_FAULT} IS NULL")
-    return valid.selectExpr(*keep, "upper(symbol) AS symbol", "ts", *VENDOR_PRICES, "volume AS v")
+    return _in_cents(_valid_bars(vendor_rows, keep))
+
+
+def newest_bars(
+    vendor_rows: DataFrame, order: str = "row_id", keep: Sequence[str] = ("row_id",), within: Sequence[str] = ()
+) -> DataFrame:
+    """Of `normalize_bars`, each bar's version with the greatest `order`, and its number of `deliveries`.
+
+    `within` names columns that keep versions apart, such as the fetch that brought them.
+    """
+    versions = _valid_bars(vendor_rows, [*within, *keep])
+    return _in_cents(newest_per_key(versions, [*within, "symbol", "ts"], order, count_as="deliveries"))
 
 
 def rejected_bars(vendor_rows: DataFrame) -> DataFrame:
     """The rows that `normalize_bars` leaves out, unchanged, each with the first `reason` that applies."""
-    checked = _converted(vendor_rows).selectExpr(*vendor_rows.columns, f"{_BAR_FAULT} AS reason")
+    checked = _timed(vendor_rows).selectExpr(*vendor_rows.columns, f"{_BAR_FAULT} AS reason")
     return checked.where("reason IS NOT NULL")
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs.daily import rebuild_daily_aggregates, rebuild_daily_ohlcv, refresh_days
-from candlemill.jobs.loading import backfill_indicators, newest_bars
+from candlemill.jobs.loading import backfill_indicators
 from candlemill.jobs.retention import apply_retention
 from candlemill.jobs.setup import bootstrap, import_tables
 from candlemill.jobs.upkeep import run_upkeep
 from candlemill.jobs.writes import upsert_rows
 from candlemill.operators.history import with_date
 from candlemill.operators.indicators import IndicatorSet
+from candlemill.operators.normalize import newest_bars
 from candlemill.operators.reports import store_totals
 from candlemill.plans.clocks import CLEANUP_CLOCK, LOAD_CLOCK, UPKEEP_CLOCK
 from candlemill.plans.stores import new_store, store_with_copies

@@ -9,7 +9,12 @@ from candlemill.schemas import TableSpec
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table of the folder, with its declared schema."""
-    return spark.read.schema(spec.ddl).parquet(f"{data_dir}/{spec.name}.parquet")
+    return read_files(spark, f"{data_dir}/{spec.name}.parquet", spec)
+
+
+def read_files(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """A Parquet file or folder anywhere, with the table's declared schema."""
+    return spark.read.schema(spec.ddl).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

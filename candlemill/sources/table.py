@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
@@ -23,6 +24,8 @@ from candlemill.sources.files import Folder
 
 Dates = Collection[date | None]
 
+MAX_FOLDERS_PER_DATE = 24
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {"json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}}
 
@@ -31,6 +34,11 @@ def _list_name(number: int) -> str:
     return f"current/{number:010d}.txt"
 
 
+def _list_number(write: str) -> int:
+    """The number of the list that a write was made for."""
+    return int(write.removeprefix("write=").partition("_")[0])
+
+
 def _date_of(folder: str) -> date | None:
     text = folder.partition("/date=")[2]
     return None if text in ("", _NULL_PARTITION) else date.fromisoformat(text)
@@ -48,7 +56,7 @@ class Table:
         self._root = Folder(spark, location)
         self._data = f"{location}/data"
         self._number = self._newest_number()
-        self._folders = self._root.read_text(_list_name(self._number)).split() if self._number else []
+        self._folders = self._listed(self._number) if self._number else []
 
     def exists(self) -> bool:
         return self._number > 0
@@ -72,14 +80,17 @@ class Table:
         """The folders that hold the table's rows, for all dates or only the given ones."""
         return [f"{self._data}/{folder}" for folder in self._folders if dates is None or _date_of(folder) in dates]
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that are no part of the table, for the storage's own cleanup to take.
+    def superseded_paths(self, spare_lists: int = 0) -> list[str]:
+        """Folders that the table no longer needs, for the storage's own cleanup to take.
 
-        Ask while nothing writes to the table, because a write in progress is listed too.
+        A write in progress is never among them. `spare_lists` also spares what that many earlier
+        lists name, for the sake of readers that are still at work.
         """
+        recent = range(max(self._number - spare_lists, 1), self._number + 1)
+        needed = {folder for number in recent for folder in self._listed(number)}
         writes = self._root.children("data") if self._root.exists("data") else []
-        found = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self._data}/{folder}" for folder in sorted(found - set(self._folders))]
+        settled = [folder for write in writes if _list_number(write) <= self._number for folder in self._folders_of(write)]
+        return [f"{self._data}/{folder}" for folder in sorted(settled) if folder not in needed]
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The declared columns, for all dates or only the given ones."""
@@ -98,9 +109,13 @@ class Table:
         return reader.load(paths, basePath=self._data, **options).drop("write")
 
     def append(self, rows: DataFrame) -> None:
+        """Add `rows`. A date that many appends have scattered over small files is gathered again."""
         written = self._write(rows)
         if written or not self.exists():
             self._publish(self._folders + written)
+        scattered = [day for day, count in Counter(map(_date_of, self._folders)).items() if count > MAX_FOLDERS_PER_DATE]
+        if scattered:
+            self.replace(self.read(scattered), scattered)
 
     def replace(self, rows: DataFrame, dates: Dates | None = None) -> None:
         """Put `rows` in place of the whole table, or of the given dates. All change at once."""
@@ -119,7 +134,7 @@ class Table:
         columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items() if name not in partition]
         if partition:
             columns.append(self._date_column())
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"write={self._number + 1}_{uuid.uuid4().hex}"
         (
             rows.selectExpr(*columns)
             .hint("rebalance", *partition)
@@ -131,12 +146,14 @@ class Table:
                 **_FORMAT_OPTIONS.get(self.spec.file_format, {}),
             )
         )
-        return self._folders_of(write)
+        return [folder for folder in self._folders_of(write) if not partition or folder != write]
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self.spec.dated_by:
-            return [write]
-        return [f"{write}/{name}" for name in self._root.children(f"data/{write}") if name.startswith("date=")]
+        """The date folders of a write, or its own folder if it has none."""
+        return [f"{write}/{name}" for name in self._root.children(f"data/{write}") if name.startswith("date=")] or [write]
+
+    def _listed(self, number: int) -> list[str]:
+        return self._root.read_text(_list_name(number)).split()
 
     def _publish(self, folders: list[str]) -> None:
         draft = f"current/_{uuid.uuid4().hex}"

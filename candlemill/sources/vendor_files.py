@@ -8,11 +8,11 @@ number where a string belongs, so the form of every line and field is checked as
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from candlemill.functions.sql import once
 from candlemill.functions.times import parse_bar_date, parse_bar_time
 
 FIELDS = ("symbol", "ts", "open", "high", "low", "close", "volume")
@@ -29,7 +29,7 @@ _INTEGER_TEXT = r"\A[+-]?\d++\z"
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = files.selectExpr(r"regexp_replace(value, r'\r\z', '') AS line", "_metadata.file_path")
+    lines = files.selectExpr(r"trim(TRAILING '\r' FROM value) AS line", "_metadata.file_path")
     return lines.where("trim(line) != ''")
 
 
@@ -37,15 +37,19 @@ def _finite(number: str) -> str:
     return f"IF(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def _sorted_out(records: DataFrame, typed: Mapping[str, str], given: Iterable[str], ts: str) -> DataFrame:
-    """Convert each field. A line is good if it has a record and every field that is given converts."""
-    converted = records.selectExpr("*", *(f"{conversion} AS typed_{name}" for name, conversion in typed.items()))
-    checks = [f"(typed_{name} IS NOT NULL OR NOT {is_given})" for name, is_given in zip(typed, given)]
-    checked = converted.selectExpr("*", f"record IS NOT NULL AND {' AND '.join(checks)} AS is_good")
-    values = ["upper(typed_Symbol)", ts, *(f"typed_{name}" for name in (*_PRICES, "Volume"))]
+def _sorted_out(lines: DataFrame, record: str, typed: Mapping[str, str], is_given: str, ts: str) -> DataFrame:
+    """Parse each line to a `record` and convert its fields. In a good line, every field that is given converts."""
+    fields = ", ".join(f"{conversion} AS {name}" for name, conversion in typed.items())
+    checks = " AND ".join(f"(typed.{name} IS NOT NULL OR NOT {is_given.format(f'record.{name}')})" for name in typed)
+    checked = (
+        lines.selectExpr("*", f"{once(record)} AS record")
+        .selectExpr("*", f"{once(f'struct({fields})')} AS typed")
+        .selectExpr("*", f"{once(f'IF(record IS NOT NULL AND {checks}, typed, NULL)')} AS good")
+    )
+    values = ["upper(good.Symbol)", ts, *(f"good.{name}" for name in (*_PRICES, "Volume"))]
     return checked.selectExpr(
-        *(f"IF(is_good, {value}, NULL) AS {name}" for name, value in zip(FIELDS, values)),
-        "IF(is_good, NULL, line) AS bad_line",
+        *(f"{value} AS {name}" for name, value in zip(FIELDS, values)),
+        "IF(good IS NULL, line, NULL) AS bad_line",
         "line",
         "file_path",
     )
@@ -53,46 +57,45 @@ def _sorted_out(records: DataFrame, typed: Mapping[str, str], given: Iterable[st
 
 def read_csv_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of CSV files. Headers are skipped wherever they stand."""
-    lines = _read_lines(spark, folder).where(F.col("line") != ",".join(_HEADER))
-    parsed = F.from_csv("line", ", ".join(f"{name} STRING" for name in _HEADER), {"escape": '"'})
-    records = lines.withColumn("record", F.when(F.col("line").rlike(_CSV_LINE), parsed))
 
     def number(name: str, form: str, kind: str) -> str:
         return f"IF(record.{name} RLIKE r'{form}', try_cast(record.{name} AS {kind}), NULL)"
 
+    lines = _read_lines(spark, folder).where(f"line != '{','.join(_HEADER)}'")
+    schema = ", ".join(f"{name} STRING" for name in _HEADER)
+    record = f"""IF(line RLIKE r'{_CSV_LINE}', from_csv(line, '{schema}', map('escape', '"')), NULL)"""
     typed = {
         "Symbol": "nullif(record.Symbol, '')",
         "Datetime": parse_bar_time("record.Datetime"),
         **{name: _finite(number(name, _DECIMAL_TEXT, "DOUBLE")) for name in _PRICES},
         "Volume": number("Volume", _INTEGER_TEXT, "BIGINT"),
     }
-    return _sorted_out(records, typed, (f"coalesce(record.{name}, '') != ''" for name in typed), "typed_Datetime")
+    return _sorted_out(lines, record, typed, "coalesce({0}, '') != ''", "good.Datetime")
 
 
 def read_json_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of JSON files, intraday or daily. Unknown keys are ignored."""
+
+    def field(name: str, json_types: Sequence[str], kind: str) -> str:
+        is_right = " OR ".join(f"startswith(schema_of_variant(record.{name}), '{found}')" for found in json_types)
+        return f"IF({is_right}, try_cast(record.{name} AS {kind}), NULL)"
+
     # The parser stops after the first value. Inside a list that must end with the line's own
     # checksum, anything after the object makes the line fail.
-    listed = _read_lines(spark, folder).selectExpr(
-        "*", "try_parse_json(concat('[', line, ',', xxhash64(line), ']')) AS items"
-    )
+    items = "try_parse_json(concat('[', line, ',', xxhash64(line), ']'))"
+    lines = _read_lines(spark, folder).selectExpr("*", f"{once(items)} AS items")
     schema = "STRUCT<" + ", ".join(f"{name}: VARIANT" for name in (*_HEADER, "Date")) + ">"
     is_alone = "try_variant_get(items, '$[1]', 'BIGINT') = xxhash64(line)"
-    records = listed.selectExpr("*", f"IF({is_alone}, try_variant_get(items, '$[0]', '{schema}'), NULL) AS record")
-
-    def field(name: str, json_types: str, kind: str) -> str:
-        is_right = f"substring_index(schema_of_variant(record.{name}), '(', 1) IN ({json_types})"
-        return f"IF({is_right}, try_cast(record.{name} AS {kind}), NULL)"
-
+    record = f"IF({is_alone}, try_variant_get(items, '$[0]', '{schema}'), NULL)"
     typed = {
-        "Symbol": field("Symbol", "'STRING'", "STRING"),
-        "Datetime": parse_bar_time(field("Datetime", "'STRING'", "STRING")),
-        "Date": parse_bar_date(field("Date", "'STRING'", "STRING")),
-        **{name: _finite(field(name, "'BIGINT', 'DECIMAL', 'DOUBLE'", "DOUBLE")) for name in _PRICES},
-        "Volume": field("Volume", "'BIGINT'", "BIGINT"),
+        "Symbol": field("Symbol", ["STRING"], "STRING"),
+        "Datetime": parse_bar_time("try_cast(record.Datetime AS STRING)"),
+        "Date": parse_bar_date("try_cast(record.Date AS STRING)"),
+        **{name: _finite(field(name, ["DECIMAL", "BIGINT", "DOUBLE"], "DOUBLE")) for name in _PRICES},
+        "Volume": field("Volume", ["BIGINT"], "BIGINT"),
     }
-    given = (f"(record.{name} IS NOT NULL AND NOT is_variant_null(record.{name}))" for name in typed)
-    return _sorted_out(records, typed, given, "coalesce(typed_Datetime, typed_Date)")
+    is_given = "({0} IS NOT NULL AND NOT is_variant_null({0}))"
+    return _sorted_out(lines, record, typed, is_given, "coalesce(good.Datetime, good.Date)")
 
 
 READERS = {"csv": read_csv_bars, "json": read_json_bars}

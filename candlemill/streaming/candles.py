@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlemill.functions.times import DAY, MINUTE, bucket_start
 from candlemill.jobs.writes import insert_absent, keep_newest, restate
 from candlemill.operators.candles import resample, trades_to_bars, valid_trades
-from candlemill.operators.merge import newest_per_key
-from candlemill.operators.normalize import normalize_bars
+from candlemill.operators.normalize import newest_bars
 from candlemill.schemas import BAR, BAR_KEY, TICKS, TableSpec
 from candlemill.session import cached
 from candlemill.sources.store import Store
@@ -57,7 +56,7 @@ def start_candles(
 
     def absorb(batch: DataFrame) -> None:
         stored = store.table(CANDLE_BARS)
-        with cached(newest_per_key(normalize_bars(batch), BAR_KEY, "row_id")) as bars:
+        with cached(newest_bars(batch)) as bars:
             dates = keep_newest(stored, bars, "row_id")
             buckets = _buckets_of(bars, seconds)
             candles = resample(_in_buckets(stored.read(dates), buckets, seconds), seconds)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import utc_date
-from candlemill.jobs.loading import newest_bars, quarantine_oversized, quarantine_vendor_rows
+from candlemill.jobs.loading import quarantine_oversized, quarantine_vendor_rows
 from candlemill.jobs.writes import keep_newest, upsert_rows
 from candlemill.operators.filters import watched
 from candlemill.operators.history import with_date
 from candlemill.operators.indicators import STANDARD, IndicatorSet, calculate_indicators
 from candlemill.operators.merge import upsert
+from candlemill.operators.normalize import newest_bars
 from candlemill.schemas import BAR_KEY, BAR_VERSIONS, INDICATOR_KEY, INDICATORS, PRICES, SESSION_KEY
 from candlemill.session import cached, run_together
 from candlemill.sources.store import Store
