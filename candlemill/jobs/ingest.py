@@ -50,7 +50,7 @@ def ingest(
                 store.spark,
                 lambda: upsert_rows(prices, bars, clock, dates),
                 lambda: upsert_rows(store.table(INDICATORS), values, clock, dates),
-                lambda: quarantine_oversized(store, bars, wanted),
+                lambda: quarantine_oversized(store, bars, wanted, clock),
                 lambda: _record_counts(store, watchlist, bars, values, clock),
             )
 

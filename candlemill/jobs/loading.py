@@ -38,10 +38,14 @@ def quarantine_vendor_rows(store: Store, vendor_rows: DataFrame) -> None:
     insert_absent(store.table(REJECTED_BARS), rejected_bars(vendor_rows))
 
 
-def quarantine_oversized(store: Store, bars: DataFrame, wanted: IndicatorSet, within: Sequence[str] = ()) -> None:
-    """Keep the indicators of `bars` that are too large for the stored type in `rejected_values`."""
+def quarantine_oversized(
+    store: Store, bars: DataFrame, wanted: IndicatorSet, clock: datetime, within: Sequence[str] = ()
+) -> None:
+    """Keep the indicators of `bars` that are too large for the stored type in `rejected_values`, each once a day."""
     oversized = oversized_indicators(bars, wanted, within)
-    insert_absent(store.table(REJECTED_VALUES), newest_per_key(oversized, INDICATOR_KEY, "value"))
+    if within:
+        oversized = newest_per_key(oversized, INDICATOR_KEY, "value")
+    insert_absent(store.table(REJECTED_VALUES), oversized.selectExpr("*", f"{instant(clock)} AS rejected_at"))
 
 
 def quarantine_lines(store: Store, lines: DataFrame) -> None:
@@ -98,5 +102,5 @@ def backfill_indicators(store: Store, bars: DataFrame, wanted: IndicatorSet, clo
     run_together(
         store.spark,
         lambda: upsert_rows(indicators, calculate_indicators(bars, wanted), clock, indicators.dates_of(bars)),
-        lambda: quarantine_oversized(store, bars, wanted),
+        lambda: quarantine_oversized(store, bars, wanted, clock),
     )

@@ -37,7 +37,7 @@ def load_fetches(store: Store, vendor_rows: DataFrame, clock: datetime, wanted:
             store.spark,
             lambda: upsert_rows(prices, newest_per_key(bars, BAR_KEY, "fetch_id"), clock, dates),
             lambda: upsert_rows(store.table(INDICATORS), values, clock, dates),
-            lambda: quarantine_oversized(store, bars, wanted, within=["fetch_id"]),
+            lambda: quarantine_oversized(store, bars, wanted, clock, within=["fetch_id"]),
         )
 
 

@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import cents, clamp, double
 from candlemill.functions.sql import exprs, over
 from candlemill.operators.history import with_date
-from candlemill.operators.joins import salted_join
+from candlemill.operators.joins import lookup_join
 from candlemill.operators.returns import bar_returns
 from candlemill.schemas import SESSION_KEY
 from candlemill.session import checkpoint
 
-# Bounds take under 100 bytes per symbol, so up to this many are broadcast.
-MAX_BROADCAST_SYMBOLS = 500_000
-
 # For each feature, the least spread that is assumed. Without one, a flat symbol's first tick would
 # be infinitely unusual. Move and range are fractions of the price, and volume is a logarithm.
 _LEAST_SPREAD = {"move": "greatest(1e-4, tick)", "range": "greatest(1e-4, tick)", "volume": "0.5D"}
@@ -27,9 +24,7 @@ _QUANTILE_SPAN = 3.29
 _SHRINKAGE = 0.9
 
 
-def clip_return_outliers(
-    bars: DataFrame, deviations: float = 4.0, max_passes: int = 10, max_broadcast: int = MAX_BROADCAST_SYMBOLS
-) -> DataFrame:
+def clip_return_outliers(bars: DataFrame, deviations: float = 4.0, max_passes: int = 10) -> DataFrame:
     """Each symbol's `sigma` of log returns, after repeatedly discarding those too many `deviations` from the mean.
 
     The kept returns always form an interval, so a pass is one aggregate that narrows each symbol's
@@ -62,14 +57,9 @@ def clip_return_outliers(
         finished.append(done.selectExpr("symbol", "kept", "total - kept AS discarded", f"{passes} AS rounds", "sigma"))
 
         bounds = state.where("goes_on").selectExpr("symbol", "total", "low", "high")
-        symbols = bounds.count()
-        if not symbols:
+        if bounds.isEmpty():
             break
-        if symbols <= max_broadcast:
-            bounded = returns.join(F.broadcast(bounds), "symbol")
-        else:
-            bounded = salted_join(returns, bounds, ["symbol"], "ts")
-        kept = bounded.where("log_return BETWEEN low AND high")
+        kept = lookup_join(returns, bounds, ["symbol"]).where("log_return BETWEEN low AND high")
     return reduce(DataFrame.unionByName, finished)
 
 
@@ -87,19 +77,18 @@ def _bar_features(bars: DataFrame) -> DataFrame:
     earlier = in_cents.selectExpr("*", *(f"lag(c, {back}) {over(SESSION_KEY)} AS c_{back}" for back in (1, 2)))
     near, far = relative("c", "coalesce(c_1, o)"), relative("c", "coalesce(c_2, o)")
     return earlier.selectExpr(
-        *SESSION_KEY,
+        "symbol",
         "ts",
         f"IF(abs({near}) <= abs({far}), {near}, {far}) AS move",
         f"{relative('h', 'l')} AS range",
         "sign(v) * log1p(abs(CAST(v AS DOUBLE))) AS volume",
-        "1 / greatest(abs(c), 1) AS tick",
+        "1 / greatest(abs(c), 1) AS own_tick",
     )
 
 
 def _attach_by_symbol(rows: DataFrame, *aggregates: str) -> DataFrame:
-    """Add per-symbol aggregates to every row. They are joined day by day, which spreads a busy symbol."""
-    learned = rows.groupBy("symbol").agg(*exprs(*aggregates, "collect_set(date) AS dates"))
-    return rows.join(learned.selectExpr("* EXCEPT (dates)", "explode(dates) AS date"), list(SESSION_KEY))
+    """Add per-symbol aggregates to every row. They are fixed first, so that every retry sees the same."""
+    return lookup_join(rows, checkpoint(rows.groupBy("symbol").agg(*exprs(*aggregates))), ["symbol"])
 
 
 def score_unusual_bars(bars: DataFrame, review_from: float = 8.0) -> DataFrame:
@@ -110,10 +99,10 @@ def score_unusual_bars(bars: DataFrame, review_from: float = 8.0) -> DataFrame:
     `cause` names the feature furthest out, and `needs_review` marks scores from `review_from` on.
     """
     sketches = [f"percentile_approx({name}, array(0.05, 0.5, 0.95), 1000) AS {name}_usual" for name in _LEAST_SPREAD]
-    features = _bar_features(bars).withColumnRenamed("tick", "own_tick")
+    features = checkpoint(_bar_features(bars))
     located = _attach_by_symbol(features, *sketches, "percentile_approx(own_tick, 0.5, 100) AS tick")
     standard = located.selectExpr(
-        *SESSION_KEY,
+        "symbol",
         "ts",
         *(
             f"({name} - {name}_usual[1]) / greatest(({name}_usual[2] - {name}_usual[0]) / {_QUANTILE_SPAN}, {least})"
@@ -127,7 +116,7 @@ def score_unusual_bars(bars: DataFrame, review_from: float = 8.0) -> DataFrame:
         return f"{_SHRINKAGE} * coalesce(try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y}))), 0)"
 
     related = _attach_by_symbol(
-        checkpoint(standard),
+        standard,
         f"{correlation('move', 'range')} AS move_range",
         f"{correlation('move', 'volume')} AS move_volume",
         f"{correlation('range', 'volume')} AS range_volume",

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import exprs, over
 from candlemill.functions.times import MINUTE, bucket_number, next_boundary_number, shift
-from candlemill.operators.alerts import PRICE_SERIES, active, closes, crossings, evaluated_points, holds, price_rules
-from candlemill.operators.history import with_neighbours, with_running
-from candlemill.operators.joins import fan_out_join
+from candlemill.operators import alerts
+from candlemill.operators.alerts import PRICE_SERIES, active, crossings, holds, price_rules
+from candlemill.operators.history import with_running
+from candlemill.operators.joins import fan_out_join, lookup_join
+from candlemill.session import checkpoint
 
 _SERIES = (*PRICE_SERIES, "lookback_s")
+_SHARED_SERIES = (*PRICE_SERIES, "reach")
 
 
 def _first_minute(ts: str) -> str:
@@ -30,27 +33,38 @@ def _as_time(minute: str) -> str:
     return f"timestamp_seconds(({minute}) * {MINUTE})"
 
 
-def _with_spans(evaluated: DataFrame) -> DataFrame:
-    """Each evaluated point is in force from `minute` to just before `until`."""
-    linked = with_neighbours(evaluated, _SERIES, before=["ts", "value"], after=["ts"])
-    return linked.selectExpr(
-        "*", f"{_first_minute('ts')} AS minute", f"least({_expiry('ts')}, {_first_minute('next_ts')}) AS until"
+def _steps(rules: DataFrame, bars: DataFrame) -> DataFrame:
+    reachable = alerts.reachable_points(rules, alerts.closes(bars), PRICE_SERIES)
+    return alerts.evaluated_steps(reachable, PRICE_SERIES).selectExpr(
+        *_SHARED_SERIES,
+        "ts",
+        "value",
+        "previous_ts",
+        "previous_value",
+        f"{bucket_number('evaluated_at', MINUTE)} AS minute",
+        f"{bucket_number('next_evaluated_at', MINUTE)} AS next_minute",
     )
 
 
-def _breaches(rules: DataFrame, evaluated: DataFrame) -> DataFrame:
+def _spans(rules: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each lookback in use, a step's close is in force from `minute` to just before `until`."""
+    lookbacks = alerts.with_reach(rules).select(*_SHARED_SERIES, "lookback_s").distinct()
+    return lookup_join(steps, lookbacks, _SHARED_SERIES).selectExpr("*", f"least({_expiry('ts')}, next_minute) AS until")
+
+
+def _breaches(rules: DataFrame, spans: DataFrame) -> DataFrame:
     """Each run of minutes in which a rule holds: from `start` to just before `stop`.
 
     Running out of data is a step to a null value, and getting data again a step from one.
     `last_point` is the minute at which the run's last close came into force.
     """
     follows_on = f"{_expiry('previous_ts')} >= minute"
-    runs_out = f"NOT until <=> {_first_minute('next_ts')}"
-    steps = _with_spans(evaluated).selectExpr(
+    steps = spans.selectExpr(
         *_SERIES,
+        "reach",
         f"""stack(2,
             minute, {_first_minute("previous_ts")}, IF({follows_on}, previous_value, NULL), value,
-            until, minute, IF({runs_out}, value, NULL), NULL
+            until, minute, IF(until = next_minute, NULL, value), NULL
         ) AS (start, point_before, previous_value, value)""",
     )
     # A rule changes at most once per minute of the calendar, however busy its symbol is.
@@ -58,7 +72,7 @@ def _breaches(rules: DataFrame, evaluated: DataFrame) -> DataFrame:
     changes = crossings(rules, steps, _SERIES).selectExpr(
         "rule_id",
         "op",
-        *_SERIES,
+        *_SHARED_SERIES,
         "start",
         f"{holds('value')} AS begins",
         f"lead(start) {rule} AS stop",
@@ -73,16 +87,15 @@ def sustained_breaches(rules: DataFrame, bars: DataFrame, pending_minutes: int =
     A minute without data ends a breach. `extreme_close` is the close furthest beyond the threshold.
     """
     rules = price_rules(active(rules))
-    evaluated = evaluated_points(rules, closes(bars), PRICE_SERIES)
-    lasting = _breaches(rules, evaluated).where(f"stop - start > {pending_minutes}")
+    steps = checkpoint(_steps(rules, bars))
+    lasting = _breaches(rules, _spans(rules, steps)).where(f"stop - start > {pending_minutes}")
 
     # An hour holds at most 60 points, and only a breach's first and last hour have to be searched.
-    points = evaluated.selectExpr(*_SERIES, "value", f"{_first_minute('ts')} AS minute", "minute div 60 AS hour")
-    hours = points.groupBy(*_SERIES, "hour").agg(
+    hours = steps.groupBy(*_SHARED_SERIES, *exprs("minute div 60 AS hour")).agg(
         *exprs("collect_list(struct(minute, value)) AS points", "array(min(value), max(value)) AS extremes")
     )
     visits = lasting.selectExpr("*", "explode(sequence(start div 60, last_point div 60)) AS hour")
-    seen = fan_out_join(visits, hours, [*_SERIES, "hour"]).selectExpr(
+    seen = fan_out_join(visits, hours, [*_SHARED_SERIES, "hour"]).selectExpr(
         "*",
         """IF(hour > start div 60 AND hour < last_point div 60, extremes,
               filter(points, point -> point.minute BETWEEN start AND last_point).value) AS closes""",
@@ -126,8 +139,8 @@ def rule_statistics(rules: DataFrame, bars: DataFrame) -> DataFrame:
     start = bars.selectExpr(_first_minute("min(ts)")).scalar()
     end = bars.selectExpr(f"{bucket_number('max(ts)', MINUTE)} + 1").scalar()
     rules = price_rules(rules)
-    spans = _with_spans(evaluated_points(rules, closes(bars), PRICE_SERIES))
-    levels = _price_levels(spans.withColumn("history_end", end).where("minute < history_end"))
+    spans = _spans(rules, _steps(rules, bars))
+    levels = checkpoint(_price_levels(spans.withColumn("history_end", end).where("minute < history_end")))
 
     # A level equal to a threshold must count as below it for 'gt', and as not below it for 'lt'.
     thresholds = rules.selectExpr(*_SERIES, "threshold AS level", "rule_id", "op")

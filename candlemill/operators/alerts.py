@@ -20,10 +20,11 @@ from candlemill.functions.numbers import double
 from candlemill.functions.sql import exprs
 from candlemill.functions.times import MINUTE, bucket_number, instant, next_boundary_number, shift
 from candlemill.operators.filters import since_earliest, time_range
-from candlemill.operators.history import asof_join, with_date, with_neighbours
-from candlemill.operators.joins import fan_out_join, range_join
+from candlemill.operators.history import points_in_force, with_date, with_neighbours
+from candlemill.operators.joins import fan_out_join, lookup_join, range_join
 from candlemill.operators.merge import newest_per_key
 from candlemill.schemas import SERIES_KEY
+from candlemill.session import spread
 
 PRICE_SERIES = ("symbol",)
 
@@ -31,7 +32,7 @@ PRICE_SERIES = ("symbol",)
 STANDARD_LOOKBACK_S = 600
 STANDARD_THRESHOLD = 260.0
 
-_TIMELINE_SLICE_MINUTES = 15
+_TIMELINE_SLOT_S = 15 * MINUTE
 
 
 def holds(value: str) -> str:
@@ -41,8 +42,8 @@ def holds(value: str) -> str:
     return f"coalesce(NOT isnan(threshold) AND {compared}, false)"
 
 
-def _in_reach(ts: str, evaluated_at: str) -> str:
-    return f"{ts} >= {shift(evaluated_at, '-CAST(lookback_s AS BIGINT)')}"
+def _oldest_in_reach(evaluated_at: str, seconds: str = "lookback_s") -> str:
+    return shift(evaluated_at, f"-CAST({seconds} AS BIGINT)")
 
 
 _STATE = f"CASE WHEN value IS NULL THEN 'no_data' WHEN {holds('value')} THEN 'firing' ELSE 'normal' END AS state"
@@ -63,12 +64,13 @@ def closes(bars: DataFrame) -> DataFrame:
 
 def current_states(rules: DataFrame, points: DataFrame, keys: Sequence[str], clock: datetime) -> DataFrame:
     """Each rule's `state` at `clock`, with the point that decided it."""
-    earliest = shift(instant(clock), "-CAST(lookback_s AS BIGINT)")
-    recent = since_earliest(time_range(points, end=clock), rules, earliest)
+    oldest = _oldest_in_reach(instant(clock))
+    recent = since_earliest(time_range(points, end=clock), rules, oldest)
     newest = newest_per_key(recent.select(*keys, "ts", "value"), keys, "ts")
-    in_reach = _in_reach("ts", instant(clock))
     seen = rules.join(newest, list(keys), "left").selectExpr(
-        *rules.columns, f"IF({in_reach}, CAST(value AS DOUBLE), NULL) AS value", f"IF({in_reach}, ts, NULL) AS value_ts"
+        *rules.columns,
+        f"IF(ts >= {oldest}, CAST(value AS DOUBLE), NULL) AS value",
+        f"IF(ts >= {oldest}, ts, NULL) AS value_ts",
     )
     return seen.selectExpr("rule_id", "symbol", _STATE, "value", "value_ts")
 
@@ -83,34 +85,54 @@ def threshold_alerts(rules: DataFrame, bars: DataFrame, indicators: DataFrame, c
 def alert_timeline(rules: DataFrame, bars: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The state of every active price rule at every whole minute from `start` to `end`.
 
-    The close in force is found once per symbol and minute. Rules meet those closes a slice of
-    time at a time, which spreads a symbol with many rules and leaves the large result unshuffled.
+    The closes in force are found once per symbol. Rules meet them a slot of time at a time, which
+    spreads a symbol with many rules, and the single minutes appear only after the last shuffle.
     """
     rules = price_rules(active(rules))
-    first, last = next_boundary_number(instant(start), MINUTE), bucket_number(instant(end), MINUTE)
-    minutes = rules.select("symbol").distinct().selectExpr("symbol", f"explode(sequence({first}, {last})) AS minute")
-    grid = minutes.where(f"{first} <= {last}").selectExpr(
-        "symbol", f"timestamp_seconds(minute * {MINUTE}) AS evaluated_at", f"minute div {_TIMELINE_SLICE_MINUTES} AS slice"
+    first_slot, last_slot = (bucket_number(instant(moment), _TIMELINE_SLOT_S) for moment in (start, end))
+    starts = f"transform(sequence({first_slot}, {last_slot}), number -> timestamp_seconds(number * {_TIMELINE_SLOT_S}))"
+    slots = spread(rules.select("symbol").distinct(), PRICE_SERIES).selectExpr("symbol", f"explode({starts}) AS slot")
+    recent = since_earliest(time_range(bars, end=end), rules, _oldest_in_reach(instant(start)))
+    stretches = points_in_force(slots, closes(recent), PRICE_SERIES, _TIMELINE_SLOT_S).selectExpr(
+        "*",
+        f"{next_boundary_number(f'greatest(since, {instant(start)})', MINUTE)} AS first_minute",
+        f"least({next_boundary_number('until', MINUTE)} - 1, {bucket_number(instant(end), MINUTE)}) AS last_minute",
     )
-    recent = since_earliest(time_range(bars, end=end), rules, shift(instant(start), "-CAST(lookback_s AS BIGINT)"))
-    in_force = asof_join(grid, closes(recent), PRICE_SERIES, "evaluated_at")
-    slices = f"sequence({first} div {_TIMELINE_SLICE_MINUTES}, {last} div {_TIMELINE_SLICE_MINUTES})"
-    evaluations = fan_out_join(rules.selectExpr("*", f"explode({slices}) AS slice"), in_force, ["symbol", "slice"])
-    seen = evaluations.selectExpr("*", f"IF({_in_reach('point.ts', 'evaluated_at')}, point.value, NULL) AS value")
-    return seen.selectExpr("rule_id", "evaluated_at", _STATE, "value")
+    met = fan_out_join(
+        rules.selectExpr("*", f"explode({starts}) AS slot"),
+        stretches.where("first_minute <= last_minute"),
+        ["symbol", "slot"],
+    )
+    evaluations = met.selectExpr("*", "explode(sequence(first_minute, last_minute)) AS minute").selectExpr(
+        "*",
+        f"timestamp_seconds(minute * {MINUTE}) AS evaluated_at",
+        f"IF(point_ts >= {_oldest_in_reach('evaluated_at')}, point_value, NULL) AS value",
+    )
+    return evaluations.selectExpr("rule_id", "evaluated_at", _STATE, "value")
+
+
+def with_reach(rules: DataFrame) -> DataFrame:
+    """Add `reach`, the lookback cut to one minute.
+
+    A longer lookback only sees the same points again, so rules of equal reach share their points.
+    """
+    return rules.selectExpr("*", f"least(lookback_s, {MINUTE}) AS reach")
 
 
-def evaluated_points(rules: DataFrame, points: DataFrame, keys: Sequence[str], order: str = "ts") -> DataFrame:
-    """For each series and `lookback_s` in use, the points that an evaluation sees, and first when.
+def reachable_points(rules: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each series and `reach` in use, the points that are in reach of the next evaluation.
 
-    `evaluated_at` is the first whole minute at or after a point, and `date` is its date. A point is
-    never seen if a newer one arrives before that minute, or if the lookback is too short to reach it.
+    `evaluated_at` is the first whole minute at or after a point, and `date` is its date.
     """
-    series = [*keys, "lookback_s"]
+    in_use = with_reach(rules).select(*keys, "reach").distinct()
     first_seen = f"timestamp_seconds({next_boundary_number('ts', MINUTE)} * {MINUTE}) AS evaluated_at"
-    watched = points.selectExpr("*", first_seen).join(rules.select(*series).distinct(), list(keys))
-    by_day = with_date(watched.where(_in_reach("ts", "evaluated_at")), "evaluated_at").repartition(*series, "date")
-    return newest_per_key(by_day, [*series, "date", "evaluated_at"], order)
+    watched = lookup_join(points, in_use, keys).selectExpr("*", first_seen)
+    return with_date(watched.where(f"ts >= {_oldest_in_reach('evaluated_at', 'reach')}"), "evaluated_at")
+
+
+def evaluated_steps(reachable: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of `reachable_points`, the last before each evaluation, with what came before it and when the next comes."""
+    return with_neighbours(reachable, [*keys, "reach"], ["ts", "value"], ["evaluated_at"], last_per="evaluated_at")
 
 
 def crossings(rules: DataFrame, steps: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -120,20 +142,11 @@ def crossings(rules: DataFrame, steps: DataFrame, series: Sequence[str]) -> Data
     return passed.where(f"{holds('previous_value')} != {holds('value')}")
 
 
-def for_transitions(rules: DataFrame) -> DataFrame:
-    """Shorten lookbacks to one minute, so that more rules share their evaluated points.
-
-    Seeing the same point again never changes a rule's status, and neither does seeing none.
-    """
-    return rules.withColumn("lookback_s", F.expr(f"least(lookback_s, {MINUTE})"))
-
-
-def status_changes(rules: DataFrame, evaluated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per rule and change of `status` over `evaluated_points`, with all of the rule's columns."""
-    series = [*keys, "lookback_s"]
-    changes = crossings(rules, with_neighbours(evaluated, series, before=["value"]), series)
+def status_changes(rules: DataFrame, reachable: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per rule and change of `status` over `reachable_points`, with all of the rule's columns."""
+    changes = crossings(with_reach(rules), evaluated_steps(reachable, keys), [*keys, "reach"])
     return changes.selectExpr(
-        *rules.columns, "evaluated_at", f"IF({holds('value')}, 'firing', 'resolved') AS status", "value"
+        *rules.columns, "reach", "evaluated_at", f"IF({holds('value')}, 'firing', 'resolved') AS status", "value"
     )
 
 
@@ -142,8 +155,7 @@ def transitions(rules: DataFrame, points: DataFrame, keys: Sequence[str] = PRICE
 
     Rules start as not holding, and a minute without data changes nothing.
     """
-    shortened = for_transitions(rules)
-    return status_changes(shortened, evaluated_points(shortened, points, keys), keys).drop("lookback_s")
+    return status_changes(rules, reachable_points(rules, points, keys), keys).drop("reach")
 
 
 def price_transitions(rules: DataFrame, bars: DataFrame) -> DataFrame:

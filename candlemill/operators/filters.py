@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import as_utc, instant, utc_date
+from candlemill.operators.joins import lookup_join
 
 # Defaults and upper limits of the read queries' arguments; the lower limit of both is 1.
 DEFAULT_HOURS, MAX_HOURS = 24, 168
@@ -66,4 +67,4 @@ def watched_symbols(watchlist: DataFrame) -> DataFrame:
 
 def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Rows of symbols that are on a list, each once however many lists name it."""
-    return rows.join(watched_symbols(watchlist), "symbol", "left_semi")
+    return lookup_join(rows, watched_symbols(watchlist), ["symbol"], "left_semi")

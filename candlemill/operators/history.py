@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import EARLIER, SO_FAR, WHOLE, exprs, over
-from candlemill.functions.times import utc_date
+from candlemill.functions.times import bucket_start, shift, utc_date
+from candlemill.session import spread
 
 CHUNK_ROWS = 32_768
 
@@ -63,38 +64,74 @@ def with_neighbours(
     keys: Sequence[str],
     before: Sequence[str] = (),
     after: Sequence[str] = (),
-    order: str = "ts",
+    last_per: str | None = None,
 ) -> DataFrame:
     """`lag` and `lead` across days: add `previous_x` for each x of `before`, `next_x` for `after`.
 
-    `rows` needs a `date` column. `order` is unique within a series, and no x is null.
+    `rows` needs `date` and `ts`, which is unique within a series, and no x is null. `last_per`
+    names a time slot within the day of which only the last row is kept; an x of `after` must then
+    be the same throughout a slot.
     """
     sides = [(f"previous_{column}", column, "lag", "max_by") for column in before]
     sides += [(f"next_{column}", column, "lead", "min_by") for column in after]
-    across, within = over(keys, "date"), over([*keys, "date"], order)
+    day = [*keys, "date"]
     edges = (
-        rows.groupBy(*keys, "date")
-        .agg(*exprs(*(f"{edge}({column}, {order}) AS {name}" for name, column, _, edge in sides)))
-        .selectExpr(*keys, "date", *(f"{step}({name}) {across} AS edge_{name}" for name, _, step, _ in sides))
+        rows.groupBy(*day)
+        .agg(*exprs(*(f"{edge}({column}, ts) AS {name}" for name, column, _, edge in sides)))
+        .selectExpr(*day, *(f"{step}({name}) {over(keys, 'date')} AS edge_{name}" for name, _, step, _ in sides))
     )
-    neighbours = [f"coalesce({step}({column}) {within}, edge_{name}) AS {name}" for name, column, step, _ in sides]
-    return rows.join(edges, [*keys, "date"]).selectExpr(*rows.columns, *neighbours)
+    joined = spread(rows, day).join(edges, day)
+    if last_per:
+        joined = joined.selectExpr("*", f"{last_per} <=> lead({last_per}) {over(day)} AS has_later").where("NOT has_later")
+    neighbours = [f"coalesce({step}({column}) {over(day)}, edge_{name}) AS {name}" for name, column, step, _ in sides]
+    return joined.selectExpr(*rows.columns, *neighbours)
 
 
 def asof_join(probes: DataFrame, points: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Add to each probe its series' newest point with `ts` at or before `at`, however old.
 
-    The point's other columns arrive in the struct `point`, which is null if there is none. Both
-    sides are sorted into one timeline, so no probe is ever paired with more than its own match.
-    Keys and times are not null.
+    Each other column x of the point arrives as `point_x`, null if there is no such point. Both
+    sides are sorted into one timeline, so no probe is ever paired with more than its own match,
+    and days without a probe are not sorted at all. Keys, times and points hold no nulls.
     """
-    fields = ", ".join(["ts", *(name for name in points.columns if name not in (*keys, "ts"))])
-    timeline = probes.selectExpr("*", f"{at} AS moment", "true AS is_probe").unionByName(
-        points.selectExpr(*keys, "ts AS moment", "false AS is_probe", f"struct({fields}) AS offered"),
-        allowMissingColumns=True,
+    fields = {f"point_{name}": name for name in points.columns if name not in keys}
+    offered = points.selectExpr(*keys, "ts AS moment", "false AS is_probe", *(f"{old} AS {new}" for new, old in fields.items()))
+    asking = probes.selectExpr("*", f"{at} AS moment", "true AS is_probe")
+    timeline = with_date(asking.unionByName(offered, allowMissingColumns=True), "moment")
+
+    day = [*keys, "date"]
+    earlier_days, today = over(keys, "date", EARLIER), over(day, "moment, is_probe", SO_FAR)
+    day_ends = timeline.groupBy(*day).agg(
+        *exprs("bool_or(is_probe) AS has_probes", *(f"max_by({name}, point_ts) AS last_{name}" for name in fields))
     )
-    matched = with_running(with_date(timeline, "moment"), keys, "max", {"point": "offered"}, ("moment", "is_probe"))
-    return matched.where("is_probe").selectExpr(*probes.columns, "point")
+    carried = day_ends.selectExpr(
+        *day, "has_probes", *(f"last(last_{name}) IGNORE NULLS {earlier_days} AS carried_{name}" for name in fields)
+    )
+    matched = timeline.join(carried.where("has_probes"), day).selectExpr(
+        *probes.columns,
+        "is_probe",
+        *(f"coalesce(last({name}) IGNORE NULLS {today}, carried_{name}) AS {name}" for name in fields),
+    )
+    return matched.where("is_probe").drop("is_probe")
+
+
+def points_in_force(slots: DataFrame, points: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """Cut slots of time into the stretches, from `since` to just before `until`, that each point rules.
+
+    `slots` holds distinct keys and a `slot`, the start of a bucket of the given length. The point
+    arrives as in `asof_join`. Any number of probes can then find their point with an equi-join on
+    the slot, without being sorted themselves.
+    """
+    at_start = asof_join(slots, points, keys, "slot").selectExpr("*", "slot AS since")
+    renamed = [f"{name} AS point_{name}" for name in points.columns if name not in keys]
+    arriving = points.selectExpr(*keys, *renamed, f"{bucket_start('ts', seconds)} AS slot", "ts AS since")
+    in_slot = [*keys, "slot"]
+    stretches = at_start.unionByName(arriving.where("since > slot")).selectExpr(
+        "*",
+        f"coalesce(lead(since) {over(in_slot, 'since')}, {shift('slot', seconds)}) AS until",
+        f"first(since) {over(in_slot, 'since', SO_FAR)} = slot AS is_asked",
+    )
+    return stretches.where("is_asked").drop("is_asked")
 
 
 def split_history(rows: DataFrame, keys: Sequence[str], warm_up: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

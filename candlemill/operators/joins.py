@@ -7,12 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.times import utc_date
 from candlemill.session import shuffle_partitions, spread
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 # Grid cells are 8^level wide, from about a cent upwards. The top level is a single cell.
 _FINEST_LEVEL, _TOP_LEVEL = -2, 7
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure `rows`, with a Spark job, by their length as JSON text."""
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with a `ts` to a few `lookup` rows per series, without gathering a series in one task.
+
+    A lookup that is measured to be small is broadcast. A larger one is copied to each day on which
+    its series has rows, and the join runs day by day. `how` is 'inner' or 'left_semi'.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    dated = rows.selectExpr("*", f"{utc_date('ts')} AS lookup_day")
+    by_day = dated.select(*keys, "lookup_day").distinct().join(lookup, list(keys))
+    return dated.join(by_day, [*keys, "lookup_day"], how).drop("lookup_day")
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that always runs on the full number of shuffle partitions.
 

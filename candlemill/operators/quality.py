@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import round_indicator
 from candlemill.functions.sql import exprs, over
 from candlemill.functions.times import MINUTE, bucket_number, bucket_start, micros_between, shift, utc_date
-from candlemill.operators.history import asof_join, with_date, with_neighbours
+from candlemill.operators.history import points_in_force, with_date, with_neighbours
 from candlemill.operators.indicators import STANDARD, IndicatorSet, close_steps, newest_of_each_series, with_indicators
 from candlemill.operators.runs import with_run
 from candlemill.schemas import BAR_KEY, BAR_VALUES, SESSION_KEY
@@ -115,21 +115,11 @@ def trades_with_prior_bar(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     """
     trades = ticks.selectExpr("tick_id", "upper(symbol) AS symbol", "ts", "price").distinct()
     probes = trades.selectExpr("*", f"{shift('ts', -MINUTE)} AS probe", f"{bucket_start('probe', MINUTE)} AS minute")
-    minutes = probes.where("symbol IS NOT NULL").select("symbol", "minute").distinct()
-    closes = bars.select("symbol", "ts", "c")
-
-    at_start = asof_join(minutes, closes, ["symbol"], "minute").selectExpr("symbol", "minute", "point.*")
-    during = closes.selectExpr("*", f"{bucket_start('ts', MINUTE)} AS minute").where("ts > minute")
-    in_force = at_start.where("ts IS NOT NULL").unionByName(during).selectExpr(
-        "symbol AS bar_symbol",
-        "minute AS bar_minute",
-        "ts AS bar_ts",
-        "c AS bar_close",
-        f"lead(ts) {over(['symbol', 'minute'])} AS replaced_at",
-    )
-    applies = "symbol = bar_symbol AND minute = bar_minute AND probe >= bar_ts AND coalesce(probe < replaced_at, true)"
-    return probes.join(in_force, F.expr(applies), "left").selectExpr(
-        *trades.columns, "bar_ts", "bar_close", "price - bar_close AS difference"
+    minutes = probes.where("symbol IS NOT NULL").selectExpr("symbol", "minute AS slot").distinct()
+    in_force = points_in_force(minutes, bars.select(*BAR_KEY, "c"), ["symbol"], MINUTE)
+    applies = F.expr("symbol = bar_symbol AND minute = slot AND probe >= since AND probe < until")
+    return probes.join(in_force.withColumnRenamed("symbol", "bar_symbol"), applies, "left").selectExpr(
+        *trades.columns, "point_ts AS bar_ts", "point_c AS bar_close", "price - point_c AS difference"
     )
 
 

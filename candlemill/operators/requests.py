@@ -55,8 +55,8 @@ def _newest_of_scope(rows: DataFrame, filters: Sequence[str]) -> DataFrame:
 
     Spark applies the limit in every task before the shuffle, so a busy scope is cut down early.
     """
-    position = F.expr(f"row_number() {over(['scope'], ', '.join(['ts DESC', *filters]))}")
-    return rows.withColumn("position", position).where(f"position <= {MAX_LIMIT}")
+    ranking = over([f"scope.{name}" for name in filters], ", ".join(["ts DESC", *filters]))
+    return rows.withColumn("position", F.expr(f"row_number() {ranking}")).where(f"position <= {MAX_LIMIT}")
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:

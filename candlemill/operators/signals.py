@@ -64,10 +64,13 @@ def signal_forward_returns(
     """
     readings = _zoned(indicators, period).withColumn("left_zone", F.expr(f"lag(zone) {over(SESSION_KEY)}"))
     signals = readings.where("zone != 'neutral' AND zone != left_zone").select(*BAR_KEY, "zone")
-    entered = signals.join(bars.selectExpr(*BAR_KEY, "c AS entry"), list(BAR_KEY), "left")
-    exited = asof_join(entered, bars.select(*BAR_KEY, "c"), ["symbol"], shift("ts", horizon_s))
-    outcome = f"IF(entry > 0 AND point.ts > ts AND point.c > 0, {percent_change('point.c', 'entry')}, NULL) AS outcome"
-    return exited.selectExpr("symbol", "zone", outcome).groupBy("symbol", "zone").agg(
+    probes = signals.selectExpr("*", f"explode(array(0, {horizon_s})) AS delay")
+    priced = asof_join(probes, bars.select(*BAR_KEY, "c"), ["symbol"], shift("ts", "delay"))
+    trades = priced.groupBy(*BAR_KEY, "zone").agg(
+        *exprs("max(IF(point_ts = ts, point_c, NULL)) AS entry", "max(IF(point_ts > ts, point_c, NULL)) AS exit")
+    )
+    outcome = f"IF(entry > 0 AND exit > 0, {percent_change('exit', 'entry')}, NULL) AS outcome"
+    return trades.selectExpr("symbol", "zone", outcome).groupBy("symbol", "zone").agg(
         *exprs(
             "count(*) AS signals",
             "count(outcome) AS measured",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.jobs.loading import quarantine_oversized
 from candlemill.operators import indicators, signals, studies
 from candlemill.operators.indicators import STANDARD, IndicatorSet
+from candlemill.plans.clocks import LOAD_CLOCK
 from candlemill.plans.stores import new_store
 from candlemill.schemas import INDICATORS, PRICES
 from candlemill.sources.dataset import read_table
@@ -15,7 +16,7 @@ from candlemill.sources.dataset import read_table
 def calculate_indicators(spark: SparkSession, data_dir: str, wanted: IndicatorSet = STANDARD) -> DataFrame:
     """EMA and RSI for every symbol and day in the stored format. Values too large for it are quarantined."""
     bars = read_table(spark, data_dir, PRICES)
-    quarantine_oversized(new_store(spark), bars, wanted)
+    quarantine_oversized(new_store(spark), bars, wanted, LOAD_CLOCK)
     return indicators.calculate_indicators(bars, wanted)
 
 

@@ -46,6 +46,11 @@ def serve_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.serve_latest_indicators(calls, read_table(spark, data_dir, INDICATORS))
 
 
+def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every argument out of range for which a read request is refused."""
+    return requests.rejected_requests(read_table(spark, data_dir, READ_REQUESTS))
+
+
 def recent_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One call for recent quotes with no arguments: the market's newest 100 of the last 24 hours."""
     return reads.recent_quotes(read_table(spark, data_dir, PRICES), READ_CLOCK)
@@ -71,6 +76,11 @@ def available_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.available_indicators(read_table(spark, data_dir, INDICATORS))
 
 
+def distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol with a stored bar."""
+    return reads.distinct_symbols(read_table(spark, data_dir, PRICES))
+
+
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL view of each symbol's newest stored bar."""
     views.expose_latest_prices(read_table(spark, data_dir, PRICES))
@@ -102,6 +112,31 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.dashboard_panels(bars, indicators, DASHBOARD_START, READ_CLOCK)
 
 
+def _panel(spark: SparkSession, data_dir: str, panel: str) -> DataFrame:
+    bars, indicators = read_table(spark, data_dir, PRICES), read_table(spark, data_dir, INDICATORS)
+    return charts.panel_series(bars, indicators, panel, DASHBOARD_START, READ_CLOCK)
+
+
+def close_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price panel alone, oldest point first."""
+    return _panel(spark, data_dir, "close")
+
+
+def volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume panel alone, oldest point first."""
+    return _panel(spark, data_dir, "volume")
+
+
+def ema_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The EMA 21 panel alone, oldest point first."""
+    return _panel(spark, data_dir, "ema_21")
+
+
+def rsi_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RSI 14 panel alone, oldest point first."""
+    return _panel(spark, data_dir, "rsi_14")
+
+
 def candlestick_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute candles with the stored EMA 21 and RSI 14 beside them."""
     bars, indicators = read_table(spark, data_dir, PRICES), read_table(spark, data_dir, INDICATORS)

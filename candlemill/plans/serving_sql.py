@@ -54,6 +54,14 @@ SERVE_LATEST_INDICATORS = f"""
     WHERE endpoint = 'indicators/latest'
 """
 
+REJECTED_REQUESTS = " UNION ALL ".join(
+    f"""
+    SELECT request_id, requested_at, endpoint, '{name}' AS argument, {name} AS given, '1 to {most}' AS allowed
+    FROM read_requests WHERE endpoint IN ('quotes', 'indicators') AND ({name} < 1 OR {name} > {most})
+    """
+    for name, most in (("row_limit", 1000), ("hours", 168))
+)
+
 RECENT_QUOTES = f"""
     SELECT symbol, {QUOTE} FROM prices WHERE ts >= {READ_CLOCK} - INTERVAL 24 HOUR ORDER BY ts DESC, symbol LIMIT 100
 """
@@ -72,6 +80,8 @@ AVAILABLE_INDICATORS = """
     FROM (SELECT DISTINCT indicator_type, period FROM indicators) GROUP BY indicator_type
 """
 
+DISTINCT_SYMBOLS = "SELECT DISTINCT symbol FROM prices"
+
 LATEST_PRICES = f"SELECT * FROM {_LATEST_BARS}"
 
 LATEST_INDICATORS = f"SELECT * FROM {_LATEST_VALUES}"
@@ -103,6 +113,11 @@ DASHBOARD_PANELS = f"""
     ) WHERE {_PAST_WEEK}
 """
 
+CLOSE_SERIES = f"SELECT time, metric, value FROM ({DASHBOARD_PANELS}) WHERE panel = 'close' ORDER BY ALL"
+VOLUME_SERIES = f"SELECT time, metric, value FROM ({DASHBOARD_PANELS}) WHERE panel = 'volume' ORDER BY ALL"
+EMA_SERIES = f"SELECT time, metric, value FROM ({DASHBOARD_PANELS}) WHERE panel = 'ema_21' ORDER BY ALL"
+RSI_SERIES = f"SELECT time, metric, value FROM ({DASHBOARD_PANELS}) WHERE panel = 'rsi_14' ORDER BY ALL"
+
 CANDLESTICK_CHART = f"""
     SELECT symbol, start AS ts, o, h, l, c, v, ema_21, rsi_14
     FROM (SELECT symbol, {bucket(300)} AS start, {CANDLE} FROM prices GROUP BY ALL)

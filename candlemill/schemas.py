@@ -93,7 +93,9 @@ READ_REQUESTS = TableSpec(
 # Quarantine: what was not accepted, and why.
 REJECTED_BARS = TableSpec("rejected_bars", f"{RAW_BARS.ddl}, reason STRING", ("row_id",), "fetched_at")
 REJECTED_UPDATES = TableSpec("rejected_updates", f"{INDICATOR_UPDATES.ddl}, reason STRING", ("update_id",))
-REJECTED_VALUES = TableSpec("rejected_values", f"{_RAW_VALUE}, reason STRING", INDICATOR_KEY, "ts")
+REJECTED_VALUES = TableSpec(
+    "rejected_values", f"{_RAW_VALUE}, reason STRING, rejected_at TIMESTAMP", INDICATOR_KEY, "rejected_at"
+)
 REJECTED_LINES = TableSpec(
     "rejected_lines", "file_path STRING, line STRING, reason STRING, copies BIGINT", ("file_path", "line")
 )

@@ -17,7 +17,7 @@ from candlemill.schemas import BAR_KEY, PRICE, SESSION_KEY, TableSpec
 from candlemill.session import cached
 from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_stream
-from candlemill.streaming.sequences import absorb_points, day_ends_of
+from candlemill.streaming.sequences import absorbed, day_ends_of
 
 WINDOW_BARS = TableSpec("window_bars", f"symbol STRING, ts TIMESTAMP, c {PRICE}, updated_at TIMESTAMP", BAR_KEY, "ts")
 ALERT_WINDOWS = TableSpec(
@@ -28,13 +28,13 @@ ALERT_WINDOWS = TableSpec(
 )
 RULE_POINTS = TableSpec(
     "rule_points",
-    f"symbol STRING, lookback_s INT, evaluated_at TIMESTAMP, ts TIMESTAMP, value {PRICE}, updated_at TIMESTAMP",
-    ("symbol", "lookback_s", "evaluated_at"),
+    f"symbol STRING, reach INT, evaluated_at TIMESTAMP, ts TIMESTAMP, value {PRICE}, updated_at TIMESTAMP",
+    ("symbol", "reach", "evaluated_at"),
     "evaluated_at",
 )
 TRANSITION_OUTBOX = TableSpec(
     "transition_outbox",
-    f"rule_id STRING, evaluated_at TIMESTAMP, status STRING, value {PRICE}, symbol STRING, lookback_s INT",
+    f"rule_id STRING, evaluated_at TIMESTAMP, status STRING, value {PRICE}, symbol STRING, reach INT",
     ("rule_id", "evaluated_at"),
     "evaluated_at",
 )
@@ -79,13 +79,12 @@ def start_alert_transitions(store: Store, bars: DataFrame, rules: DataFrame, eve
     A rule's state is whether it holds for its series' previous point, so the stored points carry
     every rule's state across restarts. The rules must stay the same for the life of the stream.
     """
-    rules = alerts.for_transitions(alerts.price_rules(alerts.active(rules)))
-    newest = "struct(ts, updated_at, value)"
+    rules = alerts.price_rules(alerts.active(rules))
 
     def absorb(batch: DataFrame) -> None:
         closes = batch.selectExpr("symbol", "ts", "c AS value", "updated_at")
-        with cached(alerts.evaluated_points(rules, closes, PRICE_SERIES, newest)) as points:
-            due = absorb_points(store, RULE_POINTS, points, newest)
+        points = alerts.reachable_points(rules, closes, PRICE_SERIES)
+        with absorbed(store, RULE_POINTS, points, "struct(ts, updated_at, value)") as due:
             changes = with_date(alerts.status_changes(rules, due.points, PRICE_SERIES), "evaluated_at")
             fresh = changes.join(due.days, due.days.columns, "left_semi")
             restate(store.table(TRANSITION_OUTBOX), fresh, due.days, due.dates)
@@ -103,12 +102,12 @@ def start_feed_outages(
     """
 
     def absorb(batch: DataFrame) -> None:
-        due = absorb_points(store, FEED_BARS, batch.select(*BAR_KEY), "ts")
-        ended = with_date(closed_outages(due.points, seconds), "resumed_ts")
-        last_bars = store.read(day_ends_of(FEED_BARS))
-        outages = store.table(FEED_OUTAGES)
-        untouched = outages.scan(due.dates).join(due.days, list(SESSION_KEY), "left_anti")
-        closed = untouched.unionByName(ended.join(due.days, list(SESSION_KEY), "left_semi")).drop("date")
-        outages.replace(closed.unionByName(open_outages(last_bars, seconds)), [*due.dates, None])
+        with absorbed(store, FEED_BARS, batch.select(*BAR_KEY), "ts") as due:
+            outages = store.table(FEED_OUTAGES)
+            kept = outages.scan(due.dates).join(due.days, list(SESSION_KEY), "left_anti")
+            ended = with_date(closed_outages(due.points, seconds), "resumed_ts")
+            closed = kept.unionByName(ended.join(due.days, list(SESSION_KEY), "left_semi")).drop("date")
+            still_open = open_outages(store.read(day_ends_of(FEED_BARS)), seconds)
+            outages.replace(closed.unionByName(still_open), [*due.dates, None])
 
     return start_stream(store, FEED_OUTAGES.name, bars, absorb, every)

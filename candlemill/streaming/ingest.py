@@ -36,20 +36,27 @@ def restate_indicators(store: Store, days: DataFrame, dates: Dates, wanted: Indi
     is_stale = f"symbol = day_symbol AND {utc_date('ts')} = day AND action = 'untouched' AND {wanted.condition}"
     current = merged.join(days.toDF("day_symbol", "day"), F.expr(is_stale), "left_anti")
     run_together(
-        store.spark, lambda: indicators.replace(current, dates), lambda: quarantine_oversized(store, bars, wanted)
+        store.spark, lambda: indicators.replace(current, dates), lambda: quarantine_oversized(store, bars, wanted, clock)
     )
 
 
 def absorb_bars(store: Store, bars: DataFrame, wanted: IndicatorSet, clock: datetime) -> None:
     """Write the bars that no later `row_id` has overtaken, and restate their days.
 
-    `bar_versions` remembers each bar's highest `row_id`, which `prices` has no place for.
+    `bar_versions` remembers each bar's highest `row_id`, which `prices` has no place for. A replay
+    finds the same bars whether or not that table was written, so the writes need no order.
     """
     versions = store.table(BAR_VERSIONS)
-    dates = keep_newest(versions, bars, "row_id")
-    current = bars.join(versions.read(dates), [*BAR_KEY, "row_id"], "left_semi")
-    upsert_rows(store.table(PRICES), current, clock, dates)
-    restate_indicators(store, with_date(current).select(*SESSION_KEY).distinct(), dates, wanted, clock)
+    dates = versions.dates_of(bars)
+    known = versions.read(dates).withColumnRenamed("row_id", "known_id")
+    current = bars.join(known, list(BAR_KEY), "left").where("row_id >= coalesce(known_id, row_id)")
+
+    def write_main_tables() -> None:
+        upsert_rows(store.table(PRICES), current, clock, dates)
+        with cached(with_date(current).select(*SESSION_KEY).distinct()) as days:
+            restate_indicators(store, days, dates, wanted, clock)
+
+    run_together(store.spark, write_main_tables, lambda: keep_newest(versions, bars, "row_id"))
 
 
 def start_ingest(

@@ -7,6 +7,8 @@ is the last point of the day before. A small table of every day's last point sup
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from candlemill.functions.sql import over
 from candlemill.jobs.writes import keep_newest
 from candlemill.operators.history import with_date
 from candlemill.schemas import TableSpec
-from candlemill.session import run_together
+from candlemill.session import cached, run_together
 from candlemill.sources.store import Store
 from candlemill.sources.table import Dates
 
@@ -36,7 +38,8 @@ def day_ends_of(spec: TableSpec) -> TableSpec:
     )
 
 
-def absorb_points(store: Store, spec: TableSpec, points: DataFrame, order: str) -> Restatement:
+@contextmanager
+def absorbed(store: Store, spec: TableSpec, points: DataFrame, order: str) -> Iterator[Restatement]:
     """Merge `points` into their table and tell what has to be restated. `order` starts with the time."""
     stored, ends = store.table(spec), store.table(day_ends_of(spec))
     series, day = list(spec.key[:-1]), list(ends.spec.key)
@@ -49,7 +52,8 @@ def absorb_points(store: Store, spec: TableSpec, points: DataFrame, order: str)
         f"coalesce(is_touched, lag(is_touched) {over(series, 'date')}, false) AS is_restated",
         f"lead(is_touched) {over(series, 'date')} AS leads_in",
     )
-    days = marked.where("is_restated").selectExpr(*day)
-    dates = stored.dates_of(marked.where("is_restated"))
-    lead_ins = marked.where("leads_in AND NOT is_restated").selectExpr(*ends.spec.columns)
-    return Restatement(days, dates, stored.scan(dates).join(days, day, "left_semi").unionByName(lead_ins))
+    with cached(marked.where("is_restated OR leads_in")) as needed:
+        restated = needed.where("is_restated")
+        days, dates = restated.selectExpr(*day), stored.dates_of(restated)
+        lead_ins = needed.where("NOT is_restated").selectExpr(*ends.spec.columns)
+        yield Restatement(days, dates, stored.scan(dates).join(days, day, "left_semi").unionByName(lead_ins))

@@ -38,7 +38,7 @@ def test_an_asof_join_finds_the_newest_point_at_or_before(spark, points):
     known = rows(points)
     expected = [(key, ts, max(((t, x) for k, t, x in known if k == key and t <= ts), default=(0, None))[1]) for key, ts in asked]
     matched = asof_join(frame(spark, "key STRING, asked TIMESTAMP", asked), points, ["key"], "asked")
-    assert sorted(rows(matched, "key", "asked", "point.x")) == sorted(expected)
+    assert sorted(rows(matched, "key", "asked", "point_x")) == sorted(expected)
 
 
 def test_a_range_join_equals_comparing_every_pair(spark):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.models import forecasts, market, neighbours, outliers, sessions
+from candlemill.operators import joins
 from candlemill.plans import learning
 from candlemill.plans.clocks import TRAINING_END
 from tests.frames import NOON, at, bar, prices, rows, series, to_pandas
@@ -107,8 +108,9 @@ def test_clipping_outliers(spark, data_dir, bars):
     assert sorted(rows(learning.clip_return_outliers(spark, data_dir))) == expected_clipping(bars)
 
 
-def test_clipping_stops_after_ten_passes_and_needs_no_broadcast(sample):
-    result = sorted(rows(outliers.clip_return_outliers(sample, deviations=2, max_broadcast=0)))
+def test_clipping_stops_after_ten_passes_and_needs_no_broadcast(sample, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    result = sorted(rows(outliers.clip_return_outliers(sample, deviations=2)))
     assert result == expected_clipping(sample, deviations=2)
     assert max(row[3] for row in result) == 10
 
