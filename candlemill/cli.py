@@ -6,13 +6,14 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.jobs import daily, loading, publishing, setup
+from candlemill.jobs import alerting, daily, loading, publishing, setup
 from candlemill.jobs.ingest import ingest, report_runs
 from candlemill.jobs.retention import RETENTION_DAYS, apply_retention
 from candlemill.jobs.upkeep import run_upkeep
@@ -21,14 +22,25 @@ from candlemill.operators import reads
 from candlemill.operators.filters import DEFAULT_HOURS, DEFAULT_LIMIT, MAX_LIMIT
 from candlemill.operators.indicators import IndicatorSet
 from candlemill.plans.catalogue import named_queries
-from candlemill.schemas import ALERT_RULES, FETCHES, INDICATOR_UPDATES, INDICATORS, PRICES, RAW_BARS, WATCHLIST
+from candlemill.schemas import ALERT_RULES, FETCHES, INDICATOR_UPDATES, INDICATORS, PRICES, RAW_BARS, TICKS, WATCHLIST
 from candlemill.session import build_session
 from candlemill.sources.database import Database
 from candlemill.sources.dataset import read_files, read_table, stream_files
 from candlemill.sources.store import Store
 from candlemill.sources.vendor_files import READERS
+from candlemill.streaming import alerts, candles, joins, latest, live
 from candlemill.streaming.ingest import start_ingest
 
+# For each table that a stream keeps from one input: how to start that stream, and what it reads.
+SIMPLE_STREAMS = {
+    candles.TRADE_BARS.name: (candles.start_trade_bars, TICKS),
+    candles.CANDLES.name: (candles.start_candles, RAW_BARS),
+    latest.LIVE_SUMMARY.name: (latest.start_market_summary, PRICES),
+    latest.LIVE_INDICATORS.name: (latest.start_latest_indicators, INDICATOR_UPDATES),
+    alerts.ALERT_WINDOWS.name: (alerts.start_alert_windows, PRICES),
+    alerts.FEED_OUTAGES.name: (alerts.start_feed_outages, PRICES),
+}
+
 # A command's parameters are its options. These name a Parquet file or folder and arrive as its rows.
 TABLE_OPTIONS = {
     "vendor_rows": RAW_BARS,
@@ -38,11 +50,13 @@ TABLE_OPTIONS = {
     "rules": ALERT_RULES,
 }
 OPTIONS = {
-    **{name: {"help": f"Parquet file or folder with the columns of {spec.name}"} for name, spec in TABLE_OPTIONS.items()},
+    **{name: {"help": f"Parquet path with the columns of {spec.name}"} for name, spec in TABLE_OPTIONS.items()},
     "store": {"help": "the store's folder, which all executors can reach"},
     "clock": {"type": datetime.fromisoformat, "required": False, "help": "ISO time of the run (default: now)"},
     "data_dir": {"help": "folder with one <table>.parquet per table"},
-    "folder": {"help": "folder in which vendor files land"},
+    "folder": {"help": "folder in which the files land"},
+    "table": {"choices": list(SIMPLE_STREAMS)},
+    "lateness": {"help": 'ignore bars later than this, such as "5 minutes", and never withdraw an alert'},
     "file_format": {"choices": list(READERS)},
     "url": {"help": "JDBC URL of the database"},
     "jdbc_options": {"type": Path, "help": "JSON file with further JDBC options, such as user and password"},
@@ -54,43 +68,84 @@ OPTIONS = {
     "spare_lists": {"type": int, "help": "spare the files of this many earlier versions of each table"},
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see list-queries"},
 }
+COMMANDS: list[Callable] = []
+
 
+def command(job: Callable) -> Callable:
+    """Offer a function as a command, named after it and described by its docstring."""
+    COMMANDS.append(job)
+    return job
 
+
+@command
 def init(store: Store, clock: datetime, vendor_rows: DataFrame | None = None) -> None:
     """Create the main tables if they are missing, and add starting bars without overwriting any."""
     setup.bootstrap(store, clock, vendor_rows)
 
 
+@command
 def import_files(store: Store, data_dir: str) -> None:
     """Copy prices and indicators from a data folder into the store."""
     setup.import_tables(store, {spec: read_table(store.spark, data_dir, spec) for spec in (PRICES, INDICATORS)})
 
 
+@command
 def import_database(store: Store, url: str, jdbc_options: Path | None = None) -> DataFrame:
     """Copy prices and indicators from a SQL database into the store, and show control totals."""
     return setup.import_database(store, Database(url, json.loads(jdbc_options.read_text()) if jdbc_options else {}))
 
 
+@command
 def load(store: Store, vendor_rows: DataFrame, watchlist: DataFrame, clock: datetime) -> DataFrame:
     """Load the watched symbols' vendor rows into prices and indicators, and show counts per symbol."""
     return ingest(store, vendor_rows, watchlist, clock)
 
 
+@command
 def load_stream(store: Store, folder: str, watchlist: DataFrame, every: str | None = None) -> None:
     """Keep prices and indicators current from Parquet files of vendor rows as they land."""
     start_ingest(store, stream_files(store.spark, folder, RAW_BARS), watchlist, every=every).awaitTermination()
 
 
+@command
+def stream(store: Store, table: str, folder: str, every: str | None = None) -> None:
+    """Keep a derived table current from Parquet files as they land."""
+    start, spec = SIMPLE_STREAMS[table]
+    start(store, stream_files(store.spark, folder, spec), every=every).awaitTermination()
+
+
+@command
+def stream_alerts(
+    store: Store, folder: str, rules: DataFrame, lateness: str | None = None, every: str | None = None
+) -> None:
+    """Fire and resolve price rules from Parquet files of bars as they land."""
+    bars = stream_files(store.spark, folder, PRICES)
+    if lateness:
+        live.start_live_notifications(store, bars, rules, lateness, every=every).awaitTermination()
+    else:
+        alerts.start_alert_transitions(store, bars, rules, every).awaitTermination()
+
+
+@command
+def stream_join(store: Store, folder: str, indicator_folder: str, every: str | None = None) -> None:
+    """Join Parquet files of bars with those of their indicator values as either lands."""
+    bars, values = stream_files(store.spark, folder, PRICES), stream_files(store.spark, indicator_folder, INDICATORS)
+    joins.start_bars_with_indicators(store, bars, values, every).awaitTermination()
+
+
+@command
 def load_text(store: Store, folder: str, file_format: str, clock: datetime) -> str:
     """Upsert the bars of a folder of vendor CSV or JSON files into prices."""
     return f"{loading.load_vendor_lines(store, READERS[file_format](store.spark, folder), clock)} valid lines"
 
 
+@command
 def load_indicators(store: Store, updates: DataFrame, clock: datetime) -> str:
     """Upsert indicator values that were computed elsewhere."""
     return f"{loading.load_indicator_updates(store, updates, clock)} valid updates"
 
 
+@command
 def backfill(
     store: Store, clock: datetime, ema: Sequence[int] = (), rsi: Sequence[int] = (), sma: Sequence[int] = ()
 ) -> None:
@@ -99,42 +154,56 @@ def backfill(
     loading.backfill_indicators(store, store.read(PRICES), wanted, clock)
 
 
+@command
 def run_report(store: Store, fetches: DataFrame, vendor_rows: DataFrame) -> DataFrame:
     """Record each fetch's outcome, and show every run's totals."""
     return report_runs(store, fetches, vendor_rows)
 
 
+@command
 def upkeep(store: Store, vendor_rows: DataFrame, clock: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Load all fetches that are still waiting, then apply retention."""
     return run_upkeep(store, vendor_rows, clock, days)
 
 
+@command
 def retention(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Drop expired bars and indicator values, and show how many went."""
     return apply_retention(store, clock, days)
 
 
+@command
 def superseded(store: Store, spare_lists: int = 12) -> str:
     """List the folders that no table needs any more. Nothing is deleted."""
     return "\n".join(store.superseded_paths(spare_lists))
 
 
+@command
 def refresh_daily(store: Store) -> None:
     """Rebuild both daily tables from the stored bars."""
     daily.rebuild_daily_ohlcv(store, store.read(PRICES))
     daily.rebuild_daily_aggregates(store, store.read(PRICES))
 
 
-def notify(store: Store, rules: DataFrame, receiver: str = publishing.DEFAULT_RECEIVER) -> None:
-    """Put a message into the outbox for every price rule that has fired or resolved."""
-    publishing.notify(store, rules, store.read(PRICES), receiver)
+@command
+def check_rules(store: Store, rules: DataFrame, clock: datetime, receiver: str = alerting.DEFAULT_RECEIVER) -> None:
+    """Evaluate all rules now, and write a message for each that has just fired or resolved."""
+    alerting.check_rules(store, rules, clock, receiver)
+
 
+@command
+def notify(store: Store, rules: DataFrame, receiver: str = alerting.DEFAULT_RECEIVER) -> None:
+    """Write a message for every time in the stored history that a price rule fired or resolved."""
+    alerting.notify(store, rules, store.read(PRICES), receiver)
 
+
+@command
 def export(store: Store, watchlist: DataFrame, clock: datetime) -> str:
     """Export the watched symbols' quotes of the past week as JSON lines, and print the folder."""
     return publishing.export_quotes(store, store.scan(PRICES), watchlist, clock)
 
 
+@command
 def quotes(
     store: Store, clock: datetime, symbol: str | None = None, limit: int = DEFAULT_LIMIT, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
@@ -142,11 +211,13 @@ def quotes(
     return reads.recent_quotes(store.scan(PRICES), clock, symbol, limit, hours)
 
 
+@command
 def latest_quotes(store: Store, symbols: str | None = None) -> DataFrame:
     """Show the newest quote of each symbol."""
     return reads.latest_quotes(store.read(PRICES), symbols)
 
 
+@command
 def indicators(
     store: Store,
     clock: datetime,
@@ -160,67 +231,67 @@ def indicators(
     return reads.recent_indicators(store.scan(INDICATORS), clock, symbol, indicator_type, period, limit, hours)
 
 
+@command
 def latest_indicators(store: Store, symbol: str | None = None, indicator_type: str | None = None) -> DataFrame:
     """Show the newest value of each indicator series."""
     return reads.latest_indicator_values(store.read(INDICATORS), symbol, indicator_type)
 
 
+@command
 def available_indicators(store: Store) -> DataFrame:
     """Show the stored indicator types with their periods."""
     return reads.indicator_catalogue(store.read(INDICATORS))
 
 
+@command
 def sql(store: Store, statement: str) -> DataFrame:
     """Run a SQL statement over the store's tables and views."""
     expose_store(store)
     return store.spark.sql(statement)
 
 
+@command
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a named query over a data folder."""
     return named_queries()[name](spark, data_dir)
 
 
+@command
 def list_queries() -> str:
     """List the named queries."""
     return "\n".join(f"{name}: {function.__doc__}" for name, function in named_queries().items())
 
 
-COMMANDS = (
-    *(init, import_files, import_database),
-    *(load, load_stream, load_text, load_indicators, backfill, run_report),
-    *(upkeep, retention, superseded, refresh_daily, notify, export),
-    *(quotes, latest_quotes, indicators, latest_indicators, available_indicators),
-    *(sql, query, list_queries),
-)
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="candlemill", description="Price-bar analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command)
-        signature = inspect.signature(command)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for job in COMMANDS:
+        options = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        options.set_defaults(job=job)
+        signature = inspect.signature(job, eval_str=True)
         for name, parameter in signature.parameters.items():
             if name != "spark":
                 need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
                 options.add_argument(f"--{name.replace('_', '-')}", **(need | OPTIONS.get(name, {})))
-        if signature.return_annotation == "DataFrame":
-            options.add_argument("--output", help=f"write the result to this new Parquet folder (default: show {MAX_LIMIT} rows)")
+        if signature.return_annotation is DataFrame:
+            options.add_argument("--output", help=f"new Parquet folder for the result (default: show {MAX_LIMIT} rows)")
     return parser
 
 
-def _argument(name: str, given):
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _argument(name: str, given: Any) -> Any:
     """What a command gets for an option. Spark starts only if one of them needs it."""
     if name == "clock":
         return given or datetime.now(UTC)
     if name == "spark":
-        return SparkSession.getActiveSession() or build_session()
+        return _session()
     if name == "store":
-        return Store(_argument("spark", None), given)
+        return Store(_session(), given)
     if name in TABLE_OPTIONS and given:
-        return read_files(_argument("spark", None), given, TABLE_OPTIONS[name])
+        return read_files(_session(), given, TABLE_OPTIONS[name])
     return given
 
 
@@ -229,12 +300,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
 
-    command = given["command"]
-    result = command(**{name: _argument(name, given.get(name)) for name in inspect.signature(command).parameters})
-    if not isinstance(result, DataFrame):
-        if result:
-            print(result)
-    elif given["output"]:
+    job = given["job"]
+    result = job(**{name: _argument(name, given.get(name)) for name in inspect.signature(job).parameters})
+    if given.get("output"):
         result.write.parquet(given["output"])
-    else:
+    elif isinstance(result, DataFrame):
         result.show(MAX_LIMIT, truncate=False)
+    elif result:
+        print(result)

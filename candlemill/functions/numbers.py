@@ -45,6 +45,17 @@ def percent_change(price: str, base: str) -> str:
     return f"IF({base} > 0, 100 * {cents(f'{price} - {base}')} / {cents(base)}, 0D)"
 
 
+def varies(number: str) -> str:
+    """An aggregate: whether the group has two different values. A variance could be rounding noise."""
+    return f"min({number}) < max({number})"
+
+
+def correlation(x: str, y: str) -> str:
+    """An aggregate: the Pearson correlation. It is null where a side is constant and `corr` would fail."""
+    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return f"IF({varies(x)} AND {varies(y)}, {clamp(ratio, 1)}, NULL)"
+
+
 def clamp(number: str, limit: float) -> str:
     """`number` held between minus and plus `limit`."""
     return f"greatest(least({number}, {double(limit)}), {double(-limit)})"

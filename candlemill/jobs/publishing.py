@@ -1,4 +1,4 @@
-"""Jobs whose tables are read by other systems: alert messages, exports and refused requests."""
+"""Jobs whose tables are read by other systems: exports and refused requests."""
 
 from __future__ import annotations
 
@@ -7,23 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from candlemill.jobs.writes import insert_absent
-from candlemill.operators.alerts import alert_messages, price_transitions
 from candlemill.operators.filters import MAX_HOURS, lookback, watched
 from candlemill.operators.reads import quote_records
 from candlemill.operators.requests import rejected_requests
-from candlemill.schemas import ALERT_OUTBOX, QUOTE_EXPORT, REJECTED_REQUESTS
+from candlemill.schemas import QUOTE_EXPORT, REJECTED_REQUESTS
 from candlemill.sources.store import Store
 
-DEFAULT_RECEIVER = "price-alerts"
-
-
-def notify(store: Store, rules: DataFrame, bars: DataFrame, receiver: str = DEFAULT_RECEIVER) -> None:
-    """Put a message into `alert_outbox` for each time an active price rule fired or resolved.
-
-    Nothing is sent from here. A message that is in the outbox already is not added again.
-    """
-    insert_absent(store.table(ALERT_OUTBOX), alert_messages(price_transitions(rules, bars), receiver))
-
 
 def export_quotes(
     store: Store, bars: DataFrame, watchlist: DataFrame, clock: datetime, hours: int = MAX_HOURS

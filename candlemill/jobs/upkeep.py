@@ -49,10 +49,12 @@ def run_upkeep(store: Store, vendor_rows: DataFrame, clock: datetime, days: int
     """
     progress = store.table(LOADED_FETCHES)
     landed = vendor_rows.groupBy("fetch_id").agg(F.expr("count(*) AS vendor_rows"))
-    waiting = absent_rows(progress.read(), landed, LOADED_FETCHES.key)
-    oldest = waiting.selectExpr("min(fetch_id)").first()[0]
-    if oldest is not None:
-        due = vendor_rows.where(F.col("fetch_id") >= oldest)
-        run_together(store.spark, lambda: load_fetches(store, due, clock), lambda: quarantine_vendor_rows(store, due))
-        progress.append(waiting.selectExpr("*", f"{instant(clock)} AS loaded_at"))
+    with cached(absent_rows(progress.read(), landed, LOADED_FETCHES.key)) as waiting:
+        oldest = waiting.selectExpr("min(fetch_id)").first()[0]
+        if oldest is not None:
+            due = vendor_rows.where(F.col("fetch_id") >= oldest)
+            run_together(
+                store.spark, lambda: load_fetches(store, due, clock), lambda: quarantine_vendor_rows(store, due)
+            )
+            progress.append(waiting.selectExpr("*", f"{instant(clock)} AS loaded_at"))
     return apply_retention(store, clock, days)

@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import double
+from candlemill.functions.numbers import correlation, double, varies
 from candlemill.functions.sql import exprs
 from candlemill.models.vectors import return_vectors
+from candlemill.operators.joins import broadcast_if_small
 from candlemill.operators.returns import MIN_DAYS, limited_daily_returns
 from candlemill.session import checkpoint
 
@@ -21,15 +22,15 @@ def market_beta(bars: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
 
     There is no line if the market did not vary, and no `r_squared` if the symbol did not.
     """
-    returns = limited_daily_returns(bars)
+    returns = checkpoint(limited_daily_returns(bars))
     # A decimal mean does not depend on the order of adding, so a constant market stays exactly constant.
     market = returns.groupBy("date").agg(F.expr("CAST(avg(CAST(day_return AS DECIMAL(24,22))) AS DOUBLE) AS market"))
-    fits = returns.join(market, "date").groupBy("symbol").agg(
+    fits = returns.join(broadcast_if_small(market), "date").groupBy("symbol").agg(
         *exprs(
             "count(*) AS days",
-            "regr_intercept(day_return, market) AS alpha",
-            "regr_slope(day_return, market) AS beta",
-            "try_divide(pow(covar_pop(day_return, market), 2), var_pop(day_return) * var_pop(market)) AS r_squared",
+            f"IF({varies('market')}, regr_intercept(day_return, market), NULL) AS alpha",
+            f"IF({varies('market')}, regr_slope(day_return, market), NULL) AS beta",
+            f"pow({correlation('day_return', 'market')}, 2) AS r_squared",
         )
     )
     return fits.where(f"days >= {min_days}")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import cents, clamp, double
+from candlemill.functions.numbers import cents, clamp, double, varies
 from candlemill.functions.sql import exprs, over
 from candlemill.operators.history import with_date
 from candlemill.operators.joins import lookup_join
@@ -40,7 +39,7 @@ def clip_return_outliers(bars: DataFrame, deviations: float = 4.0, max_passes: i
                 "count(*) AS kept",
                 "coalesce(max(total), count(*)) AS total",
                 "avg(log_return) AS mean",
-                "coalesce(stddev_samp(log_return), 0) AS sigma",
+                f"IF({varies('log_return')}, stddev_samp(log_return), 0) AS sigma",
                 "min(log_return) AS lowest",
                 "max(log_return) AS highest",
             )

@@ -42,7 +42,8 @@ def holds(value: str) -> str:
     return f"coalesce(NOT isnan(threshold) AND {compared}, false)"
 
 
-def _oldest_in_reach(evaluated_at: str, seconds: str = "lookback_s") -> str:
+def oldest_in_reach(evaluated_at: str, seconds: str = "lookback_s") -> str:
+    """The time of the oldest point that the row's rule still sees."""
     return shift(evaluated_at, f"-CAST({seconds} AS BIGINT)")
 
 
@@ -64,7 +65,7 @@ def closes(bars: DataFrame) -> DataFrame:
 
 def current_states(rules: DataFrame, points: DataFrame, keys: Sequence[str], clock: datetime) -> DataFrame:
     """Each rule's `state` at `clock`, with the point that decided it."""
-    oldest = _oldest_in_reach(instant(clock))
+    oldest = oldest_in_reach(instant(clock))
     recent = since_earliest(time_range(points, end=clock), rules, oldest)
     newest = newest_per_key(recent.select(*keys, "ts", "value"), keys, "ts")
     seen = rules.join(newest, list(keys), "left").selectExpr(
@@ -92,7 +93,7 @@ def alert_timeline(rules: DataFrame, bars: DataFrame, start: datetime, end: date
     first_slot, last_slot = (bucket_number(instant(moment), _TIMELINE_SLOT_S) for moment in (start, end))
     starts = f"transform(sequence({first_slot}, {last_slot}), number -> timestamp_seconds(number * {_TIMELINE_SLOT_S}))"
     slots = spread(rules.select("symbol").distinct(), PRICE_SERIES).selectExpr("symbol", f"explode({starts}) AS slot")
-    recent = since_earliest(time_range(bars, end=end), rules, _oldest_in_reach(instant(start)))
+    recent = since_earliest(time_range(bars, end=end), rules, oldest_in_reach(instant(start)))
     stretches = points_in_force(slots, closes(recent), PRICE_SERIES, _TIMELINE_SLOT_S).selectExpr(
         "*",
         f"{next_boundary_number(f'greatest(since, {instant(start)})', MINUTE)} AS first_minute",
@@ -106,7 +107,7 @@ def alert_timeline(rules: DataFrame, bars: DataFrame, start: datetime, end: date
     evaluations = met.selectExpr("*", "explode(sequence(first_minute, last_minute)) AS minute").selectExpr(
         "*",
         f"timestamp_seconds(minute * {MINUTE}) AS evaluated_at",
-        f"IF(point_ts >= {_oldest_in_reach('evaluated_at')}, point_value, NULL) AS value",
+        f"IF(point_ts >= {oldest_in_reach('evaluated_at')}, point_value, NULL) AS value",
     )
     return evaluations.selectExpr("rule_id", "evaluated_at", _STATE, "value")
 
@@ -127,7 +128,7 @@ def reachable_points(rules: DataFrame, points: DataFrame, keys: Sequence[str]) -
     in_use = with_reach(rules).select(*keys, "reach").distinct()
     first_seen = f"timestamp_seconds({next_boundary_number('ts', MINUTE)} * {MINUTE}) AS evaluated_at"
     watched = lookup_join(points, in_use, keys).selectExpr("*", first_seen)
-    return with_date(watched.where(f"ts >= {_oldest_in_reach('evaluated_at', 'reach')}"), "evaluated_at")
+    return with_date(watched.where(f"ts >= {oldest_in_reach('evaluated_at', 'reach')}"), "evaluated_at")
 
 
 def evaluated_steps(reachable: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import utc_date
-from candlemill.session import shuffle_partitions, spread
+from candlemill.session import checkpoint, shuffle_partitions, spread
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -21,6 +21,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, and mark them for broadcast if they turn out to be small."""
+    computed = checkpoint(rows)
+    return F.broadcast(computed) if fits_broadcast(computed) else computed
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with a `ts` to a few `lookup` rows per series, without gathering a series in one task.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import fits_indicator, fits_price, round_indicator, round_price
 from candlemill.functions.sql import once
-from candlemill.functions.times import parse_bar_time
+from candlemill.functions.times import in_calendar, parse_bar_time
 from candlemill.operators.merge import newest_per_key
 
 # Stored price columns and the vendor's names for them.
@@ -17,7 +17,7 @@ VENDOR_PRICES = {"o": "open", "h": "high", "l": "low", "c": "close"}
 
 _BAR_FAULT = f"""
     CASE WHEN symbol IS NULL THEN 'missing_symbol'
-         WHEN ts IS NULL THEN 'bad_time'
+         WHEN ts IS NULL OR NOT {in_calendar("ts")} THEN 'bad_time'
          WHEN {" OR ".join(f"{name} IS NULL OR isnan({name})" for name in VENDOR_PRICES.values())}
               THEN 'missing_price'
          WHEN NOT ({" AND ".join(map(fits_price, VENDOR_PRICES.values()))}) THEN 'price_overflow'

@@ -13,6 +13,7 @@ from candlemill.functions.numbers import percent_change
 from candlemill.functions.sql import SO_FAR, WHOLE, exprs, over
 from candlemill.functions.times import HOUR, MINUTE, bucket_start, next_boundary_number, shift
 from candlemill.operators.history import with_date
+from candlemill.operators.joins import broadcast_if_small
 from candlemill.schemas import SESSION_KEY
 
 _CUTOFF = shift("max(ts)", -MINUTE)
@@ -44,20 +45,25 @@ def market_summary(bars: DataFrame) -> DataFrame:
     return latest_with_previous(bars).selectExpr("symbol", "latest_price", "latest_volume", *_CHANGE, "last_updated")
 
 
-def market_summary_history(bars: DataFrame) -> DataFrame:
-    """The summary as it stood at the end of every hour in which the market had a bar.
-
-    Bars are first reduced to one row per symbol and hour, so the windows here see at most one row
-    per hour of the calendar, however busy a symbol is.
-    """
-    timed = bars.selectExpr("symbol", "ts", "c", f"{next_boundary_number('ts', HOUR)} AS hour")
+def _market_hours(timed: DataFrame) -> DataFrame:
+    """The hours that have a bar, numbered by `step` up to `steps`, each with its own and the next one's cutoff."""
     hours = timed.groupBy("hour").agg(F.expr(f"{_CUTOFF} AS cutoff"))
-    hours = hours.selectExpr(
+    return hours.selectExpr(
         "*",
         "row_number() OVER (ORDER BY hour) AS step",
         f"count(*) OVER (ORDER BY hour {WHOLE}) AS steps",
         "lead(cutoff) OVER (ORDER BY hour) AS next_cutoff",
     )
+
+
+def market_summary_history(bars: DataFrame) -> DataFrame:
+    """The summary as it stood at the end of every hour in which the market had a bar.
+
+    Bars are first reduced to one row per symbol and hour, so the windows here see at most one row
+    per hour of the calendar, however busy a symbol is. Each such row then stands until the next.
+    """
+    timed = bars.selectExpr("symbol", "ts", "c", f"{next_boundary_number('ts', HOUR)} AS hour")
+    hours = broadcast_if_small(_market_hours(timed))
     # The next hour's cutoff can fall into this hour, but no later one can.
     traded = timed.join(hours, "hour").groupBy("symbol", "step", "steps").agg(
         *exprs(

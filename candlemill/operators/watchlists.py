@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import double
+from candlemill.functions.numbers import correlation, double
 from candlemill.functions.sql import exprs
 from candlemill.operators.components import connected_components
 from candlemill.operators.filters import list_members
@@ -46,7 +46,7 @@ def watched_correlations(watchlist: DataFrame, bars: DataFrame, min_days: int =
     by_date = "map_zip_with(returns_a, returns_b, (date, a, b) -> named_struct('a', a, 'b', b))"
     days = pairs.selectExpr("symbol_a", "symbol_b", "lists", f"inline(map_values({by_date}))")
     correlated = days.where("a IS NOT NULL AND b IS NOT NULL").groupBy("symbol_a", "symbol_b", "lists").agg(
-        *exprs("count(*) AS days", "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS correlation")
+        *exprs("count(*) AS days", f"{correlation('a', 'b')} AS correlation")
     )
     return correlated.where(f"days >= {min_days}")
 

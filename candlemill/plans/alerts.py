@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.jobs.publishing import notify
+from candlemill.jobs.alerting import notify
 from candlemill.operators import alert_history, alerts
 from candlemill.plans.clocks import READ_CLOCK
 from candlemill.plans.stores import new_store

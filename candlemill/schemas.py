@@ -12,6 +12,7 @@ BAR_VALUES = ("o", "h", "l", "c", "v")
 SERIES_KEY = ("symbol", "indicator_type", "period")
 INDICATOR_KEY = ("symbol", "ts", "indicator_type", "period")
 SESSION_KEY = ("symbol", "date")
+CHANGE_KEY = ("rule_id", "evaluated_at")
 
 BAR = f"symbol STRING, ts TIMESTAMP, o {PRICE}, h {PRICE}, l {PRICE}, c {PRICE}, v BIGINT"
 _STAMPS = "created_at TIMESTAMP, updated_at TIMESTAMP"
@@ -133,13 +134,13 @@ BAR_VERSIONS = TableSpec("bar_versions", "symbol STRING, ts TIMESTAMP, row_id BI
 # Derived tables.
 DAILY_AGGREGATES = TableSpec("daily_aggregates", _DAY, SESSION_KEY, "date")
 DAILY_OHLCV = TableSpec("daily_ohlcv", _DAY, SESSION_KEY, "date")
-ALERT_OUTBOX = TableSpec(
-    "alert_outbox",
-    f"rule_id STRING, evaluated_at TIMESTAMP, symbol STRING, status STRING, value {PRICE}, "
-    "subject STRING, message STRING, receiver STRING",
-    ("rule_id", "evaluated_at"),
-    "evaluated_at",
-)
 QUOTE_EXPORT = TableSpec(
     "quote_export", f"symbol STRING, timestamp TIMESTAMP, {_QUOTED}", ("symbol", "timestamp"), file_format="json"
 )
+
+# Alerts: messages from the whole price history, messages from checks of the present, and what those last found.
+_CHANGE = "rule_id STRING, evaluated_at TIMESTAMP, symbol STRING, status STRING"
+_MESSAGE = "subject STRING, message STRING, receiver STRING"
+ALERT_OUTBOX = TableSpec("alert_outbox", f"{_CHANGE}, value {PRICE}, {_MESSAGE}", CHANGE_KEY, "evaluated_at")
+CHECK_OUTBOX = TableSpec("check_outbox", f"{_CHANGE}, value DOUBLE, {_MESSAGE}", CHANGE_KEY, "evaluated_at")
+RULE_STATUSES = TableSpec("rule_statuses", "rule_id STRING, status STRING, evaluated_at TIMESTAMP", ("rule_id",))

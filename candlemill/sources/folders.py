@@ -1,0 +1,103 @@
+"""Which folders make up a stored table.
+
+    <table>/data/write=<id>/date=<day>/part-*     files, written once by Spark and never changed
+    <table>/current/<number>.txt                  the table's folders; the highest number counts
+
+Changed dates go to a new folder, and only then is a new list published. So a job that stops half
+way leaves the table as it was, and a running reader, or a task that is retried after the loss of an
+executor, still finds its files. Nothing here deletes or overwrites a file.
+"""
+
+from __future__ import annotations
+
+import uuid
+from bisect import bisect_left
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._new_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _path(self, name: str):
+        return self._new_path(f"{self.location}/{name}")
+
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
+
+    def children(self, name: str = ".") -> list[str]:
+        statuses = self._system.listStatus(self._path(name)) if self.exists(name) else []
+        return [status.getPath().getName() for status in statuses]
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write `text` under another name and then rename it, so that `name` appears complete."""
+        draft = self._path(f"{name}.{uuid.uuid4().hex}")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(bytearray(text.encode()))
+        if self.exists(name) or not self._system.rename(draft, self._path(name)):
+            raise FileExistsError(f"another writer has published {self.location}/{name}")
+
+
+class FolderList:
+    """A table's `current` folders, relative to `data`, as of its list with the given `number`; 0 means none yet."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._root = Folder(spark, location)
+        self.data = f"{location}/data"
+        self.number = self._newest_number()
+        self.current = self._read(self.number) if self.number else []
+
+    def new_write(self) -> str:
+        """An unused folder name, which starts with the number of the list that it is meant for."""
+        return f"write={self.number + 1}_{uuid.uuid4().hex}"
+
+    def date_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._root.children(f"data/{write}") if name.startswith("date=")]
+
+    def publish(self, folders: list[str]) -> None:
+        """Make `folders` the table. This fails if another writer has published since this list was read."""
+        self._root.publish_text(self._name(self.number + 1), "\n".join(folders))
+        self.number += 1
+        self.current = folders
+
+    def superseded_paths(self, spare_lists: int = 0) -> list[str]:
+        """Folders that the table no longer needs, for the storage's own cleanup to take.
+
+        A write in progress is never among them. `spare_lists` also spares what that many earlier
+        lists name, for the sake of readers that are still at work.
+        """
+        recent = range(max(self.number - spare_lists, 1), self.number + 1)
+        needed = {folder for number in recent for folder in self._read(number)}
+        found = set()
+        for write in self._root.children("data"):
+            if int(write.removeprefix("write=").partition("_")[0]) <= self.number:
+                found.update(self.date_folders(write) or [write])
+        return [f"{self.data}/{folder}" for folder in sorted(found - needed)]
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"current/{number:010d}.txt"
+
+    def _read(self, number: int) -> list[str]:
+        return self._root.read_text(self._name(number)).split()
+
+    def _newest_number(self) -> int:
+        """Lists are numbered without gaps, so a few probes find the last among any number."""
+
+        def is_missing(number: int) -> bool:
+            return not self._root.exists(self._name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1

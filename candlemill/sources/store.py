@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import TableSpec
-from candlemill.sources.files import Folder
+from candlemill.sources.folders import Folder, FolderList
 from candlemill.sources.table import Table
 
 
@@ -30,9 +30,9 @@ class Store:
         return self.table(spec).scan()
 
     def superseded_paths(self, spare_lists: int = 0) -> list[str]:
-        """The `Table.superseded_paths` of every table in the store."""
-        tables = (self.table(TableSpec(name, ddl="", key=())) for name in Folder(self.spark, self.location).children("."))
-        return sorted(path for table in tables for path in table.superseded_paths(spare_lists))
+        """The folders that no table needs any more; see `FolderList.superseded_paths`."""
+        tables = [f"{self.location}/{name}" for name in sorted(Folder(self.spark, self.location).children())]
+        return [path for table in tables for path in FolderList(self.spark, table).superseded_paths(spare_lists)]
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress: beside the tables that reflect that progress."""

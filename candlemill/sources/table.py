@@ -1,17 +1,7 @@
-"""A stored table: date-partitioned files that are written once and never changed.
-
-    <table>/data/write=<id>/date=<day>/part-*.parquet
-    <table>/current/<number>.txt     the folders that make up the table; the highest number counts
-
-Spark writes the changed dates to a new folder, and only then is a new list published. So a job
-that stops half way leaves the table as it was, a running reader or a task retried after the loss
-of an executor still finds its files, and no stored file is ever deleted or overwritten.
-"""
+"""A stored table: files partitioned by date, of which a write replaces whole dates at once."""
 
 from __future__ import annotations
 
-import uuid
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection
 from datetime import date
@@ -20,23 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import utc_date
 from candlemill.schemas import TableSpec
-from candlemill.sources.files import Folder
+from candlemill.sources.folders import FolderList
 
+# `None` stands for the rows without a time, and for all rows of a table that is not partitioned.
 Dates = Collection[date | None]
 
 MAX_FOLDERS_PER_DATE = 24
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FORMAT_OPTIONS = {"json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}}
-
-
-def _list_name(number: int) -> str:
-    return f"current/{number:010d}.txt"
-
-
-def _list_number(write: str) -> int:
-    """The number of the list that a write was made for."""
-    return int(write.removeprefix("write=").partition("_")[0])
+_FORMAT_OPTIONS = {"parquet": {}, "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}}
 
 
 def _date_of(folder: str) -> date | None:
@@ -53,44 +35,31 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
-        self._root = Folder(spark, location)
-        self._data = f"{location}/data"
-        self._number = self._newest_number()
-        self._folders = self._listed(self._number) if self._number else []
+        self._folders = FolderList(spark, location)
+        self._options = _FORMAT_OPTIONS[spec.file_format]
 
     def exists(self) -> bool:
-        return self._number > 0
+        return self._folders.number > 0
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish([])
+            self._folders.publish([])
 
-    def dates(self) -> set[date | None]:
-        """The dates that the table holds. Rows without a time lie under `None`."""
-        return {_date_of(folder) for folder in self._folders}
+    def dates(self) -> Dates:
+        """The dates that the table holds."""
+        return {_date_of(folder) for folder in self._folders.current}
 
-    def dates_of(self, rows: DataFrame) -> list[date | None]:
+    def dates_of(self, rows: DataFrame) -> Dates:
         """The dates under which the table would keep `rows`."""
         if not self.spec.dated_by:
-            return [None]
-        return [row.date for row in rows.selectExpr(self._date_column()).distinct().collect()]
+            return {None}
+        return {row.date for row in rows.selectExpr(self._date_column()).distinct().collect()}
 
     def paths(self, dates: Dates | None = None) -> list[str]:
         """The folders that hold the table's rows, for all dates or only the given ones."""
-        return [f"{self._data}/{folder}" for folder in self._folders if dates is None or _date_of(folder) in dates]
-
-    def superseded_paths(self, spare_lists: int = 0) -> list[str]:
-        """Folders that the table no longer needs, for the storage's own cleanup to take.
-
-        A write in progress is never among them. `spare_lists` also spares what that many earlier
-        lists name, for the sake of readers that are still at work.
-        """
-        recent = range(max(self._number - spare_lists, 1), self._number + 1)
-        needed = {folder for number in recent for folder in self._listed(number)}
-        writes = self._root.children("data") if self._root.exists("data") else []
-        settled = [folder for write in writes if _list_number(write) <= self._number for folder in self._folders_of(write)]
-        return [f"{self._data}/{folder}" for folder in sorted(settled) if folder not in needed]
+        wanted = [folder for folder in self._folders.current if dates is None or _date_of(folder) in dates]
+        return [f"{self._folders.data}/{folder}" for folder in wanted]
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The declared columns, for all dates or only the given ones."""
@@ -98,76 +67,47 @@ class Table:
 
     def scan(self, dates: Dates | None = None) -> DataFrame:
         """Like `read`, but keeps the partition column `date`, so that filters on it skip folders."""
-        ddl = self.spec.ddl
-        if self.spec.dated_by not in (None, "date"):
-            ddl += ", date DATE"
-        paths = self.paths(dates)
+        ddl = self.spec.ddl if self.spec.dated_by in (None, "date") else f"{self.spec.ddl}, date DATE"
         reader = self.spark.read.format(self.spec.file_format).schema(ddl)
+        paths = self.paths(dates)
         if not paths:
+            # The limit tells the optimiser that there is nothing to join with.
             return reader.load([]).limit(0)
-        options = _FORMAT_OPTIONS.get(self.spec.file_format, {})
-        return reader.load(paths, basePath=self._data, **options).drop("write")
+        return reader.load(paths, basePath=self._folders.data, **self._options).drop("write")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`. A date that many appends have scattered over small files is gathered again."""
         written = self._write(rows)
         if written or not self.exists():
-            self._publish(self._folders + written)
-        scattered = [day for day, count in Counter(map(_date_of, self._folders)).items() if count > MAX_FOLDERS_PER_DATE]
+            self._folders.publish(self._folders.current + written)
+        folders_by_date = Counter(map(_date_of, self._folders.current))
+        scattered = {day for day, count in folders_by_date.items() if count > MAX_FOLDERS_PER_DATE}
         if scattered:
             self.replace(self.read(scattered), scattered)
 
     def replace(self, rows: DataFrame, dates: Dates | None = None) -> None:
         """Put `rows` in place of the whole table, or of the given dates. All change at once."""
         if dates is None:
-            self._publish(self._write(rows))
+            self._folders.publish(self._write(rows))
         elif dates:
-            kept = [folder for folder in self._folders if _date_of(folder) not in dates]
-            self._publish(kept + self._write(rows))
+            kept = [folder for folder in self._folders.current if _date_of(folder) not in dates]
+            self._folders.publish(kept + self._write(rows))
 
     def _date_column(self) -> str:
         return "date" if self.spec.dated_by == "date" else f"{utc_date(self.spec.dated_by)} AS date"
 
     def _write(self, rows: DataFrame) -> list[str]:
-        """Write to a new folder. Rebalancing splits large dates over tasks and merges small files."""
-        partition = ["date"] if self.spec.dated_by else []
-        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items() if name not in partition]
-        if partition:
-            columns.append(self._date_column())
-        write = f"write={self._number + 1}_{uuid.uuid4().hex}"
-        (
-            rows.selectExpr(*columns)
-            .hint("rebalance", *partition)
-            .sortWithinPartitions(*partition, *self.spec.key)
-            .write.save(
-                f"{self._data}/{write}",
-                self.spec.file_format,
-                partitionBy=partition,
-                **_FORMAT_OPTIONS.get(self.spec.file_format, {}),
-            )
-        )
-        return [folder for folder in self._folders_of(write) if not partition or folder != write]
-
-    def _folders_of(self, write: str) -> list[str]:
-        """The date folders of a write, or its own folder if it has none."""
-        return [f"{write}/{name}" for name in self._root.children(f"data/{write}") if name.startswith("date=")] or [write]
-
-    def _listed(self, number: int) -> list[str]:
-        return self._root.read_text(_list_name(number)).split()
-
-    def _publish(self, folders: list[str]) -> None:
-        draft = f"current/_{uuid.uuid4().hex}"
-        self._root.publish_text(_list_name(self._number + 1), "\n".join(folders), draft)
-        self._number += 1
-        self._folders = folders
-
-    def _newest_number(self) -> int:
-        """Lists are numbered without gaps, so a few probes find the last among any number."""
-
-        def is_missing(number: int) -> bool:
-            return not self._root.exists(_list_name(number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        """Write to new folders and return them.
+
+        Rebalancing splits a large date over many tasks and keeps a small one in one file. Sorting
+        by the key lets a read of one symbol skip most of each file.
+        """
+        columns = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items()}
+        partition = {"date": self._date_column()} if self.spec.dated_by else {}
+        typed = rows.selectExpr(*(columns | partition).values())
+        arranged = typed.hint("rebalance", *partition).sortWithinPartitions(*partition, *self.spec.key)
+
+        write = self._folders.new_write()
+        target = f"{self._folders.data}/{write}"
+        arranged.write.save(target, self.spec.file_format, partitionBy=list(partition), **self._options)
+        return self._folders.date_folders(write) if partition else [write]

@@ -5,4 +5,6 @@ the state of an aggregate without one would grow for ever. These streams keep th
 date-partitioned tables instead. A micro-batch is merged into that state, and just the groups it
 touched are recomputed with the batch operators. Every step is idempotent, so neither arrival order
 nor the split into batches, a replay or a restart changes the result.
+
+`live` makes the opposite choice, for feeds that are roughly in order.
 """

@@ -10,7 +10,7 @@ from candlemill.operators.merge import newest_per_key
 from candlemill.operators.normalize import rejected_values, storable_values
 from candlemill.operators.reads import latest_indicators
 from candlemill.operators.summary import market_summary, with_cutoff
-from candlemill.schemas import BAR_KEY, INDICATOR_VALUE, PRICE, REJECTED_UPDATES, SERIES_KEY, TableSpec
+from candlemill.schemas import BAR_KEY, INDICATOR_VALUE, INDICATORS, PRICE, REJECTED_UPDATES, SERIES_KEY, TableSpec
 from candlemill.session import run_together
 from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_stream
@@ -49,15 +49,16 @@ def start_market_summary(store: Store, bars: DataFrame, every: str | None = None
 
 
 def start_latest_indicators(
-    store: Store, updates: DataFrame, indicators: DataFrame, every: str | None = None
+    store: Store, updates: DataFrame, indicators: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `live_indicators` at the newest value of each series, starting from the stored `indicators`.
+    """Keep `live_indicators` at the newest value of each series, starting from `indicators` or the store's.
 
     A newer `ts` wins, and at the same `ts` the higher `update_id`; a stored row has none and loses.
     """
     latest = store.table(LIVE_INDICATORS)
     if not latest.exists():
-        latest.replace(latest_indicators(indicators).selectExpr("*", "NULL AS update_id"))
+        stored = store.read(INDICATORS) if indicators is None else indicators
+        latest.replace(latest_indicators(stored).selectExpr("*", "NULL AS update_id"))
 
     def absorb(batch: DataFrame) -> None:
         run_together(

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from candlemill import Store, build_session
-from candlemill.sources.files import Folder
+from candlemill.sources.folders import Folder
 from tests import awkward_market
 
 

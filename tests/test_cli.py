@@ -4,7 +4,8 @@ import pytest
 
 from candlemill.cli import main
 from candlemill.plans.catalogue import named_queries
-from candlemill.schemas import ALERT_OUTBOX, INDICATORS, PRICES
+from candlemill.schemas import ALERT_OUTBOX, CHECK_OUTBOX, INDICATORS, PRICES
+from candlemill.streaming import alerts, joins, latest
 from tests.frames import rows
 
 
@@ -46,6 +47,8 @@ def test_upkeep_and_publishing(spark, store, run, awkward_dir, tmp_path):
     assert "rows_deleted" in run("retention --days 7 --clock 2024-03-16T02:00+00:00")
     assert "date=2024-02-12" in run("superseded --spare-lists 0")
     run("refresh-daily")
+    run("check-rules --rules @alert_rules --clock 2024-03-13T14:30")
+    assert set(rows(store.read(CHECK_OUTBOX), "status")) == {("firing",)}
     run("notify --rules @alert_rules --receiver desk")
     assert set(rows(store.read(ALERT_OUTBOX), "receiver")) == {("desk",)}
     assert spark.read.json(run("export --watchlist @watchlist --clock 2024-03-16").strip()).count() > 0
@@ -55,6 +58,19 @@ def test_upkeep_and_publishing(spark, store, run, awkward_dir, tmp_path):
     assert rows(spark.read.parquet(output)) == [(store.read(PRICES).count(),)]
 
 
+@pytest.mark.parametrize(
+    ("line", "kept"),
+    [
+        ("stream --table live_indicators --folder @indicator_upd*s", latest.LIVE_INDICATORS),
+        ("stream-alerts --folder @pri*s --rules @alert_rules", alerts.TRANSITION_OUTBOX),
+        ("stream-join --folder @pri*s --indicator-folder @indic*ors", joins.BARS_WITH_INDICATORS),
+    ],
+)
+def test_streams(store, run, line, kept):
+    run(line)
+    assert store.read(kept).count() > 0
+
+
 def test_named_queries_are_listed_and_run(spark, awkward_dir, capsys):
     main(["list-queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

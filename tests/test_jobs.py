@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from candlemill import schemas
-from candlemill.jobs import daily, loading, publishing
+from candlemill.jobs import alerting, daily, loading, publishing
 from candlemill.jobs.ingest import ingest, report_runs
 from candlemill.jobs.retention import apply_retention
 from candlemill.jobs.setup import bootstrap, import_tables
@@ -15,7 +15,6 @@ from candlemill.jobs.upkeep import run_upkeep
 from candlemill.operators.reports import NO_VALID_ROWS
 from candlemill.schemas import INDICATORS, PRICES
 from candlemill.sources.store import Store
-from tests.comparison import assert_same_rows
 from tests.frames import NOON, at, bar, column, fetch, frame, indicators, prices, rows, rules, series, vendor_rows, watchlist
 
 EVENING, NIGHT = at(hours=7), at(hours=11)
@@ -41,6 +40,15 @@ def test_an_upsert_stamps_and_records_each_kind_of_change(spark, store):
         assert rows(store.read(schemas.REJECTED_BARS), "fetch_id", "reason") == [(2, "missing_price")]
 
 
+def test_placeholder_dates_do_not_stop_a_load(spark, store):
+    # The times are made up for the test.
+    times = ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59", "9999-12-31 23:59:59-05:00"]
+    sent = vendor_rows(spark, [row | {"bar_time": text} for row, text in zip(fetch(1, series([1.0] * 4)), times)])
+    for _ in range(2):
+        assert loading.load_prices(store, sent, EVENING) == 3
+    assert [ts.year for ts in column(store.read(PRICES), "ts")] == [1, 1582, 9999]
+
+
 def test_an_empty_batch_changes_no_file(spark, store):
     import_tables(store, {PRICES: prices(spark, series([1]))})
     before = store.table(PRICES).paths()
@@ -150,10 +158,29 @@ def test_refreshing_days_can_lower_a_high_and_leaves_other_rows(spark, store):
 
 def test_the_outbox_gets_each_message_once(spark, store):
     for closes in ([250, 270], [250, 270], [250, 270, 240]):
-        publishing.notify(store, rules(spark, {}), prices(spark, series(closes)))
+        alerting.notify(store, rules(spark, {}), prices(spark, series(closes)))
     assert column(store.read(schemas.ALERT_OUTBOX), "status", "evaluated_at") == ["firing", "resolved"]
 
 
+def test_checking_every_minute_reports_each_change_once(spark, store, stopped_at):
+    bars = prices(spark, series([250, 270, 275]) + [bar("AAA", at(60), 240)])
+    import_tables(store, {PRICES: bars, INDICATORS: indicators(spark, ("AAA", NOON, "rsi", 70.0001, 14))})
+    on_price, on_rsi = {}, {"indicator_type": "rsi", "period": 14, "threshold": 70.0}
+
+    alerting.check_rules(store, rules(spark, on_price), NOON)
+    with stopped_at(schemas.RULE_STATUSES.name):
+        alerting.check_rules(store, rules(spark, on_price), at(1))
+    alerting.check_rules(store, rules(spark, on_price), at(1))
+    for minute in (2, 30, 60, 2):
+        alerting.check_rules(store, rules(spark, on_price, on_rsi), at(minute))
+
+    assert sorted(rows(store.read(schemas.CHECK_OUTBOX), "rule_id", "evaluated_at", "status", "value")) == [
+        ("r0", at(1), "firing", 270),
+        ("r0", at(60), "resolved", 240),
+        ("r1", at(2), "firing", 70.0001),
+    ]
+
+
 def test_an_export_is_json_lines_and_replaces_the_one_before(spark, store):
     bars = prices(spark, [bar("AAA", at(microseconds=7), 1.5), bar("BBB", NOON, 2)])
     publishing.export_quotes(store, bars, watchlist(spark, "BBB"), EVENING)

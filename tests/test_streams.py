@@ -2,16 +2,28 @@
 
 import random
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.jobs.setup import import_tables
+from candlemill.operators.alerts import alert_messages, price_transitions, sliding_evaluations
 from candlemill.plans import streams, streams_sql
-from candlemill.schemas import INDICATOR_UPDATES, INDICATORS, PRICES, RAW_BARS, REJECTED_BARS, TICKS
+from candlemill.schemas import (
+    ALERT_OUTBOX,
+    ALERT_RULES,
+    INDICATOR_UPDATES,
+    INDICATORS,
+    PRICES,
+    RAW_BARS,
+    REJECTED_BARS,
+    TICKS,
+)
 from candlemill.sources.dataset import read_table, stream_files
-from candlemill.streaming import alerts, ingest, latest
+from candlemill.streaming import alerts, ingest, latest, live
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import NOON, arrow_table, at, bar, fetch, rows, rules, series, watchlist
 
@@ -124,3 +136,27 @@ def test_a_running_stream_takes_files_as_they_land(store, land):
     finally:
         stream.stop()
     assert changes == [(2,), (5,), (0,)]
+
+
+def test_live_alerts_on_an_ordered_feed_equal_the_batch(spark, store, awkward_dir, land, tmp_path, stopped_at):
+    bars, watching = read_table(spark, awkward_dir, PRICES), read_table(spark, awkward_dir, ALERT_RULES)
+    feed = bars.orderBy("ts").toArrow().to_pylist()
+    for part in (feed[:2000], feed[2000:]):
+        stream = land(PRICES, part)
+        with stopped_at(live.LAST_SEEN.name):
+            live.start_live_notifications(store, stream, watching, "90 seconds", "desk").awaitTermination()
+        live.start_live_notifications(store, stream, watching, "90 seconds", "desk").awaitTermination()
+
+    is_closed = F.col("evaluated_at") < feed[-1]["ts"] - timedelta(seconds=90)
+    assert_same_rows(store.read(ALERT_OUTBOX), alert_messages(price_transitions(watching, bars), "desk").where(is_closed))
+
+    writer = live.live_windows(stream, "90 seconds", lookback_s=100).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "windows"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    windows = spark.read.parquet(str(tmp_path / "windows")).drop("last_ts")
+    assert_same_rows(windows, sliding_evaluations(bars, lookback_s=100).where(is_closed).drop("state"))
+
+
+def test_a_live_alert_is_not_withdrawn_by_a_bar_that_is_too_late(spark, store, land):
+    for bars in (series([250, 270] + [265] * 10), [bar("AAA", at(seconds=-61), 280), bar("AAA", at(30), 265)]):
+        live.start_live_notifications(store, land(PRICES, bars), rules(spark, {}), "2 minutes").awaitTermination()
+        assert rows(store.read(ALERT_OUTBOX), "evaluated_at", "status") == [(at(1), "firing")]
