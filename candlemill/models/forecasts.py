@@ -68,7 +68,8 @@ def predict_next_move(bars: DataFrame, split: datetime) -> DataFrame:
     model, later = _fit_before(estimator, _move_examples, bars, split)
     if model is None:
         return later.selectExpr("symbol", "ts", "went_up", "0.5D AS p_up")
-    return model.transform(later).select("symbol", "ts", "went_up", vector_to_array(F.col("probability"))[1].alias("p_up"))
+    p_up = vector_to_array(F.col("probability"))[1].alias("p_up")
+    return model.transform(later).select("symbol", "ts", "went_up", p_up)
 
 
 def _volume_examples(bars: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import over
@@ -71,22 +71,20 @@ def _search(seekers: DataFrame, members: DataFrame, count: int, tile_rows: int)
     # One row per cell, so never more than MAX_PIVOTS.
     layout = F.broadcast(tiles_per_cell(seekers, "seeker").join(tiles_per_cell(members, "member"), "cell"))
 
-    def tiled(rows: DataFrame, side: str, other_side: str, *columns: str):
+    def tiled(rows: DataFrame, side: str, other_side: str, *columns: str) -> GroupedData:
         placed = rows.join(layout, "cell").selectExpr(
             *columns,
             "cell AS tile_cell",
             f"pmod(xxhash64(symbol), {side}_tiles) AS {side}_tile",
             f"explode(sequence(0, {other_side}_tiles - 1)) AS {other_side}_tile",
         )
-        tile = ["tile_cell", "seeker_tile", "member_tile"]
-        return placed.groupBy(*tile)
+        return placed.groupBy("tile_cell", "seeker_tile", "member_tile")
 
     asking = tiled(seekers, "seeker", "member", "symbol", "vector")
     offered = tiled(members, "member", "seeker", "symbol AS neighbour", "vector AS candidate")
     found = asking.cogroup(offered).applyInPandas(best_in_tile, "symbol STRING, neighbour STRING, similarity DOUBLE")
-    ranked = found.where("symbol != neighbour").selectExpr(
-        "symbol", "neighbour", f"row_number() {over(['symbol'], 'similarity DESC, neighbour')} AS position", "similarity"
-    )
+    position = f"row_number() {over(['symbol'], 'similarity DESC, neighbour')} AS position"
+    ranked = found.where("symbol != neighbour").selectExpr("symbol", "neighbour", position, "similarity")
     return ranked.where(f"position <= {count}")
 
 

@@ -49,7 +49,8 @@ def _steps(rules: DataFrame, bars: DataFrame) -> DataFrame:
 def _spans(rules: DataFrame, steps: DataFrame) -> DataFrame:
     """For each lookback in use, a step's close is in force from `minute` to just before `until`."""
     lookbacks = alerts.with_reach(rules).select(*_SHARED_SERIES, "lookback_s").distinct()
-    return lookup_join(steps, lookbacks, _SHARED_SERIES).selectExpr("*", f"least({_expiry('ts')}, next_minute) AS until")
+    spans = lookup_join(steps, lookbacks, _SHARED_SERIES)
+    return spans.selectExpr("*", f"least({_expiry('ts')}, next_minute) AS until")
 
 
 def _breaches(rules: DataFrame, spans: DataFrame) -> DataFrame:
@@ -150,13 +151,13 @@ def rule_statistics(rules: DataFrame, bars: DataFrame) -> DataFrame:
         "floor(sign(level) * log1p(abs(level)) * 256) AS band",
     )
     totals = {"minutes_below": "minutes", "rises_below": "rises", "falls_below": "falls"}
-    placed = with_running(axis, _SERIES, "sum", totals, order=("level", "tie"), part="band").where("rule_id IS NOT NULL")
+    placed = with_running(axis, _SERIES, "sum", totals, order=("level", "tie"), part="band")
 
     def beyond_threshold(for_gt: str, for_lt: str) -> str:
         by_op = f"CASE op WHEN 'gt' THEN whole_{for_gt} - {for_gt} WHEN 'lt' THEN {for_lt} END"
         return f"IF(isnan(level), 0, coalesce({by_op}, 0))"
 
-    counted = placed.withColumn("all_minutes", end - start).selectExpr(
+    counted = placed.where("rule_id IS NOT NULL").withColumn("all_minutes", end - start).selectExpr(
         "rule_id",
         "greatest(all_minutes, 0) AS all_minutes",
         "coalesce(whole_minutes_below, 0) AS data_minutes",

@@ -45,7 +45,8 @@ def with_running(
     direction = "DESC" if backwards else "ASC"
     earlier, whole = (over(keys, f"{part} {direction}", frame) for frame in (EARLIER, WHOLE))
     within = over([*keys, part], ", ".join(f"{column} {direction}" for column in order), SO_FAR)
-    parts = rows.groupBy(*keys, part).agg(*exprs(*(f"{aggregate}({value}) AS {name}" for name, value in values.items())))
+    totals = [f"{aggregate}({value}) AS {name}" for name, value in values.items()]
+    parts = rows.groupBy(*keys, part).agg(*exprs(*totals))
     carried = parts.selectExpr(
         *keys,
         part,
@@ -82,7 +83,8 @@ def with_neighbours(
     )
     joined = spread(rows, day).join(edges, day)
     if last_per:
-        joined = joined.selectExpr("*", f"{last_per} <=> lead({last_per}) {over(day)} AS has_later").where("NOT has_later")
+        is_last = f"NOT {last_per} <=> lead({last_per}) {over(day)} AS is_last"
+        joined = joined.selectExpr("*", is_last).where("is_last")
     neighbours = [f"coalesce({step}({column}) {over(day)}, edge_{name}) AS {name}" for name, column, step, _ in sides]
     return joined.selectExpr(*rows.columns, *neighbours)
 
@@ -95,7 +97,8 @@ def asof_join(probes: DataFrame, points: DataFrame, keys: Sequence[str], at: str
     and days without a probe are not sorted at all. Keys, times and points hold no nulls.
     """
     fields = {f"point_{name}": name for name in points.columns if name not in keys}
-    offered = points.selectExpr(*keys, "ts AS moment", "false AS is_probe", *(f"{old} AS {new}" for new, old in fields.items()))
+    renamed = [f"{old} AS {new}" for new, old in fields.items()]
+    offered = points.selectExpr(*keys, "ts AS moment", "false AS is_probe", *renamed)
     asking = probes.selectExpr("*", f"{at} AS moment", "true AS is_probe")
     timeline = with_date(asking.unionByName(offered, allowMissingColumns=True), "moment")
 

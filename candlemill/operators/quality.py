@@ -54,7 +54,11 @@ def fill_minute_grid(bars: DataFrame) -> DataFrame:
     )
     reaching = minutes.selectExpr("*", f"coalesce(lead(minute) {over(SESSION_KEY, 'minute')} - minute - 1, 0) AS gap")
     return reaching.selectExpr("*", "explode(sequence(0, gap)) AS age").selectExpr(
-        "symbol", f"timestamp_seconds((minute + age) * {MINUTE}) AS ts", "c", "IF(age = 0, v, 0) AS v", "age > 0 AS is_filled"
+        "symbol",
+        f"timestamp_seconds((minute + age) * {MINUTE}) AS ts",
+        "c",
+        "IF(age = 0, v, 0) AS v",
+        "age > 0 AS is_filled",
     )
 
 
@@ -68,7 +72,8 @@ def _silences(pairs: DataFrame, end: str, seconds: int) -> DataFrame:
 def closed_outages(bars: DataFrame, seconds: int = OUTAGE_SECONDS) -> DataFrame:
     """Each silence of more than `seconds` between two bars of a symbol, nights and weekends included."""
     linked = with_neighbours(with_date(bars.select(*BAR_KEY)), ["symbol"], before=["ts"])
-    return _silences(linked.selectExpr("symbol", "previous_ts AS last_bar_ts", "ts AS resumed_ts"), "resumed_ts", seconds)
+    pairs = linked.selectExpr("symbol", "previous_ts AS last_bar_ts", "ts AS resumed_ts")
+    return _silences(pairs, "resumed_ts", seconds)
 
 
 def open_outages(bars: DataFrame, seconds: int = OUTAGE_SECONDS) -> DataFrame:

@@ -28,7 +28,8 @@ def ema_crossovers(indicators: DataFrame, bars: DataFrame, fast: int = 9, slow:
     """Where the fast EMA changes sides with the slow one within a day, with the close if there is a bar."""
     pair = IndicatorSet(ema_periods=(fast, slow), rsi_periods=())
     by_day = with_date(indicators.where(pair.condition)).repartition(*SESSION_KEY)
-    apart = by_day.groupBy(*SESSION_KEY, "ts").agg(*exprs(*newest_of_each_series(pair))).where(f"ema_{fast} != ema_{slow}")
+    paired = by_day.groupBy(*SESSION_KEY, "ts").agg(*exprs(*newest_of_each_series(pair)))
+    apart = paired.where(f"ema_{fast} != ema_{slow}")
     above = f"(ema_{fast} > ema_{slow})"
     crossed = apart.selectExpr("*", f"{above} != lag({above}) {over(SESSION_KEY)} AS crossed").where("crossed")
     return crossed.join(bars.select(*BAR_KEY, "c"), list(BAR_KEY), "left").selectExpr(

@@ -108,4 +108,5 @@ def market_breadth(bars: DataFrame) -> DataFrame:
     net = moves.groupBy("date", "minute").agg(
         *exprs(*(f"count_if(side = {side}) - count_if(left_side = {side}) AS {name}" for name, side in sides.items()))
     )
-    return net.selectExpr("minute AS ts", *(f"sum({name}) {over(['date'], 'minute', SO_FAR)} AS {name}" for name in sides))
+    day_so_far = over(["date"], "minute", SO_FAR)
+    return net.selectExpr("minute AS ts", *(f"sum({name}) {day_so_far} AS {name}" for name in sides))

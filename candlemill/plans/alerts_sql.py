@@ -2,11 +2,17 @@
 
 from candlemill.plans.shared_sql import READ_CLOCK
 
-_HOLDS = "coalesce(NOT isnan(threshold) AND (op = 'gt' AND value::DOUBLE > threshold OR op = 'lt' AND value::DOUBLE < threshold), false)"
+_HOLDS = """coalesce(
+    NOT isnan(threshold) AND (op = 'gt' AND value::DOUBLE > threshold OR op = 'lt' AND value::DOUBLE < threshold), false
+)"""
 _STATE = f"CASE WHEN value IS NULL THEN 'no_data' WHEN {_HOLDS} THEN 'firing' ELSE 'normal' END AS state"
 
-_RULE_CLOSES = "(SELECT rule_id, lookback_s, ts, c AS value FROM alert_rules JOIN prices USING (symbol) WHERE indicator_type IS NULL)"
-_RULE_VALUES = "(SELECT rule_id, lookback_s, ts, value FROM alert_rules JOIN indicators USING (symbol, indicator_type, period))"
+_RULE_CLOSES = """(
+    SELECT rule_id, lookback_s, ts, c AS value FROM alert_rules JOIN prices USING (symbol) WHERE indicator_type IS NULL
+)"""
+_RULE_VALUES = """(
+    SELECT rule_id, lookback_s, ts, value FROM alert_rules JOIN indicators USING (symbol, indicator_type, period)
+)"""
 
 
 def _evaluations(points: str) -> str:
@@ -14,8 +20,9 @@ def _evaluations(points: str) -> str:
     return f"""(
         SELECT *, to_timestamp(minute * 60) AS evaluated_at, {_HOLDS} AS holds
         FROM (SELECT rule_id, minute, arg_max(value, ts) AS value
-              FROM (SELECT *, unnest(generate_series((epoch_us(ts) + 59999999) // 60000000,
-                                                     (epoch_us(ts) + lookback_s::BIGINT * 1000000) // 60000000)) AS minute
+              FROM (SELECT *, (epoch_us(ts) + 59999999) // 60000000 AS first_minute,
+                           (epoch_us(ts) + lookback_s::BIGINT * 1000000) // 60000000 AS last_minute,
+                           unnest(generate_series(first_minute, last_minute)) AS minute
                     FROM {points})
               GROUP BY ALL)
         JOIN alert_rules USING (rule_id)
@@ -42,7 +49,8 @@ THRESHOLD_ALERTS = f"""
 
 ALERT_TIMELINE = f"""
     SELECT rule_id, evaluated_at, {_STATE}, value
-    FROM (SELECT *, unnest(generate_series({READ_CLOCK} - INTERVAL 24 HOUR, {READ_CLOCK}, INTERVAL 1 MINUTE)) AS evaluated_at
+    FROM (SELECT *, unnest(generate_series({READ_CLOCK} - INTERVAL 24 HOUR, {READ_CLOCK}, INTERVAL 1 MINUTE))
+                    AS evaluated_at
           FROM alert_rules WHERE NOT is_paused AND indicator_type IS NULL)
     LEFT JOIN (SELECT rule_id, evaluated_at, value FROM {_evaluations(_RULE_CLOSES)}) USING (rule_id, evaluated_at)
 """
@@ -67,7 +75,8 @@ SUSTAINED_ALERTS = f"""
 
 ALERT_RULE_STATISTICS = f"""
     WITH history AS (
-        SELECT unnest(generate_series((epoch_us(min(ts)) + 59999999) // 60000000, epoch_us(max(ts)) // 60000000)) AS minute
+        SELECT unnest(generate_series((epoch_us(min(ts)) + 59999999) // 60000000, epoch_us(max(ts)) // 60000000))
+               AS minute
         FROM prices
     ), seen AS (
         SELECT rule_id, holds, lag(holds, 1, false) OVER (PARTITION BY rule_id ORDER BY minute) AS held

@@ -4,7 +4,8 @@ from candlemill.plans.shared_sql import CANDLE, DATED_BARS, READ_CLOCK, STANDARD
 
 _MINUTE_GRID = f"""(
     WITH minutes AS (
-        SELECT symbol, date, {bucket(60)} AS minute, arg_max(c, ts) AS c, sum(v)::BIGINT AS v FROM {DATED_BARS} GROUP BY ALL
+        SELECT symbol, date, {bucket(60)} AS minute, arg_max(c, ts) AS c, sum(v)::BIGINT AS v
+        FROM {DATED_BARS} GROUP BY ALL
     )
     SELECT * FROM (SELECT symbol, date, unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute
                    FROM minutes GROUP BY symbol, date)
@@ -12,13 +13,17 @@ _MINUTE_GRID = f"""(
 )"""
 
 RESAMPLE_BARS = " UNION ALL ".join(
-    f"SELECT '{name}' AS bar_interval, symbol, {bucket(seconds)} AS ts, {CANDLE}, count(*) AS bars FROM prices GROUP BY 2, 3"
+    f"""
+    SELECT '{name}' AS bar_interval, symbol, {bucket(seconds)} AS ts, {CANDLE}, count(*) AS bars
+    FROM prices GROUP BY 2, 3
+    """
     for name, seconds in (("5m", 300), ("15m", 900), ("1h", 3600), ("1d", 86400))
 )
 
 EXCHANGE_HOUR_BARS = f"""
     SELECT symbol,
-           (date_trunc('hour', wall_clock - INTERVAL 30 MINUTE) + INTERVAL 30 MINUTE) AT TIME ZONE 'America/New_York' AS ts,
+           (date_trunc('hour', wall_clock - INTERVAL 30 MINUTE) + INTERVAL 30 MINUTE)
+               AT TIME ZONE 'America/New_York' AS ts,
            wall_clock::DATE AS local_date, {CANDLE}, count(*) AS bars
     FROM (SELECT *, ts AT TIME ZONE 'America/New_York' AS wall_clock FROM prices)
     WHERE wall_clock::TIME >= TIME '09:30:00' AND wall_clock::TIME < TIME '16:00:00' GROUP BY 1, 2, 3
@@ -43,7 +48,8 @@ BAR_GAPS = f"""
 """
 
 BAR_QUALITY_REPORT = f"""
-    SELECT symbol, date, count(*) AS bars, count(*) FILTER (outside) AS bad_range, count(*) FILTER (unpriced) AS bad_price,
+    SELECT symbol, date, count(*) AS bars, count(*) FILTER (outside) AS bad_range,
+           count(*) FILTER (unpriced) AS bad_price,
            count(*) FILTER (v < 0) AS bad_volume, count(*) FILTER (uneven) AS off_minute,
            count(*) FILTER (outside OR unpriced OR v < 0 OR uneven) AS flawed
     FROM (SELECT *, NOT (o BETWEEN l AND h AND c BETWEEN l AND h) AS outside,

@@ -29,7 +29,8 @@ FULL_HISTORY_INDICATORS = f"""
 """
 
 BAR_CHANGES = f"""
-    SELECT symbol, ts, delta, if(delta > 0, delta, 0)::DECIMAL(11,2) AS gain, if(delta < 0, -delta, 0)::DECIMAL(11,2) AS loss,
+    SELECT symbol, ts, delta, if(delta > 0, delta, 0)::DECIMAL(11,2) AS gain,
+           if(delta < 0, -delta, 0)::DECIMAL(11,2) AS loss,
            if(day_open > 0, 100 * (c - day_open)::DOUBLE / day_open::DOUBLE, 0) AS percent_from_open
     FROM (SELECT *, c - lag(c) OVER day AS delta, first_value(o) OVER day AS day_open FROM {DATED_BARS} WINDOW {_DAY})
 """
@@ -74,7 +75,8 @@ EMA_CROSSOVERS = f"""
         WHERE indicator_type = 'ema' AND fast.period = 9 AND slow.period = 21 AND fast.value != slow.value
     )
     SELECT symbol, ts, direction, ema_9, ema_21, c
-    FROM (SELECT * FROM pairs WINDOW {_DAY} QUALIFY direction != lag(direction) OVER day) LEFT JOIN prices USING (symbol, ts)
+    FROM (SELECT * FROM pairs WINDOW {_DAY} QUALIFY direction != lag(direction) OVER day)
+    LEFT JOIN prices USING (symbol, ts)
 """
 
 RSI_ZONE_EPISODES = f"""
@@ -92,7 +94,8 @@ SIGNAL_FORWARD_RETURNS = f"""
         SELECT symbol, zone,
                (SELECT c FROM prices bar WHERE bar.symbol = signal.symbol AND bar.ts = signal.ts) AS entry,
                (SELECT arg_max(c, bar.ts) FROM prices bar
-                WHERE bar.symbol = signal.symbol AND bar.ts > signal.ts AND bar.ts <= signal.ts + INTERVAL 30 MINUTE) AS exit
+                WHERE bar.symbol = signal.symbol
+                  AND bar.ts > signal.ts AND bar.ts <= signal.ts + INTERVAL 30 MINUTE) AS exit
         FROM signals signal
     )
     SELECT symbol, zone, count(*) AS signals, count(*) FILTER (entry > 0 AND exit > 0) AS measured,

@@ -19,15 +19,16 @@ TUNE_EMA_SPAN = f"""
         SELECT symbol, date, ts, (c - first_value(c) OVER (PARTITION BY symbol, date ORDER BY ts))::DOUBLE AS move
         FROM {DATED_BARS}
     ), histories AS (
-        SELECT *, list(move) OVER (PARTITION BY symbol, date ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                  AS earlier
+        SELECT *, list(move) OVER (PARTITION BY symbol, date ORDER BY ts
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
         FROM moves
     ), misses AS (
         SELECT symbol, period, ts < TIMESTAMPTZ '2024-03-06 00:00:00+00' AS is_training,
                abs({weighted_mean("earlier", "period")} - move) AS miss
         FROM (SELECT *, unnest([2, 3, 5, 9, 21, 50]) AS period FROM histories WHERE len(earlier) > 0)
     ), errors AS (
-        SELECT symbol, period, avg(miss) FILTER (is_training) AS train_error, avg(miss) FILTER (NOT is_training) AS test_error
+        SELECT symbol, period, avg(miss) FILTER (is_training) AS train_error,
+               avg(miss) FILTER (NOT is_training) AS test_error
         FROM misses GROUP BY ALL HAVING count(*) FILTER (is_training) >= 20
     )
     SELECT symbol, period, train_error, test_error,

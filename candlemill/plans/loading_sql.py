@@ -17,13 +17,16 @@ FETCHED_BARS = last_per_key(VALID_BARS, "fetch_id, symbol, ts", "row_id DESC")
 
 NORMALIZE_BARS = f"SELECT row_id, symbol, ts, o, h, l, c, v FROM {VALID_BARS}"
 
-QUARANTINE_BARS = f"SELECT row_id, fetch_id, symbol, bar_time, reason FROM {CHECKED_VENDOR_ROWS} WHERE reason IS NOT NULL"
+QUARANTINE_BARS = f"""
+    SELECT row_id, fetch_id, symbol, bar_time, reason FROM {CHECKED_VENDOR_ROWS} WHERE reason IS NOT NULL
+"""
 
 UPSERT_PRICES = f"""
     SELECT merged.*,
            CASE WHEN batch.row_id IS NULL THEN 'untouched'
                 WHEN old.c IS NULL THEN 'inserted'
-                WHEN (old.o, old.h, old.l, old.c, old.v) = (batch.o, batch.h, batch.l, batch.c, batch.v) THEN 'rewritten'
+                WHEN (old.o, old.h, old.l, old.c, old.v) = (batch.o, batch.h, batch.l, batch.c, batch.v)
+                     THEN 'rewritten'
                 ELSE 'revised' END AS action
     FROM {upserted_prices(NEWEST_BARS)} merged
     LEFT JOIN {NEWEST_BARS} batch USING (symbol, ts)

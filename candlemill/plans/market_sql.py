@@ -6,7 +6,8 @@ _MEMBERS = "(SELECT DISTINCT list_id, upper(symbol) AS symbol FROM watchlist)"
 
 MARKET_SUMMARY_HISTORY = """
     WITH hours AS (
-        SELECT to_timestamp((epoch_us(ts) + 3599999999) // 3600000000 * 3600) AS as_of, max(ts) - INTERVAL 1 MINUTE AS cutoff
+        SELECT to_timestamp((epoch_us(ts) + 3599999999) // 3600000000 * 3600) AS as_of,
+               max(ts) - INTERVAL 1 MINUTE AS cutoff
         FROM prices GROUP BY 1
     )
     SELECT as_of, symbol, latest_price, latest_price - coalesce(base, latest_price) AS price_change,

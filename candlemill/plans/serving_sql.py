@@ -28,7 +28,8 @@ SERVE_QUOTES = f"""
 
 SERVE_INDICATORS = f"""
     SELECT request_id,
-           row_number() OVER (PARTITION BY request_id ORDER BY ts DESC, symbol, indicator_type, period)::INT AS position,
+           row_number() OVER (PARTITION BY request_id
+                              ORDER BY ts DESC, symbol, indicator_type, period)::INT AS position,
            symbol, {_VALUE}
     FROM {_CALLS} JOIN indicators
       ON wanted_symbol IN ('', symbol) AND wanted_type IN ('', indicator_type) AND wanted_period IN (0, period)
@@ -39,7 +40,8 @@ SERVE_INDICATORS = f"""
 SERVE_LATEST_QUOTES = rf"""
     WITH entries AS (
         SELECT request_id, generate_subscripts(string_split(symbols, ','), 1) AS position,
-               upper(regexp_replace(unnest(string_split(symbols, ',')), '^[\s\pZ\x85]+|[\s\pZ\x85]+$', '', 'g')) AS entry
+               upper(regexp_replace(unnest(string_split(symbols, ',')), '^[\s\pZ\x85]+|[\s\pZ\x85]+$', '', 'g'))
+                   AS entry
         FROM read_requests WHERE endpoint = 'quotes/latest' AND symbols != ''
         UNION ALL
         SELECT request_id, 0, NULL FROM read_requests WHERE endpoint = 'quotes/latest' AND coalesce(symbols, '') = ''
@@ -91,7 +93,8 @@ MARKET_SUMMARY = f"""
            if(base > 0, 100 * (c - base)::DOUBLE / base::DOUBLE, 0) AS price_change_percent, ts AS last_updated
     FROM {_LATEST_BARS}
     LEFT JOIN (SELECT symbol, arg_max(c, ts) FILTER (age > 60000000) AS base
-               FROM (SELECT *, epoch_us(max(ts) OVER ()) - epoch_us(ts) AS age FROM prices) GROUP BY symbol) USING (symbol)
+               FROM (SELECT *, epoch_us(max(ts) OVER ()) - epoch_us(ts) AS age FROM prices)
+               GROUP BY symbol) USING (symbol)
 """
 
 SQL_MARKET_SCREENER = f"""

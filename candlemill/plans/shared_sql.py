@@ -30,7 +30,8 @@ CHECKED_VENDOR_ROWS = r"""(
                 WHEN len([x FOR x IN quoted IF abs(x * 100) >= 9999999999.5]) > 0 THEN 'price_overflow'
                 WHEN volume IS NULL THEN 'missing_volume' END AS reason
     FROM (SELECT *, [open, high, low, close] AS quoted,
-                 CASE WHEN regexp_full_match(bar_time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}([+-]\d\d:[0-5]\d)?')
+                 CASE WHEN regexp_full_match(bar_time,
+                                             '\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}([+-]\d\d:[0-5]\d)?')
                       THEN try_cast(left(bar_time || '+00:00', 25) AS TIMESTAMPTZ) END AS ts
           FROM raw_bars)
 )"""
@@ -81,12 +82,14 @@ def indicators_of(bars: str, group: str = "symbol") -> str:
     """The stored form of EMA 9, 21, 50 and RSI 14 for each group and UTC date of `bars`."""
     return f"""(
         WITH steps AS MATERIALIZED (
-            SELECT {group}, date, ts, row_number() OVER day AS place, count(*) OVER (PARTITION BY {group}, date) AS bars,
+            SELECT {group}, date, ts, row_number() OVER day AS place,
+                   count(*) OVER (PARTITION BY {group}, date) AS bars,
                    list(c::DOUBLE) OVER day AS closes, coalesce((c - lag(c) OVER day) * 100, 0)::HUGEINT AS delta
             FROM (SELECT *, {UTC_DATE} AS date FROM {bars})
             WINDOW day AS (PARTITION BY {group}, date ORDER BY ts)
         ), sums AS (
-            SELECT {group}, ts, place, sum(greatest(delta, 0)) OVER recent AS gains, sum(abs(delta)) OVER recent AS moves
+            SELECT {group}, ts, place, sum(greatest(delta, 0)) OVER recent AS gains,
+                   sum(abs(delta)) OVER recent AS moves
             FROM steps WHERE bars >= 20
             WINDOW recent AS (PARTITION BY {group}, date ORDER BY ts ROWS 13 PRECEDING)
         )
@@ -95,7 +98,8 @@ def indicators_of(bars: str, group: str = "symbol") -> str:
                    try_cast({weighted_mean("closes", "period")} AS DECIMAL(10,4)) AS value, period
             FROM (SELECT *, unnest([9, 21, 50]) AS period FROM steps) WHERE bars >= greatest(period, 20)
             UNION ALL
-            SELECT {group}, ts, 'rsi', CAST(((2000000 * gains + moves) // (2 * moves))::INT * 0.0001 AS DECIMAL(10,4)), 14
+            SELECT {group}, ts, 'rsi',
+                   CAST(((2000000 * gains + moves) // (2 * moves))::INT * 0.0001 AS DECIMAL(10,4)), 14
             FROM sums WHERE place >= 14 AND moves > 0
         ) WHERE value IS NOT NULL
     )"""

@@ -28,13 +28,16 @@ INGEST_STREAM = f"""
 
 STREAM_TICKS_TO_BARS = f"SELECT * EXCLUDE (trades) FROM ({TICKS_TO_BARS})"
 
-STREAM_REVISED_CANDLES = f"SELECT symbol, {bucket(300)} AS ts, {CANDLE}, count(*) AS bars FROM {NEWEST_BARS} GROUP BY 1, 2"
+STREAM_REVISED_CANDLES = f"""
+    SELECT symbol, {bucket(300)} AS ts, {CANDLE}, count(*) AS bars FROM {NEWEST_BARS} GROUP BY 1, 2
+"""
 
 STREAM_MARKET_SUMMARY = MARKET_SUMMARY
 
 STREAM_LATEST_INDICATORS = f"""
     SELECT symbol, indicator_type, period, ts, value FROM (FROM indicators UNION ALL BY NAME FROM {VALID_UPDATES})
-    QUALIFY row_number() OVER (PARTITION BY symbol, indicator_type, period ORDER BY ts DESC, update_id DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY symbol, indicator_type, period
+                               ORDER BY ts DESC, update_id DESC NULLS LAST) = 1
 """
 
 STREAM_ALERT_WINDOWS = f"""

@@ -61,7 +61,8 @@ INCREMENTAL_DAILY_OHLCV = f"""
 """
 
 _MOVING_AVERAGES = f"""(
-    SELECT symbol, ts, 'sma' AS indicator_type, try_cast(sum(c) OVER recent * 0.05 AS DECIMAL(10,4)) AS value, 20 AS period
+    SELECT symbol, ts, 'sma' AS indicator_type, try_cast(sum(c) OVER recent * 0.05 AS DECIMAL(10,4)) AS value,
+           20 AS period
     FROM {DATED_BARS} WINDOW recent AS (PARTITION BY symbol, date ORDER BY ts ROWS 19 PRECEDING)
     QUALIFY count(*) OVER recent = 20 AND value IS NOT NULL
 )"""

@@ -73,7 +73,9 @@ def start_alert_windows(
     return start_stream(store, ALERT_WINDOWS.name, bars, absorb, every)
 
 
-def start_alert_transitions(store: Store, bars: DataFrame, rules: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_alert_transitions(
+    store: Store, bars: DataFrame, rules: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `transition_outbox` at every firing and resolving of the active price rules.
 
     A rule's state is whether it holds for its series' previous point, so the stored points carry

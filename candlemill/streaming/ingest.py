@@ -36,7 +36,9 @@ def restate_indicators(store: Store, days: DataFrame, dates: Dates, wanted: Indi
     is_stale = f"symbol = day_symbol AND {utc_date('ts')} = day AND action = 'untouched' AND {wanted.condition}"
     current = merged.join(days.toDF("day_symbol", "day"), F.expr(is_stale), "left_anti")
     run_together(
-        store.spark, lambda: indicators.replace(current, dates), lambda: quarantine_oversized(store, bars, wanted, clock)
+        store.spark,
+        lambda: indicators.replace(current, dates),
+        lambda: quarantine_oversized(store, bars, wanted, clock),
     )
 
 

@@ -42,8 +42,8 @@ def start_bars_with_indicators(
         )
         dates = set().union(*touched)
         with cached(with_date(batch).select(*SESSION_KEY).distinct()) as days:
-            day_bars, day_values = (side.scan(dates).join(days, list(SESSION_KEY), "left_semi") for side in (left, right))
-            joined = day_bars.join(day_values, list(BAR_KEY), "left")
+            day_bars = left.scan(dates).join(days, list(SESSION_KEY), "left_semi")
+            joined = day_bars.join(right.read(dates), list(BAR_KEY), "left")
             restate(store.table(BARS_WITH_INDICATORS), joined, days, dates)
 
     return start_stream(store, BARS_WITH_INDICATORS.name, both, absorb, every)

@@ -21,7 +21,8 @@ from tests.frames import arrow_table
 
 FIRST_DAY = datetime(2024, 2, 12, tzinfo=UTC)
 DAYS = [FIRST_DAY + timedelta(days=number) for number in (0, 1, 2, 3, 4, 7, 8, 15, 16, 22, 23, 25, 27, 28, 29, 30)]
-LEVELS = {"AAA": 260, "BBB": 40, "CCC": 7, "aaa": 15, "": 3, "ÉÜ": 90, "*": 55, "BIG": 999_990, "NEG": 0.02, "NIGHT": 120}
+LEVELS = {"AAA": 260, "BBB": 40, "CCC": 7, "aaa": 15, "": 3, "ÉÜ": 90, "*": 55}
+LEVELS |= {"BIG": 999_990, "NEG": 0.02, "NIGHT": 120}
 SYMBOLS = [*LEVELS, "FLAT", "THIN", "ONE"]
 TYPED_SYMBOLS = [*SYMBOLS, "bbb", "éü", " AAA", "NOPE", None]
 SERIES = [("ema", 9), ("ema", 21), ("ema", 50), ("rsi", 14), ("rsi", 7), ("EMA", 21), ("sma", 20), ("", 0)]
@@ -37,8 +38,24 @@ BOUNDARIES = [
     datetime(2024, 3, 11, 13, 30, tzinfo=UTC),
 ]
 BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 1e8, -99_999_999.996, 1e300]
-BAD_TIMES = [None, "", "NaT", "2024-02-30 10:00:00", "2024-03-13T10:00:00", "2024-03-13 24:00:00", "2024-03-13 10:00:00Z",
-             "2024-03-13 10:00:60", " 2024-03-13 10:00:00", "2024-03-13 10:00:00\n", "2024-3-13 10:00:00", "2024-03-13"]
+BAD_TIMES = [
+    None,
+    "",
+    "NaT",
+    "2024-02-30 10:00:00",
+    "2024-03-13T10:00:00",
+    "2024-03-13 24:00:00",
+    "2024-03-13 10:00:00Z",
+    "2024-03-13 10:00:60",
+    " 2024-03-13 10:00:00",
+    "2024-03-13 10:00:00\n",
+    "2024-3-13 10:00:00",
+    "2024-03-13",
+]
+FAULTS = {"bar_time": BAD_TIMES, "open": BAD_NUMBERS, "low": BAD_NUMBERS, "volume": [None]}
+ROUNDING_EDGES = [0.00005, -2.00015, 1.00105, 999_999.99994, 999_999.99995]
+ENDPOINTS = ["quotes", "quotes/latest", *["indicators"] * 2, "indicators/latest", "indicators/available", "Quotes"]
+RULE_SERIES = [(None, None)] * 6 + [(None, 9), ("rsi", 14), ("rsi", 14), ("EMA", 21), ("ema", None)]
 
 
 def _times_of_day(rng: random.Random, symbol: str, day: datetime) -> list[datetime]:
@@ -88,7 +105,8 @@ def _raw_bars(rng: random.Random, bars: list[dict]) -> list[dict]:
         stored = [bar for bar in bars if bar["symbol"] == (symbol or "").upper() and bar["ts"].date() == day.date()]
         level = LEVELS.get(symbol, 20)
         made = [
-            {"ts": ts, "v": rng.choice([5, 5, 0, -3])} | {name: level + rng.choice([0, 0, 0.125, 1.015, 22.675]) for name in "ohlc"}
+            {"ts": ts, "v": rng.choice([5, 5, 0, -3])}
+            | {name: level + rng.choice([0, 0, 0.125, 1.015, 22.675]) for name in "ohlc"}
             for ts in _times_of_day(rng, symbol, day)
         ]
         fetched_at = READ_CLOCK + timedelta(minutes=rng.randrange(300))
@@ -98,7 +116,7 @@ def _raw_bars(rng: random.Random, bars: list[dict]) -> list[dict]:
             row = {"fetch_id": fetch_id - fetch_id % 11 // 10, "fetched_at": fetched_at, "symbol": symbol}
             row |= {"bar_time": local.isoformat(" ", "seconds")}
             row |= {name: sent[name[0]] for name in ("open", "high", "low", "close", "volume")}
-            for name, faults in (("bar_time", BAD_TIMES), ("open", BAD_NUMBERS), ("low", BAD_NUMBERS), ("volume", [None])):
+            for name, faults in FAULTS.items():
                 if rng.random() < 0.02:
                     row[name] = rng.choice(faults)
             rows.append(row)
@@ -123,7 +141,7 @@ def _indicator_updates(rng: random.Random, stored: list[tuple]) -> list[list]:
     updates = []
     for update_id in rng.sample(range(-20, 5000), 400):
         symbol, ts, kind, _, period = rng.choice(keys)[:5]
-        value = rng.choice([rng.uniform(-9, 90), 0.00005, -2.00015, 1.00105, 999_999.99994, 999_999.99995] * 3 + BAD_NUMBERS)
+        value = rng.choice([rng.uniform(-9, 90), *ROUNDING_EDGES] * 3 + BAD_NUMBERS)
         update = [update_id, symbol, ts + timedelta(days=rng.choice([0, 0, 0, 3])), kind, value, period]
         if rng.random() < 0.1:
             update[rng.randrange(1, 6)] = None
@@ -138,31 +156,36 @@ def _ticks(rng: random.Random, bars: list[dict]) -> list[tuple]:
         anchor = rng.choice(anchors)
         ts = anchor["ts"] + timedelta(seconds=rng.choice([-9e5, 0, 0, 30, 59.999999, 60, 60, 61, 90, 119.5, 2e5]))
         symbol = rng.choice([anchor["symbol"]] * 8 + [anchor["symbol"].lower(), None])
-        ticks.append((tick_id, symbol, ts, rng.choice([None, 0, -1] + [rng.uniform(1, 9)] * 9), rng.choice([None, 0, -5] + [7] * 9)))
+        price, quantity = rng.choice([None, 0, -1] + [rng.uniform(1, 9)] * 9), rng.choice([None, 0, -5] + [7] * 9)
+        ticks.append((tick_id, symbol, ts, price, quantity))
     return ticks + rng.choices(ticks, k=200)
 
 
+def _watchlist(rng: random.Random) -> list[tuple]:
+    return [(rng.randrange(9), symbol) for symbol in rng.choices(TYPED_SYMBOLS, k=60) if symbol != "CCC"]
+
+
 def _alert_rules(rng: random.Random, bars: list[dict]) -> list[tuple]:
     rules = []
     for number, lookback_s in enumerate([-5, 0, 1, 30, 59, 60, 61, 90, 600, 600, 3600, 20_000] * 8):
         bar = rng.choice(bars)
-        kind, period = rng.choice([(None, None)] * 6 + [(None, 9), ("rsi", 14), ("rsi", 14), ("EMA", 21), ("ema", None)])
+        kind, period = rng.choice(RULE_SERIES)
         usual = round(bar["c"], 2) if kind is None else rng.choice([30, 70])
         threshold = rng.choice([usual] * 8 + [usual + 0.004] * 3 + [math.nan, math.inf, -math.inf, -0.0])
         op, summary = rng.choice(["gt", "lt"] * 6 + ["GT"]), rng.choice([None, "", " ", "zu hoch — prüfen"])
         symbol = rng.choice([bar["symbol"]] * 15 + ["NOPE"])
-        rules.append((f"r{number}", " rule ", symbol, kind, period, lookback_s, op, threshold, number % 13 == 0, summary))
+        is_paused = number % 13 == 0
+        rules.append((f"r{number}", " rule ", symbol, kind, period, lookback_s, op, threshold, is_paused, summary))
     return rules
 
 
 def _read_requests(rng: random.Random) -> list[tuple]:
-    endpoints = ["quotes", "quotes/latest", "indicators", "indicators", "indicators/latest", "indicators/available", "Quotes"]
     lists = [None, "", ",", " ", "AAA", "\taaa ,NOPE,, éü ,AAA", "bbb,A AA,*"]
     return [
         (
             request_id,
             READ_CLOCK + timedelta(minutes=rng.choice([0, 0, -45, 50, 9000])),
-            rng.choice(endpoints),
+            rng.choice(ENDPOINTS),
             rng.choice(TYPED_SYMBOLS + [None] * 5 + ["AAA"] * 8),
             rng.choice(lists),
             rng.choice([None, None, "", "EMA", "rsi", "macd"]),
@@ -186,7 +209,7 @@ def write_tables(folder: Path, seed: int = 1) -> None:
         schemas.FETCHES: _fetches(rng),
         schemas.INDICATOR_UPDATES: _indicator_updates(rng, stored_values),
         schemas.TICKS: _ticks(rng, bars),
-        schemas.WATCHLIST: [(rng.randrange(9), symbol) for symbol in rng.choices(TYPED_SYMBOLS, k=60) if symbol != "CCC"],
+        schemas.WATCHLIST: _watchlist(rng),
         schemas.ALERT_RULES: _alert_rules(rng, bars),
         schemas.READ_REQUESTS: _read_requests(rng),
     }

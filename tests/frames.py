@@ -98,10 +98,14 @@ def column(result: DataFrame, name: str, order: str = "ts") -> list:
     return [value for (value,) in rows(result.orderBy(order), name)]
 
 
+def _plain_type(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_decimal(kind):
+        return pa.float64()
+    return pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind
+
+
 def to_pandas(result: DataFrame, *order: str) -> pd.DataFrame:
     """The result with decimals as floats and times in UTC, sorted by `order`."""
     table = result.toArrow()
-    plain = {pa.types.is_decimal: pa.float64(), pa.types.is_timestamp: pa.timestamp("us", "UTC")}
-    kinds = [next((kind for applies, kind in plain.items() if applies(field.type)), field.type) for field in table.schema]
-    converted = table.cast(pa.schema(zip(table.column_names, kinds))).to_pandas()
-    return converted.sort_values(list(order), ignore_index=True)
+    plain = pa.schema([(field.name, _plain_type(field.type)) for field in table.schema])
+    return table.cast(plain).to_pandas().sort_values(list(order), ignore_index=True)

@@ -26,7 +26,8 @@ def test_the_last_close_in_the_lookback_decides(spark, closes_by_age, state):
 
 def test_a_rule_fires_once_and_resolves_once(spark):
     changes = alerts.price_transitions(rules(spark, {}), prices(spark, series([259, 261, 262, 258])))
-    assert sorted(rows(changes, "evaluated_at", "status", "value")) == [(at(1), "firing", 261), (at(3), "resolved", 258)]
+    expected = [(at(1), "firing", 261), (at(3), "resolved", 258)]
+    assert sorted(rows(changes, "evaluated_at", "status", "value")) == expected
 
 
 def test_a_rule_stays_firing_through_days_without_data(spark):
@@ -63,7 +64,8 @@ def test_the_timeline_has_every_minute_even_for_an_unknown_symbol(spark):
 
 
 def test_a_breach_needs_six_minutes_and_ends_without_data(spark):
-    bars = prices(spark, series([261, 299, 261, 261, 261, 250, 262, 263, 262, 262, 262]) + series([280] * 4, start=at(13)))
+    closes = [261, 299, 261, 261, 261, 250, 262, 263, 262, 262, 262]
+    bars = prices(spark, series(closes) + series([280] * 4, start=at(13)))
     breaches = alert_history.sustained_breaches(rules(spark, {"lookback_s": 60}), bars)
     assert rows(breaches) == [("r0", at(6), at(11), at(11), 263)]
 

@@ -35,8 +35,8 @@ def test_neighbours_equal_lag_and_lead_over_the_series(points):
 
 def test_an_asof_join_finds_the_newest_point_at_or_before(spark, points):
     asked = [(key, at(hours=hour)) for key in "ABC" for hour in range(-5, 2100, 7)] * 2
-    known = rows(points)
-    expected = [(key, ts, max(((t, x) for k, t, x in known if k == key and t <= ts), default=(0, None))[1]) for key, ts in asked]
+    newest_first = rows(points.orderBy(F.desc("ts")))
+    expected = [(key, ts, next((x for k, t, x in newest_first if k == key and t <= ts), None)) for key, ts in asked]
     matched = asof_join(frame(spark, "key STRING, asked TIMESTAMP", asked), points, ["key"], "asked")
     assert sorted(rows(matched, "key", "asked", "point_x")) == sorted(expected)
 

@@ -65,7 +65,9 @@ def test_ingest_delay(spark, data_dir):
 
 
 def test_quantiles_hold_when_the_sketch_has_to_compress(spark):
-    bars = spark.range(0, 400_000, 1, 16).selectExpr("timestamp_seconds(0) AS ts", "timestamp_seconds(id * 7919 % 400000) AS created_at")
+    bars = spark.range(0, 400_000, 1, 16).selectExpr(
+        "timestamp_seconds(0) AS ts", "timestamp_seconds(id * 7919 % 400000) AS created_at"
+    )
     estimate = to_pandas(sketches.ingest_delay(bars), "date").iloc[0]
     assert_quantiles(pd.Series(range(400_000)), estimate, {"p50": 0.5, "p95": 0.95, "p99": 0.99})
 
@@ -88,7 +90,8 @@ def test_popular_symbols(spark, data_dir):
 
 
 def test_popular_symbols_stand_out_from_more_symbols_than_there_are_counters(spark):
-    symbol = "CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 256 = 1 THEN 'out' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
+    symbol = """CASE WHEN id % 200 = 0 THEN 'in' WHEN id % 256 = 1 THEN 'out'
+                     WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"""
     requests = spark.range(0, 200_000, 1, 4).selectExpr(f"{symbol} AS symbol", "CAST(NULL AS STRING) AS symbols")
     result = rows(sketches.popular_symbols(requests))
     assert {row[0] for row in result} == {"HOT", "IN"}

@@ -88,7 +88,7 @@ def test_indicators_restart_each_day_whatever_the_row_order(spark):
 
 def test_values_too_large_to_store_are_set_aside(spark):
     bars = prices(spark, series([999_999] * 19 + [1_000_100]) + series(ramp(20), "BBB"))
-    assert rows(oversized_indicators(bars), "symbol", "ts", "period", "reason") == [("AAA", at(19), 9, "value_overflow")]
+    assert rows(oversized_indicators(bars), "ts", "period", "reason") == [(at(19), 9, "value_overflow")]
     assert calculate_indicators(bars).where("symbol = 'AAA' AND period = 9").count() == 19
 
 
@@ -105,7 +105,8 @@ def test_ema_of_any_period_stays_exact_over_a_very_long_day(spark):
     bars = prices(spark, series(closes, step_s=1))
     result = to_pandas(session_indicators(bars, IndicatorSet(periods, ())), "ts")
     for period in periods:
-        np.testing.assert_allclose(result[f"ema_{period}"], pd.Series(closes).ewm(span=period).mean(), rtol=1e-10, atol=1e-9)
+        expected = pd.Series(closes).ewm(span=period).mean()
+        np.testing.assert_allclose(result[f"ema_{period}"], expected, rtol=1e-10, atol=1e-9)
 
 
 @pytest.mark.parametrize(

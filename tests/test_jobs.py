@@ -15,7 +15,21 @@ from candlemill.jobs.upkeep import run_upkeep
 from candlemill.operators.reports import NO_VALID_ROWS
 from candlemill.schemas import INDICATORS, PRICES
 from candlemill.sources.store import Store
-from tests.frames import NOON, at, bar, column, fetch, frame, indicators, prices, rows, rules, series, vendor_rows, watchlist
+from tests.frames import (
+    NOON,
+    at,
+    bar,
+    column,
+    fetch,
+    frame,
+    indicators,
+    prices,
+    rows,
+    rules,
+    series,
+    vendor_rows,
+    watchlist,
+)
 
 EVENING, NIGHT = at(hours=7), at(hours=11)
 
@@ -84,12 +98,15 @@ def test_the_loader_completes_both_tables_after_a_stop(spark, store, stopped_at,
 
 
 def test_the_run_report_keeps_each_error(spark, store):
-    log = [(1, NOON, NOON, "aaa", None), (2, NOON, NOON, "BBB", "timed out"), (3, NOON, NOON, "CCC", None), (4, NOON, NOON, "DDD", None)]
-    sent = vendor_rows(spark, fetch(1, series(map(float, range(20)))), fetch(2, series([1.0], "BBB")), fetch(3, series([None], "CCC")))
+    errors = {"aaa": None, "BBB": "timed out", "CCC": None, "DDD": None}
+    log = [(number, NOON, NOON, symbol, error) for number, (symbol, error) in enumerate(errors.items(), 1)]
+    answers = [series(map(float, range(20))), series([1.0], "BBB"), series([None], "CCC")]
+    sent = vendor_rows(spark, *(fetch(number, bars) for number, bars in enumerate(answers, 1)))
     for _ in range(2):
         report = report_runs(store, frame(spark, schemas.FETCHES, log), sent)
         assert rows(report.where("is_total")) == [(NOON, True, "*", 4, 2, 2, 20, 27)]
-        assert column(store.read(schemas.FETCH_OUTCOMES), "error", "fetch_id") == [None, "timed out", NO_VALID_ROWS, None]
+        kept = column(store.read(schemas.FETCH_OUTCOMES), "error", "fetch_id")
+        assert kept == [None, "timed out", NO_VALID_ROWS, None]
 
 
 def test_retention_keeps_the_cutoff_and_finishes_after_a_stop(spark, store, stopped_at):
@@ -142,11 +159,14 @@ def test_bootstrap_never_overwrites_and_exposes_the_views(spark, store):
     assert [spark.table(name).count() for name in names] == [2, 2, 2, 2, 0, 0]
 
 
-def test_a_rebuilt_daily_table_keeps_nothing_from_before(spark, store):
-    for rebuild, spec in ((daily.rebuild_daily_ohlcv, schemas.DAILY_OHLCV), (daily.rebuild_daily_aggregates, schemas.DAILY_AGGREGATES)):
-        rebuild(store, prices(spark, series([1], "OLD", at(days=-1))))
-        rebuild(store, prices(spark, series([2])))
-        assert rows(store.read(spec), "symbol") == [("AAA",)]
+@pytest.mark.parametrize(
+    ("rebuild", "spec"),
+    [(daily.rebuild_daily_ohlcv, schemas.DAILY_OHLCV), (daily.rebuild_daily_aggregates, schemas.DAILY_AGGREGATES)],
+)
+def test_a_rebuilt_daily_table_keeps_nothing_from_before(spark, store, rebuild, spec):
+    rebuild(store, prices(spark, series([1], "OLD", at(days=-1))))
+    rebuild(store, prices(spark, series([2])))
+    assert rows(store.read(spec), "symbol") == [("AAA",)]
 
 
 def test_refreshing_days_can_lower_a_high_and_leaves_other_rows(spark, store):

@@ -33,7 +33,8 @@ def return_matrix(stored) -> pd.DataFrame:
 
 
 def daily_bars(spark, closes_by_symbol: dict):
-    return prices(spark, [item for name, closes in closes_by_symbol.items() for item in series(closes, name, step_s=86_400)])
+    histories = [series(closes, symbol, step_s=86_400) for symbol, closes in closes_by_symbol.items()]
+    return prices(spark, [item for history in histories for item in history])
 
 
 def test_the_market_factor_is_the_leading_singular_vector(spark, data_dir, bars):
@@ -120,7 +121,8 @@ def test_planted_bad_prints_score_highest(spark):
     rng = np.random.default_rng(1)
     day = series(100 + rng.normal(0, 0.05, 400).cumsum())
     for item in day:
-        item |= {"h": item["c"] + rng.uniform(0, 0.1), "l": item["c"] - rng.uniform(0, 0.1), "v": int(rng.lognormal(7, 0.5))}
+        item |= {"h": item["c"] + rng.uniform(0, 0.1), "l": item["c"] - rng.uniform(0, 0.1)}
+        item["v"] = int(rng.lognormal(7, 0.5))
     day[50]["c"] *= 10
     day[150]["l"] = 0
     day[250]["v"] = 10**10
@@ -162,8 +164,9 @@ def test_the_next_move_is_predicted_better_than_by_the_share_of_rises(spark, sam
     examples = table.assign(went_up=step > 0)[step.fillna(0) != 0]
     is_training = examples["ts"] < TRAINING_END
     result = to_pandas(learning.predict_next_move(spark, sample_dir), "symbol", "ts")
+    held_out = examples.loc[~is_training, ["symbol", "ts", "went_up"]].reset_index(drop=True)
 
-    assert result.drop(columns="p_up").equals(examples.loc[~is_training, ["symbol", "ts", "went_up"]].reset_index(drop=True))
+    assert result.drop(columns="p_up").equals(held_out)
     assert result["p_up"].between(0, 1).all()
     baseline = ((examples.loc[is_training, "went_up"].mean() - result["went_up"]) ** 2).mean()
     assert ((result["p_up"] - result["went_up"]) ** 2).mean() <= 0.99 * baseline
@@ -180,10 +183,12 @@ def test_volume_is_forecast_better_than_by_repeating_it(spark, sample_dir, sampl
     assert ((result["forecast"] - result["log_volume"]) ** 2).mean() <= 0.8 * baseline
 
 
-@pytest.mark.parametrize(("forecast", "name"), [(forecasts.predict_next_move, "p_up"), (forecasts.forecast_volume, "forecast")])
+@pytest.mark.parametrize(
+    ("forecast", "name"), [(forecasts.predict_next_move, "p_up"), (forecasts.forecast_volume, "forecast")]
+)
 def test_later_bars_never_change_a_forecast(sample, forecast, name):
-    cut = TRAINING_END + pd.Timedelta(days=1, hours=16)
-    full, shortened = (to_pandas(forecast(known, TRAINING_END), "ts") for known in (sample, sample.where(F.col("ts") < cut)))
+    earlier = sample.where(F.col("ts") < TRAINING_END + pd.Timedelta(days=1, hours=16))
+    full, shortened = (to_pandas(forecast(known, TRAINING_END), "ts") for known in (sample, earlier))
     both = shortened.merge(full, on=["symbol", "ts"])
     assert len(both) == len(shortened) > 500
     np.testing.assert_allclose(both[f"{name}_x"], both[f"{name}_y"], rtol=1e-9)

@@ -12,7 +12,9 @@ from tests.frames import NOON, at, bar, frame, indicators, money, prices, rows,
 
 @pytest.fixture(scope="module")
 def bars(spark):
-    falling = [bar("AAA", at(-age), 150.5 + age, o=150 + age, h=151 + age, l=149.5 + age, v=10 * age) for age in (1, 2, 3)]
+    falling = [
+        bar("AAA", at(-age), 150.5 + age, o=150 + age, h=151 + age, l=149.5 + age, v=10 * age) for age in (1, 2, 3)
+    ]
     return prices(spark, [*falling, bar("BBB", at(-5), 300.5)])
 
 
@@ -109,7 +111,8 @@ def test_an_hours_cutoff_can_reach_into_the_hour_before(spark):
 
 
 @pytest.mark.parametrize(
-    ("panel", "expected"), [("close", [152.5, 151.5]), ("volume", [20, 10]), ("ema_21", [149, 150.25]), ("rsi_14", [65.5])]
+    ("panel", "expected"),
+    [("close", [152.5, 151.5]), ("volume", [20, 10]), ("ema_21", [149, 150.25]), ("rsi_14", [65.5])],
 )
 def test_a_panel_alone_is_oldest_first_with_both_ends(bars, values, panel, expected):
     points = charts.panel_series(bars, values, panel, at(-2), at(-1))

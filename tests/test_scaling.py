@@ -42,7 +42,10 @@ def test_no_plan_compares_all_pairs_or_leaves_the_jvm(spark, awkward_dir, plan_o
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize("name", ["export_quote_records", "indicator_alerts", "sustained_alerts", "alert_rule_statistics"])
+@pytest.mark.parametrize(
+    "name",
+    ["export_quote_records", "indicator_alerts", "sustained_alerts", "alert_rule_statistics", "market_summary_history"],
+)
 def test_results_are_the_same_without_broadcasts(spark, awkward_dir, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(definition_of(name), awkward_dir))
 
@@ -72,7 +75,8 @@ def test_indicators_read_only_the_closes(spark, awkward_dir, plan_of):
 def test_a_reads_filters_reach_the_scan(spark, awkward_dir, plan_of):
     values = spark.read.parquet(f"{awkward_dir}/indicators.parquet")
     pushed = re.search(r"PushedFilters: .*", plan_of(reads.recent_indicators(values, NOON, "aaa", "EMA", 9))).group()
-    for condition in ("GreaterThanOrEqual(ts,", "EqualTo(symbol,AAA)", "EqualTo(indicator_type,ema)", "EqualTo(period,9)"):
+    assert "GreaterThanOrEqual(ts," in pushed
+    for condition in ("EqualTo(symbol,AAA)", "EqualTo(indicator_type,ema)", "EqualTo(period,9)"):
         assert condition in pushed
 
 

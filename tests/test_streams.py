@@ -54,7 +54,9 @@ def deliveries(source: Path, seed: int) -> list:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_any_arrival_with_restarts_gives_the_batch_result(spark, store, awkward_dir, tmp_path, monkeypatch, stopped_at, name):
+def test_any_arrival_with_restarts_gives_the_batch_result(
+    spark, store, awkward_dir, tmp_path, monkeypatch, stopped_at, name
+):
     streamed, fragile = STREAMS[name]
     landing = tmp_path / "landing"
     shutil.copytree(awkward_dir, landing, ignore=shutil.ignore_patterns(*(f"{spec.name}.parquet" for spec in streamed)))
@@ -148,7 +150,8 @@ def test_live_alerts_on_an_ordered_feed_equal_the_batch(spark, store, awkward_di
         live.start_live_notifications(store, stream, watching, "90 seconds", "desk").awaitTermination()
 
     is_closed = F.col("evaluated_at") < feed[-1]["ts"] - timedelta(seconds=90)
-    assert_same_rows(store.read(ALERT_OUTBOX), alert_messages(price_transitions(watching, bars), "desk").where(is_closed))
+    messages = alert_messages(price_transitions(watching, bars), "desk")
+    assert_same_rows(store.read(ALERT_OUTBOX), messages.where(is_closed))
 
     writer = live.live_windows(stream, "90 seconds", lookback_s=100).writeStream.trigger(availableNow=True)
     writer.start(str(tmp_path / "windows"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()

@@ -38,7 +38,8 @@ GOOD_JSON = {
         (" É", at(60), 1, 2.5, -0.5, 100, 7),
     '{"Symbol":"","Date":"2024-01-02","Open":null,"close":"n/a","Meta":{"Close":0}}':
         ("", datetime(2024, 1, 2, tzinfo=UTC), *[None] * 5),
-    f' {{"Date":"2023-05-05","Datetime":"{TIME}","Close":0.30000000000000004}} ': (None, NOON, None, None, None, 0.1 + 0.2, None),
+    f' {{"Date":"2023-05-05","Datetime":"{TIME}","Close":0.30000000000000004}} ':
+        (None, NOON, None, None, None, 0.1 + 0.2, None),
     "{}": (None,) * 7,
 }
 BAD_JSON = [
@@ -72,7 +73,8 @@ def test_each_line_is_parsed_or_set_aside_on_its_own(spark, tmp_path, read, skip
     (tmp_path / "unix").write_text("\n".join([*skipped, *bad, *good]))
     (tmp_path / "nested" / "windows").write_text("\r\n".join([*good, *skipped, ""]))
     result = rows(read(spark, str(tmp_path)), "line", *FIELDS, "bad_line")
-    expected = [(line, *values, None) for line, values in good.items()] * 2 + [(line, *[None] * 7, line) for line in bad]
+    expected = [(line, *values, None) for line, values in good.items()] * 2
+    expected += [(line, *[None] * 7, line) for line in bad]
     assert sorted(result) == sorted(expected)
 
 
