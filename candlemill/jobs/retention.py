@@ -17,15 +17,15 @@ RETENTION_DAYS = 30
 
 
 def expire(table: Table, cutoff: datetime) -> int:
-    """Drop the rows with `ts` before the cutoff and return their number.
+    """Drop the rows from before the cutoff and return their number, from any table that is dated by a time.
 
     Whole dates simply leave the table, and only the cutoff's own date is rewritten.
     """
-    boundary = as_utc(cutoff).date()
-    dates = [date for date in table.dates() if date <= boundary]
-    expired = table.read(dates).where(f"ts < {instant(cutoff)}").count()
+    boundary, is_expired = as_utc(cutoff).date(), f"{table.spec.dated_by} < {instant(cutoff)}"
+    dates = [date for date in table.dates() if date and date <= boundary]
+    expired = table.read(dates).where(is_expired).count()
     if expired:
-        table.replace(table.read([boundary]).where(f"ts >= {instant(cutoff)}"), dates)
+        table.replace(table.read([boundary]).where(f"NOT {is_expired}"), dates)
     return expired
 
 

@@ -15,8 +15,12 @@ from candlemill.schemas import SESSION_KEY
 from candlemill.session import checkpoint
 
 # For each feature, the least spread that is assumed. Without one, a flat symbol's first tick would
-# be infinitely unusual. Move and range are fractions of the price, and volume is a logarithm.
-_LEAST_SPREAD = {"move": "greatest(1e-4, tick)", "range": "greatest(1e-4, tick)", "volume": "0.5D"}
+# be infinitely unusual. Move, range and tick are fractions of the price.
+_LEAST_SPREAD = {
+    "move": "greatest(1e-4, tick)",
+    "range": "greatest(1e-4, tick)",
+    "volume": "greatest(1, 0.2 * volume_usual[1])",
+}
 # The 5% and 95% quantiles of a normal distribution lie this many standard deviations apart.
 _QUANTILE_SPAN = 3.29
 # Correlations are shrunk by this factor, which keeps their matrix safely invertible.
@@ -66,7 +70,8 @@ def _bar_features(bars: DataFrame) -> DataFrame:
     """Move, range and volume, defined for any stored numbers.
 
     The move is the smaller of those from the last two closes, so that the bar after a bad print is
-    not blamed for coming back. A day's first bars move from their own open.
+    not blamed for coming back. A day's first bars move from their own open. Volume is a cube root,
+    because a logarithm would make every minute without trades an outlier.
     """
 
     def relative(new: str, old: str) -> str:
@@ -80,7 +85,7 @@ def _bar_features(bars: DataFrame) -> DataFrame:
         "ts",
         f"IF(abs({near}) <= abs({far}), {near}, {far}) AS move",
         f"{relative('h', 'l')} AS range",
-        "sign(v) * log1p(abs(CAST(v AS DOUBLE))) AS volume",
+        "cbrt(v) AS volume",
         "1 / greatest(abs(c), 1) AS own_tick",
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from candlemill.functions.sql import exprs, over
 from candlemill.functions.times import MINUTE, bucket_number, next_boundary_number, shift
 from candlemill.operators import alerts
-from candlemill.operators.alerts import PRICE_SERIES, active, crossings, holds, price_rules
+from candlemill.operators.alerts import CONDITION, PRICE_SERIES, active, crossings, for_each_rule, holds, price_rules
 from candlemill.operators.history import with_running
 from candlemill.operators.joins import fan_out_join, lookup_join
 from candlemill.session import checkpoint
@@ -54,7 +54,7 @@ def _spans(rules: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _breaches(rules: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each run of minutes in which a rule holds: from `start` to just before `stop`.
+    """Each run of minutes in which a condition holds: from `start` to just before `stop`.
 
     Running out of data is a step to a null value, and getting data again a step from one.
     `last_point` is the minute at which the run's last close came into force.
@@ -68,16 +68,16 @@ def _breaches(rules: DataFrame, spans: DataFrame) -> DataFrame:
             until, minute, IF(until = next_minute, NULL, value), NULL
         ) AS (start, point_before, previous_value, value)""",
     )
-    # A rule changes at most once per minute of the calendar, however busy its symbol is.
-    rule = over(["rule_id"], "start")
+    # A condition changes at most once per minute of the calendar, however busy its symbol is.
+    in_order = over([*_SERIES, *CONDITION], "start")
     changes = crossings(rules, steps, _SERIES).selectExpr(
-        "rule_id",
-        "op",
-        *_SHARED_SERIES,
+        *_SERIES,
+        *CONDITION,
+        "reach",
         "start",
         f"{holds('value')} AS begins",
-        f"lead(start) {rule} AS stop",
-        f"lead(point_before) {rule} AS last_point",
+        f"lead(start) {in_order} AS stop",
+        f"lead(point_before) {in_order} AS last_point",
     )
     return changes.where("begins")
 
@@ -101,10 +101,10 @@ def sustained_breaches(rules: DataFrame, bars: DataFrame, pending_minutes: int =
         """IF(hour > start div 60 AND hour < last_point div 60, extremes,
               filter(points, point -> point.minute BETWEEN start AND last_point).value) AS closes""",
     )
-    extremes = seen.groupBy("rule_id", "op", "start", "stop").agg(
+    extremes = seen.groupBy(*_SERIES, *CONDITION, "start", "stop").agg(
         *exprs("max(array_max(closes)) AS highest", "min(array_min(closes)) AS lowest")
     )
-    return extremes.selectExpr(
+    return for_each_rule(rules, extremes, _SERIES).selectExpr(
         "rule_id",
         f"{_as_time('start')} AS pending_from",
         f"{_as_time(f'start + {pending_minutes}')} AS fired_at",
@@ -144,7 +144,7 @@ def rule_statistics(rules: DataFrame, bars: DataFrame) -> DataFrame:
     levels = checkpoint(_price_levels(spans.withColumn("history_end", end).where("minute < history_end")))
 
     # A level equal to a threshold must count as below it for 'gt', and as not below it for 'lt'.
-    thresholds = rules.selectExpr(*_SERIES, "threshold AS level", "rule_id", "op")
+    thresholds = alerts.conditions(rules, _SERIES).selectExpr("*", "threshold AS level")
     axis = levels.unionByName(thresholds, allowMissingColumns=True).selectExpr(
         "*",
         "CASE op WHEN 'lt' THEN -1 WHEN 'gt' THEN 1 ELSE 0 END AS tie",
@@ -157,17 +157,17 @@ def rule_statistics(rules: DataFrame, bars: DataFrame) -> DataFrame:
         by_op = f"CASE op WHEN 'gt' THEN whole_{for_gt} - {for_gt} WHEN 'lt' THEN {for_lt} END"
         return f"IF(isnan(level), 0, coalesce({by_op}, 0))"
 
-    counted = placed.where("rule_id IS NOT NULL").withColumn("all_minutes", end - start).selectExpr(
-        "rule_id",
-        "greatest(all_minutes, 0) AS all_minutes",
+    counted = placed.where("op IS NOT NULL").selectExpr(
+        *_SERIES,
+        *CONDITION,
         "coalesce(whole_minutes_below, 0) AS data_minutes",
         f"{beyond_threshold('minutes_below', 'minutes_below')} AS firing_minutes",
         f"{beyond_threshold('rises_below', 'falls_below')} AS times_fired",
     )
-    return counted.selectExpr(
+    return for_each_rule(rules, counted, _SERIES).withColumn("all_minutes", end - start).selectExpr(
         "rule_id",
         "firing_minutes",
         "data_minutes - firing_minutes AS normal_minutes",
-        "all_minutes - data_minutes AS no_data_minutes",
+        "greatest(all_minutes, 0) - data_minutes AS no_data_minutes",
         "times_fired",
     )

@@ -21,12 +21,13 @@ from candlemill.functions.sql import exprs
 from candlemill.functions.times import MINUTE, bucket_number, instant, next_boundary_number, shift
 from candlemill.operators.filters import since_earliest, time_range
 from candlemill.operators.history import points_in_force, with_date, with_neighbours
-from candlemill.operators.joins import fan_out_join, lookup_join, range_join
+from candlemill.operators.joins import fan_out_join, lookup_join, range_join, salted_join
 from candlemill.operators.merge import newest_per_key
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import spread
 
 PRICE_SERIES = ("symbol",)
+CONDITION = ("op", "threshold")
 
 # The standard rule: the last close of the past ten minutes is above 260.
 STANDARD_LOOKBACK_S = 600
@@ -112,6 +113,16 @@ def alert_timeline(rules: DataFrame, bars: DataFrame, start: datetime, end: date
     return evaluations.selectExpr("rule_id", "evaluated_at", _STATE, "value")
 
 
+def conditions(rules: DataFrame, series: Sequence[str]) -> DataFrame:
+    """What the rules ask of each series. Many people pick the same threshold, and it is worked out once."""
+    return rules.select(*series, *CONDITION).distinct()
+
+
+def for_each_rule(rules: DataFrame, results: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Hand the `results` of each of the `conditions` to all rules that share it."""
+    return salted_join(rules, results, [*series, *CONDITION], "rule_id")
+
+
 def with_reach(rules: DataFrame) -> DataFrame:
     """Add `reach`, the lookback cut to one minute.
 
@@ -137,18 +148,19 @@ def evaluated_steps(reachable: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def crossings(rules: DataFrame, steps: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Pair each step from `previous_value` to `value` with the rules that hold for just one of the two."""
+    """Pair each step from `previous_value` to `value` with the conditions that hold for just one of the two."""
     moves = steps.where("NOT previous_value <=> value")
-    passed = range_join(moves, rules, series, ("previous_value", "value"), "threshold")
+    passed = range_join(moves, conditions(rules, series), series, ("previous_value", "value"), "threshold")
     return passed.where(f"{holds('previous_value')} != {holds('value')}")
 
 
 def status_changes(rules: DataFrame, reachable: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per rule and change of `status` over `reachable_points`, with all of the rule's columns."""
-    changes = crossings(with_reach(rules), evaluated_steps(reachable, keys), [*keys, "reach"])
-    return changes.selectExpr(
-        *rules.columns, "reach", "evaluated_at", f"IF({holds('value')}, 'firing', 'resolved') AS status", "value"
+    rules, series = with_reach(rules), [*keys, "reach"]
+    changes = crossings(rules, evaluated_steps(reachable, keys), series).selectExpr(
+        *series, *CONDITION, "evaluated_at", f"IF({holds('value')}, 'firing', 'resolved') AS status", "value"
     )
+    return for_each_rule(rules, changes, series)
 
 
 def transitions(rules: DataFrame, points: DataFrame, keys: Sequence[str] = PRICE_SERIES) -> DataFrame:

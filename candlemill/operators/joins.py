@@ -58,7 +58,7 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     """
     counts = many.groupBy(*keys).agg(F.expr("count(*) AS key_rows"))
     shares = counts.withColumn("all_rows", counts.selectExpr("sum(key_rows)").scalar())
-    salts = f"ceil({shuffle_partitions(many)} * key_rows / all_rows) AS salts"
+    salts = f"least(ceil({shuffle_partitions(many)} * key_rows / all_rows), key_rows) AS salts"
     busy = F.broadcast(shares.selectExpr(*keys, salts).where("salts > 1"))
     salted = many.join(busy, list(keys), "left").selectExpr(
         *many.columns, f"pmod(xxhash64({spread_by}), coalesce(salts, 1)) AS salt"

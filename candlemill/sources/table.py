@@ -16,6 +16,8 @@ from candlemill.sources.folders import FolderList
 Dates = Collection[date | None]
 
 MAX_FOLDERS_PER_DATE = 24
+# Every task may write a file for each of this many dates. More are worth a shuffle by date.
+FEW_DATES = 8
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}}
@@ -91,12 +93,12 @@ class Table:
             self._folders.publish(self._write(rows))
         elif dates:
             kept = [folder for folder in self._folders.current if _date_of(folder) not in dates]
-            self._folders.publish(kept + self._write(rows))
+            self._folders.publish(kept + self._write(rows, rebalance=len(dates) > FEW_DATES))
 
     def _date_column(self) -> str:
         return "date" if self.spec.dated_by == "date" else f"{utc_date(self.spec.dated_by)} AS date"
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write to new folders and return them.
 
         Rebalancing splits a large date over many tasks and keeps a small one in one file. Sorting
@@ -105,7 +107,8 @@ class Table:
         columns = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items()}
         partition = {"date": self._date_column()} if self.spec.dated_by else {}
         typed = rows.selectExpr(*(columns | partition).values())
-        arranged = typed.hint("rebalance", *partition).sortWithinPartitions(*partition, *self.spec.key)
+        balanced = typed.hint("rebalance", *partition) if rebalance else typed
+        arranged = balanced.sortWithinPartitions(*partition, *self.spec.key)
 
         write = self._folders.new_write()
         target = f"{self._folders.data}/{write}"

@@ -176,7 +176,7 @@ def _alert_rules(rng: random.Random, bars: list[dict]) -> list[tuple]:
         symbol = rng.choice([bar["symbol"]] * 15 + ["NOPE"])
         is_paused = number % 13 == 0
         rules.append((f"r{number}", " rule ", symbol, kind, period, lookback_s, op, threshold, is_paused, summary))
-    return rules
+    return rules + [(f"copy{number}", *rule[1:]) for number, rule in enumerate(rules[8:11] * 12)]
 
 
 def _read_requests(rng: random.Random) -> list[tuple]:
