@@ -19,7 +19,7 @@ from candlemill.models.vectors import return_vectors
 from candlemill.operators.returns import MIN_DAYS
 from candlemill.session import checkpoint
 
-MAX_PIVOTS = 8192
+MAX_PIVOTS = 4096
 CALIBRATION_SYMBOLS = 200
 # A task compares about this many seekers with this many members at a time.
 TILE_ROWS = 2000

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.operators.returns import limited_daily_returns, return_series
+from candlemill.session import checkpoint
 
+# Over ten years of calendar days. It bounds the dates-by-dates and pivots-by-dates matrices of the models.
+MAX_DATES = 4000
 
-def return_vectors(bars: DataFrame) -> DataFrame:
-    """One row per symbol with a return: its number of `days`, and a `vector` with 0 for the others.
 
-    A vector has one place per date with a return, so its length follows the calendar, not the data.
-    """
-    returns = limited_daily_returns(bars)
-    calendar = returns.selectExpr("array_sort(collect_set(date))").scalar()
-    blank = "map_from_arrays(calendar, array_repeat(0D, size(calendar)))"
+def return_vectors(bars: DataFrame) -> DataFrame:
+    """One row per symbol with a return: its number of `days`, and a `vector` with 0 for the other dates."""
+    returns = checkpoint(limited_daily_returns(bars))
+    dates = returns.selectExpr("array_sort(collect_set(unix_date(date)))").first()[0]
+    if len(dates) > MAX_DATES:
+        raise ValueError(f"the bars span {len(dates)} dates; pass a time range of at most {MAX_DATES}")
+    calendar = f"transform(CAST(array({', '.join(map(str, dates))}) AS ARRAY<INT>), day -> date_from_unix_date(day))"
+    blank = f"map_from_arrays({calendar}, array_repeat(0D, {len(dates)}))"
     filled = f"map_values(map_zip_with({blank}, returns, (date, zero, move) -> coalesce(move, zero)))"
-    series = return_series(returns).withColumn("calendar", calendar)
-    return series.select("symbol", F.size("returns").alias("days"), F.expr(filled).alias("vector"))
+    return return_series(returns).selectExpr("symbol", "size(returns) AS days", f"{filled} AS vector")

@@ -120,7 +120,10 @@ def conditions(rules: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def for_each_rule(rules: DataFrame, results: DataFrame, series: Sequence[str]) -> DataFrame:
     """Hand the `results` of each of the `conditions` to all rules that share it."""
-    return salted_join(rules, results, [*series, *CONDITION], "rule_id")
+    # As text, because Spark shuffles once more to join on a double. Adding 0 turns -0 into 0.
+    condition = "concat(op, ' ', threshold + 0D) AS condition"
+    keyed = results.selectExpr(f"* EXCEPT ({', '.join(CONDITION)})", condition)
+    return salted_join(rules.selectExpr("*", condition), keyed, [*series, "condition"], "rule_id").drop("condition")
 
 
 def with_reach(rules: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
+        # The tables are tiny, so merging their partitions beats spreading them.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
+        "spark.buffer.pageSize": "1m",
         # Half an hour off UTC and with a change of clocks, to expose anything that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
