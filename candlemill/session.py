@@ -105,8 +105,12 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by `keys` into the full number of partitions, ahead of work that is heavy for its bytes.
 
     Left to itself, Spark merges partitions by their size, and bars compress to a few bytes each.
+    A single machine gains nothing from more than a few partitions per core.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    partitions = shuffle_partitions(rows)
+    if is_local(rows.sparkSession):
+        partitions = min(partitions, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

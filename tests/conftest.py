@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
         # The tables are tiny, so merging their partitions beats spreading them.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
         "spark.buffer.pageSize": "1m",
