@@ -301,7 +301,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("candlemill").setLevel(logging.INFO)
 
     job = given["job"]
-    result = job(**{name: _argument(name, given.get(name)) for name in inspect.signature(job).parameters})
+    arguments = {name: _argument(name, given.get(name)) for name in inspect.signature(job).parameters}
+    if "store" in arguments and job not in (init, import_files, import_database) and not arguments["store"].exists():
+        raise SystemExit(f"there is no store at {given['store']}; create it with init")
+
+    result = job(**arguments)
     if given.get("output"):
         result.write.parquet(given["output"])
     elif isinstance(result, DataFrame):

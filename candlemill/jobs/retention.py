@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
@@ -15,6 +16,8 @@ from candlemill.sources.table import Table
 
 RETENTION_DAYS = 30
 
+log = logging.getLogger(__name__)
+
 
 def expire(table: Table, cutoff: datetime) -> int:
     """Drop the rows from before the cutoff and return their number, from any table that is dated by a time.
@@ -26,6 +29,7 @@ def expire(table: Table, cutoff: datetime) -> int:
     expired = table.read(dates).where(is_expired).count()
     if expired:
         table.replace(table.read([boundary]).where(f"NOT {is_expired}"), dates)
+    log.info("dropped %d expired rows from %s", expired, table.spec.name)
     return expired
 
 

@@ -18,6 +18,9 @@ class Store:
     spark: SparkSession
     location: str
 
+    def exists(self) -> bool:
+        return Folder(self.spark, self.location).exists(".")
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.location}/{spec.name}", spec)
 

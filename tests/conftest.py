@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         # Half an hour off UTC and with a change of clocks, to expose anything that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tests", "local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -67,6 +67,7 @@ def test_upkeep_and_publishing(spark, store, run, awkward_dir, tmp_path):
     ],
 )
 def test_streams(store, run, line, kept):
+    run("init")
     run(line)
     assert store.read(kept).count() > 0
 
@@ -78,6 +79,11 @@ def test_named_queries_are_listed_and_run(spark, awkward_dir, capsys):
     assert "price_change_percent" in capsys.readouterr().out
 
 
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(run):
+    with pytest.raises(SystemExit, match="no store"):
+        run("latest-quotes")
+
+
 def test_a_missing_option_is_reported(capsys):
     with pytest.raises(SystemExit):
         main(["retention"])

@@ -5,6 +5,7 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from candlemill import schemas
 from candlemill.jobs import alerting, daily, loading, publishing
@@ -97,6 +98,20 @@ def test_the_loader_completes_both_tables_after_a_stop(spark, store, stopped_at,
     assert [store.read(spec).count() for spec in tables] == [40, 27, 1, 20]
 
 
+def test_tasks_that_die_half_way_lose_and_double_nothing(spark, store, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost by the test")
+
+    sent = vendor_rows(spark, fetch(1, series([*map(float, range(30)), None]))).coalesce(2)
+    undisturbed = Store(spark, str(tmp_path / "undisturbed"))
+    ingest(undisturbed, sent, watchlist(spark, "AAA"), EVENING)
+    ingest(store, sent.mapInArrow(die_once, sent.schema), watchlist(spark, "AAA"), EVENING)
+    tables = (PRICES, INDICATORS, schemas.REJECTED_BARS, schemas.INGEST_COUNTS)
+    assert snapshot(store, *tables) == snapshot(undisturbed, *tables)
+
+
 def test_the_run_report_keeps_each_error(spark, store):
     errors = {"aaa": None, "BBB": "timed out", "CCC": None, "DDD": None}
     log = [(number, NOON, NOON, symbol, error) for number, (symbol, error) in enumerate(errors.items(), 1)]
