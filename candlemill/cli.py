@@ -7,18 +7,19 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill import analyses, schemas
 from candlemill.jobs import alerting, daily, loading, publishing, setup
 from candlemill.jobs.ingest import ingest, report_runs
-from candlemill.jobs.retention import RETENTION_DAYS, apply_retention
+from candlemill.jobs.retention import RETENTION_DAYS, apply_retention, trim_side_tables
 from candlemill.jobs.upkeep import run_upkeep
 from candlemill.jobs.views import expose_store
-from candlemill.operators import reads
+from candlemill.operators import charts, reads
 from candlemill.operators.filters import DEFAULT_HOURS, DEFAULT_LIMIT, MAX_LIMIT
 from candlemill.operators.indicators import IndicatorSet
 from candlemill.plans.catalogue import named_queries
@@ -33,12 +34,12 @@ from candlemill.streaming.ingest import start_ingest
 
 # For each table that a stream keeps from one input: how to start that stream, and what it reads.
 SIMPLE_STREAMS = {
-    candles.TRADE_BARS.name: (candles.start_trade_bars, TICKS),
-    candles.CANDLES.name: (candles.start_candles, RAW_BARS),
-    latest.LIVE_SUMMARY.name: (latest.start_market_summary, PRICES),
-    latest.LIVE_INDICATORS.name: (latest.start_latest_indicators, INDICATOR_UPDATES),
-    alerts.ALERT_WINDOWS.name: (alerts.start_alert_windows, PRICES),
-    alerts.FEED_OUTAGES.name: (alerts.start_feed_outages, PRICES),
+    schemas.TRADE_BARS.name: (candles.start_trade_bars, TICKS),
+    schemas.CANDLES.name: (candles.start_candles, RAW_BARS),
+    schemas.LIVE_SUMMARY.name: (latest.start_market_summary, PRICES),
+    schemas.LIVE_INDICATORS.name: (latest.start_latest_indicators, INDICATOR_UPDATES),
+    schemas.ALERT_WINDOWS.name: (alerts.start_alert_windows, PRICES),
+    schemas.FEED_OUTAGES.name: (alerts.start_feed_outages, PRICES),
 }
 
 # A command's parameters are its options. These name a Parquet file or folder and arrive as its rows.
@@ -48,11 +49,19 @@ TABLE_OPTIONS = {
     "watchlist": WATCHLIST,
     "updates": INDICATOR_UPDATES,
     "rules": ALERT_RULES,
+    "requests": schemas.READ_REQUESTS,
 }
 OPTIONS = {
     **{name: {"help": f"Parquet path with the columns of {spec.name}"} for name, spec in TABLE_OPTIONS.items()},
     "store": {"help": "the store's folder, which all executors can reach"},
     "clock": {"type": datetime.fromisoformat, "required": False, "help": "ISO time of the run (default: now)"},
+    "start": {"type": datetime.fromisoformat, "help": "ISO time of the first bar to use (default: the oldest)"},
+    "end": {"type": datetime.fromisoformat, "help": "ISO time of the last bar to use (default: the newest)"},
+    "split": {"type": datetime.fromisoformat, "help": "ISO time at which a forecast's training period ends"},
+    "shards": {"type": int, "help": "split each day of a new store by symbol, into shards of a few gigabytes"},
+    "endpoint": {"choices": list(publishing.ENDPOINTS)},
+    "series": {"choices": charts.PANELS},
+    "analysis": {"choices": list(analyses.ANALYSES), "metavar": "NAME", "help": "see list-analyses"},
     "data_dir": {"help": "folder with one <table>.parquet per table"},
     "folder": {"help": "folder in which the files land"},
     "table": {"choices": list(SIMPLE_STREAMS)},
@@ -60,7 +69,7 @@ OPTIONS = {
     "file_format": {"choices": list(READERS)},
     "url": {"help": "JDBC URL of the database"},
     "jdbc_options": {"type": Path, "help": "JSON file with further JDBC options, such as user and password"},
-    "days": {"type": int, "help": "days to keep"},
+    "days": {"type": int, "help": "days to keep or to show (default: %(default)s)"},
     "every": {"help": 'interval such as "5 minutes" (default: load what is waiting, then stop)'},
     **{kind: {"type": int, "nargs": "+", "metavar": "PERIOD"} for kind in ("ema", "rsi", "sma")},
     **{name: {"type": int} for name in ("period", "limit", "hours")},
@@ -78,8 +87,10 @@ def command(job: Callable) -> Callable:
 
 
 @command
-def init(store: Store, clock: datetime, vendor_rows: DataFrame | None = None) -> None:
+def init(store: Store, clock: datetime, vendor_rows: DataFrame | None = None, shards: int | None = None) -> None:
     """Create the main tables if they are missing, and add starting bars without overwriting any."""
+    if shards is not None:
+        store.set_shards(shards)
     setup.bootstrap(store, clock, vendor_rows)
 
 
@@ -172,6 +183,12 @@ def retention(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> Data
     return apply_retention(store, clock, days)
 
 
+@command
+def trim(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> None:
+    """Drop the expired days of quarantine, records, outboxes and the streams' tables."""
+    trim_side_tables(store, clock, days)
+
+
 @command
 def superseded(store: Store, spare_lists: int = 12) -> str:
     """List the folders that no table needs any more. Nothing is deleted."""
@@ -188,7 +205,7 @@ def refresh_daily(store: Store) -> None:
 @command
 def check_rules(store: Store, rules: DataFrame, clock: datetime, receiver: str = alerting.DEFAULT_RECEIVER) -> None:
     """Evaluate all rules now, and write a message for each that has just fired or resolved."""
-    alerting.check_rules(store, rules, clock, receiver)
+    alerting.check_rules(store, rules, store.scan(PRICES), store.scan(INDICATORS), clock, receiver)
 
 
 @command
@@ -208,13 +225,13 @@ def quotes(
     store: Store, clock: datetime, symbol: str | None = None, limit: int = DEFAULT_LIMIT, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
     """Show the newest quotes within a lookback."""
-    return reads.recent_quotes(store.scan(PRICES), clock, symbol, limit, hours)
+    return reads.recent_quotes(store.scan(PRICES, [symbol.upper()] if symbol else []), clock, symbol, limit, hours)
 
 
 @command
 def latest_quotes(store: Store, symbols: str | None = None) -> DataFrame:
     """Show the newest quote of each symbol."""
-    return reads.latest_quotes(store.read(PRICES), symbols)
+    return reads.latest_quotes(store.scan(PRICES, reads.listed_symbols(symbols)), symbols)
 
 
 @command
@@ -228,13 +245,15 @@ def indicators(
     hours: int = DEFAULT_HOURS,
 ) -> DataFrame:
     """Show the newest indicator values within a lookback."""
-    return reads.recent_indicators(store.scan(INDICATORS), clock, symbol, indicator_type, period, limit, hours)
+    values = store.scan(INDICATORS, [symbol.upper()] if symbol else [])
+    return reads.recent_indicators(values, clock, symbol, indicator_type, period, limit, hours)
 
 
 @command
 def latest_indicators(store: Store, symbol: str | None = None, indicator_type: str | None = None) -> DataFrame:
     """Show the newest value of each indicator series."""
-    return reads.latest_indicator_values(store.read(INDICATORS), symbol, indicator_type)
+    values = store.scan(INDICATORS, [symbol.upper()] if symbol else [])
+    return reads.latest_indicator_values(values, symbol, indicator_type)
 
 
 @command
@@ -243,6 +262,42 @@ def available_indicators(store: Store) -> DataFrame:
     return reads.indicator_catalogue(store.read(INDICATORS))
 
 
+@command
+def answer_requests(store: Store, requests: DataFrame, endpoint: str) -> DataFrame:
+    """Answer a whole table of read requests for one endpoint, and record those that are refused."""
+    return publishing.answer_requests(store, requests, endpoint)
+
+
+@command
+def panel(store: Store, series: str, clock: datetime, days: int = 7) -> DataFrame:
+    """Show one of the dashboard's series for all symbols, oldest point first."""
+    return charts.panel_series(store.scan(PRICES), store.scan(INDICATORS), series, clock - timedelta(days=days), clock)
+
+
+@command
+def analyze(
+    store: Store,
+    analysis: str,
+    clock: datetime,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    split: datetime | None = None,
+    watchlist: DataFrame | None = None,
+    rules: DataFrame | None = None,
+) -> DataFrame:
+    """Run a study, a check or a model on the stored rows."""
+    return analyses.analyze(store, analysis, start, end, clock=clock, split=split, watchlist=watchlist, rules=rules)
+
+
+@command
+def list_analyses() -> str:
+    """List what `analyze` can run, with the inputs that each needs."""
+    return "\n".join(
+        f"{name} ({', '.join(analyses.inputs_of(name))}): {function.__doc__.splitlines()[0]}"
+        for name, function in analyses.ANALYSES.items()
+    )
+
+
 @command
 def sql(store: Store, statement: str) -> DataFrame:
     """Run a SQL statement over the store's tables and views."""
@@ -263,6 +318,7 @@ def list_queries() -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per entry of `COMMANDS`, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="candlemill", description="Price-bar analytics on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in COMMANDS:
@@ -296,6 +352,7 @@ def _argument(name: str, given: Any) -> Any:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write its result."""
     given = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)

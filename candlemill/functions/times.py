@@ -36,6 +36,7 @@ def shift(ts: str, seconds: int | str) -> str:
 
 
 def micros_between(start: str, end: str) -> str:
+    """The microseconds from `start` to `end`."""
     return f"(unix_micros({end}) - unix_micros({start}))"
 
 
@@ -45,6 +46,7 @@ def bucket_number(ts: str, seconds: int) -> str:
 
 
 def bucket_start(ts: str, seconds: int) -> str:
+    """The start of the bucket of that length which holds `ts`."""
     return f"timestamp_seconds({bucket_number(ts, seconds)} * {seconds})"
 
 
@@ -55,6 +57,7 @@ def next_boundary_number(ts: str, seconds: int) -> str:
 
 
 def utc_date(ts: str) -> str:
+    """The UTC date of `ts`. `to_date` would use the session's time zone."""
     return f"date_from_unix_date(CAST({bucket_number(ts, DAY)} AS INT))"
 
 

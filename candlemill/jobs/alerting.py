@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from candlemill.functions.times import instant
 from candlemill.jobs.writes import insert_absent, keep_newest
 from candlemill.operators.alerts import alert_messages, price_transitions, threshold_alerts
-from candlemill.schemas import ALERT_OUTBOX, CHECK_OUTBOX, INDICATORS, PRICES, RULE_STATUSES
+from candlemill.schemas import ALERT_OUTBOX, CHECK_OUTBOX, RULE_STATUSES
 from candlemill.session import cached
 from candlemill.sources.store import Store
 
@@ -24,7 +24,14 @@ def notify(store: Store, rules: DataFrame, bars: DataFrame, receiver: str = DEFA
     insert_absent(store.table(ALERT_OUTBOX), alert_messages(price_transitions(rules, bars), receiver))
 
 
-def check_rules(store: Store, rules: DataFrame, clock: datetime, receiver: str = DEFAULT_RECEIVER) -> None:
+def check_rules(
+    store: Store,
+    rules: DataFrame,
+    bars: DataFrame,
+    indicators: DataFrame,
+    clock: datetime,
+    receiver: str = DEFAULT_RECEIVER,
+) -> None:
     """Evaluate all active rules once, and put a message into `check_outbox` for each whose status changed.
 
     This is the job to run every minute: it reads only the rules' lookbacks, and `rule_statuses`
@@ -32,7 +39,7 @@ def check_rules(store: Store, rules: DataFrame, clock: datetime, receiver: str =
     statuses, which lets a rerun with the same clock neither lose nor double one.
     """
     statuses = store.table(RULE_STATUSES)
-    states = threshold_alerts(rules, store.scan(PRICES), store.scan(INDICATORS), clock)
+    states = threshold_alerts(rules, bars, indicators, clock)
     found = states.where("state != 'no_data'").selectExpr(
         "rule_id", "value", f"{instant(clock)} AS evaluated_at", "IF(state = 'firing', 'firing', 'resolved') AS status"
     )

@@ -11,10 +11,12 @@ from candlemill.sources.store import Store
 
 
 def rebuild_daily_aggregates(store: Store, bars: DataFrame) -> None:
+    """Replace all of `daily_aggregates`, which has every bar with its day's open and close."""
     store.table(DAILY_AGGREGATES).replace(daily_aggregates(bars))
 
 
 def rebuild_daily_ohlcv(store: Store, bars: DataFrame) -> None:
+    """Replace all of `daily_ohlcv`, which has one bar per symbol and day."""
     store.table(DAILY_OHLCV).replace(daily_ohlcv(bars))
 
 
@@ -24,6 +26,7 @@ def refresh_days(store: Store, days: DataFrame) -> None:
     A revised bar can lower a day's high, so a day is computed afresh and not patched.
     """
     summary = store.table(DAILY_OHLCV)
-    dates = summary.dates_of(days)
-    bars = store.table(PRICES).scan(dates).join(days, list(SESSION_KEY), "left_semi")
-    restate(summary, daily_ohlcv(bars), days, dates)
+    partitions = summary.partitions_of(days)
+    # Summing up first leaves one row per day to join, in place of every bar.
+    fresh = daily_ohlcv(store.table(PRICES).read(partitions)).join(days, list(SESSION_KEY), "left_semi")
+    restate(summary, fresh, days, partitions)

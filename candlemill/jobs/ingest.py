@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from candlemill.functions.sql import exprs
 from candlemill.functions.times import as_utc, instant
-from candlemill.jobs.loading import quarantine_oversized, quarantine_vendor_rows
+from candlemill.jobs.loading import quarantine_values, quarantine_vendor_rows
 from candlemill.jobs.writes import restate, upsert_rows
 from candlemill.operators.filters import watched, watched_symbols
-from candlemill.operators.indicators import STANDARD, IndicatorSet, calculate_indicators
-from candlemill.operators.normalize import newest_bars
+from candlemill.operators.indicators import STANDARD, IndicatorSet, session_indicators, stack_indicators
+from candlemill.operators.normalize import newest_bars, storable_values
 from candlemill.operators.reports import fetch_outcomes, run_report
 from candlemill.schemas import FETCH_OUTCOMES, INDICATORS, INGEST_COUNTS, PRICES
 from candlemill.session import cached, run_together
@@ -20,14 +20,19 @@ from candlemill.sources.store import Store
 
 
 def _record_counts(store: Store, watchlist: DataFrame, bars: DataFrame, values: DataFrame, clock: datetime) -> None:
-    run_at = f"{instant(clock)} AS run_at"
-    counts = (
+    """Put each watched symbol's counts into `ingest_counts`, in place of those of an earlier attempt."""
+    entries = (
         watched_symbols(watchlist)
-        .join(bars.groupBy("symbol").agg(F.expr("sum(deliveries) AS prices")), "symbol", "left")
-        .join(values.groupBy("symbol").agg(F.expr("count(*) AS indicators")), "symbol", "left")
-        .selectExpr(run_at, "symbol", "coalesce(prices, 0) AS prices", "coalesce(indicators, 0) AS indicators")
+        .selectExpr("symbol", "0L AS prices", "0L AS indicators")
+        .unionByName(bars.selectExpr("symbol", "deliveries AS prices", "0L AS indicators"))
+        .unionByName(values.selectExpr("symbol", "0L AS prices", "1L AS indicators"))
     )
-    restate(store.table(INGEST_COUNTS), counts, store.spark.sql(f"SELECT {run_at}"), [as_utc(clock).date()])
+    counts = entries.groupBy("symbol").agg(
+        *exprs(f"{instant(clock)} AS run_at", "sum(prices) AS prices", "sum(indicators) AS indicators")
+    )
+    table = store.table(INGEST_COUNTS)
+    today = table.partitions_on(as_utc(clock).date())
+    table.replace(table.read(today).where(f"run_at != {instant(clock)}").unionByName(counts), today)
 
 
 def ingest(
@@ -43,24 +48,27 @@ def ingest(
         prices = store.table(PRICES)
         with (
             cached(watched(newest_bars(vendor_rows), watchlist)) as bars,
-            cached(calculate_indicators(bars, wanted)) as values,
+            cached(session_indicators(bars, wanted)) as by_bar,
         ):
-            dates = prices.dates_of(bars)
+            partitions = prices.partitions_of(bars)
+            values = stack_indicators(by_bar, wanted)
+            storable = storable_values(values)
             run_together(
                 store.spark,
-                lambda: upsert_rows(prices, bars, clock, dates),
-                lambda: upsert_rows(store.table(INDICATORS), values, clock, dates),
-                lambda: quarantine_oversized(store, bars, wanted, clock),
-                lambda: _record_counts(store, watchlist, bars, values, clock),
+                lambda: upsert_rows(store.table(INDICATORS), storable, clock, partitions),
+                lambda: upsert_rows(prices, bars, clock, partitions),
+                lambda: quarantine_values(store, values, clock),
+                lambda: _record_counts(store, watchlist, bars, storable, clock),
             )
 
     run_together(store.spark, load, lambda: quarantine_vendor_rows(store, vendor_rows))
-    return store.table(INGEST_COUNTS).read([as_utc(clock).date()]).where(f"run_at = {instant(clock)}")
+    counts = store.table(INGEST_COUNTS)
+    return counts.read(counts.partitions_on(as_utc(clock).date())).where(f"run_at = {instant(clock)}")
 
 
 def report_runs(store: Store, fetches: DataFrame, vendor_rows: DataFrame) -> DataFrame:
     """Keep every fetch's outcome, with its error, in `fetch_outcomes`, and return the report of those days' runs."""
     outcomes = store.table(FETCH_OUTCOMES)
-    dates = outcomes.dates_of(fetches)
-    restate(outcomes, fetch_outcomes(fetches, vendor_rows), fetches.select("fetch_id"), dates)
-    return run_report(outcomes.read(dates))
+    partitions = outcomes.partitions_of(fetches)
+    restate(outcomes, fetch_outcomes(fetches, vendor_rows), fetches.select("fetch_id"), partitions)
+    return run_report(outcomes.read(partitions))

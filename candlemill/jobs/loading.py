@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import instant
 from candlemill.jobs.writes import insert_absent, upsert_rows
-from candlemill.operators.indicators import IndicatorSet, calculate_indicators, oversized_indicators
+from candlemill.operators.history import with_date
+from candlemill.operators.indicators import (
+    IndicatorSet,
+    calculate_indicators,
+    days_at_risk_of_overflow,
+    indicator_values,
+)
+from candlemill.operators.joins import cached_lookup, join_by_bar
 from candlemill.operators.merge import newest_per_key, upsert
 from candlemill.operators.normalize import newest_bars, rejected_bars, rejected_values, storable_values
 from candlemill.schemas import (
@@ -24,6 +31,7 @@ from candlemill.schemas import (
     REJECTED_LINES,
     REJECTED_UPDATES,
     REJECTED_VALUES,
+    SESSION_KEY,
 )
 from candlemill.session import cached, run_together
 from candlemill.sources.store import Store
@@ -38,14 +46,19 @@ def quarantine_vendor_rows(store: Store, vendor_rows: DataFrame) -> None:
     insert_absent(store.table(REJECTED_BARS), rejected_bars(vendor_rows))
 
 
+def quarantine_values(store: Store, values: DataFrame, clock: datetime) -> None:
+    """Keep the computed `values` that are too large for the stored type in `rejected_values`, each key once a day."""
+    oversized = newest_per_key(rejected_values(values), INDICATOR_KEY, "value")
+    insert_absent(store.table(REJECTED_VALUES), oversized.selectExpr("*", f"{instant(clock)} AS rejected_at"))
+
+
 def quarantine_oversized(
     store: Store, bars: DataFrame, wanted: IndicatorSet, clock: datetime, within: Sequence[str] = ()
 ) -> None:
-    """Keep the indicators of `bars` that are too large for the stored type in `rejected_values`, each once a day."""
-    oversized = oversized_indicators(bars, wanted, within)
-    if within:
-        oversized = newest_per_key(oversized, INDICATOR_KEY, "value")
-    insert_absent(store.table(REJECTED_VALUES), oversized.selectExpr("*", f"{instant(clock)} AS rejected_at"))
+    """`quarantine_values` for a job whose values are too many to keep at hand. It computes only the days at risk."""
+    with cached_lookup(days_at_risk_of_overflow(bars)) as days:
+        at_risk = with_date(bars).join(days, list(SESSION_KEY), "left_semi")
+        quarantine_values(store, indicator_values(at_risk, wanted, within), clock)
 
 
 def quarantine_lines(store: Store, lines: DataFrame) -> None:
@@ -64,16 +77,25 @@ def load_prices(store: Store, vendor_rows: DataFrame, clock: datetime) -> int:
 
     def merge_batch() -> int:
         with cached(newest_bars(vendor_rows)) as bars:
-            dates = prices.dates_of(bars)
-            merged = upsert(prices.read(dates), bars, BAR_KEY, clock)
+            partitions = prices.partitions_of(bars)
+            merged = upsert(prices.read(partitions), bars, BAR_KEY, clock)
             changes = merged.where("action != 'untouched'").selectExpr("*", f"{instant(clock)} AS merged_at")
             insert_absent(store.table(PRICE_CHANGES), changes)
-            prices.replace(merged, dates)
+            prices.replace(merged, partitions)
             return _deliveries(bars)
 
     return run_together(store.spark, merge_batch, lambda: quarantine_vendor_rows(store, vendor_rows))[0]
 
 
+def audited_prices(store: Store, clock: datetime) -> DataFrame:
+    """Every stored bar with the `action` that `load_prices` took on it in the run of `clock`."""
+    prices, changes = store.table(PRICES), store.table(PRICE_CHANGES)
+    ever_changed = changes.partitions()
+    joined = join_by_bar(prices.read(ever_changed), changes.read().where(f"merged_at = {instant(clock)}"))
+    everything = joined.unionByName(prices.read(prices.partitions() - ever_changed), allowMissingColumns=True)
+    return everything.selectExpr(*PRICES.columns, "coalesce(action, 'untouched') AS action")
+
+
 def load_vendor_lines(store: Store, lines: DataFrame, clock: datetime) -> int:
     """Upsert what a `vendor_files` reader gives into `prices`, and return the number of valid lines.
 
@@ -101,6 +123,6 @@ def backfill_indicators(store: Store, bars: DataFrame, wanted: IndicatorSet, clo
     indicators = store.table(INDICATORS)
     run_together(
         store.spark,
-        lambda: upsert_rows(indicators, calculate_indicators(bars, wanted), clock, indicators.dates_of(bars)),
+        lambda: upsert_rows(indicators, calculate_indicators(bars, wanted), clock, indicators.partitions_of(bars)),
         lambda: quarantine_oversized(store, bars, wanted, clock),
     )

@@ -1,4 +1,4 @@
-"""Jobs whose tables are read by other systems: exports and refused requests."""
+"""Jobs whose results are read by other systems: exports, and answers to read requests."""
 
 from __future__ import annotations
 
@@ -9,10 +9,26 @@ from pyspark.sql import DataFrame
 from candlemill.jobs.writes import insert_absent
 from candlemill.operators.filters import MAX_HOURS, lookback, watched
 from candlemill.operators.reads import quote_records
-from candlemill.operators.requests import rejected_requests
-from candlemill.schemas import QUOTE_EXPORT, REJECTED_REQUESTS
+from candlemill.operators.requests import (
+    rejected_requests,
+    serve_catalogue,
+    serve_indicators,
+    serve_latest_indicators,
+    serve_latest_quotes,
+    serve_quotes,
+)
+from candlemill.schemas import INDICATORS, PRICES, QUOTE_EXPORT, REJECTED_REQUESTS
 from candlemill.sources.store import Store
 
+# For each endpoint of the read service: how its requests are answered, and from which table.
+ENDPOINTS = {
+    "quotes": (serve_quotes, PRICES),
+    "quotes/latest": (serve_latest_quotes, PRICES),
+    "indicators": (serve_indicators, INDICATORS),
+    "indicators/latest": (serve_latest_indicators, INDICATORS),
+    "indicators/available": (serve_catalogue, INDICATORS),
+}
+
 
 def export_quotes(
     store: Store, bars: DataFrame, watchlist: DataFrame, clock: datetime, hours: int = MAX_HOURS
@@ -26,3 +42,10 @@ def export_quotes(
 def record_rejected_requests(store: Store, requests: DataFrame) -> None:
     """Keep each request that is refused in `rejected_requests`, with the argument that is out of range."""
     insert_absent(store.table(REJECTED_REQUESTS), rejected_requests(requests))
+
+
+def answer_requests(store: Store, requests: DataFrame, endpoint: str) -> DataFrame:
+    """Answer all requests for one of the `ENDPOINTS` from the store, and record the requests that are refused."""
+    serve, spec = ENDPOINTS[endpoint]
+    record_rejected_requests(store, requests)
+    return serve(requests, store.scan(spec))

@@ -1,44 +1,54 @@
-"""Take expired bars and indicator values out of the store."""
+"""Take expired rows out of the store."""
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from candlemill.functions.times import as_utc, instant
-from candlemill.schemas import INDICATORS, PRICES
+from candlemill.operators.merge import newest_per_key
+from candlemill.schemas import DAY_ENDS, MAIN_TABLES, SIDE_TABLES
 from candlemill.session import run_together
 from candlemill.sources.store import Store
-from candlemill.sources.table import Table
+from candlemill.sources.table import Partition, Table
 
 RETENTION_DAYS = 30
 
 log = logging.getLogger(__name__)
 
 
+def _cutoff(clock: datetime, days: int) -> datetime:
+    if days < 1:
+        raise ValueError(f"days must be at least 1, not {days}")
+    return as_utc(clock) - timedelta(days=days)
+
+
+def _partitions_before(table: Table, day: date) -> set[Partition]:
+    return {partition for partition in table.partitions() if partition.date and partition.date < day}
+
+
 def expire(table: Table, cutoff: datetime) -> int:
     """Drop the rows from before the cutoff and return their number, from any table that is dated by a time.
 
     Whole dates simply leave the table, and only the cutoff's own date is rewritten.
     """
-    boundary, is_expired = as_utc(cutoff).date(), f"{table.spec.dated_by} < {instant(cutoff)}"
-    dates = [date for date in table.dates() if date and date <= boundary]
-    expired = table.read(dates).where(is_expired).count()
+    day, is_expired = as_utc(cutoff).date(), f"{table.spec.dated_by} < {instant(cutoff)}"
+    boundary = table.partitions_on(day)
+    affected = _partitions_before(table, day) | boundary
+    expired = table.read(affected).where(is_expired).count()
     if expired:
-        table.replace(table.read([boundary]).where(f"NOT {is_expired}"), dates)
+        table.replace(table.read(boundary).where(f"NOT {is_expired}"), affected)
     log.info("dropped %d expired rows from %s", expired, table.spec.name)
     return expired
 
 
 def apply_retention(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Drop what is more than `days` old from both main tables, and report what went and what is left."""
-    if days < 1:
-        raise ValueError(f"days must be at least 1, not {days}")
-    cutoff = as_utc(clock) - timedelta(days=days)
-    tables = [store.table(spec) for spec in (PRICES, INDICATORS)]
+    cutoff = _cutoff(clock, days)
+    tables = [store.table(spec) for spec in MAIN_TABLES]
     deleted = run_together(store.spark, *(partial(expire, table, cutoff) for table in tables))
     reports = [
         table.read().selectExpr(
@@ -50,3 +60,23 @@ def apply_retention(store: Store, clock: datetime, days: int = RETENTION_DAYS) -
         for table, rows in zip(tables, deleted)
     ]
     return reduce(DataFrame.unionByName, reports)
+
+
+def _trim_day_ends(ends: Table, first_day: date) -> None:
+    """Of the days before `first_day`, keep each series' last: it carries a rule's state or an open outage."""
+    slots = ends.read().selectExpr("*", f"IF(date < DATE '{first_day}', NULL, date) AS slot")
+    ends.replace(newest_per_key(slots, [*ends.spec.key[:-1], "slot"], "date"))
+
+
+def trim_side_tables(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> None:
+    """Drop the days that ended more than `days` ago from quarantine, records, outboxes and the streams' tables.
+
+    A stream can no longer revise a day that is gone, so `days` must exceed the greatest lateness.
+    """
+    first_day = _cutoff(clock, days).date()
+    for table in (store.table(spec) for spec in store.tables() if spec in SIDE_TABLES):
+        if table.spec in DAY_ENDS.values():
+            _trim_day_ends(table, first_day)
+        elif expired := _partitions_before(table, first_day):
+            table.drop(expired)
+            log.info("dropped %d expired partitions from %s", len(expired), table.spec.name)

@@ -30,13 +30,13 @@ def load_fetches(store: Store, vendor_rows: DataFrame, clock: datetime, wanted:
     prices = store.table(PRICES)
     last_storable = [f"max_by({name}, IF({fits_indicator(name)}, fetch_id, NULL)) AS {name}" for name in wanted.series]
     with cached(newest_bars(vendor_rows, within=["fetch_id"])) as bars:
-        dates = prices.dates_of(bars)
+        partitions = prices.partitions_of(bars)
         by_fetch = session_indicators(bars, wanted, within=["fetch_id"])
         values = storable_values(stack_indicators(by_fetch.groupBy(*BAR_KEY).agg(*exprs(*last_storable)), wanted))
         run_together(
             store.spark,
-            lambda: upsert_rows(prices, newest_per_key(bars, BAR_KEY, "fetch_id"), clock, dates),
-            lambda: upsert_rows(store.table(INDICATORS), values, clock, dates),
+            lambda: upsert_rows(prices, newest_per_key(bars, BAR_KEY, "fetch_id"), clock, partitions),
+            lambda: upsert_rows(store.table(INDICATORS), values, clock, partitions),
             lambda: quarantine_oversized(store, bars, wanted, clock, within=["fetch_id"]),
         )
 

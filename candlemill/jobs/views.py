@@ -29,10 +29,12 @@ SCREENER = f"""
 
 
 def expose_latest_prices(bars: DataFrame) -> None:
+    """The view `latest_prices`, with each symbol's newest bar."""
     latest_prices(bars).createOrReplaceTempView("latest_prices")
 
 
 def expose_latest_indicators(indicators: DataFrame) -> None:
+    """The view `latest_indicators`, with each series' newest row."""
     latest_indicators(indicators).createOrReplaceTempView("latest_indicators")
 
 
@@ -46,13 +48,14 @@ def expose_market_summary(bars: DataFrame) -> None:
 
 
 def expose_store(store: Store) -> None:
-    """Expose the main and daily tables with all views. `daily_aggregates` is a view until it is first built."""
-    bars, indicators = store.scan(PRICES), store.scan(INDICATORS)
-    bars.createOrReplaceTempView(PRICES.name)
-    indicators.createOrReplaceTempView(INDICATORS.name)
-    built = store.table(DAILY_AGGREGATES)
-    (built.read() if built.exists() else daily_aggregates(bars)).createOrReplaceTempView(DAILY_AGGREGATES.name)
-    store.read(DAILY_OHLCV).createOrReplaceTempView(DAILY_OHLCV.name)
+    """Expose the store's tables and all views. `daily_aggregates` is a view until it is first built."""
+    written = store.tables()
+    scans = {spec: store.scan(spec) for spec in {PRICES, INDICATORS, DAILY_OHLCV, *written}}
+    bars, indicators = scans[PRICES], scans[INDICATORS]
+    if not store.table(DAILY_AGGREGATES).exists():
+        scans[DAILY_AGGREGATES] = daily_aggregates(bars)
+    for spec, rows in scans.items():
+        rows.createOrReplaceTempView(spec.name)
     expose_latest_prices(bars)
     expose_latest_indicators(indicators)
     expose_market_summary(bars)

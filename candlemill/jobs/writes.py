@@ -1,45 +1,54 @@
-"""The idempotent ways to change a table. Each reads and rewrites only the dates that the batch touches."""
+"""The idempotent ways to change a table. Each reads and rewrites only the partitions that the batch touches.
+
+A caller that knows those `partitions` saves a pass over the batch by naming them. Tables that are
+sharded and dated alike share their partitions, so one table's answer serves for those derived from it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from candlemill.operators.merge import absent_rows, newest_per_key, upsert
 from candlemill.session import cached
-from candlemill.sources.table import Dates, Table
+from candlemill.sources.table import Partitions, Table
+
 
+def _merge_into(
+    table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], partitions: Partitions | None
+) -> Partitions:
+    """Replace the batch's partitions by what `merge` makes of their stored rows, and return them."""
+    if partitions is None and table.partitions():
+        partitions = table.partitions_of(batch)
+    table.replace(merge(table.read(partitions)), partitions)
+    return table.partitions() if partitions is None else partitions
 
-def insert_absent(table: Table, rows: DataFrame) -> None:
-    """Add the rows whose key is not stored yet; stored rows win. `rows` has one row per key."""
-    if not table.paths():
+
+def insert_absent(table: Table, rows: DataFrame) -> Partitions:
+    """Add the rows whose key is not stored yet, and return the partitions of all `rows`. Each key comes once."""
+    if not table.partitions():
         table.append(rows)
-        return
+        return table.partitions()
     with cached(rows.selectExpr(*table.spec.columns)) as batch:
-        new = absent_rows(table.read(table.dates_of(batch)), batch, table.spec.key)
-        table.append(new)
-
+        partitions = table.partitions_of(batch)
+        table.append(absent_rows(table.read(partitions), batch, table.spec.key))
+    return partitions
 
-def upsert_rows(table: Table, batch: DataFrame, clock: datetime, dates: Dates | None = None) -> None:
-    """Insert or overwrite the batch's keys and keep their audit stamps. `batch` has one row per key.
 
-    A caller that knows the batch's `dates` saves a pass over it by naming them.
-    """
-    dates = table.dates_of(batch) if dates is None else dates
-    table.replace(upsert(table.read(dates), batch, table.spec.key, clock), dates)
+def upsert_rows(table: Table, batch: DataFrame, clock: datetime, partitions: Partitions | None = None) -> None:
+    """Insert or overwrite the batch's keys and keep their audit stamps. `batch` has one row per key."""
+    _merge_into(table, batch, lambda stored: upsert(stored, batch, table.spec.key, clock), partitions)
 
 
-def keep_newest(table: Table, rows: DataFrame, order: str) -> Dates:
-    """Keep for each key the row with the greatest `order`, stored or new, and return the dates touched."""
-    dates = table.dates_of(rows)
-    candidates = table.read(dates).unionByName(rows.selectExpr(*table.spec.columns))
-    table.replace(newest_per_key(candidates, table.spec.key, order), dates)
-    return dates
+def keep_newest(table: Table, rows: DataFrame, order: str, partitions: Partitions | None = None) -> Partitions:
+    """Keep for each key the row with the greatest `order`, stored or new, and return the partitions touched."""
+    batch, key = rows.selectExpr(*table.spec.columns), table.spec.key
+    return _merge_into(table, batch, lambda stored: newest_per_key(stored.unionByName(batch), key, order), partitions)
 
 
-def restate(table: Table, fresh: DataFrame, groups: DataFrame, dates: Dates) -> None:
-    """Put `fresh` in place of all rows of `groups`, which lie in `dates` and may have a `date` column."""
-    stored = table.scan(dates)
-    others = stored.join(groups, groups.columns, "left_anti").selectExpr(*table.spec.columns)
-    table.replace(others.unionByName(fresh.selectExpr(*table.spec.columns)), dates)
+def restate(table: Table, fresh: DataFrame, groups: DataFrame, partitions: Partitions) -> None:
+    """Put `fresh` in place of all rows of `groups`, which lie in `partitions` and may have a `date` column."""
+    others = table.scan(partitions).join(groups, groups.columns, "left_anti").selectExpr(*table.spec.columns)
+    table.replace(others.unionByName(fresh.selectExpr(*table.spec.columns)), partitions)

@@ -52,6 +52,7 @@ _STATE = f"CASE WHEN value IS NULL THEN 'no_data' WHEN {holds('value')} THEN 'fi
 
 
 def active(rules: DataFrame) -> DataFrame:
+    """The rules that are not paused."""
     return rules.where("NOT is_paused")
 
 
@@ -61,6 +62,7 @@ def price_rules(rules: DataFrame) -> DataFrame:
 
 
 def closes(bars: DataFrame) -> DataFrame:
+    """Bars as the series that price rules watch."""
     return bars.selectExpr("symbol", "ts", "c AS value")
 
 
@@ -175,10 +177,12 @@ def transitions(rules: DataFrame, points: DataFrame, keys: Sequence[str] = PRICE
 
 
 def price_transitions(rules: DataFrame, bars: DataFrame) -> DataFrame:
+    """Every firing and resolving of the active rules that watch a close."""
     return transitions(price_rules(active(rules)), closes(bars))
 
 
 def indicator_transitions(rules: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Every firing and resolving of the active rules that watch a stored indicator."""
     return transitions(active(rules), indicators.select(*SERIES_KEY, "ts", "value"), SERIES_KEY)
 
 

@@ -16,6 +16,7 @@ DEFAULT_LIMIT, MAX_LIMIT = 100, 1000
 
 
 def check_range(name: str, value: int, most: int) -> None:
+    """Refuse an argument that is not from 1 to `most`."""
     if not 1 <= value <= most:
         raise ValueError(f"{name} must be from 1 to {most}, not {value}")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from candlemill.functions.numbers import cents
 from candlemill.functions.sql import WHOLE, last_rows, over
 from candlemill.operators.history import CHUNK_ROWS, split_history, with_date
-from candlemill.operators.normalize import rejected_values, storable_values
+from candlemill.operators.normalize import storable_values
 from candlemill.operators.smoothing import ema_decay, memory_rows, with_ema
 from candlemill.schemas import SESSION_KEY
 from candlemill.session import spread
@@ -50,6 +50,7 @@ CHARTED = IndicatorSet(ema_periods=(21,))
 
 
 def is_series(kind: str, period: int) -> str:
+    """Whether a row in the stored format has exactly this type and period."""
     return f"(indicator_type = '{kind}' AND period = {period})"
 
 
@@ -142,11 +143,6 @@ def calculate_indicators(bars: DataFrame, wanted: IndicatorSet = STANDARD, withi
     return storable_values(indicator_values(bars, wanted, within))
 
 
-def oversized_indicators(bars: DataFrame, wanted: IndicatorSet = STANDARD, within: Sequence[str] = ()) -> DataFrame:
-    """The values that `calculate_indicators` leaves out, unrounded and with a `reason`.
-
-    A mean is no larger than its largest close, so only the rare days with such a close are computed.
-    """
-    dated = with_date(bars)
-    suspect_days = dated.where("c > 999999.99 OR c < -999999.99").select(*SESSION_KEY).distinct()
-    return rejected_values(indicator_values(dated.join(suspect_days, list(SESSION_KEY), "left_semi"), wanted, within))
+def days_at_risk_of_overflow(bars: DataFrame) -> DataFrame:
+    """The symbols and dates that can have a value too large to store. A mean is no larger than its largest close."""
+    return with_date(bars.where("c > 999999.99 OR c < -999999.99")).select(*SESSION_KEY).distinct()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import utc_date
-from candlemill.session import checkpoint, shuffle_partitions, spread
+from candlemill.schemas import BAR_KEY
+from candlemill.session import cached, checkpoint, shuffle_partitions, spread
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -27,6 +29,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(computed) if fits_broadcast(computed) else computed
 
 
+@contextmanager
+def cached_lookup(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `broadcast_if_small`, for rows that only the actions inside the block need."""
+    with cached(rows) as kept:
+        yield F.broadcast(kept) if fits_broadcast(kept) else kept
+
+
+def join_by_bar(left: DataFrame, right: DataFrame) -> DataFrame:
+    """A left join on symbol and time of two tables that both grow with the bars.
+
+    Neither is ever broadcast. Spark would go by file size, and sorted bars take a few bytes each.
+    """
+    return left.join(right.hint("merge"), list(BAR_KEY), "left")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with a `ts` to a few `lookup` rows per series, without gathering a series in one task.
 

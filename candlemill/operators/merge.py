@@ -55,5 +55,5 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], clock: datet
 
 
 def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `batch` whose key is not stored yet."""
-    return batch.join(stored, list(key), "left_anti")
+    """The rows of `batch` whose key is not stored yet. Stored keys are never broadcast, however small their files."""
+    return batch.join(stored.hint("merge"), list(key), "left_anti")

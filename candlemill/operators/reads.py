@@ -29,10 +29,12 @@ INDICATOR_RECORD = ("symbol", "ts AS timestamp", "indicator_type", "CAST(value A
 
 
 def quote_records(bars: DataFrame) -> DataFrame:
+    """Stored bars in the shape that readers get."""
     return bars.selectExpr(*QUOTE_RECORD)
 
 
 def indicator_records(indicators: DataFrame) -> DataFrame:
+    """Stored indicator rows in the shape that readers get."""
     return indicators.selectExpr(*INDICATOR_RECORD)
 
 
@@ -47,6 +49,7 @@ def latest_indicators(indicators: DataFrame) -> DataFrame:
 
 
 def distinct_symbols(bars: DataFrame) -> DataFrame:
+    """Every symbol that has a bar."""
     return bars.select("symbol").distinct()
 
 
@@ -59,11 +62,16 @@ def recent_quotes(
     return quote_records(candidates.orderBy(F.desc("ts"), "symbol").limit(limit))
 
 
+def listed_symbols(symbols: str | None) -> list[str]:
+    """The entries of a comma list as people type it, in the stored case."""
+    return [entry.strip().upper() for entry in symbols.split(",")] if symbols else []
+
+
 def latest_quotes(bars: DataFrame, symbols: str | None = None) -> DataFrame:
     """The newest quote for each entry of a comma list, in the list's order; without one, for all symbols."""
-    if not symbols:
+    entries = listed_symbols(symbols)
+    if not entries:
         return quote_records(latest_prices(bars))
-    entries = [entry.strip().upper() for entry in symbols.split(",")]
     listed = bars.sparkSession.range(1).select(F.posexplode(F.lit(entries)).alias("position", "symbol"))
     newest = latest_prices(bars.where(F.col("symbol").isin(entries)))
     return quote_records(newest.join(listed, "symbol").orderBy("position"))

@@ -18,7 +18,13 @@ from candlemill.functions.text import typed_symbol
 from candlemill.functions.times import HOUR, shift
 from candlemill.operators.filters import DEFAULT_HOURS, DEFAULT_LIMIT, MAX_HOURS, MAX_LIMIT, since_earliest
 from candlemill.operators.joins import salted_join
-from candlemill.operators.reads import INDICATOR_RECORD, QUOTE_RECORD, latest_indicators, latest_prices
+from candlemill.operators.reads import (
+    INDICATOR_RECORD,
+    QUOTE_RECORD,
+    available_indicators,
+    latest_indicators,
+    latest_prices,
+)
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import shuffle_partitions
 
@@ -138,3 +144,13 @@ def serve_latest_indicators(requests: DataFrame, indicators: DataFrame) -> DataF
     filters = ["symbol", "indicator_type"]
     asked = requests.where("endpoint = 'indicators/latest'").selectExpr("request_id", _request_scope(filters))
     return _serve_latest(asked, latest_indicators(indicators), filters).selectExpr("request_id", *INDICATOR_RECORD)
+
+
+def serve_catalogue(requests: DataFrame, indicators: DataFrame) -> DataFrame:
+    """For each 'indicators/available' request, every stored type with its periods.
+
+    All requests get the same answer, which is worked out once and has one entry per indicator type.
+    """
+    answer = available_indicators(indicators).selectExpr("collect_list(struct(*))").scalar()
+    asked = requests.where("endpoint = 'indicators/available'").select("request_id", answer.alias("answer"))
+    return asked.selectExpr("request_id", "inline(answer)")

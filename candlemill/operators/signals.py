@@ -10,6 +10,7 @@ from candlemill.functions.sql import exprs, over
 from candlemill.functions.times import MINUTE, shift
 from candlemill.operators.history import asof_join, with_date
 from candlemill.operators.indicators import IndicatorSet, is_series, newest_of_each_series
+from candlemill.operators.joins import join_by_bar
 from candlemill.operators.runs import with_run
 from candlemill.schemas import BAR_KEY, SESSION_KEY
 
@@ -32,7 +33,7 @@ def ema_crossovers(indicators: DataFrame, bars: DataFrame, fast: int = 9, slow:
     apart = paired.where(f"ema_{fast} != ema_{slow}")
     above = f"(ema_{fast} > ema_{slow})"
     crossed = apart.selectExpr("*", f"{above} != lag({above}) {over(SESSION_KEY)} AS crossed").where("crossed")
-    return crossed.join(bars.select(*BAR_KEY, "c"), list(BAR_KEY), "left").selectExpr(
+    return join_by_bar(crossed, bars.select(*BAR_KEY, "c")).selectExpr(
         *BAR_KEY, f"IF({above}, 'up', 'down') AS direction", *pair.series, "c"
     )
 

@@ -53,14 +53,16 @@ def with_decayed_sums(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, t
     this_block = over([*keys, "block"], "position", SO_FAR)
     previous_block = over(keys, "block", _PREVIOUS_BLOCK)
     for length, group in by_length.items():
-        scales, terms, totals = [], [], []
+        scales, terms, running, totals = [], [], [], []
         for name, (value, decay) in group.items():
             scales.append(f"pow({double(decay)}, -(position % {length})) AS scale_{name}")
             terms.append(f"({value}) * scale_{name} AS term_{name}")
+            running.append(f"sum(term_{name}) {this_block} AS running_{name}")
             carried = f"{double(decay**length)} * coalesce(sum(term_{name}) {previous_block}, 0)"
-            totals.append(f"(sum(term_{name}) {this_block} + {carried}) / scale_{name} AS {name}")
+            totals.append(f"(running_{name} + {carried}) / scale_{name} AS {name}")
         scaled = rows.selectExpr("*", f"position div {length} AS block", *scales).selectExpr("*", *terms)
-        rows = scaled.selectExpr(*rows.columns, *totals)
+        # The sums within a block come first, because their sort also serves the sums across blocks.
+        rows = scaled.selectExpr("*", *running).selectExpr(*rows.columns, *totals)
     return rows
 
 

@@ -6,11 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.jobs.alerting import notify
+from candlemill.jobs import alerting
 from candlemill.operators import alert_history, alerts
 from candlemill.plans.clocks import READ_CLOCK
 from candlemill.plans.stores import new_store
-from candlemill.schemas import ALERT_OUTBOX, ALERT_RULES, INDICATORS, PRICES, SERIES_KEY
+from candlemill.schemas import ALERT_OUTBOX, ALERT_RULES, CHECK_OUTBOX, INDICATORS, PRICES, SERIES_KEY
 from candlemill.sources.dataset import read_table
 
 
@@ -32,10 +32,18 @@ def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a message to the outbox whenever a price rule fires or resolves, and show the outbox."""
     store = new_store(spark)
-    notify(store, *_rules_and_bars(spark, data_dir))
+    alerting.notify(store, *_rules_and_bars(spark, data_dir))
     return store.read(ALERT_OUTBOX).drop("receiver")
 
 
+def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the per-minute check of all price and indicator rules a minute ago and now, and show its outbox."""
+    store, (rules, bars) = new_store(spark), _rules_and_bars(spark, data_dir)
+    for clock in (READ_CLOCK - timedelta(minutes=1), READ_CLOCK):
+        alerting.check_rules(store, rules, bars, read_table(spark, data_dir, INDICATORS), clock)
+    return store.read(CHECK_OUTBOX).drop("receiver")
+
+
 def indicator_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When stored indicators crossed their rules' thresholds, and when they came back."""
     rules, indicators = read_table(spark, data_dir, ALERT_RULES), read_table(spark, data_dir, INDICATORS)

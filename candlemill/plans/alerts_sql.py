@@ -29,14 +29,23 @@ def _evaluations(points: str) -> str:
     )"""
 
 
-def _transitions(points: str) -> str:
+def _transitions(points: str, is_evaluated: str = "true") -> str:
     return f"""(
-        SELECT *, if(holds, 'firing', 'resolved') AS status FROM {_evaluations(points)} WHERE NOT is_paused
+        SELECT *, if(holds, 'firing', 'resolved') AS status FROM {_evaluations(points)}
+        WHERE NOT is_paused AND {is_evaluated}
         QUALIFY holds != lag(holds, 1, false) OVER (PARTITION BY rule_id ORDER BY minute)
     )"""
 
 
 PRICE_TRANSITIONS = _transitions(_RULE_CLOSES)
+_CHECKED_TRANSITIONS = _transitions(
+    f"(FROM {_RULE_CLOSES} UNION ALL FROM {_RULE_VALUES})",
+    f"evaluated_at BETWEEN {READ_CLOCK} - INTERVAL 1 MINUTE AND {READ_CLOCK}",
+)
+_MESSAGE = """
+    printf('%s (%s)', title, status) AS subject,
+    printf('[%s] %s — state: %s', symbol, if(summary != '', summary, title), status) AS message
+"""
 
 THRESHOLD_ALERTS = f"""
     SELECT rule_id, symbol, {_STATE}, value, value_ts
@@ -55,10 +64,10 @@ ALERT_TIMELINE = f"""
     LEFT JOIN (SELECT rule_id, evaluated_at, value FROM {_evaluations(_RULE_CLOSES)}) USING (rule_id, evaluated_at)
 """
 
-ALERT_NOTIFICATIONS = f"""
-    SELECT rule_id, evaluated_at, symbol, status, value, printf('%s (%s)', title, status) AS subject,
-           printf('[%s] %s — state: %s', symbol, if(summary != '', summary, title), status) AS message
-    FROM {PRICE_TRANSITIONS}
+ALERT_NOTIFICATIONS = f"SELECT rule_id, evaluated_at, symbol, status, value, {_MESSAGE} FROM {PRICE_TRANSITIONS}"
+
+CHECK_RULES = f"""
+    SELECT rule_id, evaluated_at, symbol, status, value::DOUBLE AS value, {_MESSAGE} FROM {_CHECKED_TRANSITIONS}
 """
 
 INDICATOR_ALERTS = f"""

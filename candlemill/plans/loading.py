@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.sql import exprs
 from candlemill.jobs.ingest import ingest, report_runs
-from candlemill.jobs.loading import load_indicator_updates, load_prices, quarantine_vendor_rows
+from candlemill.jobs.loading import audited_prices, load_indicator_updates, load_prices, quarantine_vendor_rows
 from candlemill.operators import normalize, quality, reports
 from candlemill.operators.indicators import STANDARD, newest_of_each_series
+from candlemill.operators.joins import join_by_bar
 from candlemill.plans.clocks import LOAD_CLOCK
 from candlemill.plans.stores import new_store, store_with_copies
 from candlemill.schemas import (
@@ -18,7 +19,6 @@ from candlemill.schemas import (
     FETCHES,
     INDICATOR_UPDATES,
     INDICATORS,
-    PRICE_CHANGES,
     PRICES,
     RAW_BARS,
     REJECTED_BARS,
@@ -45,8 +45,7 @@ def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the vendor rows into the stored prices, and show every bar with what happened to it."""
     store = store_with_copies(spark, data_dir, PRICES)
     log.info("merged %d valid vendor rows", load_prices(store, read_table(spark, data_dir, RAW_BARS), LOAD_CLOCK))
-    audited = store.read(PRICES).join(store.read(PRICE_CHANGES), list(BAR_KEY), "left")
-    return audited.selectExpr(*PRICES.columns, "coalesce(action, 'untouched') AS action")
+    return audited_prices(store, LOAD_CLOCK)
 
 
 def upsert_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest(store, read_table(spark, data_dir, RAW_BARS), read_table(spark, data_dir, WATCHLIST), LOAD_CLOCK)
     values = store.read(INDICATORS).where(STANDARD.condition)
     beside = values.groupBy(*BAR_KEY).agg(*exprs(*newest_of_each_series(STANDARD)))
-    return store.read(PRICES).join(beside, list(BAR_KEY), "left")
+    return join_by_bar(store.read(PRICES), beside)
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def serve_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.serve_latest_indicators(calls, read_table(spark, data_dir, INDICATORS))
 
 
+def serve_available_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request for the stored indicator types and their periods."""
+    calls = read_table(spark, data_dir, READ_REQUESTS)
+    return requests.serve_catalogue(calls, read_table(spark, data_dir, INDICATORS))
+
+
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every argument out of range for which a read request is refused."""
     return requests.rejected_requests(read_table(spark, data_dir, READ_REQUESTS))

@@ -139,3 +139,8 @@ CHART_DOWNSAMPLE = f"""
 """
 
 EXPORT_QUOTE_RECORDS = f"SELECT symbol, {QUOTE} FROM prices WHERE {WATCHED} AND ts >= {READ_CLOCK} - INTERVAL 168 HOUR"
+
+SERVE_AVAILABLE_INDICATORS = f"""
+    SELECT request_id, catalogue.* FROM read_requests, ({AVAILABLE_INDICATORS}) catalogue
+    WHERE endpoint = 'indicators/available'
+"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill import schemas
+from candlemill.operators.joins import join_by_bar
 from candlemill.plans.clocks import LOAD_CLOCK
 from candlemill.plans.stores import new_store, store_with_copies
 from candlemill.schemas import (
     ALERT_RULES,
-    BAR_KEY,
     INDICATOR_KEY,
     INDICATOR_UPDATES,
     INDICATORS,
@@ -26,56 +27,56 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_with_copies(spark, data_dir, PRICES, INDICATORS)
     vendor_rows, watchlist = stream_table(spark, data_dir, RAW_BARS), read_table(spark, data_dir, WATCHLIST)
     ingest.start_ingest(store, vendor_rows, watchlist, lambda: LOAD_CLOCK).awaitTermination()
-    return store.read(INDICATORS).join(store.read(PRICES), list(BAR_KEY), "left").select(*INDICATOR_KEY, "value", "c")
+    return join_by_bar(store.read(INDICATORS), store.read(PRICES)).select(*INDICATOR_KEY, "value", "c")
 
 
 def stream_ticks_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars from a stream of trades with late and repeated deliveries."""
     store = new_store(spark)
     candles.start_trade_bars(store, stream_table(spark, data_dir, TICKS)).awaitTermination()
-    return store.read(candles.TRADE_BARS)
+    return store.read(schemas.TRADE_BARS)
 
 
 def stream_revised_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute candles from a stream of vendor bars that get repeated and revised."""
     store = new_store(spark)
     candles.start_candles(store, stream_table(spark, data_dir, RAW_BARS)).awaitTermination()
-    return store.read(candles.CANDLES)
+    return store.read(schemas.CANDLES)
 
 
 def stream_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest price and its change, from a stream of bars."""
     store = new_store(spark)
     latest.start_market_summary(store, stream_table(spark, data_dir, PRICES)).awaitTermination()
-    return store.read(latest.LIVE_SUMMARY)
+    return store.read(schemas.LIVE_SUMMARY)
 
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value of every indicator series, from the stored ones and a stream of updates."""
     store, updates = new_store(spark), stream_table(spark, data_dir, INDICATOR_UPDATES)
     latest.start_latest_indicators(store, updates, read_table(spark, data_dir, INDICATORS)).awaitTermination()
-    return store.read(latest.LIVE_INDICATORS).drop("update_id")
+    return store.read(schemas.LIVE_INDICATORS).drop("update_id")
 
 
 def stream_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard alert rule for every symbol of a bar stream, over ten minutes sliding by one."""
     store = new_store(spark)
     alerts.start_alert_windows(store, stream_table(spark, data_dir, PRICES)).awaitTermination()
-    return store.read(alerts.ALERT_WINDOWS)
+    return store.read(schemas.ALERT_WINDOWS)
 
 
 def stream_alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every firing and resolving of the price rules over a stream of bars."""
     store, rules = new_store(spark), read_table(spark, data_dir, ALERT_RULES)
     alerts.start_alert_transitions(store, stream_table(spark, data_dir, PRICES), rules).awaitTermination()
-    return store.read(alerts.TRANSITION_OUTBOX).select("rule_id", "evaluated_at", "status", "value")
+    return store.read(schemas.TRANSITION_OUTBOX).select("rule_id", "evaluated_at", "status", "value")
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than ten minutes in a stream of bars, and when the symbol resumed."""
     store = new_store(spark)
     alerts.start_feed_outages(store, stream_table(spark, data_dir, PRICES)).awaitTermination()
-    return store.read(alerts.FEED_OUTAGES)
+    return store.read(schemas.FEED_OUTAGES)
 
 
 def stream_bars_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +84,4 @@ def stream_bars_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame
     store = new_store(spark)
     bars, indicators = stream_table(spark, data_dir, PRICES), stream_table(spark, data_dir, INDICATORS)
     joins.start_bars_with_indicators(store, bars, indicators).awaitTermination()
-    return store.read(joins.BARS_WITH_INDICATORS)
+    return store.read(schemas.BARS_WITH_INDICATORS)

@@ -45,6 +45,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def is_sharded(self) -> bool:
+        """Whether a store with several shards also splits the table's days by symbol."""
+        return self.dated_by is not None and self.key[0] == "symbol"
+
 
 # The two main tables.
 PRICES = TableSpec("prices", f"{BAR}, {_STAMPS}", BAR_KEY, "ts")
@@ -68,12 +73,7 @@ FETCHES = TableSpec(
     ("fetch_id",),
 )
 INDICATOR_UPDATES = TableSpec("indicator_updates", f"update_id BIGINT, {_RAW_VALUE}", ("update_id",))
-TICKS = TableSpec(
-    "ticks",
-    f"tick_id BIGINT, symbol STRING, ts TIMESTAMP, price {PRICE}, quantity BIGINT",
-    ("tick_id",),
-    "ts",
-)
+TICKS = TableSpec("ticks", f"tick_id BIGINT, symbol STRING, ts TIMESTAMP, price {PRICE}, quantity BIGINT", ("tick_id",))
 LANDED_LINES = TableSpec(
     "landed_lines", "line_id BIGINT, file_name STRING, file_format STRING, line STRING", ("line_id",)
 )
@@ -144,3 +144,77 @@ _MESSAGE = "subject STRING, message STRING, receiver STRING"
 ALERT_OUTBOX = TableSpec("alert_outbox", f"{_CHANGE}, value {PRICE}, {_MESSAGE}", CHANGE_KEY, "evaluated_at")
 CHECK_OUTBOX = TableSpec("check_outbox", f"{_CHANGE}, value DOUBLE, {_MESSAGE}", CHANGE_KEY, "evaluated_at")
 RULE_STATUSES = TableSpec("rule_statuses", "rule_id STRING, status STRING, evaluated_at TIMESTAMP", ("rule_id",))
+
+# What the streams keep current.
+_CLOSE = f"symbol STRING, ts TIMESTAMP, c {PRICE}"
+_SERIES_VALUE = f"indicator_type STRING, period INT, value {INDICATOR_VALUE}"
+TRADE_BARS = TableSpec("trade_bars", BAR, BAR_KEY, "ts")
+CANDLES = TableSpec("candles", f"{BAR}, bars BIGINT", BAR_KEY, "ts")
+BARS_WITH_INDICATORS = TableSpec("bars_with_indicators", f"{_CLOSE}, v BIGINT, {_SERIES_VALUE}", INDICATOR_KEY, "ts")
+LIVE_SUMMARY = TableSpec(
+    "live_summary",
+    f"symbol STRING, latest_price {PRICE}, latest_volume BIGINT, price_change DECIMAL(11,2), "
+    "price_change_percent DOUBLE, last_updated TIMESTAMP",
+    ("symbol",),
+)
+LIVE_INDICATORS = TableSpec(
+    "live_indicators",
+    f"symbol STRING, indicator_type STRING, period INT, ts TIMESTAMP, value {INDICATOR_VALUE}, update_id BIGINT",
+    SERIES_KEY,
+)
+ALERT_WINDOWS = TableSpec(
+    "alert_windows",
+    f"symbol STRING, evaluated_at TIMESTAMP, bars BIGINT, last_close {PRICE}, state STRING",
+    ("symbol", "evaluated_at"),
+    "evaluated_at",
+)
+TRANSITION_OUTBOX = TableSpec(
+    "transition_outbox", f"{_CHANGE}, value {PRICE}, reach INT", ("symbol", *CHANGE_KEY), "evaluated_at"
+)
+FEED_OUTAGES = TableSpec(
+    "feed_outages",
+    "symbol STRING, last_bar_ts TIMESTAMP, resumed_ts TIMESTAMP, silent_seconds BIGINT",
+    ("symbol", "last_bar_ts"),
+    "resumed_ts",
+)
+
+# What the streams remember in order to take in late and revised rows.
+TRADES = TableSpec("trades", TICKS.ddl, (*BAR_KEY, "tick_id"), "ts")
+CANDLE_BARS = TableSpec("candle_bars", f"{BAR}, row_id BIGINT", BAR_KEY, "ts")
+JOIN_BARS = TableSpec("join_bars", f"{_CLOSE}, v BIGINT, updated_at TIMESTAMP", BAR_KEY, "ts")
+JOIN_VALUES = TableSpec(
+    "join_values", f"symbol STRING, ts TIMESTAMP, {_SERIES_VALUE}, updated_at TIMESTAMP", INDICATOR_KEY, "ts"
+)
+SUMMARY_BARS = TableSpec("summary_bars", f"{_CLOSE}, v BIGINT, updated_at TIMESTAMP", BAR_KEY)
+WINDOW_BARS = TableSpec("window_bars", f"{_CLOSE}, updated_at TIMESTAMP", BAR_KEY, "ts")
+FEED_BARS = TableSpec("feed_bars", "symbol STRING, ts TIMESTAMP", BAR_KEY, "ts")
+RULE_POINTS = TableSpec(
+    "rule_points",
+    f"symbol STRING, reach INT, evaluated_at TIMESTAMP, ts TIMESTAMP, value {PRICE}, updated_at TIMESTAMP",
+    ("symbol", "reach", "evaluated_at"),
+    "evaluated_at",
+)
+LAST_SEEN = TableSpec(
+    "last_seen",
+    f"symbol STRING, reach INT, ts TIMESTAMP, value {PRICE}, evaluated_at TIMESTAMP, date DATE",
+    ("symbol", "reach"),
+)
+# For a table whose key is a series followed by its time, the table of each day's last point.
+DAY_ENDS = {
+    spec: TableSpec(f"{spec.name}_day_ends", f"{spec.ddl}, date DATE", (*spec.key[:-1], "date"))
+    for spec in (FEED_BARS, RULE_POINTS)
+}
+
+# Every table of a store, by its role.
+MAIN_TABLES = (PRICES, INDICATORS)
+DERIVED_TABLES = (DAILY_AGGREGATES, DAILY_OHLCV, QUOTE_EXPORT)
+QUARANTINE_TABLES = (REJECTED_BARS, REJECTED_UPDATES, REJECTED_VALUES, REJECTED_LINES, REJECTED_REQUESTS)
+LOADER_RECORDS = (PRICE_CHANGES, INGEST_COUNTS, FETCH_OUTCOMES, LOADED_FETCHES, BAR_VERSIONS)
+ALERT_TABLES = (ALERT_OUTBOX, CHECK_OUTBOX, TRANSITION_OUTBOX, RULE_STATUSES)
+STREAM_RESULTS = (TRADE_BARS, CANDLES, BARS_WITH_INDICATORS, LIVE_SUMMARY, LIVE_INDICATORS, ALERT_WINDOWS, FEED_OUTAGES)
+STREAM_STATE = (
+    *(TRADES, CANDLE_BARS, JOIN_BARS, JOIN_VALUES, SUMMARY_BARS, WINDOW_BARS, FEED_BARS, RULE_POINTS, LAST_SEEN),
+    *DAY_ENDS.values(),
+)
+SIDE_TABLES = QUARANTINE_TABLES + LOADER_RECORDS + ALERT_TABLES + STREAM_RESULTS + STREAM_STATE
+STORED_TABLES = MAIN_TABLES + DERIVED_TABLES + SIDE_TABLES

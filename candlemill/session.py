@@ -55,6 +55,7 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 

@@ -1,17 +1,19 @@
 """Which folders make up a stored table.
 
-    <table>/data/write=<id>/date=<day>/part-*     files, written once by Spark and never changed
-    <table>/current/<number>.txt                  the table's folders; the highest number counts
+    <table>/data/write=<id>/date=<day>/shard=<n>/   files, written once by Spark and never changed
+    <table>/current/<number>.txt                    the table's folders; the highest number counts
 
-Changed dates go to a new folder, and only then is a new list published. So a job that stops half
-way leaves the table as it was, and a running reader, or a task that is retried after the loss of an
-executor, still finds its files. Nothing here deletes or overwrites a file.
+Overwriting partitions in place would lose stored rows if the job stopped between Spark's delete and
+its rename. So changed partitions go to a new folder, and only then is a new list published. A job
+that stops half way leaves the table as it was, and a running reader, or a task that is retried after
+the loss of an executor, still finds its files. Nothing here deletes or overwrites a file.
 """
 
 from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -61,8 +63,13 @@ class FolderList:
         """An unused folder name, which starts with the number of the list that it is meant for."""
         return f"write={self.number + 1}_{uuid.uuid4().hex}"
 
-    def date_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._root.children(f"data/{write}") if name.startswith("date=")]
+    def written_folders(self, write: str, partition_columns: Sequence[str]) -> list[str]:
+        """The innermost folders that Spark has made for a write."""
+        folders = [write]
+        for column in partition_columns:
+            found = ((folder, name) for folder in folders for name in self._root.children(f"data/{folder}"))
+            folders = [f"{folder}/{name}" for folder, name in found if name.startswith(f"{column}=")]
+        return folders
 
     def publish(self, folders: list[str]) -> None:
         """Make `folders` the table. This fails if another writer has published since this list was read."""
@@ -70,7 +77,7 @@ class FolderList:
         self.number += 1
         self.current = folders
 
-    def superseded_paths(self, spare_lists: int = 0) -> list[str]:
+    def superseded_paths(self, partition_columns: Sequence[str], spare_lists: int = 0) -> list[str]:
         """Folders that the table no longer needs, for the storage's own cleanup to take.
 
         A write in progress is never among them. `spare_lists` also spares what that many earlier
@@ -81,7 +88,7 @@ class FolderList:
         found = set()
         for write in self._root.children("data"):
             if int(write.removeprefix("write=").partition("_")[0]) <= self.number:
-                found.update(self.date_folders(write) or [write])
+                found.update(self.written_folders(write, partition_columns) or [write])
         return [f"{self.data}/{folder}" for folder in sorted(found - needed)]
 
     @staticmethod

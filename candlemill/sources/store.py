@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.schemas import TableSpec
-from candlemill.sources.folders import Folder, FolderList
+from candlemill.schemas import STORED_TABLES, TableSpec
+from candlemill.sources.folders import Folder
 from candlemill.sources.table import Table
 
+_SHARDS_FILE = "shards.txt"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -19,24 +22,52 @@ class Store:
     location: str
 
     def exists(self) -> bool:
-        return Folder(self.spark, self.location).exists(".")
+        return self._root().exists(".")
+
+    def shards(self) -> int:
+        """Into how many partitions each day's symbols are split; 1 unless `set_shards` said otherwise."""
+        root = self._root()
+        return int(root.read_text(_SHARDS_FILE)) if root.exists(_SHARDS_FILE) else 1
+
+    def set_shards(self, shards: int) -> None:
+        """Split each day by symbol, so that a late bar rewrites only its own shard of that day.
+
+        Choose it so that a shard of a day has a few gigabytes. It is fixed once the store has a table.
+        """
+        if shards < 1:
+            raise ValueError(f"shards must be at least 1, not {shards}")
+        if shards != self.shards():
+            if self.tables():
+                raise ValueError(f"the store has {self.shards()} shards; import it into a new one to get {shards}")
+            self._root().publish_text(_SHARDS_FILE, str(shards))
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.location}/{spec.name}", spec)
+        return Table(self.spark, f"{self.location}/{spec.name}", spec, self.shards())
+
+    def tables(self) -> list[TableSpec]:
+        """The tables that some job has written to."""
+        names = self._root().children()
+        return [spec for spec in STORED_TABLES if spec.name in names]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows as they stand now; none if it was never written."""
         return self.table(spec).read()
 
-    def scan(self, spec: TableSpec) -> DataFrame:
-        """Like `read`, with the `date` column that lets time filters skip whole days."""
-        return self.table(spec).scan()
+    def scan(self, spec: TableSpec, symbols: Collection[str] = ()) -> DataFrame:
+        """Like `read`, with the `date` column that lets time filters skip whole days.
+
+        A caller that needs only some `symbols` can name them, and shards without any are not opened.
+        """
+        table = self.table(spec)
+        return table.scan(table.partitions_for(symbols) if symbols else None)
 
     def superseded_paths(self, spare_lists: int = 0) -> list[str]:
         """The folders that no table needs any more; see `FolderList.superseded_paths`."""
-        tables = [f"{self.location}/{name}" for name in sorted(Folder(self.spark, self.location).children())]
-        return [path for table in tables for path in FolderList(self.spark, table).superseded_paths(spare_lists)]
+        return [path for spec in self.tables() for path in self.table(spec).superseded_paths(spare_lists)]
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress: beside the tables that reflect that progress."""
         return f"{self.location}/stream_checkpoints/{stream}"
+
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.location)

@@ -1,10 +1,12 @@
-"""A stored table: files partitioned by date, of which a write replaces whole dates at once."""
+"""A stored table: files partitioned by date and by a hash of the symbol. A write replaces whole partitions."""
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +14,26 @@ from candlemill.functions.times import utc_date
 from candlemill.schemas import TableSpec
 from candlemill.sources.folders import FolderList
 
-# `None` stands for the rows without a time, and for all rows of a table that is not partitioned.
-Dates = Collection[date | None]
-
-MAX_FOLDERS_PER_DATE = 24
+MAX_FOLDERS_PER_PARTITION = 24
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}}
 
 
-def _date_of(folder: str) -> date | None:
-    text = folder.partition("/date=")[2]
-    return None if text in ("", _NULL_PARTITION) else date.fromisoformat(text)
+class Partition(NamedTuple):
+    """One shard of one day. `date` is `None` for rows without a time, and in a table that is not dated."""
+
+    date: date | None = None
+    shard: int = 0
+
+
+Partitions = Collection[Partition]
+
+
+def _partition_of(folder: str) -> Partition:
+    values = dict(level.split("=") for level in folder.split("/"))
+    day = values.get("date", _NULL_PARTITION)
+    return Partition(None if day == _NULL_PARTITION else date.fromisoformat(day), int(values.get("shard", 0)))
 
 
 class Table:
@@ -32,9 +42,10 @@ class Table:
     A table takes one writer at a time. A write fails if another writer has published meanwhile.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, shards: int = 1) -> None:
         self.spark = spark
         self.spec = spec
+        self.shards = shards if spec.is_sharded else 1
         self._folders = FolderList(spark, location)
         self._options = _FORMAT_OPTIONS[spec.file_format]
 
@@ -46,68 +57,102 @@ class Table:
         if not self.exists():
             self._folders.publish([])
 
-    def dates(self) -> Dates:
-        """The dates that the table holds."""
-        return {_date_of(folder) for folder in self._folders.current}
+    def partitions(self) -> set[Partition]:
+        """The partitions that the table holds."""
+        return set(map(_partition_of, self._folders.current))
+
+    def partitions_on(self, day: date | None) -> set[Partition]:
+        """All shards of a day."""
+        return {Partition(day, shard) for shard in range(self.shards)}
+
+    def partitions_for(self, symbols: Iterable[str]) -> set[Partition]:
+        """The stored partitions that can hold any of the symbols."""
+        shards = {zlib.crc32(symbol.encode()) % self.shards for symbol in symbols}
+        return {partition for partition in self.partitions() if partition.shard in shards}
 
-    def dates_of(self, rows: DataFrame) -> Dates:
-        """The dates under which the table would keep `rows`."""
-        if not self.spec.dated_by:
-            return {None}
-        return {row.date for row in rows.selectExpr(self._date_column()).distinct().collect()}
+    def partitions_of(self, rows: DataFrame, dated_by: str | None = None) -> set[Partition]:
+        """The partitions under which the table would keep `rows`: at most one per calendar day and shard.
 
-    def paths(self, dates: Dates | None = None) -> list[str]:
-        """The folders that hold the table's rows, for all dates or only the given ones."""
-        wanted = [folder for folder in self._folders.current if dates is None or _date_of(folder) in dates]
+        `dated_by` names the column of `rows` that stands in for the table's own time.
+        """
+        columns = self._partition_columns(dated_by or self.spec.dated_by)
+        if not columns:
+            return {Partition()}
+        return {Partition(*row) for row in rows.selectExpr(*columns.values()).distinct().collect()}
+
+    def paths(self, partitions: Partitions | None = None) -> list[str]:
+        """The folders that hold the table's rows, for all partitions or only the given ones."""
+        folders = self._folders.current
+        wanted = folders if partitions is None else [name for name in folders if _partition_of(name) in partitions]
         return [f"{self._folders.data}/{folder}" for folder in wanted]
 
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """The declared columns, for all dates or only the given ones."""
-        return self.scan(dates).selectExpr(*self.spec.columns)
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The declared columns, for all partitions or only the given ones."""
+        return self.scan(partitions).selectExpr(*self.spec.columns)
 
-    def scan(self, dates: Dates | None = None) -> DataFrame:
+    def scan(self, partitions: Partitions | None = None) -> DataFrame:
         """Like `read`, but keeps the partition column `date`, so that filters on it skip folders."""
         ddl = self.spec.ddl if self.spec.dated_by in (None, "date") else f"{self.spec.ddl}, date DATE"
         reader = self.spark.read.format(self.spec.file_format).schema(ddl)
-        paths = self.paths(dates)
+        paths = self.paths(partitions)
         if not paths:
             # The limit tells the optimiser that there is nothing to join with.
             return reader.load([]).limit(0)
-        return reader.load(paths, basePath=self._folders.data, **self._options).drop("write")
+        return reader.load(paths, basePath=self._folders.data, **self._options).drop("write", "shard")
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows`. A date that many appends have scattered over small files is gathered again."""
+        """Add `rows`. A partition that many appends have scattered over small files is gathered again."""
         written = self._write(rows)
         if written or not self.exists():
             self._folders.publish(self._folders.current + written)
-        folders_by_date = Counter(map(_date_of, self._folders.current))
-        scattered = {day for day, count in folders_by_date.items() if count > MAX_FOLDERS_PER_DATE}
+        folder_counts = Counter(map(_partition_of, self._folders.current))
+        scattered = {partition for partition, count in folder_counts.items() if count > MAX_FOLDERS_PER_PARTITION}
         if scattered:
             self.replace(self.read(scattered), scattered)
 
-    def replace(self, rows: DataFrame, dates: Dates | None = None) -> None:
-        """Put `rows` in place of the whole table, or of the given dates. All change at once."""
-        if dates is None:
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Put `rows` in place of the whole table, or of the given partitions. All change at once."""
+        if partitions is None:
             self._folders.publish(self._write(rows))
-        elif dates:
-            kept = [folder for folder in self._folders.current if _date_of(folder) not in dates]
-            self._folders.publish(kept + self._write(rows))
-
-    def _date_column(self) -> str:
-        return "date" if self.spec.dated_by == "date" else f"{utc_date(self.spec.dated_by)} AS date"
+        elif partitions:
+            written = self._write(rows)
+            strays = [folder for folder in written if _partition_of(folder) not in partitions]
+            if strays:
+                raise ValueError(f"rows for {self.spec.name} lie outside the partitions to replace, as in {strays[0]}")
+            self._folders.publish(self._folders_outside(partitions) + written)
+
+    def drop(self, partitions: Partitions) -> None:
+        """Take whole partitions out of the table, without reading or writing a row."""
+        kept = self._folders_outside(partitions)
+        if kept != self._folders.current:
+            self._folders.publish(kept)
+
+    def superseded_paths(self, spare_lists: int = 0) -> list[str]:
+        return self._folders.superseded_paths(list(self._partition_columns(self.spec.dated_by)), spare_lists)
+
+    def _folders_outside(self, partitions: Partitions) -> list[str]:
+        return [folder for folder in self._folders.current if _partition_of(folder) not in partitions]
+
+    def _partition_columns(self, dated_by: str | None) -> dict[str, str]:
+        columns = {}
+        if self.spec.dated_by:
+            columns["date"] = "date" if dated_by == "date" else f"{utc_date(dated_by)} AS date"
+        if self.shards > 1:
+            columns["shard"] = f"crc32(CAST(coalesce(symbol, '') AS BINARY)) % {self.shards} AS shard"
+        return columns
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to new folders and return them.
 
-        Rebalancing splits a large date over many tasks and keeps a small one in one file. Sorting
-        by the key lets a read of one symbol skip most of each file.
+        Rebalancing splits a large partition over many tasks and keeps a small one in one file.
+        Sorting by the key lets a read of one symbol skip most of each file.
         """
         columns = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items()}
-        partition = {"date": self._date_column()} if self.spec.dated_by else {}
+        partition = self._partition_columns(self.spec.dated_by)
         typed = rows.selectExpr(*(columns | partition).values())
         arranged = typed.hint("rebalance", *partition).sortWithinPartitions(*partition, *self.spec.key)
 
         write = self._folders.new_write()
         target = f"{self._folders.data}/{write}"
         arranged.write.save(target, self.spec.file_format, partitionBy=list(partition), **self._options)
-        return self._folders.date_folders(write) if partition else [write]
+        return self._folders.written_folders(write, list(partition))

@@ -12,39 +12,23 @@ from candlemill.jobs.writes import keep_newest, restate
 from candlemill.operators import alerts
 from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S, STANDARD_THRESHOLD
 from candlemill.operators.history import with_date
+from candlemill.operators.joins import cached_lookup
 from candlemill.operators.quality import OUTAGE_SECONDS, closed_outages, open_outages
-from candlemill.schemas import BAR_KEY, PRICE, SESSION_KEY, TableSpec
-from candlemill.session import cached
+from candlemill.schemas import (
+    ALERT_WINDOWS,
+    BAR_KEY,
+    DAY_ENDS,
+    FEED_BARS,
+    FEED_OUTAGES,
+    RULE_POINTS,
+    SESSION_KEY,
+    TRANSITION_OUTBOX,
+    WINDOW_BARS,
+)
 from candlemill.sources.store import Store
+from candlemill.sources.table import Partition
 from candlemill.streaming.runner import start_stream
-from candlemill.streaming.sequences import absorbed, day_ends_of
-
-WINDOW_BARS = TableSpec("window_bars", f"symbol STRING, ts TIMESTAMP, c {PRICE}, updated_at TIMESTAMP", BAR_KEY, "ts")
-ALERT_WINDOWS = TableSpec(
-    "alert_windows",
-    f"symbol STRING, evaluated_at TIMESTAMP, bars BIGINT, last_close {PRICE}, state STRING",
-    ("symbol", "evaluated_at"),
-    "evaluated_at",
-)
-RULE_POINTS = TableSpec(
-    "rule_points",
-    f"symbol STRING, reach INT, evaluated_at TIMESTAMP, ts TIMESTAMP, value {PRICE}, updated_at TIMESTAMP",
-    ("symbol", "reach", "evaluated_at"),
-    "evaluated_at",
-)
-TRANSITION_OUTBOX = TableSpec(
-    "transition_outbox",
-    f"rule_id STRING, evaluated_at TIMESTAMP, status STRING, value {PRICE}, symbol STRING, reach INT",
-    ("rule_id", "evaluated_at"),
-    "evaluated_at",
-)
-FEED_BARS = TableSpec("feed_bars", "symbol STRING, ts TIMESTAMP", BAR_KEY, "ts")
-FEED_OUTAGES = TableSpec(
-    "feed_outages",
-    "symbol STRING, last_bar_ts TIMESTAMP, resumed_ts TIMESTAMP, silent_seconds BIGINT",
-    ("symbol", "last_bar_ts"),
-    "resumed_ts",
-)
+from candlemill.streaming.sequences import absorbed
 
 
 def start_alert_windows(
@@ -63,12 +47,12 @@ def start_alert_windows(
     def absorb(batch: DataFrame) -> None:
         stored, windows = store.table(WINDOW_BARS), store.table(ALERT_WINDOWS)
         keep_newest(stored, batch, "struct(updated_at, c)")
-        with cached(batch.selectExpr("symbol", seen_on).distinct()) as days:
-            dates = [row.date for row in days.select("date").distinct().collect()]
-            nearby = stored.read({*dates, *(date - timedelta(days=1) for date in dates)})
+        with cached_lookup(batch.selectExpr("symbol", seen_on).distinct()) as days:
+            touched = windows.partitions_of(days, dated_by="date")
+            nearby = stored.read(touched | {Partition(date - timedelta(days=1), shard) for date, shard in touched})
             in_view = nearby.selectExpr("*", seen_on).join(days, list(SESSION_KEY), "left_semi")
             by_day = alerts.sliding_evaluations(in_view.repartition(*SESSION_KEY), threshold, lookback_s, ["date"])
-            restate(windows, by_day.where(f"date = {utc_date('evaluated_at')}"), days, dates)
+            restate(windows, by_day.where(f"date = {utc_date('evaluated_at')}"), days, touched)
 
     return start_stream(store, ALERT_WINDOWS.name, bars, absorb, every)
 
@@ -89,7 +73,7 @@ def start_alert_transitions(
         with absorbed(store, RULE_POINTS, points, "struct(ts, updated_at, value)") as due:
             changes = with_date(alerts.status_changes(rules, due.points, PRICE_SERIES), "evaluated_at")
             fresh = changes.join(due.days, due.days.columns, "left_semi")
-            restate(store.table(TRANSITION_OUTBOX), fresh, due.days, due.dates)
+            restate(store.table(TRANSITION_OUTBOX), fresh, due.days, due.partitions)
 
     return start_stream(store, TRANSITION_OUTBOX.name, bars, absorb, every)
 
@@ -106,10 +90,10 @@ def start_feed_outages(
     def absorb(batch: DataFrame) -> None:
         with absorbed(store, FEED_BARS, batch.select(*BAR_KEY), "ts") as due:
             outages = store.table(FEED_OUTAGES)
-            kept = outages.scan(due.dates).join(due.days, list(SESSION_KEY), "left_anti")
+            kept = outages.scan(due.partitions).join(due.days, list(SESSION_KEY), "left_anti")
             ended = with_date(closed_outages(due.points, seconds), "resumed_ts")
             closed = kept.unionByName(ended.join(due.days, list(SESSION_KEY), "left_semi")).drop("date")
-            still_open = open_outages(store.read(day_ends_of(FEED_BARS)), seconds)
-            outages.replace(closed.unionByName(still_open), [*due.dates, None])
+            still_open = open_outages(store.read(DAY_ENDS[FEED_BARS]), seconds)
+            outages.replace(closed.unionByName(still_open), {*due.partitions, *outages.partitions_on(None)})
 
     return start_stream(store, FEED_OUTAGES.name, bars, absorb, every)

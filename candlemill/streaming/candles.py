@@ -1,48 +1,31 @@
-"""Keep bars current from a stream of trades, and candles from a stream of vendor bars."""
+"""Keep bars current from a stream of trades, and candles from a stream of vendor bars.
 
-from __future__ import annotations
+Both rebuild every partition that a batch touched. That is one aggregate over sorted files, and
+costs less than joining to find the buckets that changed.
+"""
 
-from dataclasses import replace
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.times import DAY, MINUTE, bucket_start
-from candlemill.jobs.writes import insert_absent, keep_newest, restate
+from candlemill.functions.times import DAY, MINUTE
+from candlemill.jobs.writes import insert_absent, keep_newest
 from candlemill.operators.candles import resample, trades_to_bars, valid_trades
 from candlemill.operators.normalize import newest_bars
-from candlemill.schemas import BAR, BAR_KEY, TICKS, TableSpec
+from candlemill.schemas import CANDLE_BARS, CANDLES, TRADE_BARS, TRADES
 from candlemill.session import cached
 from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_stream
 
-TRADES = replace(TICKS, name="trades")
-TRADE_BARS = TableSpec("trade_bars", BAR, BAR_KEY, "ts")
-CANDLE_BARS = TableSpec("candle_bars", f"{BAR}, row_id BIGINT", BAR_KEY, "ts")
-CANDLES = TableSpec("candles", f"{BAR}, bars BIGINT", BAR_KEY, "ts")
-
-
-def _buckets_of(rows: DataFrame, seconds: int) -> DataFrame:
-    return rows.selectExpr("symbol", f"{bucket_start('ts', seconds)} AS ts").distinct()
-
-
-def _in_buckets(rows: DataFrame, buckets: DataFrame, seconds: int) -> DataFrame:
-    placed = rows.withColumn("bucket", F.expr(bucket_start("ts", seconds)))
-    return placed.join(buckets.toDF("symbol", "bucket"), ["symbol", "bucket"], "left_semi")
-
 
 def start_trade_bars(store: Store, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `trade_bars` at one bar per symbol and minute. A trade counts once, however often it comes."""
 
     def absorb(batch: DataFrame) -> None:
-        stored = store.table(TRADES)
-        with cached(valid_trades(batch)) as trades:
-            dates = stored.dates_of(trades)
-            insert_absent(stored, trades)
-            minutes = _buckets_of(trades, MINUTE)
-            bars = trades_to_bars(_in_buckets(stored.read(dates), minutes, MINUTE))
-            restate(store.table(TRADE_BARS), bars, minutes, dates)
+        trades = store.table(TRADES)
+        touched = insert_absent(trades, valid_trades(batch))
+        store.table(TRADE_BARS).replace(trades_to_bars(trades.read(touched)), touched)
 
     return start_stream(store, TRADE_BARS.name, ticks, absorb, every)
 
@@ -57,9 +40,7 @@ def start_candles(
     def absorb(batch: DataFrame) -> None:
         stored = store.table(CANDLE_BARS)
         with cached(newest_bars(batch)) as bars:
-            dates = keep_newest(stored, bars, "row_id")
-            buckets = _buckets_of(bars, seconds)
-            candles = resample(_in_buckets(stored.read(dates), buckets, seconds), seconds)
-            restate(store.table(CANDLES), candles, buckets, dates)
+            touched = keep_newest(stored, bars, "row_id")
+        store.table(CANDLES).replace(resample(stored.read(touched), seconds), touched)
 
     return start_stream(store, CANDLES.name, vendor_rows, absorb, every)

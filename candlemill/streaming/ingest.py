@@ -10,36 +10,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import utc_date
-from candlemill.jobs.loading import quarantine_oversized, quarantine_vendor_rows
+from candlemill.jobs.loading import quarantine_values, quarantine_vendor_rows
 from candlemill.jobs.writes import keep_newest, upsert_rows
 from candlemill.operators.filters import watched
 from candlemill.operators.history import with_date
-from candlemill.operators.indicators import STANDARD, IndicatorSet, calculate_indicators
+from candlemill.operators.indicators import STANDARD, IndicatorSet, session_indicators, stack_indicators
+from candlemill.operators.joins import cached_lookup, join_by_bar
 from candlemill.operators.merge import upsert
-from candlemill.operators.normalize import newest_bars
-from candlemill.schemas import BAR_KEY, BAR_VERSIONS, INDICATOR_KEY, INDICATORS, PRICES, SESSION_KEY
+from candlemill.operators.normalize import newest_bars, storable_values
+from candlemill.schemas import BAR_VERSIONS, INDICATOR_KEY, INDICATORS, PRICES, SESSION_KEY
 from candlemill.session import cached, run_together
 from candlemill.sources.store import Store
-from candlemill.sources.table import Dates
+from candlemill.sources.table import Partitions
 from candlemill.streaming.runner import start_stream
 
 
-def restate_indicators(store: Store, days: DataFrame, dates: Dates, wanted: IndicatorSet, clock: datetime) -> None:
+def restate_indicators(
+    store: Store, days: DataFrame, partitions: Partitions, wanted: IndicatorSet, clock: datetime
+) -> None:
     """Replace the `wanted` series of the given symbols and dates by those of all their stored bars.
 
     A revised bar changes every later average of its day and can make a value undefined, so stored
     values that are not computed again are dropped. Those that are keep their `created_at`.
     """
     indicators = store.table(INDICATORS)
-    bars = store.table(PRICES).scan(dates).join(days, list(SESSION_KEY), "left_semi")
-    merged = upsert(indicators.read(dates), calculate_indicators(bars, wanted), INDICATOR_KEY, clock)
+    bars = store.table(PRICES).scan(partitions).join(days, list(SESSION_KEY), "left_semi")
     is_stale = f"symbol = day_symbol AND {utc_date('ts')} = day AND action = 'untouched' AND {wanted.condition}"
-    current = merged.join(days.toDF("day_symbol", "day"), F.expr(is_stale), "left_anti")
-    run_together(
-        store.spark,
-        lambda: indicators.replace(current, dates),
-        lambda: quarantine_oversized(store, bars, wanted, clock),
-    )
+    with cached(session_indicators(bars, wanted)) as by_bar:
+        values = stack_indicators(by_bar, wanted)
+        merged = upsert(indicators.read(partitions), storable_values(values), INDICATOR_KEY, clock)
+        current = merged.join(days.toDF("day_symbol", "day"), F.expr(is_stale), "left_anti")
+        run_together(
+            store.spark,
+            lambda: indicators.replace(current, partitions),
+            lambda: quarantine_values(store, values, clock),
+        )
 
 
 def absorb_bars(store: Store, bars: DataFrame, wanted: IndicatorSet, clock: datetime) -> None:
@@ -49,16 +54,16 @@ def absorb_bars(store: Store, bars: DataFrame, wanted: IndicatorSet, clock: date
     finds the same bars whether or not that table was written, so the writes need no order.
     """
     versions = store.table(BAR_VERSIONS)
-    dates = versions.dates_of(bars)
-    known = versions.read(dates).withColumnRenamed("row_id", "known_id")
-    current = bars.join(known, list(BAR_KEY), "left").where("row_id >= coalesce(known_id, row_id)")
+    partitions = versions.partitions_of(bars)
+    known = versions.read(partitions).withColumnRenamed("row_id", "known_id")
+    current = join_by_bar(bars, known).where("row_id >= coalesce(known_id, row_id)")
 
     def write_main_tables() -> None:
-        upsert_rows(store.table(PRICES), current, clock, dates)
-        with cached(with_date(current).select(*SESSION_KEY).distinct()) as days:
-            restate_indicators(store, days, dates, wanted, clock)
+        upsert_rows(store.table(PRICES), current, clock, partitions)
+        with cached_lookup(with_date(current).select(*SESSION_KEY).distinct()) as days:
+            restate_indicators(store, days, partitions, wanted, clock)
 
-    run_together(store.spark, write_main_tables, lambda: keep_newest(versions, bars, "row_id"))
+    run_together(store.spark, write_main_tables, lambda: keep_newest(versions, bars, "row_id", partitions))
 
 
 def start_ingest(

@@ -5,21 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.jobs.writes import keep_newest, restate
-from candlemill.operators.history import with_date
-from candlemill.schemas import BAR_KEY, INDICATOR_KEY, INDICATOR_VALUE, PRICE, SESSION_KEY, TableSpec
-from candlemill.session import cached, run_together
+from candlemill.jobs.writes import keep_newest
+from candlemill.operators.joins import join_by_bar
+from candlemill.schemas import BARS_WITH_INDICATORS, JOIN_BARS, JOIN_VALUES
+from candlemill.session import run_together
 from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_stream
 
-_KEY = "symbol STRING, ts TIMESTAMP"
-_BAR_PART = f"c {PRICE}, v BIGINT"
-_VALUE_PART = f"indicator_type STRING, period INT, value {INDICATOR_VALUE}"
-
-JOIN_BARS = TableSpec("join_bars", f"{_KEY}, {_BAR_PART}, updated_at TIMESTAMP", BAR_KEY, "ts")
-JOIN_VALUES = TableSpec("join_values", f"{_KEY}, {_VALUE_PART}, updated_at TIMESTAMP", INDICATOR_KEY, "ts")
-BARS_WITH_INDICATORS = TableSpec("bars_with_indicators", f"{_KEY}, {_BAR_PART}, {_VALUE_PART}", INDICATOR_KEY, "ts")
-
 
 def start_bars_with_indicators(
     store: Store, bars: DataFrame, indicators: DataFrame, every: str | None = None
@@ -35,15 +27,12 @@ def start_bars_with_indicators(
 
     def absorb(batch: DataFrame) -> None:
         left, right = store.table(JOIN_BARS), store.table(JOIN_VALUES)
-        touched = run_together(
+        with_bars, with_values = run_together(
             store.spark,
             lambda: keep_newest(left, batch.where("is_bar"), "struct(updated_at, c, v)"),
             lambda: keep_newest(right, batch.where("NOT is_bar"), "struct(updated_at, value)"),
         )
-        dates = set().union(*touched)
-        with cached(with_date(batch).select(*SESSION_KEY).distinct()) as days:
-            day_bars = left.scan(dates).join(days, list(SESSION_KEY), "left_semi")
-            joined = day_bars.join(right.read(dates), list(BAR_KEY), "left")
-            restate(store.table(BARS_WITH_INDICATORS), joined, days, dates)
+        touched = {*with_bars, *with_values}
+        store.table(BARS_WITH_INDICATORS).replace(join_by_bar(left.read(touched), right.read(touched)), touched)
 
     return start_stream(store, BARS_WITH_INDICATORS.name, both, absorb, every)

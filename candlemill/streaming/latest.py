@@ -10,26 +10,11 @@ from candlemill.operators.merge import newest_per_key
 from candlemill.operators.normalize import rejected_values, storable_values
 from candlemill.operators.reads import latest_indicators
 from candlemill.operators.summary import market_summary, with_cutoff
-from candlemill.schemas import BAR_KEY, INDICATOR_VALUE, INDICATORS, PRICE, REJECTED_UPDATES, SERIES_KEY, TableSpec
+from candlemill.schemas import INDICATORS, LIVE_INDICATORS, LIVE_SUMMARY, REJECTED_UPDATES, SUMMARY_BARS
 from candlemill.session import run_together
 from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_stream
 
-SUMMARY_BARS = TableSpec(
-    "summary_bars", f"symbol STRING, ts TIMESTAMP, c {PRICE}, v BIGINT, updated_at TIMESTAMP", BAR_KEY
-)
-LIVE_SUMMARY = TableSpec(
-    "live_summary",
-    f"symbol STRING, latest_price {PRICE}, latest_volume BIGINT, price_change DECIMAL(11,2), "
-    "price_change_percent DOUBLE, last_updated TIMESTAMP",
-    ("symbol",),
-)
-LIVE_INDICATORS = TableSpec(
-    "live_indicators",
-    f"symbol STRING, indicator_type STRING, period INT, ts TIMESTAMP, value {INDICATOR_VALUE}, update_id BIGINT",
-    SERIES_KEY,
-)
-
 
 def start_market_summary(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `live_summary` equal to the market summary of all bars so far.

@@ -17,17 +17,11 @@ from candlemill.jobs.alerting import DEFAULT_RECEIVER
 from candlemill.jobs.writes import insert_absent, keep_newest
 from candlemill.operators import alerts
 from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S
-from candlemill.schemas import ALERT_OUTBOX, PRICE, TableSpec
+from candlemill.schemas import ALERT_OUTBOX, LAST_SEEN
 from candlemill.session import cached
 from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_stream
 
-LAST_SEEN = TableSpec(
-    "last_seen",
-    f"symbol STRING, reach INT, ts TIMESTAMP, value {PRICE}, evaluated_at TIMESTAMP, date DATE",
-    ("symbol", "reach"),
-)
-
 
 def live_windows(bars: DataFrame, lateness: str, lookback_s: int = STANDARD_LOOKBACK_S) -> DataFrame:
     """A stream with one final row per symbol and minute with data: the `bars` in its lookback, and the last one."""

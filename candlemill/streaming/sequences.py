@@ -9,51 +9,49 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import over
 from candlemill.jobs.writes import keep_newest
 from candlemill.operators.history import with_date
-from candlemill.schemas import TableSpec
+from candlemill.operators.merge import newest_per_key
+from candlemill.schemas import DAY_ENDS, TableSpec
 from candlemill.session import cached, run_together
 from candlemill.sources.store import Store
-from candlemill.sources.table import Dates
+from candlemill.sources.table import Partitions
 
 
 @dataclass(frozen=True)
 class Restatement:
-    """The series' `days` to compute again, their `dates`, and the `points` that this takes."""
+    """The series' `days` to compute again, their `partitions`, and the `points` that this takes."""
 
     days: DataFrame
-    dates: Dates
+    partitions: Partitions
     points: DataFrame
 
 
-def day_ends_of(spec: TableSpec) -> TableSpec:
-    """The table of each day's last point, for a table whose key is a series followed by its time."""
-    return replace(
-        spec, name=f"{spec.name}_day_ends", ddl=f"{spec.ddl}, date DATE", key=(*spec.key[:-1], "date"), dated_by=None
-    )
-
-
 @contextmanager
 def absorbed(store: Store, spec: TableSpec, points: DataFrame, order: str) -> Iterator[Restatement]:
     """Merge `points` into their table and tell what has to be restated. `order` starts with the time."""
-    stored, ends = store.table(spec), store.table(day_ends_of(spec))
+    stored, ends = store.table(spec), store.table(DAY_ENDS[spec])
     series, day = list(spec.key[:-1]), list(ends.spec.key)
-    dated = with_date(points, spec.dated_by)
-    run_together(store.spark, lambda: keep_newest(stored, points, order), lambda: keep_newest(ends, dated, order))
-
-    touched = dated.selectExpr(*day, "true AS is_touched").distinct()
-    marked = ends.read().join(touched, day, "left").selectExpr(
-        "*",
-        f"coalesce(is_touched, lag(is_touched) {over(series, 'date')}, false) AS is_restated",
-        f"lead(is_touched) {over(series, 'date')} AS leads_in",
-    )
-    with cached(marked.where("is_restated OR leads_in")) as needed:
-        restated = needed.where("is_restated")
-        days, dates = restated.selectExpr(*day), stored.dates_of(restated)
-        lead_ins = needed.where("NOT is_restated").selectExpr(*ends.spec.columns)
-        yield Restatement(days, dates, stored.scan(dates).join(days, day, "left_semi").unionByName(lead_ins))
+    dated = with_date(points, spec.dated_by).selectExpr(*ends.spec.columns)
+    with cached(newest_per_key(dated, day, order)) as touched:
+        partitions = stored.partitions_of(touched)
+        run_together(
+            store.spark,
+            lambda: keep_newest(stored, points, order, partitions),
+            lambda: keep_newest(ends, touched, order),
+        )
+        marked = ends.read().join(touched.selectExpr(*day, "true AS is_touched"), day, "left").selectExpr(
+            "*",
+            f"coalesce(is_touched, lag(is_touched) {over(series, 'date')}, false) AS is_restated",
+            f"lead(is_touched) {over(series, 'date')} AS leads_in",
+        )
+        with cached(marked.where("is_restated OR leads_in")) as needed:
+            restated = needed.where("is_restated")
+            days, due = restated.selectExpr(*day), stored.partitions_of(restated)
+            lead_ins = needed.where("NOT is_restated").selectExpr(*ends.spec.columns)
+            yield Restatement(days, due, stored.scan(due).join(days, day, "left_semi").unionByName(lead_ins))

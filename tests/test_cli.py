@@ -2,10 +2,12 @@
 
 import pytest
 
+from candlemill import schemas
+from candlemill.analyses import ANALYSES, inputs_of
 from candlemill.cli import main
 from candlemill.plans.catalogue import named_queries
 from candlemill.schemas import ALERT_OUTBOX, CHECK_OUTBOX, INDICATORS, PRICES
-from candlemill.streaming import alerts, joins, latest
+from tests.comparison import assert_same_rows
 from tests.frames import rows
 
 
@@ -22,7 +24,7 @@ def run(spark, store, awkward_dir, capsys):
 
 
 def test_loading_and_reading(store, run, tmp_path):
-    run("init")
+    run("init --shards 3")
     assert "AAA" in run("load --vendor-rows @raw_bars --watchlist @watchlist --clock 2024-03-16")
     run("load-stream --watchlist @watchlist --folder @raw_b*s")
     assert "valid updates" in run("load-indicators --updates @indicator_updates")
@@ -39,6 +41,7 @@ def test_loading_and_reading(store, run, tmp_path):
     assert run("indicators --indicator-type SMA --limit 3 --hours 168 --clock 2024-03-16").count("|sma") == 3
     assert "|sma" not in run("latest-indicators --indicator-type ema")
     assert store.read(INDICATORS).where("created_at IS NULL").isEmpty()
+    assert "bad_time" in run("sql --statement", "SELECT DISTINCT reason FROM rejected_bars")
 
 
 def test_upkeep_and_publishing(spark, store, run, awkward_dir, tmp_path):
@@ -46,6 +49,8 @@ def test_upkeep_and_publishing(spark, store, run, awkward_dir, tmp_path):
     assert "rows_deleted" in run("upkeep --vendor-rows @raw_bars --clock 2024-03-16T02:00")
     assert "rows_deleted" in run("retention --days 7 --clock 2024-03-16T02:00+00:00")
     assert "date=2024-02-12" in run("superseded --spare-lists 0")
+    run("trim --days 1 --clock 2024-04-01")
+    assert store.read(schemas.REJECTED_BARS).isEmpty()
     run("refresh-daily")
     run("check-rules --rules @alert_rules --clock 2024-03-13T14:30")
     assert set(rows(store.read(CHECK_OUTBOX), "status")) == {("firing",)}
@@ -61,9 +66,9 @@ def test_upkeep_and_publishing(spark, store, run, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     ("line", "kept"),
     [
-        ("stream --table live_indicators --folder @indicator_upd*s", latest.LIVE_INDICATORS),
-        ("stream-alerts --folder @pri*s --rules @alert_rules", alerts.TRANSITION_OUTBOX),
-        ("stream-join --folder @pri*s --indicator-folder @indic*ors", joins.BARS_WITH_INDICATORS),
+        ("stream --table live_indicators --folder @indicator_upd*s", schemas.LIVE_INDICATORS),
+        ("stream-alerts --folder @pri*s --rules @alert_rules", schemas.TRANSITION_OUTBOX),
+        ("stream-join --folder @pri*s --indicator-folder @indic*ors", schemas.BARS_WITH_INDICATORS),
     ],
 )
 def test_streams(store, run, line, kept):
@@ -72,6 +77,31 @@ def test_streams(store, run, line, kept):
     assert store.read(kept).count() > 0
 
 
+def test_a_store_gives_the_same_answers_as_its_data_folder(spark, run, awkward_dir, tmp_path):
+    commands = {
+        "serve_quotes": "answer-requests --requests @read_requests --endpoint quotes",
+        "serve_latest_indicators": "answer-requests --requests @read_requests --endpoint indicators/latest",
+        "rsi_series": "panel --series rsi_14 --clock 2024-03-13T14:30",
+        "macd": "analyze --analysis macd",
+        "threshold_alerts": "analyze --analysis rule-states --rules @alert_rules --clock 2024-03-13T14:30",
+        "tune_ema_span": "analyze --analysis ema-span --split 2024-03-06",
+    }
+    run("import-files --data-dir", awkward_dir)
+    for name, line in commands.items():
+        run(line, "--output", str(tmp_path / name))
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), named_queries()[name](spark, awkward_dir))
+    assert "2024-02" not in run("analyze --analysis quality --start 2024-03-01")
+    with pytest.raises(ValueError, match="needs watchlist"):
+        run("analyze --analysis baskets")
+
+
+def test_every_analysis_is_described_and_can_get_its_inputs(capsys):
+    main(["list-analyses"])
+    assert len(capsys.readouterr().out.splitlines()) == len(ANALYSES)
+    for name in ANALYSES:
+        assert set(inputs_of(name)) <= {"bars", "indicators", "watchlist", "rules", "clock", "split"}
+
+
 def test_named_queries_are_listed_and_run(spark, awkward_dir, capsys):
     main(["list-queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

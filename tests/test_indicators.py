@@ -7,14 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from candlemill.jobs.loading import quarantine_oversized
 from candlemill.operators import studies
-from candlemill.operators.indicators import (
-    IndicatorSet,
-    calculate_indicators,
-    history_indicators,
-    oversized_indicators,
-    session_indicators,
-)
+from candlemill.operators.indicators import IndicatorSet, calculate_indicators, history_indicators, session_indicators
+from candlemill.schemas import REJECTED_VALUES
 from tests.frames import NOON, at, bar, column, money, prices, rows, series, to_pandas
 
 
@@ -86,9 +82,10 @@ def test_indicators_restart_each_day_whatever_the_row_order(spark):
     assert firsts == {("AAA", NOON, 150), ("AAA", at(days=1), 70), ("BBB", NOON, 9)}
 
 
-def test_values_too_large_to_store_are_set_aside(spark):
+def test_values_too_large_to_store_are_set_aside(spark, store):
     bars = prices(spark, series([999_999] * 19 + [1_000_100]) + series(ramp(20), "BBB"))
-    assert rows(oversized_indicators(bars), "ts", "period", "reason") == [(at(19), 9, "value_overflow")]
+    quarantine_oversized(store, bars, IndicatorSet(), NOON)
+    assert rows(store.read(REJECTED_VALUES), "ts", "period", "reason") == [(at(19), 9, "value_overflow")]
     assert calculate_indicators(bars).where("symbol = 'AAA' AND period = 9").count() == 19
 
 

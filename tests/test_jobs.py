@@ -10,12 +10,16 @@ from pyspark import TaskContext
 from candlemill import schemas
 from candlemill.jobs import alerting, daily, loading, publishing
 from candlemill.jobs.ingest import ingest, report_runs
-from candlemill.jobs.retention import apply_retention
+from candlemill.jobs.retention import apply_retention, trim_side_tables
 from candlemill.jobs.setup import bootstrap, import_tables
 from candlemill.jobs.upkeep import run_upkeep
 from candlemill.operators.reports import NO_VALID_ROWS
+from candlemill.plans.clocks import UPKEEP_CLOCK
 from candlemill.schemas import INDICATORS, PRICES
+from candlemill.sources.dataset import read_table
 from candlemill.sources.store import Store
+from candlemill.sources.table import Partition
+from tests.comparison import assert_same_rows
 from tests.frames import (
     NOON,
     at,
@@ -128,14 +132,35 @@ def test_retention_keeps_the_cutoff_and_finishes_after_a_stop(spark, store, stop
     times = [at(days=-3), at(microseconds=-1), NOON, at(days=1)]
     values = indicators(spark, *(("AAA", ts, "ema", 1, 9) for ts in times[:2]))
     import_tables(store, {PRICES: prices(spark, [bar("AAA", ts, 1) for ts in times]), INDICATORS: values})
-    later_files = store.table(PRICES).paths([at(days=1).date()])
+    today, tomorrow = Partition(NOON.date()), Partition(at(days=1).date())
+    later_files = store.table(PRICES).paths([tomorrow])
     with stopped_at(PRICES.name):
         apply_retention(store, at(days=30))
 
     assert rows(apply_retention(store, at(days=30))) == [("prices", 2, 2, NOON), ("indicators", 0, 0, None)]
     assert rows(apply_retention(store, at(days=30)), "rows_deleted") == [(0,), (0,)]
-    assert store.table(PRICES).dates() == {NOON.date(), at(days=1).date()}
-    assert store.table(PRICES).paths([at(days=1).date()]) == later_files
+    assert store.table(PRICES).partitions() == {today, tomorrow}
+    assert store.table(PRICES).paths([tomorrow]) == later_files
+
+
+def test_trimming_drops_old_days_of_side_tables_only(spark, store):
+    loading.load_prices(store, vendor_rows(spark, fetch(1, series([1.0, 2.0, None], step_s=86_400))), EVENING)
+    daily.rebuild_daily_ohlcv(store, store.read(PRICES))
+    tables = (PRICES, schemas.DAILY_OHLCV, schemas.PRICE_CHANGES, schemas.REJECTED_BARS)
+    trim_side_tables(store, at(days=30, hours=11))
+    assert [store.read(spec).count() for spec in tables] == [2, 2, 2, 1]
+    trim_side_tables(store, at(days=30, hours=12))
+    assert [store.read(spec).count() for spec in tables] == [2, 2, 1, 0]
+
+
+def test_shards_change_no_result(spark, store, awkward_dir, tmp_path):
+    sharded = Store(spark, str(tmp_path / "sharded"))
+    sharded.set_shards(3)
+    for target in (store, sharded):
+        import_tables(target, {spec: read_table(spark, awkward_dir, spec) for spec in (PRICES, INDICATORS)})
+        run_upkeep(target, read_table(spark, awkward_dir, schemas.RAW_BARS), UPKEEP_CLOCK)
+    for spec in (PRICES, INDICATORS, schemas.REJECTED_VALUES):
+        assert_same_rows(sharded.read(spec), store.read(spec))
 
 
 def test_retention_refuses_to_keep_nothing(store):
@@ -199,15 +224,15 @@ def test_the_outbox_gets_each_message_once(spark, store):
 
 def test_checking_every_minute_reports_each_change_once(spark, store, stopped_at):
     bars = prices(spark, series([250, 270, 275]) + [bar("AAA", at(60), 240)])
-    import_tables(store, {PRICES: bars, INDICATORS: indicators(spark, ("AAA", NOON, "rsi", 70.0001, 14))})
+    values = indicators(spark, ("AAA", NOON, "rsi", 70.0001, 14))
     on_price, on_rsi = {}, {"indicator_type": "rsi", "period": 14, "threshold": 70.0}
 
-    alerting.check_rules(store, rules(spark, on_price), NOON)
+    alerting.check_rules(store, rules(spark, on_price), bars, values, NOON)
     with stopped_at(schemas.RULE_STATUSES.name):
-        alerting.check_rules(store, rules(spark, on_price), at(1))
-    alerting.check_rules(store, rules(spark, on_price), at(1))
+        alerting.check_rules(store, rules(spark, on_price), bars, values, at(1))
+    alerting.check_rules(store, rules(spark, on_price), bars, values, at(1))
     for minute in (2, 30, 60, 2):
-        alerting.check_rules(store, rules(spark, on_price, on_rsi), at(minute))
+        alerting.check_rules(store, rules(spark, on_price, on_rsi), bars, values, at(minute))
 
     assert sorted(rows(store.read(schemas.CHECK_OUTBOX), "rule_id", "evaluated_at", "status", "value")) == [
         ("r0", at(1), "firing", 270),

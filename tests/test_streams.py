@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill import schemas
+from candlemill.jobs.retention import trim_side_tables
 from candlemill.jobs.setup import import_tables
 from candlemill.operators.alerts import alert_messages, price_transitions, sliding_evaluations
 from candlemill.plans import streams, streams_sql
@@ -53,10 +55,12 @@ def deliveries(source: Path, seed: int) -> list:
     return [table.take(chosen) for chosen in picks]
 
 
+@pytest.mark.parametrize("shards", [1, 2])
 @pytest.mark.parametrize("name", STREAMS)
 def test_any_arrival_with_restarts_gives_the_batch_result(
-    spark, store, awkward_dir, tmp_path, monkeypatch, stopped_at, name
+    spark, store, awkward_dir, tmp_path, monkeypatch, stopped_at, name, shards
 ):
+    store.set_shards(shards)
     streamed, fragile = STREAMS[name]
     landing = tmp_path / "landing"
     shutil.copytree(awkward_dir, landing, ignore=shutil.ignore_patterns(*(f"{spec.name}.parquet" for spec in streamed)))
@@ -110,16 +114,28 @@ def test_a_revision_restates_its_day_and_keeps_created_at(spark, store, land):
 def test_a_late_bar_withdraws_a_transition_of_a_later_day(spark, store, land):
     def load(*bars):
         alerts.start_alert_transitions(store, land(PRICES, bars), rules(spark, {})).awaitTermination()
-        return sorted(rows(store.read(alerts.TRANSITION_OUTBOX), "evaluated_at", "status"))
+        return sorted(rows(store.read(schemas.TRANSITION_OUTBOX), "evaluated_at", "status"))
 
     assert load(bar("AAA", NOON, 250), bar("AAA", at(days=9), 270)) == [(at(days=9), "firing")]
     assert load(bar("AAA", at(days=4), 280)) == [(at(days=4), "firing")]
 
 
+def test_a_rule_keeps_its_state_when_old_days_are_trimmed(spark, store, land):
+    def load(*bars):
+        alerts.start_alert_transitions(store, land(PRICES, bars), rules(spark, {})).awaitTermination()
+        return sorted(rows(store.read(schemas.TRANSITION_OUTBOX), "evaluated_at", "status"))
+
+    assert load(bar("AAA", NOON, 250), bar("AAA", at(days=1), 270)) == [(at(days=1), "firing")]
+    trim_side_tables(store, at(days=40))
+    assert store.read(schemas.RULE_POINTS).isEmpty()
+    assert store.read(schemas.DAY_ENDS[schemas.RULE_POINTS]).count() == 1
+    assert load(bar("AAA", at(days=40), 280), bar("AAA", at(days=41), 240)) == [(at(days=41), "resolved")]
+
+
 def test_outages_open_close_split_and_vanish(store, land):
     def load(*bars):
         alerts.start_feed_outages(store, land(PRICES, bars)).awaitTermination()
-        return sorted(rows(store.read(alerts.FEED_OUTAGES).where("symbol = 'AAA'").drop("symbol")))
+        return sorted(rows(store.read(schemas.FEED_OUTAGES).where("symbol = 'AAA'").drop("symbol")))
 
     assert load(bar("AAA", NOON, 1), bar("BBB", at(15), 1)) == [(NOON, None, 900)]
     assert load(bar("AAA", at(30), 1)) == [(NOON, at(30), 1800)]
@@ -134,7 +150,7 @@ def test_a_running_stream_takes_files_as_they_land(store, land):
         for bars in ([], [bar("AAA", at(2), 15, updated_at=at(3))], [bar("BBB", at(9), 1)]):
             land(PRICES, bars)
             stream.processAllAvailable()
-            changes += rows(store.read(latest.LIVE_SUMMARY).where("symbol = 'AAA'"), "price_change")
+            changes += rows(store.read(schemas.LIVE_SUMMARY).where("symbol = 'AAA'"), "price_change")
     finally:
         stream.stop()
     assert changes == [(2,), (5,), (0,)]
@@ -145,7 +161,7 @@ def test_live_alerts_on_an_ordered_feed_equal_the_batch(spark, store, awkward_di
     feed = bars.orderBy("ts").toArrow().to_pylist()
     for part in (feed[:2000], feed[2000:]):
         stream = land(PRICES, part)
-        with stopped_at(live.LAST_SEEN.name):
+        with stopped_at(schemas.LAST_SEEN.name):
             live.start_live_notifications(store, stream, watching, "90 seconds", "desk").awaitTermination()
         live.start_live_notifications(store, stream, watching, "90 seconds", "desk").awaitTermination()
 

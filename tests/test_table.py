@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from candlemill.jobs.writes import upsert_rows
 from candlemill.schemas import LOADED_FETCHES, PRICES
 from candlemill.sources import table as table_module
+from candlemill.sources.table import Partition
 from tests.comparison import assert_same_rows
 from tests.frames import NOON, at, bar, column, frame, prices, series
 
-TODAY, TOMORROW = NOON.date(), at(days=1).date()
+TODAY, TOMORROW = Partition(NOON.date()), Partition(at(days=1).date())
 
 
 @pytest.fixture
@@ -44,7 +46,35 @@ def test_replacing_a_date_leaves_the_files_of_others_alone(spark, store, table):
 
 def test_a_date_replaced_by_nothing_leaves_the_table(spark, store, table):
     table.replace(prices(spark, []), [TODAY])
-    assert store.table(PRICES).dates() == {TOMORROW}
+    assert store.table(PRICES).partitions() == {TOMORROW}
+
+
+def test_rows_outside_the_replaced_partitions_are_refused(spark, store, table):
+    with pytest.raises(ValueError, match="outside"):
+        table.replace(prices(spark, series([9])), [TOMORROW])
+    assert column(store.read(PRICES), "c") == [1, 2]
+
+
+def test_a_late_bar_rewrites_only_its_own_shard(spark, store):
+    symbols = [f"S{number}" for number in range(20)] + ["", "ÄÖ"]
+    store.set_shards(4)
+    store.table(PRICES).append(prices(spark, [bar(symbol, NOON, 1) for symbol in symbols]))
+    before = set(store.table(PRICES).paths())
+    upsert_rows(store.table(PRICES), prices(spark, [bar("ÄÖ", NOON, 2)]), at(1))
+
+    assert len(before) == 4
+    assert len(before - set(store.table(PRICES).paths())) == len(store.superseded_paths()) == 1
+    assert column(store.read(PRICES), "c", "symbol") == [1] * 21 + [2]
+    for symbol in ("S7", "", "ÄÖ"):
+        own_shard = store.scan(PRICES, [symbol])
+        assert len(own_shard.inputFiles()) == 1
+        assert symbol in column(own_shard, "symbol")
+
+
+def test_shards_are_fixed_once_the_store_has_a_table(store, table):
+    store.set_shards(1)
+    with pytest.raises(ValueError, match="has 1 shards"):
+        store.set_shards(2)
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
@@ -68,7 +98,7 @@ def test_the_slower_of_two_writers_is_refused(spark, store, table):
 
 
 def test_many_appends_are_gathered_and_the_newest_list_is_found(spark, store, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_DATE", 3)
+    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PARTITION", 3)
     for number in range(9):
         store.table(LOADED_FETCHES).append(frame(spark, LOADED_FETCHES, [(number, 1, NOON)]))
         assert len(store.table(LOADED_FETCHES).paths()) <= 3
