@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -21,13 +21,16 @@ from candlemill.jobs.upkeep import run_upkeep
 from candlemill.jobs.views import expose_store
 from candlemill.operators import charts, reads
 from candlemill.operators.filters import DEFAULT_HOURS, DEFAULT_LIMIT, MAX_LIMIT
+from candlemill.operators.history import days_of
 from candlemill.operators.indicators import IndicatorSet
+from candlemill.operators.normalize import normalize_bars
 from candlemill.plans.catalogue import named_queries
 from candlemill.schemas import ALERT_RULES, FETCHES, INDICATOR_UPDATES, INDICATORS, PRICES, RAW_BARS, TICKS, WATCHLIST
-from candlemill.session import build_session
+from candlemill.session import build_session, cached
 from candlemill.sources.database import Database
 from candlemill.sources.dataset import read_files, read_table, stream_files
 from candlemill.sources.store import Store
+from candlemill.sources.table import FORMAT_OPTIONS
 from candlemill.sources.vendor_files import READERS
 from candlemill.streaming import alerts, candles, joins, latest, live
 from candlemill.streaming.ingest import start_ingest
@@ -57,6 +60,7 @@ OPTIONS = {
     "clock": {"type": datetime.fromisoformat, "required": False, "help": "ISO time of the run (default: now)"},
     "start": {"type": datetime.fromisoformat, "help": "ISO time of the first bar to use (default: the oldest)"},
     "end": {"type": datetime.fromisoformat, "help": "ISO time of the last bar to use (default: the newest)"},
+    **{name: {"type": date.fromisoformat, "help": "UTC date (default: open)"} for name in ("first_day", "last_day")},
     "split": {"type": datetime.fromisoformat, "help": "ISO time at which a forecast's training period ends"},
     "shards": {"type": int, "help": "split each day of a new store by symbol, into shards of a few gigabytes"},
     "endpoint": {"choices": list(publishing.ENDPOINTS)},
@@ -144,6 +148,12 @@ def stream_join(store: Store, folder: str, indicator_folder: str, every: str | N
     joins.start_bars_with_indicators(store, bars, values, every).awaitTermination()
 
 
+@command
+def load_prices(store: Store, vendor_rows: DataFrame, clock: datetime) -> str:
+    """Upsert the vendor rows of all symbols into prices, and record what happened to each bar."""
+    return f"{loading.load_prices(store, vendor_rows, clock)} valid rows"
+
+
 @command
 def load_text(store: Store, folder: str, file_format: str, clock: datetime) -> str:
     """Upsert the bars of a folder of vendor CSV or JSON files into prices."""
@@ -158,11 +168,17 @@ def load_indicators(store: Store, updates: DataFrame, clock: datetime) -> str:
 
 @command
 def backfill(
-    store: Store, clock: datetime, ema: Sequence[int] = (), rsi: Sequence[int] = (), sma: Sequence[int] = ()
+    store: Store,
+    clock: datetime,
+    ema: Sequence[int] = (),
+    rsi: Sequence[int] = (),
+    sma: Sequence[int] = (),
+    first_day: date = date.min,
+    last_day: date = date.max,
 ) -> None:
-    """Compute indicators of the given periods over all stored bars, and upsert them."""
-    wanted = IndicatorSet(tuple(ema), tuple(rsi), tuple(sma))
-    loading.backfill_indicators(store, store.read(PRICES), wanted, clock)
+    """Compute indicators of the given periods from the stored bars, and upsert them."""
+    bars = store.scan(PRICES).where(f"date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    loading.backfill_indicators(store, bars, IndicatorSet(tuple(ema), tuple(rsi), tuple(sma)), clock)
 
 
 @command
@@ -202,6 +218,13 @@ def refresh_daily(store: Store) -> None:
     daily.rebuild_daily_aggregates(store, store.read(PRICES))
 
 
+@command
+def refresh_days(store: Store, vendor_rows: DataFrame) -> None:
+    """After vendor rows were loaded, update only their days of the daily summary."""
+    with cached(days_of(normalize_bars(vendor_rows))) as days:
+        daily.refresh_days(store, days)
+
+
 @command
 def check_rules(store: Store, rules: DataFrame, clock: datetime, receiver: str = alerting.DEFAULT_RECEIVER) -> None:
     """Evaluate all rules now, and write a message for each that has just fired or resolved."""
@@ -330,7 +353,8 @@ def build_parser() -> argparse.ArgumentParser:
                 need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
                 options.add_argument(f"--{name.replace('_', '-')}", **(need | OPTIONS.get(name, {})))
         if signature.return_annotation is DataFrame:
-            options.add_argument("--output", help=f"new Parquet folder for the result (default: show {MAX_LIMIT} rows)")
+            options.add_argument("--output", help=f"new folder for the result (default: show {MAX_LIMIT} rows)")
+            options.add_argument("--output-format", choices=list(FORMAT_OPTIONS), default="parquet")
     return parser
 
 
@@ -364,7 +388,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     result = job(**arguments)
     if given.get("output"):
-        result.write.parquet(given["output"])
+        result.write.save(given["output"], given["output_format"], **FORMAT_OPTIONS[given["output_format"]])
     elif isinstance(result, DataFrame):
         result.show(MAX_LIMIT, truncate=False)
     elif result:

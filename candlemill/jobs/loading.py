@@ -119,10 +119,13 @@ def load_indicator_updates(store: Store, updates: DataFrame, clock: datetime) ->
 
 
 def backfill_indicators(store: Store, bars: DataFrame, wanted: IndicatorSet, clock: datetime) -> None:
-    """Compute the `wanted` series for whole days of `bars` and upsert them. Other series stay as they are."""
+    """Compute the `wanted` series for whole days of `bars` and upsert them. Other series bypass the merge."""
     indicators = store.table(INDICATORS)
-    run_together(
-        store.spark,
-        lambda: upsert_rows(indicators, calculate_indicators(bars, wanted), clock, indicators.partitions_of(bars)),
-        lambda: quarantine_oversized(store, bars, wanted, clock),
-    )
+
+    def merge_series() -> None:
+        partitions = indicators.partitions_of(bars)
+        stored = indicators.read(partitions)
+        merged = upsert(stored.where(wanted.condition), calculate_indicators(bars, wanted), INDICATOR_KEY, clock)
+        indicators.replace(merged.drop("action").unionByName(stored.where(f"NOT {wanted.condition}")), partitions)
+
+    run_together(store.spark, merge_series, lambda: quarantine_oversized(store, bars, wanted, clock))

@@ -9,8 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from candlemill.functions.times import as_utc, instant
+from candlemill.jobs.writes import retry_on_conflict
 from candlemill.operators.merge import newest_per_key
-from candlemill.schemas import DAY_ENDS, MAIN_TABLES, SIDE_TABLES
+from candlemill.schemas import DAY_ENDS, MAIN_TABLES, SIDE_TABLES, TableSpec
 from candlemill.session import run_together
 from candlemill.sources.store import Store
 from candlemill.sources.table import Partition, Table
@@ -48,24 +49,28 @@ def expire(table: Table, cutoff: datetime) -> int:
 def apply_retention(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Drop what is more than `days` old from both main tables, and report what went and what is left."""
     cutoff = _cutoff(clock, days)
-    tables = [store.table(spec) for spec in MAIN_TABLES]
-    deleted = run_together(store.spark, *(partial(expire, table, cutoff) for table in tables))
-    reports = [
-        table.read().selectExpr(
-            f"'{table.spec.name}' AS table_name",
-            f"{rows}L AS rows_deleted",
+
+    def clean(spec: TableSpec) -> DataFrame:
+        deleted = retry_on_conflict(lambda: expire(store.table(spec), cutoff))
+        return store.read(spec).selectExpr(
+            f"'{spec.name}' AS table_name",
+            f"{deleted}L AS rows_deleted",
             "count(*) AS rows_kept",
             "min(ts) AS oldest_kept",
         )
-        for table, rows in zip(tables, deleted)
-    ]
-    return reduce(DataFrame.unionByName, reports)
+
+    return reduce(DataFrame.unionByName, run_together(store.spark, *(partial(clean, spec) for spec in MAIN_TABLES)))
 
 
-def _trim_day_ends(ends: Table, first_day: date) -> None:
-    """Of the days before `first_day`, keep each series' last: it carries a rule's state or an open outage."""
-    slots = ends.read().selectExpr("*", f"IF(date < DATE '{first_day}', NULL, date) AS slot")
-    ends.replace(newest_per_key(slots, [*ends.spec.key[:-1], "slot"], "date"))
+def _trim(store: Store, spec: TableSpec, first_day: date) -> None:
+    table = store.table(spec)
+    if spec in DAY_ENDS.values():
+        # Each series keeps its last expired day, which carries a rule's state or an open outage.
+        slots = table.read().selectExpr("*", f"IF(date < DATE '{first_day}', NULL, date) AS slot")
+        table.replace(newest_per_key(slots, [*spec.key[:-1], "slot"], "date"))
+    elif expired := _partitions_before(table, first_day):
+        table.drop(expired)
+        log.info("dropped %d expired partitions from %s", len(expired), spec.name)
 
 
 def trim_side_tables(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> None:
@@ -74,9 +79,6 @@ def trim_side_tables(store: Store, clock: datetime, days: int = RETENTION_DAYS)
     A stream can no longer revise a day that is gone, so `days` must exceed the greatest lateness.
     """
     first_day = _cutoff(clock, days).date()
-    for table in (store.table(spec) for spec in store.tables() if spec in SIDE_TABLES):
-        if table.spec in DAY_ENDS.values():
-            _trim_day_ends(table, first_day)
-        elif expired := _partitions_before(table, first_day):
-            table.drop(expired)
-            log.info("dropped %d expired partitions from %s", len(expired), table.spec.name)
+    for spec in store.tables():
+        if spec in SIDE_TABLES:
+            retry_on_conflict(partial(_trim, store, spec, first_day))

@@ -13,7 +13,7 @@ from candlemill.jobs.writes import insert_absent
 from candlemill.operators.merge import stamped
 from candlemill.operators.normalize import newest_bars
 from candlemill.operators.reports import control_totals
-from candlemill.schemas import INDICATORS, PRICES, TableSpec
+from candlemill.schemas import INDICATORS, MAIN_TABLES, PRICES, TableSpec
 from candlemill.session import run_together
 from candlemill.sources.database import Database, read_database_table
 from candlemill.sources.store import Store
@@ -26,7 +26,11 @@ def import_tables(store: Store, sources: Mapping[TableSpec, DataFrame]) -> None:
 
 def import_database(store: Store, database: Database) -> DataFrame:
     """Copy `prices` and `indicators` out of a SQL database, and return the control totals of the stored tables."""
-    import_tables(store, {spec: read_database_table(store.spark, database, spec) for spec in (PRICES, INDICATORS)})
+
+    def copy(spec: TableSpec) -> None:
+        insert_absent(store.table(spec), read_database_table(store.spark, database, spec))
+
+    run_together(store.spark, *(partial(copy, spec) for spec in MAIN_TABLES))
     return control_totals(store.read(PRICES), store.read(INDICATORS))
 
 
@@ -35,7 +39,7 @@ def bootstrap(store: Store, clock: datetime, vendor_rows: DataFrame | None = Non
 
     A starting bar never overwrites a stored one, so among several for one key the first wins.
     """
-    for spec in (PRICES, INDICATORS):
+    for spec in MAIN_TABLES:
         store.table(spec).create()
     if vendor_rows is not None:
         first_versions = newest_bars(vendor_rows, order="~row_id")

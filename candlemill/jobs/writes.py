@@ -6,15 +6,34 @@ sharded and dated alike share their partitions, so one table's answer serves for
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from candlemill.operators.merge import absent_rows, newest_per_key, upsert
 from candlemill.session import cached
+from candlemill.sources.folders import WriteConflict
 from candlemill.sources.table import Partitions, Table
 
+CONFLICT_RETRIES = 3
+
+Result = TypeVar("Result")
+
+log = logging.getLogger(__name__)
+
+
+def retry_on_conflict(job: Callable[[], Result]) -> Result:
+    """Run an idempotent job, and again if another writer got to a table first. The job must open its tables itself."""
+    for _ in range(CONFLICT_RETRIES):
+        try:
+            return job()
+        except WriteConflict as conflict:
+            log.warning("starting over, because %s", conflict)
+    return job()
+
 
 def _merge_into(
     table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], partitions: Partitions | None

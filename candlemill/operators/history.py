@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.sql import EARLIER, SO_FAR, WHOLE, exprs, over
 from candlemill.functions.times import bucket_start, shift, utc_date
+from candlemill.schemas import SESSION_KEY
 from candlemill.session import spread
 
 CHUNK_ROWS = 32_768
@@ -27,6 +28,11 @@ def with_date(rows: DataFrame, time: str = "ts") -> DataFrame:
     return rows.withColumn("date", F.expr(utc_date(time)))
 
 
+def days_of(rows: DataFrame) -> DataFrame:
+    """Each `symbol` and UTC `date` that has a row."""
+    return with_date(rows).select(*SESSION_KEY).distinct()
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.numbers import cents
 from candlemill.functions.sql import WHOLE, last_rows, over
-from candlemill.operators.history import CHUNK_ROWS, split_history, with_date
+from candlemill.operators.history import CHUNK_ROWS, days_of, split_history, with_date
 from candlemill.operators.normalize import storable_values
 from candlemill.operators.smoothing import ema_decay, memory_rows, with_ema
 from candlemill.schemas import SESSION_KEY
@@ -145,4 +145,4 @@ def calculate_indicators(bars: DataFrame, wanted: IndicatorSet = STANDARD, withi
 
 def days_at_risk_of_overflow(bars: DataFrame) -> DataFrame:
     """The symbols and dates that can have a value too large to store. A mean is no larger than its largest close."""
-    return with_date(bars.where("c > 999999.99 OR c < -999999.99")).select(*SESSION_KEY).distinct()
+    return days_of(bars.where("c > 999999.99 OR c < -999999.99"))

@@ -17,7 +17,7 @@ from candlemill.functions.sql import over
 from candlemill.functions.text import typed_symbol
 from candlemill.functions.times import HOUR, shift
 from candlemill.operators.filters import DEFAULT_HOURS, DEFAULT_LIMIT, MAX_HOURS, MAX_LIMIT, since_earliest
-from candlemill.operators.joins import salted_join
+from candlemill.operators.joins import fan_out_join, salted_join
 from candlemill.operators.reads import (
     INDICATOR_RECORD,
     QUOTE_RECORD,
@@ -149,8 +149,11 @@ def serve_latest_indicators(requests: DataFrame, indicators: DataFrame) -> DataF
 def serve_catalogue(requests: DataFrame, indicators: DataFrame) -> DataFrame:
     """For each 'indicators/available' request, every stored type with its periods.
 
-    All requests get the same answer, which is worked out once and has one entry per indicator type.
+    All requests get the same answer. It is worked out once and copied to each task's share of them.
     """
-    answer = available_indicators(indicators).selectExpr("collect_list(struct(*))").scalar()
-    asked = requests.where("endpoint = 'indicators/available'").select("request_id", answer.alias("answer"))
-    return asked.selectExpr("request_id", "inline(answer)")
+    shards = shuffle_partitions(requests)
+    asked = requests.where("endpoint = 'indicators/available'").selectExpr(
+        "request_id", f"pmod(hash(request_id), {shards}) AS shard"
+    )
+    copies = available_indicators(indicators).selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
+    return fan_out_join(asked, copies, ["shard"]).drop("shard")

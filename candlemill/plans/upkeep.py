@@ -10,7 +10,7 @@ from candlemill.jobs.retention import apply_retention
 from candlemill.jobs.setup import bootstrap, import_tables
 from candlemill.jobs.upkeep import run_upkeep
 from candlemill.jobs.writes import upsert_rows
-from candlemill.operators.history import with_date
+from candlemill.operators.history import days_of
 from candlemill.operators.indicators import IndicatorSet
 from candlemill.operators.normalize import newest_bars
 from candlemill.operators.reports import store_totals
@@ -66,7 +66,7 @@ def incremental_daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: rebuild_daily_ohlcv(store, prices),
     )
     upsert_rows(store.table(PRICES), bars, LOAD_CLOCK)
-    days = with_date(bars).select(*SESSION_KEY).distinct()
+    days = days_of(bars)
     refresh_days(store, days)
     marked = store.read(DAILY_OHLCV).join(days.selectExpr("*", "true AS refreshed"), list(SESSION_KEY), "left")
     return marked.fillna({"refreshed": False})

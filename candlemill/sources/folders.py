@@ -19,6 +19,10 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+class WriteConflict(FileExistsError):
+    """Another writer has changed the table since it was read. Nothing of this write has taken effect."""
+
+
 class Folder:
     """A folder on any file system that Spark can reach."""
 
@@ -47,7 +51,7 @@ class Folder:
         with closing(self._system.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
         if self.exists(name) or not self._system.rename(draft, self._path(name)):
-            raise FileExistsError(f"another writer has published {self.location}/{name}")
+            raise WriteConflict(f"another writer has published {self.location}/{name}")
 
 
 class FolderList:

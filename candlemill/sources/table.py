@@ -16,8 +16,11 @@ from candlemill.sources.folders import FolderList
 
 MAX_FOLDERS_PER_PARTITION = 24
 
+# By default, text formats would write local times and lose the microseconds.
+_ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+FORMAT_OPTIONS = {"parquet": {}, "json": _ISO_TIMES, "csv": {**_ISO_TIMES, "header": "true"}}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}}
 
 
 class Partition(NamedTuple):
@@ -39,7 +42,7 @@ def _partition_of(folder: str) -> Partition:
 class Table:
     """The table as it stood when this object was made, plus the object's own writes.
 
-    A table takes one writer at a time. A write fails if another writer has published meanwhile.
+    A table takes one writer at a time. A write raises `WriteConflict` if another has published meanwhile.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, shards: int = 1) -> None:
@@ -47,7 +50,7 @@ class Table:
         self.spec = spec
         self.shards = shards if spec.is_sharded else 1
         self._folders = FolderList(spark, location)
-        self._options = _FORMAT_OPTIONS[spec.file_format]
+        self._options = FORMAT_OPTIONS[spec.file_format]
 
     def exists(self) -> bool:
         return self._folders.number > 0

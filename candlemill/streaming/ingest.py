@@ -13,7 +13,7 @@ from candlemill.functions.times import utc_date
 from candlemill.jobs.loading import quarantine_values, quarantine_vendor_rows
 from candlemill.jobs.writes import keep_newest, upsert_rows
 from candlemill.operators.filters import watched
-from candlemill.operators.history import with_date
+from candlemill.operators.history import days_of
 from candlemill.operators.indicators import STANDARD, IndicatorSet, session_indicators, stack_indicators
 from candlemill.operators.joins import cached_lookup, join_by_bar
 from candlemill.operators.merge import upsert
@@ -60,7 +60,7 @@ def absorb_bars(store: Store, bars: DataFrame, wanted: IndicatorSet, clock: date
 
     def write_main_tables() -> None:
         upsert_rows(store.table(PRICES), current, clock, partitions)
-        with cached_lookup(with_date(current).select(*SESSION_KEY).distinct()) as days:
+        with cached_lookup(days_of(current)) as days:
             restate_indicators(store, days, partitions, wanted, clock)
 
     run_together(store.spark, write_main_tables, lambda: keep_newest(versions, bars, "row_id", partitions))

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.jobs.writes import retry_on_conflict
 from candlemill.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def start_stream(
     store: Store, name: str, rows: DataFrame, absorb: Callable[[DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
     """Run `absorb` at an interval such as "5 minutes", or without one over what is waiting and then stop.
 
-    Progress is kept in the store under `name`, so starting again resumes. A batch that was
-    interrupted is handed over a second time.
+    Progress is kept in the store under `name`, so starting again resumes. A batch is handed over a
+    second time if it was interrupted, or if a job such as retention changed one of its tables meanwhile.
     """
+
+    def take_batch(batch: DataFrame, number: int) -> None:
+        retry_on_conflict(lambda: absorb(batch))
+        log.info("stream %s has taken in batch %d", name, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(lambda batch, _: absorb(batch)).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(take_batch).trigger(**trigger)
     return writer.start(checkpointLocation=store.stream_checkpoint(name))

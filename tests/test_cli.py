@@ -29,6 +29,8 @@ def test_loading_and_reading(store, run, tmp_path):
     run("load-stream --watchlist @watchlist --folder @raw_b*s")
     assert "valid updates" in run("load-indicators --updates @indicator_updates")
     assert "total_prices" in run("run-report --fetches @fetches --vendor-rows @raw_bars")
+    run("backfill --sma 5 --last-day 2024-02-29")
+    assert "|sma" not in run("indicators --indicator-type sma --period 5 --hours 168 --clock 2024-03-16")
     run("backfill --sma 5 10")
     assert "sma -> [5, 10" in run("available-indicators")
 
@@ -58,6 +60,10 @@ def test_upkeep_and_publishing(spark, store, run, awkward_dir, tmp_path):
     assert set(rows(store.read(ALERT_OUTBOX), "receiver")) == {("desk",)}
     assert spark.read.json(run("export --watchlist @watchlist --clock 2024-03-16").strip()).count() > 0
 
+    assert "valid rows" in run("load-prices --vendor-rows @raw_bars")
+    run("refresh-days --vendor-rows @raw_bars")
+    run("latest-quotes --output-format csv --output", str(tmp_path / "quotes"))
+    assert spark.read.csv(str(tmp_path / "quotes"), header=True).first().timestamp.endswith("+00:00")
     output = str(tmp_path / "answer")
     run("sql --statement", "SELECT sum(data_points) AS bars FROM daily_ohlcv", "--output", output)
     assert rows(spark.read.parquet(output)) == [(store.read(PRICES).count(),)]

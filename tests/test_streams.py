@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill import schemas
-from candlemill.jobs.retention import trim_side_tables
+from candlemill.jobs.retention import apply_retention, trim_side_tables
 from candlemill.jobs.setup import import_tables
 from candlemill.operators.alerts import alert_messages, price_transitions, sliding_evaluations
 from candlemill.plans import streams, streams_sql
@@ -25,9 +25,10 @@ from candlemill.schemas import (
     TICKS,
 )
 from candlemill.sources.dataset import read_table, stream_files
+from candlemill.sources.folders import Folder
 from candlemill.streaming import alerts, ingest, latest, live
 from tests.comparison import assert_same_rows, run_sql
-from tests.frames import NOON, arrow_table, at, bar, fetch, rows, rules, series, watchlist
+from tests.frames import NOON, arrow_table, at, bar, fetch, prices, rows, rules, series, watchlist
 
 # For each query: the tables that it streams, and a table before whose write it is stopped once.
 STREAMS = {
@@ -111,6 +112,20 @@ def test_a_revision_restates_its_day_and_keeps_created_at(spark, store, land):
     assert rows(store.read(REJECTED_BARS), "reason") == [("missing_price",)]
 
 
+def test_retention_in_the_middle_of_a_batch_does_not_stop_the_stream(spark, store, land, monkeypatch):
+    import_tables(store, {PRICES: prices(spark, [bar("OLD", at(days=-40), 1)])})
+    publish, pending = Folder.publish_text, [lambda: apply_retention(store, NOON)]
+
+    def let_retention_go_first(folder: Folder, *arguments: str) -> None:
+        if folder.location.endswith("/prices") and pending:
+            pending.pop()()
+        publish(folder, *arguments)
+
+    monkeypatch.setattr(Folder, "publish_text", let_retention_go_first)
+    ingest.start_ingest(store, land(RAW_BARS, fetch(1, series([5.0]))), watchlist(spark, "AAA")).awaitTermination()
+    assert rows(store.read(PRICES), "symbol", "c") == [("AAA", 5)]
+
+
 def test_a_late_bar_withdraws_a_transition_of_a_later_day(spark, store, land):
     def load(*bars):
         alerts.start_alert_transitions(store, land(PRICES, bars), rules(spark, {})).awaitTermination()
