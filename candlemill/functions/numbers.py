@@ -31,8 +31,13 @@ def fits_price(number: str) -> str:
 
 
 def round_indicator(number: str) -> str:
-    """A double as a stored indicator value, halves away from zero; null if it does not fit."""
-    return f"try_cast({number} AS {INDICATOR_VALUE})"
+    """A double as a stored indicator value, halves away from zero; null if it does not fit.
+
+    That is Spark's own cast. It is slow because it prints the number, so it decides only the near halves.
+    """
+    units = f"{number} * 10000"
+    nearest = f"CAST(try_cast(try_cast(rint({units}) AS BIGINT) AS DECIMAL(10,0)) * 0.0001 AS {INDICATOR_VALUE})"
+    return f"IF(abs({units} - rint({units})) < 0.499, {nearest}, try_cast({number} AS {INDICATOR_VALUE}))"
 
 
 def fits_indicator(number: str) -> str:

@@ -103,6 +103,7 @@ def tune_ema_span(
     moves = close_steps(bars).selectExpr(
         *SESSION_KEY,
         "position - 1 AS position",
+        "group_bars",
         f"ts < {instant(split)} AS is_training",
         f"sum(delta) {over(SESSION_KEY, frame=SO_FAR)} / 100 AS actual",
         f"sum(delta) {over(SESSION_KEY, frame=EARLIER)} / 100 AS known",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import WHOLE, exprs, over
-from candlemill.functions.times import DAY, HOUR, MINUTE, bucket_start, utc_date
+from candlemill.functions.times import DAY, HOUR, MINUTE, bucket_number, bucket_start, utc_date
 from candlemill.operators.history import with_date
 from candlemill.schemas import BAR_VALUES, SESSION_KEY
 
@@ -27,13 +27,17 @@ def resample(bars: DataFrame, seconds: int) -> DataFrame:
 
 
 def resample_all(bars: DataFrame, intervals: Mapping[str, int] = INTERVALS) -> DataFrame:
-    """Bars of several named lengths from one scan: the longer ones are rolled up from the shortest."""
+    """Bars of several named lengths from one scan: the longer ones are rolled up from the shortest.
+
+    No bucket crosses a `span`, so one shuffle of the shortest bars serves all lengths.
+    """
     lengths = F.create_map(*(F.lit(item) for pair in intervals.items() for item in pair))
     finest = resample(bars, math.gcd(*intervals.values()))
-    copies = finest.select("*", F.explode(lengths).alias("bar_interval", "seconds"))
+    spans = finest.selectExpr("*", f"{bucket_number('ts', math.lcm(*intervals.values()))} AS span")
+    copies = spans.repartition("symbol", "span").select("*", F.explode(lengths).alias("bar_interval", "seconds"))
     start = "timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), seconds)) AS start"
-    buckets = copies.groupBy("bar_interval", "symbol", F.expr(start))
-    return buckets.agg(*exprs(*_CANDLE, "sum(bars) AS bars")).withColumnRenamed("start", "ts")
+    buckets = copies.groupBy("bar_interval", "symbol", "span", F.expr(start))
+    return buckets.agg(*exprs(*_CANDLE, "sum(bars) AS bars")).withColumnRenamed("start", "ts").drop("span")
 
 
 def exchange_bars(

@@ -69,6 +69,12 @@ def _silences(pairs: DataFrame, end: str, seconds: int) -> DataFrame:
     )
 
 
+def outage_landmarks(bars: DataFrame, seconds: int = OUTAGE_SECONDS) -> DataFrame:
+    """Each symbol's first and last `ts` per bucket of `seconds`. The bars between neither start nor end an outage."""
+    ends = bars.groupBy("symbol", F.expr(bucket_number("ts", seconds))).agg(F.expr("array(min(ts), max(ts)) AS ends"))
+    return ends.selectExpr("symbol", "explode(array_distinct(ends)) AS ts")
+
+
 def closed_outages(bars: DataFrame, seconds: int = OUTAGE_SECONDS) -> DataFrame:
     """Each silence of more than `seconds` between two bars of a symbol, nights and weekends included."""
     linked = with_neighbours(with_date(bars.select(*BAR_KEY)), ["symbol"], before=["ts"])

@@ -1,16 +1,18 @@
 """Exponential smoothing from plain window sums.
 
 The sum of `x[k] * d^(i-k)` over all rows k up to i equals `d^i` times the running sum of
-`x[k] * d^-k`. That factor overflows after a few thousand rows, so it restarts in every block of
-rows, and a row adds the decayed total of the block before its own. Blocks are so long that still
-older rows weigh less than 1e-32, far below the precision of a double.
+`x[k] * d^-k`. That factor overflows after a few thousand rows, so a longer group is cut into blocks
+in which it restarts. Each block is preceded by copies of the rows before it, as far back as they
+have any measurable weight. A day of minute bars usually fits one block and needs no copies.
+
+The rows are those of `indicators.close_steps`: `position` numbers each group from 0, and stays
+below `group_bars`.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +21,13 @@ from candlemill.functions.sql import SO_FAR, over
 
 # e^600 leaves room to multiply by any price and add up a block before a double overflows.
 _MAX_EXPONENT = 600
-_PREVIOUS_BLOCK = "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+# Far below the precision of a double, even if the old value is the greatest price and the new one a cent.
+_NEGLIGIBLE_WEIGHT = 1e-28
+# A slow decay shares the short blocks of a fast one only while it reaches back over at most this many.
+_MAX_BLOCKS_BACK = 3
+
+# By column name, the expression to add up and its decay.
+Sums = Mapping[str, tuple[str, float]]
 
 
 def ema_decay(period: int) -> float:
@@ -28,41 +36,42 @@ def ema_decay(period: int) -> float:
 
 
 def memory_rows(decay: float) -> int:
-    """A number of rows after which a value has no measurable weight left; also the block length.
+    """The number of rows after which a value has no measurable weight left."""
+    return math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay)) if decay else 1
 
-    Lengths come in coarse steps, so that similar decays share their blocks and hence one sort.
-    """
-    rows = 4
-    while decay > 0 and -math.log(decay) * rows * 8 <= _MAX_EXPONENT:
-        rows *= 8
-    return rows
 
+def _block_rows(decay: float) -> int:
+    return int(_MAX_EXPONENT / -math.log(decay))
 
-def with_decayed_sums(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, tuple[str, float]]) -> DataFrame:
-    """For each `name: (value, decay)`, add the sum of all values so far, k rows back weighing decay^k.
 
-    `rows` has a column `position` that numbers each group of `keys` from 0.
-    """
-    by_length: dict[int, dict[str, tuple[str, float]]] = defaultdict(dict)
-    for name, (value, decay) in sums.items():
-        if decay == 0:
-            rows = rows.selectExpr("*", f"CAST({value} AS DOUBLE) AS {name}")
-        else:
-            by_length[memory_rows(decay)][name] = (value, decay)
-
-    this_block = over([*keys, "block"], "position", SO_FAR)
-    previous_block = over(keys, "block", _PREVIOUS_BLOCK)
-    for length, group in by_length.items():
-        scales, terms, running, totals = [], [], [], []
-        for name, (value, decay) in group.items():
-            scales.append(f"pow({double(decay)}, -(position % {length})) AS scale_{name}")
-            terms.append(f"({value}) * scale_{name} AS term_{name}")
-            running.append(f"sum(term_{name}) {this_block} AS running_{name}")
-            carried = f"{double(decay**length)} * coalesce(sum(term_{name}) {previous_block}, 0)"
-            totals.append(f"(running_{name} + {carried}) / scale_{name} AS {name}")
-        scaled = rows.selectExpr("*", f"position div {length} AS block", *scales).selectExpr("*", *terms)
-        # The sums within a block come first, because their sort also serves the sums across blocks.
-        rows = scaled.selectExpr("*", *running).selectExpr(*rows.columns, *totals)
+def _sharing_blocks(sums: Sums) -> Iterator[Sums]:
+    """The sums in as few sets as can each share their blocks, and hence one sort."""
+    while sums:
+        reach = _MAX_BLOCKS_BACK * min(_block_rows(decay) for _, decay in sums.values())
+        similar = {name: (value, decay) for name, (value, decay) in sums.items() if memory_rows(decay) <= reach}
+        yield similar
+        sums = {name: sums[name] for name in sums if name not in similar}
+
+
+def _with_block_sums(rows: DataFrame, keys: Sequence[str], sums: Sums) -> DataFrame:
+    decays = [decay for _, decay in sums.values()]
+    length, memory = _block_rows(min(decays)), memory_rows(max(decays))
+    last_block = f"least(position + {memory}L, group_bars - 1) div {length}"
+    copies = rows.selectExpr("*", f"explode(sequence(position div {length}, {last_block})) AS block")
+
+    offset, this_block = f"(position - block * {length})", over([*keys, "block"], "position", SO_FAR)
+    scales = [f"pow({double(decay)}, -{offset}) AS scale_{name}" for name, (_, decay) in sums.items()]
+    running = [f"sum(({value}) * scale_{name}) {this_block} AS scaled_{name}" for name, (value, _) in sums.items()]
+    own_rows = copies.selectExpr("*", *scales).selectExpr("*", *running).where(f"{offset} >= 0")
+    return own_rows.selectExpr(*rows.columns, *(f"scaled_{name} / scale_{name} AS {name}" for name in sums))
+
+
+def with_decayed_sums(rows: DataFrame, keys: Sequence[str], sums: Sums) -> DataFrame:
+    """For each `name: (value, decay)`, add the sum of the group's values so far, k rows back weighing decay^k."""
+    forgetful = [f"CAST({value} AS DOUBLE) AS {name}" for name, (value, decay) in sums.items() if decay == 0]
+    rows = rows.selectExpr("*", *forgetful)
+    for similar in _sharing_blocks({name: (value, decay) for name, (value, decay) in sums.items() if decay > 0}):
+        rows = _with_block_sums(rows, keys, similar)
     return rows
 
 
@@ -70,7 +79,7 @@ def with_ema(rows: DataFrame, keys: Sequence[str], value: str, periods: Mapping[
     """For each `name: period`, add the exponential moving average of `value`.
 
     This is the adjusted form, a weighted mean of all values so far, so early values are not pulled
-    towards the first one. `rows` has a column `position` that numbers each group from 0.
+    towards the first one.
     """
     decays = {name: ema_decay(period) for name, period in periods.items()}
     summed = with_decayed_sums(rows, keys, {name: (value, decay) for name, decay in decays.items()})

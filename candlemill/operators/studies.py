@@ -34,7 +34,7 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
     """The fast EMA minus the slow one, its own EMA and their difference, for days of at least `slow` bars."""
     # Averaging the move since the first close gives the same difference, and exactly 0 on a flat day.
     steps = close_steps(bars).where(f"group_bars >= {slow}")
-    moves = steps.selectExpr(*SESSION_KEY, "ts", "position", f"sum(delta) {_DAY_SO_FAR} / 100 AS move")
+    moves = steps.selectExpr("*", f"sum(delta) {_DAY_SO_FAR} / 100 AS move")
     spread = with_ema(moves, SESSION_KEY, "move", {"fast": fast, "slow": slow}).selectExpr("*", "fast - slow AS macd")
     smoothed = with_ema(spread, SESSION_KEY, "macd", {"signal_line": signal})
     return smoothed.selectExpr("symbol", "ts", "macd", "signal_line", "macd - signal_line AS histogram")

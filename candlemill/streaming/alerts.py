@@ -13,10 +13,9 @@ from candlemill.operators import alerts
 from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S, STANDARD_THRESHOLD
 from candlemill.operators.history import with_date
 from candlemill.operators.joins import cached_lookup
-from candlemill.operators.quality import OUTAGE_SECONDS, closed_outages, open_outages
+from candlemill.operators.quality import OUTAGE_SECONDS, closed_outages, open_outages, outage_landmarks
 from candlemill.schemas import (
     ALERT_WINDOWS,
-    BAR_KEY,
     DAY_ENDS,
     FEED_BARS,
     FEED_OUTAGES,
@@ -25,6 +24,7 @@ from candlemill.schemas import (
     TRANSITION_OUTBOX,
     WINDOW_BARS,
 )
+from candlemill.session import cached
 from candlemill.sources.store import Store
 from candlemill.sources.table import Partition
 from candlemill.streaming.runner import start_stream
@@ -86,9 +86,11 @@ def start_feed_outages(
     An outage is filed under the day on which it ended. Open ones have no such day and grow with
     every newer bar of any symbol, so they are all replaced in each batch.
     """
+    if seconds < 1:
+        raise ValueError(f"seconds must be at least 1, not {seconds}")
 
     def absorb(batch: DataFrame) -> None:
-        with absorbed(store, FEED_BARS, batch.select(*BAR_KEY), "ts") as due:
+        with cached(outage_landmarks(batch, seconds)) as landmarks, absorbed(store, FEED_BARS, landmarks, "ts") as due:
             outages = store.table(FEED_OUTAGES)
             kept = outages.scan(due.partitions).join(due.days, list(SESSION_KEY), "left_anti")
             ended = with_date(closed_outages(due.points, seconds), "resumed_ts")

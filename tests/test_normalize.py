@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 import numpy as np
 
+from candlemill.functions.numbers import round_indicator
 from candlemill.operators.normalize import newest_bars, normalize_bars, rejected_bars, rejected_values, storable_values
 from candlemill.schemas import INDICATOR_UPDATES, RAW_BARS
 from tests.frames import NOON, bar, column, fetch, frame, money, rows, series, vendor_rows
@@ -69,3 +70,9 @@ def test_indicator_values_round_away_from_zero_and_must_fit(spark):
     assert kept == list(map(money, ["0.0001", "-2.0002", "1.0011", "999999.9999"]))
     reasons = column(rejected_values(updates), "reason", "update_id")
     assert reasons == ["value_overflow", "value_overflow", "missing_value", "missing_value", "missing_key"]
+
+
+def test_indicator_rounding_equals_the_plain_cast_on_and_around_every_half(spark):
+    halves = spark.range(-50_000, 50_000).selectExpr("explode(array(id / 2e4, 1e6 - id / 2e4, id / 7e0)) AS x")
+    numbers = halves.selectExpr("explode(array(x, x * (1 + 3e-16), x * (1 - 3e-16), x + 1e-7, x * 1e300)) AS x")
+    assert numbers.where(f"NOT {round_indicator('x')} <=> try_cast(x AS DECIMAL(10,4))").isEmpty()
