@@ -37,7 +37,7 @@ class Store:
         if shards < 1:
             raise ValueError(f"shards must be at least 1, not {shards}")
         if shards != self.shards():
-            if self.tables():
+            if self.tables() or self.shards() > 1:
                 raise ValueError(f"the store has {self.shards()} shards; import it into a new one to get {shards}")
             self._root().publish_text(_SHARDS_FILE, str(shards))
 
