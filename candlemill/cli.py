@@ -324,7 +324,8 @@ def list_analyses() -> str:
 @command
 def sql(store: Store, statement: str) -> DataFrame:
     """Run a SQL statement over the store's tables and views."""
-    expose_store(store)
+    # Exposing a table lists its files, so those that the statement cannot mean are left out.
+    expose_store(store, also=[spec for spec in store.tables() if spec.name in statement.lower()])
     return store.spark.sql(statement)
 
 

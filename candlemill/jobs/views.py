@@ -5,13 +5,15 @@ A name stands for the rows as they were when it was exposed. Expose again after
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.candles import daily_aggregates
 from candlemill.operators.reads import latest_indicators, latest_prices
 from candlemill.operators.signals import rsi_zone
 from candlemill.operators.summary import market_summary
-from candlemill.schemas import DAILY_AGGREGATES, DAILY_OHLCV, INDICATORS, PRICES
+from candlemill.schemas import DAILY_AGGREGATES, DAILY_OHLCV, INDICATORS, PRICES, TableSpec
 from candlemill.sources.store import Store
 
 SCREENER = f"""
@@ -47,10 +49,12 @@ def expose_market_summary(bars: DataFrame) -> None:
     )
 
 
-def expose_store(store: Store) -> None:
-    """Expose the store's tables and all views. `daily_aggregates` is a view until it is first built."""
-    written = store.tables()
-    scans = {spec: store.scan(spec) for spec in {PRICES, INDICATORS, DAILY_OHLCV, *written}}
+def expose_store(store: Store, also: Iterable[TableSpec] = ()) -> None:
+    """Expose the main and daily tables with all views, and `also` any other tables of the store.
+
+    `daily_aggregates` is a view until it is first built.
+    """
+    scans = {spec: store.scan(spec) for spec in {PRICES, INDICATORS, DAILY_AGGREGATES, DAILY_OHLCV, *also}}
     bars, indicators = scans[PRICES], scans[INDICATORS]
     if not store.table(DAILY_AGGREGATES).exists():
         scans[DAILY_AGGREGATES] = daily_aggregates(bars)

@@ -6,6 +6,7 @@ import atexit
 import os
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -38,6 +39,9 @@ LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_setting_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "candlemill",
@@ -89,10 +93,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _setting_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
+    # By default even a few cached rows keep all shuffle partitions, and every action runs a task for each.
+    with _setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -110,11 +127,11 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by `keys` into the full number of partitions, ahead of work that is heavy for its bytes.
 
     Left to itself, Spark merges partitions by their size, and bars compress to a few bytes each.
-    A single machine gains nothing from more than a few partitions per core.
+    A single machine gains nothing from more than two partitions per core.
     """
     partitions = shuffle_partitions(rows)
     if is_local(rows.sparkSession):
-        partitions = min(partitions, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+        partitions = min(partitions, 2 * rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(partitions, *keys)
 
 

@@ -91,17 +91,11 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The declared columns, for all partitions or only the given ones."""
-        return self.scan(partitions).selectExpr(*self.spec.columns)
+        return self._load(partitions, self.spec.types)
 
     def scan(self, partitions: Partitions | None = None) -> DataFrame:
         """Like `read`, but keeps the partition column `date`, so that filters on it skip folders."""
-        ddl = self.spec.ddl if self.spec.dated_by in (None, "date") else f"{self.spec.ddl}, date DATE"
-        reader = self.spark.read.format(self.spec.file_format).schema(ddl)
-        paths = self.paths(partitions)
-        if not paths:
-            # The limit tells the optimiser that there is nothing to join with.
-            return reader.load([]).limit(0)
-        return reader.load(paths, basePath=self._folders.data, **self._options).drop("write", "shard")
+        return self._load(partitions, self.spec.types | ({"date": "DATE"} if self.spec.dated_by else {}))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`. A partition that many appends have scattered over small files is gathered again."""
@@ -133,6 +127,15 @@ class Table:
     def superseded_paths(self, spare_lists: int = 0) -> list[str]:
         return self._folders.superseded_paths(list(self._partition_columns(self.spec.dated_by)), spare_lists)
 
+    def _load(self, partitions: Partitions | None, types: dict[str, str]) -> DataFrame:
+        ddl = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        reader = self.spark.read.format(self.spec.file_format).schema(ddl)
+        paths = self.paths(partitions)
+        if not paths:
+            # The limit tells the optimiser that there is nothing to join with.
+            return reader.load([]).limit(0)
+        return reader.load(paths, basePath=self._folders.data, **self._options).selectExpr(*types)
+
     def _folders_outside(self, partitions: Partitions) -> list[str]:
         return [folder for folder in self._folders.current if _partition_of(folder) not in partitions]
 

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from candlemill.session import checkpoint, run_together, scratch_folder, shared_folder
+from candlemill.session import cached, checkpoint, run_together, scratch_folder, shared_folder
 
 
 def test_scratch_and_checkpoints_lie_in_the_folder_that_the_session_names(spark):
@@ -24,6 +24,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_few_cached_rows_take_one_partition_and_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with cached(spark.range(100).selectExpr("id % 9 AS key").distinct()) as keys:
+        assert keys.selectExpr("spark_partition_id()").distinct().count() == 1
+        assert spark.conf.get(setting) == "false"
+    assert not keys.is_cached
+
+
 def test_actions_all_end_before_a_failure_is_raised(spark):
     assert run_together(spark, spark.range(3).count, spark.range(4).count) == [3, 4]
     counted = []
