@@ -360,7 +360,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    return SparkSession.getActiveSession() or build_session(settings={"spark.ui.showConsoleProgress": "false"})
 
 
 def _argument(name: str, given: Any) -> Any:
@@ -387,7 +387,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "store" in arguments and job not in (init, import_files, import_database) and not arguments["store"].exists():
         raise SystemExit(f"there is no store at {given['store']}; create it with init")
 
-    result = job(**arguments)
+    try:
+        result = job(**arguments)
+    except ValueError as refusal:
+        raise SystemExit(f"error: {refusal}") from refusal
     if given.get("output"):
         result.write.save(given["output"], given["output_format"], **FORMAT_OPTIONS[given["output_format"]])
     elif isinstance(result, DataFrame):

@@ -21,7 +21,7 @@ from candlemill.functions.sql import exprs
 from candlemill.functions.times import MINUTE, bucket_number, instant, next_boundary_number, shift
 from candlemill.operators.filters import since_earliest, time_range
 from candlemill.operators.history import points_in_force, with_date, with_neighbours
-from candlemill.operators.joins import fan_out_join, lookup_join, range_join, salted_join
+from candlemill.operators.joins import lookup_join, range_join, salted_join
 from candlemill.operators.merge import newest_per_key
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import spread
@@ -89,8 +89,8 @@ def threshold_alerts(rules: DataFrame, bars: DataFrame, indicators: DataFrame, c
 def alert_timeline(rules: DataFrame, bars: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The state of every active price rule at every whole minute from `start` to `end`.
 
-    The closes in force are found once per symbol. Rules meet them a slot of time at a time, which
-    spreads a symbol with many rules, and the single minutes appear only after the last shuffle.
+    The closes in force are found once per symbol. Rules meet them a slot of time at a time, salted
+    where a symbol has many, and the single minutes appear only after the last shuffle.
     """
     rules = price_rules(active(rules))
     first_slot, last_slot = (bucket_number(instant(moment), _TIMELINE_SLOT_S) for moment in (start, end))
@@ -102,10 +102,11 @@ def alert_timeline(rules: DataFrame, bars: DataFrame, start: datetime, end: date
         f"{next_boundary_number(f'greatest(since, {instant(start)})', MINUTE)} AS first_minute",
         f"least({next_boundary_number('until', MINUTE)} - 1, {bucket_number(instant(end), MINUTE)}) AS last_minute",
     )
-    met = fan_out_join(
+    met = salted_join(
         rules.selectExpr("*", f"explode({starts}) AS slot"),
         stretches.where("first_minute <= last_minute"),
         ["symbol", "slot"],
+        "rule_id",
     )
     evaluations = met.selectExpr("*", "explode(sequence(first_minute, last_minute)) AS minute").selectExpr(
         "*",

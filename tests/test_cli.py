@@ -97,7 +97,7 @@ def test_a_store_gives_the_same_answers_as_its_data_folder(spark, run, awkward_d
         run(line, "--output", str(tmp_path / name))
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), named_queries()[name](spark, awkward_dir))
     assert "2024-02" not in run("analyze --analysis quality --start 2024-03-01")
-    with pytest.raises(ValueError, match="needs watchlist"):
+    with pytest.raises(SystemExit, match="needs watchlist"):
         run("analyze --analysis baskets")
 
 
