@@ -24,13 +24,14 @@ STARTUP_SETTINGS = {
     # A job or stream runs more distinct plans than the default keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# These two also reach a session that the caller has built; see `tune`.
+SCALE_DEFAULTS = {
     # Split a skewed join even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC", **SCALE_DEFAULTS}
 # On one machine the data is small and the disk is near: split work finely, and list folders without a job.
 LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
@@ -40,7 +41,8 @@ LOCAL_DEFAULTS = {
 }
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_setting_lock = threading.Lock()
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = threading.RLock()
 
 
 def build_session(
@@ -58,9 +60,16 @@ def build_session(
     return spark
 
 
+def tune(spark: SparkSession) -> None:
+    """Give any session the `SCALE_DEFAULTS` that its owner has not set."""
+    for key, value in SCALE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -90,9 +99,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` into the shared folder, cutting their lineage in a way that outlives executors."""
     shared_folder(rows.sparkSession)
+    tune(rows.sparkSession)
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: it is compressed, and readers can skip columns.
+
+    The shuffle files that led to it are released at once, so a long job holds one step's worth of them.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    tune(spark)
+    with _setting(spark, _RELEASE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     with _setting_lock:
