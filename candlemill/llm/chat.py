@@ -111,7 +111,7 @@ def format_chats(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     return ran.select(
         "conv_id",
         "segments",
-        F.array_join("segments.text", "").alias("formatted"),
+        F.concat_ws("", "segments.text").alias("formatted"),
         state.isNotNull().alias("is_valid"),
         F.coalesce(state.isin(*template.complete), F.lit(False)).alias("is_complete"),
         F.when(state.isNull(), F.col("machine.accepted")).alias("first_bad_turn"),
@@ -143,7 +143,7 @@ def read_turns(formatted: Column, template: Template = INSTRUCT) -> Column:
 def loss_text(segments: Column, template: Template = INSTRUCT) -> Column:
     """All text under the loss mask, unescaped, in order."""
     trained = F.filter(segments, lambda segment: segment["loss"])
-    return unescape(F.array_join(trained["text"], ""), template)
+    return unescape(F.concat_ws("", trained["text"]), template)
 
 
 def escape(text: Column, template: Template) -> Column:

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm.chat import loss_text, read_turns
+from candlemill.llm.decontamination import flag_contaminated
+from candlemill.llm.embedding_dedup import near_duplicate_vectors
 from candlemill.llm.licenses import scan_licenses
 from candlemill.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from candlemill.llm.minhash import MinHash, near_duplicates
 from candlemill.llm.mixing import document_sizes, plan_mix, repeating_weights
+from candlemill.llm.quality import judge_quality, train_quality_model
 from candlemill.llm.sharding import shuffle_into_shards
+from candlemill.llm.suffix_dedup import remove_spans, repeated_spans
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -47,6 +51,30 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier one holds."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cleaned = remove_spans(docs, repeated_spans(docs))
+    return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark."""
+    return flag_contaminated(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality and toxicity. The table has no URLs: its source is the host and its language the path."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
+    return judge_quality(docs, model, F.col("source"), F.col("lang"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes of each document, with no source passed more than twice."""
     sizes = document_sizes(read_corpus_table(spark, data_dir, "documents"))
