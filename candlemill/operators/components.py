@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
+from candlemill.operators.joins import join_totals
 from candlemill.session import checkpoint
 
 
@@ -21,12 +22,12 @@ def _least_targets(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge on to the least target of its target."""
     onward = _least_targets(edges).withColumnRenamed("node", "target")
-    return edges.join(onward, "target", "left").selectExpr("node", "coalesce(least, target) AS target")
+    return join_totals(edges, onward, ["target"], "left").selectExpr("node", "coalesce(least, target) AS target")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and all of its other targets to its least target."""
-    paired = edges.join(_least_targets(edges), "node")
+    paired = join_totals(edges, _least_targets(edges), ["node"])
     return paired.selectExpr("IF(target = least, node, target) AS node", "least AS target").distinct()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import utc_date
 from candlemill.schemas import BAR_KEY
-from candlemill.session import cached, checkpoint, shuffle_partitions, spread
+from candlemill.session import cached, checkpoint, shuffle_partitions, spread, tune
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -44,6 +44,16 @@ def join_by_bar(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right.hint("merge"), list(BAR_KEY), "left")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to an aggregate by the same `keys`, where one key may own much of `rows`.
+
+    Adaptive execution splits a busy key only if both sides come straight from a shuffle, so the
+    totals must not arrive in the partitions in which they were added up.
+    """
+    tune(rows.sparkSession)
+    return rows.join(totals.hint("rebalance").hint("merge"), list(keys), how)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with a `ts` to a few `lookup` rows per series, without gathering a series in one task.
 
