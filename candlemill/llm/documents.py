@@ -17,9 +17,17 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(*columns, *more)
 
 
+def join_by_id(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to short rows about them, without sorting a text.
+
+    The `facts` grow with the corpus and are never broadcast. Spark would go by their compressed size.
+    """
+    return docs.join(facts.hint("shuffle_hash"), "doc_id", how)
+
+
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `doc_id` is among the `chosen`."""
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*map(quoted, docs.columns))
+    return join_by_id(docs, chosen.select("doc_id"), "left_semi").select(*map(quoted, docs.columns))
 
 
 def quoted(column: str) -> str:

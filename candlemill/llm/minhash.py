@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
 from candlemill.llm.arrays import Texts, byte_set, distinct, mix, starts_of
-from candlemill.llm.documents import WHITE_SPACE, only, texts_of
+from candlemill.llm.documents import WHITE_SPACE, join_by_id, only, texts_of
 from candlemill.operators.components import connected_components
+from candlemill.operators.joins import join_totals
 from candlemill.session import spread, staged
 
 _SEPARATORS = byte_set(WHITE_SPACE.encode())
@@ -101,7 +102,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     texts = texts_of(docs)
     sketches = staged(_sketches(texts, minhash), "minhash-sketches")
     classes = staged(_equal_sets(sketches), "minhash-classes")
-    representatives = sketches.join(classes.where("doc_id = node").select("doc_id"), "doc_id", "left_semi")
+    representatives = only(sketches, classes.where("doc_id = node"))
     followers = staged(_followers(representatives, minhash), "minhash-followers")
     candidates = staged(only(texts, followers), "minhash-candidates")
 
@@ -137,7 +138,7 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Each document with `node`, the smallest id that has the same set. An empty set equals no other."""
     firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     return (
-        sketches.join(firsts, "digest", "left")
+        join_totals(sketches, firsts, ["digest"], "left")
         .groupBy("doc_id")
         .agg(*exprs("max(n_shingles) AS n_shingles", "min(coalesce(first, doc_id)) AS node"))
     )
@@ -152,7 +153,7 @@ def _followers(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     postings = sketches.selectExpr("doc_id", "explode(signature) AS posting")
     lists = postings.groupBy("posting").agg(F.expr("count(*) AS length")).where("length > 1")
     colliding = (
-        postings.join(lists, "posting")
+        join_totals(postings, lists, ["posting"])
         .groupBy("doc_id")
         .agg(*exprs("sort_array(collect_set(struct(length, posting))) AS lists", "sum(length) AS collisions"))
     )
@@ -161,8 +162,8 @@ def _followers(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     leaders = prefixes.groupBy("posting").agg(
         *exprs("max(struct(collisions, doc_id)).doc_id AS leader", "count(*) AS members")
     )
-    following = prefixes.join(leaders.where("members > 1"), "posting").select("leader", "doc_id").distinct()
-    return following.join(sketches.selectExpr("doc_id", f"n_shingles + {minhash.coordinates} AS weight"), "doc_id")
+    following = join_totals(prefixes, leaders.where("members > 1"), ["posting"]).select("leader", "doc_id").distinct()
+    return join_by_id(following, sketches.selectExpr("doc_id", f"n_shingles + {minhash.coordinates} AS weight"))
 
 
 def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
         .groupBy("leader")
         .agg(*exprs("max(struct(weight, component)).component AS largest", "count(*) AS components"))
     )
-    divided = members.join(largest.where("components > 1"), "leader")
+    divided = join_totals(members, largest.where("components > 1"), ["leader"])
     return staged(divided.selectExpr(*members.columns, "component != largest AS probes"), "minhash-unsettled")
 
 
@@ -200,7 +201,7 @@ def _links(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     as_member, as_probe = tiles("probe_blocks", "block", own_column), tiles("member_blocks", own_row, "block")
     tiled = (
-        members.join(blocks, "leader")
+        join_totals(members, blocks, ["leader"])
         .join(texts, "doc_id")
         .selectExpr("*", f"inline(IF(probes, array_union({as_member}, {as_probe}), {as_member}))")
         .selectExpr(*_TILE, "component", "text", f"probes AND probe_block = {own_row} AS probes")
