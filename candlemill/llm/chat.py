@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ESCAPE = "\\"
+_REFUSED = ""
 
 
 @dataclass(frozen=True)
@@ -111,10 +112,10 @@ def format_chats(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     return ran.select(
         "conv_id",
         "segments",
-        F.concat_ws("", "segments.text").alias("formatted"),
-        state.isNotNull().alias("is_valid"),
-        F.coalesce(state.isin(*template.complete), F.lit(False)).alias("is_complete"),
-        F.when(state.isNull(), F.col("machine.accepted")).alias("first_bad_turn"),
+        F.array_join("segments.text", "").alias("formatted"),
+        (state != _REFUSED).alias("is_valid"),
+        state.isin(*template.complete).alias("is_complete"),
+        F.when(state == _REFUSED, F.col("machine.accepted")).alias("first_bad_turn"),
     )
 
 
@@ -143,7 +144,7 @@ def read_turns(formatted: Column, template: Template = INSTRUCT) -> Column:
 def loss_text(segments: Column, template: Template = INSTRUCT) -> Column:
     """All text under the loss mask, unescaped, in order."""
     trained = F.filter(segments, lambda segment: segment["loss"])
-    return unescape(F.concat_ws("", trained["text"]), template)
+    return unescape(F.array_join(trained["text"], ""), template)
 
 
 def escape(text: Column, template: Template) -> Column:
@@ -169,7 +170,7 @@ def _segments(turn: Column, template: Template) -> Column:
 
 
 def _run_machine(roles: Column, template: Template) -> Column:
-    """The last `state`, which is null once a role was refused, and how many turns were `accepted`."""
+    """The last `state`, which stays `_REFUSED` once a role was refused, and how many turns were `accepted`."""
 
     def as_map(entries: Mapping[str, Column | str]) -> Column:
         return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
@@ -180,7 +181,7 @@ def _run_machine(roles: Column, template: Template) -> Column:
         return F.struct(state.alias("state"), accepted.alias("accepted"))
 
     def step(current: Column, role: Column) -> Column:
-        following = F.try_element_at(F.try_element_at(table, current["state"]), role)
-        return machine(following, current["accepted"] + following.isNotNull().cast("int"))
+        following = F.coalesce(F.try_element_at(F.try_element_at(table, current["state"]), role), F.lit(_REFUSED))
+        return machine(following, current["accepted"] + (following != _REFUSED).cast("int"))
 
     return F.aggregate(roles, machine(F.lit(template.start), F.lit(0)), step)

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs, once
-from candlemill.llm.documents import matches, texts_of
+from candlemill.llm.documents import join_by_id, matches, texts_of
+from candlemill.operators.joins import join_totals
 from candlemill.session import staged
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -111,7 +112,7 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     )
     shingles = items.selectExpr("item", f"explode({_shingles('words', search.shingle_words)}) AS shingle")
     weights = shingles.groupBy("shingle").agg(F.expr(f"ln(1 + {items.count()} / count(*)) AS weight"))
-    weighted = shingles.join(weights, "shingle").groupBy("item")
+    weighted = join_totals(shingles, weights, ["shingle"]).groupBy("item")
     return items.join(weighted.agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS shingles")), "item")
 
 
@@ -182,7 +183,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, search:
         .agg(F.expr(f"collect_list({place}) AS places"))
     )
     stretches = (
-        texts.join(places, "doc_id")
+        join_by_id(texts, places)
         .selectExpr("doc_id", "places", f"{once(_WORDS)} AS words")
         .selectExpr("doc_id", "words", "inline(places)")
         .selectExpr("doc_id", "item", "start", "slice(words, CAST(low + 1 AS INT), CAST(high - low AS INT)) AS stretch")

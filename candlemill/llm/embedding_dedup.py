@@ -33,6 +33,7 @@ from candlemill.llm.proximity_graph import (
 )
 from candlemill.llm.vector_shards import overlapping_shards, vectors_of
 from candlemill.operators.components import connected_components
+from candlemill.operators.joins import join_totals
 from candlemill.session import spread, staged
 
 # The search runs in single precision, so it admits a little more than the verification will.
@@ -130,7 +131,7 @@ def _findings(nodes: DataFrame, search: GraphSearch) -> DataFrame:
     """For each tile and node with links in it: how many nodes and copies are `linked`, and the `least` id they lead to."""
     shards = overlapping_shards(nodes, search.block_rows, search.overlap, search.min_cosine)
     sizes = shards.groupBy("shard").agg(F.expr(f"ceil(count(*) / {search.block_rows}) AS blocks"))
-    places = shards.join(sizes, "shard").selectExpr("*", "pmod(xxhash64(vec_id, shard), blocks) AS block")
+    places = join_totals(shards, sizes, ["shard"]).selectExpr("*", "pmod(xxhash64(vec_id, shard), blocks) AS block")
 
     # A tile is one block's graph with the queries of the same or a later block.
     tiled = (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import EARLIER, SO_FAR, exprs, over
-from candlemill.llm.documents import TOKEN, literal, quoted, texts_of
+from candlemill.llm.documents import TOKEN, join_by_id, literal, quoted, texts_of
 from candlemill.session import shuffle_partitions, staged
 
 
@@ -78,7 +78,7 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix as whole rows of `docs`: each appears once for every pass that takes its middle token."""
     holds_middle = "piece -> piece.start <= size div 2 AND size div 2 < piece.start + piece.length"
     copies = plan.selectExpr("doc_id", f"explode(filter(pieces, {holds_middle}))").select("doc_id")
-    return docs.join(copies, "doc_id").select(*map(quoted, docs.columns))
+    return join_by_id(docs, copies).select(*map(quoted, docs.columns))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.sql import exprs, once
 from candlemill.llm.arrays import Texts, changes, mix, portions, ranges, runs, starts_of
 from candlemill.llm.difference_cover import prefix_changes, sort_suffixes
-from candlemill.llm.documents import gaps, texts_of
+from candlemill.llm.documents import gaps, join_by_id, texts_of
 from candlemill.llm.suffix_pieces import Cutter, Pieces
 from candlemill.session import shuffle_partitions, spread, staged
 
@@ -71,7 +71,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     A span may begin or end inside a character, so what is kept is binary.
     """
-    joined = _contents(docs).join(spans, "doc_id", "left")
+    joined = join_by_id(_contents(docs), spans, "left")
     cut = joined.selectExpr(
         "doc_id",
         "content",
