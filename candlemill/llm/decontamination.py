@@ -73,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
         DataFrame.union,
         (probes.join(F.broadcast(entries.where(f"pmod(indexed, {parts}) = {part}")), "key") for part in range(parts)),
     ).where(f"bit_count(fingerprint ^ indexed) <= {search.radius}")
-    candidates = near.selectExpr("doc_id", "item", "position - offset AS start").distinct()
+    candidates = near.groupBy("doc_id", "item", F.expr("position - offset AS start")).agg(F.expr("count(*) AS votes"))
     return staged(_verified(staged(candidates, "leak-candidates"), texts, items, search), "leaks")
 
 
@@ -176,28 +176,27 @@ def _block_keys(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
 
 def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """Compare each item with the document's words where it would stand, and a quarter more on either side."""
-    place = "struct(item, start, greatest(start - length div 4, 0) AS low, start + length + length div 4 AS high)"
+    margins = "greatest(start - length div 4, 0) AS low, start + length + length div 4 AS high"
     places = (
         candidates.join(items.selectExpr("item", "size(words) AS length"), "item")
         .groupBy("doc_id")
-        .agg(F.expr(f"collect_list({place}) AS places"))
+        .agg(F.expr(f"collect_list(struct(item, start, votes, {margins})) AS places"))
     )
     stretches = (
         join_by_id(texts, places)
         .selectExpr("doc_id", "places", f"{once(_WORDS)} AS words")
         .selectExpr("doc_id", "words", "inline(places)")
-        .selectExpr("doc_id", "item", "start", "slice(words, CAST(low + 1 AS INT), CAST(high - low AS INT)) AS stretch")
-    )
-    compared = stretches.join(items, "item").selectExpr(
-        "doc_id", "item", "item_id", "start", "shingles", f"{once(_shingles('stretch', search.shingle_words))} AS held"
+        .selectExpr("doc_id", "item", "start", "votes", "slice(words, low + 1, high - low) AS stretch")
     )
+    held = _shingles("stretch", search.shingle_words)
+    compared = stretches.join(items, "item").selectExpr("*", f"{once(held)} AS held")
 
     def weight(condition: str) -> str:
         return f"aggregate(shingles, 0D, (total, entry) -> total + IF({condition}, entry.weight, 0))"
 
     similarity = f"round({weight('array_contains(held, entry.shingle)')} / {weight('true')}, 9)"
     best = compared.groupBy("doc_id", "item", "item_id").agg(
-        F.expr(f"max(struct({similarity} AS similarity, -greatest(start, 0) AS earliness)) AS best")
+        F.expr(f"max(struct({similarity} AS similarity, votes, -greatest(start, 0) AS earliness)) AS best")
     )
     leaks = best.where(f"best.similarity >= {search.threshold}")
     return leaks.selectExpr("doc_id", "item_id", "best.similarity", "-best.earliness AS first_word")

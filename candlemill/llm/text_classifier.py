@@ -17,8 +17,8 @@ from candlemill.llm.documents import WHITE_SPACE
 
 BYTES_AT_ONCE = 2**19
 MAX_CUES = 256
-# The G statistic that a word must reach; by chance, about one word in a million does.
-MIN_SIGNIFICANCE = 24
+# The G statistic that a word must reach; by chance, about one word in 30,000 does, and gets no weight.
+MIN_SIGNIFICANCE = 16
 
 _BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\n", ".,;:'\"()-?", "!")
 _KIND_OF_BYTE = np.select(
