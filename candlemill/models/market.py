@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import correlation, double, varies
 from candlemill.functions.sql import exprs
-from candlemill.models.vectors import return_vectors
+from candlemill.models.vectors import Entries, calendar_of, return_vectors
 from candlemill.operators.joins import broadcast_if_small
 from candlemill.operators.returns import MIN_DAYS, limited_daily_returns
 from candlemill.session import checkpoint
 
+# The eigenvalue search improves this many vectors per pass, and starts afresh from them when it holds the most.
+_BLOCK, _MOST_VECTORS = 32, 256
+_TOLERANCE = 1e-12
+
 
 def market_beta(bars: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """The least-squares line of each symbol's daily returns on the mean return of all symbols.
@@ -36,42 +40,63 @@ def market_beta(bars: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     return fits.where(f"days >= {min_days}")
 
 
-def _gram_and_sums(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For the matrix A with one row per vector: the dates-by-dates matrix AᵀA, and A's column sums."""
+def _times_gram(vectors: DataFrame, calendar: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """AᵀA times `block`, in one pass over the rows of the symbols-by-dates matrix A and without forming AᵀA."""
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks = (np.stack(batch["vector"]) for batch in batches if len(batch))
-        total = sum(np.vstack([block.T @ block, block.sum(axis=0)]) for block in blocks)
-        if np.ndim(total):
-            yield pd.DataFrame({"line": range(len(total)), "cells": list(total)})
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(block.shape)
+        for batch in batches:
+            row, day, move = Entries.of(batch["vector"])
+            place = np.searchsorted(calendar, day)
+            for number, column in enumerate(block.T):
+                scores = np.bincount(row, move * column[place])
+                total[:, number] += np.bincount(place, move * scores[row], len(calendar))
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    cells = vectors.mapInArrow(add_up, "cell BIGINT, part DOUBLE").groupBy("cell").sum("part").toArrow()
+    return cells.sort_by("cell")[1].to_numpy().reshape(block.shape)
 
-    cells = vectors.mapInPandas(add_up, "line INT, cells ARRAY<DOUBLE>").selectExpr(
-        "line", "posexplode(cells) AS (place, cell)"
-    )
-    summed = cells.groupBy("line", "place").agg(F.expr("sum(cell) AS cell")).toArrow().to_pandas()
-    table = summed.pivot(index="line", columns="place", values="cell").to_numpy()
-    return table[:-1], table[-1:].ravel()
+
+def _leading_eigenvector(times_matrix: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """Block Lanczos iteration: widen a small basis by the residuals of its best vectors until the best has none."""
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(size, min(size, 2 * _BLOCK)))).Q
+    image = times_matrix(basis)
+    while True:
+        values, mixtures = (found[..., ::-1][..., :_BLOCK] for found in np.linalg.eigh(basis.T @ image))
+        best, best_image = basis @ mixtures, image @ mixtures
+        residuals = best_image - best * values
+        if np.linalg.norm(residuals[:, 0]) <= _TOLERANCE * values[0] or basis.shape[1] == size:
+            return best[:, 0]
+        if basis.shape[1] >= _MOST_VECTORS:
+            basis, image = best, best_image
+        added = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, image = np.hstack([basis, added]), np.hstack([image, times_matrix(added)])
 
 
 def market_factor(bars: DataFrame) -> DataFrame:
     """Each symbol's `loading` on the one common move that explains most of all daily returns.
 
-    The loadings are the leading left singular vector of the symbols-by-dates matrix. Symbols are
-    many and dates are few, so Spark reduces the matrix to dates by dates, the small eigenproblem
-    gives the factor's move on each date, and Spark projects every symbol onto those moves.
+    The loadings are the leading left singular vector of the symbols-by-dates matrix. Spark multiplies
+    that matrix with a few vectors of dates until one of them is the factor's move on each date, and
+    then projects every symbol onto it. Only those vectors leave the cluster.
     """
-    vectors = checkpoint(return_vectors(bars).drop("days"))
-    gram, column_sums = _gram_and_sums(vectors)
-    if not gram.any():
+    vectors = checkpoint(return_vectors(bars))
+    energy = vectors.selectExpr("sum(energy)").first()[0]
+    if not energy:
         return vectors.selectExpr("symbol", "0D AS loading", "0D AS explained_share").where("false")
+    calendar = calendar_of(vectors)
+    common = _leading_eigenvector(lambda block: _times_gram(vectors, calendar, block), len(calendar))
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, day, move = Entries.of(batch["vector"])
+            scores = np.bincount(row, move * common[np.searchsorted(calendar, day)])
+            yield pa.record_batch({"symbol": batch["symbol"], "score": scores})
 
-    eigenvalues, eigenvectors = np.linalg.eigh(gram)
-    moves = eigenvectors[:, -1] / np.sqrt(eigenvalues[-1])
-    if column_sums @ moves < 0:
-        moves = -moves
-    products = f"zip_with(vector, array({', '.join(map(double, moves))}), (own, common) -> own * common)"
-    return vectors.selectExpr(
+    scored = vectors.mapInArrow(project, "symbol STRING, score DOUBLE")
+    total, explained = scored.selectExpr("sum(score)", "sum(score * score)").first()
+    return scored.selectExpr(
         "symbol",
-        f"aggregate({products}, 0D, (total, product) -> total + product) AS loading",
-        f"{double(eigenvalues[-1] / np.trace(gram))} AS explained_share",
+        f"score / {double(np.copysign(explained**0.5, total))} AS loading",
+        f"{double(explained / energy)} AS explained_share",
     )

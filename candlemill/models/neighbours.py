@@ -1,39 +1,63 @@
 """For every symbol, the symbols whose daily moves look most alike, without comparing all pairs.
 
-Each symbol lives in the cell of its nearest pivot and looks for neighbours only in the cells of
-its nearest few pivots. How many cells that takes depends on the market, so it is measured: a
-fixed number of symbols get their exact neighbours, and the search is made wide enough for those.
+Each symbol lives in the cell of its nearest pivot and looks for neighbours only in the cells of its
+nearest few pivots. Pivots are compared on a sketch of fixed width; neighbours are compared on their
+whole sparse vectors. How many cells it takes depends on the market, so it is measured: a sample of
+symbols get their exact neighbours, and the search is made wide enough for those. In a market without
+any common moves, that is most cells.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import over
-from candlemill.models.vectors import return_vectors
+from candlemill.models.vectors import Entries, calendar_of, return_vectors
 from candlemill.operators.returns import MIN_DAYS
 from candlemill.session import checkpoint
 
-MAX_PIVOTS = 4096
-CALIBRATION_SYMBOLS = 200
-# A task compares about this many seekers with this many members at a time.
-TILE_ROWS = 2000
+# There are 4 √n pivots of this many floats: 8 MB for a million symbols, 260 MB for a billion.
+SKETCH_WIDTH = 512
+CALIBRATION_SYMBOLS = 500
+# A task compares about this many seekers with this many members, on this many dates, at a time.
+TILE_ROWS, TILE_DATES = 2000, 1024
+
+log = logging.getLogger(__name__)
 
 
 def _unit_vectors(bars: DataFrame) -> DataFrame:
-    measured = return_vectors(bars).selectExpr("*", "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS norm")
-    return measured.where(f"days >= {MIN_DAYS} AND norm > 0").selectExpr(
-        "symbol", "transform(vector, x -> x / norm) AS vector"
+    usable = return_vectors(bars).where(f"size(vector.days) >= {MIN_DAYS} AND energy > 0")
+    return usable.selectExpr(
+        "symbol", "struct(vector.days, transform(vector.moves, x -> x / sqrt(energy)) AS moves) AS vector"
     )
 
 
+def _with_sketch(vectors: DataFrame) -> DataFrame:
+    """Add each vector's `sketch`: dates are dealt to its columns with random signs. A short calendar loses nothing."""
+    calendar, draw = calendar_of(vectors), np.random.default_rng(0)
+    width = min(len(calendar), SKETCH_WIDTH)
+    columns, signs = draw.permutation(len(calendar)) % width, draw.choice([-1, 1], len(calendar))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, day, move = Entries.of(batch["vector"])
+            place = np.searchsorted(calendar, day)
+            cells = np.bincount(row * width + columns[place], move * signs[place], len(batch) * width)
+            yield batch.append_column("sketch", pa.array(list(cells.astype(np.float32).reshape(-1, width))))
+
+    return vectors.mapInArrow(sketch, f"{vectors.schema.toDDL()}, sketch ARRAY<FLOAT>")
+
+
 def _nearest_cells(vectors: DataFrame, pivots: np.ndarray, count: int) -> Column:
-    """The numbers of the `count` pivots nearest to `vector`."""
+    """The numbers of the `count` pivots nearest to `sketch`."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def nearest(batch: pd.Series) -> pd.Series:
@@ -41,7 +65,26 @@ def _nearest_cells(vectors: DataFrame, pivots: np.ndarray, count: int) -> Column
         ranked = (np.argsort(-(block @ shared.value.T), axis=1, kind="stable")[:, :count] for block in blocks)
         return pd.Series([cells for block in ranked for cells in block.astype(np.int32)])
 
-    return F.pandas_udf(nearest, "ARRAY<INT>")("vector")
+    return F.pandas_udf(nearest, "ARRAY<INT>")("sketch")
+
+
+def _best_in_tile(own: Entries, other: Entries, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the `own` vectors, the rows of its `count` nearest `other` ones, and their cosines."""
+    shape, days = (own.row[-1] + 1, other.row[-1] + 1), np.union1d(own.day, other.day)
+
+    def stretches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(days), TILE_DATES):
+            stretch = days[start : start + TILE_DATES]
+            yield own.dense(shape[0], stretch), other.dense(shape[1], stretch)
+
+    count = min(count, shape[1])
+    picks = np.argpartition(-sum(left @ right.T for left, right in stretches()), count - 1, axis=1)[:, :count]
+    # Added up strictly by date, a cosine does not depend on which other symbols share the tile.
+    cosines = np.zeros(picks.shape)
+    for left, right in stretches():
+        for rank, picked in enumerate(picks.T):
+            cosines[:, rank] = np.column_stack([cosines[:, rank], left * right[picked]]).cumsum(axis=1)[:, -1]
+    return picks, cosines.clip(-1, 1)
 
 
 def _search(seekers: DataFrame, members: DataFrame, count: int, tile_rows: int) -> DataFrame:
@@ -50,25 +93,22 @@ def _search(seekers: DataFrame, members: DataFrame, count: int, tile_rows: int)
     A crowded cell is cut into tiles on both sides, so no task holds more than a tile.
     """
 
-    def best_in_tile(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        own, other = np.stack(asking["vector"]), np.stack(offered["candidate"])
-        # One more than asked for, because a symbol may find itself.
-        keep = min(count + 1, len(other))
-        picks = np.argpartition(-(own @ other.T), keep - 1, axis=1)[:, :keep]
-        return pd.DataFrame(
-            {
-                "symbol": asking["symbol"].to_numpy().repeat(keep),
-                "neighbour": offered["neighbour"].to_numpy()[picks.ravel()],
-                "similarity": (own[:, None, :] * other[picks]).sum(axis=2).ravel().clip(-1, 1),
-            }
-        )
+    def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        picks, cosines = np.empty((0, 0), int), np.empty(0)
+        if asking.num_rows and offered.num_rows:
+            # One more than asked for, because a symbol may find itself.
+            picks, cosines = _best_in_tile(Entries.of(asking["vector"]), Entries.of(offered["candidate"]), count + 1)
+        found = {
+            "symbol": asking["symbol"].take(np.arange(len(picks)).repeat(picks.shape[1])),
+            "neighbour": offered["neighbour"].take(picks.ravel()),
+            "similarity": cosines.ravel(),
+        }
+        return pa.table(found)
 
     def tiles_per_cell(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile_rows}) AS {side}_tiles"))
 
-    # One row per cell, so never more than MAX_PIVOTS.
+    # One short row per pivot.
     layout = F.broadcast(tiles_per_cell(seekers, "seeker").join(tiles_per_cell(members, "member"), "cell"))
 
     def tiled(rows: DataFrame, side: str, other_side: str, *columns: str) -> GroupedData:
@@ -82,38 +122,48 @@ def _search(seekers: DataFrame, members: DataFrame, count: int, tile_rows: int)
 
     asking = tiled(seekers, "seeker", "member", "symbol", "vector")
     offered = tiled(members, "member", "seeker", "symbol AS neighbour", "vector AS candidate")
-    found = asking.cogroup(offered).applyInPandas(best_in_tile, "symbol STRING, neighbour STRING, similarity DOUBLE")
+    found = asking.cogroup(offered).applyInArrow(compare, "symbol STRING, neighbour STRING, similarity DOUBLE")
     position = f"row_number() {over(['symbol'], 'similarity DESC, neighbour')} AS position"
     ranked = found.where("symbol != neighbour").selectExpr("symbol", "neighbour", position, "similarity")
     return ranked.where(f"position <= {count}")
 
 
-def _cells_needed(vectors: DataFrame, members: DataFrame, pivots: np.ndarray, count: int, recall: float) -> int:
-    """How many cells the calibration symbols have to visit to find `recall` of their true neighbours."""
-    sample = vectors.orderBy(F.expr("xxhash64(symbol, 'calibration')")).limit(CALIBRATION_SYMBOLS)
+def _cells_needed(sample: DataFrame, members: DataFrame, pivots: np.ndarray, count: int, recall: float) -> int:
+    """How many cells the sampled symbols have to visit to find `recall` of their true neighbours."""
     exact = _search(sample.selectExpr("*", "0 AS cell"), members.withColumn("cell", F.lit(0)), count, TILE_ROWS)
     homes = exact.join(members.selectExpr("symbol AS neighbour", "cell"), "neighbour").join(sample, "symbol")
-    found = homes.select("vector", "cell").toArrow().to_pandas()
-    closeness = np.stack(found["vector"]) @ pivots.T
-    to_home = closeness[np.arange(len(found)), found["cell"]]
-    visits = (closeness >= to_home[:, None]).sum(axis=1)
+    found = homes.select("sketch", "cell").toArrow().to_pandas()
+    closeness = (pivots @ sketch for sketch in found["sketch"])
+    visits = [(to_pivots >= to_pivots[home]).sum() for to_pivots, home in zip(closeness, found["cell"])]
     return int(np.quantile(visits, recall, method="higher"))
 
 
-def similar_symbols(bars: DataFrame, count: int = 5, recall: float = 0.97, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Up to `count` neighbours per symbol with their true cosine `similarity`; about `recall` of the best are found."""
+def similar_symbols(
+    bars: DataFrame,
+    count: int = 5,
+    recall: float = 0.97,
+    tile_rows: int = TILE_ROWS,
+    calibration_symbols: int = CALIBRATION_SYMBOLS,
+) -> DataFrame:
+    """Up to `count` neighbours per symbol with their true cosine `similarity`; about `recall` of the best are found.
+
+    Recall is measured on `calibration_symbols` symbols, each of which is compared with the whole market.
+    """
     vectors = checkpoint(_unit_vectors(bars))
     symbols = vectors.count()
     if symbols < 2:
         return vectors.selectExpr("symbol", "symbol AS neighbour", "0 AS position", "0D AS similarity").where("false")
+    vectors = checkpoint(_with_sketch(vectors))
 
     # Symbols with the same vector are equally near to everyone, so a few can stand for all of them.
     copies = vectors.withColumn("copy", F.expr(f"row_number() {over(['vector'], 'symbol')}"))
-    cells = min(4 * math.isqrt(symbols), MAX_PIVOTS)
-    drawn = copies.where("copy = 1").orderBy(F.expr("xxhash64(symbol, 'pivot')")).limit(cells)
-    pivots = np.stack(drawn.toArrow().to_pandas()["vector"])
+    drawn = copies.where("copy = 1").orderBy(F.expr("xxhash64(symbol, 'pivot')")).limit(4 * math.isqrt(symbols))
+    pivots = np.stack(drawn.select("sketch").toArrow().to_pandas()["sketch"])
 
     candidates = copies.where(f"copy <= {count + 1}").drop("copy")
     members = checkpoint(candidates.withColumn("cell", _nearest_cells(vectors, pivots, 1)[0]))
-    visits = _nearest_cells(vectors, pivots, _cells_needed(vectors, members, pivots, count, recall))
-    return _search(vectors.withColumn("cell", F.explode(visits)), members, count, tile_rows)
+    sample = vectors.orderBy(F.expr("xxhash64(symbol, 'calibration')")).limit(calibration_symbols)
+    needed = _cells_needed(sample, members, pivots, count, recall)
+    log.info("each of %d symbols visits %d of %d cells", symbols, needed, len(pivots))
+    seekers = vectors.withColumn("cell", F.explode(_nearest_cells(vectors, pivots, needed)))
+    return _search(seekers, members, count, tile_rows)

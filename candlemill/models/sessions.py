@@ -19,9 +19,12 @@ def volume_profiles(bars: DataFrame, min_bars: int = 20) -> DataFrame:
     """For each symbol's day with volume, the share of it that each quarter of the day's bars has."""
     position, day_bars = f"(row_number() {over(SESSION_KEY)} - 1L)", f"count(*) {over(SESSION_KEY, frame=WHOLE)}"
     quartered = with_date(bars.where("v >= 0")).selectExpr(
-        *SESSION_KEY, "v", f"{len(SHARES)} * {position} div {day_bars} AS quarter"
+        *SESSION_KEY, "CAST(v AS DECIMAL(19,0)) AS v", f"{len(SHARES)} * {position} div {day_bars} AS quarter"
     )
-    shares = [f"try_divide(sum(IF(quarter = {index}, v, 0)), sum(v)) AS {name}" for index, name in enumerate(SHARES)]
+    shares = [
+        f"try_divide(CAST(sum(IF(quarter = {index}, v, 0)) AS DOUBLE), sum(v)) AS {name}"
+        for index, name in enumerate(SHARES)
+    ]
     days = quartered.groupBy(*SESSION_KEY).agg(*exprs(*shares, f"count(*) >= {min_bars} AND sum(v) > 0 AS is_usable"))
     return days.where("is_usable").drop("is_usable")
 

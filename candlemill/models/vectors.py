@@ -1,23 +1,45 @@
-"""Each symbol's daily returns as one vector over the market's calendar."""
+"""Each symbol's daily returns as one sparse vector, however long the market's calendar is."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from candlemill.operators.returns import limited_daily_returns, return_series
-from candlemill.session import checkpoint
 
-# Over ten years of calendar days. It bounds the dates-by-dates and pivots-by-dates matrices of the models.
-MAX_DATES = 4000
+
+class Entries(NamedTuple):
+    """The vectors of a batch in long form: for each return, the `row` of its symbol, its `day` and its `move`."""
+
+    row: np.ndarray
+    day: np.ndarray
+    move: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.Array | pa.ChunkedArray) -> Entries:
+        vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+        days, moves = vectors.flatten()
+        return cls(*(column.to_numpy() for column in (pc.list_parent_indices(days), days.flatten(), moves.flatten())))
+
+    def dense(self, rows: int, days: np.ndarray) -> np.ndarray:
+        """The matrix of a stretch of the sorted days on which any of the vectors has a return."""
+        matrix, inside = np.zeros((rows, len(days))), (days[0] <= self.day) & (self.day <= days[-1])
+        matrix[self.row[inside], np.searchsorted(days, self.day[inside])] = self.move[inside]
+        return matrix
 
 
 def return_vectors(bars: DataFrame) -> DataFrame:
-    """One row per symbol with a return: its number of `days`, and a `vector` with 0 for the other dates."""
-    returns = checkpoint(limited_daily_returns(bars))
-    dates = returns.selectExpr("array_sort(collect_set(unix_date(date)))").first()[0]
-    if len(dates) > MAX_DATES:
-        raise ValueError(f"the bars span {len(dates)} dates; pass a time range of at most {MAX_DATES}")
-    calendar = f"transform(CAST(array({', '.join(map(str, dates))}) AS ARRAY<INT>), day -> date_from_unix_date(day))"
-    blank = f"map_from_arrays({calendar}, array_repeat(0D, {len(dates)}))"
-    filled = f"map_values(map_zip_with({blank}, returns, (date, zero, move) -> coalesce(move, zero)))"
-    return return_series(returns).selectExpr("symbol", "size(returns) AS days", f"{filled} AS vector")
+    """One row per symbol with a return. Its `vector` has the sorted day numbers `days` and their `moves`."""
+    vector = "struct(transform(map_keys(returns), date -> unix_date(date)) AS days, map_values(returns) AS moves)"
+    return return_series(limited_daily_returns(bars)).selectExpr(
+        "symbol", f"{vector} AS vector", "aggregate(map_values(returns), 0D, (total, x) -> total + x * x) AS energy"
+    )
+
+
+def calendar_of(vectors: DataFrame) -> np.ndarray:
+    """The sorted day numbers on which any symbol has a return."""
+    return np.sort(vectors.selectExpr("explode(vector.days) AS day").distinct().toArrow()["day"].to_numpy())

@@ -92,10 +92,11 @@ def session_vwap(bars: DataFrame) -> DataFrame:
 def volume_spikes(bars: DataFrame, period: int = 20, factor: int = 5) -> DataFrame:
     """Bars with at least `factor` times the mean volume of the day's `period` bars before them."""
     just_before = over(SESSION_KEY, frame=f"ROWS BETWEEN {period} PRECEDING AND 1 PRECEDING")
+    # Decimals keep sums and multiples exact where they would overflow 64 bits.
+    volume = "CAST(v AS DECIMAL(19,0))"
     rolling = with_date(bars.where("v >= 0")).selectExpr(
-        "symbol", "ts", "v", f"row_number() {_DAY} - 1 AS position", f"sum(v) {just_before} AS recent"
+        "symbol", "ts", "v", f"row_number() {_DAY} - 1 AS position", f"sum({volume}) {just_before} AS recent"
     )
-    # Decimals keep the comparison exact for volumes whose multiples overflow 64 bits.
-    is_spike = f"CAST(v AS DECIMAL(19,0)) * {period} >= CAST(recent AS DECIMAL(19,0)) * {factor}"
+    is_spike = f"{volume} * {period} >= recent * {factor}"
     spikes = rolling.where(f"position >= {period} AND recent > 0 AND {is_spike}")
-    return spikes.selectExpr("symbol", "ts", "v", f"recent / {period} AS baseline", "v / baseline AS ratio")
+    return spikes.selectExpr("symbol", "ts", "v", f"CAST(recent AS DOUBLE) / {period} AS baseline", "v / baseline AS ratio")

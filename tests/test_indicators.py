@@ -159,3 +159,8 @@ def test_a_spike_is_compared_exactly_even_for_huge_volumes(spark):
     volumes = {"HIT": [usual] * 20 + [5 * usual], "MISS": [usual] * 20 + [5 * usual - 1], "DRY": [0] * 20 + [9]}
     bars = [bar(symbol, at(minute), 1, v=v) for symbol, day in volumes.items() for minute, v in enumerate(day)]
     assert rows(studies.volume_spikes(prices(spark, bars)), "symbol", "ts", "ratio") == [("HIT", at(20), 5.0)]
+
+
+def test_a_spike_is_found_where_the_recent_volume_overflows_64_bits(spark):
+    bars = [bar("AAA", at(minute), 1, v=size * 5 * 10**17) for minute, size in enumerate([1] * 20 + [5])]
+    assert rows(studies.volume_spikes(prices(spark, bars)), "ts", "ratio") == [(at(20), 5.0)]

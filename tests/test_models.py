@@ -37,15 +37,18 @@ def daily_bars(spark, closes_by_symbol: dict):
     return prices(spark, [item for history in histories for item in history])
 
 
-def test_the_market_factor_is_the_leading_singular_vector(spark, data_dir, bars):
-    matrix = return_matrix(bars).fillna(0)
+def assert_leading_vector(result: pd.DataFrame, stored) -> None:
+    matrix = return_matrix(stored).fillna(0)
     left, singular, _ = np.linalg.svd(matrix.to_numpy(), full_matrices=False)
-    result = to_pandas(learning.market_factor(spark, data_dir), "symbol")
     assert list(result["symbol"]) == list(matrix.index)
     np.testing.assert_allclose(result["loading"], left[:, 0] * np.sign(left[:, 0].sum()), atol=1e-9)
     np.testing.assert_allclose(result["explained_share"], singular[0] ** 2 / (singular**2).sum())
 
 
+def test_the_market_factor_is_the_leading_singular_vector(spark, data_dir, bars):
+    assert_leading_vector(to_pandas(learning.market_factor(spark, data_dir), "symbol"), bars)
+
+
 def test_a_market_without_moves_has_no_factor_and_no_neighbours(spark):
     for still in (prices(spark, []), daily_bars(spark, {"AAA": [5] * 12, "BBB": [7] * 12})):
         assert rows(market.market_factor(still)) == []
@@ -83,6 +86,26 @@ def test_neighbours_are_found_in_pure_noise_with_a_crowd_of_copies(spark):
     assert_good_neighbours(to_pandas(neighbours.similar_symbols(noise, tile_rows=300), "symbol", "position"), noise)
 
 
+def test_both_vector_models_take_a_calendar_of_any_length(spark):
+    draw = np.random.default_rng(2)
+    moves = draw.normal(0, 0.01, (24, 5001)) + draw.normal(0, 0.004, (4, 5001)).repeat(6, axis=0)
+    histories = {f"S{number}": closes for number, closes in enumerate(100 * (1 + moves).cumprod(axis=1))}
+    long = daily_bars(spark, histories).where("xxhash64(symbol, ts) % 10 != 0")
+    assert_leading_vector(to_pandas(market.market_factor(long), "symbol"), long)
+    assert_good_neighbours(to_pandas(neighbours.similar_symbols(long), "symbol", "position"), long)
+
+
+def test_the_factor_converges_where_no_move_stands_out(spark):
+    closes = 100 * (1 + np.random.default_rng(3).normal(0, 0.02, (300, 400))).cumprod(axis=1)
+    noise = daily_bars(spark, {f"S{number}": history for number, history in enumerate(closes)})
+    assert_leading_vector(to_pandas(market.market_factor(noise), "symbol"), noise)
+
+
+def test_volume_profiles_take_days_whose_volume_overflows_64_bits(spark):
+    huge = prices(spark, [item | {"v": 2**62} for item in series([1] * 20)])
+    assert rows(sessions.cluster_sessions(huge), *sessions.SHARES) == [(0.25,) * 4]
+
+
 def test_tiles_do_not_change_the_neighbours(sample):
     whole, tiled = (rows(neighbours.similar_symbols(sample, tile_rows=size)) for size in (1000, 2))
     assert sorted(whole) == sorted(tiled)
