@@ -14,8 +14,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import analyses, schemas
-from candlemill.jobs import alerting, daily, loading, publishing, setup
-from candlemill.jobs.ingest import ingest, report_runs
+from candlemill.functions.times import instant
+from candlemill.jobs import alerting, backup, daily, loading, publishing, setup
+from candlemill.jobs.ingest import ingest, load_vendor_files, report_runs
+from candlemill.jobs.latest import create_latest_tables, latest_rows
 from candlemill.jobs.retention import RETENTION_DAYS, apply_retention, trim_side_tables
 from candlemill.jobs.upkeep import run_upkeep
 from candlemill.jobs.views import expose_store
@@ -31,7 +33,6 @@ from candlemill.sources.database import Database
 from candlemill.sources.dataset import read_files, read_table, stream_files
 from candlemill.sources.store import Store
 from candlemill.sources.table import FORMAT_OPTIONS
-from candlemill.sources.vendor_files import READERS
 from candlemill.streaming import alerts, candles, joins, latest, live
 from candlemill.streaming.ingest import start_ingest
 
@@ -52,6 +53,8 @@ TABLE_OPTIONS = {
     "watchlist": WATCHLIST,
     "updates": INDICATOR_UPDATES,
     "rules": ALERT_RULES,
+    "changes": schemas.RULE_CHANGES,
+    "landings": schemas.LANDED_FILES,
     "requests": schemas.READ_REQUESTS,
 }
 OPTIONS = {
@@ -69,8 +72,11 @@ OPTIONS = {
     "data_dir": {"help": "folder with one <table>.parquet per table"},
     "folder": {"help": "folder in which the files land"},
     "table": {"choices": list(SIMPLE_STREAMS)},
-    "lateness": {"help": 'ignore bars later than this, such as "5 minutes", and never withdraw an alert'},
-    "file_format": {"choices": list(READERS)},
+    "lateness_s": {"type": int, "help": "seconds to wait for late bars (default: %(default)s)"},
+    "backup_folder": {"help": "folder of the backup, outside the store"},
+    "last": {"help": 'load only this period before the clock, such as "1d" or "5d" (default: everything)'},
+    "since": {"type": datetime.fromisoformat, "help": "ISO time before which no fetch is waiting (default: open)"},
+    "quarantine_days": {"type": int, "help": "days to keep in quarantine (default: as --days)"},
     "url": {"help": "JDBC URL of the database"},
     "jdbc_options": {"type": Path, "help": "JSON file with further JDBC options, such as user and password"},
     "days": {"type": int, "help": "days to keep or to show (default: %(default)s)"},
@@ -78,7 +84,7 @@ OPTIONS = {
     **{kind: {"type": int, "nargs": "+", "metavar": "PERIOD"} for kind in ("ema", "rsi", "sma")},
     **{name: {"type": int} for name in ("period", "limit", "hours")},
     "symbols": {"help": "comma list (default: all)"},
-    "spare_lists": {"type": int, "help": "spare the files of this many earlier versions of each table"},
+    "spare_hours": {"type": int, "help": "spare what was replaced within this many hours, for readers still at work"},
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see list-queries"},
 }
 COMMANDS: list[Callable] = []
@@ -92,7 +98,7 @@ def command(job: Callable) -> Callable:
 
 @command
 def init(store: Store, clock: datetime, vendor_rows: DataFrame | None = None, shards: int | None = None) -> None:
-    """Create the main tables if they are missing, and add starting bars without overwriting any."""
+    """Create the tables that are missing, and add starting bars without overwriting any."""
     if shards is not None:
         store.set_shards(shards)
     setup.bootstrap(store, clock, vendor_rows)
@@ -102,14 +108,28 @@ def init(store: Store, clock: datetime, vendor_rows: DataFrame | None = None, sh
 def import_files(store: Store, data_dir: str) -> None:
     """Copy prices and indicators from a data folder into the store."""
     setup.import_tables(store, {spec: read_table(store.spark, data_dir, spec) for spec in (PRICES, INDICATORS)})
+    create_latest_tables(store)
 
 
 @command
 def import_database(store: Store, url: str, jdbc_options: Path | None = None) -> DataFrame:
     """Copy prices and indicators from a SQL database into the store, and show control totals."""
+    create_latest_tables(store)
     return setup.import_database(store, Database(url, json.loads(jdbc_options.read_text()) if jdbc_options else {}))
 
 
+@command
+def back_up(store: Store, backup_folder: str) -> None:
+    """Copy prices and indicators, with control totals, to a new folder."""
+    backup.back_up(store, backup_folder)
+
+
+@command
+def restore(store: Store, backup_folder: str) -> None:
+    """Fill a new store from a backup, and verify it against the backup's control totals."""
+    backup.restore(store, backup_folder)
+
+
 @command
 def load(store: Store, vendor_rows: DataFrame, watchlist: DataFrame, clock: datetime) -> DataFrame:
     """Load the watched symbols' vendor rows into prices and indicators, and show counts per symbol."""
@@ -130,15 +150,18 @@ def stream(store: Store, table: str, folder: str, every: str | None = None) -> N
 
 
 @command
-def stream_alerts(
-    store: Store, folder: str, rules: DataFrame, lateness: str | None = None, every: str | None = None
+def stream_alerts(store: Store, folder: str, rules: DataFrame, every: str | None = None) -> None:
+    """Fire and resolve price rules from Parquet files of bars as they land. A late bar can withdraw an alert."""
+    alerts.start_alert_transitions(store, stream_files(store.spark, folder, PRICES), rules, every).awaitTermination()
+
+
+@command
+def live_alerts(
+    store: Store, folder: str, rules: DataFrame, lateness_s: int = live.STANDARD_LATENESS_S, every: str | None = None
 ) -> None:
-    """Fire and resolve price rules from Parquet files of bars as they land."""
-    bars = stream_files(store.spark, folder, PRICES)
-    if lateness:
-        live.start_live_notifications(store, bars, rules, lateness, every=every).awaitTermination()
-    else:
-        alerts.start_alert_transitions(store, bars, rules, every).awaitTermination()
+    """Write final messages for price rules from Parquet files of a feed's numbered batches; keep late bars aside."""
+    feed = stream_files(store.spark, folder, schemas.BAR_FEED)
+    live.start_live_notifications(store, feed, rules, lateness_s, every=every).awaitTermination()
 
 
 @command
@@ -155,9 +178,16 @@ def load_prices(store: Store, vendor_rows: DataFrame, clock: datetime) -> str:
 
 
 @command
-def load_text(store: Store, folder: str, file_format: str, clock: datetime) -> str:
-    """Upsert the bars of a folder of vendor CSV or JSON files into prices."""
-    return f"{loading.load_vendor_lines(store, READERS[file_format](store.spark, folder), clock)} valid lines"
+def load_files(
+    store: Store,
+    folder: str,
+    clock: datetime,
+    landings: DataFrame | None = None,
+    symbol: str | None = None,
+    last: str | None = None,
+) -> DataFrame:
+    """Load the vendor files in a folder's csv and json subfolders into prices and indicators, and show counts."""
+    return load_vendor_files(store, folder, clock, landings, symbol, last)
 
 
 @command
@@ -188,9 +218,11 @@ def run_report(store: Store, fetches: DataFrame, vendor_rows: DataFrame) -> Data
 
 
 @command
-def upkeep(store: Store, vendor_rows: DataFrame, clock: datetime, days: int = RETENTION_DAYS) -> DataFrame:
+def upkeep(
+    store: Store, vendor_rows: DataFrame, clock: datetime, days: int = RETENTION_DAYS, since: datetime | None = None
+) -> DataFrame:
     """Load all fetches that are still waiting, then apply retention."""
-    return run_upkeep(store, vendor_rows, clock, days)
+    return run_upkeep(store, vendor_rows, clock, days, since)
 
 
 @command
@@ -200,15 +232,22 @@ def retention(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> Data
 
 
 @command
-def trim(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> None:
+def trim(store: Store, clock: datetime, days: int = RETENTION_DAYS, quarantine_days: int | None = None) -> None:
     """Drop the expired days of quarantine, records, outboxes and the streams' tables."""
-    trim_side_tables(store, clock, days)
+    trim_side_tables(store, clock, days, quarantine_days)
 
 
 @command
-def superseded(store: Store, spare_lists: int = 12) -> str:
+def superseded(store: Store, clock: datetime, spare_hours: int = 6) -> DataFrame:
     """List the folders that no table needs any more. Nothing is deleted."""
-    return "\n".join(store.superseded_paths(spare_lists))
+    is_stale = f"path IS NOT NULL AND replaced_at <= {instant(clock - timedelta(hours=spare_hours))}"
+    return store.folders().where(is_stale).select("table_name", "path", "replaced_at")
+
+
+@command
+def list_tables(store: Store) -> str:
+    """List the store's tables by their names in Spark's catalog."""
+    return "\n".join(store.table(spec).name for spec in store.tables())
 
 
 @command
@@ -231,6 +270,14 @@ def check_rules(store: Store, rules: DataFrame, clock: datetime, receiver: str =
     alerting.check_rules(store, rules, store.scan(PRICES), store.scan(INDICATORS), clock, receiver)
 
 
+@command
+def catch_up_rules(
+    store: Store, rules: DataFrame, changes: DataFrame, clock: datetime, receiver: str = alerting.DEFAULT_RECEIVER
+) -> None:
+    """Check every minute since the last such run, with the rules as their change log had them at that minute."""
+    alerting.catch_up_rules(store, rules, changes, store.scan(PRICES), store.scan(INDICATORS), clock, receiver)
+
+
 @command
 def notify(store: Store, rules: DataFrame, receiver: str = alerting.DEFAULT_RECEIVER) -> None:
     """Write a message for every time in the stored history that a price rule fired or resolved."""
@@ -254,7 +301,7 @@ def quotes(
 @command
 def latest_quotes(store: Store, symbols: str | None = None) -> DataFrame:
     """Show the newest quote of each symbol."""
-    return reads.latest_quotes(store.scan(PRICES, reads.listed_symbols(symbols)), symbols)
+    return reads.latest_quotes(latest_rows(store, PRICES), symbols)
 
 
 @command
@@ -275,14 +322,13 @@ def indicators(
 @command
 def latest_indicators(store: Store, symbol: str | None = None, indicator_type: str | None = None) -> DataFrame:
     """Show the newest value of each indicator series."""
-    values = store.scan(INDICATORS, [symbol.upper()] if symbol else [])
-    return reads.latest_indicator_values(values, symbol, indicator_type)
+    return reads.latest_indicator_values(latest_rows(store, INDICATORS), symbol, indicator_type)
 
 
 @command
 def available_indicators(store: Store) -> DataFrame:
     """Show the stored indicator types with their periods."""
-    return reads.indicator_catalogue(store.read(INDICATORS))
+    return reads.indicator_catalogue(latest_rows(store, INDICATORS))
 
 
 @command
@@ -324,8 +370,7 @@ def list_analyses() -> str:
 @command
 def sql(store: Store, statement: str) -> DataFrame:
     """Run a SQL statement over the store's tables and views."""
-    # Exposing a table lists its files, so those that the statement cannot mean are left out.
-    expose_store(store, also=[spec for spec in store.tables() if spec.name in statement.lower()])
+    expose_store(store)
     return store.spark.sql(statement)
 
 
@@ -384,7 +429,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = given["job"]
     arguments = {name: _argument(name, given.get(name)) for name in inspect.signature(job).parameters}
-    if "store" in arguments and job not in (init, import_files, import_database) and not arguments["store"].exists():
+    creates_store = job in (init, import_files, import_database, restore)
+    if "store" in arguments and not creates_store and not arguments["store"].exists():
         raise SystemExit(f"there is no store at {given['store']}; create it with init")
 
     try:

@@ -1,4 +1,4 @@
-"""Shorthand for aggregate lists, window clauses and costly expressions."""
+"""Shorthand for aggregate lists, window clauses, costly expressions and strings."""
 
 from __future__ import annotations
 
@@ -33,3 +33,8 @@ def over(keys: Sequence[str], order: str = "ts", frame: str = "") -> str:
 def last_rows(count: int) -> str:
     """The frame of the last `count` rows, the current one included."""
     return f"ROWS BETWEEN {count - 1} PRECEDING AND CURRENT ROW"
+
+
+def literal(text: str) -> str:
+    """`text` as an SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -25,11 +25,6 @@ def instant(moment: datetime) -> str:
     return f"timestamp_micros({(as_utc(moment) - _EPOCH) // timedelta(microseconds=1)}L)"
 
 
-def in_calendar(ts: str) -> str:
-    """Whether `ts` lies in the UTC years 1 to 9999. An offset can push a placeholder date beyond them."""
-    return f"({ts} BETWEEN {instant(datetime.min)} AND {instant(datetime.max)})"
-
-
 def shift(ts: str, seconds: int | str) -> str:
     """`ts` moved by a number of elapsed seconds, whatever local clocks do meanwhile."""
     return f"timestamp_micros(unix_micros({ts}) + 1000000L * ({seconds}))"

@@ -6,22 +6,52 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.times import instant
+from candlemill.functions.times import MINUTE, as_utc, instant
 from candlemill.jobs.writes import insert_absent, keep_newest
 from candlemill.operators.alerts import alert_messages, price_transitions, threshold_alerts
-from candlemill.schemas import ALERT_OUTBOX, CHECK_OUTBOX, RULE_STATUSES
+from candlemill.operators.filters import time_range
+from candlemill.operators.merge import newest_per_key
+from candlemill.operators.rule_versions import BEFORE_ALL_MINUTES, deciding_evaluations, news, versions_in_force
+from candlemill.schemas import ALERT_OUTBOX, CHECK_OUTBOX, CHECK_PROGRESS, RULE_STATUSES, TRIMMED_STATUSES, TableSpec
 from candlemill.session import cached
 from candlemill.sources.store import Store
 
 DEFAULT_RECEIVER = "price-alerts"
 
 
+def _trimmed(store: Store, outbox: TableSpec) -> DataFrame:
+    return store.read(TRIMMED_STATUSES).where(f"outbox = '{outbox.name}'").drop("outbox")
+
+
+def not_trimmed(store: Store, outbox: TableSpec, messages: DataFrame) -> DataFrame:
+    """The `messages` that are newer than all that trimming has taken out of the outbox for their rule."""
+    gone = _trimmed(store, outbox).selectExpr("rule_id", "evaluated_at AS trimmed_until")
+    newer = messages.join(gone, "rule_id", "left").where("coalesce(evaluated_at > trimmed_until, true)")
+    return newer.drop("trimmed_until")
+
+
+def last_statuses(store: Store, outbox: TableSpec) -> DataFrame:
+    """The `status` and time of each rule's last message in an outbox, even if that message was trimmed."""
+    every = store.read(outbox).select(*RULE_STATUSES.columns).unionByName(_trimmed(store, outbox))
+    return newest_per_key(every, RULE_STATUSES.key, "evaluated_at")
+
+
 def notify(store: Store, rules: DataFrame, bars: DataFrame, receiver: str = DEFAULT_RECEIVER) -> None:
     """Put a message into `alert_outbox` for each time in all of `bars` that a price rule fired or resolved.
 
-    A message that is in the outbox already is not added again.
+    A message that is in the outbox already, or was trimmed from it, is not added again.
     """
-    insert_absent(store.table(ALERT_OUTBOX), alert_messages(price_transitions(rules, bars), receiver))
+    messages = alert_messages(price_transitions(rules, bars), receiver)
+    insert_absent(store.table(ALERT_OUTBOX), not_trimmed(store, ALERT_OUTBOX, messages))
+
+
+def _report(store: Store, evaluations: DataFrame, receiver: str) -> None:
+    """Messages are written before statuses, which lets a rerun neither lose nor double one."""
+    statuses = store.table(RULE_STATUSES)
+    with cached(news(evaluations, statuses.read())) as changes:
+        if not changes.isEmpty():
+            insert_absent(store.table(CHECK_OUTBOX), alert_messages(changes, receiver, keep=["change_id"]))
+            keep_newest(statuses, changes, "evaluated_at")
 
 
 def check_rules(
@@ -35,17 +65,38 @@ def check_rules(
     """Evaluate all active rules once, and put a message into `check_outbox` for each whose status changed.
 
     This is the job to run every minute: it reads only the rules' lookbacks, and `rule_statuses`
-    remembers the rest, so rules may be added or edited between runs. Messages are written before
-    statuses, which lets a rerun with the same clock neither lose nor double one.
+    remembers the rest, so rules may be added or edited between runs.
     """
-    statuses = store.table(RULE_STATUSES)
     states = threshold_alerts(rules, bars, indicators, clock)
     found = states.where("state != 'no_data'").selectExpr(
-        "rule_id", "value", f"{instant(clock)} AS evaluated_at", "IF(state = 'firing', 'firing', 'resolved') AS status"
+        "rule_id",
+        "value",
+        f"{instant(clock)} AS evaluated_at",
+        "IF(state = 'firing', 'firing', 'resolved') AS status",
+        "CAST(NULL AS BIGINT) AS change_id",
     )
-    known = statuses.read().selectExpr("rule_id", "status AS known_status", "evaluated_at AS known_since")
-    is_news = "status != coalesce(known_status, 'resolved') AND coalesce(evaluated_at > known_since, true)"
-    with cached(found.join(known, "rule_id", "left").where(is_news)) as changes:
-        if not changes.isEmpty():
-            insert_absent(store.table(CHECK_OUTBOX), alert_messages(changes.join(rules, "rule_id"), receiver))
-            keep_newest(statuses, changes, "evaluated_at")
+    _report(store, found.join(rules, "rule_id"), receiver)
+
+
+def catch_up_rules(
+    store: Store,
+    rules: DataFrame,
+    changes: DataFrame,
+    bars: DataFrame,
+    indicators: DataFrame,
+    clock: datetime,
+    receiver: str = DEFAULT_RECEIVER,
+) -> None:
+    """Like `check_rules` at every whole minute since this job's last run, with the rules as they stood at that minute.
+
+    `rules` are the starting rules and `changes` their change log. How the minutes are split among
+    runs does not matter, so a missed run loses nothing. The first run covers all history.
+    """
+    progress = store.table(CHECK_PROGRESS)
+    (done,) = progress.read().first() or (BEFORE_ALL_MINUTES,)
+    now = int(as_utc(clock).timestamp() // MINUTE)
+    if now > done:
+        versions = versions_in_force(rules, changes, done + 1, now)
+        seen = (time_range(points, end=clock) for points in (bars, indicators))
+        _report(store, deciding_evaluations(versions, *seen), receiver)
+        progress.replace(store.spark.sql(f"SELECT {now}L AS last_minute"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from candlemill.jobs.writes import restate
 from candlemill.operators.candles import daily_aggregates, daily_ohlcv
 from candlemill.schemas import DAILY_AGGREGATES, DAILY_OHLCV, PRICES, SESSION_KEY
+from candlemill.sources.partitions import Partition
 from candlemill.sources.store import Store
 
 
@@ -25,8 +26,8 @@ def refresh_days(store: Store, days: DataFrame) -> None:
 
     A revised bar can lower a day's high, so a day is computed afresh and not patched.
     """
-    summary = store.table(DAILY_OHLCV)
-    partitions = summary.partitions_of(days)
+    prices = store.table(PRICES)
+    shards = prices.partitions_of(days, dated_by="date")
     # Summing up first leaves one row per day to join, in place of every bar.
-    fresh = daily_ohlcv(store.table(PRICES).read(partitions)).join(days, list(SESSION_KEY), "left_semi")
-    restate(summary, fresh, days, partitions)
+    fresh = daily_ohlcv(prices.read(shards)).join(days, list(SESSION_KEY), "left_semi")
+    restate(store.table(DAILY_OHLCV), fresh, days, {Partition(shard.day) for shard in shards})

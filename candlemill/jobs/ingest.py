@@ -1,4 +1,4 @@
-"""The loader: vendor rows become stored prices and indicators."""
+"""The loader: vendor rows and vendor files become stored prices and indicators."""
 
 from __future__ import annotations
 
@@ -8,15 +8,27 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import exprs
 from candlemill.functions.times import as_utc, instant
-from candlemill.jobs.loading import quarantine_values, quarantine_vendor_rows
+from candlemill.jobs.loading import quarantine_lines, quarantine_values, quarantine_vendor_rows
 from candlemill.jobs.writes import restate, upsert_rows
 from candlemill.operators.filters import watched, watched_symbols
+from candlemill.operators.history import days_of
 from candlemill.operators.indicators import STANDARD, IndicatorSet, session_indicators, stack_indicators
+from candlemill.operators.joins import cached_lookup
 from candlemill.operators.normalize import newest_bars, storable_values
 from candlemill.operators.reports import fetch_outcomes, run_report
-from candlemill.schemas import FETCH_OUTCOMES, INDICATORS, INGEST_COUNTS, PRICES
+from candlemill.schemas import FETCH_OUTCOMES, INDICATORS, INGEST_COUNTS, PRICES, SESSION_KEY
 from candlemill.session import cached, run_together
+from candlemill.sources.partitions import Partition, Partitions, day_number
 from candlemill.sources.store import Store
+from candlemill.sources.vendor_files import LINE_ORDER, read_landing
+
+
+def _day_of(clock: datetime) -> Partitions:
+    return [Partition(day_number(as_utc(clock).date()))]
+
+
+def _recorded_counts(store: Store, clock: datetime) -> DataFrame:
+    return store.table(INGEST_COUNTS).read(_day_of(clock)).where(f"run_at = {instant(clock)}")
 
 
 def _record_counts(store: Store, watchlist: DataFrame, bars: DataFrame, values: DataFrame, clock: datetime) -> None:
@@ -31,7 +43,7 @@ def _record_counts(store: Store, watchlist: DataFrame, bars: DataFrame, values:
         *exprs(f"{instant(clock)} AS run_at", "sum(prices) AS prices", "sum(indicators) AS indicators")
     )
     table = store.table(INGEST_COUNTS)
-    today = table.partitions_on(as_utc(clock).date())
+    today = _day_of(clock)
     table.replace(table.read(today).where(f"run_at != {instant(clock)}").unionByName(counts), today)
 
 
@@ -62,8 +74,47 @@ def ingest(
             )
 
     run_together(store.spark, load, lambda: quarantine_vendor_rows(store, vendor_rows))
-    counts = store.table(INGEST_COUNTS)
-    return counts.read(counts.partitions_on(as_utc(clock).date())).where(f"run_at = {instant(clock)}")
+    return _recorded_counts(store, clock)
+
+
+def winning_lines(lines: DataFrame) -> DataFrame:
+    """For each bar, the valid line that comes last in `LINE_ORDER`, as a bar with its `file_name`."""
+    ordered = lines.selectExpr("*", f"struct({', '.join(LINE_ORDER)}) AS line_order")
+    return newest_bars(ordered, "line_order", keep=["line_order", "file_name"]).drop("line_order")
+
+
+def load_vendor_files(
+    store: Store,
+    folder: str,
+    clock: datetime,
+    landings: DataFrame | None = None,
+    symbol: str | None = None,
+    period: str | None = None,
+) -> DataFrame:
+    """Load a landing folder into prices and indicators, and return each symbol's count of both.
+
+    See `read_landing` for the folder and the other arguments. A file may hold any part of a day, so
+    indicators come from all stored bars of each day that it touches. A rerun completes a stopped load.
+    """
+    prices = store.table(PRICES)
+    with (
+        cached(read_landing(store.spark, folder, clock, landings, symbol, period)) as lines,
+        cached(winning_lines(lines)) as bars,
+        cached_lookup(days_of(bars)) as days,
+    ):
+        partitions = prices.partitions_of(days, dated_by="date")
+        run_together(
+            store.spark, lambda: upsert_rows(prices, bars, clock, partitions), lambda: quarantine_lines(store, lines)
+        )
+        with cached(session_indicators(prices.scan(partitions).join(days, list(SESSION_KEY), "left_semi"))) as by_bar:
+            values = stack_indicators(by_bar)
+            run_together(
+                store.spark,
+                lambda: upsert_rows(store.table(INDICATORS), storable_values(values), clock, partitions),
+                lambda: quarantine_values(store, values, clock),
+                lambda: _record_counts(store, bars, bars, storable_values(values), clock),
+            )
+    return _recorded_counts(store, clock)
 
 
 def report_runs(store: Store, fetches: DataFrame, vendor_rows: DataFrame) -> DataFrame:

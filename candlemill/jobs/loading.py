@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import instant
+from candlemill.jobs.latest import follow_writes
 from candlemill.jobs.writes import insert_absent, upsert_rows
 from candlemill.operators.history import with_date
 from candlemill.operators.indicators import (
@@ -22,7 +23,6 @@ from candlemill.operators.merge import newest_per_key, upsert
 from candlemill.operators.normalize import newest_bars, rejected_bars, rejected_values, storable_values
 from candlemill.schemas import (
     BAR_KEY,
-    BAR_VALUES,
     INDICATOR_KEY,
     INDICATORS,
     PRICE_CHANGES,
@@ -57,8 +57,9 @@ def quarantine_oversized(
 ) -> None:
     """`quarantine_values` for a job whose values are too many to keep at hand. It computes only the days at risk."""
     with cached_lookup(days_at_risk_of_overflow(bars)) as days:
-        at_risk = with_date(bars).join(days, list(SESSION_KEY), "left_semi")
-        quarantine_values(store, indicator_values(at_risk, wanted, within), clock)
+        if not days.isEmpty():
+            at_risk = with_date(bars).join(days, list(SESSION_KEY), "left_semi")
+            quarantine_values(store, indicator_values(at_risk, wanted, within), clock)
 
 
 def quarantine_lines(store: Store, lines: DataFrame) -> None:
@@ -78,10 +79,11 @@ def load_prices(store: Store, vendor_rows: DataFrame, clock: datetime) -> int:
     def merge_batch() -> int:
         with cached(newest_bars(vendor_rows)) as bars:
             partitions = prices.partitions_of(bars)
-            merged = upsert(prices.read(partitions), bars, BAR_KEY, clock)
-            changes = merged.where("action != 'untouched'").selectExpr("*", f"{instant(clock)} AS merged_at")
-            insert_absent(store.table(PRICE_CHANGES), changes)
-            prices.replace(merged, partitions)
+            with cached(upsert(prices.read(partitions), bars, BAR_KEY, clock)) as merged:
+                changes = merged.where("action != 'untouched'").selectExpr("*", f"{instant(clock)} AS merged_at")
+                insert_absent(store.table(PRICE_CHANGES), changes)
+                prices.replace(merged, partitions)
+            follow_writes(prices, partitions)
             return _deliveries(bars)
 
     return run_together(store.spark, merge_batch, lambda: quarantine_vendor_rows(store, vendor_rows))[0]
@@ -96,17 +98,6 @@ def audited_prices(store: Store, clock: datetime) -> DataFrame:
     return everything.selectExpr(*PRICES.columns, "coalesce(action, 'untouched') AS action")
 
 
-def load_vendor_lines(store: Store, lines: DataFrame, clock: datetime) -> int:
-    """Upsert what a `vendor_files` reader gives into `prices`, and return the number of valid lines.
-
-    Files carry no sequence number, so the file whose name sorts last wins, and within it the greatest values.
-    """
-    quarantine_lines(store, lines)
-    with cached(newest_bars(lines, f"struct(file_path, {', '.join(BAR_VALUES)})", keep=["file_path"])) as bars:
-        upsert_rows(store.table(PRICES), bars, clock)
-        return _deliveries(bars)
-
-
 def load_indicator_updates(store: Store, updates: DataFrame, clock: datetime) -> int:
     """Upsert values into `indicators`, the highest `update_id` winning, and return the number of valid updates."""
     valid = storable_values(updates)
@@ -127,5 +118,6 @@ def backfill_indicators(store: Store, bars: DataFrame, wanted: IndicatorSet, clo
         stored = indicators.read(partitions)
         merged = upsert(stored.where(wanted.condition), calculate_indicators(bars, wanted), INDICATOR_KEY, clock)
         indicators.replace(merged.drop("action").unionByName(stored.where(f"NOT {wanted.condition}")), partitions)
+        follow_writes(indicators, partitions)
 
     run_together(store.spark, merge_series, lambda: quarantine_oversized(store, bars, wanted, clock))

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from candlemill.jobs.latest import latest_rows
 from candlemill.jobs.writes import insert_absent
 from candlemill.operators.filters import MAX_HOURS, lookback, watched
 from candlemill.operators.reads import quote_records
@@ -20,23 +21,25 @@ from candlemill.operators.requests import (
 from candlemill.schemas import INDICATORS, PRICES, QUOTE_EXPORT, REJECTED_REQUESTS
 from candlemill.sources.store import Store
 
-# For each endpoint of the read service: how its requests are answered, and from which table.
+# For each endpoint of the read service: how its requests are answered, from which table, and from which of its rows.
 ENDPOINTS = {
-    "quotes": (serve_quotes, PRICES),
-    "quotes/latest": (serve_latest_quotes, PRICES),
-    "indicators": (serve_indicators, INDICATORS),
-    "indicators/latest": (serve_latest_indicators, INDICATORS),
-    "indicators/available": (serve_catalogue, INDICATORS),
+    "quotes": (serve_quotes, PRICES, Store.scan),
+    "quotes/latest": (serve_latest_quotes, PRICES, latest_rows),
+    "indicators": (serve_indicators, INDICATORS, Store.scan),
+    "indicators/latest": (serve_latest_indicators, INDICATORS, latest_rows),
+    "indicators/available": (serve_catalogue, INDICATORS, latest_rows),
 }
 
 
 def export_quotes(
     store: Store, bars: DataFrame, watchlist: DataFrame, clock: datetime, hours: int = MAX_HOURS
 ) -> str:
-    """Replace `quote_export` with the watched symbols' recent quotes, and return its folder of JSON lines."""
-    export = store.table(QUOTE_EXPORT)
-    export.replace(quote_records(watched(lookback(bars, clock, hours), watchlist)))
-    return export.paths()[0]
+    """Replace the table `quote_export` with the watched symbols' recent quotes, and return its folder of JSON lines.
+
+    The table's name is what stays the same. Its folder is new each time, so nobody reads half an export.
+    """
+    store.table(QUOTE_EXPORT).replace(quote_records(watched(lookback(bars, clock, hours), watchlist)))
+    return store.folders().where(f"table_name = '{QUOTE_EXPORT.name}' AND replaced_at IS NULL").first().path
 
 
 def record_rejected_requests(store: Store, requests: DataFrame) -> None:
@@ -46,6 +49,6 @@ def record_rejected_requests(store: Store, requests: DataFrame) -> None:
 
 def answer_requests(store: Store, requests: DataFrame, endpoint: str) -> DataFrame:
     """Answer all requests for one of the `ENDPOINTS` from the store, and record the requests that are refused."""
-    serve, spec = ENDPOINTS[endpoint]
+    serve, spec, rows = ENDPOINTS[endpoint]
     record_rejected_requests(store, requests)
-    return serve(requests, store.scan(spec))
+    return serve(requests, rows(store, spec))

@@ -9,12 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from candlemill.functions.times import as_utc, instant
-from candlemill.jobs.writes import retry_on_conflict
+from candlemill.jobs.latest import latest_table
+from candlemill.jobs.writes import keep_newest
 from candlemill.operators.merge import newest_per_key
-from candlemill.schemas import DAY_ENDS, MAIN_TABLES, SIDE_TABLES, TableSpec
+from candlemill.schemas import DAY_ENDS, MAIN_TABLES, OUTBOXES, QUARANTINE_TABLES, SIDE_TABLES, TRIMMED_STATUSES, TableSpec
 from candlemill.session import run_together
+from candlemill.sources.partitions import Partition, day_number
 from candlemill.sources.store import Store
-from candlemill.sources.table import Partition, Table
+from candlemill.sources.table import Table
 
 RETENTION_DAYS = 30
 
@@ -27,8 +29,8 @@ def _cutoff(clock: datetime, days: int) -> datetime:
     return as_utc(clock) - timedelta(days=days)
 
 
-def _partitions_before(table: Table, day: date) -> set[Partition]:
-    return {partition for partition in table.partitions() if partition.date and partition.date < day}
+def _partitions_before(table: Table, day: int) -> set[Partition]:
+    return {partition for partition in table.partitions() if partition.day is not None and partition.day < day}
 
 
 def expire(table: Table, cutoff: datetime) -> int:
@@ -36,12 +38,14 @@ def expire(table: Table, cutoff: datetime) -> int:
 
     Whole dates simply leave the table, and only the cutoff's own date is rewritten.
     """
-    day, is_expired = as_utc(cutoff).date(), f"{table.spec.dated_by} < {instant(cutoff)}"
-    boundary = table.partitions_on(day)
-    affected = _partitions_before(table, day) | boundary
+    day, is_expired = day_number(as_utc(cutoff).date()), f"{table.spec.dated_by} < {instant(cutoff)}"
+    affected = _partitions_before(table, day + 1)
+    boundary = {partition for partition in affected if partition.day == day}
     expired = table.read(affected).where(is_expired).count()
     if expired:
         table.replace(table.read(boundary).where(f"NOT {is_expired}"), affected)
+    if latest := latest_table(table):
+        latest.replace(latest.read().where(f"NOT {is_expired}"))
     log.info("dropped %d expired rows from %s", expired, table.spec.name)
     return expired
 
@@ -51,7 +55,7 @@ def apply_retention(store: Store, clock: datetime, days: int = RETENTION_DAYS) -
     cutoff = _cutoff(clock, days)
 
     def clean(spec: TableSpec) -> DataFrame:
-        deleted = retry_on_conflict(lambda: expire(store.table(spec), cutoff))
+        deleted = expire(store.table(spec), cutoff)
         return store.read(spec).selectExpr(
             f"'{spec.name}' AS table_name",
             f"{deleted}L AS rows_deleted",
@@ -62,23 +66,32 @@ def apply_retention(store: Store, clock: datetime, days: int = RETENTION_DAYS) -
     return reduce(DataFrame.unionByName, run_together(store.spark, *(partial(clean, spec) for spec in MAIN_TABLES)))
 
 
-def _trim(store: Store, spec: TableSpec, first_day: date) -> None:
-    table = store.table(spec)
+def _trim(table: Table, first_day: date) -> None:
+    spec, expired = table.spec, _partitions_before(table, day_number(first_day))
+    if not expired:
+        return
     if spec in DAY_ENDS.values():
         # Each series keeps its last expired day, which carries a rule's state or an open outage.
-        slots = table.read().selectExpr("*", f"IF(date < DATE '{first_day}', NULL, date) AS slot")
-        table.replace(newest_per_key(slots, [*spec.key[:-1], "slot"], "date"))
-    elif expired := _partitions_before(table, first_day):
-        table.drop(expired)
-        log.info("dropped %d expired partitions from %s", len(expired), spec.name)
-
-
-def trim_side_tables(store: Store, clock: datetime, days: int = RETENTION_DAYS) -> None:
+        table.replace(newest_per_key(table.read(expired), spec.key[:-1], "date"), expired)
+        return
+    if spec in OUTBOXES:
+        going = table.read(expired).selectExpr("*", f"'{spec.name}' AS outbox")
+        keep_newest(table.store.table(TRIMMED_STATUSES), going, "evaluated_at")
+    table.drop(expired)
+    log.info("dropped %d expired partitions from %s", len(expired), spec.name)
+
+
+def trim_side_tables(
+    store: Store, clock: datetime, days: int = RETENTION_DAYS, quarantine_days: int | None = None
+) -> None:
     """Drop the days that ended more than `days` ago from quarantine, records, outboxes and the streams' tables.
 
-    A stream can no longer revise a day that is gone, so `days` must exceed the greatest lateness.
+    `quarantine_days` gives quarantine a term of its own. Each rule's last dropped message is
+    remembered first, so the rule keeps its status and no dropped message is written again. A stream can
+    no longer revise a day that is gone, so `days` must exceed the greatest lateness.
     """
     first_day = _cutoff(clock, days).date()
+    first_in_quarantine = first_day if quarantine_days is None else _cutoff(clock, quarantine_days).date()
     for spec in store.tables():
         if spec in SIDE_TABLES:
-            retry_on_conflict(partial(_trim, store, spec, first_day))
+            _trim(store.table(spec), first_in_quarantine if spec in QUARANTINE_TABLES else first_day)

@@ -8,6 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from candlemill.jobs.daily import rebuild_daily_aggregates
+from candlemill.jobs.latest import create_latest_tables
 from candlemill.jobs.views import expose_store
 from candlemill.jobs.writes import insert_absent
 from candlemill.operators.merge import stamped
@@ -35,7 +37,7 @@ def import_database(store: Store, database: Database) -> DataFrame:
 
 
 def bootstrap(store: Store, clock: datetime, vendor_rows: DataFrame | None = None) -> None:
-    """Create the main tables if they are missing, add starting bars, and expose the store to SQL.
+    """Create the tables that are missing, add starting bars, build the daily aggregates and expose the store to SQL.
 
     A starting bar never overwrites a stored one, so among several for one key the first wins.
     """
@@ -44,4 +46,6 @@ def bootstrap(store: Store, clock: datetime, vendor_rows: DataFrame | None = Non
     if vendor_rows is not None:
         first_versions = newest_bars(vendor_rows, order="~row_id")
         insert_absent(store.table(PRICES), stamped(first_versions, clock))
+    bars = store.read(PRICES)
+    run_together(store.spark, lambda: create_latest_tables(store), lambda: rebuild_daily_aggregates(store, bars))
     expose_store(store)

@@ -13,48 +13,77 @@ from candlemill.functions.times import instant
 from candlemill.jobs.loading import quarantine_oversized, quarantine_vendor_rows
 from candlemill.jobs.retention import RETENTION_DAYS, apply_retention
 from candlemill.jobs.writes import upsert_rows
-from candlemill.operators.indicators import STANDARD, IndicatorSet, session_indicators, stack_indicators
-from candlemill.operators.merge import absent_rows, newest_per_key
+from candlemill.operators.indicators import STANDARD, session_indicators, stack_indicators
+from candlemill.operators.joins import broadcast_if_small, join_by_bar
+from candlemill.operators.merge import absent_rows
 from candlemill.operators.normalize import newest_bars, storable_values
-from candlemill.schemas import BAR_KEY, INDICATORS, LOADED_FETCHES, PRICES
-from candlemill.session import cached, run_together
+from candlemill.schemas import BAR_KEY, BAR_VALUES, FETCH_VERSIONS, INDICATORS, LOADED_FETCHES, PRICES
+from candlemill.session import cached, checkpoint, run_together
 from candlemill.sources.store import Store
 
+_VERSIONS = [name for name in FETCH_VERSIONS.columns if name not in BAR_KEY]
 
-def load_fetches(store: Store, vendor_rows: DataFrame, clock: datetime, wanted: IndicatorSet = STANDARD) -> None:
-    """Leave both tables as loading the fetches one by one, in `fetch_id` order, would.
+
+def _last_words(bars: DataFrame) -> DataFrame:
+    """For each bar: its values and its indicator values, each from the last fetch that has it, and those fetches."""
+    by_fetch = session_indicators(bars, within=["fetch_id"]).selectExpr(
+        *BAR_KEY,
+        *STANDARD.series,
+        *(f"IF({fits_indicator(name)}, fetch_id, NULL) AS {name}_fetch" for name in STANDARD.series),
+    )
+    sent = bars.selectExpr(*BAR_KEY, *BAR_VALUES, "fetch_id AS bar_fetch")
+    picks = [f"max_by({name}, bar_fetch) AS {name}" for name in BAR_VALUES]
+    picks += [f"max_by({name}, {name}_fetch) AS {name}" for name in STANDARD.series]
+    both = sent.unionByName(by_fetch, allowMissingColumns=True)
+    return both.groupBy(*BAR_KEY).agg(*exprs(*picks), *(F.max(name).alias(name) for name in _VERSIONS))
+
+
+def load_fetches(store: Store, vendor_rows: DataFrame, clock: datetime) -> None:
+    """Leave both tables as loading these and all earlier loaded fetches one by one, in `fetch_id` order, would.
 
     Each fetch yields indicators from its own bars, and a later fetch overwrites only the keys that
-    it yields. So every key ends with the value of the last fetch that has it, which takes one pass.
+    it yields. So every key ends with the value of the last fetch that has it. `fetch_versions`
+    remembers that fetch, and is written first, so a fetch that comes late overwrites no successor.
     """
-    prices = store.table(PRICES)
-    last_storable = [f"max_by({name}, IF({fits_indicator(name)}, fetch_id, NULL)) AS {name}" for name in wanted.series]
+    versions = store.table(FETCH_VERSIONS)
     with cached(newest_bars(vendor_rows, within=["fetch_id"])) as bars:
-        partitions = prices.partitions_of(bars)
-        by_fetch = session_indicators(bars, wanted, within=["fetch_id"])
-        values = storable_values(stack_indicators(by_fetch.groupBy(*BAR_KEY).agg(*exprs(*last_storable)), wanted))
-        run_together(
+        partitions = versions.partitions_of(bars)
+        known = versions.read(partitions).selectExpr(*BAR_KEY, f"struct({', '.join(_VERSIONS)}) AS known")
+        offered, _ = run_together(
             store.spark,
-            lambda: upsert_rows(prices, newest_per_key(bars, BAR_KEY, "fetch_id"), clock, partitions),
-            lambda: upsert_rows(store.table(INDICATORS), values, clock, partitions),
-            lambda: quarantine_oversized(store, bars, wanted, clock, within=["fetch_id"]),
+            lambda: checkpoint(join_by_bar(_last_words(bars), known)),
+            lambda: quarantine_oversized(store, bars, STANDARD, clock, within=["fetch_id"]),
         )
+    every_version = versions.read(partitions).unionByName(offered.select(*FETCH_VERSIONS.columns))
+    versions.replace(every_version.groupBy(*BAR_KEY).agg(*(F.max(name).alias(name) for name in _VERSIONS)), partitions)
+
+    def is_last(name: str) -> str:
+        return f"{name}_fetch >= coalesce(known.{name}_fetch, {name}_fetch)"
+
+    values = offered.selectExpr(*BAR_KEY, *(f"IF({is_last(name)}, {name}, NULL) AS {name}" for name in STANDARD.series))
+    run_together(
+        store.spark,
+        lambda: upsert_rows(store.table(PRICES), offered.where(is_last("bar")), clock, partitions),
+        lambda: upsert_rows(store.table(INDICATORS), storable_values(stack_indicators(values)), clock, partitions),
+    )
 
 
-def run_upkeep(store: Store, vendor_rows: DataFrame, clock: datetime, days: int = RETENTION_DAYS) -> DataFrame:
+def run_upkeep(
+    store: Store, vendor_rows: DataFrame, clock: datetime, days: int = RETENTION_DAYS, since: datetime | None = None
+) -> DataFrame:
     """Load what `loaded_fetches` does not list yet, apply retention, and return the retention report.
 
-    A fetch that lands late, or gains rows, must not overwrite its successors, so loading goes back
-    to the oldest waiting fetch. Progress is recorded only after both tables are written.
+    A fetch that has gained rows is loaded again. Progress is recorded only after both tables are
+    written. `since` spares a long archive of vendor rows the search: only rows fetched from then on count.
     """
     progress = store.table(LOADED_FETCHES)
+    if since is not None:
+        vendor_rows = vendor_rows.where(f"fetched_at >= {instant(since)}")
     landed = vendor_rows.groupBy("fetch_id").agg(F.expr("count(*) AS vendor_rows"))
-    with cached(absent_rows(progress.read(), landed, LOADED_FETCHES.key)) as waiting:
-        oldest = waiting.selectExpr("min(fetch_id)").first()[0]
-        if oldest is not None:
-            due = vendor_rows.where(F.col("fetch_id") >= oldest)
-            run_together(
-                store.spark, lambda: load_fetches(store, due, clock), lambda: quarantine_vendor_rows(store, due)
-            )
-            progress.append(waiting.selectExpr("*", f"{instant(clock)} AS loaded_at"))
+    waiting = broadcast_if_small(absent_rows(progress.read(), landed, LOADED_FETCHES.key))
+    oldest, newest = waiting.selectExpr("min(fetch_id)", "max(fetch_id)").first()
+    if oldest is not None:
+        due = vendor_rows.where(F.col("fetch_id").between(oldest, newest)).join(waiting, "fetch_id", "left_semi")
+        run_together(store.spark, lambda: load_fetches(store, due, clock), lambda: quarantine_vendor_rows(store, due))
+        progress.append(waiting.selectExpr("*", f"{instant(clock)} AS loaded_at"))
     return apply_retention(store, clock, days)

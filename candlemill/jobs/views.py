@@ -1,19 +1,17 @@
 """Make the tables and their standard views available to `spark.sql` by name.
 
-A name stands for the rows as they were when it was exposed. Expose again after a load to see it.
+A store's names are views over its catalog tables, so they follow every later load and cleanup.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators.candles import daily_aggregates
+from candlemill.jobs.latest import create_latest_tables
 from candlemill.operators.reads import latest_indicators, latest_prices
 from candlemill.operators.signals import rsi_zone
-from candlemill.operators.summary import market_summary
-from candlemill.schemas import DAILY_AGGREGATES, DAILY_OHLCV, INDICATORS, PRICES, TableSpec
+from candlemill.operators.summary import market_summary, market_summary_query
+from candlemill.schemas import DAILY_AGGREGATES, DAILY_OHLCV, MAIN_TABLES, PRICES
 from candlemill.sources.store import Store
 
 SCREENER = f"""
@@ -28,6 +26,10 @@ SCREENER = f"""
     LEFT JOIN latest_indicators ema ON ema.symbol = bar.symbol AND ema.indicator_type = 'ema' AND ema.period = 21
     LEFT JOIN latest_indicators rsi ON rsi.symbol = bar.symbol AND rsi.indicator_type = 'rsi' AND rsi.period = 14
 """
+_SUMMARY_FUNCTION = """
+    CREATE OR REPLACE TEMPORARY FUNCTION get_market_summary() RETURNS TABLE
+    RETURN SELECT * FROM market_summary ORDER BY symbol
+"""
 
 
 def expose_latest_prices(bars: DataFrame) -> None:
@@ -43,26 +45,23 @@ def expose_latest_indicators(indicators: DataFrame) -> None:
 def expose_market_summary(bars: DataFrame) -> None:
     """The view `market_summary`, and the table function `get_market_summary()`, which sorts it by symbol."""
     market_summary(bars).createOrReplaceTempView("market_summary")
-    bars.sparkSession.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION get_market_summary() RETURNS TABLE "
-        "RETURN SELECT * FROM market_summary ORDER BY symbol"
-    )
+    bars.sparkSession.sql(_SUMMARY_FUNCTION)
 
 
-def expose_store(store: Store, also: Iterable[TableSpec] = ()) -> None:
-    """Expose the main and daily tables with all views, and `also` any other tables of the store.
+def expose_store(store: Store) -> None:
+    """Give the store's tables their short names, and define the market summary over them.
 
-    `daily_aggregates` is a view until it is first built.
+    The main, latest-value and daily tables are created if they are missing.
     """
-    scans = {spec: store.scan(spec) for spec in {PRICES, INDICATORS, DAILY_AGGREGATES, DAILY_OHLCV, *also}}
-    bars, indicators = scans[PRICES], scans[INDICATORS]
-    if not store.table(DAILY_AGGREGATES).exists():
-        scans[DAILY_AGGREGATES] = daily_aggregates(bars)
-    for spec, rows in scans.items():
-        rows.createOrReplaceTempView(spec.name)
-    expose_latest_prices(bars)
-    expose_latest_indicators(indicators)
-    expose_market_summary(bars)
+    spark = store.spark
+    for spec in (*MAIN_TABLES, DAILY_AGGREGATES, DAILY_OHLCV):
+        store.table(spec).create()
+    create_latest_tables(store)
+    for spec in store.tables():
+        columns = ", ".join(spec.scanned_columns)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {spec.name} AS SELECT {columns} FROM {store.table(spec).name}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW market_summary AS {market_summary_query(store.table(PRICES).name)}")
+    spark.sql(_SUMMARY_FUNCTION)
 
 
 def screen_market(spark: SparkSession) -> DataFrame:

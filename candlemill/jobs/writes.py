@@ -1,38 +1,21 @@
 """The idempotent ways to change a table. Each reads and rewrites only the partitions that the batch touches.
 
 A caller that knows those `partitions` saves a pass over the batch by naming them. Tables that are
-sharded and dated alike share their partitions, so one table's answer serves for those derived from it.
+split and dated alike share their partitions, so one table's answer serves for those derived from it.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from datetime import datetime
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from candlemill.jobs.latest import follow_writes
 from candlemill.operators.merge import absent_rows, newest_per_key, upsert
 from candlemill.session import cached
-from candlemill.sources.folders import WriteConflict
-from candlemill.sources.table import Partitions, Table
-
-CONFLICT_RETRIES = 3
-
-Result = TypeVar("Result")
-
-log = logging.getLogger(__name__)
-
-
-def retry_on_conflict(job: Callable[[], Result]) -> Result:
-    """Run an idempotent job, and again if another writer got to a table first. The job must open its tables itself."""
-    for _ in range(CONFLICT_RETRIES):
-        try:
-            return job()
-        except WriteConflict as conflict:
-            log.warning("starting over, because %s", conflict)
-    return job()
+from candlemill.sources.partitions import Partitions
+from candlemill.sources.table import Table
 
 
 def _merge_into(
@@ -42,17 +25,20 @@ def _merge_into(
     if partitions is None and table.partitions():
         partitions = table.partitions_of(batch)
     table.replace(merge(table.read(partitions)), partitions)
-    return table.partitions() if partitions is None else partitions
+    touched = table.partitions() if partitions is None else partitions
+    follow_writes(table, touched)
+    return touched
 
 
 def insert_absent(table: Table, rows: DataFrame) -> Partitions:
     """Add the rows whose key is not stored yet, and return the partitions of all `rows`. Each key comes once."""
     if not table.partitions():
-        table.append(rows)
-        return table.partitions()
+        return _merge_into(table, rows, lambda _: rows, None)
     with cached(rows.selectExpr(*table.spec.columns)) as batch:
         partitions = table.partitions_of(batch)
-        table.append(absent_rows(table.read(partitions), batch, table.spec.key))
+        if partitions:
+            table.append(absent_rows(table.read(partitions), batch, table.spec.key), partitions)
+    follow_writes(table, partitions)
     return partitions
 
 

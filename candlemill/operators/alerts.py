@@ -21,7 +21,7 @@ from candlemill.functions.sql import exprs
 from candlemill.functions.times import MINUTE, bucket_number, instant, next_boundary_number, shift
 from candlemill.operators.filters import since_earliest, time_range
 from candlemill.operators.history import points_in_force, with_date, with_neighbours
-from candlemill.operators.joins import lookup_join, range_join, salted_join
+from candlemill.operators.joins import join_totals, lookup_join, range_join, salted_join
 from candlemill.operators.merge import newest_per_key
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import spread
@@ -71,7 +71,7 @@ def current_states(rules: DataFrame, points: DataFrame, keys: Sequence[str], clo
     oldest = oldest_in_reach(instant(clock))
     recent = since_earliest(time_range(points, end=clock), rules, oldest)
     newest = newest_per_key(recent.select(*keys, "ts", "value"), keys, "ts")
-    seen = rules.join(newest, list(keys), "left").selectExpr(
+    seen = join_totals(rules, newest, keys, "left").selectExpr(
         *rules.columns,
         f"IF(ts >= {oldest}, CAST(value AS DOUBLE), NULL) AS value",
         f"IF(ts >= {oldest}, ts, NULL) AS value_ts",
@@ -134,7 +134,7 @@ def with_reach(rules: DataFrame) -> DataFrame:
 
     A longer lookback only sees the same points again, so rules of equal reach share their points.
     """
-    return rules.selectExpr("*", f"least(lookback_s, {MINUTE}) AS reach")
+    return rules.withColumn("reach", F.expr(f"least(lookback_s, {MINUTE})"))
 
 
 def reachable_points(rules: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -187,7 +187,7 @@ def indicator_transitions(rules: DataFrame, indicators: DataFrame) -> DataFrame:
     return transitions(active(rules), indicators.select(*SERIES_KEY, "ts", "value"), SERIES_KEY)
 
 
-def alert_messages(changes: DataFrame, receiver: str) -> DataFrame:
+def alert_messages(changes: DataFrame, receiver: str, keep: Sequence[str] = ()) -> DataFrame:
     """A subject and a message for each transition. The title stands in for a missing summary."""
     return changes.selectExpr(
         "rule_id",
@@ -197,6 +197,7 @@ def alert_messages(changes: DataFrame, receiver: str) -> DataFrame:
         "value",
         "concat(title, ' (', status, ')') AS subject",
         "concat('[', symbol, '] ', coalesce(nullif(summary, ''), title), ' — state: ', status) AS message",
+        *keep,
     ).withColumn("receiver", F.lit(receiver))
 
 

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from candlemill.functions.numbers import cents
-from candlemill.functions.sql import WHOLE, last_rows, over
+from candlemill.functions.sql import WHOLE, exprs, last_rows, over
 from candlemill.operators.history import CHUNK_ROWS, days_of, split_history, with_date
+from candlemill.operators.joins import join_by_bar
 from candlemill.operators.normalize import storable_values
 from candlemill.operators.smoothing import ema_decay, memory_rows, with_ema
-from candlemill.schemas import SESSION_KEY
+from candlemill.schemas import BAR_KEY, SESSION_KEY
 from candlemill.session import spread
 
 
@@ -133,6 +134,12 @@ def newest_of_each_series(wanted: IndicatorSet) -> list[str]:
     ]
 
 
+def with_stored_indicators(bars: DataFrame, indicators: DataFrame, wanted: IndicatorSet = STANDARD) -> DataFrame:
+    """Each bar with one column per series, holding the value that `indicators` has for the bar."""
+    beside = indicators.where(wanted.condition).groupBy(*BAR_KEY).agg(*exprs(*newest_of_each_series(wanted)))
+    return join_by_bar(bars, beside)
+
+
 def indicator_values(bars: DataFrame, wanted: IndicatorSet = STANDARD, within: Sequence[str] = ()) -> DataFrame:
     """The daily indicators in the stored format, still unrounded."""
     return stack_indicators(session_indicators(bars, wanted, within), wanted, within)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import exprs
-from candlemill.functions.times import instant
+from candlemill.functions.times import instant, utc_date
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: str, count_as: str | None = None) -> DataFrame:
@@ -57,3 +57,20 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], clock: datet
 def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not stored yet. Stored keys are never broadcast, however small their files."""
     return batch.join(stored.hint("merge"), list(key), "left_anti")
+
+
+def differences_by_day(one: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each symbol and date, how many keys are `only_one`'s, `only_other`'s, `changed`, `restamped` or `identical`."""
+    stamps = ("created_at", "updated_at")
+    values = ", ".join(name for name in one.columns if name not in (*key, *stamps))
+    row = f"struct(struct({values}) AS held, struct({', '.join(stamps)}) AS stamps)"
+    matched = one.selectExpr(*key, f"{row} AS one").join(other.selectExpr(*key, f"{row} AS other"), list(key), "full")
+    return matched.groupBy("symbol", *exprs(f"{utc_date('ts')} AS date")).agg(
+        *exprs(
+            "count_if(other IS NULL) AS only_one",
+            "count_if(one IS NULL) AS only_other",
+            "count_if(one.held != other.held) AS changed",
+            "count_if(one.held = other.held AND one != other) AS restamped",
+            "count_if(one = other) AS identical",
+        )
+    )

@@ -17,10 +17,17 @@ from candlemill.operators.joins import broadcast_if_small
 from candlemill.schemas import SESSION_KEY
 
 _CUTOFF = shift("max(ts)", -MINUTE)
+_LATEST_AND_BASE = (
+    "max_by(c, ts) AS latest_price",
+    "max_by(v, ts) AS latest_volume",
+    "max(ts) AS last_updated",
+    "max_by(c, IF(ts < cutoff, ts, NULL)) AS base",
+)
 _CHANGE = (
     "latest_price - coalesce(base, latest_price) AS price_change",
     f"{percent_change('latest_price', 'base')} AS price_change_percent",
 )
+_SUMMARY = ("symbol", "latest_price", "latest_volume", *_CHANGE, "last_updated")
 
 
 def with_cutoff(bars: DataFrame) -> DataFrame:
@@ -30,19 +37,21 @@ def with_cutoff(bars: DataFrame) -> DataFrame:
 
 def latest_with_previous(bars: DataFrame) -> DataFrame:
     """Each symbol's newest close, volume and time, and as `base` its last close before the cutoff, if any."""
-    return with_cutoff(bars).groupBy("symbol").agg(
-        *exprs(
-            "max_by(c, ts) AS latest_price",
-            "max_by(v, ts) AS latest_volume",
-            "max(ts) AS last_updated",
-            "max_by(c, IF(ts < cutoff, ts, NULL)) AS base",
-        )
-    )
+    return with_cutoff(bars).groupBy("symbol").agg(*exprs(*_LATEST_AND_BASE))
 
 
 def market_summary(bars: DataFrame) -> DataFrame:
     """Each symbol's latest price and volume, and its change since the cutoff."""
-    return latest_with_previous(bars).selectExpr("symbol", "latest_price", "latest_volume", *_CHANGE, "last_updated")
+    return latest_with_previous(bars).selectExpr(*_SUMMARY)
+
+
+def market_summary_query(table: str) -> str:
+    """`market_summary` as the text of a view over a named table."""
+    return f"""
+        WITH timed AS (SELECT *, (SELECT {_CUTOFF} FROM {table}) AS cutoff FROM {table}),
+             latest AS (SELECT symbol, {", ".join(_LATEST_AND_BASE)} FROM timed GROUP BY symbol)
+        SELECT {", ".join(_SUMMARY)} FROM latest
+    """
 
 
 def _market_hours(timed: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs import alerting
 from candlemill.operators import alert_history, alerts
-from candlemill.plans.clocks import READ_CLOCK
+from candlemill.plans.clocks import END_OF_TIME, READ_CLOCK
 from candlemill.plans.stores import new_store
-from candlemill.schemas import ALERT_OUTBOX, ALERT_RULES, CHECK_OUTBOX, INDICATORS, PRICES, SERIES_KEY
+from candlemill.schemas import ALERT_OUTBOX, ALERT_RULES, CHANGE_KEY, CHECK_OUTBOX, INDICATORS, PRICES, RULE_CHANGES, SERIES_KEY
 from candlemill.sources.dataset import read_table
 
 
@@ -41,7 +41,16 @@ def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     store, (rules, bars) = new_store(spark), _rules_and_bars(spark, data_dir)
     for clock in (READ_CLOCK - timedelta(minutes=1), READ_CLOCK):
         alerting.check_rules(store, rules, bars, read_table(spark, data_dir, INDICATORS), clock)
-    return store.read(CHECK_OUTBOX).drop("receiver")
+    return store.read(CHECK_OUTBOX).drop("receiver", "change_id")
+
+
+def check_rules_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every minute, in two runs, with the rules as their change log had them then, and show the outbox."""
+    store, (rules, bars) = new_store(spark), _rules_and_bars(spark, data_dir)
+    changes, indicators = read_table(spark, data_dir, RULE_CHANGES), read_table(spark, data_dir, INDICATORS)
+    for clock in (READ_CLOCK - timedelta(days=7), END_OF_TIME):
+        alerting.catch_up_rules(store, rules, changes, bars, indicators, clock)
+    return store.read(CHECK_OUTBOX).select(*CHANGE_KEY, "change_id", "symbol", "status", "value", "subject", "message")
 
 
 def indicator_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

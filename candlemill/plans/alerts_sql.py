@@ -96,3 +96,23 @@ ALERT_RULE_STATISTICS = f"""
            count(*) FILTER (holds AND NOT held) AS times_fired
     FROM alert_rules LEFT JOIN seen USING (rule_id) WHERE indicator_type IS NULL GROUP BY rule_id
 """
+
+CHECK_RULES_WITH_CHANGES = f"""
+    WITH versions AS (
+        SELECT *, lead(changed_at, 1, 'infinity') OVER (PARTITION BY rule_id ORDER BY changed_at, change_id) AS ended_at
+        FROM (SELECT *, TIMESTAMPTZ '-infinity' AS changed_at FROM alert_rules UNION ALL BY NAME FROM rule_changes)
+    ), points AS (
+        SELECT *, lead(ts, 1, 'infinity') OVER (PARTITION BY symbol, kind, span ORDER BY ts) AS next_ts
+        FROM (SELECT symbol, NULL AS kind, NULL AS span, ts, c::DOUBLE AS value FROM prices
+              UNION ALL SELECT symbol, indicator_type, period, ts, value::DOUBLE FROM indicators)
+    ), minutes AS (
+        SELECT *, to_timestamp(60 * unnest(generate_series(
+            (epoch_us(greatest(ts, changed_at)) + 59999999) // 60000000,
+            epoch_us(least(ts + to_seconds(lookback_s), next_ts, ended_at)) // 60000000))) AS evaluated_at
+        FROM versions JOIN points USING (symbol)
+        WHERE NOT is_paused AND kind IS NOT DISTINCT FROM indicator_type AND (kind IS NULL OR span = period)
+    )
+    SELECT rule_id, evaluated_at, change_id, symbol, if({_HOLDS}, 'firing', 'resolved') AS status, value, {_MESSAGE}
+    FROM minutes WHERE evaluated_at < least(next_ts, ended_at)
+    QUALIFY status != lag(status, 1, 'resolved') OVER (PARTITION BY rule_id ORDER BY evaluated_at)
+"""

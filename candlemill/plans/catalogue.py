@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.plans import alerts, bars, estimates, indicators, learning, loading, market, serving, streams, upkeep
+from candlemill.plans import alerts, bars, estimates, indicators, learning, life_cycle, loading, market, serving, streams, upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (loading, upkeep, serving, indicators, bars, alerts, market, streams, estimates, learning)
+AREAS = (loading, upkeep, life_cycle, serving, indicators, bars, alerts, market, streams, estimates, learning)
 
 
 def named_queries() -> dict[str, Query]:

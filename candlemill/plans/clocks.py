@@ -6,8 +6,11 @@ from datetime import UTC, datetime
 READ_CLOCK = datetime(2024, 3, 13, 14, 30, tzinfo=UTC)
 # The nightly cleanup after it.
 CLEANUP_CLOCK = datetime(2024, 3, 14, 2, 0, tzinfo=UTC)
-# When the waiting vendor rows are loaded, and the nightly upkeep after that.
+# When the waiting vendor rows are loaded, when a later job revises values, and the nightly upkeep after that.
 LOAD_CLOCK = datetime(2024, 3, 16, 0, 0, tzinfo=UTC)
+REVISION_CLOCK = datetime(2024, 3, 16, 1, 0, tzinfo=UTC)
 UPKEEP_CLOCK = datetime(2024, 3, 16, 2, 0, tzinfo=UTC)
+# A run at this time leaves nothing for a later one.
+END_OF_TIME = datetime(9999, 12, 31, 23, 59, tzinfo=UTC)
 # Models learn from the bars before this time and are scored on the rest.
 TRAINING_END = datetime(2024, 3, 6, 0, 0, tzinfo=UTC)

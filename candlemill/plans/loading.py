@@ -6,24 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.functions.sql import exprs
 from candlemill.jobs.ingest import ingest, report_runs
 from candlemill.jobs.loading import audited_prices, load_indicator_updates, load_prices, quarantine_vendor_rows
 from candlemill.operators import normalize, quality, reports
-from candlemill.operators.indicators import STANDARD, newest_of_each_series
-from candlemill.operators.joins import join_by_bar
+from candlemill.operators.indicators import with_stored_indicators
 from candlemill.plans.clocks import LOAD_CLOCK
 from candlemill.plans.stores import new_store, store_with_copies
-from candlemill.schemas import (
-    BAR_KEY,
-    FETCHES,
-    INDICATOR_UPDATES,
-    INDICATORS,
-    PRICES,
-    RAW_BARS,
-    REJECTED_BARS,
-    WATCHLIST,
-)
+from candlemill.schemas import FETCHES, INDICATOR_UPDATES, INDICATORS, PRICES, RAW_BARS, REJECTED_BARS, WATCHLIST
 from candlemill.sources.dataset import read_table
 
 log = logging.getLogger(__name__)
@@ -60,9 +49,7 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader once, and show every stored bar with its stored indicators beside it."""
     store = store_with_copies(spark, data_dir, PRICES, INDICATORS)
     ingest(store, read_table(spark, data_dir, RAW_BARS), read_table(spark, data_dir, WATCHLIST), LOAD_CLOCK)
-    values = store.read(INDICATORS).where(STANDARD.condition)
-    beside = values.groupBy(*BAR_KEY).agg(*exprs(*newest_of_each_series(STANDARD)))
-    return join_by_bar(store.read(PRICES), beside)
+    return with_stored_indicators(store.read(PRICES), store.read(INDICATORS))
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

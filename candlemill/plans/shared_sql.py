@@ -51,16 +51,16 @@ VALID_UPDATES = """(
 )"""
 
 
-def upserted(stored: str, batch: str, key: str, values: str) -> str:
-    """The stored table after a batch with one row per key was written at the load clock."""
+def upserted(stored: str, batch: str, key: str, values: str, clock: str = LOAD_CLOCK) -> str:
+    """The stored table after a batch with one row per key was written at `clock`."""
     batch_values = ", ".join(f"batch.{name}" for name in values.split(", "))
     return f"""(
         WITH batch AS MATERIALIZED {batch}
         SELECT {key}, {values}, created_at, updated_at FROM {stored} ANTI JOIN batch USING ({key})
         UNION ALL
-        SELECT {key}, {batch_values}, created_at, {LOAD_CLOCK} FROM batch JOIN {stored} USING ({key})
+        SELECT {key}, {batch_values}, created_at, {clock} FROM batch JOIN {stored} USING ({key})
         UNION ALL
-        SELECT {key}, {values}, {LOAD_CLOCK}, {LOAD_CLOCK} FROM batch ANTI JOIN {stored} USING ({key})
+        SELECT {key}, {values}, {clock}, {clock} FROM batch ANTI JOIN {stored} USING ({key})
     )"""
 
 

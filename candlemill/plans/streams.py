@@ -10,6 +10,7 @@ from candlemill.plans.clocks import LOAD_CLOCK
 from candlemill.plans.stores import new_store, store_with_copies
 from candlemill.schemas import (
     ALERT_RULES,
+    BAR_FEED,
     INDICATOR_KEY,
     INDICATOR_UPDATES,
     INDICATORS,
@@ -19,7 +20,7 @@ from candlemill.schemas import (
     WATCHLIST,
 )
 from candlemill.sources.dataset import read_table, stream_table
-from candlemill.streaming import alerts, candles, ingest, joins, latest
+from candlemill.streaming import alerts, candles, ingest, joins, latest, live
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,10 @@ def stream_bars_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame
     bars, indicators = stream_table(spark, data_dir, PRICES), stream_table(spark, data_dir, INDICATORS)
     joins.start_bars_with_indicators(store, bars, indicators).awaitTermination()
     return store.read(schemas.BARS_WITH_INDICATORS)
+
+
+def live_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final messages for the price rules from a feed of numbered batches, waiting ten minutes for late bars."""
+    store, rules = new_store(spark), read_table(spark, data_dir, ALERT_RULES)
+    live.start_live_notifications(store, stream_table(spark, data_dir, BAR_FEED), rules).awaitTermination()
+    return store.read(schemas.LIVE_OUTBOX).drop("receiver")

@@ -1,6 +1,6 @@
 """What the tables of the queries in `streams` hold once all rows have arrived, in plain SQL."""
 
-from candlemill.plans.alerts_sql import PRICE_TRANSITIONS
+from candlemill.plans.alerts_sql import ALERT_NOTIFICATIONS, PRICE_TRANSITIONS
 from candlemill.plans.bars_sql import TICKS_TO_BARS
 from candlemill.plans.loading_sql import WATCHED_BARS
 from candlemill.plans.serving_sql import MARKET_SUMMARY
@@ -59,3 +59,16 @@ STREAM_FEED_OUTAGES = """
 STREAM_BARS_WITH_INDICATORS = """
     SELECT symbol, ts, c, v, indicator_type, period, value FROM prices LEFT JOIN indicators USING (symbol, ts)
 """
+
+LIVE_ALERT_NOTIFICATIONS = f"""
+    WITH horizons AS (
+        SELECT *, lag(horizon, 1, '-infinity') OVER (ORDER BY batch_no) AS previous
+        FROM (SELECT batch_no, max(max(ts)) OVER (ORDER BY batch_no) - INTERVAL 10 MINUTE AS horizon
+              FROM bar_feed GROUP BY batch_no)
+    ), prices AS (
+        FROM bar_feed JOIN horizons USING (batch_no) WHERE ts >= previous
+        QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY batch_no DESC, delivery_id DESC) = 1
+    )
+    SELECT messages.*, batch_no
+    FROM ({ALERT_NOTIFICATIONS}) messages JOIN horizons ON evaluated_at >= previous AND evaluated_at < horizon
+"""

@@ -28,13 +28,16 @@ _DAY = (
 class TableSpec:
     """A table's name, its columns as `name TYPE, name TYPE`, and the columns that identify a row.
 
-    A stored table is partitioned by the UTC date of the column `dated_by`, if there is one.
+    A stored table is partitioned by the UTC date of the column `dated_by`, if there is one. `split_by`
+    divides a day further: by 'shard' of the symbols where jobs write whole days of some symbols, and by
+    'hour' where they write a few minutes of all symbols.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     dated_by: str | None = None
+    split_by: str | None = None
     file_format: str = "parquet"
 
     @property
@@ -46,19 +49,38 @@ class TableSpec:
         return list(self.types)
 
     @property
-    def is_sharded(self) -> bool:
-        """Whether a store with several shards also splits the table's days by symbol."""
-        return self.dated_by is not None and self.key[0] == "symbol"
+    def partition_types(self) -> dict[str, str]:
+        return ({"date": "DATE"} if self.dated_by else {}) | ({self.split_by: "INT"} if self.split_by else {})
+
+    @property
+    def stored_types(self) -> dict[str, str]:
+        """All columns in the catalog's order, which has the partition columns last."""
+        partition = self.partition_types
+        return {name: kind for name, kind in self.types.items() if name not in partition} | partition
+
+    @property
+    def stored_ddl(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.stored_types.items())
+
+    @property
+    def scanned_columns(self) -> list[str]:
+        return list(dict.fromkeys([*self.columns, *(["date"] if self.dated_by else [])]))
 
 
 # The two main tables.
-PRICES = TableSpec("prices", f"{BAR}, {_STAMPS}", BAR_KEY, "ts")
+PRICES = TableSpec("prices", f"{BAR}, {_STAMPS}", BAR_KEY, "ts", "shard")
 INDICATORS = TableSpec(
     "indicators",
     f"symbol STRING, ts TIMESTAMP, indicator_type STRING, value {INDICATOR_VALUE}, period INT, {_STAMPS}",
     INDICATOR_KEY,
     "ts",
+    "shard",
 )
+# For each of them, the table of every series' newest row.
+LATEST = {
+    PRICES: TableSpec("latest_prices", PRICES.ddl, ("symbol",)),
+    INDICATORS: TableSpec("latest_indicators", INDICATORS.ddl, SERIES_KEY),
+}
 
 # Input from vendors and users.
 RAW_BARS = TableSpec(
@@ -77,6 +99,9 @@ TICKS = TableSpec("ticks", f"tick_id BIGINT, symbol STRING, ts TIMESTAMP, price
 LANDED_LINES = TableSpec(
     "landed_lines", "line_id BIGINT, file_name STRING, file_format STRING, line STRING", ("line_id",)
 )
+REVISED_LINES = TableSpec("revised_lines", LANDED_LINES.ddl, ("line_id",))
+LANDED_FILES = TableSpec("landed_files", "landing_id BIGINT, file_name STRING, landed_at TIMESTAMP", ("landing_id",))
+BAR_FEED = TableSpec("bar_feed", f"delivery_id BIGINT, batch_no INT, {BAR}", ("delivery_id",))
 WATCHLIST = TableSpec("watchlist", "list_id BIGINT, symbol STRING", ("list_id", "symbol"))
 ALERT_RULES = TableSpec(
     "alert_rules",
@@ -84,6 +109,7 @@ ALERT_RULES = TableSpec(
     "lookback_s INT, op STRING, threshold DOUBLE, is_paused BOOLEAN, summary STRING",
     ("rule_id",),
 )
+RULE_CHANGES = TableSpec("rule_changes", f"change_id BIGINT, changed_at TIMESTAMP, {ALERT_RULES.ddl}", ("change_id",))
 READ_REQUESTS = TableSpec(
     "read_requests",
     "request_id BIGINT, requested_at TIMESTAMP, endpoint STRING, symbol STRING, symbols STRING, "
@@ -100,6 +126,7 @@ REJECTED_VALUES = TableSpec(
 REJECTED_LINES = TableSpec(
     "rejected_lines", "file_path STRING, line STRING, reason STRING, copies BIGINT", ("file_path", "line")
 )
+LATE_BARS = TableSpec("late_bars", BAR_FEED.ddl, BAR_FEED.key, "ts")
 REJECTED_REQUESTS = TableSpec(
     "rejected_requests",
     "request_id BIGINT, requested_at TIMESTAMP, endpoint STRING, argument STRING, given INT, allowed STRING",
@@ -113,6 +140,7 @@ PRICE_CHANGES = TableSpec(
     "symbol STRING, ts TIMESTAMP, merged_at TIMESTAMP, action STRING",
     (*BAR_KEY, "merged_at"),
     "ts",
+    "shard",
 )
 INGEST_COUNTS = TableSpec(
     "ingest_counts",
@@ -129,7 +157,26 @@ FETCH_OUTCOMES = TableSpec(
 LOADED_FETCHES = TableSpec(
     "loaded_fetches", "fetch_id BIGINT, vendor_rows BIGINT, loaded_at TIMESTAMP", ("fetch_id", "vendor_rows")
 )
-BAR_VERSIONS = TableSpec("bar_versions", "symbol STRING, ts TIMESTAMP, row_id BIGINT", BAR_KEY, "ts")
+BAR_VERSIONS = TableSpec("bar_versions", "symbol STRING, ts TIMESTAMP, row_id BIGINT", BAR_KEY, "ts", "shard")
+# For each bar, the last fetch that brought it and the last that gave it a value of each series.
+FETCH_VERSIONS = TableSpec(
+    "fetch_versions",
+    "symbol STRING, ts TIMESTAMP, bar_fetch BIGINT, "
+    "ema_9_fetch BIGINT, ema_21_fetch BIGINT, ema_50_fetch BIGINT, rsi_14_fetch BIGINT",
+    BAR_KEY,
+    "ts",
+    "shard",
+)
+
+# Where each write put the partitions of its table, and what a backup must add up to.
+PARTITION_LOG = TableSpec(
+    "partition_log",
+    "table_name STRING, day INT, part INT, moved_at TIMESTAMP, folder STRING, shards INT",
+    ("table_name", "day", "part", "moved_at"),
+)
+BACKUP_TOTALS = TableSpec(
+    "control_totals", "table_name STRING, date DATE, rows BIGINT, checksum DECIMAL(38,0)", ("table_name", "date")
+)
 
 # Derived tables.
 DAILY_AGGREGATES = TableSpec("daily_aggregates", _DAY, SESSION_KEY, "date")
@@ -138,19 +185,26 @@ QUOTE_EXPORT = TableSpec(
     "quote_export", f"symbol STRING, timestamp TIMESTAMP, {_QUOTED}", ("symbol", "timestamp"), file_format="json"
 )
 
-# Alerts: messages from the whole price history, messages from checks of the present, and what those last found.
+# Alerts: messages from the whole price history, from checks and from a live feed, and what the checks last found.
 _CHANGE = "rule_id STRING, evaluated_at TIMESTAMP, symbol STRING, status STRING"
 _MESSAGE = "subject STRING, message STRING, receiver STRING"
 ALERT_OUTBOX = TableSpec("alert_outbox", f"{_CHANGE}, value {PRICE}, {_MESSAGE}", CHANGE_KEY, "evaluated_at")
-CHECK_OUTBOX = TableSpec("check_outbox", f"{_CHANGE}, value DOUBLE, {_MESSAGE}", CHANGE_KEY, "evaluated_at")
+CHECK_OUTBOX = TableSpec(
+    "check_outbox", f"{_CHANGE}, value DOUBLE, {_MESSAGE}, change_id BIGINT", CHANGE_KEY, "evaluated_at"
+)
+LIVE_OUTBOX = TableSpec("live_outbox", f"{ALERT_OUTBOX.ddl}, batch_no INT", CHANGE_KEY, "evaluated_at")
+CHECK_PROGRESS = TableSpec("check_progress", "last_minute BIGINT", ("last_minute",))
 RULE_STATUSES = TableSpec("rule_statuses", "rule_id STRING, status STRING, evaluated_at TIMESTAMP", ("rule_id",))
+TRIMMED_STATUSES = TableSpec("trimmed_statuses", f"outbox STRING, {RULE_STATUSES.ddl}", ("outbox", "rule_id"))
 
 # What the streams keep current.
 _CLOSE = f"symbol STRING, ts TIMESTAMP, c {PRICE}"
 _SERIES_VALUE = f"indicator_type STRING, period INT, value {INDICATOR_VALUE}"
-TRADE_BARS = TableSpec("trade_bars", BAR, BAR_KEY, "ts")
-CANDLES = TableSpec("candles", f"{BAR}, bars BIGINT", BAR_KEY, "ts")
-BARS_WITH_INDICATORS = TableSpec("bars_with_indicators", f"{_CLOSE}, v BIGINT, {_SERIES_VALUE}", INDICATOR_KEY, "ts")
+TRADE_BARS = TableSpec("trade_bars", BAR, BAR_KEY, "ts", "hour")
+CANDLES = TableSpec("candles", f"{BAR}, bars BIGINT", BAR_KEY, "ts", "hour")
+BARS_WITH_INDICATORS = TableSpec(
+    "bars_with_indicators", f"{_CLOSE}, v BIGINT, {_SERIES_VALUE}", INDICATOR_KEY, "ts", "hour"
+)
 LIVE_SUMMARY = TableSpec(
     "live_summary",
     f"symbol STRING, latest_price {PRICE}, latest_volume BIGINT, price_change DECIMAL(11,2), "
@@ -167,54 +221,60 @@ ALERT_WINDOWS = TableSpec(
     f"symbol STRING, evaluated_at TIMESTAMP, bars BIGINT, last_close {PRICE}, state STRING",
     ("symbol", "evaluated_at"),
     "evaluated_at",
+    "hour",
 )
 TRANSITION_OUTBOX = TableSpec(
-    "transition_outbox", f"{_CHANGE}, value {PRICE}, reach INT", ("symbol", *CHANGE_KEY), "evaluated_at"
+    "transition_outbox", f"{_CHANGE}, value {PRICE}, reach INT", ("symbol", *CHANGE_KEY), "evaluated_at", "hour"
 )
 FEED_OUTAGES = TableSpec(
     "feed_outages",
     "symbol STRING, last_bar_ts TIMESTAMP, resumed_ts TIMESTAMP, silent_seconds BIGINT",
     ("symbol", "last_bar_ts"),
     "resumed_ts",
+    "hour",
 )
 
 # What the streams remember in order to take in late and revised rows.
-TRADES = TableSpec("trades", TICKS.ddl, (*BAR_KEY, "tick_id"), "ts")
-CANDLE_BARS = TableSpec("candle_bars", f"{BAR}, row_id BIGINT", BAR_KEY, "ts")
-JOIN_BARS = TableSpec("join_bars", f"{_CLOSE}, v BIGINT, updated_at TIMESTAMP", BAR_KEY, "ts")
+TRADES = TableSpec("trades", TICKS.ddl, (*BAR_KEY, "tick_id"), "ts", "hour")
+CANDLE_BARS = TableSpec("candle_bars", f"{BAR}, row_id BIGINT", BAR_KEY, "ts", "hour")
+JOIN_BARS = TableSpec("join_bars", f"{_CLOSE}, v BIGINT, updated_at TIMESTAMP", BAR_KEY, "ts", "hour")
 JOIN_VALUES = TableSpec(
-    "join_values", f"symbol STRING, ts TIMESTAMP, {_SERIES_VALUE}, updated_at TIMESTAMP", INDICATOR_KEY, "ts"
+    "join_values", f"symbol STRING, ts TIMESTAMP, {_SERIES_VALUE}, updated_at TIMESTAMP", INDICATOR_KEY, "ts", "hour"
 )
 SUMMARY_BARS = TableSpec("summary_bars", f"{_CLOSE}, v BIGINT, updated_at TIMESTAMP", BAR_KEY)
-WINDOW_BARS = TableSpec("window_bars", f"{_CLOSE}, updated_at TIMESTAMP", BAR_KEY, "ts")
-FEED_BARS = TableSpec("feed_bars", "symbol STRING, ts TIMESTAMP", BAR_KEY, "ts")
+WINDOW_BARS = TableSpec("window_bars", f"{_CLOSE}, updated_at TIMESTAMP", BAR_KEY, "ts", "hour")
+FEED_BARS = TableSpec("feed_bars", "symbol STRING, ts TIMESTAMP", BAR_KEY, "ts", "hour")
 RULE_POINTS = TableSpec(
     "rule_points",
     f"symbol STRING, reach INT, evaluated_at TIMESTAMP, ts TIMESTAMP, value {PRICE}, updated_at TIMESTAMP",
     ("symbol", "reach", "evaluated_at"),
     "evaluated_at",
+    "hour",
 )
 LAST_SEEN = TableSpec(
     "last_seen",
     f"symbol STRING, reach INT, ts TIMESTAMP, value {PRICE}, evaluated_at TIMESTAMP, date DATE",
     ("symbol", "reach"),
 )
+PENDING_BARS = TableSpec("pending_bars", f"{_CLOSE}, batch_no INT, delivery_id BIGINT", BAR_KEY)
+FEED_PROGRESS = TableSpec("feed_progress", "trigger BIGINT, batch_no INT, horizon_micros BIGINT", ("trigger",))
 # For a table whose key is a series followed by its time, the table of each day's last point.
 DAY_ENDS = {
-    spec: TableSpec(f"{spec.name}_day_ends", f"{spec.ddl}, date DATE", (*spec.key[:-1], "date"))
+    spec: TableSpec(f"{spec.name}_day_ends", f"{spec.ddl}, date DATE", (*spec.key[:-1], "date"), "date")
     for spec in (FEED_BARS, RULE_POINTS)
 }
 
 # Every table of a store, by its role.
 MAIN_TABLES = (PRICES, INDICATORS)
-DERIVED_TABLES = (DAILY_AGGREGATES, DAILY_OHLCV, QUOTE_EXPORT)
-QUARANTINE_TABLES = (REJECTED_BARS, REJECTED_UPDATES, REJECTED_VALUES, REJECTED_LINES, REJECTED_REQUESTS)
-LOADER_RECORDS = (PRICE_CHANGES, INGEST_COUNTS, FETCH_OUTCOMES, LOADED_FETCHES, BAR_VERSIONS)
-ALERT_TABLES = (ALERT_OUTBOX, CHECK_OUTBOX, TRANSITION_OUTBOX, RULE_STATUSES)
+DERIVED_TABLES = (DAILY_AGGREGATES, DAILY_OHLCV, QUOTE_EXPORT, *LATEST.values())
+QUARANTINE_TABLES = (REJECTED_BARS, REJECTED_UPDATES, REJECTED_VALUES, REJECTED_LINES, REJECTED_REQUESTS, LATE_BARS)
+LOADER_RECORDS = (PRICE_CHANGES, INGEST_COUNTS, FETCH_OUTCOMES, LOADED_FETCHES, BAR_VERSIONS, FETCH_VERSIONS)
+OUTBOXES = (ALERT_OUTBOX, CHECK_OUTBOX, LIVE_OUTBOX, TRANSITION_OUTBOX)
+ALERT_TABLES = (*OUTBOXES, RULE_STATUSES, CHECK_PROGRESS, TRIMMED_STATUSES)
 STREAM_RESULTS = (TRADE_BARS, CANDLES, BARS_WITH_INDICATORS, LIVE_SUMMARY, LIVE_INDICATORS, ALERT_WINDOWS, FEED_OUTAGES)
 STREAM_STATE = (
     *(TRADES, CANDLE_BARS, JOIN_BARS, JOIN_VALUES, SUMMARY_BARS, WINDOW_BARS, FEED_BARS, RULE_POINTS, LAST_SEEN),
-    *DAY_ENDS.values(),
+    *(PENDING_BARS, FEED_PROGRESS, *DAY_ENDS.values()),
 )
 SIDE_TABLES = QUARANTINE_TABLES + LOADER_RECORDS + ALERT_TABLES + STREAM_RESULTS + STREAM_STATE
 STORED_TABLES = MAIN_TABLES + DERIVED_TABLES + SIDE_TABLES

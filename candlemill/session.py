@@ -33,11 +33,12 @@ SCALE_DEFAULTS = {
 }
 SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC", **SCALE_DEFAULTS}
 # On one machine the data is small and the disk is near: split work finely, and list folders without a job.
+LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    **LOCAL_LISTING,
 }
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -61,8 +62,8 @@ def build_session(
 
 
 def tune(spark: SparkSession) -> None:
-    """Give any session the `SCALE_DEFAULTS` that its owner has not set."""
-    for key, value in SCALE_DEFAULTS.items():
+    """Give any session the settings that joins and stored tables count on, where its owner has not set them."""
+    for key, value in (SCALE_DEFAULTS | (LOCAL_LISTING if is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -18,9 +18,9 @@ def read_files(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table of the folder as a stream."""
+    """A table of the folder as a stream. Its files are in no order, so all that are there form one batch."""
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return stream_files(spark, f"{data_dir}/{{{spec.name}.parquet}}", spec)
+    return spark.readStream.schema(spec.ddl).parquet(f"{data_dir}/{{{spec.name}.parquet}}")
 
 
 def stream_files(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:

@@ -1,33 +1,56 @@
-"""The store: one location that holds the prices, the indicators and every table derived from them."""
+"""The store: one folder, and one database in Spark's catalog, for the prices, the indicators and all derived tables.
+
+`partition_log` records where every write put its partitions. A catalog that does not know the store,
+as in any new session without a metastore, is filled from that record.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import os
+import threading
+import time
+import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from urllib.parse import urlparse
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.schemas import STORED_TABLES, TableSpec
-from candlemill.sources.folders import Folder
+from candlemill.functions.sql import literal, over
+from candlemill.schemas import PARTITION_LOG, STORED_TABLES, TableSpec
+from candlemill.session import tune
+from candlemill.sources.partitions import Partition
 from candlemill.sources.table import Table
 
-_SHARDS_FILE = "shards.txt"
+DEFAULT_SHARDS = 8
 
 
-@dataclass(frozen=True)
 class Store:
     """`location` is a folder that all executors can reach."""
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location.rstrip("/") if urlparse(location).scheme else os.path.abspath(location)
+        self._database = f"candlemill_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        self._shards: int | None = None
+        self._opening = threading.RLock()
+
+    @property
+    def database(self) -> str:
+        """The catalog's database with the store's tables."""
+        self._open()
+        return self._database
 
     def exists(self) -> bool:
-        return self._root().exists(".")
+        """Whether anything was ever written to the store."""
+        return self._logged() is not None
 
     def shards(self) -> int:
-        """Into how many partitions each day's symbols are split; 1 unless `set_shards` said otherwise."""
-        root = self._root()
-        return int(root.read_text(_SHARDS_FILE)) if root.exists(_SHARDS_FILE) else 1
+        """Into how many partitions each day's symbols are split."""
+        self._open()
+        return self._shards
 
     def set_shards(self, shards: int) -> None:
         """Split each day by symbol, so that a late bar rewrites only its own shard of that day.
@@ -37,20 +60,22 @@ class Store:
         if shards < 1:
             raise ValueError(f"shards must be at least 1, not {shards}")
         if shards != self.shards():
-            if self.tables() or self.shards() > 1:
+            if self.tables():
                 raise ValueError(f"the store has {self.shards()} shards; import it into a new one to get {shards}")
-            self._root().publish_text(_SHARDS_FILE, str(shards))
+            entry = dict.fromkeys(PARTITION_LOG.columns) | {"moved_at": time.time_ns() // 1000, "shards": shards}
+            self.log(pa.Table.from_pylist([entry]))
+            self._publish_shards(shards)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.location}/{spec.name}", spec, self.shards())
+        return Table(self, spec)
 
     def tables(self) -> list[TableSpec]:
         """The tables that some job has written to."""
-        names = self._root().children()
+        names = {row.tableName for row in self.spark.sql(f"SHOW TABLES IN {self.database}").collect() if row.namespace}
         return [spec for spec in STORED_TABLES if spec.name in names]
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table's rows as they stand now; none if it was never written."""
+        """A table's rows; none if it was never written."""
         return self.table(spec).read()
 
     def scan(self, spec: TableSpec, symbols: Collection[str] = ()) -> DataFrame:
@@ -61,13 +86,54 @@ class Store:
         table = self.table(spec)
         return table.scan(table.partitions_for(symbols) if symbols else None)
 
-    def superseded_paths(self, spare_lists: int = 0) -> list[str]:
-        """The folders that no table needs any more; see `FolderList.superseded_paths`."""
-        return [path for spec in self.tables() for path in self.table(spec).superseded_paths(spare_lists)]
-
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress: beside the tables that reflect that progress."""
         return f"{self.location}/stream_checkpoints/{stream}"
 
-    def _root(self) -> Folder:
-        return Folder(self.spark, self.location)
+    def log(self, entries: pa.Table) -> None:
+        """Add to `partition_log`. Each addition has a folder of its own, because tables are written side by side."""
+        rows = self.spark.createDataFrame(entries, PARTITION_LOG.ddl).coalesce(1)
+        rows.write.parquet(f"{self.location}/{PARTITION_LOG.name}/{uuid.uuid4().hex}")
+
+    def folders(self) -> DataFrame:
+        """`partition_log`, with each entry's full `path` and the time `replaced_at`, null while it is current."""
+        logged = self._logged() or self.spark.createDataFrame([], PARTITION_LOG.ddl)
+        return logged.selectExpr(
+            "*",
+            f"concat({literal(self.location)}, '/', folder) AS path",
+            f"lead(moved_at) {over(PARTITION_LOG.key[:-1], 'moved_at')} AS replaced_at",
+        )
+
+    def _logged(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(PARTITION_LOG.ddl).parquet(f"{self.location}/{PARTITION_LOG.name}/*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _open(self) -> None:
+        """Find the store in the catalog, or enter it there. The view `settings` comes last and marks that as done."""
+        with self._opening:
+            if self._shards is not None:
+                return
+            tune(self.spark)
+            if self.spark.catalog.tableExists(f"{self._database}.settings"):
+                self._shards = self.spark.table(f"{self._database}.settings").first().shards
+                return
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {literal(self.location)}")
+            current = self.folders().where("replaced_at IS NULL").orderBy("moved_at").collect() if self.exists() else []
+            self._shards = current[-1].shards if current else DEFAULT_SHARDS
+            try:
+                for spec in STORED_TABLES:
+                    own = {Partition(row.day, row.part): row.folder for row in current if row.table_name == spec.name}
+                    if own:
+                        self.table(spec).register(own)
+                self._publish_shards(self._shards)
+            except BaseException:
+                self._shards = None
+                raise
+
+    def _publish_shards(self, shards: int) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._database}.settings (shards) AS VALUES ({shards})")
+        self._shards = shards

@@ -1,164 +1,197 @@
-"""A stored table: files partitioned by date and by a hash of the symbol. A write replaces whole partitions."""
+"""A stored table: an external, partitioned table in Spark's catalog.
+
+Overwriting a partition in place would delete stored files, and lose rows if the job stopped half
+way. So changed partitions are written to a new folder, and the catalog is then pointed at them, one
+whole partition at a time. A running query, or a task that is retried, still finds its files.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 import zlib
-from collections import Counter
-from collections.abc import Collection, Iterable
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from candlemill.functions.times import utc_date
-from candlemill.schemas import TableSpec
-from candlemill.sources.folders import FolderList
-
-MAX_FOLDERS_PER_PARTITION = 24
+from pyspark.sql import functions as F
+
+from candlemill.functions.sql import literal
+from candlemill.schemas import PARTITION_LOG, TableSpec
+from candlemill.session import is_local, spread
+from candlemill.sources.partitions import (
+    Partition,
+    Partitions,
+    is_among,
+    partition_clause,
+    partition_columns,
+    partition_folders,
+)
+
+if TYPE_CHECKING:
+    from candlemill.sources.store import Store
 
 # By default, text formats would write local times and lose the microseconds.
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 FORMAT_OPTIONS = {"parquet": {}, "json": _ISO_TIMES, "csv": {**_ISO_TIMES, "header": "true"}}
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-class Partition(NamedTuple):
-    """One shard of one day. `date` is `None` for rows without a time, and in a table that is not dated."""
-
-    date: date | None = None
-    shard: int = 0
-
-
-Partitions = Collection[Partition]
-
-
-def _partition_of(folder: str) -> Partition:
-    values = dict(level.split("=") for level in folder.split("/"))
-    day = values.get("date", _NULL_PARTITION)
-    return Partition(None if day == _NULL_PARTITION else date.fromisoformat(day), int(values.get("shard", 0)))
-
 
+@dataclass(frozen=True)
 class Table:
-    """The table as it stood when this object was made, plus the object's own writes.
+    """One table of a store. It takes one writer at a time."""
+
+    store: Store
+    spec: TableSpec
 
-    A table takes one writer at a time. A write raises `WriteConflict` if another has published meanwhile.
-    """
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, shards: int = 1) -> None:
-        self.spark = spark
-        self.spec = spec
-        self.shards = shards if spec.is_sharded else 1
-        self._folders = FolderList(spark, location)
-        self._options = FORMAT_OPTIONS[spec.file_format]
+    @property
+    def name(self) -> str:
+        """The name under which `spark.table` and SQL find it."""
+        return f"{self.store.database}.{self.spec.name}"
 
     def exists(self) -> bool:
-        return self._folders.number > 0
+        return self.spark.catalog.tableExists(self.name)
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._folders.publish([])
+            self.replace(self.read())
 
     def partitions(self) -> set[Partition]:
         """The partitions that the table holds."""
-        return set(map(_partition_of, self._folders.current))
-
-    def partitions_on(self, day: date | None) -> set[Partition]:
-        """All shards of a day."""
-        return {Partition(day, shard) for shard in range(self.shards)}
+        if not self.exists():
+            return set()
+        if not self.spec.dated_by:
+            return {Partition()}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return set(partition_folders(f"/{row.partition}/*" for row in listed))
 
     def partitions_for(self, symbols: Iterable[str]) -> set[Partition]:
         """The stored partitions that can hold any of the symbols."""
-        shards = {zlib.crc32(symbol.encode()) % self.shards for symbol in symbols}
-        return {partition for partition in self.partitions() if partition.shard in shards}
+        shards = {zlib.crc32(symbol.encode()) % self.store.shards() for symbol in symbols}
+        return {found for found in self.partitions() if self.spec.split_by != "shard" or found.part in shards}
 
     def partitions_of(self, rows: DataFrame, dated_by: str | None = None) -> set[Partition]:
-        """The partitions under which the table would keep `rows`: at most one per calendar day and shard.
+        """The partitions under which the table would keep `rows`: a few per calendar day at most.
 
         `dated_by` names the column of `rows` that stands in for the table's own time.
         """
-        columns = self._partition_columns(dated_by or self.spec.dated_by)
-        if not columns:
+        if not self.spec.dated_by:
             return {Partition()}
-        return {Partition(*row) for row in rows.selectExpr(*columns.values()).distinct().collect()}
+        day, *part = partition_columns(self.spec, self.store.shards(), dated_by).values()
+        found = rows.selectExpr(f"unix_date({day})", *(f"coalesce({number}, 0)" for number in part))
+        return {Partition(*row) for row in found.distinct().collect()}
 
-    def paths(self, partitions: Partitions | None = None) -> list[str]:
-        """The folders that hold the table's rows, for all partitions or only the given ones."""
-        folders = self._folders.current
-        wanted = folders if partitions is None else [name for name in folders if _partition_of(name) in partitions]
-        return [f"{self._folders.data}/{folder}" for folder in wanted]
+    def within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """Those of `rows` that the table would keep under the given partitions."""
+        return self._placed(rows).where(is_among(self.spec, partitions)).select(*self.spec.columns)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The declared columns, for all partitions or only the given ones."""
-        return self._load(partitions, self.spec.types)
+        return self.scan(partitions).select(*self.spec.columns)
 
     def scan(self, partitions: Partitions | None = None) -> DataFrame:
         """Like `read`, but keeps the partition column `date`, so that filters on it skip folders."""
-        return self._load(partitions, self.spec.types | ({"date": "DATE"} if self.spec.dated_by else {}))
+        if self.exists():
+            rows = self.spark.table(self.name)
+        else:
+            # The limit tells the optimiser that there is nothing to join with.
+            rows = self.spark.read.schema(self.spec.stored_ddl).parquet().limit(0)
+        wanted = rows if partitions is None else rows.where(is_among(self.spec, partitions))
+        return wanted.select(*self.spec.scanned_columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows`. A partition that many appends have scattered over small files is gathered again."""
-        written = self._write(rows)
-        if written or not self.exists():
-            self._folders.publish(self._folders.current + written)
-        folder_counts = Counter(map(_partition_of, self._folders.current))
-        scattered = {partition for partition, count in folder_counts.items() if count > MAX_FOLDERS_PER_PARTITION}
-        if scattered:
-            self.replace(self.read(scattered), scattered)
+    def append(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Add `rows` as new files. A caller that knows their `partitions` saves a pass over them."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        missing = set(self.partitions_of(rows) if partitions is None else partitions) - self.partitions()
+        self._move({partition: self._new_folder() for partition in missing})
+        self._arranged(rows).write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Put `rows` in place of the whole table, or of the given partitions. All change at once."""
-        if partitions is None:
-            self._folders.publish(self._write(rows))
-        elif partitions:
-            written = self._write(rows)
-            strays = [folder for folder in written if _partition_of(folder) not in partitions]
-            if strays:
-                raise ValueError(f"rows for {self.spec.name} lie outside the partitions to replace, as in {strays[0]}")
-            self._folders.publish(self._folders_outside(partitions) + written)
+        """Put `rows` in place of the whole table, or of the given partitions."""
+        if partitions is not None and not partitions:
+            return
+        written = self._write(rows)
+        if partitions is not None and (strays := written.keys() - set(partitions)):
+            raise ValueError(f"rows for {self.spec.name} lie outside the partitions to replace, as in {strays.pop()}")
+        self._move(dict.fromkeys(self.partitions() if partitions is None else partitions) | written)
 
     def drop(self, partitions: Partitions) -> None:
         """Take whole partitions out of the table, without reading or writing a row."""
-        kept = self._folders_outside(partitions)
-        if kept != self._folders.current:
-            self._folders.publish(kept)
-
-    def superseded_paths(self, spare_lists: int = 0) -> list[str]:
-        return self._folders.superseded_paths(list(self._partition_columns(self.spec.dated_by)), spare_lists)
-
-    def _load(self, partitions: Partitions | None, types: dict[str, str]) -> DataFrame:
-        ddl = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        reader = self.spark.read.format(self.spec.file_format).schema(ddl)
-        paths = self.paths(partitions)
-        if not paths:
-            # The limit tells the optimiser that there is nothing to join with.
-            return reader.load([]).limit(0)
-        return reader.load(paths, basePath=self._folders.data, **self._options).selectExpr(*types)
-
-    def _folders_outside(self, partitions: Partitions) -> list[str]:
-        return [folder for folder in self._folders.current if _partition_of(folder) not in partitions]
-
-    def _partition_columns(self, dated_by: str | None) -> dict[str, str]:
-        columns = {}
-        if self.spec.dated_by:
-            columns["date"] = "date" if dated_by == "date" else f"{utc_date(dated_by)} AS date"
-        if self.shards > 1:
-            columns["shard"] = f"crc32(CAST(coalesce(symbol, '') AS BINARY)) % {self.shards} AS shard"
-        return columns
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write to new folders and return them.
-
-        Rebalancing splits a large partition over many tasks and keeps a small one in one file.
+        self._move(dict.fromkeys(partitions))
+
+    def register(self, folders: Mapping[Partition, str | None]) -> None:
+        """Tell the catalog in which of the store's folders each partition lies. One without a folder is dropped."""
+
+        def location(folder: str) -> str:
+            return f"LOCATION {literal(f'{self.store.location}/{folder}')}"
+
+        spec, stored = self.spec, self.partitions()
+        if not stored:
+            options = ", ".join(f"{key} {literal(value)}" for key, value in FORMAT_OPTIONS[spec.file_format].items())
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.stored_ddl}) USING {spec.file_format} "
+                + (f"OPTIONS ({options}) " if options else "")
+                + (f"PARTITIONED BY ({', '.join(spec.partition_types)}) " if spec.dated_by else "")
+                + location(spec.name if spec.dated_by else folders[Partition()])
+            )
+        added, dropped = [], []
+        for partition, folder in folders.items():
+            clause = partition_clause(spec, partition)
+            if partition in stored and folder:
+                self.spark.sql(f"ALTER TABLE {self.name} {clause} SET {location(folder)}")
+            elif partition in stored:
+                dropped.append(clause)
+            elif folder and clause:
+                added.append(f"{clause} {location(folder)}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(dropped)}")
+
+    def _move(self, folders: Mapping[Partition, str | None]) -> None:
+        if folders:
+            move = {"table_name": self.spec.name, "moved_at": time.time_ns() // 1000, "shards": self.store.shards()}
+            entries = [{**move, **partition._asdict(), "folder": folder} for partition, folder in folders.items()]
+            self.store.log(pa.Table.from_pylist(entries).select(PARTITION_LOG.columns))
+        if folders or not self.exists():
+            self.register(folders)
+
+    def _new_folder(self) -> str:
+        # The underscore hides the files from anyone who reads the table's folder and would count replaced rows.
+        return f"{self.spec.name}/_files/{uuid.uuid4().hex}"
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items()))
+        columns = partition_columns(self.spec, self.store.shards())
+        placed = typed.withColumns({name: F.expr(expression) for name, expression in columns.items()})
+        return placed.fillna(0, self.spec.split_by or []).select(*self.spec.stored_types)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing splits a large partition over many tasks and keeps a small one in one file.
+
+        On one machine, making files costs more than their bytes, so all cores share that work.
         Sorting by the key lets a read of one symbol skip most of each file.
         """
-        columns = {name: f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items()}
-        partition = self._partition_columns(self.spec.dated_by)
-        typed = rows.selectExpr(*(columns | partition).values())
-        arranged = typed.hint("rebalance", *partition).sortWithinPartitions(*partition, *self.spec.key)
-
-        write = self._folders.new_write()
-        target = f"{self._folders.data}/{write}"
-        arranged.write.save(target, self.spec.file_format, partitionBy=list(partition), **self._options)
-        return self._folders.written_folders(write, list(partition))
+        placed, partition = self._placed(rows), list(self.spec.partition_types)
+        dealt = spread(placed, partition) if partition and is_local(self.spark) else placed.hint("rebalance", *partition)
+        return dealt.sortWithinPartitions(*partition, *self.spec.key)
+
+    def _write(self, rows: DataFrame) -> dict[Partition, str]:
+        """Write to a new folder, and return where each partition went."""
+        spec, folder = self.spec, self._new_folder()
+        target = f"{self.store.location}/{folder}"
+        writer = self._arranged(rows).write.options(**FORMAT_OPTIONS[spec.file_format])
+        writer.save(target, spec.file_format, partitionBy=list(spec.partition_types))
+        if not spec.dated_by:
+            return {Partition(): folder}
+        files = self.spark.read.load(target, spec.file_format, spec.stored_ddl, recursiveFileLookup=True).inputFiles()
+        return {partition: f"{folder}/{subfolder}" for partition, subfolder in partition_folders(files).items()}

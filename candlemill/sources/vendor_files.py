@@ -1,21 +1,29 @@
 """Read the text files that vendors deliver, one bar per line.
 
 Both readers give one row per line that has content. A well-formed line gives the `FIELDS`, null
-where a value is empty; any other line gives only its text in `bad_line`. `line` and `file_path`
-tell where a row came from. Spark's parsers forgive a lot, such as text after a closing quote or a
+where a value is empty; any other line gives only its text in `bad_line`. `line`, `file_path` and
+`place` tell where a row came from. Spark's parsers forgive a lot, such as text after a closing quote or a
 number where a string belongs, so the form of every line and field is checked as well.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.functions.sql import once
-from candlemill.functions.times import parse_bar_date, parse_bar_time
+from candlemill.functions.times import instant, parse_bar_date, parse_bar_time
 
 FIELDS = ("symbol", "ts", "open", "high", "low", "close", "volume")
+# Of several lines for one bar, the last in this order counts. A file without a landing time is the earliest.
+LINE_ORDER = ("landed_at", "file_name", "subpath", "place")
+# The units of a period such as "5d", in days.
+PERIOD_DAYS = {"d": 1, "wk": 7, "mo": 30, "y": 365}
 
 # The vendor's field names. Daily JSON files have `Date` in place of `Datetime`.
 _HEADER = ("Symbol", "Datetime", "Open", "High", "Low", "Close", "Volume")
@@ -27,10 +35,14 @@ _DECIMAL_TEXT = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER_TEXT = r"\A[+-]?\d++\z"
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _text_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = files.selectExpr(r"trim(TRAILING '\r' FROM value) AS line", "_metadata.file_path")
-    return lines.where("trim(line) != ''")
+    return files.select("value", "_metadata.file_path", "_metadata.file_block_start")
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    place = "struct(file_block_start, monotonically_increasing_id() AS counter) AS place"
+    return files.selectExpr(r"trim(TRAILING '\r' FROM value) AS line", "file_path", place).where("trim(line) != ''")
 
 
 def _finite(number: str) -> str:
@@ -52,16 +64,65 @@ def _sorted_out(lines: DataFrame, record: str, typed: Mapping[str, str], is_give
         "IF(good IS NULL, line, NULL) AS bad_line",
         "line",
         "file_path",
+        "place",
     )
 
 
 def read_csv_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of CSV files. Headers are skipped wherever they stand."""
+    return _csv_bars(_lines(_text_files(spark, folder)))
+
+
+def read_json_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of JSON files, intraday or daily. Unknown keys are ignored, whatever they hold."""
+    return _json_bars(_lines(_text_files(spark, folder)))
+
+
+def read_landing(
+    spark: SparkSession,
+    folder: str,
+    clock: datetime,
+    landings: DataFrame | None = None,
+    symbol: str | None = None,
+    period: str | None = None,
+) -> DataFrame:
+    """The lines of the subfolders `csv` and `json`, with the columns of `LINE_ORDER`.
+
+    Each entry of those is a vendor file, or a folder that holds one in parts. `landings` is the log
+    of when each `file_name` has `landed_at`; its optional column `entry` names a file that was stored
+    under another name. `symbol`, in any case, and `period`, such as "1d" or "5d" back from `clock`,
+    leave other bars out. Lines that name no symbol or time stay, so that they can be quarantined.
+    """
+    in_landing = r"regexp_extract(file_path, r'.*/(csv|json)/(([^/]+).*)', {})".format
+    files = _text_files(spark, folder)
+    parsers = {"csv": _csv_bars, "json": _json_bars}
+    parsed = (parse(_lines(files.where(f"{in_landing(1)} = '{name}'"))) for name, parse in parsers.items())
+    lines = reduce(DataFrame.unionByName, parsed).selectExpr(
+        "*", f"{in_landing(2)} AS subpath", f"url_decode(replace({in_landing(3)}, '+', '%2B')) AS entry"
+    )
+    if symbol:
+        lines = lines.where(F.coalesce(F.col("symbol") == symbol.upper(), F.lit(True)))
+    if period:
+        lines = lines.where(f"coalesce(ts >= {instant(clock - _length_of(period))}, true)")
+    if landings is None:
+        return lines.selectExpr("*", "entry AS file_name", "CAST(NULL AS TIMESTAMP) AS landed_at")
+    entry = F.col("entry" if "entry" in landings.columns else "file_name").alias("entry")
+    logged = landings.groupBy(entry).agg(F.max("file_name").alias("file_name"), F.max("landed_at").alias("landed_at"))
+    return lines.join(logged, "entry", "left").withColumn("file_name", F.coalesce("file_name", "entry"))
 
+
+def _length_of(period: str) -> timedelta:
+    parts = re.fullmatch(rf"([1-9]\d*)({'|'.join(PERIOD_DAYS)})", period)
+    if not parts:
+        raise ValueError(f"a period is a number and one of {', '.join(PERIOD_DAYS)}, not {period!r}")
+    return timedelta(days=int(parts[1]) * PERIOD_DAYS[parts[2]])
+
+
+def _csv_bars(lines: DataFrame) -> DataFrame:
     def number(name: str, form: str, kind: str) -> str:
         return f"IF(record.{name} RLIKE r'{form}', try_cast(record.{name} AS {kind}), NULL)"
 
-    lines = _read_lines(spark, folder).where(f"line != '{','.join(_HEADER)}'")
+    lines = lines.where(f"line != '{','.join(_HEADER)}'")
     schema = ", ".join(f"{name} STRING" for name in _HEADER)
     record = f"""IF(line RLIKE r'{_CSV_LINE}', from_csv(line, '{schema}', map('escape', '"')), NULL)"""
     typed = {
@@ -73,20 +134,20 @@ def read_csv_bars(spark: SparkSession, folder: str) -> DataFrame:
     return _sorted_out(lines, record, typed, "coalesce({0}, '') != ''", "good.Datetime")
 
 
-def read_json_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of JSON files, intraday or daily. Unknown keys are ignored."""
-
+def _json_bars(lines: DataFrame) -> DataFrame:
     def field(name: str, json_types: Sequence[str], kind: str) -> str:
         is_right = " OR ".join(f"startswith(schema_of_variant(record.{name}), '{found}')" for found in json_types)
         return f"IF({is_right}, try_cast(record.{name} AS {kind}), NULL)"
 
     # The parser stops after the first value. Inside a list that must end with the line's own
     # checksum, anything after the object makes the line fail.
-    items = "try_parse_json(concat('[', line, ',', xxhash64(line), ']'))"
-    lines = _read_lines(spark, folder).selectExpr("*", f"{once(items)} AS items")
-    schema = "STRUCT<" + ", ".join(f"{name}: VARIANT" for name in (*_HEADER, "Date")) + ">"
-    is_alone = "try_variant_get(items, '$[1]', 'BIGINT') = xxhash64(line)"
-    record = f"IF({is_alone}, try_variant_get(items, '$[0]', '{schema}'), NULL)"
+    wrapped = """concat('{"items":[', line, ',{"checksum":', xxhash64(line), '}]}')"""
+    fields = ", ".join(f"{name}: VARIANT" for name in (*_HEADER, "Date", "checksum"))
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+    parsed = f"from_json({wrapped}, 'items ARRAY<STRUCT<{fields}>>, bad STRING', {strict})"
+    lines = lines.selectExpr("*", f"{once(parsed)} AS parsed")
+    is_alone = "parsed.bad IS NULL AND try_cast(get(parsed.items, 1).checksum AS BIGINT) = xxhash64(line)"
+    record = f"IF({is_alone}, parsed.items[0], NULL)"
     typed = {
         "Symbol": field("Symbol", ["STRING"], "STRING"),
         "Datetime": parse_bar_time("try_cast(record.Datetime AS STRING)"),

@@ -2,9 +2,9 @@
 
 Market data can be late by days and is revised after the fact, so a watermark would drop rows and
 the state of an aggregate without one would grow for ever. These streams keep their state in
-date-partitioned tables instead. A micro-batch is merged into that state, and just the groups it
+tables with hourly partitions instead. A micro-batch is merged into that state, and just the hours it
 touched are recomputed with the batch operators. Every step is idempotent, so neither arrival order
 nor the split into batches, a replay or a restart changes the result.
 
-`live` makes the opposite choice, for feeds that are roughly in order.
+`live` makes the opposite choice, for feeds that are roughly in order, and sets late bars aside.
 """

@@ -2,33 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.times import DAY, shift, utc_date
+from candlemill.functions.times import HOUR, bucket_number, shift
+from candlemill.jobs.alerting import not_trimmed
 from candlemill.jobs.writes import keep_newest, restate
 from candlemill.operators import alerts
 from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S, STANDARD_THRESHOLD
-from candlemill.operators.history import with_date
-from candlemill.operators.joins import cached_lookup
 from candlemill.operators.quality import OUTAGE_SECONDS, closed_outages, open_outages, outage_landmarks
-from candlemill.schemas import (
-    ALERT_WINDOWS,
-    DAY_ENDS,
-    FEED_BARS,
-    FEED_OUTAGES,
-    RULE_POINTS,
-    SESSION_KEY,
-    TRANSITION_OUTBOX,
-    WINDOW_BARS,
-)
-from candlemill.session import cached
+from candlemill.schemas import ALERT_WINDOWS, DAY_ENDS, FEED_BARS, FEED_OUTAGES, RULE_POINTS, TRANSITION_OUTBOX, WINDOW_BARS
+from candlemill.sources.partitions import Partition, hours_around
 from candlemill.sources.store import Store
-from candlemill.sources.table import Partition
 from candlemill.streaming.runner import start_stream
-from candlemill.streaming.sequences import absorbed
+from candlemill.streaming.sequences import absorb_points
 
 
 def start_alert_windows(
@@ -39,20 +26,16 @@ def start_alert_windows(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `alert_windows` at one evaluation of the standard rule per symbol and minute with data."""
-    if not 0 <= lookback_s <= DAY:
-        raise ValueError(f"lookback_s must be from 0 to {DAY}, not {lookback_s}")
-    # A bar just before midnight is also seen by the first evaluations of the next day.
-    seen_on = f"explode(array_distinct(array({utc_date('ts')}, {utc_date(shift('ts', lookback_s))}))) AS date"
+    if lookback_s < 0:
+        raise ValueError(f"lookback_s must not be negative, but is {lookback_s}")
+    seen_in = f"explode(sequence({bucket_number('ts', HOUR)}, {bucket_number(shift('ts', lookback_s), HOUR)})) AS hour"
 
     def absorb(batch: DataFrame) -> None:
         stored, windows = store.table(WINDOW_BARS), store.table(ALERT_WINDOWS)
         keep_newest(stored, batch, "struct(updated_at, c)")
-        with cached_lookup(batch.selectExpr("symbol", seen_on).distinct()) as days:
-            touched = windows.partitions_of(days, dated_by="date")
-            nearby = stored.read(touched | {Partition(date - timedelta(days=1), shard) for date, shard in touched})
-            in_view = nearby.selectExpr("*", seen_on).join(days, list(SESSION_KEY), "left_semi")
-            by_day = alerts.sliding_evaluations(in_view.repartition(*SESSION_KEY), threshold, lookback_s, ["date"])
-            restate(windows, by_day.where(f"date = {utc_date('evaluated_at')}"), days, touched)
+        touched = windows.partitions_of(batch.selectExpr(seen_in), dated_by=f"timestamp_seconds(hour * {HOUR})")
+        in_view = stored.read(hours_around(touched, before=-(-lookback_s // HOUR)))
+        windows.replace(windows.within(alerts.sliding_evaluations(in_view, threshold, lookback_s), touched), touched)
 
     return start_stream(store, ALERT_WINDOWS.name, bars, absorb, every)
 
@@ -70,10 +53,10 @@ def start_alert_transitions(
     def absorb(batch: DataFrame) -> None:
         closes = batch.selectExpr("symbol", "ts", "c AS value", "updated_at")
         points = alerts.reachable_points(rules, closes, PRICE_SERIES)
-        with absorbed(store, RULE_POINTS, points, "struct(ts, updated_at, value)") as due:
-            changes = with_date(alerts.status_changes(rules, due.points, PRICE_SERIES), "evaluated_at")
-            fresh = changes.join(due.days, due.days.columns, "left_semi")
-            restate(store.table(TRANSITION_OUTBOX), fresh, due.days, due.partitions)
+        restated = absorb_points(store, RULE_POINTS, points, "struct(ts, updated_at, value)")
+        changes = not_trimmed(store, TRANSITION_OUTBOX, alerts.status_changes(rules, restated.points, PRICE_SERIES))
+        fresh = changes.join(restated.due, restated.due.columns, "left_semi")
+        restate(store.table(TRANSITION_OUTBOX), fresh, restated.due, restated.partitions)
 
     return start_stream(store, TRANSITION_OUTBOX.name, bars, absorb, every)
 
@@ -83,19 +66,18 @@ def start_feed_outages(
 ) -> StreamingQuery:
     """Keep `feed_outages` at every silence of a symbol that lasts more than `seconds`.
 
-    An outage is filed under the day on which it ended. Open ones have no such day and grow with
+    An outage is filed under the hour in which it ended. Open ones have no such hour and grow with
     every newer bar of any symbol, so they are all replaced in each batch.
     """
     if seconds < 1:
         raise ValueError(f"seconds must be at least 1, not {seconds}")
 
     def absorb(batch: DataFrame) -> None:
-        with cached(outage_landmarks(batch, seconds)) as landmarks, absorbed(store, FEED_BARS, landmarks, "ts") as due:
-            outages = store.table(FEED_OUTAGES)
-            kept = outages.scan(due.partitions).join(due.days, list(SESSION_KEY), "left_anti")
-            ended = with_date(closed_outages(due.points, seconds), "resumed_ts")
-            closed = kept.unionByName(ended.join(due.days, list(SESSION_KEY), "left_semi")).drop("date")
-            still_open = open_outages(store.read(DAY_ENDS[FEED_BARS]), seconds)
-            outages.replace(closed.unionByName(still_open), {*due.partitions, *outages.partitions_on(None)})
+        restated = absorb_points(store, FEED_BARS, outage_landmarks(batch, seconds), "ts")
+        outages, due = store.table(FEED_OUTAGES), restated.due.withColumnRenamed("ts", "resumed_ts")
+        kept = outages.read(restated.partitions).join(due, due.columns, "left_anti")
+        ended = closed_outages(restated.points, seconds).join(due, due.columns, "left_semi")
+        still_open = open_outages(store.read(DAY_ENDS[FEED_BARS]), seconds)
+        outages.replace(kept.unionByName(ended).unionByName(still_open), {*restated.partitions, Partition()})
 
     return start_stream(store, FEED_OUTAGES.name, bars, absorb, every)

@@ -1,6 +1,6 @@
 """Keep bars current from a stream of trades, and candles from a stream of vendor bars.
 
-Both rebuild every partition that a batch touched. That is one aggregate over sorted files, and
+Both rebuild every hour that a batch touched. That is one aggregate over sorted files, and
 costs less than joining to find the buckets that changed.
 """
 
@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.times import DAY, MINUTE
+from candlemill.functions.times import DAY, HOUR, MINUTE
 from candlemill.jobs.writes import insert_absent, keep_newest
 from candlemill.operators.candles import resample, trades_to_bars, valid_trades
 from candlemill.operators.normalize import newest_bars
 from candlemill.schemas import CANDLE_BARS, CANDLES, TRADE_BARS, TRADES
 from candlemill.session import cached
+from candlemill.sources.partitions import hours_around
 from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_stream
 
@@ -36,11 +37,14 @@ def start_candles(
     """Keep `candles` built from each bar's last version, so that a superseded one leaves no trace."""
     if seconds < 1 or DAY % seconds:
         raise ValueError(f"a day must hold a whole number of candles, but they are {seconds} seconds long")
+    # How many hours a bar can lie beyond the one in which its candle starts.
+    overhang = -(-seconds // HOUR) if HOUR % seconds else 0
 
     def absorb(batch: DataFrame) -> None:
-        stored = store.table(CANDLE_BARS)
+        stored, candles = store.table(CANDLE_BARS), store.table(CANDLES)
         with cached(newest_bars(batch)) as bars:
-            touched = keep_newest(stored, bars, "row_id")
-        store.table(CANDLES).replace(resample(stored.read(touched), seconds), touched)
+            touched = hours_around(keep_newest(stored, bars, "row_id"), before=overhang)
+        rebuilt = resample(stored.read(hours_around(touched, after=overhang)), seconds)
+        candles.replace(candles.within(rebuilt, touched), touched)
 
     return start_stream(store, CANDLES.name, vendor_rows, absorb, every)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import utc_date
+from candlemill.jobs.latest import follow_restatement
 from candlemill.jobs.loading import quarantine_values, quarantine_vendor_rows
 from candlemill.jobs.writes import keep_newest, upsert_rows
 from candlemill.operators.filters import watched
@@ -20,8 +21,8 @@ from candlemill.operators.merge import upsert
 from candlemill.operators.normalize import newest_bars, storable_values
 from candlemill.schemas import BAR_VERSIONS, INDICATOR_KEY, INDICATORS, PRICES, SESSION_KEY
 from candlemill.session import cached, run_together
+from candlemill.sources.partitions import Partitions
 from candlemill.sources.store import Store
-from candlemill.sources.table import Partitions
 from candlemill.streaming.runner import start_stream
 
 
@@ -45,6 +46,7 @@ def restate_indicators(
             lambda: indicators.replace(current, partitions),
             lambda: quarantine_values(store, values, clock),
         )
+    follow_restatement(indicators, partitions)
 
 
 def absorb_bars(store: Store, bars: DataFrame, wanted: IndicatorSet, clock: datetime) -> None:

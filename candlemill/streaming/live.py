@@ -1,63 +1,98 @@
-"""Alerts for a feed that is roughly in order, where being quick matters more than being complete.
+"""Final alert messages from a live feed, which delivers bars in numbered batches.
 
-Unlike the other streams, these wait only for a stated `lateness` and ignore bars that come later
-still. In return a row is final once it is written, the open minutes fit in Spark's own state
-store, and no day is ever computed again.
+Unlike the other streams, this one waits only for a stated lateness. The *horizon* is the newest bar
+time so far minus that lateness. A minute before the horizon is decided for good, so a message is
+never withdrawn. A bar that arrives behind the horizon changes nothing and is kept in `late_bars`.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.sql import exprs
-from candlemill.functions.times import MINUTE, bucket_start
+from candlemill.functions.times import MINUTE, shift
 from candlemill.jobs.alerting import DEFAULT_RECEIVER
 from candlemill.jobs.writes import insert_absent, keep_newest
 from candlemill.operators import alerts
-from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S
-from candlemill.schemas import ALERT_OUTBOX, LAST_SEEN
-from candlemill.session import cached
+from candlemill.operators.alerts import PRICE_SERIES
+from candlemill.operators.merge import newest_per_key
+from candlemill.schemas import BAR_KEY, FEED_PROGRESS, LAST_SEEN, LATE_BARS, LIVE_OUTBOX, PENDING_BARS
+from candlemill.session import cached, checkpoint, run_together
 from candlemill.sources.store import Store
-from candlemill.streaming.runner import start_stream
+from candlemill.streaming.runner import start_numbered_stream
 
+STANDARD_LATENESS_S = 10 * MINUTE
 
-def live_windows(bars: DataFrame, lateness: str, lookback_s: int = STANDARD_LOOKBACK_S) -> DataFrame:
-    """A stream with one final row per symbol and minute with data: the `bars` in its lookback, and the last one."""
-    # Spark's windows leave out their end, so each runs to a microsecond after its minute.
-    length, offset = f"{lookback_s * 1_000_000 + 1} microseconds", f"{-lookback_s % MINUTE} seconds"
-    windows = bars.withWatermark("ts", lateness).groupBy("symbol", F.window("ts", length, "1 minute", offset))
-    return windows.agg(*exprs("count(*) AS bars", "max(ts) AS last_ts", "max_by(c, ts) AS last_close")).selectExpr(
-        "symbol", f"{bucket_start('window.end', MINUTE)} AS evaluated_at", "bars", "last_ts", "last_close"
-    )
+# In microseconds since 1970: earlier than any bar, so that nothing in the first batch is late.
+_NO_HORIZON = -(2**62)
 
 
 def start_live_notifications(
     store: Store,
-    bars: DataFrame,
+    deliveries: DataFrame,
     rules: DataFrame,
-    lateness: str = "5 minutes",
+    lateness_s: int = STANDARD_LATENESS_S,
     receiver: str = DEFAULT_RECEIVER,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add a message to `alert_outbox` whenever a price rule fires or resolves in a minute that has closed.
+    """Add a message to `live_outbox` whenever a price rule fires or resolves in a minute that the horizon has passed.
 
-    Minutes close in order, so each series' last point is all that its rules need to remember.
+    Batches that are waiting together are taken one by one in the order of their `batch_no`, so a
+    backlog gives the same messages as a stream that kept up. Of a bar's deliveries, the last counts.
     """
-    rules = alerts.price_rules(alerts.active(rules))
+    if lateness_s < 0:
+        raise ValueError(f"lateness_s must not be negative, but is {lateness_s}")
+    feed = _Feed(store, alerts.price_rules(alerts.active(rules)), lateness_s, receiver)
+    return start_numbered_stream(store, LIVE_OUTBOX.name, deliveries, feed.absorb, every)
+
+
+@dataclass(frozen=True)
+class _Feed:
+    store: Store
+    rules: DataFrame
+    lateness_s: int
+    receiver: str
+
+    def absorb(self, waiting: DataFrame, trigger: int) -> None:
+        """Progress is written after each batch, so after a stop only the unfinished one is taken again."""
+        progress = self.store.table(FEED_PROGRESS)
+        *done, horizon = progress.read().first() or (-1, 0, _NO_HORIZON)
+        with cached(waiting) as deliveries:
+            batches = deliveries.groupBy("batch_no").agg(F.expr("unix_micros(max(ts))")).orderBy("batch_no")
+            for batch_no, newest in batches.collect():
+                if [trigger, batch_no] > done:
+                    before, horizon = horizon, max(horizon, newest - self.lateness_s * 1_000_000)
+                    self._take(deliveries.where(F.col("batch_no") == batch_no), batch_no, before, horizon)
+                    reached = f"VALUES ({trigger}, {batch_no}, {horizon}L)"
+                    progress.replace(self.store.spark.sql(reached).toDF(*FEED_PROGRESS.columns))
+
+    def _take(self, batch: DataFrame, batch_no: int, before: int, after: int) -> None:
+        """`pending_bars` lets go of a minute one batch after it was decided, so the three writes need no order."""
+        old, new = (f"timestamp_micros({horizon}L)" for horizon in (before, after))
+        pending = self.store.table(PENDING_BARS)
+        on_time = batch.where(f"ts >= {old}").select(*PENDING_BARS.columns)
+        undecided = pending.read().where(f"ts > {shift(old, -MINUTE)}").unionByName(on_time)
+        bars = checkpoint(newest_per_key(undecided, BAR_KEY, "struct(batch_no, delivery_id)"))
+        points = alerts.reachable_points(self.rules, alerts.closes(bars), PRICE_SERIES)
+        run_together(
+            self.store.spark,
+            lambda: self._decide(points.where(f"evaluated_at >= {old} AND evaluated_at < {new}"), batch_no),
+            lambda: pending.replace(bars),
+            lambda: insert_absent(self.store.table(LATE_BARS), batch.where(f"ts < {old}").distinct()),
+        )
 
-    def absorb(minutes: DataFrame) -> None:
-        last_seen = store.table(LAST_SEEN)
+    def _decide(self, points: DataFrame, batch_no: int) -> None:
+        """Minutes are decided in order, so each series' last point is all that its rules need to remember."""
+        if points.isEmpty():
+            return
+        last_seen, series = self.store.table(LAST_SEEN), list(LAST_SEEN.key)
         known = last_seen.read()
-        closes = minutes.selectExpr("symbol", "last_ts AS ts", "last_close AS value")
-        with cached(alerts.reachable_points(rules, closes, PRICE_SERIES)) as points:
-            changes = alerts.status_changes(rules, known.unionByName(points).distinct(), PRICE_SERIES)
-            reported = known.selectExpr(*LAST_SEEN.key, "evaluated_at AS reported_until")
-            news = changes.join(reported, list(LAST_SEEN.key), "left").where(
-                "reported_until IS NULL OR evaluated_at > reported_until"
-            )
-            insert_absent(store.table(ALERT_OUTBOX), alerts.alert_messages(news, receiver))
-            keep_newest(last_seen, points, "ts")
-
-    return start_stream(store, "live_notifications", live_windows(bars, lateness, MINUTE), absorb, every)
+        changes = alerts.status_changes(self.rules, known.unionByName(points).distinct(), PRICE_SERIES)
+        reported = known.selectExpr(*series, "evaluated_at AS reported_until")
+        news = changes.join(reported, series, "left").where("coalesce(evaluated_at > reported_until, true)")
+        messages = alerts.alert_messages(news, self.receiver).withColumn("batch_no", F.lit(batch_no))
+        insert_absent(self.store.table(LIVE_OUTBOX), messages)
+        keep_newest(last_seen, points, "ts")

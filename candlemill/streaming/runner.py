@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.jobs.writes import retry_on_conflict
+from candlemill.session import tune
 from candlemill.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -20,13 +20,22 @@ def start_stream(
     """Run `absorb` at an interval such as "5 minutes", or without one over what is waiting and then stop.
 
     Progress is kept in the store under `name`, so starting again resumes. A batch is handed over a
-    second time if it was interrupted, or if a job such as retention changed one of its tables meanwhile.
+    second time if it was interrupted.
     """
+    return start_numbered_stream(store, name, rows, lambda batch, _: absorb(batch), every)
+
+
+def start_numbered_stream(
+    store: Store, name: str, rows: DataFrame, absorb: Callable[[DataFrame, int], None], every: str | None = None
+) -> StreamingQuery:
+    """Like `start_stream`, but `absorb` also gets the batch's number, which is the same on a second attempt."""
 
     def take_batch(batch: DataFrame, number: int) -> None:
-        retry_on_conflict(lambda: absorb(batch))
+        absorb(batch, number)
         log.info("stream %s has taken in batch %d", name, number)
 
+    # Batches run in a copy of the session, which is made when the stream starts.
+    tune(store.spark)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(take_batch).trigger(**trigger)
     return writer.start(checkpointLocation=store.stream_checkpoint(name))

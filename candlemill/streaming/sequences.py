@@ -1,57 +1,60 @@
 """State for streams whose output depends on each point and the one before it, however long ago that was.
 
-A late point changes the output of its own day and, through that day's last point, the output of
-the series' next day with data. So those days are restated, and all they need from earlier history
-is the last point of the day before. A small table of every day's last point supplies both facts.
+A new point changes the output from its own time to the end of its day and, through that day's last
+point, the output of the series' next day with data. For a feed that is in order, that is just the new
+points. All that they need from earlier history is the one point before them, which comes from their
+own day or from a small table of every day's last point.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.sql import over
+from candlemill.functions.times import DAY
 from candlemill.jobs.writes import keep_newest
 from candlemill.operators.history import with_date
 from candlemill.operators.merge import newest_per_key
 from candlemill.schemas import DAY_ENDS, TableSpec
-from candlemill.session import cached, run_together
+from candlemill.session import cached, checkpoint, run_together
+from candlemill.sources.partitions import Partitions
 from candlemill.sources.store import Store
-from candlemill.sources.table import Partitions
 
 
 @dataclass(frozen=True)
 class Restatement:
-    """The series' `days` to compute again, their `partitions`, and the `points` that this takes."""
+    """The series and times whose output is `due` again, their hourly `partitions`, and the `points` that this takes."""
 
-    days: DataFrame
+    due: DataFrame
     partitions: Partitions
     points: DataFrame
 
 
-@contextmanager
-def absorbed(store: Store, spec: TableSpec, points: DataFrame, order: str) -> Iterator[Restatement]:
+def absorb_points(store: Store, spec: TableSpec, points: DataFrame, order: str) -> Restatement:
     """Merge `points` into their table and tell what has to be restated. `order` starts with the time."""
     stored, ends = store.table(spec), store.table(DAY_ENDS[spec])
-    series, day = list(spec.key[:-1]), list(ends.spec.key)
-    dated = with_date(points, spec.dated_by).selectExpr(*ends.spec.columns)
-    with cached(newest_per_key(dated, day, order)) as touched:
-        partitions = stored.partitions_of(touched)
-        run_together(
-            store.spark,
-            lambda: keep_newest(stored, points, order, partitions),
-            lambda: keep_newest(ends, touched, order),
+    *series, time = spec.key
+    day = [*series, "date"]
+    with cached(with_date(points, time).select(*ends.spec.columns)) as batch:
+        run_together(store.spark, lambda: keep_newest(stored, batch, order), lambda: keep_newest(ends, batch, order))
+        touched = batch.groupBy(*day).agg(F.min(time).alias("first_new"))
+        follows = f"lag(first_new) {over(series, 'date')} IS NOT NULL"
+        marked = ends.read().join(touched, day, "left").selectExpr(
+            *ends.spec.columns,
+            f"IF({follows}, timestamp_seconds(unix_date(date) * {DAY}L), first_new) AS due_from",
+            f"lead(first_new) {over(series, 'date')} IS NOT NULL AS leads_in",
         )
-        marked = ends.read().join(touched.selectExpr(*day, "true AS is_touched"), day, "left").selectExpr(
-            "*",
-            f"coalesce(is_touched, lag(is_touched) {over(series, 'date')}, false) AS is_restated",
-            f"lead(is_touched) {over(series, 'date')} AS leads_in",
-        )
-        with cached(marked.where("is_restated OR leads_in")) as needed:
-            restated = needed.where("is_restated")
-            days, due = restated.selectExpr(*day), stored.partitions_of(restated)
-            lead_ins = needed.where("NOT is_restated").selectExpr(*ends.spec.columns)
-            yield Restatement(days, due, stored.scan(due).join(days, day, "left_semi").unionByName(lead_ins))
+        needed = checkpoint(marked.where("due_from IS NOT NULL OR leads_in"))
+
+    restated = needed.where("due_from IS NOT NULL").select(*day, "due_from")
+    days = {partition.day for partition in ends.partitions_of(restated)}
+    of_those_days = stored.scan({partition for partition in stored.partitions() if partition.day in days})
+    # A day's points from before it is due share one slot, in which only the last is left.
+    slots = of_those_days.join(restated, day).unionByName(needed.drop("leads_in"))
+    slots = slots.selectExpr(*ends.spec.columns, f"IF({time} >= due_from, {time}, NULL) AS slot")
+    in_view = checkpoint(newest_per_key(slots, [*day, "slot"], order))
+    due = in_view.where("slot IS NOT NULL").select(*spec.key)
+    return Restatement(due, stored.partitions_of(due), in_view.drop("slot"))

@@ -179,6 +179,27 @@ def _alert_rules(rng: random.Random, bars: list[dict]) -> list[tuple]:
     return rules + [(f"copy{number}", *rule[1:]) for number, rule in enumerate(rules[8:11] * 12)]
 
 
+def _rule_changes(rng: random.Random, bars: list[dict]) -> list[tuple]:
+    versions = rng.choices(_alert_rules(rng, bars), k=300)
+    moments = [bar["ts"] + timedelta(seconds=rng.choice([0, 0, 20, 90, 4000])) for bar in rng.sample(bars, 120)]
+    return [
+        (change_id, rng.choice(moments), f"r{rng.choice([1, rng.randrange(120)])}", *version[1:])
+        for change_id, version in zip(rng.sample(range(-9, 999), len(versions)), versions)
+    ]
+
+
+def _bar_feed(rng: random.Random, bars: list[dict]) -> list[dict]:
+    """Four batches, one of only stragglers. Some bars come early, late, or again with another close."""
+    in_order = sorted(bars, key=lambda bar: bar["ts"])
+    deliveries = []
+    for place, bar in enumerate(in_order):
+        due = (1, 2, 7, 7)[max(0, 3 * (place + rng.randint(-40, 40))) // len(in_order)]
+        deliveries.append(bar | {"batch_no": due})
+        if rng.random() < 0.3:
+            deliveries.append(bar | {"batch_no": max(due, rng.choice([1, 2, 4])), "c": bar["o"]})
+    return [row | {"delivery_id": number} for number, row in enumerate(rng.sample(deliveries, len(deliveries)))]
+
+
 def _read_requests(rng: random.Random) -> list[tuple]:
     lists = [None, "", ",", " ", "AAA", "\taaa ,NOPE,, éü ,AAA", "bbb,A AA,*"]
     return [
@@ -212,6 +233,8 @@ def write_tables(folder: Path, seed: int = 1) -> None:
         schemas.WATCHLIST: _watchlist(rng),
         schemas.ALERT_RULES: _alert_rules(rng, bars),
         schemas.READ_REQUESTS: _read_requests(rng),
+        schemas.RULE_CHANGES: _rule_changes(rng, bars),
+        schemas.BAR_FEED: _bar_feed(rng, bars),
     }
     for spec, records in tables.items():
         pq.write_table(arrow_table(spec.ddl, rng.sample(records, len(records))), folder / f"{spec.name}.parquet")

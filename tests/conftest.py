@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from candlemill import Store, build_session
-from candlemill.sources.folders import Folder
+from candlemill.sources.table import Table
 from tests import awkward_market
 
 
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
@@ -36,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -59,17 +62,20 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def stopped_at(monkeypatch):
     """A block in which the job is stopped just before it would change the named table."""
-    publish = Folder.publish_text
 
     @contextmanager
     def block(table_name: str):
-        def publish_or_stop(folder: Folder, *arguments: str) -> None:
-            if folder.location.endswith(f"/{table_name}"):
-                raise InterruptedError("stopped by the test")
-            publish(folder, *arguments)
+        def stopping(write):
+            def write_or_stop(table: Table, *arguments) -> None:
+                if table.spec.name == table_name:
+                    raise InterruptedError("stopped by the test")
+                write(table, *arguments)
+
+            return write_or_stop
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Folder, "publish_text", publish_or_stop)
+            for write in (Table.append, Table.replace, Table.drop):
+                patch.setattr(Table, write.__name__, stopping(write))
             yield
 
     return block

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.schemas import ALERT_RULES, INDICATORS, PRICES, RAW_BARS, WATCHLIST, TableSpec
+from candlemill.sources.partitions import Partition, day_number
+from candlemill.sources.store import DEFAULT_SHARDS, Store
 
 NOON = datetime(2024, 1, 2, 12, 0, tzinfo=UTC)
 
@@ -109,3 +115,17 @@ def to_pandas(result: DataFrame, *order: str) -> pd.DataFrame:
     table = result.toArrow()
     plain = pa.schema([(field.name, _plain_type(field.type)) for field in table.schema])
     return table.cast(plain).to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def shard_of(symbol: str, ts: datetime) -> Partition:
+    return Partition(day_number(ts.date()), zlib.crc32(symbol.encode()) % DEFAULT_SHARDS)
+
+
+def files_read(result: DataFrame) -> list[Path]:
+    return sorted(Path(unquote(urlparse(file).path)) for file in result.inputFiles())
+
+
+def rows_on_disk(store: Store, *specs: TableSpec) -> int:
+    """All rows that were ever written to the tables, replaced ones included."""
+    files = (file for spec in specs for file in Path(store.location, spec.name).rglob("*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in files)

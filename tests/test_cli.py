@@ -34,9 +34,9 @@ def test_loading_and_reading(store, run, tmp_path):
     run("backfill --sma 5 10")
     assert "sma -> [5, 10" in run("available-indicators")
 
-    (tmp_path / "text").mkdir()
-    (tmp_path / "text" / "day.csv").write_text("new,2024-03-15 10:00:00,1,2,0.5,1.25,10\n")
-    assert run("load-text --file-format csv --folder", str(tmp_path / "text")) == "1 valid lines\n"
+    (tmp_path / "text" / "csv").mkdir(parents=True)
+    (tmp_path / "text" / "csv" / "day.csv").write_text("new,2024-03-15 10:00:00,1,2,0.5,1.25,10\n")
+    assert "|NEW" in run("load-files --symbol new --last 1d --clock 2024-03-16 --folder", str(tmp_path / "text"))
     assert "1.25" in run("quotes --symbol new --clock 2024-03-15T12:00")
     assert "1.25" not in run("quotes --symbol new --clock 2024-03-15T12:00 --hours 1")
     assert "1.25" in run("latest-quotes --symbols new,aaa")
@@ -50,7 +50,10 @@ def test_upkeep_and_publishing(spark, store, run, awkward_dir, tmp_path):
     run("import-files --data-dir", awkward_dir)
     assert "rows_deleted" in run("upkeep --vendor-rows @raw_bars --clock 2024-03-16T02:00")
     assert "rows_deleted" in run("retention --days 7 --clock 2024-03-16T02:00+00:00")
-    assert "date=2024-02-12" in run("superseded --spare-lists 0")
+    assert "date=2024-02-12" in run("superseded --spare-hours 0")
+    assert f"{store.database}.latest_prices" in run("list-tables")
+    run("back-up --backup-folder", str(tmp_path / "backup"))
+    run("restore --backup-folder", str(tmp_path / "backup"))
     run("trim --days 1 --clock 2024-04-01")
     assert store.read(schemas.REJECTED_BARS).isEmpty()
     run("refresh-daily")

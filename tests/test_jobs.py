@@ -18,7 +18,6 @@ from candlemill.plans.clocks import UPKEEP_CLOCK
 from candlemill.schemas import INDICATORS, PRICES
 from candlemill.sources.dataset import read_table
 from candlemill.sources.store import Store
-from candlemill.sources.table import Partition
 from tests.comparison import assert_same_rows
 from tests.frames import (
     NOON,
@@ -26,12 +25,15 @@ from tests.frames import (
     bar,
     column,
     fetch,
+    files_read,
     frame,
     indicators,
     prices,
     rows,
+    rows_on_disk,
     rules,
     series,
+    shard_of,
     vendor_rows,
     watchlist,
 )
@@ -61,18 +63,18 @@ def test_an_upsert_stamps_and_records_each_kind_of_change(spark, store):
 
 def test_placeholder_dates_do_not_stop_a_load(spark, store):
     # The times are made up for the test.
-    times = ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59", "9999-12-31 23:59:59-05:00"]
-    sent = vendor_rows(spark, [row | {"bar_time": text} for row, text in zip(fetch(1, series([1.0] * 4)), times)])
+    times = ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59", "9999-12-31 23:59:59-04:00"]
+    times.append("0001-01-01 00:00:00+01:00")
+    sent = vendor_rows(spark, [row | {"bar_time": text} for row, text in zip(fetch(1, series([1.0] * 5)), times)])
     for _ in range(2):
-        assert loading.load_prices(store, sent, EVENING) == 3
-    assert [ts.year for ts in column(store.read(PRICES), "ts")] == [1, 1582, 9999]
+        assert loading.load_prices(store, sent, EVENING) == 5
+    assert sorted(rows(store.scan(PRICES).selectExpr("year(date)"))) == [(0,), (1,), (1582,), (9999,), (10_000,)]
 
 
 def test_an_empty_batch_changes_no_file(spark, store):
     import_tables(store, {PRICES: prices(spark, series([1]))})
-    before = store.table(PRICES).paths()
     assert loading.load_prices(store, vendor_rows(spark), EVENING) == 0
-    assert store.table(PRICES).paths() == before
+    assert rows_on_disk(store, PRICES) == 1
 
 
 def test_indicator_updates_are_counted_with_repeats_and_quarantined_once(spark, store):
@@ -132,15 +134,15 @@ def test_retention_keeps_the_cutoff_and_finishes_after_a_stop(spark, store, stop
     times = [at(days=-3), at(microseconds=-1), NOON, at(days=1)]
     values = indicators(spark, *(("AAA", ts, "ema", 1, 9) for ts in times[:2]))
     import_tables(store, {PRICES: prices(spark, [bar("AAA", ts, 1) for ts in times]), INDICATORS: values})
-    today, tomorrow = Partition(NOON.date()), Partition(at(days=1).date())
-    later_files = store.table(PRICES).paths([tomorrow])
+    today, tomorrow = shard_of("AAA", NOON), shard_of("AAA", at(days=1))
+    later_files = files_read(store.table(PRICES).read([tomorrow]))
     with stopped_at(PRICES.name):
         apply_retention(store, at(days=30))
 
     assert rows(apply_retention(store, at(days=30))) == [("prices", 2, 2, NOON), ("indicators", 0, 0, None)]
     assert rows(apply_retention(store, at(days=30)), "rows_deleted") == [(0,), (0,)]
     assert store.table(PRICES).partitions() == {today, tomorrow}
-    assert store.table(PRICES).paths([tomorrow]) == later_files
+    assert files_read(store.table(PRICES).read([tomorrow])) == later_files
 
 
 def test_trimming_drops_old_days_of_side_tables_only(spark, store):
@@ -187,6 +189,14 @@ def test_upkeep_equals_loading_fetch_by_fetch_however_they_land(spark, store, tm
     assert snapshot(store, PRICES, INDICATORS) == snapshot(one_by_one, PRICES, INDICATORS)
 
 
+def test_a_fetch_that_comes_late_and_alone_overwrites_no_successor_and_rewrites_only_its_day(spark, store):
+    run_upkeep(store, vendor_rows(spark, fetch(2, series([20.0])), fetch(3, series([30.0], start=at(days=1)))), NIGHT)
+    run_upkeep(store, vendor_rows(spark, fetch(1, series([10.0, 11.0]))), at(days=2))
+    stored = store.read(PRICES).orderBy("ts")
+    assert rows(stored, "c", "updated_at") == [(20, NIGHT), (11, at(days=2)), (30, NIGHT)]
+    assert rows_on_disk(store, PRICES) == 2 + 2
+
+
 def test_bootstrap_never_overwrites_and_exposes_the_views(spark, store):
     bootstrap(store, NOON)
     assert spark.sql("SELECT * FROM get_market_summary()").count() == 0
@@ -222,6 +232,28 @@ def test_the_outbox_gets_each_message_once(spark, store):
     assert column(store.read(schemas.ALERT_OUTBOX), "status", "evaluated_at") == ["firing", "resolved"]
 
 
+def test_a_trimmed_message_is_remembered_and_not_written_again(spark, store, stopped_at):
+    bars = prices(spark, [bar("AAA", NOON, 270), bar("AAA", at(days=40), 250)])
+    alerting.notify(store, rules(spark, {}), bars.where("c = 270"))
+    with stopped_at(schemas.ALERT_OUTBOX.name):
+        trim_side_tables(store, at(days=39))
+    trim_side_tables(store, at(days=39))
+    assert rows(alerting.last_statuses(store, schemas.ALERT_OUTBOX)) == [("r0", "firing", NOON)]
+    alerting.notify(store, rules(spark, {}), bars)
+    assert rows(store.read(schemas.ALERT_OUTBOX), "status") == [("resolved",)]
+
+
+def test_an_edit_alone_resolves_a_rule_and_a_stopped_check_doubles_nothing(spark, store, stopped_at):
+    raised = rules(spark, {"threshold": 300.0}).selectExpr("7L AS change_id", f"TIMESTAMP '{at(2.5)}' AS changed_at", "*")
+    inputs = rules(spark, {}), raised, prices(spark, series([250, 270])), indicators(spark)
+    with stopped_at(schemas.CHECK_PROGRESS.name):
+        alerting.catch_up_rules(store, *inputs, at(2))
+    for clock in (at(9), at(4)):
+        alerting.catch_up_rules(store, *inputs, clock)
+    messages = rows(store.read(schemas.CHECK_OUTBOX), "evaluated_at", "status", "change_id")
+    assert sorted(messages) == [(at(1), "firing", None), (at(3), "resolved", 7)]
+
+
 def test_checking_every_minute_reports_each_change_once(spark, store, stopped_at):
     bars = prices(spark, series([250, 270, 275]) + [bar("AAA", at(60), 240)])
     values = indicators(spark, ("AAA", NOON, "rsi", 70.0001, 14))

@@ -1,7 +1,6 @@
 """The properties of the plans that matter on a cluster, and the paths that only large data takes."""
 
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,9 +8,8 @@ from pyspark.sql import DataFrame
 from candlemill.operators import joins, reads
 from candlemill.operators.filters import lookback
 from candlemill.schemas import PRICES
-from candlemill.sources.table import Partition
 from tests.comparison import assert_same_rows, run_sql
-from tests.frames import NOON, at, prices, rows, series
+from tests.frames import NOON, at, files_read, prices, rows, series, shard_of
 from tests.test_named_queries import QUERIES, definition_of
 
 LAZY_AREAS = ("serving", "indicators", "bars", "alerts", "market", "estimates")
@@ -89,6 +87,6 @@ def test_rankings_are_cut_before_the_shuffle(spark, awkward_dir, plan_of, name):
 def test_a_lookback_on_the_store_never_opens_older_days(spark, store):
     store.table(PRICES).append(prices(spark, series([1, 2], step_s=5 * 86_400)))
     # The old day's files are corrupted on purpose, so that reading them would fail.
-    for file in Path(store.table(PRICES).paths([Partition(NOON.date())])[0]).glob("*.parquet"):
+    for file in files_read(store.table(PRICES).read([shard_of("AAA", NOON)])):
         file.write_bytes(b"no longer Parquet")
     assert rows(lookback(store.scan(PRICES), at(days=5)), "c") == [(2,)]

@@ -2,33 +2,37 @@
 
 import random
 import shutil
-from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.jobs.retention import apply_retention, trim_side_tables
 from candlemill.jobs.setup import import_tables
-from candlemill.operators.alerts import alert_messages, price_transitions, sliding_evaluations
+from candlemill.operators.alerts import sliding_evaluations
+from candlemill.operators.candles import resample
+from candlemill.operators.normalize import newest_bars
 from candlemill.plans import streams, streams_sql
-from candlemill.schemas import (
-    ALERT_OUTBOX,
-    ALERT_RULES,
-    INDICATOR_UPDATES,
-    INDICATORS,
-    PRICES,
-    RAW_BARS,
-    REJECTED_BARS,
-    TICKS,
-)
+from candlemill.schemas import BAR_FEED, INDICATOR_UPDATES, INDICATORS, PRICES, RAW_BARS, REJECTED_BARS, TICKS
 from candlemill.sources.dataset import read_table, stream_files
-from candlemill.sources.folders import Folder
-from candlemill.streaming import alerts, ingest, latest, live
+from candlemill.sources.table import Table
+from candlemill.streaming import alerts, candles, ingest, latest, live
 from tests.comparison import assert_same_rows, run_sql
-from tests.frames import NOON, arrow_table, at, bar, fetch, prices, rows, rules, series, watchlist
+from tests.frames import (
+    NOON,
+    arrow_table,
+    at,
+    bar,
+    fetch,
+    prices,
+    rows,
+    rows_on_disk,
+    rules,
+    series,
+    vendor_rows,
+    watchlist,
+)
 
 # For each query: the tables that it streams, and a table before whose write it is stopped once.
 STREAMS = {
@@ -56,12 +60,10 @@ def deliveries(source: Path, seed: int) -> list:
     return [table.take(chosen) for chosen in picks]
 
 
-@pytest.mark.parametrize("shards", [1, 2])
 @pytest.mark.parametrize("name", STREAMS)
 def test_any_arrival_with_restarts_gives_the_batch_result(
-    spark, store, awkward_dir, tmp_path, monkeypatch, stopped_at, name, shards
+    spark, store, awkward_dir, tmp_path, monkeypatch, stopped_at, name
 ):
-    store.set_shards(shards)
     streamed, fragile = STREAMS[name]
     landing = tmp_path / "landing"
     shutil.copytree(awkward_dir, landing, ignore=shutil.ignore_patterns(*(f"{spec.name}.parquet" for spec in streamed)))
@@ -114,14 +116,14 @@ def test_a_revision_restates_its_day_and_keeps_created_at(spark, store, land):
 
 def test_retention_in_the_middle_of_a_batch_does_not_stop_the_stream(spark, store, land, monkeypatch):
     import_tables(store, {PRICES: prices(spark, [bar("OLD", at(days=-40), 1)])})
-    publish, pending = Folder.publish_text, [lambda: apply_retention(store, NOON)]
+    register, pending = Table.register, [lambda: apply_retention(store, NOON)]
 
-    def let_retention_go_first(folder: Folder, *arguments: str) -> None:
-        if folder.location.endswith("/prices") and pending:
+    def let_retention_go_first(table: Table, *arguments) -> None:
+        if table.spec == PRICES and pending:
             pending.pop()()
-        publish(folder, *arguments)
+        register(table, *arguments)
 
-    monkeypatch.setattr(Folder, "publish_text", let_retention_go_first)
+    monkeypatch.setattr(Table, "register", let_retention_go_first)
     ingest.start_ingest(store, land(RAW_BARS, fetch(1, series([5.0]))), watchlist(spark, "AAA")).awaitTermination()
     assert rows(store.read(PRICES), "symbol", "c") == [("AAA", 5)]
 
@@ -171,26 +173,39 @@ def test_a_running_stream_takes_files_as_they_land(store, land):
     assert changes == [(2,), (5,), (0,)]
 
 
-def test_live_alerts_on_an_ordered_feed_equal_the_batch(spark, store, awkward_dir, land, tmp_path, stopped_at):
-    bars, watching = read_table(spark, awkward_dir, PRICES), read_table(spark, awkward_dir, ALERT_RULES)
-    feed = bars.orderBy("ts").toArrow().to_pylist()
-    for part in (feed[:2000], feed[2000:]):
-        stream = land(PRICES, part)
-        with stopped_at(schemas.LAST_SEEN.name):
-            live.start_live_notifications(store, stream, watching, "90 seconds", "desk").awaitTermination()
-        live.start_live_notifications(store, stream, watching, "90 seconds", "desk").awaitTermination()
+@pytest.mark.parametrize("fragile", [schemas.LAST_SEEN, schemas.FEED_PROGRESS], ids=lambda spec: spec.name)
+def test_a_live_alert_is_final_and_a_late_bar_is_kept_aside(spark, store, land, stopped_at, fragile):
+    def deliver(batch_no, bars):
+        numbered = [{**item, "batch_no": batch_no, "delivery_id": 100 * batch_no + n} for n, item in enumerate(bars)]
+        live.start_live_notifications(store, land(BAR_FEED, numbered), rules(spark, {}), 120).awaitTermination()
+
+    deliver(1, series([250, 270, 265, 265, 265]))
+    with stopped_at(fragile.name):
+        deliver(2, [bar("AAA", at(1), 240), bar("AAA", at(2), 255), bar("BBB", at(5), 1)])
+    deliver(2, [])
+    messages = rows(store.read(schemas.LIVE_OUTBOX), "evaluated_at", "status", "batch_no")
+    assert sorted(messages) == [(at(1), "firing", 1), (at(2), "resolved", 2)]
+    assert rows(store.read(schemas.LATE_BARS), "delivery_id", "c") == [(200, 240)]
+
+
+def test_rows_written_per_batch_level_off_during_a_day(store, land):
+    written = [0]
+    for number in range(20):
+        stream = land(RAW_BARS, fetch(number, series([5.0] * 30, start=at(30 * number))))
+        candles.start_candles(store, stream).awaitTermination()
+        written.append(rows_on_disk(store, schemas.CANDLE_BARS, schemas.CANDLES))
+    assert [after - before for before, after in zip(written, written[1:])] == [30 + 6, 60 + 12] * 10
 
-    is_closed = F.col("evaluated_at") < feed[-1]["ts"] - timedelta(seconds=90)
-    messages = alert_messages(price_transitions(watching, bars), "desk")
-    assert_same_rows(store.read(ALERT_OUTBOX), messages.where(is_closed))
 
-    writer = live.live_windows(stream, "90 seconds", lookback_s=100).writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "windows"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    windows = spark.read.parquet(str(tmp_path / "windows")).drop("last_ts")
-    assert_same_rows(windows, sliding_evaluations(bars, lookback_s=100).where(is_closed).drop("state"))
+def test_a_candle_may_span_many_hourly_partitions(spark, store, land):
+    bars = series(map(float, range(255, 267)), step_s=3000)
+    for number, part in enumerate((bars[::3] + bars[1::3], bars[2::3])):
+        candles.start_candles(store, land(RAW_BARS, fetch(number, part)), 9600).awaitTermination()
+    assert_same_rows(store.read(schemas.CANDLES), resample(newest_bars(vendor_rows(spark, fetch(0, bars))), 9600))
 
 
-def test_a_live_alert_is_not_withdrawn_by_a_bar_that_is_too_late(spark, store, land):
-    for bars in (series([250, 270] + [265] * 10), [bar("AAA", at(seconds=-61), 280), bar("AAA", at(30), 265)]):
-        live.start_live_notifications(store, land(PRICES, bars), rules(spark, {}), "2 minutes").awaitTermination()
-        assert rows(store.read(ALERT_OUTBOX), "evaluated_at", "status") == [(at(1), "firing")]
+def test_a_lookback_may_be_longer_than_a_day(spark, store, land):
+    bars = [bar("AAA", NOON, 270), bar("AAA", at(hours=26), 250)]
+    for item in bars:
+        alerts.start_alert_windows(store, land(PRICES, [item]), lookback_s=100_000).awaitTermination()
+    assert_same_rows(store.read(schemas.ALERT_WINDOWS), sliding_evaluations(prices(spark, bars), lookback_s=100_000))

@@ -6,13 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from candlemill.jobs.writes import upsert_rows
-from candlemill.schemas import LOADED_FETCHES, PRICES
-from candlemill.sources import table as table_module
-from candlemill.sources.table import Partition
+from candlemill.schemas import FEED_OUTAGES, LOADED_FETCHES, PRICES
+from candlemill.sources.store import DEFAULT_SHARDS, Store
 from tests.comparison import assert_same_rows
-from tests.frames import NOON, at, bar, column, frame, prices, series
+from tests.frames import NOON, at, bar, column, files_read, frame, prices, rows, rows_on_disk, series, shard_of
 
-TODAY, TOMORROW = Partition(NOON.date()), Partition(at(days=1).date())
+TODAY, TOMORROW = shard_of("AAA", NOON), shard_of("AAA", at(days=1))
 
 
 @pytest.fixture
@@ -38,10 +37,10 @@ def test_rows_come_back_unchanged(spark, store, awkward_dir):
 
 
 def test_replacing_a_date_leaves_the_files_of_others_alone(spark, store, table):
-    before = table.read([TODAY]).inputFiles()
-    table.replace(prices(spark, [bar("BBB", at(days=1), 7)]), [TOMORROW])
+    before = files_read(table.read([TODAY]))
+    table.replace(prices(spark, [bar("AAA", at(days=1), 7)]), [TOMORROW])
     assert column(store.read(PRICES), "c") == [1, 7]
-    assert store.table(PRICES).read([TODAY]).inputFiles() == before
+    assert files_read(store.table(PRICES).read([TODAY])) == before
 
 
 def test_a_date_replaced_by_nothing_leaves_the_table(spark, store, table):
@@ -55,33 +54,33 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, store, table):
     assert column(store.read(PRICES), "c") == [1, 2]
 
 
-def test_a_late_bar_rewrites_only_its_own_shard(spark, store):
-    symbols = [f"S{number}" for number in range(20)] + ["", "ÄÖ"]
-    store.set_shards(4)
+def test_a_late_bar_rewrites_a_small_part_of_its_day(spark, store):
+    symbols = [f"S{number}" for number in range(398)] + ["", "ÄÖ"]
     store.table(PRICES).append(prices(spark, [bar(symbol, NOON, 1) for symbol in symbols]))
-    before = set(store.table(PRICES).paths())
     upsert_rows(store.table(PRICES), prices(spark, [bar("ÄÖ", NOON, 2)]), at(1))
 
-    assert len(before) == 4
-    assert len(before - set(store.table(PRICES).paths())) == len(store.superseded_paths()) == 1
-    assert column(store.read(PRICES), "c", "symbol") == [1] * 21 + [2]
+    assert rows_on_disk(store, PRICES) - len(symbols) < len(symbols) / 6
+    assert column(store.read(PRICES), "c", "symbol") == [1] * 399 + [2]
     for symbol in ("S7", "", "ÄÖ"):
         own_shard = store.scan(PRICES, [symbol])
-        assert len(own_shard.inputFiles()) == 1
+        assert len(files_read(own_shard)) == 1
         assert symbol in column(own_shard, "symbol")
 
 
 def test_shards_are_fixed_once_the_store_has_a_table(store, table):
-    store.set_shards(1)
-    with pytest.raises(ValueError, match="has 1 shards"):
+    store.set_shards(DEFAULT_SHARDS)
+    with pytest.raises(ValueError, match=f"has {DEFAULT_SHARDS} shards"):
         store.set_shards(2)
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
-    earlier = table.read()
-    table.replace(prices(spark, series([9])))
-    assert column(earlier, "c") == [1, 2]
-    assert column(table.read(), "c") == [9]
+def test_plain_spark_reads_exactly_the_rows_of_the_table(spark, table):
+    statement = f"SELECT c FROM {table.name} ORDER BY c"
+    table.replace(prices(spark, series([9])), [TODAY])
+    assert rows(spark.sql(statement)) == [(2,), (9,)]
+    for close in (10, 11):
+        table.append(prices(spark, [bar("AAA", at(close), close), bar("AAA", at(close, days=1), close)]))
+        table.drop([TOMORROW])
+        assert rows(spark.sql(statement)) == [(number,) for number in range(9, close + 1)]
 
 
 def test_a_write_that_fails_changes_nothing(store, table):
@@ -90,26 +89,28 @@ def test_a_write_that_fails_changes_nothing(store, table):
     assert column(store.read(PRICES), "c") == [1, 2]
 
 
-def test_the_slower_of_two_writers_is_refused(spark, store, table):
-    store.table(PRICES).append(prices(spark, series([3], start=at(days=2))))
-    with pytest.raises(FileExistsError):
-        table.replace(prices(spark, series([9])))
-    assert column(store.read(PRICES), "c") == [1, 2, 3]
-
-
-def test_many_appends_are_gathered_and_the_newest_list_is_found(spark, store, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS_PER_PARTITION", 3)
-    for number in range(9):
+def test_a_catalog_that_does_not_know_the_store_finds_it_again(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "a store's folder"))
+    store.set_shards(3)
+    for number in range(2):
+        store.table(PRICES).append(prices(spark, series([1, 2, 3], start=at(number), step_s=86_400)))
         store.table(LOADED_FETCHES).append(frame(spark, LOADED_FETCHES, [(number, 1, NOON)]))
-        assert len(store.table(LOADED_FETCHES).paths()) <= 3
-    assert column(store.read(LOADED_FETCHES), "fetch_id", "fetch_id") == list(range(9))
+        store.table(FEED_OUTAGES).replace(frame(spark, FEED_OUTAGES, [("AAA", NOON, None, number)]))
+    upsert_rows(store.table(PRICES), prices(spark, series([9])), NOON)
+    store.table(PRICES).drop([max(store.table(PRICES).partitions())])
+
+    # A link to the folder is a location that this session has never seen.
+    (tmp_path / "link").symlink_to(store.location)
+    found = Store(spark, str(tmp_path / "link"))
+    assert (found.shards(), found.tables()) == (3, [PRICES, LOADED_FETCHES, FEED_OUTAGES])
+    assert column(found.read(PRICES), "c") == [9, 1, 2, 2]
+    assert column(found.read(LOADED_FETCHES), "fetch_id", "fetch_id") == [0, 1]
+    assert rows(found.read(FEED_OUTAGES)) == [("AAA", NOON, None, 1)]
 
 
-def test_superseded_folders_are_listed_but_not_removed(spark, store, table, stopped_at):
-    old = table.paths([TODAY])
+def test_replaced_folders_are_listed_but_not_removed(spark, store, table):
+    (old_file,) = files_read(table.read([TODAY]))
     table.replace(prices(spark, series([9])), [TODAY])
-    with stopped_at(PRICES.name):
-        table.append(prices(spark, series([5], "BBB")))
-    assert store.superseded_paths() == old
-    assert store.superseded_paths(spare_lists=1) == []
-    assert Path(old[0]).is_dir()
+    ((replaced,),) = rows(store.folders().where("replaced_at IS NOT NULL"), "path")
+    assert old_file.parent == Path(replaced)
+    assert old_file.exists()

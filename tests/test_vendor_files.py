@@ -4,10 +4,10 @@ from datetime import UTC, datetime
 
 import pytest
 
-from candlemill.jobs.loading import load_vendor_lines
-from candlemill.schemas import PRICES, REJECTED_LINES
-from candlemill.sources.vendor_files import FIELDS, READERS, read_csv_bars, read_json_bars
-from tests.frames import NOON, at, rows
+from candlemill.jobs.ingest import load_vendor_files
+from candlemill.schemas import INDICATORS, LANDED_FILES, PRICES, REJECTED_LINES
+from candlemill.sources.vendor_files import FIELDS, READERS, read_csv_bars, read_json_bars, read_landing
+from tests.frames import NOON, at, column, frame, rows
 
 HEADER = "Symbol,Datetime,Open,High,Low,Close,Volume"
 TIME = "2024-01-02 12:00:00"
@@ -41,6 +41,7 @@ GOOD_JSON = {
     f' {{"Date":"2023-05-05","Datetime":"{TIME}","Close":0.30000000000000004}} ':
         (None, NOON, None, None, None, 0.1 + 0.2, None),
     "{}": (None,) * 7,
+    '{"Symbol":"b","Close":1,"meta":{"k":1,"k":2},"x":1,"x":2,"checksum":0}': ("B", *[None] * 4, 1, None),
 }
 BAD_JSON = [
     '{"Symbol":"AAA"',
@@ -83,12 +84,44 @@ def test_an_empty_folder_gives_no_rows(spark, tmp_path, file_format):
     assert rows(READERS[file_format](spark, str(tmp_path))) == []
 
 
-def test_files_load_into_the_store_and_faulty_lines_are_kept(spark, store, tmp_path):
-    folder = tmp_path / "landed"
-    folder.mkdir()
-    (folder / "1.csv").write_text(f"{HEADER}\naaa,{TIME},9,9,9,9,9\ncut off\ncut off\n")
-    (folder / "2.csv").write_text(f"{HEADER}\nAAA,{TIME},1,1,1,1.015,1\nAAA,{TIME},1,1,1,,1\n")
+@pytest.fixture
+def landing(tmp_path):
+    day = "".join(f"aaa,2024-01-02 11:{minute}:00,9,9,9,9,9\n" for minute in range(41, 60))
+    record = '{"Symbol":"bbb","Date":"2023-12-20","Open":1,"High":1,"Low":1,"Close":1,"Volume":1}'
+    files = {
+        "csv/1 +%.csv": f"{HEADER}\n{day}aaa,{TIME},9,9,9,9,9\ncut off\ncut off\n",
+        "csv/2.csv": f"{HEADER}\nAAA,{TIME},5,5,5,5,5\nAAA,{TIME},1,1,1,1.015,1\nAAA,{TIME},1,1,1,,1\n",
+        "json/daily.json": record,
+    }
+    for name, text in files.items():
+        (tmp_path / "landed" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landed" / name).write_text(text)
+    return str(tmp_path / "landed")
+
+
+def test_files_load_into_both_tables_and_faulty_lines_are_kept(store, landing, stopped_at):
+    with stopped_at(INDICATORS.name):
+        load_vendor_files(store, landing, NOON)
     for _ in range(2):
-        assert load_vendor_lines(store, read_csv_bars(spark, str(folder)), NOON) == 2
-        assert [(symbol, str(close)) for symbol, close in rows(store.read(PRICES), "symbol", "c")] == [("AAA", "1.01")]
+        counts = load_vendor_files(store, landing, NOON)
+        assert sorted(rows(counts, "symbol", "prices", "indicators")) == [("AAA", 22, 21), ("BBB", 1, 0)]
+        assert list(map(str, column(store.read(PRICES), "c"))) == ["1.00", *["9.00"] * 19, "1.01"]
+        assert store.read(INDICATORS).count() == 21
         assert sorted(rows(store.read(REJECTED_LINES), "reason", "copies")) == [("malformed", 2), ("missing_price", 1)]
+
+
+def test_the_file_that_landed_last_wins(spark, store, landing):
+    log = frame(spark, LANDED_FILES, [(1, "1 +%.csv", at(5)), (2, "2.csv", at(1)), (3, "1 +%.csv", None)])
+    load_vendor_files(store, landing, NOON, log)
+    assert column(store.read(PRICES), "c")[-1] == 9
+
+
+def test_a_symbol_or_a_period_narrows_the_read(spark, landing):
+    def symbols(**narrowing):
+        return {symbol for (symbol,) in rows(read_landing(spark, landing, NOON, **narrowing), "symbol")}
+
+    assert symbols(symbol="Bbb") == {"BBB", None}
+    assert symbols(period="5d") == {"AAA", None}
+    assert symbols(period="2wk") == {"AAA", "BBB", None}
+    with pytest.raises(ValueError, match="period"):
+        symbols(period="5 days")
