@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import SO_FAR, exprs, once, over
-from candlemill.llm.documents import WHITE_SPACE, ascii_lower, gaps, literal, texts_of
+from candlemill.functions.sql import SO_FAR, exprs, literal, once, over
+from candlemill.llm.documents import WHITE_SPACE, ascii_lower, gaps, join_by_id, texts_of
 from candlemill.session import shuffle_partitions, staged
 
 # Two hashes make 128 bits, so that even 10^13 lines are unlikely to have one collision.
@@ -46,7 +46,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For each row of `docs`, its row of `bitmaps` and the `text` that is left."""
-    split = texts_of(docs).join(bitmaps, "doc_id").selectExpr(*bitmaps.columns, f"{once(_LINES)} AS lines")
+    split = join_by_id(texts_of(docs), bitmaps).selectExpr(*bitmaps.columns, f"{once(_LINES)} AS lines")
     kept = "flatten(transform(keep, run -> slice(lines, run.start + 1, run.length)))"
     return split.selectExpr(*bitmaps.columns, rf"array_join({kept}, '\n') AS text")
 

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import EARLIER, SO_FAR, exprs, over
-from candlemill.llm.documents import TOKEN, join_by_id, literal, quoted, texts_of
+from candlemill.functions.sql import EARLIER, SO_FAR, exprs, literal, over
+from candlemill.llm.documents import TOKEN, join_by_id, quoted, texts_of
 from candlemill.session import shuffle_partitions, staged
 
 

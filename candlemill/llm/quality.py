@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import exprs
+from candlemill.functions.sql import exprs, literal
 from candlemill.llm.arrays import Texts
-from candlemill.llm.documents import TOKEN, literal, texts_of
+from candlemill.llm.documents import TOKEN, texts_of
 from candlemill.llm.text_classifier import Classifier, fit_classifier
 from candlemill.session import staged
 
