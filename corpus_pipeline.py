@@ -6,6 +6,8 @@ the `labels` and the `benchmark`. Its result is written to the shared folder and
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from candlemill.llm.minhash import near_duplicates
 from candlemill.llm.mixing import document_sizes, mixed_documents, plan_mix, repeating_weights
 from candlemill.llm.quality import judge_quality, train_quality_model
 from candlemill.llm.queries import SHARDS, SOURCE_WEIGHTS, read_corpus_table
-from candlemill.llm.sharding import shuffle_into_shards
-from candlemill.session import staged
+from candlemill.llm.sharding import shuffle_into_shards, write_shards
+from candlemill.session import build_session, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder of documents into shuffled training shards.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    given = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), given.data_dir), given.output)
+
+
+if __name__ == "__main__":
+    main()
