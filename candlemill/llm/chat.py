@@ -1,9 +1,10 @@
 """Turn conversations into training text whose segments say where the loss applies.
 
 A template is data: markers per role, and a finite-state machine that says which role may speak
-next. The machine runs over each conversation's turns and emits three segments per turn. Control
-strings inside texts are escaped, so that no speaker can forge a turn, and formatted text can be read
-back exactly. Everything runs in Spark SQL.
+next. Every move of the machine emits the segments of its role, so a turn's text needs no other row.
+Only the roles are brought into order, a stretch of turns at a time. Control strings inside texts are
+escaped, so that no speaker can forge a turn, and formatted text can be read back exactly. Everything
+runs in Spark SQL.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 _ESCAPE = "\\"
 _REFUSED = ""
+_STRETCH_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -85,40 +87,66 @@ INSTRUCT = Template(
 )
 
 
-def format_chats(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """One row per `conv_id`, with `segments` (`text`, `loss`), their concatenation `formatted`, and a verdict.
+def turn_segments(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """For each row (`conv_id`, `turn`, `role`, `text`): `conv_id`, `turn`, and its `segments` (`text`, `loss`).
+
+    This needs no shuffle and suits conversations of any length. A null role or text is empty, a row
+    without a `conv_id` belongs to no conversation, and other columns are ignored.
+    """
+    return _spoken(turns).select("conv_id", "spoken.turn", _segments(F.col("spoken"), template).alias("segments"))
+
+
+def check_order(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """One row per `conv_id` with the machine's verdict on its roles, ordered by `turn`, null last, and then by name.
 
     `first_bad_turn` is the position, from 0, of the first turn that the machine refuses, and `is_valid`
     says that there is none. `is_complete` says that the conversation also ends in a complete state.
-    Invalid conversations are formatted in full all the same, so the caller decides about them.
-
-    Rows are ordered by `turn`, null last, and then by role and text. A repeated row is one more turn.
-    A null role or text is empty. Rows without a `conv_id` belong to no conversation, other columns
-    are ignored, and an empty table gives an empty result. A conversation is one training example and
-    becomes one row, so it has to fit in a task's memory; copies of it do not meet.
+    Each stretch of turns is run from every state, and the outcomes are chained, so a conversation of
+    any length is split among tasks.
     """
-    turn = F.expr(
-        "struct(turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn"
-    )
-    rows = turns.where("conv_id IS NOT NULL").select("conv_id", turn)
-    chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    emitted = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
-    ran = chats.select(
-        "conv_id",
-        F.array_prepend(emitted, _segment(F.lit(template.prologue))).alias("segments"),
-        _run_machine(F.col("turns.role"), template).alias("machine"),
-    )
-    state = F.col("machine.state")
+    table = _map({state: _map(moves) for state, moves in template.transitions.items() if moves})
+
+    def machine(state: Column, accepted: Column) -> Column:
+        return F.struct(F.coalesce(state, F.lit(_REFUSED)).alias("state"), accepted.cast("bigint").alias("accepted"))
+
+    def take_turn(current: Column, turn: Column) -> Column:
+        following = F.try_element_at(F.try_element_at(table, current["state"]), turn["role"])
+        return machine(following, current["accepted"] + following.isNotNull().cast("int"))
+
+    def take_stretch(current: Column, stretch: Column) -> Column:
+        outcome = F.try_element_at(F.map_from_arrays(F.map_keys(table), stretch["outcomes"]), current["state"])
+        return machine(outcome["state"], current["accepted"] + F.coalesce(outcome["accepted"], F.lit(0)))
+
+    number = F.expr(f"struct(spoken.unnumbered, shiftright(spoken.turn, {_STRETCH_BITS}) AS number) AS stretch")
+    roles = F.expr("sort_array(collect_list(struct(spoken.turn, spoken.role))) AS roles")
+    outcomes = F.transform(F.map_keys(table), lambda state: F.aggregate("roles", machine(state, F.lit(0)), take_turn))
+    stretches = _spoken(turns).groupBy("conv_id", number).agg(roles).withColumn("outcomes", outcomes)
+    chats = stretches.groupBy("conv_id").agg(F.expr("sort_array(collect_list(struct(stretch, outcomes))) AS stretches"))
+    ran = chats.withColumn("end", F.aggregate("stretches", machine(F.lit(template.start), F.lit(0)), take_stretch))
+    state = F.col("end.state")
     return ran.select(
         "conv_id",
-        "segments",
-        F.array_join("segments.text", "").alias("formatted"),
         (state != _REFUSED).alias("is_valid"),
         state.isin(*template.complete).alias("is_complete"),
-        F.when(state == _REFUSED, F.col("machine.accepted")).alias("first_bad_turn"),
+        F.when(state == _REFUSED, F.col("end.accepted")).alias("first_bad_turn"),
     )
 
 
+def format_chats(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+    """One training example per `conv_id`: its `segments`, their concatenation `formatted`, and `check_order`'s verdict.
+
+    Invalid conversations are formatted in full all the same, so the caller decides about them. Rows
+    are ordered by `turn`, null last, and then by role and text. A repeated row is one more turn, and an
+    empty table gives an empty result. An example is one value, which Spark limits to 2 GB; for longer
+    conversations, take `turn_segments`.
+    """
+    chats = _spoken(turns).groupBy("conv_id").agg(F.sort_array(F.collect_list("spoken")).alias("turns"))
+    emitted = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
+    segmented = chats.select("conv_id", F.array_prepend(emitted, _segment(F.lit(template.prologue))).alias("segments"))
+    formatted = segmented.withColumn("formatted", F.array_join("segments.text", ""))
+    return formatted.join(check_order(turns, template).hint("shuffle_hash"), "conv_id")
+
+
 def read_turns(formatted: Column, template: Template = INSTRUCT) -> Column:
     """The turns (`role`, `text`) of a formatted text, found by its markers alone."""
     openings = [markers.opening for markers in (*template.roles.values(), template.unknown_role)]
@@ -169,19 +197,11 @@ def _segments(turn: Column, template: Template) -> Column:
     return result
 
 
-def _run_machine(roles: Column, template: Template) -> Column:
-    """The last `state`, which stays `_REFUSED` once a role was refused, and how many turns were `accepted`."""
-
-    def as_map(entries: Mapping[str, Column | str]) -> Column:
-        return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
-
-    table = as_map({state: as_map(moves) for state, moves in template.transitions.items() if moves})
-
-    def machine(state: Column, accepted: Column) -> Column:
-        return F.struct(state.alias("state"), accepted.alias("accepted"))
+def _spoken(turns: DataFrame) -> DataFrame:
+    """Each row as one value, `spoken`, that sorts in the order of the conversation."""
+    fields = "turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text"
+    return turns.where("conv_id IS NOT NULL").selectExpr("conv_id", f"struct({fields}) AS spoken")
 
-    def step(current: Column, role: Column) -> Column:
-        following = F.coalesce(F.try_element_at(F.try_element_at(table, current["state"]), role), F.lit(_REFUSED))
-        return machine(following, current["accepted"] + (following != _REFUSED).cast("int"))
 
-    return F.aggregate(roles, machine(F.lit(template.start), F.lit(0)), step)
+def _map(entries: Mapping[str, Column | str]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))

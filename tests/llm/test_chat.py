@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm.chat import INSTRUCT, Markers, format_chats, loss_text, read_turns
+from candlemill.llm.chat import INSTRUCT, Markers, check_order, format_chats, loss_text, read_turns, turn_segments
 from tests.llm.corpus import ODD_TEXTS, by_id
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -35,6 +35,15 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark):
     assert [found[conv] for conv in range(3, 6)] == [(False, False, 1), (False, False, 0), (False, False, 1)]
 
 
+def test_a_very_long_conversation_is_checked_and_segmented_in_parts(spark):
+    role = "IF(id % 2 = 0 OR (conv_id = 1 AND id = 4097), 'user', 'assistant') AS role"
+    turns = spark.range(9000).selectExpr("id", "explode(array(0, 1)) AS conv_id")
+    turns = turns.selectExpr("conv_id", "id - 2000 AS turn", role, "'hi' AS text")
+    assert by_id(check_order(turns), "is_complete", "first_bad_turn") == {0: (True, None), 1: (False, 4097)}
+    assert turn_segments(turns).where("conv_id = 0").selectExpr("inline(segments)").where("loss").count() == 4500
+    assert format_chats(turns.where("turn IS NULL")).collect() == []
+
+
 def test_a_template_declares_markers_and_loss(spark):
     template = replace(INSTRUCT, roles={"user": Markers("<u>", "<e>"), "assistant": Markers("<a>", "<e>", True, True)})
     turns = spark.createDataFrame([(1, 0, "user", "<a>?"), (1, 1, "assistant", "no")], SCHEMA)
