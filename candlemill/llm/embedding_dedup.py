@@ -7,7 +7,9 @@
    outwards for as long as neighbours are in range. Finds are verified in double precision.
 5. A sample of nodes is compared with all nodes. If recall falls short, all is redone more widely.
 
-Tasks return counts and spanning stars, so a group of near copies never becomes rows of pairs.
+Tasks return counts and spanning stars, so a group of near copies never becomes rows of pairs. Where
+more than a block of nodes lie so close to one centre that they must all be linked, they form a
+*clique*: its links are counted, and its members search only the other blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import exprs
+from candlemill.functions.sql import SO_FAR, WHOLE, exprs, over
 from candlemill.llm.proximity_graph import (
     both_ways,
     build_graph,
@@ -38,6 +40,7 @@ from candlemill.session import spread, staged
 
 # The search runs in single precision, so it admits a little more than the verification will.
 _SEARCH_MARGIN = 1e-4
+_PLACE = ("shard", "clique", "block", "blocks", "first_block", "own_blocks")
 
 
 @dataclass(frozen=True)
@@ -130,15 +133,18 @@ def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np
 def _findings(nodes: DataFrame, search: GraphSearch) -> DataFrame:
     """For each tile and node with links in it: how many nodes and copies are `linked`, and the `least` id they lead to."""
     shards = overlapping_shards(nodes, search.block_rows, search.overlap, search.min_cosine)
-    sizes = shards.groupBy("shard").agg(F.expr(f"ceil(count(*) / {search.block_rows}) AS blocks"))
-    places = join_totals(shards, sizes, ["shard"]).selectExpr("*", "pmod(xxhash64(vec_id, shard), blocks) AS block")
+    cliques = staged(_cliques(shards, search), "vector-cliques")
+    places = _places(shards.drop("is_core").join(cliques, "vec_id", "left"), search)
 
     # A tile is one block's graph with the queries of the same or a later block.
+    skipped = "nvl2(clique, own_blocks, 0)"
     tiled = (
         _flat_graph(places.join(nodes, "vec_id"), search)
         .join(nodes, "vec_id")
         .selectExpr("vec_id", "copies", "embedding", "neighbours", "places.shard AS shards", "inline(places)")
-        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS other")
+        .where(f"blocks > {skipped}")
+        .selectExpr("*", f"explode(sequence(0L, blocks - {skipped} - 1)) AS step")
+        .selectExpr("*", f"IF(step < first_block, step, step + {skipped}) AS other")
         .selectExpr("*", "least(block, other) AS searched", "greatest(block, other) AS asking")
     )
 
@@ -147,7 +153,34 @@ def _findings(nodes: DataFrame, search: GraphSearch) -> DataFrame:
 
     keys = ["shard", "searched", "asking"]
     schema = "vec_id BIGINT, linked BIGINT, linked_copies BIGINT, least BIGINT"
-    return spread(tiled, keys).groupBy(*keys).applyInArrow(search_tile, schema)
+    return spread(tiled, keys).groupBy(*keys).applyInArrow(search_tile, schema).union(_within(cliques, nodes))
+
+
+def _cliques(shards: DataFrame, search: GraphSearch) -> DataFrame:
+    """The `vec_id` and `clique` of each node in a core that is larger than a block."""
+    cores = shards.where("is_core").groupBy("vec_id").agg(F.min("shard").alias("clique"))
+    large = cores.groupBy("clique").count().where(F.col("count") > search.block_rows)
+    return join_totals(cores, large, ["clique"], "left_semi")
+
+
+def _within(cliques: DataFrame, nodes: DataFrame) -> DataFrame:
+    members = cliques.join(nodes, "vec_id").drop("embedding")
+    totals = members.groupBy("clique").agg(*exprs("count(*) AS size", "sum(copies) AS weight", "min(vec_id) AS least"))
+    return join_totals(members, totals, ["clique"]).selectExpr("vec_id", "size - 1", "weight - copies", "least")
+
+
+def _places(members: DataFrame, search: GraphSearch) -> DataFrame:
+    """Each member's `block` among the `blocks` of its shard. A clique has `own_blocks`, from its `first_block` on."""
+    keys = ["shard", "party"]
+    members = members.selectExpr("*", "struct(clique) AS party")
+    parties = members.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {search.block_rows}) AS own_blocks"))
+    numbered = parties.selectExpr(
+        "*",
+        f"sum(own_blocks) {over(['shard'], 'party', SO_FAR)} - own_blocks AS first_block",
+        f"sum(own_blocks) {over(['shard'], 'party', WHOLE)} AS blocks",
+    )
+    block = "first_block + pmod(xxhash64(vec_id, shard), own_blocks) AS block"
+    return join_totals(members, numbered, keys).selectExpr("* EXCEPT (party)", block)
 
 
 def _flat_graph(members: DataFrame, search: GraphSearch) -> DataFrame:
@@ -159,13 +192,13 @@ def _flat_graph(members: DataFrame, search: GraphSearch) -> DataFrame:
         sources, targets = edges_of(graph)
         offsets = np.searchsorted(sources, np.arange(len(graph) + 1))
         neighbours = pa.ListArray.from_arrays(offsets, block["vec_id"].to_numpy()[targets])
-        return block.select(["vec_id", "shard", "block", "blocks"]).append_column("neighbours", neighbours)
+        return block.select(["vec_id", *_PLACE]).append_column("neighbours", neighbours)
 
     keys = ["shard", "block"]
-    schema = "vec_id BIGINT, shard BIGINT, block BIGINT, blocks BIGINT, neighbours ARRAY<BIGINT>"
+    schema = "".join(f"{name} BIGINT, " for name in ("vec_id", *_PLACE)) + "neighbours ARRAY<BIGINT>"
     united = exprs(
         "sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours",
-        "collect_list(struct(shard, block, blocks)) AS places",
+        f"collect_list(struct({', '.join(_PLACE)})) AS places",
     )
     return spread(members, keys).groupBy(*keys).applyInArrow(build, schema).groupBy("vec_id").agg(*united)
 

@@ -32,16 +32,19 @@ def overlapping_shards(vectors: DataFrame, shard_rows: int, overlap: int, min_co
     """Each `vec_id` with its `shard`s, one per row. At every level a vector joins its `overlap` nearest centres.
 
     Vectors of different lengths never share a shard. No two centres are within `min_cosine`, so a group
-    of near copies stays together; its shard is then left as large as it is.
+    of near copies stays together; its shard is then left as large as it is. `is_core` marks the members
+    so near to the centre that, by the triangle inequality, any two of them are within `min_cosine`.
     """
-    members = vectors.selectExpr("vec_id", "CAST(size(embedding) AS BIGINT) AS shard", "CAST(NULL AS BIGINT) AS parent")
+    members = vectors.selectExpr(
+        "vec_id", "CAST(size(embedding) AS BIGINT) AS shard", "false AS is_core", "CAST(NULL AS BIGINT) AS parent"
+    )
     while True:
         sizes = members.groupBy("shard").agg(*exprs("count(*) AS rows", "max(parent) AS parent"))
         divisible = sizes.where(f"rows > {3 * shard_rows} AND coalesce(rows < 0.5 * parent, true)")
         large = staged(divisible.select("shard", "rows"), "large-shards")
         if large.isEmpty():
             return members.drop("parent")
-        crowded = members.drop("parent").join(large, "shard").join(vectors.select("vec_id", "embedding"), "vec_id")
+        crowded = members.select("vec_id", "shard").join(large, "shard").join(vectors, "vec_id")
         divided = _divided(crowded, shard_rows, overlap, min_cosine)
         members = staged(members.join(large, "shard", "left_anti").unionByName(divided), "vector-shards")
 
@@ -53,13 +56,15 @@ def _divided(members: DataFrame, shard_rows: int, overlap: int, min_cosine: floa
         return sample.select(["shard", "chunks"])[:1].append_column("centres", pa.array([centres.tobytes()]))
 
     def assign(chunk: pa.Table, fitted: pa.Table) -> pa.Table:
-        nearest = np.empty((0, 1), np.int64)
+        nearest, closeness = np.empty((0, 1), np.int64), np.empty((0, 1))
         if chunk.num_rows:
             points = vectors_of(chunk["embedding"])
             centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, points.shape[1])
-            nearest = np.argsort(-points @ centres.T, axis=1)[:, :overlap]
+            closeness = points @ centres.T / np.linalg.norm(centres.astype(np.float64), axis=1)
+            nearest = np.argsort(-closeness, axis=1)[:, :overlap]
+        is_core = np.take_along_axis(closeness, nearest, axis=1) > np.sqrt((1 + min_cosine) / 2) + 1e-9
         rows = chunk.select(["vec_id", "shard", "rows"]).take(np.arange(len(nearest)).repeat(nearest.shape[1]))
-        return rows.append_column("centre", pa.array(nearest.ravel()))
+        return rows.append_column("centre", [nearest.ravel()]).append_column("is_core", [is_core.ravel()])
 
     sized = members.selectExpr(
         "*",
@@ -73,8 +78,8 @@ def _divided(members: DataFrame, shard_rows: int, overlap: int, min_cosine: floa
     keys = ["shard", "chunk"]
     chunks = sized.selectExpr("vec_id", "embedding", "shard", "rows", "draw % chunks AS chunk")
     paired = spread(chunks, keys).groupBy(*keys).cogroup(spread(copies, keys).groupBy(*keys))
-    assigned = paired.applyInArrow(assign, "vec_id BIGINT, shard BIGINT, rows BIGINT, centre BIGINT")
-    return assigned.selectExpr("vec_id", "xxhash64(shard, centre) AS shard", "rows AS parent")
+    assigned = paired.applyInArrow(assign, "vec_id BIGINT, shard BIGINT, rows BIGINT, centre BIGINT, is_core BOOLEAN")
+    return assigned.selectExpr("vec_id", "xxhash64(shard, centre) AS shard", "is_core", "rows AS parent")
 
 
 def _centres(points: np.ndarray, wanted: int, min_cosine: float, passes: int = 6) -> np.ndarray:
