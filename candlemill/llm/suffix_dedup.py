@@ -25,7 +25,7 @@ from candlemill.llm.arrays import Texts, changes, mix, portions, ranges, runs, s
 from candlemill.llm.difference_cover import prefix_changes, sort_suffixes
 from candlemill.llm.documents import gaps, join_by_id, texts_of
 from candlemill.llm.suffix_pieces import Cutter, Pieces
-from candlemill.session import shuffle_partitions, spread, staged
+from candlemill.session import shuffle_partitions, staged
 
 _SEGMENT_BYTES = 2**20
 _CUT_AT_ONCE = 2**23
@@ -35,10 +35,9 @@ _MAX_CROWDED_ANCHORS = 2**20
 
 # A message is either a parcel of pieces for a bucket, or a span that is already known to go.
 _MESSAGE = pa.schema(
-    [(name, pa.int64()) for name in ("bucket", "doc_id", "start", "stop")]
-    + [("numbers", pa.binary()), ("content", pa.binary())]
+    {"bucket": "int32", "doc_id": "int64", "start": "int64", "stop": "int64", "numbers": "binary", "content": "binary"}
 )
-_MESSAGE_DDL = "bucket BIGINT, doc_id BIGINT, start BIGINT, stop BIGINT, numbers BINARY, content BINARY"
+_MESSAGE_DDL = "bucket INT, doc_id BIGINT, start BIGINT, stop BIGINT, numbers BINARY, content BINARY"
 
 
 def repeated_spans(
@@ -62,7 +61,8 @@ def repeated_spans(
 
     messages = segments.mapInArrow(router.send, _MESSAGE_DDL)
     for hop in range(1, hops + 1):
-        messages = spread(messages, ["bucket"]).groupBy("bucket").applyInArrow(router.relay(hop), _MESSAGE_DDL)
+        dealt = messages.repartitionById(shuffle_partitions(docs), "bucket")
+        messages = dealt.groupBy("bucket").applyInArrow(router.relay(hop), _MESSAGE_DDL)
     return _merged(staged(messages.select("doc_id", "start", "stop"), "repeated-spans"))
 
 
