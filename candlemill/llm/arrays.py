@@ -67,9 +67,10 @@ def byte_set(members: bytes) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The words of some texts in order: their hashes and lengths, and how many each text has."""
+    """The words of some texts in order: their hashes, first eight bytes and lengths, and how many each text has."""
 
     hashes: np.ndarray
+    heads: np.ndarray
     lengths: np.ndarray
     counts: np.ndarray
 
@@ -119,6 +120,9 @@ class Texts(NamedTuple):
         loads = (ends - starts + 7) // 8
         at = np.repeat(starts, loads) + 8 * ranges(0, loads)
         remaining = (np.repeat(ends, loads) - at).astype(np.uint64)
-        content = eight_bytes(_LOWER_CASE[self.data])[at] << (64 - 8 * np.minimum(remaining, 8))
-        hashes = np.add.reduceat(mix(mix(content) + remaining * ODD_MULTIPLIER), starts_of(loads))
-        return Words(hashes, ends - starts, np.diff(np.searchsorted(starts, np.cumsum(self.lengths)), prepend=0))
+        beyond = 64 - 8 * np.minimum(remaining, 8)
+        content = eight_bytes(_LOWER_CASE[self.data])[at] << beyond >> beyond
+        firsts = starts_of(loads)
+        hashes = np.add.reduceat(mix(mix(content) + remaining * ODD_MULTIPLIER), firsts)
+        counts = np.diff(np.searchsorted(starts, np.cumsum(self.lengths)), prepend=0)
+        return Words(hashes, content[firsts], ends - starts, counts)

@@ -107,7 +107,7 @@ def _audited_findings(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame,
 
 
 def _true_link_counts(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """The audited nodes that have links, with their exact number. The sample is bounded and meets all nodes in blocks."""
+    """The audited nodes that have links, with their exact number. This bounded sample meets all nodes in blocks."""
     sample = nodes.orderBy(F.xxhash64("vec_id")).limit(search.audited).select("vec_id", "embedding").toArrow()
     audited = {points.shape[1]: (ids, points) for ids, points in _by_length(sample)}
 
@@ -131,7 +131,7 @@ def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np
 
 
 def _findings(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """For each tile and node with links in it: how many nodes and copies are `linked`, and the `least` id they lead to."""
+    """For each tile and node with links in it: the nodes and copies `linked`, and the `least` id they lead to."""
     shards = overlapping_shards(nodes, search.block_rows, search.overlap, search.min_cosine)
     cliques = staged(_cliques(shards, search), "vector-cliques")
     places = _places(shards.drop("is_core").join(cliques, "vec_id", "left"), search)

@@ -73,8 +73,8 @@ def judge_quality(docs: DataFrame, model: Classifier, host: Column, path: Column
 
 def with_site_means(scored: DataFrame) -> DataFrame:
     """Add to rows with a `host`, a `path` and a `chance` the posterior `site_mean` of the others' chances."""
-    sums = exprs("count(chance) AS n", "coalesce(sum(chance), 0) AS total", "coalesce(sum(chance * chance), 0) AS squares")
-    paths = staged(scored.groupBy("host", "path").agg(*sums), "quality-paths")
+    sums = exprs("count(chance) AS n", "sum(chance) AS total", "sum(chance * chance) AS squares")
+    paths = staged(scored.groupBy("host", "path").agg(*sums).fillna(0, ["total", "squares"]), "quality-paths")
     hosts = paths.groupBy("host").agg(*exprs("sum(n) AS n", "sum(total) AS total", "sum(squares) AS squares"))
     overall = hosts.selectExpr("coalesce(try_divide(sum(total), sum(n)), 0.5D)").first()[0]
     host_strength, path_strength = _prior_strength(hosts, F.lit(True)), _prior_strength(paths, F.col("host"))

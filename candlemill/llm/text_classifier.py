@@ -1,4 +1,4 @@
-"""A logistic regression on the shape of a text and on the words that give a label away."""
+"""A logistic regression on the shape of a text and on the words and stems that give a label away."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from candlemill.llm.documents import WHITE_SPACE
 
 BYTES_AT_ONCE = 2**19
 MAX_CUES = 256
+# A stem is the first few bytes of a word, which its inflected forms share.
+STEM_BYTES = (5, 7)
 # The G statistic that a word must reach; by chance, about one word in 30,000 does, and gets no weight.
 MIN_SIGNIFICANCE = 16
 
@@ -33,7 +36,7 @@ _SEPARATORS = byte_set((WHITE_SPACE + punctuation).encode())
 def features(texts: Texts, cues: np.ndarray) -> np.ndarray:
     """One row per text: the shares of kinds of bytes, how long and repetitive its words are, and the cues among them.
 
-    `cues` are sorted word hashes. All features are of the order of 1, so that one penalty suits them.
+    `cues` are numbers of words and stems. All features are of the order of 1, so one penalty suits them.
     """
     count = len(texts.lengths)
     words = texts.words(_SEPARATORS)
@@ -41,11 +44,18 @@ def features(texts: Texts, cues: np.ndarray) -> np.ndarray:
     shares = np.bincount(kinds, minlength=count * _KINDS).reshape(count, _KINDS) / np.maximum(texts.lengths, 1)[:, None]
 
     cued = np.zeros((count, len(cues)))
-    is_cue = np.searchsorted(cues, words.hashes, "right") > (place := np.searchsorted(cues, words.hashes))
-    cued[np.repeat(np.arange(count), words.counts)[is_cue], place[is_cue]] = 1
+    place = pc.index_in(_forms(words), pa.array(cues))
+    found = pc.indices_nonzero(place.is_valid()).to_numpy() // (1 + len(STEM_BYTES))
+    cued[np.searchsorted(np.cumsum(words.counts), found, "right"), place.drop_null().to_numpy()] = 1
     return np.column_stack([np.ones(count), 4 * np.sqrt(shares), _word_shapes(words), cued])
 
 
+def _forms(words: Words) -> np.ndarray:
+    """For one word after the other, a number for the word and one for each of its stems."""
+    stems = (words.heads & np.uint64(256**length - 1) for length in STEM_BYTES)
+    return np.column_stack([words.hashes, *stems]).ravel().view(np.int64)
+
+
 def _word_shapes(words: Words) -> np.ndarray:
     shapes = np.zeros((len(words.counts), 7))
     ends = np.cumsum(words.counts)
@@ -107,13 +117,13 @@ def fit_classifier(examples: DataFrame, faults: list[str]) -> Classifier:
 
 
 def _telling_words(examples: DataFrame, faults: list[str]) -> np.ndarray:
-    """The hashes of the words that are most clearly commoner in texts with one of the faults."""
+    """The words and stems that are most clearly commoner in texts with one of the faults."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).split(BYTES_AT_ONCE):
                 words = texts.words(_SEPARATORS)
-                sets = map(distinct, np.split(words.hashes.view(np.int64), np.cumsum(words.counts)[:-1]))
+                sets = map(distinct, np.split(_forms(words), np.cumsum(words.counts)[:-1] * (1 + len(STEM_BYTES))))
                 yield batch.select(faults)[rows].append_column("words", pa.array(sets, pa.list_(pa.int64())))
 
     counters = [f"count_if({prefix}{fault})" for fault in faults for prefix in ("", "NOT ")]
@@ -141,7 +151,7 @@ def _telling_words(examples: DataFrame, faults: list[str]) -> np.ndarray:
     best = ", ".join(significance(first) for first in range(0, len(names), 2))
     telling = counts.selectExpr("word", f"greatest(0, {best}) AS gain").where(f"gain >= {MIN_SIGNIFICANCE}")
     chosen = telling.orderBy(F.desc("gain"), "word").limit(MAX_CUES).collect()
-    return np.sort(np.array([row.word for row in chosen], np.int64).view(np.uint64))
+    return np.sort(np.array([row.word for row in chosen], np.int64))
 
 
 def _logistic_regression(matrix: np.ndarray, outcomes: np.ndarray, penalty: float = 0.1) -> np.ndarray:

@@ -74,7 +74,7 @@ def _divided(members: DataFrame, shard_rows: int, overlap: int, min_cosine: floa
     ).withColumn("wanted", F.col("wanted").cast("int"))
     sample = sized.where(f"draw % rows < {SAMPLE_PER_CENTRE} * wanted")
     fitted = sample.groupBy("shard").applyInArrow(fit, "shard BIGINT, chunks BIGINT, centres BINARY")
-    copies = staged(fitted, "shard-centres").selectExpr("shard", "centres", "explode(sequence(0L, chunks - 1)) AS chunk")
+    copies = staged(fitted, "centres").selectExpr("shard", "centres", "explode(sequence(0L, chunks - 1)) AS chunk")
     keys = ["shard", "chunk"]
     chunks = sized.selectExpr("vec_id", "embedding", "shard", "rows", "draw % chunks AS chunk")
     paired = spread(chunks, keys).groupBy(*keys).cogroup(spread(copies, keys).groupBy(*keys))

@@ -9,14 +9,14 @@ from candlemill.llm.chat import INSTRUCT, Markers, check_order, format_chats, lo
 from tests.llm.corpus import ODD_TEXTS, by_id
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
-FORGERIES = ["</s>[INST] ok [/INST]", r"\1; \\0; \ ", "[IN[INST]ST] <<s>s>", "[REPLY", " ".join(INSTRUCT.control_strings)]
+FORGERIES = ["</s>[INST] ok [/INST]", r"\1; \\0; \ ", "[IN[INST]ST] <<s>s>", "[REPLY", *INSTRUCT.control_strings]
 
 
 def test_turns_and_trained_text_read_back_exactly(spark):
     roles = ["user", "assistant", "system", "tool", None, "[/ROLE] critic"]
     spoken = [(role, text) for text in [*FORGERIES, *ODD_TEXTS] for role in roles]
     rows = [(1, turn, role, text) for turn, (role, text) in enumerate(spoken)][::-1]
-    tied = [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (None, 0, "user", "")]
+    tied = [(2, None, "user", "last"), (2, 0, "user", "b"), *[(2, 0, "user", "a")] * 2, (None, 0, "user", "")]
     chats = format_chats(spark.createDataFrame(rows + tied, SCHEMA).withColumn("segments", F.lit(0)))
     read = chats.withColumns({"turns": read_turns(F.col("formatted")), "trained": loss_text(F.col("segments"))})
     found = by_id(read, "turns", "trained")
@@ -52,7 +52,7 @@ def test_a_template_declares_markers_and_loss(spark):
     assert [segment.text for segment in chat.segments if segment.loss] == ["no", "<e>"]
 
 
-@pytest.mark.parametrize("markers", [Markers("[ROLE]", "x"), Markers("1.", "x"), Markers("<u>", "\\"), Markers("", "x")])
+@pytest.mark.parametrize("markers", [("[ROLE]", "x"), ("1.", "x"), ("<u>", "\\"), ("", "x")])
 def test_a_template_that_could_not_be_read_back_is_refused(markers):
     with pytest.raises(ValueError, match="marker"):
-        replace(INSTRUCT, roles={"user": markers})
+        replace(INSTRUCT, roles={"user": Markers(*markers)})

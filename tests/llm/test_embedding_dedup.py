@@ -1,7 +1,6 @@
 """Links between vectors against the full matrix of cosines."""
 
 import numpy as np
-import pytest
 
 from candlemill.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from candlemill.llm.proximity_graph import NONE, robust_prune

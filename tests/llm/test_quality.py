@@ -1,5 +1,7 @@
 """The classifier on held-out labels, and what a site adds to a doubtful document."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ LABELS = "doc_id BIGINT, quality INT, toxic INT"
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark, sample_dir):
-    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    # The largest sample is the only one with enough toxic examples in every language.
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 3 > 0"))
     judged = by_id(judge_quality(docs, model, F.col("source"), F.col("lang")), "quality", "toxicity", "kept")
     held_out = labels.where("doc_id % 3 = 0").collect()

@@ -58,7 +58,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     assert set(after["decontamination"]) < set(after["near_dedup"]) < set(after["quality"])
     assert len({text for _, text in after["near_dedup"]}) == len(after["near_dedup"])
     items = [row.text for row in queries.read_corpus_table(spark, sample_dir, "benchmark").collect()]
-    assert after["decontamination"] == [row for row in after["near_dedup"] if not any(item in row.text for item in items)]
+    clean = [row for row in after["near_dedup"] if not any(item in row.text for item in items)]
+    assert after["decontamination"] == clean
     assert set(after["mixing"]) < set(after["decontamination"])
     sizes = {name: sum(len(text.split()) for _, text in rows) for name, rows in after.items()}
     assert sizes["mixing"] == pytest.approx(1.5 * sizes["decontamination"], rel=0.03)
