@@ -12,7 +12,15 @@ from candlemill.functions.times import as_utc, instant
 from candlemill.jobs.latest import latest_table
 from candlemill.jobs.writes import keep_newest
 from candlemill.operators.merge import newest_per_key
-from candlemill.schemas import DAY_ENDS, MAIN_TABLES, OUTBOXES, QUARANTINE_TABLES, SIDE_TABLES, TRIMMED_STATUSES, TableSpec
+from candlemill.schemas import (
+    DAY_ENDS,
+    MAIN_TABLES,
+    OUTBOXES,
+    QUARANTINE_TABLES,
+    SIDE_TABLES,
+    TRIMMED_STATUSES,
+    TableSpec,
+)
 from candlemill.session import run_together
 from candlemill.sources.partitions import Partition, day_number
 from candlemill.sources.store import Store

@@ -85,12 +85,17 @@ def rsi(period: int, keys: Sequence[str]) -> str:
     return f"IF(position >= {period - 1}, {share}, NULL)"
 
 
-def with_indicators(steps: DataFrame, keys: Sequence[str], wanted: IndicatorSet) -> DataFrame:
-    """Add one unrounded column per series to `close_steps`. No value depends on a later bar."""
+def with_rolling(steps: DataFrame, keys: Sequence[str], wanted: IndicatorSet) -> DataFrame:
+    """Add to `close_steps` the series that look back a fixed number of bars: RSI and SMA."""
     rolling = [f"{rsi(period, keys)} AS rsi_{period}" for period in set(wanted.rsi_periods)]
     rolling += [f"{rolling_mean('close', period, keys)} AS sma_{period}" for period in set(wanted.sma_periods)]
+    return steps.selectExpr("*", *rolling)
+
+
+def with_indicators(steps: DataFrame, keys: Sequence[str], wanted: IndicatorSet) -> DataFrame:
+    """Add one unrounded column per series to `close_steps`. No value depends on a later bar."""
     periods = {f"ema_{period}": period for period in wanted.ema_periods}
-    return with_ema(steps.selectExpr("*", *rolling), keys, "close / 100", periods)
+    return with_ema(with_rolling(steps, keys, wanted), keys, "close / 100", periods)
 
 
 def _gated(wanted: IndicatorSet, bars: str) -> list[str]:

@@ -60,7 +60,7 @@ def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
 
 
 def differences_by_day(one: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each symbol and date, how many keys are `only_one`'s, `only_other`'s, `changed`, `restamped` or `identical`."""
+    """For each symbol and date, count the keys that only one side has, and those that differ or do not."""
     stamps = ("created_at", "updated_at")
     values = ", ".join(name for name in one.columns if name not in (*key, *stamps))
     row = f"struct(struct({values}) AS held, struct({', '.join(stamps)}) AS stamps)"

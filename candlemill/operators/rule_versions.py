@@ -53,10 +53,9 @@ def deciding_evaluations(versions: DataFrame, bars: DataFrame, indicators: DataF
     watching = versions.selectExpr("*", f"IF(indicator_type IS NULL, 'close', {_INDICATOR_SERIES}) AS series")
     versions = checkpoint(alerts.with_reach(watching.where("series IS NOT NULL")))
     oldest = alerts.oldest_in_reach("since")
-    closes = since_earliest(bars, versions, oldest).selectExpr("symbol", "'close' AS series", "ts", "c::DOUBLE AS value")
-    values = since_earliest(indicators, versions, oldest).selectExpr(
-        "symbol", f"{_INDICATOR_SERIES} AS series", "ts", "value::DOUBLE AS value"
-    )
+    bars, indicators = (since_earliest(points, versions, oldest) for points in (bars, indicators))
+    closes = bars.selectExpr("symbol", "'close' AS series", "ts", "CAST(c AS DOUBLE) AS value")
+    values = indicators.selectExpr("symbol", f"{_INDICATOR_SERIES} AS series", "ts", "CAST(value AS DOUBLE) AS value")
     reachable = alerts.reachable_points(versions, closes.unionByName(values), _SERIES)
     steps = checkpoint(alerts.evaluated_steps(reachable, _SERIES))
 

@@ -99,4 +99,5 @@ def volume_spikes(bars: DataFrame, period: int = 20, factor: int = 5) -> DataFra
     )
     is_spike = f"{volume} * {period} >= recent * {factor}"
     spikes = rolling.where(f"position >= {period} AND recent > 0 AND {is_spike}")
-    return spikes.selectExpr("symbol", "ts", "v", f"CAST(recent AS DOUBLE) / {period} AS baseline", "v / baseline AS ratio")
+    baseline = f"CAST(recent AS DOUBLE) / {period} AS baseline"
+    return spikes.selectExpr("symbol", "ts", "v", baseline, "v / baseline AS ratio")

@@ -10,7 +10,16 @@ from candlemill.jobs import alerting
 from candlemill.operators import alert_history, alerts
 from candlemill.plans.clocks import END_OF_TIME, READ_CLOCK
 from candlemill.plans.stores import new_store
-from candlemill.schemas import ALERT_OUTBOX, ALERT_RULES, CHANGE_KEY, CHECK_OUTBOX, INDICATORS, PRICES, RULE_CHANGES, SERIES_KEY
+from candlemill.schemas import (
+    ALERT_OUTBOX,
+    ALERT_RULES,
+    CHANGE_KEY,
+    CHECK_OUTBOX,
+    INDICATORS,
+    PRICES,
+    RULE_CHANGES,
+    SERIES_KEY,
+)
 from candlemill.sources.dataset import read_table
 
 

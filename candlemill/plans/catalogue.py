@@ -7,7 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.plans import alerts, bars, estimates, indicators, learning, life_cycle, loading, market, serving, streams, upkeep
+from candlemill.plans import (
+    alerts,
+    bars,
+    estimates,
+    indicators,
+    learning,
+    life_cycle,
+    loading,
+    market,
+    serving,
+    streams,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -182,7 +182,8 @@ class Table:
         Sorting by the key lets a read of one symbol skip most of each file.
         """
         placed, partition = self._placed(rows), list(self.spec.partition_types)
-        dealt = spread(placed, partition) if partition and is_local(self.spark) else placed.hint("rebalance", *partition)
+        by_cores = partition and is_local(self.spark)
+        dealt = spread(placed, partition) if by_cores else placed.hint("rebalance", *partition)
         return dealt.sortWithinPartitions(*partition, *self.spec.key)
 
     def _write(self, rows: DataFrame) -> dict[Partition, str]:

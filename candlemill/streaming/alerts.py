@@ -11,7 +11,15 @@ from candlemill.jobs.writes import keep_newest, restate
 from candlemill.operators import alerts
 from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S, STANDARD_THRESHOLD
 from candlemill.operators.quality import OUTAGE_SECONDS, closed_outages, open_outages, outage_landmarks
-from candlemill.schemas import ALERT_WINDOWS, DAY_ENDS, FEED_BARS, FEED_OUTAGES, RULE_POINTS, TRANSITION_OUTBOX, WINDOW_BARS
+from candlemill.schemas import (
+    ALERT_WINDOWS,
+    DAY_ENDS,
+    FEED_BARS,
+    FEED_OUTAGES,
+    RULE_POINTS,
+    TRANSITION_OUTBOX,
+    WINDOW_BARS,
+)
 from candlemill.sources.partitions import Partition, hours_around
 from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_stream

@@ -244,7 +244,8 @@ def test_a_trimmed_message_is_remembered_and_not_written_again(spark, store, sto
 
 
 def test_an_edit_alone_resolves_a_rule_and_a_stopped_check_doubles_nothing(spark, store, stopped_at):
-    raised = rules(spark, {"threshold": 300.0}).selectExpr("7L AS change_id", f"TIMESTAMP '{at(2.5)}' AS changed_at", "*")
+    logged = "7L AS change_id", f"TIMESTAMP '{at(2.5)}' AS changed_at"
+    raised = rules(spark, {"threshold": 300.0}).selectExpr(*logged, "*")
     inputs = rules(spark, {}), raised, prices(spark, series([250, 270])), indicators(spark)
     with stopped_at(schemas.CHECK_PROGRESS.name):
         alerting.catch_up_rules(store, *inputs, at(2))
