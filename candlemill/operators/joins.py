@@ -44,14 +44,19 @@ def join_by_bar(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right.hint("merge"), list(BAR_KEY), "left")
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to an aggregate by the same `keys`, where one key may own much of `rows`.
+def for_busy_keys(summary: DataFrame) -> DataFrame:
+    """Prepare a few rows per key for a join in which one key may own much of the other side.
 
     Adaptive execution splits a busy key only if both sides come straight from a shuffle, so the
-    totals must not arrive in the partitions in which they were added up.
+    summary must not arrive in the partitions in which it was worked out.
     """
-    tune(rows.sparkSession)
-    return rows.join(totals.hint("rebalance").hint("merge"), list(keys), how)
+    tune(summary.sparkSession)
+    return summary.hint("rebalance").hint("merge")
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to an aggregate by the same `keys`, where one key may own much of `rows`."""
+    return rows.join(for_busy_keys(totals), list(keys), how)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,6 +12,7 @@ from candlemill.functions.sql import exprs, over
 from candlemill.functions.times import MINUTE, bucket_number, bucket_start, micros_between, shift, utc_date
 from candlemill.operators.history import points_in_force, with_date, with_neighbours
 from candlemill.operators.indicators import STANDARD, IndicatorSet, close_steps, newest_of_each_series, with_indicators
+from candlemill.operators.joins import for_busy_keys
 from candlemill.operators.runs import with_run
 from candlemill.schemas import BAR_KEY, BAR_VALUES, SESSION_KEY
 from candlemill.session import shuffle_partitions
@@ -129,7 +130,7 @@ def trades_with_prior_bar(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     minutes = probes.where("symbol IS NOT NULL").selectExpr("symbol", "minute AS slot").distinct()
     in_force = points_in_force(minutes, bars.select(*BAR_KEY, "c"), ["symbol"], MINUTE)
     applies = F.expr("symbol = bar_symbol AND minute = slot AND probe >= since AND probe < until")
-    return probes.join(in_force.withColumnRenamed("symbol", "bar_symbol"), applies, "left").selectExpr(
+    return probes.join(for_busy_keys(in_force.withColumnRenamed("symbol", "bar_symbol")), applies, "left").selectExpr(
         *trades.columns, "point_ts AS bar_ts", "point_c AS bar_close", "price - point_c AS difference"
     )
 

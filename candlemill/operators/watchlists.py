@@ -9,7 +9,7 @@ from candlemill.functions.numbers import correlation, double
 from candlemill.functions.sql import exprs
 from candlemill.operators.components import connected_components
 from candlemill.operators.filters import list_members
-from candlemill.operators.joins import salted_join
+from candlemill.operators.joins import join_totals, salted_join
 from candlemill.operators.reads import distinct_symbols
 from candlemill.operators.returns import MIN_DAYS, daily_returns, return_series
 
@@ -42,7 +42,7 @@ def watched_correlations(watchlist: DataFrame, bars: DataFrame, min_days: int =
     series = return_series(daily_returns(bars)).where(f"size(returns) >= {min_days}")
     pairs = watched_pairs(list_members(watchlist).join(series, "symbol", "left_semi"))
     for side in "ab":
-        pairs = pairs.join(series.toDF(f"symbol_{side}", f"returns_{side}"), f"symbol_{side}")
+        pairs = join_totals(pairs, series.toDF(f"symbol_{side}", f"returns_{side}"), [f"symbol_{side}"])
     by_date = "map_zip_with(returns_a, returns_b, (date, a, b) -> named_struct('a', a, 'b', b))"
     days = pairs.selectExpr("symbol_a", "symbol_b", "lists", f"inline(map_values({by_date}))")
     correlated = days.where("a IS NOT NULL AND b IS NOT NULL").groupBy("symbol_a", "symbol_b", "lists").agg(

@@ -12,6 +12,12 @@ from candlemill import Store, build_session
 from candlemill.sources.table import Table
 from tests import awkward_market
 
+# Thousands of short plans gain nothing from the optimising compiler, and Hadoop starts a process per file.
+_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +27,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+        "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
+        # Without checksum files, a table of many tiny partitions is written faster.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # The tables are tiny, so merging their partitions beats spreading them.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
         "spark.buffer.pageSize": "1m",
