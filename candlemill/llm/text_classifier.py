@@ -20,8 +20,8 @@ BYTES_AT_ONCE = 2**19
 MAX_CUES = 256
 # A stem is the first few bytes of a word, which its inflected forms share.
 STEM_BYTES = (5, 7)
-# The G statistic that a word must reach; by chance, about one word in 30,000 does, and gets no weight.
-MIN_SIGNIFICANCE = 16
+# The G statistic that a word must reach; one in a thousand does so by chance, and then gets little weight.
+MIN_SIGNIFICANCE = 10.83
 
 _BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\n", ".,;:'\"()-?", "!")
 _KIND_OF_BYTE = np.select(
