@@ -107,7 +107,9 @@ def init(store: Store, clock: datetime, vendor_rows: DataFrame | None = None, sh
 @command
 def import_files(store: Store, data_dir: str) -> None:
     """Copy prices and indicators from a data folder into the store."""
-    setup.import_tables(store, {spec: read_table(store.spark, data_dir, spec) for spec in (PRICES, INDICATORS)})
+    sources = {spec: read_table(store.spark, data_dir, spec) for spec in (PRICES, INDICATORS)}
+    setup.size_for(store, sources[PRICES])
+    setup.import_tables(store, sources)
     create_latest_tables(store)
 
 

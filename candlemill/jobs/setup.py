@@ -18,7 +18,16 @@ from candlemill.operators.reports import control_totals
 from candlemill.schemas import INDICATORS, MAIN_TABLES, PRICES, TableSpec
 from candlemill.session import run_together
 from candlemill.sources.database import Database, read_database_table
-from candlemill.sources.store import Store
+from candlemill.sources.store import DEFAULT_SHARDS, Store
+
+# With a month of history, this makes partitions of about twenty million bars.
+BARS_PER_SHARD = 500_000_000
+
+
+def size_for(store: Store, bars: DataFrame) -> None:
+    """Give a new store more than the default number of shards if it is about to take in that many `bars`."""
+    if store.shards() == DEFAULT_SHARDS and not store.tables():
+        store.set_shards(max(DEFAULT_SHARDS, bars.count() // BARS_PER_SHARD))
 
 
 def import_tables(store: Store, sources: Mapping[TableSpec, DataFrame]) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from candlemill.jobs.setup import import_tables
+from candlemill.jobs.setup import import_tables, size_for
 from candlemill.schemas import TableSpec
 from candlemill.session import scratch_folder
 from candlemill.sources.dataset import read_table
@@ -17,7 +17,8 @@ def new_store(spark: SparkSession) -> Store:
 
 
 def store_with_copies(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
-    """A new store that holds copies of the data folder's tables."""
-    store = new_store(spark)
-    import_tables(store, {spec: read_table(spark, data_dir, spec) for spec in specs})
+    """A new store that holds copies of the data folder's tables, with shards to suit the first."""
+    store, sources = new_store(spark), {spec: read_table(spark, data_dir, spec) for spec in specs}
+    size_for(store, sources[specs[0]])
+    import_tables(store, sources)
     return store

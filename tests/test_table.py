@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from candlemill.jobs import setup
 from candlemill.jobs.writes import upsert_rows
 from candlemill.schemas import FEED_OUTAGES, LOADED_FETCHES, PRICES
 from candlemill.sources.store import DEFAULT_SHARDS, Store
@@ -67,6 +68,12 @@ def test_a_late_bar_rewrites_a_small_part_of_its_day(spark, store):
         assert symbol in column(own_shard, "symbol")
 
 
+def test_a_large_import_gets_more_shards(spark, store, monkeypatch):
+    monkeypatch.setattr(setup, "BARS_PER_SHARD", 10)
+    setup.size_for(store, prices(spark, series([1] * 200)))
+    assert store.shards() == 20
+
+
 def test_shards_are_fixed_once_the_store_has_a_table(store, table):
     store.set_shards(DEFAULT_SHARDS)
     with pytest.raises(ValueError, match=f"has {DEFAULT_SHARDS} shards"):
