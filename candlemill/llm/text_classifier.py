@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
@@ -23,6 +23,7 @@ STEM_BYTES = (5, 7)
 # The G statistic that a word must reach; one in a thousand does so by chance, and then gets little weight.
 MIN_SIGNIFICANCE = 10.83
 
+_ROWS_AT_ONCE = 1000
 _BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\n", ".,;:'\"()-?", "!")
 _KIND_OF_BYTE = np.select(
     [*(byte_set(kind.encode()) for kind in _BYTE_KINDS), np.arange(256) >= 128],
@@ -91,29 +92,37 @@ class Classifier:
 def fit_classifier(examples: DataFrame, faults: list[str]) -> Classifier:
     """Fit on a bounded number of `examples` with a `text` and a boolean for each fault, which is null if unknown.
 
-    Spark counts the words and computes the features; only the feature matrix is collected.
+    Spark counts the words and computes the features. About 100 bytes per example are collected.
     """
     cues = _telling_words(examples, faults)
+    measures = features(Texts.of(pa.array([""])), cues).shape[1] - len(cues)
+    record = np.dtype([("measures", np.float32, measures), ("cues", np.uint8, (-(-len(cues) // 8),))])
+
+    def packed(row: np.ndarray) -> bytes:
+        return row[:measures].astype(np.float32).tobytes() + np.packbits(row[measures:] > 0).tobytes()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).split(BYTES_AT_ONCE):
-                yield batch.select(faults)[rows].append_column("features", pa.array(list(features(texts, cues))))
+                yield batch.select(faults)[rows].append_column("packed", pa.array(map(packed, features(texts, cues))))
 
-    schema = ", ".join(f"{fault} BOOLEAN" for fault in faults)
-    described = examples.mapInArrow(describe, f"{schema}, features ARRAY<DOUBLE>").toArrow()
-    width = features(Texts.of(pa.array([""])), cues).shape[1]
-    matrix = described["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    def unpacked(records: np.ndarray) -> np.ndarray:
+        return np.hstack([records["measures"], np.unpackbits(records["cues"], axis=1, count=len(cues))], dtype=float)
 
-    weights, prior_odds = [], []
-    for fault in faults:
-        known = described[fault].is_valid().to_numpy()
-        outcomes = described[fault].drop_null().to_numpy().astype(float)
-        # Without examples of both kinds there is nothing to learn, and texts get the benefit of the doubt.
-        learnable = 0 < outcomes.sum() < len(outcomes)
-        prior_odds.append(np.log(outcomes.mean() / (1 - outcomes.mean())) if learnable else -5.0)
-        weights.append(_logistic_regression(matrix[known], outcomes) if learnable else -5.0 * np.eye(width)[0])
-    return Classifier(cues, np.column_stack(weights), np.array(prior_odds))
+    schema = ", ".join(f"{fault} BOOLEAN" for fault in faults)
+    described = examples.mapInArrow(describe, f"{schema}, packed BINARY").collect()
+    weights, prior_odds = np.zeros((measures + len(cues), len(faults))), np.zeros(len(faults))
+    for number, fault in enumerate(faults):
+        known = sorted((row.packed, row[fault]) for row in described if row[fault] is not None)
+        records = np.frombuffer(b"".join(content for content, _ in known), record)
+        outcomes = np.array([outcome for _, outcome in known], float)
+        if 0 < outcomes.sum() < len(outcomes):
+            prior_odds[number] = np.log(outcomes.mean() / (1 - outcomes.mean()))
+            weights[:, number] = _logistic_regression(records, unpacked, outcomes)
+        else:
+            # Without examples of both kinds there is nothing to learn, and texts get the benefit of the doubt.
+            prior_odds[number] = weights[0, number] = -5
+    return Classifier(cues, weights, prior_odds)
 
 
 def _telling_words(examples: DataFrame, faults: list[str]) -> np.ndarray:
@@ -154,21 +163,25 @@ def _telling_words(examples: DataFrame, faults: list[str]) -> np.ndarray:
     return np.sort(np.array([row.word for row in chosen], np.int64))
 
 
-def _logistic_regression(matrix: np.ndarray, outcomes: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """Newton's method with a ridge penalty. A step that would raise the loss is halved."""
-
-    def loss(weights: np.ndarray) -> float:
-        margins = matrix @ weights
-        return np.logaddexp(0, margins).sum() - outcomes @ margins + penalty * weights @ weights / 2
-
-    weights = np.zeros(matrix.shape[1])
-    for _ in range(100):
-        chances = np.exp(-np.logaddexp(0, -matrix @ weights))
-        curvature = (matrix.T * (chances * (1 - chances))) @ matrix + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, matrix.T @ (outcomes - chances) - penalty * weights)
-        while np.abs(step).max() > 1e-7 and loss(weights + step) > loss(weights):
-            step /= 2
-        weights += step
-        if np.abs(step).max() <= 1e-7:
-            break
+def _logistic_regression(
+    records: np.ndarray, unpacked: Callable[[np.ndarray], np.ndarray], outcomes: np.ndarray, penalty: float = 0.1
+) -> np.ndarray:
+    """Newton's method with a ridge penalty, unpacking a few records at a time. A step that does harm is halved."""
+
+    def loss_and_step(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, slope, curvature = penalty * weights @ weights / 2, penalty * weights, penalty * np.eye(len(weights))
+        for start in range(0, len(records), _ROWS_AT_ONCE):
+            matrix, truth = unpacked(records[start : start + _ROWS_AT_ONCE]), outcomes[start : start + _ROWS_AT_ONCE]
+            margins = matrix @ weights
+            chances = np.exp(-np.logaddexp(0, -margins))
+            loss += np.logaddexp(0, margins).sum() - truth @ margins
+            slope += matrix.T @ (chances - truth)
+            curvature += (matrix.T * (chances * (1 - chances))) @ matrix
+        return loss, -np.linalg.solve(curvature, slope)
+
+    weights = np.zeros(unpacked(records[:1]).shape[1])
+    loss, step = loss_and_step(weights)
+    while np.abs(step).max() > 1e-6:
+        next_loss, next_step = loss_and_step(weights + step)
+        weights, loss, step = (weights + step, next_loss, next_step) if next_loss < loss else (weights, loss, step / 2)
     return weights.round(5)
