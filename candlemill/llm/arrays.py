@@ -55,10 +55,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
 
 
-def eight_bytes(data: np.ndarray, padding: int = 0) -> np.ndarray:
-    """The eight bytes from each position of `data` on, as one number. Zeros follow the data."""
-    padded = np.concatenate([data, np.zeros(padding + 8, np.uint8)])
-    return np.ndarray(len(data) + padding, "<u8", padded, strides=1)
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """A view of the eight bytes from each position of `data` on, as one number. The last seven positions have none."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
 
 def byte_set(members: bytes) -> np.ndarray:
@@ -121,7 +120,7 @@ class Texts(NamedTuple):
         at = np.repeat(starts, loads) + 8 * ranges(0, loads)
         remaining = (np.repeat(ends, loads) - at).astype(np.uint64)
         beyond = 64 - 8 * np.minimum(remaining, 8)
-        content = eight_bytes(_LOWER_CASE[self.data])[at] << beyond >> beyond
+        content = eight_bytes(np.pad(_LOWER_CASE[self.data], (0, 8)))[at] << beyond >> beyond
         firsts = starts_of(loads)
         hashes = np.add.reduceat(mix(mix(content) + remaining * ODD_MULTIPLIER), firsts)
         counts = np.diff(np.searchsorted(starts, np.cumsum(self.lengths)), prepend=0)

@@ -140,12 +140,12 @@ class _Router:
 
     def relay(self, hop: int):
         def receive(messages: pa.Table) -> pa.Table:
-            is_parcel = messages["content"].is_valid()
-            spans, parcels = messages.filter(messages["content"].is_null()), messages.filter(is_parcel)
-            if not parcels.num_rows:
+            spans = messages.filter(messages["content"].is_null())
+            parcels = np.flatnonzero(messages["content"].is_valid())
+            if not len(parcels):
                 return spans
-            packed = zip(parcels["numbers"].to_pylist(), parcels["content"].to_pylist(), strict=True)
-            onward = self._settle_and_forward(*self.cutter.unpack(list(packed)), messages["bucket"][0].as_py(), hop)
+            packed = ([messages[name][row] for row in parcels] for name in ("numbers", "content"))
+            onward = self._settle_and_forward(*self.cutter.unpack(*packed), messages["bucket"][0].as_py(), hop)
             return pa.Table.from_batches([*spans.cast(_MESSAGE).to_batches(), *onward], _MESSAGE)
 
         return receive

@@ -7,11 +7,12 @@ share theirs, so a *piece* of text carries many suffixes in little more than the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -69,7 +70,7 @@ class Cutter:
 
     def cut(self, texts: Texts, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, Pieces]:
         """A buffer and the pieces in it that hold every window once. No text may be shorter than a window."""
-        buffer, offsets = self._padded([texts.data]), starts_of(texts.lengths)
+        buffer, offsets = self._padded([texts.data], len(texts.data)), starts_of(texts.lengths)
         fits = np.ones(len(texts.data), bool)
         fits[ranges(offsets + texts.lengths - self.window + 1, np.full(len(offsets), self.window - 1))] = False
         loads = eight_bytes(buffer)
@@ -85,20 +86,20 @@ class Cutter:
         byte_planes = numbers.view(np.uint8).T
         return zstandard.compress(byte_planes.tobytes()), zstandard.compress(pieces.texts(buffer).data)
 
-    def unpack(self, parcels: Sequence[tuple[bytes, bytes]]) -> tuple[np.ndarray, Pieces]:
+    def unpack(self, numbers: Iterable[pa.Scalar], contents: Iterable[pa.Scalar]) -> tuple[np.ndarray, Pieces]:
         """One buffer with the pieces of several results of `pack`."""
-        numbers, contents = [], []
-        for packed_numbers, content in parcels:
-            numbers.append(np.frombuffer(zstandard.decompress(packed_numbers), np.uint8).reshape(32, -1))
-            contents.append(np.frombuffer(zstandard.decompress(content), np.uint8))
-        columns = [planes.T.copy().view(np.int64) for planes in numbers]
+        columns = [_decompressed(planes).reshape(32, -1).T.copy().view(np.int64) for planes in numbers]
         doc = np.concatenate([np.cumsum(part[:, 0]) for part in columns])
         start, length, anchor = (np.concatenate([part[:, column] for part in columns]) for column in (1, 2, 3))
-        buffer, offset = self._padded(contents), starts_of(length)
+        buffer, offset = self._padded(map(_decompressed, contents), length.sum()), starts_of(length)
         return buffer, Pieces(doc, start, length, anchor, offset, self._keys(eight_bytes(buffer), offset, anchor))
 
-    def _padded(self, parts: list[np.ndarray]) -> np.ndarray:
-        return np.concatenate([*parts, np.zeros(2 * self.window, np.uint8)])
+    def _padded(self, parts: Iterable[np.ndarray], size: int) -> np.ndarray:
+        buffer, filled = np.zeros(size + 2 * self.window, np.uint8), 0
+        for part in parts:
+            buffer[filled : filled + len(part)] = part
+            filled += len(part)
+        return buffer
 
     def _keys(self, loads: np.ndarray, offset: np.ndarray, anchor: np.ndarray) -> np.ndarray:
         alone = anchor == _NO_ANCHOR
@@ -123,6 +124,10 @@ class Cutter:
         return begin + at[first], np.diff(first, append=len(at)), np.where(np.repeat(alone, parts), _NO_ANCHOR, anchor)
 
 
+def _decompressed(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
+
+
 def _hashes(loads: np.ndarray, at: np.ndarray | slice, length: int) -> np.ndarray:
     hashes = np.uint64(length)
     for offset in (*range(0, length - 8, 8), length - 8):
