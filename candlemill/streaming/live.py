@@ -8,6 +8,7 @@ never withdrawn. A bar that arrives behind the horizon changes nothing and is ke
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_numbered_stream
 
 STANDARD_LATENESS_S = 10 * MINUTE
+# A backlog is worked off in steps, whose batches share their writes.
+BATCHES_PER_STEP = 3
 
-# In microseconds since 1970: earlier than any bar, so that nothing in the first batch is late.
+# Earlier than any bar, so that nothing in the first batch is late.
 _NO_HORIZON = -(2**62)
 
 
@@ -40,7 +43,7 @@ def start_live_notifications(
 ) -> StreamingQuery:
     """Add a message to `live_outbox` whenever a price rule fires or resolves in a minute that the horizon has passed.
 
-    Batches that are waiting together are taken one by one in the order of their `batch_no`, so a
+    Batches that are waiting together move the horizon one by one, in the order of their `batch_no`, so a
     backlog gives the same messages as a stream that kept up. Of a bar's deliveries, the last counts.
     """
     if lateness_s < 0:
@@ -49,6 +52,14 @@ def start_live_notifications(
     return start_numbered_stream(store, LIVE_OUTBOX.name, deliveries, feed.absorb, every)
 
 
+class _Batch(NamedTuple):
+    """A batch of the feed with the horizon `before` and `after` it, in microseconds since 1970."""
+
+    number: int
+    before: int
+    after: int
+
+
 @dataclass(frozen=True)
 class _Feed:
     store: Store
@@ -57,34 +68,40 @@ class _Feed:
     receiver: str
 
     def absorb(self, waiting: DataFrame, trigger: int) -> None:
-        """Progress is written after each batch, so after a stop only the unfinished one is taken again."""
+        """Progress is written after each step, so after a stop only the unfinished one is taken again."""
         progress = self.store.table(FEED_PROGRESS)
         *done, horizon = progress.read().first() or (-1, 0, _NO_HORIZON)
         with cached(waiting) as deliveries:
-            batches = deliveries.groupBy("batch_no").agg(F.expr("unix_micros(max(ts))")).orderBy("batch_no")
-            for batch_no, newest in batches.collect():
-                if [trigger, batch_no] > done:
+            newest_times = deliveries.groupBy("batch_no").agg(F.expr("unix_micros(max(ts))"))
+            batches = []
+            for number, newest in sorted(newest_times.collect()):
+                if [trigger, number] > done:
                     before, horizon = horizon, max(horizon, newest - self.lateness_s * 1_000_000)
-                    self._take(deliveries.where(F.col("batch_no") == batch_no), batch_no, before, horizon)
-                    reached = f"VALUES ({trigger}, {batch_no}, {horizon}L)"
-                    progress.replace(self.store.spark.sql(reached).toDF(*FEED_PROGRESS.columns))
+                    batches.append(_Batch(number, before, horizon))
+            for first in range(0, len(batches), BATCHES_PER_STEP):
+                step = batches[first : first + BATCHES_PER_STEP]
+                self._take(deliveries.where(F.col("batch_no").between(step[0].number, step[-1].number)), step)
+                reached = f"VALUES ({trigger}, {step[-1].number}, {step[-1].after}L)"
+                progress.replace(self.store.spark.sql(reached).toDF(*FEED_PROGRESS.columns))
 
-    def _take(self, batch: DataFrame, batch_no: int, before: int, after: int) -> None:
-        """`pending_bars` lets go of a minute one batch after it was decided, so the three writes need no order."""
-        old, new = (f"timestamp_micros({horizon}L)" for horizon in (before, after))
+    def _take(self, deliveries: DataFrame, step: list[_Batch]) -> None:
+        """`pending_bars` lets go of a minute one step after it was decided, so the three writes need no order."""
+        old, new = f"timestamp_micros({step[0].before}L)", f"timestamp_micros({step[-1].after}L)"
+        horizons = " ".join(f"WHEN {batch.number} THEN {batch.before}L" for batch in step)
+        is_late = f"unix_micros(ts) < CASE batch_no {horizons} END"
         pending = self.store.table(PENDING_BARS)
-        on_time = batch.where(f"ts >= {old}").select(*PENDING_BARS.columns)
+        on_time = deliveries.where(f"NOT {is_late}").select(*PENDING_BARS.columns)
         undecided = pending.read().where(f"ts > {shift(old, -MINUTE)}").unionByName(on_time)
         bars = checkpoint(newest_per_key(undecided, BAR_KEY, "struct(batch_no, delivery_id)"))
         points = alerts.reachable_points(self.rules, alerts.closes(bars), PRICE_SERIES)
         run_together(
             self.store.spark,
-            lambda: self._decide(points.where(f"evaluated_at >= {old} AND evaluated_at < {new}"), batch_no),
+            lambda: self._decide(checkpoint(points.where(f"evaluated_at >= {old} AND evaluated_at < {new}")), step),
             lambda: pending.replace(bars),
-            lambda: insert_absent(self.store.table(LATE_BARS), batch.where(f"ts < {old}").distinct()),
+            lambda: insert_absent(self.store.table(LATE_BARS), deliveries.where(is_late).distinct()),
         )
 
-    def _decide(self, points: DataFrame, batch_no: int) -> None:
+    def _decide(self, points: DataFrame, step: list[_Batch]) -> None:
         """Minutes are decided in order, so each series' last point is all that its rules need to remember."""
         if points.isEmpty():
             return
@@ -93,6 +110,7 @@ class _Feed:
         changes = alerts.status_changes(self.rules, known.unionByName(points).distinct(), PRICE_SERIES)
         reported = known.selectExpr(*series, "evaluated_at AS reported_until")
         news = changes.join(reported, series, "left").where("coalesce(evaluated_at > reported_until, true)")
-        messages = alerts.alert_messages(news, self.receiver).withColumn("batch_no", F.lit(batch_no))
+        passed_by = " ".join(f"WHEN unix_micros(evaluated_at) < {batch.after}L THEN {batch.number}" for batch in step)
+        messages = alerts.alert_messages(news, self.receiver).selectExpr("*", f"CASE {passed_by} END AS batch_no")
         insert_absent(self.store.table(LIVE_OUTBOX), messages)
         keep_newest(last_seen, points, "ts")
