@@ -19,6 +19,7 @@ from candlemill.functions.sql import exprs, literal
 from candlemill.llm.arrays import Texts
 from candlemill.llm.documents import TOKEN, texts_of
 from candlemill.llm.text_classifier import Classifier, fit_classifier
+from candlemill.operators.joins import join_totals
 from candlemill.session import staged
 
 FAULTS = ["is_junk", "is_toxic"]
@@ -83,7 +84,7 @@ def with_site_means(scored: DataFrame) -> DataFrame:
         total, n = f"{level}total - coalesce(chance, 0)", f"{level}n - nvl2(chance, 1, 0)"
         return f"({total} + {strength}D * {parent}) / ({n} + {strength}D)"
 
-    sites = paths.join(hosts.selectExpr("host", "n AS host_n", "total AS host_total"), "host")
+    sites = join_totals(paths, hosts.selectExpr("host", "n AS host_n", "total AS host_total"), ["host"])
     site_mean = shrunk("", path_strength, shrunk("host_", host_strength, f"{overall}D"))
     return scored.join(sites, ["host", "path"]).selectExpr(*scored.columns, f"{site_mean} AS site_mean")
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import exprs
+from candlemill.functions.sql import exprs, over
 from candlemill.session import spread, staged
 
 MAX_CENTRES = 256
@@ -29,24 +29,30 @@ def vectors_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def overlapping_shards(vectors: DataFrame, shard_rows: int, overlap: int, min_cosine: float) -> DataFrame:
-    """Each `vec_id` with its `shard`s, one per row. At every level a vector joins its `overlap` nearest centres.
+    """Each `vec_id` with its `shard`s, one per row.
+
+    When a shard is divided, each member joins its `overlap` nearest centres, and then keeps only twice
+    that many shards in all, so the copies do not multiply from level to level.
 
     Vectors of different lengths never share a shard. No two centres are within `min_cosine`, so a group
     of near copies stays together; its shard is then left as large as it is. `is_core` marks the members
     so near to the centre that, by the triangle inequality, any two of them are within `min_cosine`.
     """
     members = vectors.selectExpr(
-        "vec_id", "CAST(size(embedding) AS BIGINT) AS shard", "false AS is_core", "CAST(NULL AS BIGINT) AS parent"
+        "vec_id", "CAST(size(embedding) AS BIGINT) AS shard", "-1D AS closeness", "CAST(NULL AS BIGINT) AS parent"
     )
     while True:
         sizes = members.groupBy("shard").agg(*exprs("count(*) AS rows", "max(parent) AS parent"))
         divisible = sizes.where(f"rows > {3 * shard_rows} AND coalesce(rows < 0.5 * parent, true)")
         large = staged(divisible.select("shard", "rows"), "large-shards")
         if large.isEmpty():
-            return members.drop("parent")
+            half_the_angle = np.sqrt((1 + min_cosine) / 2) + 1e-9
+            return members.select("vec_id", "shard", (F.col("closeness") > float(half_the_angle)).alias("is_core"))
         crowded = members.select("vec_id", "shard").join(large, "shard").join(vectors, "vec_id")
         divided = _divided(crowded, shard_rows, overlap, min_cosine)
-        members = staged(members.join(large, "shard", "left_anti").unionByName(divided), "vector-shards")
+        offered = members.join(large, "shard", "left_anti").unionByName(divided)
+        ranked = offered.selectExpr("*", f"row_number() {over(['vec_id'], 'closeness DESC, shard')} AS rank")
+        members = staged(ranked.where(f"rank <= {2 * overlap}").drop("rank"), "vector-shards")
 
 
 def _divided(members: DataFrame, shard_rows: int, overlap: int, min_cosine: float) -> DataFrame:
@@ -62,9 +68,9 @@ def _divided(members: DataFrame, shard_rows: int, overlap: int, min_cosine: floa
             centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, points.shape[1])
             closeness = points @ centres.T / np.linalg.norm(centres.astype(np.float64), axis=1)
             nearest = np.argsort(-closeness, axis=1)[:, :overlap]
-        is_core = np.take_along_axis(closeness, nearest, axis=1) > np.sqrt((1 + min_cosine) / 2) + 1e-9
+        closeness = np.take_along_axis(closeness, nearest, axis=1)
         rows = chunk.select(["vec_id", "shard", "rows"]).take(np.arange(len(nearest)).repeat(nearest.shape[1]))
-        return rows.append_column("centre", [nearest.ravel()]).append_column("is_core", [is_core.ravel()])
+        return rows.append_column("centre", [nearest.ravel()]).append_column("closeness", [closeness.ravel()])
 
     sized = members.selectExpr(
         "*",
@@ -78,8 +84,8 @@ def _divided(members: DataFrame, shard_rows: int, overlap: int, min_cosine: floa
     keys = ["shard", "chunk"]
     chunks = sized.selectExpr("vec_id", "embedding", "shard", "rows", "draw % chunks AS chunk")
     paired = spread(chunks, keys).groupBy(*keys).cogroup(spread(copies, keys).groupBy(*keys))
-    assigned = paired.applyInArrow(assign, "vec_id BIGINT, shard BIGINT, rows BIGINT, centre BIGINT, is_core BOOLEAN")
-    return assigned.selectExpr("vec_id", "xxhash64(shard, centre) AS shard", "is_core", "rows AS parent")
+    assigned = paired.applyInArrow(assign, "vec_id BIGINT, shard BIGINT, rows BIGINT, centre BIGINT, closeness DOUBLE")
+    return assigned.selectExpr("vec_id", "xxhash64(shard, centre) AS shard", "closeness", "rows AS parent")
 
 
 def _centres(points: np.ndarray, wanted: int, min_cosine: float, passes: int = 6) -> np.ndarray:
