@@ -38,8 +38,9 @@ def export_quotes(
 
     The table's name is what stays the same. Its folder is new each time, so nobody reads half an export.
     """
-    store.table(QUOTE_EXPORT).replace(quote_records(watched(lookback(bars, clock, hours), watchlist)))
-    return store.folders().where(f"table_name = '{QUOTE_EXPORT.name}' AND replaced_at IS NULL").first().path
+    export = store.table(QUOTE_EXPORT)
+    export.replace(quote_records(watched(lookback(bars, clock, hours), watchlist)))
+    return export.location()
 
 
 def record_rejected_requests(store: Store, requests: DataFrame) -> None:

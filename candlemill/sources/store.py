@@ -45,7 +45,8 @@ class Store:
 
     def exists(self) -> bool:
         """Whether anything was ever written to the store."""
-        return self._logged() is not None
+        is_known = self.spark.catalog.databaseExists(self._database) and bool(self.tables())
+        return is_known or self._logged() is not None
 
     def shards(self) -> int:
         """Into how many partitions each day's symbols are split."""
@@ -122,7 +123,8 @@ class Store:
                 self._shards = self.spark.table(f"{self._database}.settings").first().shards
                 return
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {literal(self.location)}")
-            current = self.folders().where("replaced_at IS NULL").orderBy("moved_at").collect() if self.exists() else []
+            is_new = self._logged() is None
+            current = [] if is_new else self.folders().where("replaced_at IS NULL").orderBy("moved_at").collect()
             self._shards = current[-1].shards if current else DEFAULT_SHARDS
             try:
                 for spec in STORED_TABLES:

@@ -7,6 +7,7 @@ whole partition at a time. A running query, or a task that is retried, still fin
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 import zlib
@@ -57,6 +58,10 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def location(self) -> str:
+        """The folder that the catalog names for the table. A table without partitions has exactly its rows there."""
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])["location"]
+
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():

@@ -277,8 +277,8 @@ def test_checking_every_minute_reports_each_change_once(spark, store, stopped_at
 def test_an_export_is_json_lines_and_replaces_the_one_before(spark, store):
     bars = prices(spark, [bar("AAA", at(microseconds=7), 1.5), bar("BBB", NOON, 2)])
     publishing.export_quotes(store, bars, watchlist(spark, "BBB"), EVENING)
-    folder = Path(publishing.export_quotes(store, bars, watchlist(spark, "aaa"), EVENING))
+    folder = Path(publishing.export_quotes(store, bars, watchlist(spark, "aaa"), EVENING).removeprefix("file:"))
     records = [json.loads(line) for file in folder.glob("*.json") for line in file.read_text().splitlines()]
     quoted = dict.fromkeys(["open", "high", "low", "close"], 1.5)
     assert records == [{"symbol": "AAA", "timestamp": "2024-01-02T12:00:00.000007+00:00", **quoted, "volume": 100}]
-    assert rows(store.read(schemas.QUOTE_EXPORT), "symbol") == [("AAA",)]
+    assert rows(spark.table(f"{store.database}.quote_export"), "symbol") == [("AAA",)]
