@@ -6,6 +6,8 @@ broadcast, and a vector is compared with a bounded number of centres per level.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,27 +31,29 @@ def vectors_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def overlapping_shards(vectors: DataFrame, shard_rows: int, overlap: int, min_cosine: float) -> DataFrame:
-    """Each `vec_id` with its `shard`s, one per row.
+    """Each `vec_id` with its `shard`s, one per row. Vectors of different lengths never share one.
 
-    When a shard is divided, each member joins its `overlap` nearest centres, and then keeps only twice
+    When a shard is divided, each member joins up to `overlap` nearest centres, and then keeps only twice
     that many shards in all, so the copies do not multiply from level to level.
 
-    Vectors of different lengths never share a shard. No two centres are within `min_cosine`, so a group
-    of near copies stays together; its shard is then left as large as it is. `is_core` marks the members
-    so near to the centre that, by the triangle inequality, any two of them are within `min_cosine`.
+    `is_core` marks the members so near to the centre that, by the triangle inequality, any two of them
+    are within `min_cosine`. A group of near copies stays together as a core, and does not count towards
+    the size of its shard.
     """
+    is_core = f"closeness > {math.sqrt((1 + min_cosine) / 2) + 1e-9}D AS is_core"
     members = vectors.selectExpr(
         "vec_id", "CAST(size(embedding) AS BIGINT) AS shard", "-1D AS closeness", "CAST(NULL AS BIGINT) AS parent"
     )
     while True:
-        sizes = members.groupBy("shard").agg(*exprs("count(*) AS rows", "max(parent) AS parent"))
+        marked = members.selectExpr("vec_id", "shard", is_core, "parent")
+        sizes = marked.groupBy("shard").agg(
+            *exprs("count_if(NOT is_core) AS rows", "count_if(is_core) AS core_rows", "max(parent) AS parent")
+        )
         divisible = sizes.where(f"rows > {3 * shard_rows} AND coalesce(rows < 0.5 * parent, true)")
-        large = staged(divisible.select("shard", "rows"), "large-shards")
+        large = staged(divisible.drop("parent"), "large-shards")
         if large.isEmpty():
-            half_the_angle = np.sqrt((1 + min_cosine) / 2) + 1e-9
-            return members.select("vec_id", "shard", (F.col("closeness") > float(half_the_angle)).alias("is_core"))
-        crowded = members.select("vec_id", "shard").join(large, "shard").join(vectors, "vec_id")
-        divided = _divided(crowded, shard_rows, overlap, min_cosine)
+            return marked.drop("parent")
+        divided = _divided(marked.join(large, "shard").join(vectors, "vec_id"), shard_rows, overlap, min_cosine)
         offered = members.join(large, "shard", "left_anti").unionByName(divided)
         ranked = offered.selectExpr("*", f"row_number() {over(['vec_id'], 'closeness DESC, shard')} AS rank")
         members = staged(ranked.where(f"rank <= {2 * overlap}").drop("rank"), "vector-shards")
@@ -57,28 +61,27 @@ def overlapping_shards(vectors: DataFrame, shard_rows: int, overlap: int, min_co
 
 def _divided(members: DataFrame, shard_rows: int, overlap: int, min_cosine: float) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
-        points = vectors_of(sample.sort_by("draw")["embedding"]).astype(np.float32)
-        centres = _centres(points, sample["wanted"][0].as_py(), min_cosine)
+        points = vectors_of(sample.sort_by([("is_core", "ascending"), ("draw", "ascending")])["embedding"])
+        # The first points are the first centres: one from the core, if there is one, and the others from outside it.
+        centres = _centres(np.roll(points.astype(np.float32), 1, axis=0), sample["wanted"][0].as_py(), min_cosine)
         return sample.select(["shard", "chunks"])[:1].append_column("centres", pa.array([centres.tobytes()]))
 
     def assign(chunk: pa.Table, fitted: pa.Table) -> pa.Table:
-        nearest, closeness = np.empty((0, 1), np.int64), np.empty((0, 1))
+        rows, centre, closeness = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         if chunk.num_rows:
             points = vectors_of(chunk["embedding"])
             centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32).reshape(-1, points.shape[1])
-            closeness = points @ centres.T / np.linalg.norm(centres.astype(np.float64), axis=1)
-            nearest = np.argsort(-closeness, axis=1)[:, :overlap]
-        closeness = np.take_along_axis(closeness, nearest, axis=1)
-        rows = chunk.select(["vec_id", "shard", "rows"]).take(np.arange(len(nearest)).repeat(nearest.shape[1]))
-        return rows.append_column("centre", [nearest.ravel()]).append_column("closeness", [closeness.ravel()])
+            rows, centre, closeness = _nearest_centres(points, centres.astype(np.float64), overlap, min_cosine)
+        assigned = chunk.select(["vec_id", "shard", "rows"]).take(rows)
+        return assigned.append_column("centre", [centre]).append_column("closeness", [closeness])
 
     sized = members.selectExpr(
         "*",
         "shiftrightunsigned(xxhash64(shard, vec_id), 1) AS draw",
-        f"least(ceil({1.5 * overlap} * rows / {shard_rows}), {MAX_CENTRES}) AS wanted",
-        f"ceil(rows / {_ROWS_AT_ONCE}) AS chunks",
-    ).withColumn("wanted", F.col("wanted").cast("int"))
-    sample = sized.where(f"draw % rows < {SAMPLE_PER_CENTRE} * wanted")
+        f"CAST(least(ceil({1.5 * overlap} * rows / {shard_rows}), {MAX_CENTRES}) AS INT) AS wanted",
+        f"ceil((rows + core_rows) / {_ROWS_AT_ONCE}) AS chunks",
+    )
+    sample = sized.where(f"draw % IF(is_core, core_rows, rows) < {SAMPLE_PER_CENTRE} * wanted")
     fitted = sample.groupBy("shard").applyInArrow(fit, "shard BIGINT, chunks BIGINT, centres BINARY")
     copies = staged(fitted, "centres").selectExpr("shard", "centres", "explode(sequence(0L, chunks - 1)) AS chunk")
     keys = ["shard", "chunk"]
@@ -88,6 +91,19 @@ def _divided(members: DataFrame, shard_rows: int, overlap: int, min_cosine: floa
     return assigned.selectExpr("vec_id", "xxhash64(shard, centre) AS shard", "closeness", "rows AS parent")
 
 
+def _nearest_centres(points: np.ndarray, centres: np.ndarray, count: int, min_cosine: float) -> tuple[np.ndarray, ...]:
+    """Pairs of a point's row and a centre, with their cosine.
+
+    A centre that is two links' length further away than the nearest cannot be the nearest of any
+    vector that the point is linked with, and is left out.
+    """
+    cosines = (points @ centres.T / np.linalg.norm(centres, axis=1)).clip(-1, 1)
+    nearest = np.argsort(-cosines, axis=1)[:, :count]
+    angles = np.arccos(np.take_along_axis(cosines, nearest, axis=1))
+    rows, ranks = np.nonzero(angles <= angles[:, :1] + 2 * np.arccos(min_cosine))
+    return rows, nearest[rows, ranks], cosines[rows, nearest[rows, ranks]]
+
+
 def _centres(points: np.ndarray, wanted: int, min_cosine: float, passes: int = 6) -> np.ndarray:
     """Spherical k-means, in which a centre gives way to an earlier one that is too near."""
     centres = points[:wanted]

@@ -1,9 +1,11 @@
 """Links between vectors against the full matrix of cosines."""
 
 import numpy as np
+import pyarrow as pa
 
 from candlemill.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from candlemill.llm.proximity_graph import NONE, robust_prune
+from candlemill.llm.vector_shards import overlapping_shards
 from tests.llm.corpus import by_id, least_reachable
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, node INT"
@@ -49,6 +51,15 @@ def test_the_audit_widens_a_search_that_misses_links(spark):
     assert 0.95 <= rows[0].recall <= sum(row.n_links for row in rows) / true_links(points).sum() + 1e-6
 
 
+def test_a_third_of_the_vectors_in_one_group_leaves_no_shard_large_outside_its_core(spark):
+    draw = np.random.default_rng(2)
+    points = np.concatenate([draw.normal(size=(6000, 48)), 1 + 0.05 * draw.normal(size=(3000, 48))])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+    sizes = overlapping_shards(table, 16, 3, 0.95).groupBy("is_core", "shard").count()
+    largest = by_id(sizes.groupBy("is_core").max("count"), "max(count)")
+    assert largest[True] == 3000 and largest[False] <= 100
+
+
 def test_pruning_keeps_one_neighbour_per_direction():
     angles = np.array([0, 0.1, 0.2, -0.3])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
