@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate
@@ -54,7 +54,7 @@ class MinHash:
     coordinates: int = 128
     miss_rate: float = 1e-6
     seed: int = 0
-    tile_shingles: int = 250_000
+    tile_shingles: int = 60_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.min_collisions < 1:
@@ -107,9 +107,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     candidates = staged(only(texts, followers), "minhash-candidates")
 
     around_leaders = followers.selectExpr("*", "doc_id AS component", "doc_id = leader AS probes")
-    # Only the leader is copied from tile to tile here, so smaller tiles cost nothing and balance better.
-    finely = replace(minhash, tile_shingles=-(-minhash.tile_shingles // 8))
-    roots = connected_components(_links(around_leaders, candidates, finely), "node", "root")
+    roots = connected_components(_links(around_leaders, candidates, minhash), "node", "root")
     remaining = _links(_unsettled(followers, roots), candidates, minhash)
     if not remaining.isEmpty():
         roots = connected_components(roots.unionByName(remaining), "node", "root")
