@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
@@ -20,14 +21,17 @@ from candlemill.session import run_together
 from candlemill.sources.database import Database, read_database_table
 from candlemill.sources.store import DEFAULT_SHARDS, Store
 
-# With a month of history, this makes partitions of about twenty million bars.
-BARS_PER_SHARD = 500_000_000
+_BARS_PER_SQUARED_SHARD = 40_000
 
 
-def size_for(store: Store, bars: DataFrame) -> None:
-    """Give a new store more than the default number of shards if it is about to take in that many `bars`."""
+def size_for(store: Store, bars: DataFrame, at_least: int = DEFAULT_SHARDS) -> None:
+    """Give a new store the shards that suit the `bars` it is about to take in.
+
+    More shards mean less to rewrite for a late bar, but more files. With the square root, both grow
+    slowly: four million bars get 10 shards, and four trillion get 10,000.
+    """
     if store.shards() == DEFAULT_SHARDS and not store.tables():
-        store.set_shards(max(DEFAULT_SHARDS, bars.count() // BARS_PER_SHARD))
+        store.set_shards(max(at_least, math.isqrt(bars.count() // _BARS_PER_SQUARED_SHARD)))
 
 
 def import_tables(store: Store, sources: Mapping[TableSpec, DataFrame]) -> None:

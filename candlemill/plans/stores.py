@@ -19,6 +19,7 @@ def new_store(spark: SparkSession) -> Store:
 def store_with_copies(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
     """A new store that holds copies of the data folder's tables, with shards to suit the first."""
     store, sources = new_store(spark), {spec: read_table(spark, data_dir, spec) for spec in specs}
-    size_for(store, sources[specs[0]])
+    # A working store will not grow, so it needs no shards in reserve.
+    size_for(store, sources[specs[0]], at_least=2)
     import_tables(store, sources)
     return store

@@ -68,9 +68,8 @@ def test_a_late_bar_rewrites_a_small_part_of_its_day(spark, store):
         assert symbol in column(own_shard, "symbol")
 
 
-def test_a_large_import_gets_more_shards(spark, store, monkeypatch):
-    monkeypatch.setattr(setup, "BARS_PER_SHARD", 10)
-    setup.size_for(store, prices(spark, series([1] * 200)))
+def test_a_large_import_gets_more_shards(spark, store):
+    setup.size_for(store, spark.range(16_000_000))
     assert store.shards() == 20
 
 
