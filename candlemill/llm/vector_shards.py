@@ -11,7 +11,6 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs, over
 from candlemill.session import spread, staged
