@@ -68,13 +68,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     texts = texts_of(docs)
     probes = _block_keys(_document_fingerprints(texts, sizes or WINDOW_SIZES[:1]), search)
-    entries = _block_keys(index, search).selectExpr("key", "item", "position AS offset", "fingerprint AS indexed")
+    entries = _block_keys(index, search).selectExpr("key", "item", "offset", "slack", "fingerprint AS indexed")
     near = reduce(
         DataFrame.union,
         (probes.join(F.broadcast(entries.where(f"pmod(indexed, {parts}) = {part}")), "key") for part in range(parts)),
     ).where(f"bit_count(fingerprint ^ indexed) <= {search.radius}")
-    candidates = near.groupBy("doc_id", "item", F.expr("position - offset AS start")).agg(F.expr("count(*) AS votes"))
-    return staged(_verified(staged(candidates, "leak-candidates"), texts, items, search), "leaks")
+    starts = near.groupBy("doc_id", "item", F.expr("position - offset AS start"))
+    candidates = staged(starts.agg(*exprs("count(*) AS votes", "max(slack) AS slack")), "leak-candidates")
+    return staged(_verified(_places(candidates, items), texts, items, search), "leaks")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -103,7 +104,7 @@ def _shingles(words: str, width: int) -> str:
 
 
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each distinct `item` with its `item_id`, its `words` and its `shingles` (`shingle`, `weight`)."""
+    """Each distinct `item` with its `item_id`, its `words` and its `tiers`: the `shingles` of each `weight`."""
     items = (
         benchmark.selectExpr("item_id", f"{once(_WORDS)} AS words")
         .where(f"size(words) >= {MIN_ITEM_WORDS}")
@@ -112,8 +113,14 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     )
     shingles = items.selectExpr("item", f"explode({_shingles('words', search.shingle_words)}) AS shingle")
     weights = shingles.groupBy("shingle").agg(F.expr(f"ln(1 + {items.count()} / count(*)) AS weight"))
-    weighted = join_totals(shingles, weights, ["shingle"]).groupBy("item")
-    return items.join(weighted.agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS shingles")), "item")
+    tiers = (
+        join_totals(shingles, weights, ["shingle"])
+        .groupBy("item", "weight")
+        .agg(F.expr("collect_list(shingle) AS shingles"))
+        .groupBy("item")
+        .agg(F.expr("sort_array(collect_list(struct(weight, shingles))) AS tiers"))
+    )
+    return items.join(tiers, "item")
 
 
 def _simhash(features: str, size: int) -> str:
@@ -153,7 +160,10 @@ def _document_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 
 def _item_fingerprints(items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each item in two sizes: its own, and that of the stretch that an edited or cut copy must leave intact."""
+    """Each item in two sizes: its own, and that of the stretch that an edited or cut copy must leave intact.
+
+    A fingerprint that recurs in an item has one row: it first stands at `offset`, and last `slack` words later.
+    """
     width = search.shingle_words
     shingles = f"greatest(size(words) - {width - 1}, 1)"
     edits = f"floor({1 - search.threshold:.9f} * {shingles} / {width})"
@@ -165,7 +175,8 @@ def _item_fingerprints(items: DataFrame, search: LeakSearch) -> DataFrame:
 
     sized = items.selectExpr("item", "words", f"{size_for('size(words)')} AS whole", f"{size_for(intact)} AS part")
     every_size = _fingerprints(sized, ["item", "whole", "part"], WINDOW_SIZES, 1)
-    return every_size.where("size IN (whole, part)").drop("whole", "part")
+    recurring = every_size.where("size IN (whole, part)").groupBy("item", "size", "fingerprint")
+    return recurring.agg(*exprs("min(position) AS offset", "max(position) - min(position) AS slack"))
 
 
 def _block_keys(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
@@ -174,14 +185,29 @@ def _block_keys(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
     return masked.selectExpr("*", "xxhash64(mask ^ size, fingerprint & mask) AS key")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Compare each item with the document's words where it would stand, and a quarter more on either side."""
-    margins = "greatest(start - length div 4, 0) AS low, start + length + length div 4 AS high"
-    places = (
-        candidates.join(items.selectExpr("item", "size(words) AS length"), "item")
+def _places(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Each `doc_id` with the `places` where an item would stand, and a quarter more on either side.
+
+    Starts that lie within such a margin share one place, which covers them all. However repetitive a
+    document is, each of its words is thus compared with an item only a few times.
+    """
+    merged = exprs(
+        "max_by(start, struct(votes, -start)) AS start",
+        "max(votes) AS votes",
+        "greatest(min(start - slack - margin), 0) AS low",
+        "max(start + length + margin) AS high",
+    )
+    return (
+        candidates.join(items.selectExpr("item", "size(words) AS length", "size(words) div 4 AS margin"), "item")
+        .groupBy("doc_id", "item", F.expr("floor(start / margin)"))
+        .agg(*merged)
         .groupBy("doc_id")
-        .agg(F.expr(f"collect_list(struct(item, start, votes, {margins})) AS places"))
+        .agg(F.expr("collect_list(struct(item, start, votes, low, high)) AS places"))
     )
+
+
+def _verified(places: DataFrame, texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Compare each item with the document's words in its places, and keep the best if it reaches the threshold."""
     stretches = (
         join_by_id(texts, places)
         .selectExpr("doc_id", "places", f"{once(_WORDS)} AS words")
@@ -191,10 +217,10 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, search:
     held = _shingles("stretch", search.shingle_words)
     compared = stretches.join(items, "item").selectExpr("*", f"{once(held)} AS held")
 
-    def weight(condition: str) -> str:
-        return f"aggregate(shingles, 0D, (total, entry) -> total + IF({condition}, entry.weight, 0))"
+    def weight(shingles: str) -> str:
+        return f"aggregate(tiers, 0D, (total, tier) -> total + tier.weight * size({shingles}))"
 
-    similarity = f"round({weight('array_contains(held, entry.shingle)')} / {weight('true')}, 9)"
+    similarity = f"round({weight('array_intersect(tier.shingles, held)')} / {weight('tier.shingles')}, 9)"
     best = compared.groupBy("doc_id", "item", "item_id").agg(
         F.expr(f"max(struct({similarity} AS similarity, votes, -greatest(start, 0) AS earliness)) AS best")
     )

@@ -37,6 +37,24 @@ def test_edited_copies_count_and_fragments_do_not(spark):
     assert found == {0: (1, 0.9), 1: (1, 0.84), 2: (2, 1), **dict.fromkeys(range(3, len(texts)), (0, 0))}
 
 
+def test_very_long_and_repetitive_items_are_found(spark):
+    essay, refrain = words("essay", 20_000), prose("refrain", 40)
+    song = " ".join(f"{refrain} {prose(('verse', n), 9)}" for n in range(4))
+    texts = [
+        f"{prose(0, 5)} {' '.join(essay[:18_000])}",
+        "very long " * 30_000,
+        f"{prose(1, 301)} {song} {prose(2, 300)}",
+        " ".join(essay[:15_000]),
+        f"{refrain} " * 50,
+    ]
+    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, [" ".join(essay), "very long " * 20_000, song]))
+    assert by_id(leaks, "item_id", "first_word", "similarity") == {
+        0: (0, 5, pytest.approx(17_996 / 19_996)),
+        1: (1, 0, 1),
+        2: (2, 301, 1),
+    }
+
+
 @pytest.mark.parametrize("radius", [0, 4, 6])
 def test_fingerprints_within_the_radius_share_a_key(radius):
     masks, draw = LeakSearch(radius=radius).masks, random.Random(0)
