@@ -78,8 +78,10 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         "CAST(coalesce(array_size(starts), 0) AS BIGINT) AS n_spans",
         f"{gaps('coalesce(starts, array())', 'coalesce(stops, array())', 'length(content)')} AS gaps",
     )
-    parts = "transform(gaps, gap -> CAST(substring(content, gap.start + 1, gap.length) AS STRING))"
-    return cut.selectExpr("*", f"CAST(array_join({parts}, '') AS BINARY) AS kept").selectExpr(
+    parts = "transform(gaps, gap -> CAST(substring(whole, gap.start + 1, gap.length) AS STRING))"
+    # Spark copies a binary column each time it is read, but not a lambda's variable.
+    kept = f"transform(array(content), whole -> array_join({parts}, ''))[0]"
+    return cut.selectExpr("*", f"CAST({kept} AS BINARY) AS kept").selectExpr(
         "doc_id",
         "CAST(length(content) AS BIGINT) AS n_bytes",
         "CAST(length(content) - length(kept) AS BIGINT) AS n_removed",

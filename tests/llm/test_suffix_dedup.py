@@ -53,3 +53,10 @@ def test_removed_bytes_are_those_of_a_scan_of_all_windows(spark, monkeypatch, wi
     docs = with_strays(documents(spark, texts))
     cleaned = remove_spans(docs, repeated_spans(docs, window, **layout))
     assert by_id(cleaned, "n_bytes", "n_removed", "n_spans", "kept") == brute_force(texts, window)
+
+
+def test_a_very_long_text_is_cut_at_many_spans(spark):
+    docs = documents(spark, ["keptLOST" * 200_000])
+    ends = "sequence(4, 1600000, 8) AS starts", "sequence(8, 1600000, 8) AS stops"
+    cleaned = remove_spans(docs, spark.range(1).selectExpr("id AS doc_id", *ends))
+    assert by_id(cleaned, "n_removed", "n_spans", "kept") == {0: (800_000, 200_000, b"kept" * 200_000)}
