@@ -38,14 +38,16 @@ def url_site(url: Column) -> tuple[Column, Column]:
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Classifier:
     """Learn from at most `max_examples` of the documents that have `labels` (`doc_id`, `quality`, `toxic`; 0 or 1).
 
-    They are chosen by a hash of their id. A null label is unknown. A fault that has no examples of
-    both kinds, as with empty tables, is found in no document.
+    They are chosen by a hash of their id, and each is one example, however often its row or its labels
+    repeat. A null label is unknown, and where labels disagree the fault counts. A fault that has no
+    examples of both kinds, as with empty tables, is found in no document.
     """
     texts = texts_of(docs)
-    known = labels.selectExpr("doc_id", "quality = 0 AS is_junk", "toxic != 0 AS is_toxic")
+    known = labels.groupBy("doc_id").agg(*exprs("bool_or(quality = 0) AS is_junk", "bool_or(toxic != 0) AS is_toxic"))
     present = known.where("coalesce(is_junk, is_toxic) IS NOT NULL").join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), *present.columns).limit(max_examples)
-    return fit_classifier(staged(texts.join(F.broadcast(chosen), "doc_id"), "quality-examples"), FAULTS)
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns).agg(F.min("text").alias("text"))
+    return fit_classifier(staged(examples, "quality-examples"), FAULTS)
 
 
 def judge_quality(docs: DataFrame, model: Classifier, host: Column, path: Column) -> DataFrame:

@@ -41,6 +41,15 @@ def test_a_doubtful_text_follows_its_site(spark):
     assert [found[n] for n in range(100, 104)] == [(0, 0, False)] * 4
 
 
+def test_repeated_rows_and_labels_are_one_example(spark):
+    docs = documents(spark, [prose(n, 30) for n in range(8)])
+    rows = [(n, int(n > 1), 0) for n in range(8)]
+    copies = docs.where("doc_id = 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
+    labels = spark.createDataFrame([*rows, *[(0, 1, None)] * 20], LABELS)
+    model = train_quality_model(docs.union(copies), labels, max_examples=8)
+    assert model.prior_odds[0] == pytest.approx(np.log(2 / 6))
+
+
 def test_sparse_sites_shrink_to_the_global_mean_and_paths_to_their_host(spark):
     sites = [(1, 0, 0.9, 200), (2, 0, 0.3, 200), (2, 1, 0.6, 200), (2, 2, 0.9, 1), (3, 0, 0.1, 1)]
     rows = [(host, path, mean + 0.1 * (-1) ** n) for host, path, mean, count in sites for n in range(count)]
