@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import round_indicator
-from candlemill.functions.sql import exprs, over
+from candlemill.functions.sql import SO_FAR, exprs, over
 from candlemill.functions.times import MINUTE, bucket_number, bucket_start, micros_between, shift, utc_date
 from candlemill.operators.history import points_in_force, with_date, with_neighbours
 from candlemill.operators.indicators import STANDARD, IndicatorSet, close_steps, newest_of_each_series, with_indicators
 from candlemill.operators.joins import for_busy_keys
 from candlemill.operators.runs import with_run
 from candlemill.schemas import BAR_KEY, BAR_VALUES, SESSION_KEY
-from candlemill.session import shuffle_partitions
+from candlemill.session import shuffle_partitions, staged
 
 OUTAGE_SECONDS = 600
 
+_BAR_SLICE = (*BAR_KEY, "slice")
+
 # What the stored types allow but a real bar cannot be.
 FLAWS = {
     "bad_range": "least(o, c) < l OR greatest(o, c) > h",
@@ -89,34 +91,47 @@ def open_outages(bars: DataFrame, seconds: int = OUTAGE_SECONDS) -> DataFrame:
     return _silences(last.withColumn("market_ts", last.selectExpr("max(last_bar_ts)").scalar()), "market_ts", seconds)
 
 
-def _merge_repeats(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    runs = with_run(pieces, keys, "row_id", BAR_VALUES).groupBy(*keys, "run", *BAR_VALUES)
-    return runs.agg(
-        *exprs("min(row_id) AS row_id", "min_by(valid_from, row_id) AS valid_from", "sum(deliveries) AS deliveries")
+def _with_own_version(runs: DataFrame) -> DataFrame:
+    """Number the runs of each slice through the whole bar. One that continues the slice before shares its number."""
+    values = f"struct({', '.join(BAR_VALUES)})"
+    slices = runs.groupBy(*_BAR_SLICE).agg(
+        *exprs("count(*) AS runs", f"min_by({values}, run) AS opening", f"max_by({values}, run) AS closing")
     )
+    linked = slices.selectExpr("*", f"opening <=> lag(closing) {over(BAR_KEY, 'slice')} AS continues")
+    so_far = f"sum(runs - CAST(continues AS INT)) {over(BAR_KEY, 'slice', SO_FAR)}"
+    earlier = linked.selectExpr(*_BAR_SLICE, f"{so_far} - runs AS earlier")
+    return runs.join(earlier.hint("merge"), list(_BAR_SLICE)).selectExpr("*", "earlier + run AS own_version")
 
 
 def revision_history(deliveries: DataFrame, row_ids: DataFrame | None = None) -> DataFrame:
     """Every version of every bar, from normalised rows with `row_id` and `fetched_at`.
 
     A version is a run of deliveries with equal values, so values that change and come back make a
-    new one. Repeats are merged within slices of the id range first, which spreads a bar that is
-    sent without end. `row_ids` is a cheaper place to find that range, such as the unparsed rows.
+    new one. Runs are found within slices of the id range and linked through one row per slice, which
+    spreads a bar that is sent or revised without end. `row_ids` is a cheaper place to find that range,
+    such as the unparsed rows.
     """
     ids = deliveries if row_ids is None else row_ids
     bounds = (ids.selectExpr(f"{end}(row_id)").scalar() for end in ("min", "max"))
-    pieces = deliveries.selectExpr("*", "fetched_at AS valid_from", "1L AS deliveries").withColumn(
-        "slice", F.width_bucket("row_id", *bounds, shuffle_partitions(deliveries))
+    sliced = deliveries.withColumn("slice", F.width_bucket("row_id", *bounds, shuffle_partitions(deliveries)))
+    runs = (
+        with_run(sliced.fillna({"slice": 0}), _BAR_SLICE, "row_id", BAR_VALUES)
+        .groupBy(*_BAR_SLICE, "run", *BAR_VALUES)
+        .agg(*exprs("min(row_id) AS row_id", "min_by(fetched_at, row_id) AS since", "count(*) AS deliveries"))
     )
-    versions = _merge_repeats(_merge_repeats(pieces, [*BAR_KEY, "slice"]).drop("run"), BAR_KEY)
-    return versions.selectExpr(
-        *BAR_KEY,
-        "CAST(run AS INT) AS version",
-        *BAR_VALUES,
-        "deliveries",
-        "valid_from",
-        f"lead(valid_from) {over(BAR_KEY, 'run')} AS valid_to",
+    # A run is also handed to the version before its own, which it ends.
+    handed = _with_own_version(staged(runs, "bar-runs")).selectExpr(
+        "*", "explode(sequence(greatest(own_version - 1, 1), own_version)) AS version"
+    )
+    versions = handed.groupBy(*BAR_KEY, "version").agg(
+        *exprs(
+            *(f"min_by({name}, row_id) AS {name}" for name in BAR_VALUES),
+            "sum(deliveries) FILTER (WHERE own_version = version) AS deliveries",
+            "min_by(since, row_id) AS valid_from",
+            "min_by(since, row_id) FILTER (WHERE own_version > version) AS valid_to",
+        )
     )
+    return versions.withColumn("version", F.col("version").cast("int"))
 
 
 def trades_with_prior_bar(ticks: DataFrame, bars: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The skew-proof joins, windows and graph steps give what their plain versions give."""
 
 import random
+from itertools import groupby, zip_longest
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.components import connected_components
 from candlemill.operators.history import asof_join, with_date, with_neighbours, with_running
 from candlemill.operators.joins import range_join, salted_join
+from candlemill.operators.quality import revision_history
 from candlemill.operators.returns import top_movers
 from tests.comparison import assert_same_rows
 from tests.frames import at, frame, prices, rows, series
@@ -75,3 +77,14 @@ def test_movers_are_ranked_by_ratios_too_close_for_a_double(spark):
     closes = {"A": [99_999_999.98, 0.01], "B": [99_999_999.99, 0.01], "C": [2, 1], "D": [4, 2]}
     bars = prices(spark, [item for symbol, pair in closes.items() for item in series(pair, symbol, step_s=86_400)])
     assert rows(top_movers(bars, 3).orderBy("position"), "symbol") == [("B",), ("A",), ("C",)]
+
+
+@pytest.mark.parametrize("closes", [[7], [*random.Random(2).choices([1, 2], k=300), *[3] * 400, 1, 2, 1]], ids=len)
+def test_versions_are_numbered_across_the_slices_of_a_bar_that_keeps_changing(spark, closes):
+    schema = "row_id BIGINT, fetched_at TIMESTAMP, symbol STRING, ts TIMESTAMP, c INT, o INT, h INT, l INT, v INT"
+    sent = frame(spark, schema, [(n, at(n), "AAA", at(), close, 1, 1, 1, 1) for n, close in enumerate(closes)])
+    runs = [list(run) for _, run in groupby(range(len(closes)), closes.__getitem__)]
+    assert sorted(rows(revision_history(sent), "version", "c", "deliveries", "valid_from", "valid_to")) == [
+        (version, closes[run[0]], len(run), at(run[0]), following and at(following[0]))
+        for version, (run, following) in enumerate(zip_longest(runs, runs[1:]), 1)
+    ]
