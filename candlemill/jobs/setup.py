@@ -24,14 +24,19 @@ from candlemill.sources.store import DEFAULT_SHARDS, Store
 _BARS_PER_SQUARED_SHARD = 40_000
 
 
-def size_for(store: Store, bars: DataFrame, at_least: int = DEFAULT_SHARDS) -> None:
-    """Give a new store the shards that suit the `bars` it is about to take in.
+def shards_for(bars: DataFrame, at_least: int = DEFAULT_SHARDS) -> int:
+    """The number of shards that suits a store of these `bars`.
 
     More shards mean less to rewrite for a late bar, but more files. With the square root, both grow
     slowly: four million bars get 10 shards, and four trillion get 10,000.
     """
+    return max(at_least, math.isqrt(bars.count() // _BARS_PER_SQUARED_SHARD))
+
+
+def size_for(store: Store, bars: DataFrame) -> None:
+    """Give a new store the shards that suit the `bars` it is about to take in."""
     if store.shards() == DEFAULT_SHARDS and not store.tables():
-        store.set_shards(max(at_least, math.isqrt(bars.count() // _BARS_PER_SQUARED_SHARD)))
+        store.set_shards(shards_for(bars))
 
 
 def import_tables(store: Store, sources: Mapping[TableSpec, DataFrame]) -> None:

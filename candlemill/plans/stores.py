@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from candlemill.jobs.setup import import_tables, size_for
+from candlemill.jobs.setup import import_tables, shards_for
 from candlemill.schemas import TableSpec
-from candlemill.session import scratch_folder
 from candlemill.sources.dataset import read_table
 from candlemill.sources.store import Store
 
 
 def new_store(spark: SparkSession) -> Store:
     """An empty store in the session's shared folder."""
-    return Store(spark, scratch_folder(spark, "store"))
+    return Store.scratch(spark)
 
 
 def store_with_copies(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
     """A new store that holds copies of the data folder's tables, with shards to suit the first."""
-    store, sources = new_store(spark), {spec: read_table(spark, data_dir, spec) for spec in specs}
+    sources = {spec: read_table(spark, data_dir, spec) for spec in specs}
     # A working store will not grow, so it needs no shards in reserve.
-    size_for(store, sources[specs[0]], at_least=2)
+    store = Store.scratch(spark, shards_for(sources[specs[0]], at_least=2))
     import_tables(store, sources)
     return store

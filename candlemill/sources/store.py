@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.sql import literal, over
 from candlemill.schemas import PARTITION_LOG, STORED_TABLES, TableSpec
-from candlemill.session import tune
+from candlemill.session import scratch_folder, tune
 from candlemill.sources.partitions import Partition
 from candlemill.sources.table import Table
 
@@ -37,6 +37,15 @@ class Store:
         self._shards: int | None = None
         self._opening = threading.RLock()
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, shards: int = DEFAULT_SHARDS) -> Store:
+        """An empty store at an unused path in the session's shared folder, where there is no log to look for."""
+        store = cls(spark, scratch_folder(spark, "store"))
+        tune(spark)
+        store._create_database()
+        store._publish_shards(shards)
+        return store
+
     @property
     def database(self) -> str:
         """The catalog's database with the store's tables."""
@@ -122,7 +131,7 @@ class Store:
             if self.spark.catalog.tableExists(f"{self._database}.settings"):
                 self._shards = self.spark.table(f"{self._database}.settings").first().shards
                 return
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {literal(self.location)}")
+            self._create_database()
             is_new = self._logged() is None
             current = [] if is_new else self.folders().where("replaced_at IS NULL").orderBy("moved_at").collect()
             self._shards = current[-1].shards if current else DEFAULT_SHARDS
@@ -136,6 +145,9 @@ class Store:
                 self._shards = None
                 raise
 
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {literal(self.location)}")
+
     def _publish_shards(self, shards: int) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._database}.settings (shards) AS VALUES ({shards})")
         self._shards = shards

@@ -11,8 +11,9 @@ import json
 import time
 import uuid
 import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import TYPE_CHECKING
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.sql import literal
 from candlemill.schemas import PARTITION_LOG, TableSpec
-from candlemill.session import is_local, spread
+from candlemill.session import is_local, run_together, spread
 from candlemill.sources.partitions import (
     Partition,
     Partitions,
@@ -38,6 +39,8 @@ if TYPE_CHECKING:
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 FORMAT_OPTIONS = {"parquet": {}, "json": _ISO_TIMES, "csv": {**_ISO_TIMES, "header": "true"}}
 
+_STATEMENTS_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class Table:
@@ -148,19 +151,33 @@ class Table:
                 + (f"PARTITIONED BY ({', '.join(spec.partition_types)}) " if spec.dated_by else "")
                 + location(spec.name if spec.dated_by else folders[Partition()])
             )
-        added, dropped = [], []
+        moved, added, dropped = [], [], []
         for partition, folder in folders.items():
             clause = partition_clause(spec, partition)
             if partition in stored and folder:
-                self.spark.sql(f"ALTER TABLE {self.name} {clause} SET {location(folder)}")
+                moved.append(f"{clause} SET {location(folder)}")
             elif partition in stored:
                 dropped.append(clause)
             elif folder and clause:
                 added.append(f"{clause} {location(folder)}")
+        self._alter(moved)
         if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+            self._alter([f"ADD {' '.join(added)}"])
         if dropped:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(dropped)}")
+            self._alter([f"DROP {', '.join(dropped)}"])
+
+    def _alter(self, changes: Sequence[str]) -> None:
+        """A statement moves only one partition and waits for the metastore, so many of them run side by side."""
+
+        def in_turn(some: Sequence[str]) -> None:
+            for change in some:
+                self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+        if len(changes) <= _STATEMENTS_AT_ONCE:
+            in_turn(changes)
+        else:
+            lanes = (changes[lane::_STATEMENTS_AT_ONCE] for lane in range(_STATEMENTS_AT_ONCE))
+            run_together(self.spark, *(partial(in_turn, lane) for lane in lanes))
 
     def _move(self, folders: Mapping[Partition, str | None]) -> None:
         if folders:

@@ -73,6 +73,16 @@ def test_a_large_import_gets_more_shards(spark, store):
     assert store.shards() == 20
 
 
+def test_many_partitions_move_at_once_and_a_scratch_store_records_its_shards(spark, tmp_path):
+    store = Store.scratch(spark, shards=3)
+    for close in (1, 2):
+        store.table(PRICES).replace(prices(spark, series([close] * 12, step_s=86_400)))
+        assert column(store.read(PRICES), "c") == [close] * 12
+    (tmp_path / "link").symlink_to(store.location)
+    found = Store(spark, str(tmp_path / "link"))
+    assert (found.shards(), column(found.read(PRICES), "c")) == (3, [2] * 12)
+
+
 def test_shards_are_fixed_once_the_store_has_a_table(store, table):
     store.set_shards(DEFAULT_SHARDS)
     with pytest.raises(ValueError, match=f"has {DEFAULT_SHARDS} shards"):
