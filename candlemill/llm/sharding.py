@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from candlemill.functions.sql import over
+from candlemill.functions.sql import EARLIER, over
 from candlemill.llm.arrays import starts_of
 from candlemill.llm.documents import quoted
-from candlemill.session import spread
+from candlemill.session import spread, staged
 
 MIN_PARTITIONS = 512
 
+_CHANCE_EXCESS_ROWS = 64
+
 
 def shuffle_into_shards(
     rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] = ("doc_id",), partition_rows: int = 500_000
@@ -30,8 +32,8 @@ def shuffle_into_shards(
     """All `rows`, each with its `shard` and its `slot` there. Shard sizes are at most one apart; slots count from 0.
 
     The result depends on the rows and the arguments alone, not on files, partitions or retries.
-    Rows are dealt to senders by `key`, which should be nearly unique, and never by their content, so
-    copies and big sources do not gather. Null and repeated keys are rows like any other. Columns
+    Rows are dealt to senders by `key`, so copies and big sources do not gather. Null and repeated keys
+    are rows like any other, and a key that many rows share is scattered over all senders. Columns
     named `shard` or `slot` are replaced. With fewer rows than shards, the last shards stay empty.
     """
     if shards < 1:
@@ -40,17 +42,11 @@ def shuffle_into_shards(
     rows = rows.drop("shard", "slot")
     total = rows.count()
     senders = max(MIN_PARTITIONS, -(-total // partition_rows))
-    sender = F.pmod(F.xxhash64(*map(quoted, key)), F.lit(senders)).alias("sender")
-
-    supply = np.zeros(senders, np.int64)
-    for number, count in rows.groupBy(sender).count().collect():
-        supply[number] = count
+    packed, supply = deal_to_senders(rows, key, senders)
     demand = np.stack([_even_split(size, -(-senders // shards)) for size in _even_split(total, shards)])
 
-    packed = rows.select(sender, F.struct("*").alias("row"))
-    comparable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    in_order = ", ".join(f"row.{quoted(name)}" for name in dict.fromkeys([*key, *comparable]))
-    numbered = spread(packed, ["sender"]).selectExpr("*", f"row_number() {over(['sender'], in_order)} AS number")
+    in_order = over(["sender"], _content(rows, key))
+    numbered = spread(packed, ["sender"]).selectExpr("*", f"row_number() {in_order} AS number")
     permuted = numbered.selectExpr("*", f"{_random_rank('sender', seed)} AS rank")
     matrix = spread(_matrix(spark, supply, demand.ravel(), seed), ["sender"])
     dealt = _with_receiver(permuted.join(matrix.hint("merge"), "sender"), demand.size)
@@ -65,6 +61,29 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
 
 
+def deal_to_senders(rows: DataFrame, key: Sequence[str], senders: int) -> tuple[DataFrame, np.ndarray]:
+    """Each `row` as a struct with its `sender`, and how many rows each sender has.
+
+    The key decides, so that counting reads no other column. A sender that would get far more than
+    its share gives up its rows, and only those are read in full to be scattered.
+    """
+
+    def count(dealt: DataFrame) -> np.ndarray:
+        counts = dict(dealt.groupBy("sender").count().collect())
+        return np.array([counts.get(sender, 0) for sender in range(senders)], np.int64)
+
+    by_key = F.pmod(F.xxhash64(*map(quoted, key)), F.lit(senders))
+    packed = rows.select(by_key.alias("sender"), F.struct("*").alias("row"))
+    supply = count(packed)
+    crowded = np.flatnonzero(supply > 2 * supply.mean() + _CHANCE_EXCESS_ROWS)
+    if not len(crowded):
+        return packed, supply
+    is_crowded = F.col("sender").isin(crowded.tolist())
+    scattered = _scattered(packed.where(is_crowded), _content(rows, key), senders)
+    supply[crowded] = 0
+    return packed.where(~is_crowded).unionByName(scattered), supply + count(scattered)
+
+
 def draw_without_replacement(random: np.random.Generator, counts: np.ndarray, wanted: int) -> np.ndarray:
     """How many of each kind a uniform choice of `wanted` items holds. Unlike numpy's own, this takes any population.
 
@@ -102,6 +121,27 @@ def _even_split(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
+def _content(rows: DataFrame, key: Sequence[str]) -> str:
+    """The fields by which a packed `row` is told from others, the key first."""
+    comparable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return ", ".join(f"row.{quoted(name)}" for name in dict.fromkeys([*key, *comparable]))
+
+
+def _scattered(crowd: DataFrame, content: str, senders: int) -> DataFrame:
+    """Deal rows by their content, and the copies of one row to the senders in turn.
+
+    Copies are counted off in lanes. Which copy lies in which lane is arbitrary, so it is written down
+    for retries to agree, but it cannot show in the result.
+    """
+    lane = f"pmod(xxhash64(monotonically_increasing_id()), {senders}) AS lane"
+    laned = staged(crowd.selectExpr("row", f"xxhash64({content}) AS content", lane), "shard-crowd")
+    sizes = laned.groupBy("content", "lane").agg(F.expr("count(*) AS copies"))
+    earlier = f"coalesce(sum(copies) {over(['content'], 'lane', EARLIER)}, 0) AS earlier"
+    placed = laned.join(sizes.selectExpr("content", "lane", earlier).hint("merge"), ["content", "lane"])
+    turn = f"pmod(content, {senders}) + earlier + row_number() {over(['content', 'lane'], 'lane')}"
+    return placed.selectExpr(f"({turn}) % {senders} AS sender", "row")
+
+
 def _random_rank(within: str, seed: int) -> str:
     order = f"xxhash64({seed}L, '{within}', sender, number), sender, number"
     return f"row_number() {over([within], order)} - 1"

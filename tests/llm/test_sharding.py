@@ -5,7 +5,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from candlemill.llm.sharding import draw_without_replacement, matrix_rows, shuffle_into_shards, write_shards
+from candlemill.llm.sharding import (
+    deal_to_senders,
+    draw_without_replacement,
+    matrix_rows,
+    shuffle_into_shards,
+    write_shards,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, with_strays
 
 
@@ -26,6 +32,25 @@ def test_every_row_gets_one_slot_of_shards_of_equal_size(spark, tmp_path):
     assert np.mean([(row.doc_id, row.shard) in reseeded for row in rows]) == pytest.approx(1 / 7, abs=0.04)
 
 
+def test_a_null_key_and_a_repeated_row_that_each_hold_a_third_are_scattered(spark):
+    docs = spark.range(6000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id",
+        "IF(id % 3 = 1, 'copy', string(id)) AS text",
+        "map('made', 'up') AS `odd.``name`",
+    )
+    dealt, supply = deal_to_senders(docs, ["doc_id"], 60)
+    assert Counter(row.sender for row in dealt.collect()) == dict(enumerate(supply))
+    assert supply.max() < 1.5 * supply.mean()
+
+    def places(rows):
+        return {(row.shard, row.slot): (row.doc_id, row.text) for row in shuffle_into_shards(rows, 4).collect()}
+
+    first = places(docs)
+    assert sorted(first) == [(shard, slot) for shard in range(4) for slot in range(1500)]
+    assert Counter(first.values()) == Counter((row.doc_id, row.text) for row in docs.collect())
+    assert places(docs.repartition(5)) == first
+
+
 def test_tasks_draw_rows_of_one_matrix_with_exact_margins():
     supply, demand = np.array([5, 0, 40, 7, 8]), np.array([20, 21, 19, 0])
     matrix = np.stack(list(matrix_rows(supply, demand, 3, range(5))))
