@@ -6,19 +6,23 @@ one of its windows. A fingerprint has `radius + 2` blocks. Two fingerprints with
 in two whole blocks, so one equi-join on all pairs of blocks finds every such pair (Manku, Jain and
 Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). Weighted shingles then verify each
 candidate exactly. Everything runs in Spark SQL.
+
+A wording that many items share would pair all of them with every document that holds it. Such items,
+and those too short to line up, are entered by the fingerprints of their rarest shingles, which are
+looked up at every word. No leak can lack all of those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import exprs, once
+from candlemill.functions.sql import EARLIER, WHOLE, exprs, once, over
 from candlemill.llm.documents import join_by_id, matches, texts_of
 from candlemill.operators.joins import join_totals
 from candlemill.session import staged
@@ -27,10 +31,12 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 STRIDE = 4
 # In pairs of adjacent words, which are the features of a fingerprint. Odd sizes leave no tied bit.
 WINDOW_SIZES = (3, 7, 13, 23, 39, 63)
-MIN_ITEM_WORDS = WINDOW_SIZES[0] + STRIDE
 
 _WORDS = matches("lower(text)", WORD)
 _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
+_WINDOW = ["size", "fingerprint"]
+_WORDS_TO_LINE_UP = WINDOW_SIZES[0] + STRIDE
+_RECURRENCE = ("min(position) AS offset", "max(position) - min(position) AS slack")
 
 
 @dataclass(frozen=True)
@@ -38,13 +44,20 @@ class LeakSearch:
     """A stretch of a document leaks an item if it holds `threshold` of the weight of the item's shingles.
 
     A shingle weighs less the more items have it, so a common wording of questions proves little.
-    At most about `index_rows` rows of the index are broadcast; a larger benchmark is searched in parts.
+
+    About `index_rows` pairs of numbers are broadcast at a time, and a larger benchmark is searched part
+    after part. A window is a common wording if more than `crowd_items` items share it.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     radius: int = 4
     index_rows: int = 4_000_000
+    crowd_items: int = 8
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or not 1 < self.shingle_words <= WINDOW_SIZES[-1]:
+            raise ValueError(f"threshold must lie in (0, 1], and shingle_words in [2, {WINDOW_SIZES[-1]}]: {self}")
 
     @property
     def masks(self) -> list[int]:
@@ -58,21 +71,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """Each `doc_id` and `item_id` where the document holds the item, with their best `similarity` and its `first_word`.
 
     Words are runs of letters and digits, in lower case, so spacing and punctuation do not matter.
-    A verbatim copy is always found. An item that is null or has fewer than `MIN_ITEM_WORDS` words would
-    turn up by chance, and matches nothing. Items with equal words count as the smallest of their ids.
+    A verbatim copy is always found. An item that is null, or shorter than both a shingle and seven words,
+    would turn up by chance and matches nothing. Items with equal words count as the smallest of their ids.
     """
     items = staged(_items(benchmark, search), "benchmark-items")
     index = staged(_item_fingerprints(items, search), "benchmark-index")
-    fingerprints, sizes = index.selectExpr("count(*)", "sort_array(collect_set(size))").first()
-    parts = max(1, -(-fingerprints * len(search.masks) // search.index_rows))
+    rare = staged(_rare_fingerprints(_short_or_formulaic(items, index, search), search), "benchmark-rare")
 
     texts = texts_of(docs)
-    probes = _block_keys(_document_fingerprints(texts, sizes or WINDOW_SIZES[:1]), search)
-    entries = _block_keys(index, search).selectExpr("key", "item", "offset", "slack", "fingerprint AS indexed")
-    near = reduce(
-        DataFrame.union,
-        (probes.join(F.broadcast(entries.where(f"pmod(indexed, {parts}) = {part}")), "key") for part in range(parts)),
-    ).where(f"bit_count(fingerprint ^ indexed) <= {search.radius}")
+    by_windows = _near(texts, index.join(rare, "item", "left_anti"), STRIDE, search)
+    near = by_windows.unionByName(_near(texts, rare, 1, replace(search, radius=0)))
     starts = near.groupBy("doc_id", "item", F.expr("position - offset AS start"))
     candidates = staged(starts.agg(*exprs("count(*) AS votes", "max(slack) AS slack")), "leak-candidates")
     return staged(_verified(_places(candidates, items), texts, items, search), "leaks")
@@ -98,16 +106,20 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     )
 
 
-def _shingles(words: str, width: int) -> str:
+def _rolling(words: str, width: int) -> str:
     starts = f"sequence(1, greatest(size({words}) - {width - 1}, 1))"
-    return f"array_distinct(transform({starts}, start -> array_join(slice({words}, start, {width}), ' ')))"
+    return f"transform({starts}, start -> array_join(slice({words}, start, {width}), ' '))"
+
+
+def _shingles(words: str, width: int) -> str:
+    return f"array_distinct({_rolling(words, width)})"
 
 
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Each distinct `item` with its `item_id`, its `words` and its `tiers`: the `shingles` of each `weight`."""
     items = (
         benchmark.selectExpr("item_id", f"{once(_WORDS)} AS words")
-        .where(f"size(words) >= {MIN_ITEM_WORDS}")
+        .where(f"size(words) >= {min(search.shingle_words, _WORDS_TO_LINE_UP)}")
         .groupBy("words")
         .agg(*exprs("min(item_id) AS item_id", "xxhash64(words) AS item"))
     )
@@ -155,10 +167,6 @@ def _fingerprints(worded: DataFrame, keep: Sequence[str], sizes: Sequence[int],
     return each.selectExpr(*keep, "position", "size", "coalesce(fingerprints[place], 0) AS fingerprint")
 
 
-def _document_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    return _fingerprints(texts.selectExpr("doc_id", f"{once(_WORDS)} AS words"), ["doc_id"], sizes, STRIDE)
-
-
 def _item_fingerprints(items: DataFrame, search: LeakSearch) -> DataFrame:
     """Each item in two sizes: its own, and that of the stretch that an edited or cut copy must leave intact.
 
@@ -175,8 +183,28 @@ def _item_fingerprints(items: DataFrame, search: LeakSearch) -> DataFrame:
 
     sized = items.selectExpr("item", "words", f"{size_for('size(words)')} AS whole", f"{size_for(intact)} AS part")
     every_size = _fingerprints(sized, ["item", "whole", "part"], WINDOW_SIZES, 1)
-    recurring = every_size.where("size IN (whole, part)").groupBy("item", "size", "fingerprint")
-    return recurring.agg(*exprs("min(position) AS offset", "max(position) - min(position) AS slack"))
+    return every_size.where("size IN (whole, part)").groupBy("item", *_WINDOW).agg(*exprs(*_RECURRENCE))
+
+
+def _short_or_formulaic(items: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
+    common = index.groupBy(*_WINDOW).count().where(F.col("count") > search.crowd_items)
+    short = items.where(f"size(words) < {_WORDS_TO_LINE_UP}").select("item")
+    return items.join(join_totals(index, common, _WINDOW).select("item").union(short), "item", "left_semi")
+
+
+def _rare_fingerprints(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Like `_item_fingerprints`, for each item's rarest shingles: so many that the rest stay below the threshold."""
+    earlier, total = (f"sum(weight) {over(['item'], 'weight DESC, shingle', frame)}" for frame in (EARLIER, WHOLE))
+    rarest = (
+        items.selectExpr("item", "inline(tiers)")
+        .selectExpr("item", "weight", "explode(shingles) AS shingle")
+        .selectExpr("item", "shingle", f"round(1 - coalesce({earlier}, 0) / {total}, 9) AS reachable")
+        .where(f"reachable >= {search.threshold}")
+    )
+    places = items.selectExpr("item", f"posexplode({_rolling('words', search.shingle_words)}) AS (position, shingle)")
+    placed = rarest.join(places.groupBy("item", "shingle").agg(*exprs(*_RECURRENCE)), ["item", "shingle"])
+    worded = placed.selectExpr("*", "split(shingle, ' ') AS words")
+    return _fingerprints(worded, ["item", "offset", "slack"], [search.shingle_words - 1], 1).drop("position")
 
 
 def _block_keys(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
@@ -185,6 +213,28 @@ def _block_keys(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
     return masked.selectExpr("*", "xxhash64(mask ^ size, fingerprint & mask) AS key")
 
 
+def _near(texts: DataFrame, index: DataFrame, stride: int, search: LeakSearch) -> DataFrame:
+    """Each `doc_id` and `position` with the rows of `index` whose fingerprints lie within the radius.
+
+    Only distinct fingerprints are broadcast, so their parts are even, and one part is done before the next.
+    """
+    windows = index.select(*_WINDOW).distinct()
+    count, sizes = windows.selectExpr("count(*)", "sort_array(collect_set(size))").first()
+    if not count:
+        return index.limit(0).selectExpr("*", "0L AS doc_id", "0 AS position")
+    parts = -(-count * len(search.masks) // search.index_rows)
+    worded = texts.selectExpr("doc_id", f"{once(_WORDS)} AS words")
+    probes = _block_keys(_fingerprints(worded, ["doc_id"], sizes, stride), search)
+
+    def hits(part: int) -> DataFrame:
+        entries = _block_keys(windows.where(f"pmod(xxhash64(fingerprint), {parts}) = {part}"), search)
+        met = probes.join(F.broadcast(entries.selectExpr("key", "fingerprint AS indexed")), "key")
+        near = met.where(f"bit_count(fingerprint ^ indexed) <= {search.radius}")
+        return staged(near.selectExpr("doc_id", "position", "size", "indexed AS fingerprint").distinct(), "leak-hits")
+
+    return join_totals(reduce(DataFrame.union, map(hits, range(parts))), index, _WINDOW)
+
+
 def _places(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Each `doc_id` with the `places` where an item would stand, and a quarter more on either side.
 

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from candlemill.llm import decontamination
 from candlemill.llm.decontamination import LeakSearch, find_leaks, flag_contaminated
+from candlemill.session import staged
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_strays, words
 
 
@@ -55,6 +57,43 @@ def test_very_long_and_repetitive_items_are_found(spark):
     }
 
 
+def test_items_as_short_as_one_shingle_are_found_at_every_offset(spark):
+    items = [prose(("short", length), length) for length in (5, 6, 30, 4)]
+    plants = [(item, before) for item in range(len(items)) for before in range(5)]
+    texts = [f"{prose(item, before)} {items[item]} {prose(before, before % 2)}" for item, before in plants]
+    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, items))
+    assert by_id(leaks, "item_id", "first_word") == dict(enumerate(plants[:15]))
+    with pytest.raises(ValueError, match="shingle_words"):
+        LeakSearch(shingle_words=1)
+
+
+def test_a_common_wording_does_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    tables = {}
+
+    def remember(rows, purpose):
+        tables[purpose] = staged(rows, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(decontamination, "staged", remember)
+    wording = prose("wording", 40)
+    questions = [f"{wording} {prose(('question', n), 8)}" for n in range(60)]
+    texts = [
+        f"{prose(0, 9)} {questions[7]}",
+        questions[8].rpartition(" ")[0],
+        questions[9].split(" ", 8)[-1],
+        *(f"{wording} {prose(('own', n), 30)}" for n in range(50)),
+    ]
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, questions)
+
+    def leaks_and_pairs(search):
+        leaks = sorted(find_leaks(docs, benchmark, search).collect())
+        return leaks, tables["leak-candidates"].select("doc_id", "item").distinct().count()
+
+    leaks, pairs = leaks_and_pairs(LeakSearch())
+    assert [leak[:2] for leak in leaks] == [(0, 7), (1, 8), (2, 9)] and pairs == 3
+    assert leaks_and_pairs(LeakSearch(crowd_items=60)) == (leaks, len(texts) * len(questions))
+
+
 @pytest.mark.parametrize("radius", [0, 4, 6])
 def test_fingerprints_within_the_radius_share_a_key(radius):
     masks, draw = LeakSearch(radius=radius).masks, random.Random(0)
