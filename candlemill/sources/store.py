@@ -22,7 +22,7 @@ from candlemill.functions.sql import literal, over
 from candlemill.schemas import PARTITION_LOG, STORED_TABLES, TableSpec
 from candlemill.session import scratch_folder, tune
 from candlemill.sources.partitions import Partition
-from candlemill.sources.table import Table
+from candlemill.sources.table import WITHOUT_SIDE_FILES, Table
 
 DEFAULT_SHARDS = 8
 
@@ -103,7 +103,7 @@ class Store:
     def log(self, entries: pa.Table) -> None:
         """Add to `partition_log`. Each addition has a folder of its own, because tables are written side by side."""
         rows = self.spark.createDataFrame(entries, PARTITION_LOG.ddl).coalesce(1)
-        rows.write.parquet(f"{self.location}/{PARTITION_LOG.name}/{uuid.uuid4().hex}")
+        rows.write.options(**WITHOUT_SIDE_FILES).parquet(f"{self.location}/{PARTITION_LOG.name}/{uuid.uuid4().hex}")
 
     def folders(self) -> DataFrame:
         """`partition_log`, with each entry's full `path` and the time `replaced_at`, null while it is current."""

@@ -37,7 +37,18 @@ if TYPE_CHECKING:
 
 # By default, text formats would write local times and lose the microseconds.
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
-FORMAT_OPTIONS = {"parquet": {}, "json": _ISO_TIMES, "csv": {**_ISO_TIMES, "header": "true"}}
+FORMAT_OPTIONS = {
+    "parquet": {"parquet.page.verify-checksum.enabled": "true"},
+    "json": _ISO_TIMES,
+    "csv": {**_ISO_TIMES, "header": "true"},
+}
+# Hadoop may start a process for each local file that it makes, so side files double the cost of a small write.
+# Parquet needs none: its pages carry checksums, and the catalog tells which folders are complete.
+WITHOUT_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _STATEMENTS_AT_ONCE = 4
 
@@ -144,7 +155,7 @@ class Table:
 
         spec, stored = self.spec, self.partitions()
         if not stored:
-            options = ", ".join(f"{key} {literal(value)}" for key, value in FORMAT_OPTIONS[spec.file_format].items())
+            options = ", ".join(" ".join(map(literal, option)) for option in FORMAT_OPTIONS[spec.file_format].items())
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.stored_ddl}) USING {spec.file_format} "
                 + (f"OPTIONS ({options}) " if options else "")
@@ -213,6 +224,8 @@ class Table:
         spec, folder = self.spec, self._new_folder()
         target = f"{self.store.location}/{folder}"
         writer = self._arranged(rows).write.options(**FORMAT_OPTIONS[spec.file_format])
+        if spec.file_format == "parquet":
+            writer = writer.options(**WITHOUT_SIDE_FILES)
         writer.save(target, spec.file_format, partitionBy=list(spec.partition_types))
         if not spec.dated_by:
             return {Partition(): folder}

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -130,3 +131,21 @@ def test_replaced_folders_are_listed_but_not_removed(spark, store, table):
     ((replaced,),) = rows(store.folders().where("replaced_at IS NOT NULL"), "path")
     assert old_file.parent == Path(replaced)
     assert old_file.exists()
+
+
+def test_a_damaged_file_is_noticed_without_checksum_side_files(spark, store):
+    bars = spark.range(2000).selectExpr(
+        "'A' AS symbol",
+        *(f"timestamp_seconds(id) AS {name}" for name in ("ts", "created_at", "updated_at")),
+        *(f"1 AS {name}" for name in "ohlc"),
+        "xxhash64(id) AS v",
+    )
+    store.table(PRICES).replace(bars)
+    (file,) = (path for path in Path(store.location, PRICES.name).rglob("*") if path.is_file())
+    volumes = pq.read_metadata(file).row_group(0).column(PRICES.columns.index("v"))
+    # The damage is made up for the test: one flipped bit among the volumes.
+    content = bytearray(file.read_bytes())
+    content[volumes.data_page_offset + volumes.total_compressed_size // 2] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="CRC checksum"):
+        store.read(PRICES).collect()
