@@ -82,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     by_windows = _near(texts, index.join(rare, "item", "left_anti"), STRIDE, search)
     near = by_windows.unionByName(_near(texts, rare, 1, replace(search, radius=0)))
     starts = near.groupBy("doc_id", "item", F.expr("position - offset AS start"))
-    candidates = staged(starts.agg(*exprs("count(*) AS votes", "max(slack) AS slack")), "leak-candidates")
+    candidates = staged(starts.agg(*exprs("sum(votes) AS votes", "max(slack) AS slack")), "leak-candidates")
     return staged(_verified(_places(candidates, items), texts, items, search), "leaks")
 
 
@@ -214,14 +214,14 @@ def _block_keys(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
 
 
 def _near(texts: DataFrame, index: DataFrame, stride: int, search: LeakSearch) -> DataFrame:
-    """Each `doc_id` and `position` with the rows of `index` whose fingerprints lie within the radius.
+    """Each `doc_id` and `position` with the rows of `index` within the radius, and as `votes` their equal keys.
 
     Only distinct fingerprints are broadcast, so their parts are even, and one part is done before the next.
     """
     windows = index.select(*_WINDOW).distinct()
     count, sizes = windows.selectExpr("count(*)", "sort_array(collect_set(size))").first()
     if not count:
-        return index.limit(0).selectExpr("*", "0L AS doc_id", "0 AS position")
+        return index.limit(0).selectExpr("*", "0L AS doc_id", "0 AS position", "0L AS votes")
     parts = -(-count * len(search.masks) // search.index_rows)
     worded = texts.selectExpr("doc_id", f"{once(_WORDS)} AS words")
     probes = _block_keys(_fingerprints(worded, ["doc_id"], sizes, stride), search)
@@ -230,7 +230,8 @@ def _near(texts: DataFrame, index: DataFrame, stride: int, search: LeakSearch) -
         entries = _block_keys(windows.where(f"pmod(xxhash64(fingerprint), {parts}) = {part}"), search)
         met = probes.join(F.broadcast(entries.selectExpr("key", "fingerprint AS indexed")), "key")
         near = met.where(f"bit_count(fingerprint ^ indexed) <= {search.radius}")
-        return staged(near.selectExpr("doc_id", "position", "size", "indexed AS fingerprint").distinct(), "leak-hits")
+        met_once = near.groupBy("doc_id", "position", "size", F.expr("indexed AS fingerprint"))
+        return staged(met_once.agg(F.expr("count(*) AS votes")), "leak-hits")
 
     return join_totals(reduce(DataFrame.union, map(hits, range(parts))), index, _WINDOW)
 
