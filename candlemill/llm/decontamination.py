@@ -7,9 +7,12 @@ in two whole blocks, so one equi-join on all pairs of blocks finds every such pa
 Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). Weighted shingles then verify each
 candidate exactly. Everything runs in Spark SQL.
 
+Windows alone would miss edited copies: an inserted word breaks every window over it but only four of
+the five-word shingles, and a repeated phrase may break no shingle at all. So the items' shingles are
+looked up first, at every word. No leak can lack them all, and only documents with one get windows.
+
 A wording that many items share would pair all of them with every document that holds it. Such items,
-and those too short to line up, are entered by the fingerprints of their rarest shingles, which are
-looked up at every word. No leak can lack all of those.
+and those too short to line up, are entered only by their rarest shingles. No leak can lack all of those.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import EARLIER, WHOLE, exprs, once, over
-from candlemill.llm.documents import join_by_id, matches, texts_of
+from candlemill.llm.documents import join_by_id, matches, only, texts_of
 from candlemill.operators.joins import join_totals
 from candlemill.session import staged
 
@@ -46,7 +49,7 @@ class LeakSearch:
     A shingle weighs less the more items have it, so a common wording of questions proves little.
 
     About `index_rows` pairs of numbers are broadcast at a time, and a larger benchmark is searched part
-    after part. A window is a common wording if more than `crowd_items` items share it.
+    after part. A shingle is a common wording if more than `crowd_items` items share it.
     """
 
     threshold: float = 0.8
@@ -71,19 +74,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """Each `doc_id` and `item_id` where the document holds the item, with their best `similarity` and its `first_word`.
 
     Words are runs of letters and digits, in lower case, so spacing and punctuation do not matter.
-    A verbatim copy is always found. An item that is null, or shorter than both a shingle and seven words,
-    would turn up by chance and matches nothing. Items with equal words count as the smallest of their ids.
+    A copy that reaches the threshold is always found, wherever words were changed, left out or put in, as
+    long as those put in are at most a quarter of the item. An item that is null, or shorter than both a
+    shingle and seven words, would turn up by chance and matches nothing. Items with equal words count as
+    the smallest of their ids.
     """
     items = staged(_items(benchmark, search), "benchmark-items")
-    index = staged(_item_fingerprints(items, search), "benchmark-index")
-    rare = staged(_rare_fingerprints(_short_or_formulaic(items, index, search), search), "benchmark-rare")
+    shingles = staged(_shingle_fingerprints(items, search), "benchmark-shingles")
+    rare = staged(_rare_fingerprints(_short_or_formulaic(items, shingles, search), search), "benchmark-rare")
+    windows = staged(_item_fingerprints(items.join(rare, "item", "left_anti")), "benchmark-index")
 
     texts = texts_of(docs)
-    by_windows = _near(texts, index.join(rare, "item", "left_anti"), STRIDE, search)
-    near = by_windows.unionByName(_near(texts, rare, 1, replace(search, radius=0)))
+    exact = _near(texts, shingles.join(rare, "item", "left_anti").unionByName(rare), 1, replace(search, radius=0))
+    suspects = staged(only(texts, exact.select("doc_id").distinct()), "leak-suspects")
+    near = exact.unionByName(_near(suspects, windows, STRIDE, search))
     starts = near.groupBy("doc_id", "item", F.expr("position - offset AS start"))
     candidates = staged(starts.agg(*exprs("sum(votes) AS votes", "max(slack) AS slack")), "leak-candidates")
-    return staged(_verified(_places(candidates, items), texts, items, search), "leaks")
+    return staged(_verified(_places(candidates, items), suspects, items, search), "leaks")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -167,23 +174,21 @@ def _fingerprints(worded: DataFrame, keep: Sequence[str], sizes: Sequence[int],
     return each.selectExpr(*keep, "position", "size", "coalesce(fingerprints[place], 0) AS fingerprint")
 
 
-def _item_fingerprints(items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each item in two sizes: its own, and that of the stretch that an edited or cut copy must leave intact.
+def _item_fingerprints(items: DataFrame) -> DataFrame:
+    """Each item's windows, in the largest size that lines up with a whole copy wherever it stands.
 
     A fingerprint that recurs in an item has one row: it first stands at `offset`, and last `slack` words later.
     """
-    width = search.shingle_words
-    shingles = f"greatest(size(words) - {width - 1}, 1)"
-    edits = f"floor({1 - search.threshold:.9f} * {shingles} / {width})"
-    intact = f"least(ceil({search.threshold} * {shingles} / ({edits} + 1)) + {width - 1}, size(words))"
-
-    def size_for(words: str) -> str:
-        fitting = (f"IF({size + STRIDE} <= {words}, {size}, {WINDOW_SIZES[0]})" for size in WINDOW_SIZES)
-        return f"greatest({', '.join(fitting)})"
-
-    sized = items.selectExpr("item", "words", f"{size_for('size(words)')} AS whole", f"{size_for(intact)} AS part")
-    every_size = _fingerprints(sized, ["item", "whole", "part"], WINDOW_SIZES, 1)
-    return every_size.where("size IN (whole, part)").groupBy("item", *_WINDOW).agg(*exprs(*_RECURRENCE))
+    fitting = (f"IF({size + STRIDE} <= size(words), {size}, {WINDOW_SIZES[0]})" for size in WINDOW_SIZES)
+    sized = items.selectExpr("item", "words", f"greatest({', '.join(fitting)}) AS whole")
+    every_size = _fingerprints(sized, ["item", "whole"], WINDOW_SIZES, 1)
+    return every_size.where("size = whole").groupBy("item", *_WINDOW).agg(*exprs(*_RECURRENCE))
+
+
+def _shingle_fingerprints(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Like `_item_fingerprints`, in the size that every leak leaves intact: a shingle, or the shortest item."""
+    size = min(search.shingle_words, _WORDS_TO_LINE_UP) - 1
+    return _fingerprints(items, ["item"], [size], 1).groupBy("item", *_WINDOW).agg(*exprs(*_RECURRENCE))
 
 
 def _short_or_formulaic(items: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:

@@ -1,6 +1,8 @@
 """Planted benchmark items are found wherever they stand, and nothing else is."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -14,6 +16,19 @@ def benchmark_of(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "item_id BIGINT, text STRING")
 
 
+def true_leaks(texts, items):
+    """The weighted containment of every item in every text, where it reaches 0.8. Both are lists of words."""
+    held, wanted = ([set(zip(*(text[n:] for n in range(5)))) for text in side] for side in (texts, items))
+    sharers = Counter(shingle for item in wanted for shingle in item)
+
+    def weight(shingles):
+        return sum(math.log(1 + len(items) / sharers[shingle]) for shingle in shingles)
+
+    pairs = ((doc_id, item_id) for doc_id in range(len(texts)) for item_id in range(len(items)))
+    shares = {(doc, item): weight(held[doc] & wanted[item]) / weight(wanted[item]) for doc, item in pairs}
+    return {pair: share for pair, share in shares.items() if round(share, 9) >= 0.8}
+
+
 def test_items_of_every_size_are_found_at_every_offset(spark):
     items = [prose(("item", length), length) for length in (7, 10, 11, 16, 17, 27, 43, 66, 67, 300)]
     plants = [(item, before) for item in range(len(items)) for before in range(5)]
@@ -39,6 +54,30 @@ def test_edited_copies_count_and_fragments_do_not(spark):
     assert found == {0: (1, 0.9), 1: (1, 0.84), 2: (2, 1), **dict.fromkeys(range(3, len(texts)), (0, 0))}
 
 
+def test_edits_at_every_place_and_offset_match_brute_force(spark):
+    # The items and their corrupted copies are made up for this test. Shared openings give unequal weights.
+    items = [words(("edited", length), length) for length in (9, 15, 19, 24, 25, 26, 27, 28, 44)]
+    items += [words(("opening", n % 2), 17) + words(("ending", n), 5) for n in (*range(8), *range(8, 20, 2))]
+    copies = [
+        item[:place] + rest
+        for item in items[:11]
+        for place in range(1, len(item))
+        for rest in (
+            ["inserted", *item[place:]],
+            ["inserted", *item[place : place + 15], "inserted", *item[place + 15 :]],
+            ["changed", *item[place + 1 :]],
+            item[place + 1 :],
+            item[place - 1 :],
+            item[max(place - len(item) // 4, 0) :],
+        )
+    ]
+    texts = [words("before", before) + copy + words("after", 3) for copy in copies for before in range(4)]
+    leaks = find_leaks(documents(spark, list(map(" ".join, texts))), benchmark_of(spark, map(" ".join, items)))
+    found, expected = {leak[:2]: leak.similarity for leak in leaks.collect()}, true_leaks(texts, items)
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected)
+
+
 def test_very_long_and_repetitive_items_are_found(spark):
     essay, refrain = words("essay", 20_000), prose("refrain", 40)
     song = " ".join(f"{refrain} {prose(('verse', n), 9)}" for n in range(4))
