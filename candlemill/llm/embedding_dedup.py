@@ -5,7 +5,8 @@
 3. Each block gets its own graph, and each node's adjacency lists are united into one flat graph.
 4. Every node is searched in each block of its shards: greedily from the block's medoid, and then
    outwards for as long as neighbours are in range. Finds are verified in double precision.
-5. A sample of nodes is compared with all nodes. If recall falls short, all is redone more widely.
+5. Samples of nodes are compared with all nodes, until enough of them have links outside cliques. If
+   recall falls short, all is redone more widely.
 
 Tasks return counts and spanning stars, so a group of near copies never becomes rows of pairs. Where
 more than a block of nodes lie so close to one centre that they must all be linked, they form a
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +50,8 @@ class GraphSearch:
     """Vectors are linked when their cosine is at least `min_cosine`.
 
     A block has about `block_rows` nodes with `degree` neighbours each. `overlap` and `beam` buy recall.
-    It is measured on `audited` nodes and must reach `min_recall` within so many `attempts`.
+    It is measured on `audited` nodes at a time, until `witnesses` of them have links but fewer than a
+    clique's members do, or no node is left. It must reach `min_recall` within so many `attempts`.
     """
 
     min_cosine: float = 0.95
@@ -59,6 +62,7 @@ class GraphSearch:
     audited: int = 1000
     min_recall: float = 0.95
     attempts: int = 4
+    witnesses: int = 100
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
@@ -66,7 +70,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing;
     nor are vectors of different lengths. A repeated row is one vector, a row without an id is none,
-    other columns are ignored, and an empty table gives an empty result.
+    other columns are ignored, and an empty table gives an empty result. `recall` is null if no two
+    distinct vectors are linked, so that there was nothing to find.
     """
     is_finite = "x -> x IS NOT NULL AND abs(x) < double('inf')"
     usable = f"forall(embedding, {is_finite}) AND exists(embedding, x -> x != 0)"
@@ -88,27 +93,45 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
         "coalesce(copies - 1, 0) + coalesce(linked_copies, 0) AS n_links",
         f"{component} AS component_id",
         f"vec_id = {component} AS kept",
-        f"{recall}D AS recall",
+        f"CAST({'NULL' if recall is None else recall} AS DOUBLE) AS recall",
     )
 
 
-def _audited_findings(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float]:
-    truth = staged(_true_link_counts(nodes, search), "vector-audit")
+def _audited_findings(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float | None]:
+    truth = _audit(nodes, search)
     for _ in range(search.attempts):
         findings = staged(_findings(nodes, search), "vector-findings")
         found = findings.groupBy("vec_id").agg(F.expr("sum(linked) AS found"))
         compared = truth.join(found, "vec_id", "left").fillna(0)
         # Large groups hold most links, so the recall of the average node counts as well as that of all links.
-        recall = compared.selectExpr("least(sum(found) / sum(links), avg(found / links), 1D)").first()[0]
+        # Witnesses are judged apart, or the counted links of a clique would hide what the search has missed.
+        lower = F.expr("least(sum(found) / sum(links), avg(found / links), 1D) AS recall")
+        recall = compared.groupBy("is_witness").agg(lower).selectExpr("min(recall)").first()[0]
+        if recall is None:
+            return findings, None
         if recall >= search.min_recall:
             return findings, round(recall, 6)
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     raise RuntimeError(f"recall is {recall:.3f} after {search.attempts} attempts; raise degree or block_rows")
 
 
-def _true_link_counts(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """The audited nodes that have links, with their exact number. This bounded sample meets all nodes in blocks."""
-    sample = nodes.orderBy(F.xxhash64("vec_id")).limit(search.audited).select("vec_id", "embedding").toArrow()
+def _audit(nodes: DataFrame, search: GraphSearch) -> DataFrame:
+    """Each audited `vec_id` that has `links`, and whether it `is_witness`: it has too few to be in a clique."""
+    ranked = nodes.selectExpr("vec_id", "embedding", "xxhash64(vec_id) AS rank")
+    waiting, parts, witnesses = ranked, [], 0
+    while True:
+        sample = waiting.orderBy("rank").limit(search.audited).toArrow()
+        counts = _true_link_counts(sample, nodes, search).selectExpr("*", f"links < {search.block_rows} AS is_witness")
+        parts.append(staged(counts, "vector-audit"))
+        witnesses += parts[-1].where("is_witness").count()
+        if witnesses >= search.witnesses or len(sample) < max(search.audited, 1):
+            return reduce(DataFrame.union, parts)
+        # The hash of a single 64-bit number is one-to-one, so no two nodes share a rank.
+        waiting = ranked.where(F.col("rank") > pc.max(sample["rank"]).as_py())
+
+
+def _true_link_counts(sample: pa.Table, nodes: DataFrame, search: GraphSearch) -> DataFrame:
+    """The sampled nodes that have links, with their exact number. The bounded `sample` meets all nodes in blocks."""
     audited = {points.shape[1]: (ids, points) for ids, points in _by_length(sample)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
+from candlemill.llm import embedding_dedup
 from candlemill.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from candlemill.llm.proximity_graph import NONE, robust_prune
 from candlemill.llm.vector_shards import overlapping_shards
@@ -51,6 +54,26 @@ def test_the_audit_widens_a_search_that_misses_links(spark):
     assert 0.95 <= rows[0].recall <= sum(row.n_links for row in rows) / true_links(points).sum() + 1e-6
 
 
+@pytest.mark.parametrize("clique", [0, 100])
+def test_the_audit_notices_one_lost_pair_beyond_its_first_sample(spark, monkeypatch, clique):
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(300, 32))
+    points[:clique] = 1 + 0.01 * points[:clique]
+    points[-1] = points[-2] + 0.01
+    ids = [row.id for row in spark.range(len(points)).orderBy(F.xxhash64("id")).collect()]
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(points)}))
+    counted = [(vec_id, clique - 1, clique - 1, min(ids[:clique])) for vec_id in ids[:clique]]
+    findings = spark.createDataFrame(counted, "vec_id BIGINT, linked BIGINT, linked_copies BIGINT, least BIGINT")
+    monkeypatch.setattr(embedding_dedup, "_findings", lambda nodes, search: findings)
+    with pytest.raises(RuntimeError, match="recall is 0.000"):
+        near_duplicate_vectors(table, GraphSearch(block_rows=64, audited=150, attempts=1))
+
+
+def test_recall_is_null_without_links(spark):
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(8), "embedding": list(np.eye(8))}))
+    assert by_id(near_duplicate_vectors(table), "n_links", "recall") == dict.fromkeys(range(8), (0, None))
+
+
 def test_a_third_of_the_vectors_in_one_group_leaves_no_shard_large_outside_its_core(spark):
     draw = np.random.default_rng(2)
     points = np.concatenate([draw.normal(size=(6000, 48)), 1 + 0.05 * draw.normal(size=(3000, 48))])
