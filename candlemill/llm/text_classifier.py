@@ -17,13 +17,11 @@ from candlemill.llm.arrays import Texts, Words, byte_set, changes, distinct, run
 from candlemill.llm.documents import WHITE_SPACE
 
 BYTES_AT_ONCE = 2**19
-MAX_CUES = 256
 # A stem is the first few bytes of a word, which its inflected forms share.
 STEM_BYTES = (5, 7)
 # The G statistic that a word must reach; one in a thousand does so by chance, and then gets little weight.
 MIN_SIGNIFICANCE = 10.83
 
-_ROWS_AT_ONCE = 1000
 _BYTE_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\n", ".,;:'\"()-?", "!")
 _KIND_OF_BYTE = np.select(
     [*(byte_set(kind.encode()) for kind in _BYTE_KINDS), np.arange(256) >= 128],
@@ -34,7 +32,29 @@ _KINDS = len(_BYTE_KINDS) + 2
 _SEPARATORS = byte_set((WHITE_SPACE + punctuation).encode())
 
 
-def features(texts: Texts, cues: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Features:
+    """A matrix with a row per text: its `measures`, then a column for each of `n_cues`.
+
+    A text holds few of the cues, so only the `rows` and `columns` of their ones are kept.
+    """
+
+    measures: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    n_cues: int
+
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times one weight per feature."""
+        count, width = self.measures.shape
+        return self.measures @ weights[:width] + np.bincount(self.rows, weights[width:][self.columns], count)
+
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        """One weight per text times the matrix."""
+        return np.concatenate([weights @ self.measures, np.bincount(self.columns, weights[self.rows], self.n_cues)])
+
+
+def features(texts: Texts, cues: np.ndarray) -> Features:
     """One row per text: the shares of kinds of bytes, how long and repetitive its words are, and the cues among them.
 
     `cues` are numbers of words and stems. All features are of the order of 1, so one penalty suits them.
@@ -44,11 +64,11 @@ def features(texts: Texts, cues: np.ndarray) -> np.ndarray:
     kinds = np.repeat(np.arange(count) * _KINDS, texts.lengths) + _KIND_OF_BYTE[texts.data]
     shares = np.bincount(kinds, minlength=count * _KINDS).reshape(count, _KINDS) / np.maximum(texts.lengths, 1)[:, None]
 
-    cued = np.zeros((count, len(cues)))
     place = pc.index_in(_forms(words), pa.array(cues))
     found = pc.indices_nonzero(place.is_valid()).to_numpy() // (1 + len(STEM_BYTES))
-    cued[np.searchsorted(np.cumsum(words.counts), found, "right"), place.drop_null().to_numpy()] = 1
-    return np.column_stack([np.ones(count), 4 * np.sqrt(shares), _word_shapes(words), cued])
+    cells = np.searchsorted(np.cumsum(words.counts), found, "right") * len(cues) + place.drop_null().to_numpy()
+    measures = np.column_stack([np.ones(count), 4 * np.sqrt(shares), _word_shapes(words)])
+    return Features(measures, *np.divmod(distinct(cells), len(cues)), len(cues))
 
 
 def _forms(words: Words) -> np.ndarray:
@@ -86,39 +106,44 @@ class Classifier:
 
     def log_odds(self, texts: Texts) -> np.ndarray:
         """For each text and fault, the log odds that the text has the fault."""
-        return np.concatenate([features(part, self.cues) @ self.weights for _, part in texts.split(BYTES_AT_ONCE)])
+        parts = (features(part, self.cues) for _, part in texts.split(BYTES_AT_ONCE))
+        return np.concatenate([np.column_stack([part.row_sums(fault) for fault in self.weights.T]) for part in parts])
 
 
 def fit_classifier(examples: DataFrame, faults: list[str]) -> Classifier:
     """Fit on a bounded number of `examples` with a `text` and a boolean for each fault, which is null if unknown.
 
-    Spark counts the words and computes the features. About 100 bytes per example are collected.
+    Spark counts the words and computes the features. Every significant word and stem gets a weight.
+    About 70 bytes per example are collected, and four for each cue that it holds.
     """
     cues = _telling_words(examples, faults)
-    measures = features(Texts.of(pa.array([""])), cues).shape[1] - len(cues)
-    record = np.dtype([("measures", np.float32, measures), ("cues", np.uint8, (-(-len(cues) // 8),))])
+    measures = features(Texts.of(pa.array([""])), cues).measures.shape[1]
 
-    def packed(row: np.ndarray) -> bytes:
-        return row[:measures].astype(np.float32).tobytes() + np.packbits(row[measures:] > 0).tobytes()
+    def packed(matrix: Features) -> list[bytes]:
+        dense = matrix.measures.astype(np.float32)
+        held = np.split(matrix.columns.astype(np.int32), np.searchsorted(matrix.rows, np.arange(1, len(dense))))
+        return [row.tobytes() + own.tobytes() for row, own in zip(dense, held, strict=True)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).split(BYTES_AT_ONCE):
-                yield batch.select(faults)[rows].append_column("packed", pa.array(map(packed, features(texts, cues))))
+                yield batch.select(faults)[rows].append_column("packed", pa.array(packed(features(texts, cues))))
 
-    def unpacked(records: np.ndarray) -> np.ndarray:
-        return np.hstack([records["measures"], np.unpackbits(records["cues"], axis=1, count=len(cues))], dtype=float)
+    def unpacked(records: list[bytes]) -> Features:
+        dense = np.array([np.frombuffer(record, np.float32, measures) for record in records], float)
+        held = [np.frombuffer(record, np.int32)[measures:] for record in records]
+        rows = np.repeat(np.arange(len(held)), list(map(len, held)))
+        return Features(dense, rows, np.concatenate(held, dtype=np.intp), len(cues))
 
     schema = ", ".join(f"{fault} BOOLEAN" for fault in faults)
     described = examples.mapInArrow(describe, f"{schema}, packed BINARY").collect()
     weights, prior_odds = np.zeros((measures + len(cues), len(faults))), np.zeros(len(faults))
     for number, fault in enumerate(faults):
         known = sorted((row.packed, row[fault]) for row in described if row[fault] is not None)
-        records = np.frombuffer(b"".join(content for content, _ in known), record)
         outcomes = np.array([outcome for _, outcome in known], float)
         if 0 < outcomes.sum() < len(outcomes):
             prior_odds[number] = np.log(outcomes.mean() / (1 - outcomes.mean()))
-            weights[:, number] = _logistic_regression(records, unpacked, outcomes)
+            weights[:, number] = _logistic_regression(unpacked([record for record, _ in known]), outcomes)
         else:
             # Without examples of both kinds there is nothing to learn, and texts get the benefit of the doubt.
             prior_odds[number] = weights[0, number] = -5
@@ -126,7 +151,7 @@ def fit_classifier(examples: DataFrame, faults: list[str]) -> Classifier:
 
 
 def _telling_words(examples: DataFrame, faults: list[str]) -> np.ndarray:
-    """The words and stems that are most clearly commoner in texts with one of the faults."""
+    """The words and stems that are significantly commoner in texts with one of the faults."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,29 +184,46 @@ def _telling_words(examples: DataFrame, faults: list[str]) -> np.ndarray:
 
     best = ", ".join(significance(first) for first in range(0, len(names), 2))
     telling = counts.selectExpr("word", f"greatest(0, {best}) AS gain").where(f"gain >= {MIN_SIGNIFICANCE}")
-    chosen = telling.orderBy(F.desc("gain"), "word").limit(MAX_CUES).collect()
-    return np.sort(np.array([row.word for row in chosen], np.int64))
+    return np.sort(telling.select("word").toArrow()["word"].to_numpy())
 
 
-def _logistic_regression(
-    records: np.ndarray, unpacked: Callable[[np.ndarray], np.ndarray], outcomes: np.ndarray, penalty: float = 0.1
-) -> np.ndarray:
-    """Newton's method with a ridge penalty, unpacking a few records at a time. A step that does harm is halved."""
+def _logistic_regression(matrix: Features, outcomes: np.ndarray, penalty: float = 0.1) -> np.ndarray:
+    """Newton's method with a ridge penalty, without a matrix of cues by cues. A step that does harm is halved."""
+    width = matrix.measures.shape[1]
 
     def loss_and_step(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, slope, curvature = penalty * weights @ weights / 2, penalty * weights, penalty * np.eye(len(weights))
-        for start in range(0, len(records), _ROWS_AT_ONCE):
-            matrix, truth = unpacked(records[start : start + _ROWS_AT_ONCE]), outcomes[start : start + _ROWS_AT_ONCE]
-            margins = matrix @ weights
-            chances = np.exp(-np.logaddexp(0, -margins))
-            loss += np.logaddexp(0, margins).sum() - truth @ margins
-            slope += matrix.T @ (chances - truth)
-            curvature += (matrix.T * (chances * (1 - chances))) @ matrix
-        return loss, -np.linalg.solve(curvature, slope)
-
-    weights = np.zeros(unpacked(records[:1]).shape[1])
+        margins = matrix.row_sums(weights)
+        chances = np.exp(-np.logaddexp(0, -margins))
+        loss = penalty * weights @ weights / 2 + np.logaddexp(0, margins).sum() - outcomes @ margins
+        slope, variances = penalty * weights + matrix.column_sums(chances - outcomes), chances * (1 - chances)
+        # The measures move together, so their corner of the curvature is inverted; of the rest, only the diagonal.
+        corner = np.linalg.inv(penalty * np.eye(width) + (matrix.measures.T * variances) @ matrix.measures)
+        diagonal = penalty + matrix.column_sums(variances)[width:]
+        return loss, _conjugate_gradients(
+            lambda step: penalty * step + matrix.column_sums(variances * matrix.row_sums(step)),
+            lambda rest: np.concatenate([corner @ rest[:width], rest[width:] / diagonal]),
+            -slope,
+        )
+
+    weights = np.zeros(width + matrix.n_cues)
     loss, step = loss_and_step(weights)
     while np.abs(step).max() > 1e-6:
         next_loss, next_step = loss_and_step(weights + step)
         weights, loss, step = (weights + step, next_loss, next_step) if next_loss < loss else (weights, loss, step / 2)
     return weights.round(5)
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], rough_inverse: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+) -> np.ndarray:
+    """What the positive definite map `times` takes to within a hundredth of `target`. Later steps refine it."""
+    solution, rest, direction = np.zeros(len(target)), target, rough_inverse(target)
+    error = first_error = rest @ direction
+    while error > 1e-4 * first_error:
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, rest = solution + length * direction, rest - length * image
+        guess = rough_inverse(rest)
+        error, last_error = rest @ guess, error
+        direction = guess + error / last_error * direction
+    return solution

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.llm.arrays import Texts
 from candlemill.llm.quality import judge_quality, train_quality_model, url_site, with_site_means
 from candlemill.llm.queries import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_strays
@@ -25,6 +27,17 @@ def test_held_out_documents_are_judged_like_their_labels(spark, sample_dir):
     assert np.mean([judged[row.doc_id][2] for row in held_out if row.quality and not row.toxic]) >= 0.98
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_counts(spark):
+    # The "toxic" words are made up for this test, and only their letters tell them from the harmless ones.
+    toxic, harmless = ([f"{letter}{n:04}madeup" for n in range(400)] for letter in "xy")
+    texts = [f"{prose(n, 12)} {word}" for word in toxic + harmless for n in range(10)]
+    labels = spark.createDataFrame([(n, 1, int(n < len(texts) / 2)) for n in range(len(texts))], LABELS)
+    model = train_quality_model(documents(spark, texts), labels)
+    unseen = Texts.of(pa.array([f"{prose('unseen', 12)} {word}" for word in toxic + harmless]))
+    odds = model.log_odds(unseen)[:, 1]
+    assert ((odds[:400] > 0).sum(), (odds[400:] > 0).sum()) == (400, 0)
+
+
 def test_a_doubtful_text_follows_its_site(spark):
     good, junk, doubtful = [prose(n, 60) for n in range(40)], [f"BUY!! $$$ {n} " * 20 for n in range(40)], "So so, 12"
     texts = [*good, *junk, *[doubtful] * 20, *ODD_TEXTS]
