@@ -15,6 +15,7 @@ from candlemill.llm.licenses import scan_licenses
 from candlemill.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from candlemill.llm.minhash import MinHash, near_duplicates
 from candlemill.llm.mixing import document_sizes, plan_mix, repeating_weights
+from candlemill.llm.personal_data import STRICT_FORMS, find_personal_data
 from candlemill.llm.quality import judge_quality, train_quality_model
 from candlemill.llm.sharding import shuffle_into_shards
 from candlemill.llm.suffix_dedup import remove_spans, repeated_spans
@@ -103,3 +104,32 @@ def chat_digests(chats: DataFrame) -> DataFrame:
         "is_valid",
         "is_complete",
     )
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Each document's longest run, the earliest among equals, and digests of what `periodic_runs` has returned."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS shortness, run.start, run.period, run))).run"
+    listed = r"array_join(transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\n')), '')"
+    return found.selectExpr("*", f"{longest} AS longest").selectExpr(
+        "doc_id",
+        "CAST(size(runs) AS BIGINT) AS n_runs",
+        "longest.*",
+        "1000 * longest.length div longest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers of the strict forms, counted by kind, and all of its spans as `kind:start:end`."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents")).documents
+    return found.selectExpr("*", "filter(spans, span -> span.is_strict) AS strict").selectExpr(
+        "doc_id",
+        *(f"CAST(size(filter(strict, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}" for kind in STRICT_FORMS),
+        f"sha2({listed('strict')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
