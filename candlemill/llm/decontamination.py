@@ -1,32 +1,32 @@
 """Find the documents that hold benchmark items, with SimHash over item-sized windows.
 
-Items are sorted into a few window sizes, and every window of an item is fingerprinted. Documents
-are fingerprinted in the same sizes at every fourth word, so each copy of an item lines up with
+Items are sorted into a few window sizes, and every window of an item is fingerprinted. Every document
+is fingerprinted in the same sizes at every fourth word, so each copy of an item lines up with
 one of its windows. A fingerprint has `radius + 2` blocks. Two fingerprints within the radius agree
 in two whole blocks, so one equi-join on all pairs of blocks finds every such pair (Manku, Jain and
 Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). Weighted shingles then verify each
-candidate exactly. Everything runs in Spark SQL.
+candidate exactly, against the whole document. Everything runs in Spark SQL.
 
-Windows alone would miss edited copies: an inserted word breaks every window over it but only four of
-the five-word shingles, and a repeated phrase may break no shingle at all. So the items' shingles are
-looked up first, at every word. No leak can lack them all, and only documents with one get windows.
+Windows find every verbatim copy and most edited ones. They cannot promise all of those: an inserted word
+moves every window over it but breaks only four of the five-word shingles. So as a *backstop*, each item's
+rarest shingles are looked up at every word. No leak can lack them all.
 
-A wording that many items share would pair all of them with every document that holds it. Such items,
-and those too short to line up, are entered only by their rarest shingles. No leak can lack all of those.
+Two kinds of items have only that lookup: those too short to line up with a window, and those with a
+wording that many items share, whose windows would pair all of them with every document that holds it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import EARLIER, WHOLE, exprs, once, over
-from candlemill.llm.documents import join_by_id, matches, only, texts_of
+from candlemill.llm.documents import matches, only, texts_of
 from candlemill.operators.joins import join_totals
 from candlemill.session import staged
 
@@ -39,17 +39,20 @@ _WORDS = matches("lower(text)", WORD)
 _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 _WINDOW = ["size", "fingerprint"]
 _WORDS_TO_LINE_UP = WINDOW_SIZES[0] + STRIDE
-_RECURRENCE = ("min(position) AS offset", "max(position) - min(position) AS slack")
+
+# Takes rows with `words`, the columns to keep and some sizes, and gives each `position`, `size` and `fingerprint`.
+Fingerprinter = Callable[[DataFrame, Sequence[str], Sequence[int]], DataFrame]
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """A stretch of a document leaks an item if it holds `threshold` of the weight of the item's shingles.
+    """A document leaks an item if it holds `threshold` of the weight of the item's shingles.
 
     A shingle weighs less the more items have it, so a common wording of questions proves little.
 
     About `index_rows` pairs of numbers are broadcast at a time, and a larger benchmark is searched part
-    after part. A shingle is a common wording if more than `crowd_items` items share it.
+    after part. A shingle is a common wording if more than `crowd_items` items share it. Without the
+    `backstop` the search is faster, and misses a few edited copies.
     """
 
     threshold: float = 0.8
@@ -57,6 +60,7 @@ class LeakSearch:
     radius: int = 4
     index_rows: int = 4_000_000
     crowd_items: int = 8
+    backstop: bool = True
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or not 1 < self.shingle_words <= WINDOW_SIZES[-1]:
@@ -71,75 +75,102 @@ class LeakSearch:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """Each `doc_id` and `item_id` where the document holds the item, with their best `similarity` and its `first_word`.
+    """Each `doc_id` and `item_id` where the document holds the item, with their `similarity` and the `first_word`.
 
-    Words are runs of letters and digits, in lower case, so spacing and punctuation do not matter.
-    A copy that reaches the threshold is always found, wherever words were changed, left out or put in, as
-    long as those put in are at most a quarter of the item. An item that is null, or shorter than both a
-    shingle and seven words, would turn up by chance and matches nothing. Items with equal words count as
-    the smallest of their ids.
+    `by_windows` tells whether the windows found the leak. Words are runs of letters and digits, in lower
+    case, so spacing and punctuation do not matter. A copy that reaches the threshold is always found, in
+    a text of any length, however many words were put into it. An item that is shorter than a shingle has
+    to stand whole, and one without words matches nothing. Items with equal words count as the smallest
+    of their ids. The `first_word` is the start that most hits agree on, and the earliest among equals.
     """
-    items = staged(_items(benchmark, search), "benchmark-items")
-    shingles = staged(_shingle_fingerprints(items, search), "benchmark-shingles")
-    rare = staged(_rare_fingerprints(_short_or_formulaic(items, shingles, search), search), "benchmark-rare")
-    windows = staged(_item_fingerprints(items.join(rare, "item", "left_anti")), "benchmark-index")
+    items = staged(_items(benchmark), "benchmark-items")
+    shingles = staged(_weighted_shingles(items, search), "benchmark-shingles")
+    unsuited = _short_or_formulaic(items, shingles, search)
+    windows = staged(_item_windows(items.join(unsuited, "item", "left_anti"), search), "benchmark-windows")
+    looked_up = shingles if search.backstop else shingles.join(unsuited, "item", "left_semi")
+    rarest = staged(_rarest(looked_up, search), "benchmark-rare")
 
     texts = texts_of(docs)
-    exact = _near(texts, shingles.join(rare, "item", "left_anti").unionByName(rare), 1, replace(search, radius=0))
-    suspects = staged(only(texts, exact.select("doc_id").distinct()), "leak-suspects")
-    near = exact.unionByName(_near(suspects, windows, STRIDE, search))
-    starts = near.groupBy("doc_id", "item", F.expr("position - offset AS start"))
-    candidates = staged(starts.agg(*exprs("sum(votes) AS votes", "max(slack) AS slack")), "leak-candidates")
-    return staged(_verified(_places(candidates, items), suspects, items, search), "leaks")
+    near = _near(texts, partial(_windows, stride=STRIDE), windows, search).withColumn("by_windows", F.lit(True))
+    equal = _near(texts, _shingles, rarest, replace(search, radius=0)).withColumn("by_windows", F.lit(False))
+    candidates = staged(_candidates(near.unionByName(equal)), "leak-candidates")
+    leaks = _verified(candidates, texts, shingles, search).join(items, "item")
+    return staged(leaks.select("doc_id", "item_id", "similarity", "first_word", "by_windows"), "leaks")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """For each row of `docs`: `doc_id`, whether it is `contaminated`, `n_items` found and their best `similarity`.
 
-    A null or empty text is clean, as is everything against an empty benchmark. Repeated rows get the
-    same answer, a row without an id is no document, and an empty table gives an empty result.
+    `n_by_windows` of the items were found by the windows. A null or empty text is clean, as is everything
+    against an empty benchmark. Repeated rows get the same answer, a row without an id is no document,
+    other columns are ignored, and an empty table gives an empty result.
     """
-    leaks = find_leaks(docs, benchmark, search)
-    found = leaks.groupBy("doc_id").agg(*exprs("count(*) AS n_items", "max(similarity) AS similarity"))
+    summary = exprs("count(*) AS n_items", "max(similarity) AS similarity", "count_if(by_windows) AS n_by_windows")
     return (
         texts_of(docs)
-        .join(found, "doc_id", "left")
+        .join(find_leaks(docs, benchmark, search).groupBy("doc_id").agg(*summary), "doc_id", "left")
         .selectExpr(
             "doc_id",
             "n_items IS NOT NULL AS contaminated",
             "coalesce(n_items, 0) AS n_items",
             "coalesce(similarity, 0D) AS similarity",
+            "coalesce(n_by_windows, 0) AS n_by_windows",
         )
     )
 
 
-def _rolling(words: str, width: int) -> str:
-    starts = f"sequence(1, greatest(size({words}) - {width - 1}, 1))"
-    return f"transform({starts}, start -> array_join(slice({words}, start, {width}), ' '))"
+def _worded(texts: DataFrame, key: str) -> DataFrame:
+    return texts.selectExpr(key, f"{once(_WORDS)} AS words")
 
 
-def _shingles(words: str, width: int) -> str:
-    return f"array_distinct({_rolling(words, width)})"
+def _items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct `item` with its `item_id` and its `words`."""
+    alike = _worded(benchmark, "item_id").where("size(words) > 0").groupBy("words")
+    return alike.agg(*exprs("min(item_id) AS item_id", "xxhash64(words) AS item"))
 
 
-def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each distinct `item` with its `item_id`, its `words` and its `tiers`: the `shingles` of each `weight`."""
-    items = (
-        benchmark.selectExpr("item_id", f"{once(_WORDS)} AS words")
-        .where(f"size(words) >= {min(search.shingle_words, _WORDS_TO_LINE_UP)}")
-        .groupBy("words")
-        .agg(*exprs("min(item_id) AS item_id", "xxhash64(words) AS item"))
-    )
-    shingles = items.selectExpr("item", f"explode({_shingles('words', search.shingle_words)}) AS shingle")
-    weights = shingles.groupBy("shingle").agg(F.expr(f"ln(1 + {items.count()} / count(*)) AS weight"))
-    tiers = (
-        join_totals(shingles, weights, ["shingle"])
-        .groupBy("item", "weight")
-        .agg(F.expr("collect_list(shingle) AS shingles"))
-        .groupBy("item")
-        .agg(F.expr("sort_array(collect_list(struct(weight, shingles))) AS tiers"))
+def _sizes(index: DataFrame) -> list[int]:
+    return index.selectExpr("sort_array(collect_set(size))").first()[0]
+
+
+def _shingles(worded: DataFrame, keep: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+    """The hash, as `fingerprint`, of every `size` consecutive `words`, with their `position`."""
+
+    def hashed(size: int) -> str:
+        return f"WHEN {size} THEN xxhash64({', '.join(f'get(words, position + {step})' for step in range(size))})"
+
+    return (
+        worded.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS position")
+        .selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS size")
+        .where("position + size <= size(words)")
+        .selectExpr(*keep, "position", "size", f"CASE size {' '.join(map(hashed, sizes))} ELSE 0 END AS fingerprint")
     )
-    return items.join(tiers, "item")
+
+
+def _first_places(fingerprints: DataFrame) -> DataFrame:
+    return fingerprints.groupBy("item", *_WINDOW).agg(F.expr("min(position) AS offset"))
+
+
+def _weighted_shingles(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item's distinct shingles, with their `offset`, their number of `sharers` and their `weight`."""
+    sized = items.selectExpr("*", f"least(size(words), {search.shingle_words}) AS own")
+    every_size = _shingles(sized, ["item", "own"], range(1, search.shingle_words + 1))
+    shingles = _first_places(every_size.where("size = own"))
+    # Decimals add up alike in any order.
+    weight = f"CAST(ln(1 + {items.count()} / count(*)) AS DECIMAL(14,12)) AS weight"
+    return join_totals(shingles, shingles.groupBy(*_WINDOW).agg(*exprs("count(*) AS sharers", weight)), _WINDOW)
+
+
+def _short_or_formulaic(items: DataFrame, shingles: DataFrame, search: LeakSearch) -> DataFrame:
+    short = items.where(f"size(words) < {_WORDS_TO_LINE_UP}").select("item")
+    return shingles.where(f"sharers > {search.crowd_items}").select("item").union(short).distinct()
+
+
+def _rarest(shingles: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item's rarest shingles: so many that the rest stay below the threshold."""
+    earlier, total = (f"sum(weight) {over(['item'], 'weight DESC, fingerprint', frame)}" for frame in (EARLIER, WHOLE))
+    ranked = shingles.selectExpr("*", f"round(1 - double(coalesce({earlier}, 0)) / {total}, 9) AS reachable")
+    return ranked.where(f"reachable >= {search.threshold}").select("item", *_WINDOW, "offset")
 
 
 def _simhash(features: str, size: int) -> str:
@@ -154,7 +185,7 @@ def _simhash(features: str, size: int) -> str:
     return " | ".join(map(majorities, range(8)))
 
 
-def _fingerprints(worded: DataFrame, keep: Sequence[str], sizes: Sequence[int], stride: int) -> DataFrame:
+def _windows(worded: DataFrame, keep: Sequence[str], sizes: Sequence[int], stride: int) -> DataFrame:
     """The `fingerprint` of each window of each `size` that fits at every `stride`th `position` of `words`."""
     pairs = "transform(sequence(1, size(words) - 1), i -> xxhash64(words[i - 1], words[i]))"
     windows = (
@@ -174,42 +205,21 @@ def _fingerprints(worded: DataFrame, keep: Sequence[str], sizes: Sequence[int],
     return each.selectExpr(*keep, "position", "size", "coalesce(fingerprints[place], 0) AS fingerprint")
 
 
-def _item_fingerprints(items: DataFrame) -> DataFrame:
-    """Each item's windows, in the largest size that lines up with a whole copy wherever it stands.
+def _item_windows(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item's windows in two sizes, which line up with a whole copy and with the stretch between two edits.
 
-    A fingerprint that recurs in an item has one row: it first stands at `offset`, and last `slack` words later.
+    The cheapest common edit is an inserted word, and the threshold tells how many of them a leak can have.
     """
-    fitting = (f"IF({size + STRIDE} <= size(words), {size}, {WINDOW_SIZES[0]})" for size in WINDOW_SIZES)
-    sized = items.selectExpr("item", "words", f"greatest({', '.join(fitting)}) AS whole")
-    every_size = _fingerprints(sized, ["item", "whole"], WINDOW_SIZES, 1)
-    return every_size.where("size = whole").groupBy("item", *_WINDOW).agg(*exprs(*_RECURRENCE))
-
+    per_edit = search.shingle_words - 1
+    edits = f"floor({1 - search.threshold:.9f} * (size(words) - {per_edit}) / {per_edit})"
+    intact = f"least(ceil(size(words) / greatest({edits} + 1, 1)), ceil({search.threshold} * size(words)))"
 
-def _shingle_fingerprints(items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Like `_item_fingerprints`, in the size that every leak leaves intact: a shingle, or the shortest item."""
-    size = min(search.shingle_words, _WORDS_TO_LINE_UP) - 1
-    return _fingerprints(items, ["item"], [size], 1).groupBy("item", *_WINDOW).agg(*exprs(*_RECURRENCE))
+    def size_for(words: str) -> str:
+        fitting = (f"IF({size + STRIDE} <= {words}, {size}, {WINDOW_SIZES[0]})" for size in WINDOW_SIZES)
+        return f"greatest({', '.join(fitting)})"
 
-
-def _short_or_formulaic(items: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
-    common = index.groupBy(*_WINDOW).count().where(F.col("count") > search.crowd_items)
-    short = items.where(f"size(words) < {_WORDS_TO_LINE_UP}").select("item")
-    return items.join(join_totals(index, common, _WINDOW).select("item").union(short), "item", "left_semi")
-
-
-def _rare_fingerprints(items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Like `_item_fingerprints`, for each item's rarest shingles: so many that the rest stay below the threshold."""
-    earlier, total = (f"sum(weight) {over(['item'], 'weight DESC, shingle', frame)}" for frame in (EARLIER, WHOLE))
-    rarest = (
-        items.selectExpr("item", "inline(tiers)")
-        .selectExpr("item", "weight", "explode(shingles) AS shingle")
-        .selectExpr("item", "shingle", f"round(1 - coalesce({earlier}, 0) / {total}, 9) AS reachable")
-        .where(f"reachable >= {search.threshold}")
-    )
-    places = items.selectExpr("item", f"posexplode({_rolling('words', search.shingle_words)}) AS (position, shingle)")
-    placed = rarest.join(places.groupBy("item", "shingle").agg(*exprs(*_RECURRENCE)), ["item", "shingle"])
-    worded = placed.selectExpr("*", "split(shingle, ' ') AS words")
-    return _fingerprints(worded, ["item", "offset", "slack"], [search.shingle_words - 1], 1).drop("position")
+    sized = items.selectExpr("item", "words", f"{size_for('size(words)')} AS whole", f"{size_for(intact)} AS part")
+    return _first_places(_windows(sized, ["item", "whole", "part"], WINDOW_SIZES, 1).where("size IN (whole, part)"))
 
 
 def _block_keys(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
@@ -218,18 +228,16 @@ def _block_keys(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
     return masked.selectExpr("*", "xxhash64(mask ^ size, fingerprint & mask) AS key")
 
 
-def _near(texts: DataFrame, index: DataFrame, stride: int, search: LeakSearch) -> DataFrame:
+def _near(texts: DataFrame, fingerprinter: Fingerprinter, index: DataFrame, search: LeakSearch) -> DataFrame:
     """Each `doc_id` and `position` with the rows of `index` within the radius, and as `votes` their equal keys.
 
     Only distinct fingerprints are broadcast, so their parts are even, and one part is done before the next.
     """
     windows = index.select(*_WINDOW).distinct()
-    count, sizes = windows.selectExpr("count(*)", "sort_array(collect_set(size))").first()
-    if not count:
+    parts = -(-windows.count() * len(search.masks) // search.index_rows)
+    if not parts:
         return index.limit(0).selectExpr("*", "0L AS doc_id", "0 AS position", "0L AS votes")
-    parts = -(-count * len(search.masks) // search.index_rows)
-    worded = texts.selectExpr("doc_id", f"{once(_WORDS)} AS words")
-    probes = _block_keys(_fingerprints(worded, ["doc_id"], sizes, stride), search)
+    probes = _block_keys(fingerprinter(_worded(texts, "doc_id"), ["doc_id"], _sizes(index)), search)
 
     def hits(part: int) -> DataFrame:
         entries = _block_keys(windows.where(f"pmod(xxhash64(fingerprint), {parts}) = {part}"), search)
@@ -241,44 +249,22 @@ def _near(texts: DataFrame, index: DataFrame, stride: int, search: LeakSearch) -
     return join_totals(reduce(DataFrame.union, map(hits, range(parts))), index, _WINDOW)
 
 
-def _places(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """Each `doc_id` with the `places` where an item would stand, and a quarter more on either side.
-
-    Starts that lie within such a margin share one place, which covers them all. However repetitive a
-    document is, each of its words is thus compared with an item only a few times.
-    """
-    merged = exprs(
-        "max_by(start, struct(votes, -start)) AS start",
-        "max(votes) AS votes",
-        "greatest(min(start - slack - margin), 0) AS low",
-        "max(start + length + margin) AS high",
-    )
+def _candidates(hits: DataFrame) -> DataFrame:
+    """Each `doc_id` and `item` that have a hit, with the `first_word` that has the most votes."""
+    by_windows = "bool_or(by_windows) AS by_windows"
     return (
-        candidates.join(items.selectExpr("item", "size(words) AS length", "size(words) div 4 AS margin"), "item")
-        .groupBy("doc_id", "item", F.expr("floor(start / margin)"))
-        .agg(*merged)
-        .groupBy("doc_id")
-        .agg(F.expr("collect_list(struct(item, start, votes, low, high)) AS places"))
+        hits.groupBy("doc_id", "item", F.expr("position - offset AS start"))
+        .agg(*exprs("sum(votes) AS votes", by_windows))
+        .groupBy("doc_id", "item")
+        .agg(*exprs("greatest(max_by(start, struct(votes, -start)), 0) AS first_word", by_windows))
     )
 
 
-def _verified(places: DataFrame, texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """Compare each item with the document's words in its places, and keep the best if it reaches the threshold."""
-    stretches = (
-        join_by_id(texts, places)
-        .selectExpr("doc_id", "places", f"{once(_WORDS)} AS words")
-        .selectExpr("doc_id", "words", "inline(places)")
-        .selectExpr("doc_id", "item", "start", "votes", "slice(words, low + 1, high - low) AS stretch")
-    )
-    held = _shingles("stretch", search.shingle_words)
-    compared = stretches.join(items, "item").selectExpr("*", f"{once(held)} AS held")
-
-    def weight(shingles: str) -> str:
-        return f"aggregate(tiers, 0D, (total, tier) -> total + tier.weight * size({shingles}))"
-
-    similarity = f"round({weight('array_intersect(tier.shingles, held)')} / {weight('tier.shingles')}, 9)"
-    best = compared.groupBy("doc_id", "item", "item_id").agg(
-        F.expr(f"max(struct({similarity} AS similarity, votes, -greatest(start, 0) AS earliness)) AS best")
-    )
-    leaks = best.where(f"best.similarity >= {search.threshold}")
-    return leaks.selectExpr("doc_id", "item_id", "best.similarity", "-best.earliness AS first_word")
+def _verified(candidates: DataFrame, texts: DataFrame, shingles: DataFrame, search: LeakSearch) -> DataFrame:
+    """The candidates whose `similarity` reaches the threshold. A text is read once, however many items it may hold."""
+    suspects = _worded(only(texts, candidates), "doc_id")
+    held = _shingles(suspects, ["doc_id"], _sizes(shingles) or [search.shingle_words]).drop("position").distinct()
+    wanted = candidates.join(shingles, "item")
+    compared = wanted.join(held.withColumn("is_held", F.lit(True)).hint("merge"), ["doc_id", *_WINDOW], "left")
+    similarity = F.expr("round(double(sum(IF(is_held, weight, 0))) / sum(weight), 9) AS similarity")
+    return compared.groupBy(*candidates.columns).agg(similarity).where(f"similarity >= {search.threshold}")

@@ -2,11 +2,12 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from candlemill.llm import decontamination
+from candlemill.llm import decontamination, queries
 from candlemill.llm.decontamination import LeakSearch, find_leaks, flag_contaminated
 from candlemill.session import staged
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_strays, words
@@ -33,7 +34,8 @@ def test_items_of_every_size_are_found_at_every_offset(spark):
     items = [prose(("item", length), length) for length in (7, 10, 11, 16, 17, 27, 43, 66, 67, 300)]
     plants = [(item, before) for item in range(len(items)) for before in range(5)]
     texts = [f"{prose(item, before)} {items[item].upper()}! {prose(before, 3 * item)}" for item, before in plants]
-    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, items), LeakSearch(index_rows=8000))
+    windows_alone = LeakSearch(index_rows=8000, backstop=False)
+    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, items), windows_alone)
     assert by_id(leaks, "item_id", "first_word", "similarity") == {n: (*plant, 1) for n, plant in enumerate(plants)}
 
 
@@ -51,7 +53,7 @@ def test_edited_copies_count_and_fragments_do_not(spark):
     ]
     benchmark = benchmark_of(spark, [" ".join(item), " ".join(item), None, "", "yes or no", *questions])
     found = by_id(flag_contaminated(with_strays(documents(spark, texts)), benchmark), "n_items", "similarity")
-    assert found == {0: (1, 0.9), 1: (1, 0.84), 2: (2, 1), **dict.fromkeys(range(3, len(texts)), (0, 0))}
+    assert found == {0: (1, 0.9), 1: (1, 0.84), 2: (2, 1), **dict.fromkeys(range(3, len(texts)), (0, 0)), 5: (1, 1)}
 
 
 def test_edits_at_every_place_and_offset_match_brute_force(spark):
@@ -72,11 +74,36 @@ def test_edits_at_every_place_and_offset_match_brute_force(spark):
         )
     ]
     texts = [words("before", before) + copy + words("after", 3) for copy in copies for before in range(4)]
-    leaks = find_leaks(documents(spark, list(map(" ".join, texts))), benchmark_of(spark, map(" ".join, items)))
-    found, expected = {leak[:2]: leak.similarity for leak in leaks.collect()}, true_leaks(texts, items)
+    tables = documents(spark, list(map(" ".join, texts))), benchmark_of(spark, map(" ".join, items))
+    found, expected = {leak[:2]: leak.similarity for leak in find_leaks(*tables).collect()}, true_leaks(texts, items)
     assert len(found) == len(expected)
     assert found == pytest.approx(expected)
 
+    by_windows = find_leaks(*tables, LeakSearch(backstop=False, crowd_items=len(items))).collect()
+    assert all(leak.by_windows and leak[:2] in expected for leak in by_windows)
+    assert len(by_windows) >= 0.95 * len(expected)
+
+
+def test_any_number_of_words_may_be_put_into_an_item(spark):
+    item = words("item", 40)
+    texts = [" ".join(item[:20] + words("between", count) + item[20:]) for count in (8, 16, 5000)]
+    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, [" ".join(item)]), LeakSearch(backstop=False))
+    assert by_id(leaks, "similarity") == dict.fromkeys(range(3), pytest.approx(32 / 36))
+
+
+def test_everything_is_clean_against_an_empty_benchmark(spark):
+    flags = flag_contaminated(documents(spark, ODD_TEXTS), benchmark_of(spark, []))
+    assert by_id(flags, "contaminated") == dict.fromkeys(range(len(ODD_TEXTS)), False)
+
+
+def test_the_query_equals_brute_force(spark, sample_dir):
+    docs = queries.read_corpus_table(spark, sample_dir, "documents").collect()
+    benchmark = queries.read_corpus_table(spark, sample_dir, "benchmark").collect()
+    texts, items = ([re.findall(r"[^\W_]+", row.text.lower()) for row in table] for table in (docs, benchmark))
+    leaks = Counter(docs[doc].doc_id for doc, _ in true_leaks(texts, items))
+    found = by_id(queries.benchmark_leaks(spark, sample_dir), "n_items", "n_by_windows")
+    assert leaks and found == {row.doc_id: (leaks[row.doc_id],) * 2 for row in docs}
+
 
 def test_very_long_and_repetitive_items_are_found(spark):
     essay, refrain = words("essay", 20_000), prose("refrain", 40)
@@ -96,12 +123,12 @@ def test_very_long_and_repetitive_items_are_found(spark):
     }
 
 
-def test_items_as_short_as_one_shingle_are_found_at_every_offset(spark):
-    items = [prose(("short", length), length) for length in (5, 6, 30, 4)]
+def test_items_as_short_as_one_word_are_found_at_every_offset(spark):
+    items = [prose(("short", length), length) for length in (5, 6, 30, 4, 3, 2, 1)]
     plants = [(item, before) for item in range(len(items)) for before in range(5)]
     texts = [f"{prose(item, before)} {items[item]} {prose(before, before % 2)}" for item, before in plants]
-    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, items))
-    assert by_id(leaks, "item_id", "first_word") == dict(enumerate(plants[:15]))
+    leaks = find_leaks(documents(spark, [*texts, items[3].partition(" ")[2]]), benchmark_of(spark, items))
+    assert by_id(leaks, "item_id", "first_word") == dict(enumerate(plants))
     with pytest.raises(ValueError, match="shingle_words"):
         LeakSearch(shingle_words=1)
 
@@ -125,7 +152,7 @@ def test_a_common_wording_does_not_pair_all_documents_with_all_items(spark, monk
     docs, benchmark = documents(spark, texts), benchmark_of(spark, questions)
 
     def leaks_and_pairs(search):
-        leaks = sorted(find_leaks(docs, benchmark, search).collect())
+        leaks = sorted(find_leaks(docs, benchmark, search).drop("by_windows").collect())
         return leaks, tables["leak-candidates"].select("doc_id", "item").distinct().count()
 
     leaks, pairs = leaks_and_pairs(LeakSearch())
