@@ -9,19 +9,24 @@ the source's next blocks. Blocks are ranges, never rows, and no text is shuffled
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import EARLIER, SO_FAR, exprs, literal, over
-from candlemill.llm.documents import TOKEN, join_by_id, quoted, texts_of
+from candlemill.llm.documents import TOKEN, join_by_id, texts_of
 from candlemill.session import shuffle_partitions, staged
 
+MIN_BLOCKS_PER_SOURCE = 256
+
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has `volume` times the tokens of the corpus, and passes over no source more than `max_passes` times."""
+    """The mix has `volume` times the tokens of the corpus, and passes over no source more than `max_passes` times.
+
+    A block has `block_tokens` tokens, or fewer where the smallest target would get too few blocks to come near it.
+    """
 
     volume: float = 1.5
     max_passes: int = 2
@@ -37,7 +42,8 @@ class Recipe:
 def document_sizes(docs: DataFrame) -> DataFrame:
     """`doc_id`, `source` and `size`, the number of tokens between white space.
 
-    A null text has size 0. A repeated row is one document, and a row without an id is none.
+    A null text has size 0, and one of any length is counted whole. A repeated row is one document, and a
+    row without an id is none.
     """
     sized = texts_of(docs, F.col("source")).selectExpr(
         "doc_id", "source", f"CAST(regexp_count(text, {literal(TOKEN)}) AS BIGINT) AS size"
@@ -61,6 +67,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     nothing. Equal quotients go to the source that sorts first. An empty table gives an empty plan.
     """
     targets = staged(source_targets(sizes, weights, recipe), "mix-targets")
+    smallest = targets.where("target > 0").selectExpr("coalesce(min(target), 0)").first()[0]
+    recipe = replace(recipe, block_tokens=min(max(int(smallest) // MIN_BLOCKS_PER_SOURCE, 1), recipe.block_tokens))
     # Lanes are stretches of the seeded order. They keep a big source out of one task and do not alter the order.
     lane_bits = (16 * shuffle_partitions(sizes)).bit_length()
     drawn = sizes.selectExpr("doc_id", "struct(source) AS party", "size", f"xxhash64({recipe.seed}L, doc_id) AS draw")
@@ -75,56 +83,66 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix as whole rows of `docs`: each appears once for every pass that takes its middle token."""
+    """The mix as whole rows of `docs`: each document appears once for every pass that takes its middle token.
+
+    Rows that repeat an id are one document.
+    """
     holds_middle = "piece -> piece.start <= size div 2 AND size div 2 < piece.start + piece.length"
-    copies = plan.selectExpr("doc_id", f"explode(filter(pieces, {holds_middle}))").select("doc_id")
-    return join_by_id(docs, copies).select(*map(quoted, docs.columns))
+    passes = plan.selectExpr("doc_id", f"size(filter(pieces, {holds_middle})) AS passes").where("passes > 0")
+    taken = join_by_id(docs.select("doc_id", F.struct("*").alias("row")), passes)
+    once_each = taken.groupBy("doc_id").agg(*exprs("first(row) AS row", "max(passes) AS passes"))
+    return once_each.selectExpr("inline(array_repeat(row, passes))")
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Each `party`, which is a source in a struct so that null can be joined, with its `source_size` and `target`.
 
-    Targets rise in proportion to the weights, and each stops at its cap. Supposing that the sources
-    that fill up soonest are full gives a level for the others; the highest such level is the true one.
+    Targets rise in proportion to the weights, and each stops at its cap.
     """
     party = F.expr("struct(source) AS party")
     totals = sizes.groupBy(party).agg(F.expr("sum(size) AS source_size"))
     given = weights.where("weight > 0").groupBy(party).agg(F.expr("CAST(max(weight) AS DOUBLE) AS weight"))
     capped = totals.join(given, "party", "left").selectExpr("*", f"{recipe.max_passes} * source_size AS cap")
+    levels = _with_level(capped, f"{float(recipe.volume)}D * sum(source_size) OVER ()", "weight", "cap")
+    return levels.selectExpr("party", "source_size", "nvl2(weight, least(cap, weight * level), 0D) AS target")
+
 
-    filling = "ORDER BY cap / weight NULLS LAST, party"
-    budget = f"{float(recipe.volume)}D * sum(source_size) OVER ()"
-    left = f"{budget} - coalesce(sum(cap) OVER ({filling} {EARLIER}), 0)"
-    open_weight = f"sum(weight) OVER (ORDER BY cap / weight DESC NULLS FIRST, party DESC {SO_FAR})"
-    levels = capped.selectExpr("*", f"({left}) / {open_weight} AS level")
-    target = "nvl2(weight, least(cap, weight * max(level) OVER ()), 0D)"
-    return levels.selectExpr("party", "source_size", f"{target} AS target")
+def _with_level(parties: DataFrame, total: str, weight: str, cap: str, among: str = "") -> DataFrame:
+    """Add the `level` at which the parties' shares `least(cap, weight * level)` add up to `total`, or all are full.
+
+    Supposing that the parties that fill up soonest are full gives a level for the others. The highest
+    such level is the true one.
+    """
+    full = f"coalesce(sum({cap}) OVER ({among} ORDER BY {cap} / {weight} NULLS LAST, party {EARLIER}), 0)"
+    open_weight = f"sum({weight}) OVER ({among} ORDER BY {cap} / {weight} DESC NULLS FIRST, party DESC {SO_FAR})"
+    supposed = parties.withColumn("level", F.expr(f"({total} - {full}) / {open_weight}"))
+    return supposed.withColumn("level", F.expr(f"max(level) OVER ({among})"))
 
 
 def shard_quotas(targets: DataFrame, recipe: Recipe) -> DataFrame:
     """For each `party` and `shard`, the `first_block` and the number of `blocks` that it supplies.
 
     The shards up to each one form a house. A larger house never takes a seat away, so the
-    differences are quotas. Two divisors settle all but about two seats per source, and only those
-    are ranked by their quotients.
+    differences are quotas. A source claims no more seats than it has `room` to fill with whole blocks,
+    and the rest go to the others. Two divisors settle all but about two seats per source, and only
+    those are ranked by their quotients.
     """
-    running = targets.where("target > 0").selectExpr(
-        "party", "target", "sum(target) OVER () AS votes", "count(*) OVER () AS parties"
-    )
-    seats_in_all = f"ceil(round(votes / {recipe.block_tokens}, 3))"
-    houses = running.selectExpr("*", f"explode(sequence(0, {recipe.shards - 1})) AS shard").selectExpr(
-        "*", f"{seats_in_all} * (shard + 1) div {recipe.shards} AS house"
-    )
-
-    def seats_by_divisor(margin: str) -> str:
-        return f"greatest(floor(target / votes * (house {margin}) + 0.5), 0)"
-
-    bounded = houses.selectExpr(
-        "*", f"{seats_by_divisor('- parties / 2')} AS sure", f"{seats_by_divisor('+ parties / 2')} AS most"
+    room = f"{recipe.max_passes} * source_size div {recipe.block_tokens} AS room"
+    seats_in_all = f"least(ceil(round(sum(target) OVER () / {recipe.block_tokens}, 3)), sum(room) OVER ())"
+    houses = (
+        targets.where("target > 0")
+        .selectExpr("party", "target", room)
+        .selectExpr("*", f"{seats_in_all} AS seats", "count(*) OVER () AS parties")
+        .selectExpr("*", f"explode(sequence(0, {recipe.shards - 1})) AS shard")
+        .selectExpr("*", f"seats * (shard + 1) div {recipe.shards} AS house")
     )
-    vacant = bounded.selectExpr("*", "house - sum(sure) OVER (PARTITION BY shard) AS vacant")
-    claims = vacant.selectExpr("*", "explode(sequence(sure, most)) AS seat").selectExpr(
-        "*", f"row_number() {over(['shard'], 'target / (2 * seat + 1) DESC, party')} AS place"
+    for bound, margin in (("sure", "- parties / 2"), ("most", "+ parties / 2")):
+        levels = _with_level(houses, f"house {margin}", "target", "room", "PARTITION BY shard")
+        houses = levels.selectExpr("*", f"least(greatest(floor(target * level + 0.5), 0), room) AS {bound}")
+    claims = (
+        houses.selectExpr("*", "house - sum(sure) OVER (PARTITION BY shard) AS vacant")
+        .selectExpr("*", "explode(sequence(sure, most)) AS seat")
+        .selectExpr("*", f"row_number() {over(['shard'], 'seat = room, target / (2 * seat + 1) DESC, party')} AS place")
     )
     won = claims.groupBy("shard", "party").agg(F.expr("max(sure) + count_if(place <= vacant) AS seats"))
     before = f"lag(seats, 1, 0) {over(['party'], 'shard')}"

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from candlemill.llm import queries
 from candlemill.llm.mixing import Recipe, document_sizes, mixed_documents, plan_mix, repeating_weights, shard_quotas
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_strays
 
@@ -45,18 +46,41 @@ def test_sources_come_near_their_capped_targets(spark):
     assert all(abs(copies[row.doc_id] * row.size - row.taken) <= (row.size + 1) / 2 for row in rows)
 
 
-def test_quotas_are_those_of_the_highest_quotients(spark):
+@pytest.mark.parametrize("size_of_a", [9000, 2200])
+def test_quotas_are_those_of_the_highest_quotients_among_sources_with_room(spark, size_of_a):
     votes = {"a": 5300.0, "b": 2400.0, "c": 2400.0, "d": 130.0, "e": 10.0}
+    sizes = dict.fromkeys(votes, 9000) | {"a": size_of_a}
     seats, expected = Counter(), Counter()
     for seat in range(40):
-        winner = max(votes, key=lambda party: votes[party] / (2 * seats[party] + 1))
+        with_room = [party for party in votes if 256 * (seats[party] + 1) <= 2 * sizes[party]]
+        winner = max(with_room, key=lambda party: votes[party] / (2 * seats[party] + 1))
         seats[winner] += 1
         expected[winner, seat // 10] += 1
-    targets = spark.createDataFrame(list(votes.items()), "party STRING, target DOUBLE")
+    rows = [(party, votes[party], sizes[party]) for party in votes]
+    targets = spark.createDataFrame(rows, "party STRING, target DOUBLE, source_size BIGINT")
     quotas = shard_quotas(targets, Recipe(shards=4, block_tokens=256)).collect()
     assert {(row.party, row.shard): row.blocks for row in quotas if row.blocks} == expected
 
 
+def test_many_small_sources_fill_the_whole_mix(spark):
+    sizes = spark.range(60).selectExpr("id AS doc_id", "string(id) AS source", "10L AS size")
+    plan = plan_mix(sizes, repeating_weights(sizes, (5, 2, 1))).collect()
+    assert sum(row.taken for row in plan) == 900
+    assert all(abs(row.taken - row.target) < 1 for row in plan)
+
+
+def test_the_query_reaches_the_targets_of_repeated_resharing(spark, sample_dir):
+    totals, taken = Counter(), Counter()
+    for row in queries.read_corpus_table(spark, sample_dir, "documents").collect():
+        totals[row.source] += len(row.text.encode().split())
+    targets = reshared_targets(totals, {source: (5, 2, 1)[n % 3] for n, source in enumerate(sorted(totals))})
+    for row in queries.source_mix(spark, sample_dir).collect():
+        assert row.target == pytest.approx(targets[row.source]) and row.taken <= 2 * row.size
+        taken[row.source] += row.taken
+    assert taken == pytest.approx(targets, rel=0.01)
+    assert taken.total() == pytest.approx(1.5 * totals.total(), abs=Recipe.block_tokens)
+
+
 def test_the_seed_alone_chooses_the_documents_and_unweighted_sources_give_nothing(spark):
     sizes = spark.range(300).selectExpr("id AS doc_id", "IF(id < 200, 'web', 'other') AS source", "10L AS size")
     weights = spark.createDataFrame([("web", 1)], "source STRING, weight INT")
