@@ -5,8 +5,9 @@
 3. Each block gets its own graph, and each node's adjacency lists are united into one flat graph.
 4. Every node is searched in each block of its shards: greedily from the block's medoid, and then
    outwards for as long as neighbours are in range. Finds are verified in double precision.
-5. Samples of nodes are compared with all nodes, until enough of them have links outside cliques. If
-   recall falls short, all is redone more widely.
+5. One bounded sample of nodes is compared with all nodes. Real links may be rare, so the sample also gets
+   *probes*: its vectors, turned to just inside the threshold. They are searched like nodes, but have no
+   copies and join nothing. If recall falls short, all is redone more widely, and in the end exactly.
 
 Tasks return counts and spanning stars, so a group of near copies never becomes rows of pairs. Where
 more than a block of nodes lie so close to one centre that they must all be linked, they form a
@@ -15,9 +16,9 @@ more than a block of nodes lie so close to one centre that they must all be link
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,10 @@ from candlemill.session import spread, staged
 # The search runs in single precision, so it admits a little more than the verification will.
 _SEARCH_MARGIN = 1e-4
 _PLACE = ("shard", "clique", "block", "blocks", "first_block", "own_blocks")
+# How far a probe's cosine lies above the threshold, as a share of the way from there to 1.
+_PROBE_DEPTH = (0.02, 0.2)
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -50,8 +55,9 @@ class GraphSearch:
     """Vectors are linked when their cosine is at least `min_cosine`.
 
     A block has about `block_rows` nodes with `degree` neighbours each. `overlap` and `beam` buy recall.
-    It is measured on `audited` nodes at a time, until `witnesses` of them have links but fewer than a
-    clique's members do, or no node is left. It must reach `min_recall` within so many `attempts`.
+    It is measured on `audited` nodes and as many probes, and must reach `min_recall` within so many `attempts`.
+    Otherwise the search becomes `exact`: it uses no shards and no graph, and sets each block against each
+    other one. That finds every link in bounded memory, but takes quadratic time.
     """
 
     min_cosine: float = 0.95
@@ -62,7 +68,7 @@ class GraphSearch:
     audited: int = 1000
     min_recall: float = 0.95
     attempts: int = 4
-    witnesses: int = 100
+    exact: bool = False
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
@@ -70,8 +76,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing;
     nor are vectors of different lengths. A repeated row is one vector, a row without an id is none,
-    other columns are ignored, and an empty table gives an empty result. `recall` is null if no two
-    distinct vectors are linked, so that there was nothing to find.
+    other columns are ignored, and an empty table gives an empty result. `recall` is null if the sample
+    has neither a link nor a probe, as when no vector has two components.
     """
     is_finite = "x -> x IS NOT NULL AND abs(x) < double('inf')"
     usable = f"forall(embedding, {is_finite}) AND exists(embedding, x -> x != 0)"
@@ -98,36 +104,43 @@ def near_duplicate_vectors(embeddings: DataFrame, search: GraphSearch = GraphSea
 
 
 def _audited_findings(nodes: DataFrame, search: GraphSearch) -> tuple[DataFrame, float | None]:
-    truth = _audit(nodes, search)
+    if search.exact:
+        return staged(_findings(nodes, search), "vector-findings"), 1.0
+    sample = nodes.orderBy(F.xxhash64("vec_id")).limit(search.audited).toArrow()
+    probes = staged(_probes(sample, nodes, search), "vector-probes")
+    audited = pa.concat_tables([sample, probes.toArrow()], promote_options="permissive")
+    counts = _true_link_counts(audited, nodes, search).join(probes.select("vec_id", "copies"), "vec_id", "left")
+    # Each sort is judged apart, or the counted links of a clique would hide what the search has missed.
+    sort = f"struct(copies IS NOT NULL AS is_probe, links >= {search.block_rows} AS is_crowded) AS sort"
+    truth = staged(counts.selectExpr("vec_id", "links", sort), "vector-audit")
     for _ in range(search.attempts):
-        findings = staged(_findings(nodes, search), "vector-findings")
+        findings = staged(_findings(nodes.unionByName(probes), search), "vector-findings")
         found = findings.groupBy("vec_id").agg(F.expr("sum(linked) AS found"))
         compared = truth.join(found, "vec_id", "left").fillna(0)
         # Large groups hold most links, so the recall of the average node counts as well as that of all links.
-        # Witnesses are judged apart, or the counted links of a clique would hide what the search has missed.
         lower = F.expr("least(sum(found) / sum(links), avg(found / links), 1D) AS recall")
-        recall = compared.groupBy("is_witness").agg(lower).selectExpr("min(recall)").first()[0]
-        if recall is None:
-            return findings, None
-        if recall >= search.min_recall:
-            return findings, round(recall, 6)
+        recall = compared.groupBy("sort").agg(lower).selectExpr("round(min(recall), 6)").first()[0]
+        if recall is None or recall >= search.min_recall:
+            return findings, recall
+        log.warning("recall is only %.3f with %s", recall, search)
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
-    raise RuntimeError(f"recall is {recall:.3f} after {search.attempts} attempts; raise degree or block_rows")
+    return _audited_findings(nodes, replace(search, exact=True))
 
 
-def _audit(nodes: DataFrame, search: GraphSearch) -> DataFrame:
-    """Each audited `vec_id` that has `links`, and whether it `is_witness`: it has too few to be in a clique."""
-    ranked = nodes.selectExpr("vec_id", "embedding", "xxhash64(vec_id) AS rank")
-    waiting, parts, witnesses = ranked, [], 0
-    while True:
-        sample = waiting.orderBy("rank").limit(search.audited).toArrow()
-        counts = _true_link_counts(sample, nodes, search).selectExpr("*", f"links < {search.block_rows} AS is_witness")
-        parts.append(staged(counts, "vector-audit"))
-        witnesses += parts[-1].where("is_witness").count()
-        if witnesses >= search.witnesses or len(sample) < max(search.audited, 1):
-            return reduce(DataFrame.union, parts)
-        # The hash of a single 64-bit number is one-to-one, so no two nodes share a rank.
-        waiting = ranked.where(F.col("rank") > pc.max(sample["rank"]).as_py())
+def _probes(sample: pa.Table, nodes: DataFrame, search: GraphSearch) -> DataFrame:
+    """Each sampled vector, turned in a random direction, as a node with an unused id and no copies."""
+    random, turned = np.random.default_rng(0), []
+    for _, points in _by_length(sample):
+        if points.shape[1] > 1:
+            aside = random.normal(size=points.shape)
+            aside -= points * (aside * points).sum(axis=1, keepdims=True)
+            cosines = search.min_cosine + (1 - search.min_cosine) * random.uniform(*_PROBE_DEPTH, (len(points), 1))
+            aside *= np.sqrt(1 - cosines**2) / np.linalg.norm(aside, axis=1, keepdims=True)
+            turned += (cosines * points + aside).tolist()
+    ids = random.integers(-(2**63), 0, len(turned))
+    columns = {"vec_id": ids, "embedding": pa.array(turned, pa.list_(pa.float64())), "copies": np.zeros_like(ids)}
+    probes = nodes.sparkSession.createDataFrame(pa.table(columns)).join(nodes, "vec_id", "left_anti")
+    return probes.withColumn("embedding", F.col("embedding").cast("ARRAY<FLOAT>"))
 
 
 def _true_link_counts(sample: pa.Table, nodes: DataFrame, search: GraphSearch) -> DataFrame:
@@ -155,7 +168,10 @@ def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np
 
 def _findings(nodes: DataFrame, search: GraphSearch) -> DataFrame:
     """For each tile and node with links in it: the nodes and copies `linked`, and the `least` id they lead to."""
-    shards = overlapping_shards(nodes, search.block_rows, search.overlap, search.min_cosine)
+    if search.exact:
+        shards = nodes.selectExpr("vec_id", "CAST(size(embedding) AS BIGINT) AS shard", "false AS is_core")
+    else:
+        shards = overlapping_shards(nodes, search.block_rows, search.overlap, search.min_cosine)
     cliques = staged(_cliques(shards, search), "vector-cliques")
     places = _places(shards.drop("is_core").join(cliques, "vec_id", "left"), search)
 
@@ -188,8 +204,10 @@ def _cliques(shards: DataFrame, search: GraphSearch) -> DataFrame:
 
 def _within(cliques: DataFrame, nodes: DataFrame) -> DataFrame:
     members = cliques.join(nodes, "vec_id").drop("embedding")
-    totals = members.groupBy("clique").agg(*exprs("count(*) AS size", "sum(copies) AS weight", "min(vec_id) AS least"))
-    return join_totals(members, totals, ["clique"]).selectExpr("vec_id", "size - 1", "weight - copies", "least")
+    sums = exprs("count_if(copies > 0) AS size", "sum(copies) AS weight", "min(IF(copies > 0, vec_id, NULL)) AS least")
+    return join_totals(members, members.groupBy("clique").agg(*sums), ["clique"]).selectExpr(
+        "vec_id", "size - least(copies, 1)", "weight - copies", "IF(copies > 0, least, vec_id)"
+    )
 
 
 def _places(members: DataFrame, search: GraphSearch) -> DataFrame:
@@ -208,6 +226,9 @@ def _places(members: DataFrame, search: GraphSearch) -> DataFrame:
 
 def _flat_graph(members: DataFrame, search: GraphSearch) -> DataFrame:
     """Each `vec_id` with the union of its `neighbours` in all of its `places`."""
+    place = F.struct(*_PLACE)
+    if search.exact:
+        return members.select("vec_id", F.array("vec_id").alias("neighbours"), F.array(place).alias("places"))
 
     def build(block: pa.Table) -> pa.Table:
         block = block.sort_by("vec_id")
@@ -219,9 +240,9 @@ def _flat_graph(members: DataFrame, search: GraphSearch) -> DataFrame:
 
     keys = ["shard", "block"]
     schema = "".join(f"{name} BIGINT, " for name in ("vec_id", *_PLACE)) + "neighbours ARRAY<BIGINT>"
-    united = exprs(
-        "sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours",
-        f"collect_list(struct({', '.join(_PLACE)})) AS places",
+    united = (
+        F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"),
+        F.collect_list(place).alias("places"),
     )
     return spread(members, keys).groupBy(*keys).applyInArrow(build, schema).groupBy("vec_id").agg(*united)
 
@@ -232,32 +253,42 @@ def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
     linked = np.zeros((len(ids), len(ids)), bool)
     if len(indexed) and len(asking):
         points, queries = exact[indexed].astype(np.float32), exact[asking].astype(np.float32)
-        sources, targets = _edges_within(tile.take(indexed))
-        nearest_first = np.argsort(-dot_products(points, sources, points, targets), kind="stable")
-        graph = both_ways(sources[nearest_first], targets[nearest_first], len(points), 3 * search.degree)
-        adjacent = np.zeros((len(points), len(points)), bool)
-        adjacent[sources, targets] = adjacent[targets, sources] = True
-
-        seeds = greedy_search(points, graph, queries, search.beam)
-        if indexed[0] == asking[0]:
-            seeds = np.column_stack([seeds, np.arange(len(points))])
-        rows, columns = np.nonzero(expand_range(points, adjacent, queries, seeds, search.min_cosine - _SEARCH_MARGIN))
+        rows, columns = np.nonzero(_in_range(tile.take(indexed), points, queries, indexed[0] == asking[0], search))
         rows, columns = asking[rows], indexed[columns]
         verified = (dot_products(exact, rows, exact, columns) >= search.min_cosine) & (rows != columns)
         linked[rows[verified], columns[verified]] = linked[columns[verified], rows[verified]] = True
 
     involved = np.flatnonzero(linked.any(axis=1))
     tile, linked = tile.take(involved), linked[np.ix_(involved, involved)]
-    counted = linked & ~_share_a_smaller_shard(tile)
+    is_real = tile["copies"].to_numpy() > 0
+    counted = linked & is_real & ~_share_a_smaller_shard(tile)
     columns = {
         "vec_id": ids[involved],
         "linked": counted.sum(axis=1),
         "linked_copies": counted @ tile["copies"].to_numpy(),
-        "least": ids[involved][least_connected(linked)],
+        "least": ids[involved][least_connected(linked & is_real & is_real[:, None])],
     }
     return pa.table(columns)
 
 
+def _in_range(
+    block: pa.Table, points: np.ndarray, queries: np.ndarray, is_own: bool, search: GraphSearch
+) -> np.ndarray:
+    """For each query, which of a block's `points` may be linked with it. The block's own also start at themselves."""
+    if search.exact:
+        return queries @ points.T >= search.min_cosine - _SEARCH_MARGIN
+    sources, targets = _edges_within(block)
+    nearest_first = np.argsort(-dot_products(points, sources, points, targets), kind="stable")
+    graph = both_ways(sources[nearest_first], targets[nearest_first], len(points), 3 * search.degree)
+    adjacent = np.zeros((len(points), len(points)), bool)
+    adjacent[sources, targets] = adjacent[targets, sources] = True
+
+    seeds = greedy_search(points, graph, queries, search.beam)
+    if is_own:
+        seeds = np.column_stack([seeds, np.arange(len(points))])
+    return expand_range(points, adjacent, queries, seeds, search.min_cosine - _SEARCH_MARGIN)
+
+
 def _edges_within(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The edges of the flat graph whose ends both lie in the block, as row numbers."""
     neighbours = block["neighbours"].combine_chunks()

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm import embedding_dedup
+from candlemill.llm import embedding_dedup, queries
 from candlemill.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from candlemill.llm.proximity_graph import NONE, robust_prune
 from candlemill.llm.vector_shards import overlapping_shards
@@ -55,7 +55,7 @@ def test_the_audit_widens_a_search_that_misses_links(spark):
 
 
 @pytest.mark.parametrize("clique", [0, 100])
-def test_the_audit_notices_one_lost_pair_beyond_its_first_sample(spark, monkeypatch, clique):
+def test_a_search_that_loses_one_pair_beyond_the_sample_is_redone_exactly(spark, monkeypatch, clique):
     draw = np.random.default_rng(3)
     points = draw.normal(size=(300, 32))
     points[:clique] = 1 + 0.01 * points[:clique]
@@ -64,14 +64,41 @@ def test_the_audit_notices_one_lost_pair_beyond_its_first_sample(spark, monkeypa
     table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(points)}))
     counted = [(vec_id, clique - 1, clique - 1, min(ids[:clique])) for vec_id in ids[:clique]]
     findings = spark.createDataFrame(counted, "vec_id BIGINT, linked BIGINT, linked_copies BIGINT, least BIGINT")
-    monkeypatch.setattr(embedding_dedup, "_findings", lambda nodes, search: findings)
-    with pytest.raises(RuntimeError, match="recall is 0.000"):
-        near_duplicate_vectors(table, GraphSearch(block_rows=64, audited=150, attempts=1))
+    real = embedding_dedup._findings
+    monkeypatch.setattr(embedding_dedup, "_findings", lambda nodes, how: real(nodes, how) if how.exact else findings)
+    found = by_id(near_duplicate_vectors(table, GraphSearch(block_rows=64, audited=150, attempts=1)), "n_links")
+    assert found == dict(zip(ids, true_links(points).sum(axis=1)))
 
 
-def test_recall_is_null_without_links(spark):
-    table = spark.createDataFrame(pa.table({"vec_id": np.arange(8), "embedding": list(np.eye(8))}))
-    assert by_id(near_duplicate_vectors(table), "n_links", "recall") == dict.fromkeys(range(8), (0, None))
+def test_without_links_one_bounded_pass_measures_recall_and_no_probe_shows(spark, monkeypatch):
+    samples, count_links = [], embedding_dedup._true_link_counts
+
+    def remember(sample, *others):
+        samples.append(len(sample))
+        return count_links(sample, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_true_link_counts", remember)
+    # Neighbours on the circle are just too far apart for a link, so every probe there lies in reach of two.
+    angles = np.linspace(0, 2 * np.pi, 19, endpoint=False)
+    vectors = [*np.column_stack([np.cos(angles), np.sin(angles)]), *np.eye(41)]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(60), "embedding": vectors}))
+    found = near_duplicate_vectors(table, GraphSearch(audited=25))
+    assert by_id(found, "n_links", "kept", "recall") == dict.fromkeys(range(60), (0, True, 1))
+    assert samples == [2 * 25]
+
+
+def test_the_exact_search_equals_brute_force(spark):
+    points = clustered_points()
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+    found = by_id(near_duplicate_vectors(table, GraphSearch(block_rows=400, exact=True)), "n_links", "component_id")
+    links = true_links(points)
+    assert found == dict(enumerate(zip(links.sum(axis=1), least_reachable(len(points), zip(*np.nonzero(links))))))
+
+
+def test_the_query_equals_brute_force(spark, sample_dir):
+    vectors = by_id(queries.read_corpus_table(spark, sample_dir, "embeddings"), "embedding")
+    links = true_links(np.array(list(vectors.values())))
+    assert by_id(queries.embedding_dedup(spark, sample_dir), "n_links") == dict(zip(vectors, links.sum(axis=1)))
 
 
 def test_a_third_of_the_vectors_in_one_group_leaves_no_shard_large_outside_its_core(spark):
