@@ -43,10 +43,13 @@ NOTICES = (
         "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
         "Documentation License",
     ),
-    Template(
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation",
+    *(
+        Template(
+            label,
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{name} Public License as published by the Free Software Foundation",
+        )
+        for label, name in {"gpl": "General", "agpl": "Affero General", "lgpl": "Lesser General"}.items()
     ),
     Template(
         "isc",

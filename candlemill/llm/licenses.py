@@ -35,13 +35,14 @@ def scan_licenses(
 
     A span (`first_word`, `last_word`, `label`, `score`) counts words from 0. Its score is the number
     of template words that it holds in order, over the length of the template or of the span,
-    whichever is greater. `max_shift` is the most words that one edit may insert or delete.
+    whichever is greater. `max_shift` is the most words that one edit may insert or delete. Where several
+    notices fit the same stretch, only the best count, so a license is not also taken for its near relatives.
 
     `n_base`, `first_word`, `last_word` and `base_labels` cover the exact templates alone: the number
     of places, their smallest and largest start, and their labels. Labels are distinct, sorted and
     joined by commas. Without a find, as in a null or empty text, they are empty, the starts null and
-    the score 0. A repeated row is one document, a row without an id is none, and an empty table
-    gives an empty result.
+    the score 0. A text of any length is read whole. A repeated row is one document, a row without an id
+    is none, and an empty table gives an empty result.
     """
     hits = staged(_hits(texts_of(docs), templates), "license-hits")
     spans = _verified_spans(_bands(hits.where("template IS NOT NULL"), max_shift), min_score)
@@ -133,7 +134,19 @@ def _verified_spans(bands: DataFrame, min_score: float) -> DataFrame:
         .groupBy(*_SPAN, "label", "exact", "template_words")
         .agg(*exprs("CAST(min(position) AS BIGINT) AS start", "max(position + width) AS stop", "sum(gained) AS held"))
     )
-    scored = spans.selectExpr("*", "held / greatest(template_words, stop - start) AS score")
     # A name of a few words means something else without one of them.
-    needed = f"IF(exact OR template_words <= {2 * GRAM_WORDS}, 1, {min_score})"
-    return scored.where(f"score >= {needed}").select("doc_id", "label", "exact", "start", "stop", "score")
+    is_name = f"exact OR template_words <= {2 * GRAM_WORDS} AS is_name"
+    scored = spans.selectExpr("*", "held / greatest(template_words, stop - start) AS score", is_name)
+    return _without_lesser_rivals(scored.where(f"score >= IF(is_name, 1, {min_score})"))
+
+
+def _without_lesser_rivals(spans: DataFrame) -> DataFrame:
+    """Notices are rivals if one's middle lies inside an earlier one. Names always stay."""
+    keys, order = ["doc_id", "is_name"], "start, stop, template"
+    joins_earlier = f"(start + stop) / 2 < max(stop) {over(keys, order, EARLIER)}"
+    best = (
+        spans.selectExpr("*", f"IF({joins_earlier}, NULL, start) AS opens")
+        .selectExpr("*", f"max(opens) {over(keys, order, SO_FAR)} AS stretch")
+        .selectExpr("*", f"max(score) {over([*keys, 'stretch'], 'score DESC')} AS best")
+    )
+    return best.where("is_name OR score = best").select("doc_id", "label", "exact", "start", "stop", "score")

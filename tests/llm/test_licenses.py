@@ -41,6 +41,13 @@ def test_an_edited_notice_is_found_on_neighbouring_diagonals(spark):
     assert found[5][:2] == ("cc-by", "cc-by,cc-by-nc")
 
 
+def test_a_notice_is_not_also_taken_for_its_near_relatives(spark):
+    notices = {notice.label: notice.text for notice in NOTICES}
+    texts = [notices["gpl"], notices["agpl"], notices["lgpl"].replace("program", "library")]
+    found = by_id(scan_licenses(documents(spark, [*texts, " ".join(texts[1:])])), "labels")
+    assert found == {0: "gpl", 1: "agpl", 2: "lgpl", 3: "agpl,lgpl"}
+
+
 def test_templates_need_words(spark):
     with pytest.raises(ValueError, match="must hold a word"):
         scan_licenses(documents(spark, []), [Template("none", "...")])
