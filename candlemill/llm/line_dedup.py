@@ -25,8 +25,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
 
     A line's key is the line without white space at its ends and with A-Z in lower case. A key of at
     least `min_length` code points stays only in the smallest `doc_id` that holds it, however often
-    it occurs there. A null or empty text is one empty line. A repeated row is one document, a row
-    without an id is none, and an empty table gives an empty result.
+    it occurs there. A null or empty text is one empty line, and one of any length is split whole. A
+    repeated row is one document, a row without an id is none, and an empty table gives an empty result.
     """
     lines = staged(_line_hashes(texts_of(docs), min_length), "line-hashes")
     dropped = _later_occurrences(lines.where("high IS NOT NULL").drop("n_lines"))

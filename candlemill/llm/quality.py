@@ -56,8 +56,8 @@ def judge_quality(docs: DataFrame, model: Classifier, host: Column, path: Column
     `text_quality` rests on the text alone, `site_quality` on the site's other documents alone, and
     `quality` on both. `toxicity` rests on the text. A document is `kept` if it is probably good and
     probably not toxic; a tie keeps it. A null or blank text has quality 0 and says nothing about its
-    site. A null host or path is a group like any other. Repeated rows get the same answer, a row
-    without an id is no document, and an empty table gives an empty result.
+    site. A null host or path is a group like any other. A text of any length is scored whole. Repeated
+    rows get the same answer, a row without an id is no document, and an empty table gives an empty result.
     """
     located = texts_of(docs, F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path"))
     scored = staged(_evidence(located, model), "quality-evidence")

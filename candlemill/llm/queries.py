@@ -18,7 +18,6 @@ from candlemill.llm.mixing import document_sizes, plan_mix, repeating_weights
 from candlemill.llm.personal_data import STRICT_FORMS, find_personal_data
 from candlemill.llm.quality import judge_quality, train_quality_model
 from candlemill.llm.sharding import shuffle_into_shards
-from candlemill.llm.suffix_dedup import remove_spans, repeated_spans
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -54,6 +53,9 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 50 bytes that an earlier one holds."""
+    # Only this operator needs zstandard, so the other queries work without it.
+    from candlemill.llm.suffix_dedup import remove_spans, repeated_spans
+
     docs = read_corpus_table(spark, data_dir, "documents")
     cleaned = remove_spans(docs, repeated_spans(docs))
     return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")

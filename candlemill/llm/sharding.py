@@ -34,7 +34,8 @@ def shuffle_into_shards(
     The result depends on the rows and the arguments alone, not on files, partitions or retries.
     Rows are dealt to senders by `key`, so copies and big sources do not gather. Null and repeated keys
     are rows like any other, and a key that many rows share is scattered over all senders. Columns
-    named `shard` or `slot` are replaced. With fewer rows than shards, the last shards stay empty.
+    named `shard` or `slot` are replaced. With fewer rows than shards, the last shards stay empty, and an
+    empty table gives an empty result. A row counts as one, whether its text is null, empty or very long.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")

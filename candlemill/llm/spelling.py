@@ -183,7 +183,7 @@ def _vectors(code_points: np.ndarray, lengths: np.ndarray, groups: int) -> np.nd
 
 
 class _Trie:
-    """Words of one length. `children[level][node, count]` is the next node, or -1, and `leaves` has each word's leaf."""
+    """Words of one length. `children[level][node, count]` is the next node or -1, and `leaves` has each word's leaf."""
 
     def __init__(self, letters: np.ndarray, groups: int) -> None:
         self.letters, self.children = letters, []

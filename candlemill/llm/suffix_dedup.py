@@ -46,9 +46,10 @@ def repeated_spans(
     """Each `doc_id` that loses something, with the sorted `starts` and `stops` of its maximal runs of removed bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of `min_bytes` bytes that a smaller `doc_id`
-    holds too. Repeats within one document stay. Null, empty and shorter texts lose nothing. A repeated
-    row is one document and a row without an id is none. `bucket_bytes` of the corpus share a bucket,
-    and a task writes to `max_fan_out` buckets at most; neither alters the result.
+    holds too. Repeats within one document stay. Null, empty and shorter texts lose nothing, and a very long
+    one is searched whole, in overlapping segments. A repeated row is one document, a row without an id is
+    none, and an empty table gives an empty result. `bucket_bytes` of the corpus share a bucket, and a
+    task writes to `max_fan_out` buckets at most; neither alters the result.
     """
     if not 8 <= min_bytes <= 4096 or max_fan_out < 2:
         raise ValueError("min_bytes must lie between 8 and 4096, and max_fan_out must be at least 2")

@@ -20,7 +20,8 @@ PLAIN_FORMS = {
 def is_valid(kind: str, value: str) -> bool:
     digits = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
     if kind == "card":
-        return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 16 <= len(digits) <= 19 and checksum % 10 == 0
     if kind == "ip":
         return max(map(int, value.split("."))) <= 255
     return kind == "email" or 8 <= len(digits) <= 15

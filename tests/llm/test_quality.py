@@ -71,6 +71,35 @@ def test_sparse_sites_shrink_to_the_global_mean_and_paths_to_their_host(spark):
     assert means == pytest.approx({(1, 0): 0.9, (2, 0): 0.3, (2, 1): 0.6, (2, 2): 0.45, (3, 0): 0.6}, abs=0.01)
 
 
+def test_posteriors_equal_a_document_by_document_computation(spark, sample_dir):
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = train_quality_model(docs, labels)
+    table = docs.toArrow()
+    junk_odds = model.log_odds(Texts.of(table["text"]))[:, 0]
+    chance, draw = 1 / (1 + np.exp(junk_odds)), np.random.default_rng(0)
+    host, path = (draw.integers(count, size=len(table)) * (chance > 0.5) for count in (7, 3))
+
+    def strength(group: np.ndarray, parent: np.ndarray) -> float:
+        """One-way analysis of variance, with groups nested in their parents."""
+        same, family = group[:, None] == group, parent[:, None] == parent
+        group_mean, family_mean = same @ chance / same.sum(axis=1), family @ chance / family.sum(axis=1)
+        within = ((chance - group_mean) ** 2).sum() / (len(chance) - len(set(group)))
+        excess = ((group_mean - family_mean) ** 2).sum() - (len(set(group)) - len(set(parent))) * within
+        return max(within * (len(chance) - (same.sum(axis=1) / family.sum(axis=1)).sum()) / excess, 1)
+
+    prior = chance.mean()
+    for group, parent in ((host, 0 * host), (10 * host + path, host)):
+        others, weight = (group[:, None] == group) & ~np.eye(len(group), dtype=bool), strength(group, parent)
+        prior = (others @ chance + weight * prior) / (others.sum(axis=1) + weight)
+    prior = prior.clip(0.01, 0.99)
+    odds = prior / (1 - prior) * np.exp(model.prior_odds[0] - junk_odds)
+
+    placed = spark.createDataFrame(table.append_column("host", [host]).append_column("path", [path]))
+    found = by_id(judge_quality(placed, model, F.col("host"), F.col("path")), "site_quality", "quality")
+    in_order = np.array([found[doc_id] for doc_id in table["doc_id"].to_pylist()])
+    assert in_order == pytest.approx(np.column_stack([prior, odds / (1 + odds)]), abs=1e-5)
+
+
 def test_a_url_gives_host_and_path(spark):
     urls = spark.createDataFrame([("https://Blog.example.org/en/12?x=1",), ("not a url",), (None,)], "url STRING")
     assert urls.select(*url_site(F.col("url"))).collect() == [("blog.example.org", "en"), (None, None), (None, None)]

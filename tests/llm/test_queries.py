@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline over whole data folders."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,12 +37,39 @@ def test_query_matches_its_definition(spark, sample_dir, query, definition):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.license_scan, queries.passage_dedup, queries.embedding_dedup, queries.line_dedup, corpus_pipeline.run],
+    [
+        *(queries.license_scan, queries.minhash_dedup, queries.shard_manifest, queries.passage_dedup),
+        *(queries.benchmark_leaks, queries.embedding_dedup, queries.source_mix, queries.document_quality),
+        *(queries.line_dedup, queries.personal_data, corpus_pipeline.run),
+    ],
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows(spark, sample_dir, name, stage):
+    docs, labels, benchmark = (
+        queries.read_corpus_table(spark, sample_dir, table) for table in ("documents", "labels", "benchmark")
+    )
+    good = docs.join(labels, "doc_id").where("quality = 1 AND toxic = 0 AND n_chars > 2000").orderBy("doc_id").first()
+    odd = with_strays(with_strays(documents(spark, [good.text, *ODD_TEXTS, benchmark.first().text])))
+    result = stage(spark, odd, sample_dir)
+    assert result.columns == odd.columns + ["shard", "slot"] * (name == "sharding")
+
+    given, kept = (Counter(row[: len(odd.columns)] for row in table.collect()) for table in (odd, result))
+    with_id = {row: count for row, count in given.items() if row[0] is not None}
+    (repeated,) = (row for row in with_id if row[0] == 0)
+    with_words = {row for row in with_id if (row[1] or "").strip()}
+    assert {
+        "quality": kept[repeated] == 4 and set(kept) <= with_words,
+        "near_dedup": kept == dict.fromkeys(with_id, 1),
+        "decontamination": kept == {row: count for row, count in with_id.items() if row[0] <= len(ODD_TEXTS)},
+        "mixing": set(kept) == with_words and set(kept.values()) <= {1, 2},
+        "sharding": kept == given,
+    }[name]
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     odd = with_strays(documents(spark, ODD_TEXTS[::-1]))
     docs = queries.read_corpus_table(spark, sample_dir, "documents")

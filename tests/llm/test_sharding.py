@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from candlemill.llm.sharding import (
+    MIN_PARTITIONS,
     deal_to_senders,
     draw_without_replacement,
     matrix_rows,
@@ -51,6 +53,32 @@ def test_a_null_key_and_a_repeated_row_that_each_hold_a_third_are_scattered(spar
     assert places(docs.repartition(5)) == first
 
 
+def test_the_shuffle_equals_a_plain_deal_by_the_same_matrix(spark):
+    shards, seed, receiver_rows = 4, 5, 3
+
+    def spark_hash(*fields: np.generic) -> int:
+        value = 42
+        for field in fields:
+            value = xxh64_intdigest(field.tobytes(), value)
+        return (value + 2**63) % 2**64 - 2**63
+
+    def permuted(cards: list[tuple], step: bytes) -> list[tuple]:
+        return sorted(cards, key=lambda card: spark_hash(np.int64(seed), np.bytes_(step), *card[:2]))
+
+    hands, piles = [[] for _ in range(MIN_PARTITIONS)], [[] for _ in range(MIN_PARTITIONS)]
+    for doc_id in range(receiver_rows * MIN_PARTITIONS):
+        sender = spark_hash(np.int64(doc_id)) % MIN_PARTITIONS
+        hands[sender].append((np.int64(sender), np.int32(len(hands[sender]) + 1), doc_id))
+    supply, demand = np.array([len(hand) for hand in hands]), np.full(MIN_PARTITIONS, receiver_rows)
+    for hand, counts in zip(hands, matrix_rows(supply, demand, seed, range(MIN_PARTITIONS)), strict=True):
+        for card, receiver in zip(permuted(hand, b"sender"), np.repeat(np.arange(MIN_PARTITIONS), counts), strict=True):
+            piles[receiver].append(card)
+
+    result = shuffle_into_shards(spark.range(supply.sum()).toDF("doc_id"), shards, seed).collect()
+    in_order = [row.doc_id for row in sorted(result, key=lambda row: (row.shard, row.slot))]
+    assert in_order == [doc_id for pile in piles for *_, doc_id in permuted(pile, b"receiver")]
+
+
 def test_tasks_draw_rows_of_one_matrix_with_exact_margins():
     supply, demand = np.array([5, 0, 40, 7, 8]), np.array([20, 21, 19, 0])
     matrix = np.stack(list(matrix_rows(supply, demand, 3, range(5))))

@@ -53,8 +53,8 @@ def test_a_leaf_of_anagrams_is_divided_and_loses_nothing(spark):
 
 def test_chains_ties_and_rows_that_are_no_words(spark):
     chain = [("spelling" + "s" * more, 10**more) for more in range(7)]
-    tied = [("colour", 1), ("colour", 1), ("color", 20), ("colours", 20), ("cloour", 90), (None, 5), ("", 5), ("x", None)]
-    found = {word: rest for word, *rest in variants(spark, chain + tied)}
+    tied = [("colour", 1), ("colour", 1), ("color", 20), ("colours", 20), ("cloour", 90)]
+    found = {word: rest for word, *rest in variants(spark, chain + tied + [(None, 5), ("", 5), ("x", None)])}
     assert found["spelling"] == ["spellings", "spellingssssss", 1, 1, 10]
     assert found["colour"] == ["color", "color", 2, 2, 20]
     assert found["cloour"] == [None, "cloour", 90, 0, None]
