@@ -2,6 +2,9 @@
 
 Each stage takes the session, what the stage before it has kept, and the data folder, which holds
 the `labels` and the `benchmark`. Its result is written to the shared folder and read again.
+
+Every stage reads texts of any length whole, passes extra columns through whatever their names, and
+turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -22,30 +25,45 @@ from candlemill.session import build_session, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk, toxic and blank documents, and rows without an id. The model learns from the folder's tables."""
+    """Drop junk, toxic and blank documents, and rows without an id. The model learns from the folder's tables.
+
+    A null text is blank, a null source or language is a group like any other, and repeated rows stay or go together.
+    """
     model = train_quality_model(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return only(docs, judge_quality(docs, model, F.col("source"), F.col("lang")).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group with a similarity of 0.8 over five-word shingles, and a repeated row once."""
+    """Keep the smallest id of each group with a similarity of 0.8 over five-word shingles, and a repeated row once.
+
+    A null or blank text is linked with nothing and stays. A row without an id goes.
+    """
     return only(docs, near_duplicates(docs).where("kept")).dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds an item of the benchmark."""
+    """Drop every document that holds an item of the benchmark, and rows without an id.
+
+    A null or empty text is clean, and repeated rows stay or go together.
+    """
     flags = flag_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return only(docs, flags.where("NOT contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is left out, or stays once or twice. One without words goes."""
+    """Bring the sources to their weights: a document is left out, or stays once or twice.
+
+    Repeated rows are one document, and a null source is a source like any other. A row without words or an id goes.
+    """
     sizes = document_sizes(docs)
     return mixed_documents(docs, plan_mix(sizes, repeating_weights(sizes, SOURCE_WEIGHTS)))
 
 
 def shuffle_and_shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a `shard` and a `slot` in it."""
+    """Give every row a `shard` and a `slot` in it, in place of any columns of those names.
+
+    Rows that repeat or hold nulls, even as their id, are rows like any other.
+    """
     return shuffle_into_shards(docs, SHARDS)
 
 
