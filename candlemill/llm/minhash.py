@@ -11,6 +11,10 @@
 No list is expanded into pairs. Its members first meet its leader, the most central one, which links
 a group of near copies in linear time. Then only the members outside the largest component meet the
 others. Both steps run in tiles of bounded size and emit only links that join two components.
+
+Pages that share a template but stay below the threshold would all meet in that second step. So where its
+probes overflow a tile, an exact bound on their rarest shingles rules out the pairs that cannot link, and
+the others meet under new leaders.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import exprs
+from candlemill.functions.sql import exprs, over
 from candlemill.llm.arrays import Texts, byte_set, distinct, mix, starts_of
 from candlemill.llm.documents import WHITE_SPACE, join_by_id, only, texts_of
 from candlemill.operators.components import connected_components
@@ -67,6 +71,11 @@ class MinHash:
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return sum(chance <= self.miss_rate for chance in at_most)
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold, for comparisons in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @cached_property
     def _permutations(self) -> np.ndarray:
         return np.random.default_rng(self.seed).integers(2**32, size=(2, self.coordinates, 1), dtype=np.uint32) | 1
@@ -96,8 +105,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row per `doc_id`: `n_shingles`, the smallest id that links lead to as `component_id`, and `kept`.
 
     Words lie between white space and have A-Z in lower case. A text with too few words for a shingle
-    has its whole sequence as one. A null or blank text has none and is linked with nothing. A repeated
-    row is one document, a row without an id is none, and an empty table gives an empty result.
+    has its whole sequence as one. A null or blank text has none and is linked with nothing, and one of any
+    length is compared whole. A repeated row is one document, a row without an id is none, and an empty
+    table gives an empty result.
     """
     texts = texts_of(docs)
     sketches = staged(_sketches(texts, minhash), "minhash-sketches")
@@ -106,11 +116,16 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     followers = staged(_followers(representatives, minhash), "minhash-followers")
     candidates = staged(only(texts, followers), "minhash-candidates")
 
-    around_leaders = followers.selectExpr("*", "doc_id AS component", "doc_id = leader AS probes")
-    roots = connected_components(_links(around_leaders, candidates, minhash), "node", "root")
-    remaining = _links(_unsettled(followers, roots), candidates, minhash)
-    if not remaining.isEmpty():
-        roots = connected_components(roots.unionByName(remaining), "node", "root")
+    roots = connected_components(_links(_around_leaders(followers), candidates, minhash), "node", "root")
+    unsettled = _unsettled(followers, roots)
+    probing = unsettled.where("probes").groupBy("leader").agg(F.expr("sum(weight) AS weight"))
+    crowds = probing.where(f"weight > {minhash.tile_shingles}").select("leader")
+    if not crowds.isEmpty():
+        hopeful = _hopeful(join_totals(unsettled, crowds, ["leader"]), candidates, minhash)
+        roots = _joined(roots, _links(_around_leaders(hopeful), candidates, minhash))
+        others = join_totals(unsettled, crowds, ["leader"], "left_anti").select(*hopeful.columns)
+        unsettled = _unsettled(others.union(hopeful), roots)
+    roots = _joined(roots, _links(unsettled, candidates, minhash))
 
     component = "coalesce(root, node)"
     return classes.join(roots, "node", "left").selectExpr(
@@ -118,6 +133,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     )
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return roots if links.isEmpty() else connected_components(roots.unionByName(links), "node", "root")
+
+
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,11 +187,8 @@ def _followers(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
     """The followers of each leader who are not all in one component. Those outside the largest one probe."""
-    members = (
-        followers.where("doc_id != leader")
-        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .selectExpr("leader", "doc_id", "weight", "coalesce(root, doc_id) AS component")
-    )
+    rooted = followers.where("doc_id != leader").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = rooted.selectExpr("leader", "doc_id", "weight", "coalesce(root, doc_id) AS component")
     largest = (
         members.groupBy("leader", "component")
         .agg(F.expr("sum(weight) AS weight"))
@@ -183,6 +199,43 @@ def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
     return staged(divided.selectExpr(*members.columns, "component != largest AS probes"), "minhash-unsettled")
 
 
+def _hopeful(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that may yet link with another component, as the followers of new leaders.
+
+    Two sets at the threshold `t` differ in `(1 - t) / (1 + t)` of their sizes' sum at most. A member's *slack*
+    at a shingle is its part of that allowance, less its rarer shingles. Where two linked members have their
+    rarest common shingle, their slacks add up to 0 or more. So both follow the one with the most slack there.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, part in Texts.of(batch["text"]).split(_BYTES_AT_ONCE):
+                sets = [shingles.view(np.int64) for shingles in minhash.shingle_sets(part)]
+                owners = batch[rows].select(["doc_id", "component"])
+                yield owners.append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+    crowd = join_by_id(texts, members.select("doc_id", "component").distinct()).dropDuplicates(["doc_id"])
+    sets = crowd.mapInArrow(shingle, "doc_id BIGINT, component BIGINT, shingles ARRAY<BIGINT>")
+    held = sets.selectExpr("doc_id", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    lists = held.groupBy("shingle").agg(*exprs("count(*) AS holders", "min(component) < max(component) AS is_shared"))
+    part, whole = minhash.ratio.as_integer_ratio()
+    rarest = (
+        join_totals(held, lists.where("is_shared"), ["shingle"])
+        .selectExpr("*", f"size - row_number() {over(['doc_id'], 'holders DESC, shingle')} AS rarer")
+        .where(f"{whole} * rarer <= {whole - part} * size")
+        .selectExpr("doc_id", "size", "shingle", f"{whole - part} * size - {whole + part} * rarer AS slack")
+    )
+    rarest = staged(rarest, "minhash-rarest")
+    roomiest = rarest.groupBy("shingle").agg(F.expr("max(struct(slack, doc_id)) AS best"))
+    hopeful = join_totals(rarest, roomiest, ["shingle"]).where("slack + best.slack >= 0")
+    weight = f"size + {minhash.coordinates} AS weight"
+    return staged(hopeful.selectExpr("best.doc_id AS leader", "doc_id", weight).distinct(), "minhash-hopeful")
+
+
+def _around_leaders(followers: DataFrame) -> DataFrame:
+    return followers.selectExpr("*", "doc_id AS component", "doc_id = leader AS probes")
+
+
 def _links(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Links (`node`, `root`) between components, from setting each leader's probes against all its members."""
     blocks = members.groupBy("leader").agg(
@@ -220,8 +273,7 @@ def _links_in_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     sizes = np.array([len(shingles) for shingles in sets])
     tile, sizes = tile.filter(sizes > 0), sizes[sizes > 0]
     vocabulary, shingle_numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = starts_of(sizes)
-    ratio = Fraction(minhash.threshold).limit_denominator(10**6)
+    starts, ratio = starts_of(sizes), minhash.ratio
 
     before = tile["component"].to_numpy()
     component, waiting = before.copy(), np.ones(len(sizes), bool)

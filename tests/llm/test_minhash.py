@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from candlemill.llm.minhash import MinHash, near_duplicates
+from candlemill.session import spread
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, least_reachable, prose, with_strays, words
 
 
@@ -40,6 +41,22 @@ def test_groups_are_those_of_all_pairs(spark):
     assert found.count() == len(texts)
 
 
+@pytest.mark.parametrize("own_words", [[25], range(20, 40)], ids=["equally long", "of many lengths"])
+def test_pages_of_one_template_each_go_to_only_a_few_tiles(spark, monkeypatch, own_words):
+    sent = []
+
+    def count(tiled, keys):
+        sent.append(tiled.count())
+        return spread(tiled, keys)
+
+    monkeypatch.setattr("candlemill.llm.minhash.spread", count)
+    texts = [f"{prose('template', 200)} {prose(n, own_words[n % len(own_words)])}" for n in range(450)]
+    found = near_duplicates(documents(spark, texts), MinHash(tile_shingles=6000))
+    assert by_id(found, "n_shingles", "component_id", "kept") == brute_force(texts)
+    # A page meets two or three leaders, as chance has it. Meeting all other pages would take over 50 tiles each.
+    assert sum(sent) <= 5 * len(texts)
+
+
 def test_collisions_follow_the_binomial_law_that_sets_the_match_threshold():
     minhash, draw = MinHash(), np.random.default_rng(1)
     unions = draw.integers(2**64, size=(600, 200), dtype=np.uint64)
