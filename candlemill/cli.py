@@ -14,14 +14,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import analyses, schemas
-from candlemill.functions.times import instant
-from candlemill.jobs import alerting, backup, daily, loading, publishing, setup
+from candlemill.jobs import alerting, backup, compaction, daily, landing, ledger, loading, publishing, sessions, setup
 from candlemill.jobs.ingest import ingest, load_vendor_files, report_runs
 from candlemill.jobs.latest import create_latest_tables, latest_rows
 from candlemill.jobs.retention import RETENTION_DAYS, apply_retention, trim_side_tables
 from candlemill.jobs.upkeep import run_upkeep
-from candlemill.jobs.views import expose_store
+from candlemill.jobs.views import expose_store, publish_store
 from candlemill.operators import charts, reads
+from candlemill.operators.exchanges import ExchangeZones
 from candlemill.operators.filters import DEFAULT_HOURS, DEFAULT_LIMIT, MAX_LIMIT
 from candlemill.operators.history import days_of
 from candlemill.operators.indicators import IndicatorSet
@@ -36,6 +36,7 @@ from candlemill.sources.table import FORMAT_OPTIONS
 from candlemill.streaming import alerts, candles, joins, latest, live
 from candlemill.streaming.ingest import start_ingest
 
+STORED = {spec.name: spec for spec in schemas.STORED_TABLES}
 # For each table that a stream keeps from one input: how to start that stream, and what it reads.
 SIMPLE_STREAMS = {
     schemas.TRADE_BARS.name: (candles.start_trade_bars, TICKS),
@@ -50,6 +51,7 @@ SIMPLE_STREAMS = {
 TABLE_OPTIONS = {
     "vendor_rows": RAW_BARS,
     "fetches": FETCHES,
+    "feed": schemas.BAR_FEED,
     "watchlist": WATCHLIST,
     "updates": INDICATOR_UPDATES,
     "rules": ALERT_RULES,
@@ -74,7 +76,12 @@ OPTIONS = {
     "table": {"choices": list(SIMPLE_STREAMS)},
     "lateness_s": {"type": int, "help": "seconds to wait for late bars (default: %(default)s)"},
     "backup_folder": {"help": "folder of the backup, outside the store"},
-    "last": {"help": 'load only this period before the clock, such as "1d" or "5d" (default: everything)'},
+    "last": {"help": 'the recent period to read, such as "1d", "5d" or "2wk"'},
+    "zones": {"nargs": "+", "metavar": "[SUFFIX=]ZONE", "help": "the symbols' time zone, and those of some endings"},
+    "files_per_batch": {"type": int, "help": "files that the feed lands for each batch (default: %(default)s)"},
+    "database": {"help": "the catalog's database for the names (default: %(default)s)"},
+    "tables": {"nargs": "+", "choices": list(STORED), "metavar": "TABLE", "help": "default: all"},
+    "file_mb": {"type": int, "help": "megabytes that a file should have (default: %(default)s)"},
     "since": {"type": datetime.fromisoformat, "help": "ISO time before which no fetch is waiting (default: open)"},
     "quarantine_days": {"type": int, "help": "days to keep in quarantine (default: as --days)"},
     "url": {"help": "JDBC URL of the database"},
@@ -139,9 +146,30 @@ def load(store: Store, vendor_rows: DataFrame, watchlist: DataFrame, clock: date
 
 
 @command
-def load_stream(store: Store, folder: str, watchlist: DataFrame, every: str | None = None) -> None:
+def load_sessions(store: Store, vendor_rows: DataFrame, zones: Sequence[str], clock: datetime) -> str:
+    """Upsert vendor rows into prices, and restate the indicators of each exchange's day that they touch."""
+    return f"{sessions.load_sessions(store, vendor_rows, clock, _exchange_zones(zones)).deliveries} valid rows"
+
+
+@command
+def restate(store: Store, zones: Sequence[str], clock: datetime) -> None:
+    """Compute the standard indicators of all stored bars anew, by each exchange's own day."""
+    sessions.restate_sessions(store, store.read(PRICES), clock, _exchange_zones(zones))
+
+
+@command
+def load_feed(store: Store, feed: DataFrame, clock: datetime) -> None:
+    """Load a feed's numbered batches that are not in the ledger yet, and record what each load did."""
+    ledger.load_feed(store, feed, clock)
+
+
+@command
+def load_stream(
+    store: Store, folder: str, watchlist: DataFrame, every: str | None = None, zones: Sequence[str] = ()
+) -> None:
     """Keep prices and indicators current from Parquet files of vendor rows as they land."""
-    start_ingest(store, stream_files(store.spark, folder, RAW_BARS), watchlist, every=every).awaitTermination()
+    vendor_rows = stream_files(store.spark, folder, RAW_BARS)
+    start_ingest(store, vendor_rows, watchlist, every=every, zones=_exchange_zones(zones)).awaitTermination()
 
 
 @command
@@ -159,13 +187,45 @@ def stream_alerts(store: Store, folder: str, rules: DataFrame, every: str | None
 
 @command
 def live_alerts(
-    store: Store, folder: str, rules: DataFrame, lateness_s: int = live.STANDARD_LATENESS_S, every: str | None = None
+    store: Store,
+    folder: str,
+    rules: DataFrame,
+    files_per_batch: int = 1,
+    lateness_s: int = live.STANDARD_LATENESS_S,
+    every: str | None = None,
 ) -> None:
     """Write final messages for price rules from Parquet files of a feed's numbered batches; keep late bars aside."""
-    feed = stream_files(store.spark, folder, schemas.BAR_FEED)
+    feed = stream_files(store.spark, folder, schemas.BAR_FEED, files_per_batch)
     live.start_live_notifications(store, feed, rules, lateness_s, every=every).awaitTermination()
 
 
+@command
+def live_timeline(
+    store: Store,
+    folder: str,
+    rules: DataFrame,
+    files_per_batch: int = 1,
+    lateness_s: int = live.STANDARD_LATENESS_S,
+    every: str | None = None,
+) -> None:
+    """Record each price rule's final state for every minute of a live feed, also while its symbol is silent."""
+    feed = stream_files(store.spark, folder, schemas.BAR_FEED, files_per_batch)
+    live.start_live_timeline(store, feed, rules, lateness_s, every).awaitTermination()
+
+
+@command
+def live_windows(
+    store: Store,
+    folder: str,
+    files_per_batch: int = 1,
+    lateness_s: int = live.STANDARD_LATENESS_S,
+    every: str | None = None,
+) -> None:
+    """Apply the standard rule to every symbol of a live feed, in each sliding window once it has closed."""
+    feed = stream_files(store.spark, folder, schemas.BAR_FEED, files_per_batch)
+    live.start_live_windows(store, feed, lateness_s=lateness_s, every=every).awaitTermination()
+
+
 @command
 def stream_join(store: Store, folder: str, indicator_folder: str, every: str | None = None) -> None:
     """Join Parquet files of bars with those of their indicator values as either lands."""
@@ -192,6 +252,14 @@ def load_files(
     return load_vendor_files(store, folder, clock, landings, symbol, last)
 
 
+@command
+def fetch(
+    store: Store, folder: str, watchlist: DataFrame, last: str, clock: datetime, landings: DataFrame | None = None
+) -> DataFrame:
+    """Show the watched symbols' last days from a folder of vendor files, opening only the files that hold them."""
+    return landing.fetch_history(store, folder, watchlist, last, clock, landings)
+
+
 @command
 def load_indicators(store: Store, updates: DataFrame, clock: datetime) -> str:
     """Upsert indicator values that were computed elsewhere."""
@@ -242,8 +310,20 @@ def trim(store: Store, clock: datetime, days: int = RETENTION_DAYS, quarantine_d
 @command
 def superseded(store: Store, clock: datetime, spare_hours: int = 6) -> DataFrame:
     """List the folders that no table needs any more. Nothing is deleted."""
-    is_stale = f"path IS NOT NULL AND replaced_at <= {instant(clock - timedelta(hours=spare_hours))}"
-    return store.folders().where(is_stale).select("table_name", "path", "replaced_at")
+    return compaction.superseded(store, clock - timedelta(hours=spare_hours))
+
+
+@command
+def compact(store: Store, tables: Sequence[str] = (), file_mb: int = compaction.TARGET_FILE_BYTES // 2**20) -> str:
+    """Gather the scattered files of each partition, and fold the partition log. Pause other writers meanwhile."""
+    rewritten = compaction.compact_store(store, [STORED[name] for name in tables] or store.tables(), file_mb * 2**20)
+    return "\n".join(f"{name}: {count} partitions rewritten" for name, count in rewritten.items())
+
+
+@command
+def publish(store: Store, database: str = "default") -> None:
+    """Define lasting views and get_market_summary() for every session that shares the catalog."""
+    publish_store(store, database)
 
 
 @command
@@ -410,6 +490,11 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session(settings={"spark.ui.showConsoleProgress": "false"})
 
 
+def _exchange_zones(given: Sequence[str]) -> ExchangeZones:
+    by_suffix = {suffix: zone for suffix, _, zone in (entry.rpartition("=") for entry in given)}
+    return ExchangeZones(by_suffix.pop("", "UTC"), by_suffix)
+
+
 def _argument(name: str, given: Any) -> Any:
     """What a command gets for an option. Spark starts only if one of them needs it."""
     if name == "clock":

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import exprs
 from candlemill.functions.times import as_utc, instant
+from candlemill.jobs.landing import catalogue_files, winning_lines
 from candlemill.jobs.loading import quarantine_lines, quarantine_values, quarantine_vendor_rows
 from candlemill.jobs.writes import restate, upsert_rows
 from candlemill.operators.filters import watched, watched_symbols
@@ -20,7 +21,7 @@ from candlemill.schemas import FETCH_OUTCOMES, INDICATORS, INGEST_COUNTS, PRICES
 from candlemill.session import cached, run_together
 from candlemill.sources.partitions import Partition, Partitions, day_number
 from candlemill.sources.store import Store
-from candlemill.sources.vendor_files import LINE_ORDER, read_landing
+from candlemill.sources.vendor_files import narrowed, parse_landed, read_landing, read_listed
 
 
 def _day_of(clock: datetime) -> Partitions:
@@ -77,12 +78,6 @@ def ingest(
     return _recorded_counts(store, clock)
 
 
-def winning_lines(lines: DataFrame) -> DataFrame:
-    """For each bar, the valid line that comes last in `LINE_ORDER`, as a bar with its `file_name`."""
-    ordered = lines.selectExpr("*", f"struct({', '.join(LINE_ORDER)}) AS line_order")
-    return newest_bars(ordered, "line_order", keep=["line_order", "file_name"]).drop("line_order")
-
-
 def load_vendor_files(
     store: Store,
     folder: str,
@@ -95,13 +90,15 @@ def load_vendor_files(
 
     See `read_landing` for the folder and the other arguments. A file may hold any part of a day, so
     indicators come from all stored bars of each day that it touches. A rerun completes a stopped load.
+    With a `symbol` or a `period`, the file catalogue decides which files are opened.
     """
     prices = store.table(PRICES)
-    with (
-        cached(read_landing(store.spark, folder, clock, landings, symbol, period)) as lines,
-        cached(winning_lines(lines)) as bars,
-        cached_lookup(days_of(bars)) as days,
-    ):
+    if symbol or period:
+        entries = narrowed(catalogue_files(store, folder).withColumnRenamed("last_ts", "ts"), clock, symbol, period)
+        asked = narrowed(parse_landed(read_listed(entries), landings), clock, symbol, period)
+    else:
+        asked = read_landing(store.spark, folder, clock, landings)
+    with cached(asked) as lines, cached(winning_lines(lines)) as bars, cached_lookup(days_of(bars)) as days:
         partitions = prices.partitions_of(days, dated_by="date")
         run_together(
             store.spark, lambda: upsert_rows(prices, bars, clock, partitions), lambda: quarantine_lines(store, lines)

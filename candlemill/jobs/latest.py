@@ -1,7 +1,7 @@
-"""Small tables with each series' newest row, so that a latest-value read opens no history.
+"""Small tables with each series' newest rows, so that latest-value reads and the market summary open no history.
 
 Once they exist, every job that changes `prices` or `indicators` brings them along. They are written
-after the history, from the partitions that the job touched, so running a stopped job again mends them.
+after the history, from the rows that the job wrote, so running a stopped job again mends them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from candlemill.operators.joins import cached_lookup
 from candlemill.operators.merge import newest_per_key
-from candlemill.schemas import LATEST, TableSpec
+from candlemill.operators.summary import summary_bars
+from candlemill.schemas import FOLLOWERS, LATEST, SUMMARY_PRICES, TableSpec
 from candlemill.session import run_together
 from candlemill.sources.partitions import Partitions
 from candlemill.sources.store import Store
@@ -20,44 +21,49 @@ from candlemill.sources.table import Table
 
 
 def create_latest_tables(store: Store) -> None:
-    """Build those that are missing, with one pass over the history."""
+    """Build those that are missing, from the whole history."""
 
-    def create(spec: TableSpec, latest: TableSpec) -> None:
-        if not store.table(latest).exists():
-            store.table(latest).replace(newest_per_key(store.read(spec), latest.key, "ts"))
+    def create(history: TableSpec, follower: TableSpec) -> None:
+        if not store.table(follower).exists():
+            store.table(follower).replace(_needed_by(follower, store.read(history), "ts"))
 
-    run_together(store.spark, *(partial(create, *pair) for pair in LATEST.items()))
+    creations = (partial(create, history, spec) for history, specs in FOLLOWERS.items() for spec in specs)
+    run_together(store.spark, *creations)
 
 
 def latest_rows(store: Store, spec: TableSpec) -> DataFrame:
     """The newest row of each series of a main table. Only a store that was never set up has to scan for them."""
-    latest = latest_table(store.table(spec))
-    return latest.read() if latest else newest_per_key(store.read(spec), LATEST[spec].key, "ts")
+    latest = store.table(LATEST[spec])
+    return latest.read() if latest.exists() else _needed_by(latest.spec, store.read(spec), "ts")
 
 
-def latest_table(history: Table) -> Table | None:
-    """The table that has to follow `history`, if there is one."""
-    latest = history.store.table(LATEST[history.spec]) if history.spec in LATEST else None
-    return latest if latest and latest.exists() else None
+def followers(history: Table) -> list[Table]:
+    """The tables that have to follow `history`."""
+    return [table for table in map(history.store.table, FOLLOWERS.get(history.spec, ())) if table.exists()]
 
 
-def follow_writes(history: Table, partitions: Partitions) -> None:
-    """Take in the rows that were added to, or revised in, the given partitions."""
-    if partitions and (latest := latest_table(history)):
-        _keep_newer(latest, latest.read(), history.read(partitions))
+def follow_writes(history: Table, written: DataFrame) -> None:
+    """Take in rows as `history` now holds them."""
+    if tables := followers(history):
+        run_together(history.spark, *(partial(_keep_newer, table, table.read(), written) for table in tables))
 
 
-def follow_restatement(history: Table, partitions: Partitions) -> None:
-    """Like `follow_writes`, where rows may also have gone. Only a series that lost its newest row is looked up anew."""
-    if partitions and (latest := latest_table(history)):
-        series, touched = list(latest.spec.key), history.read(partitions)
-        gone = history.within(latest.read(), partitions).join(touched, list(history.spec.key), "left_anti")
+def follow_restatement(indicators: Table, partitions: Partitions) -> None:
+    """Take in partitions from which rows may also have gone. Only a series that lost its newest is looked up anew."""
+    for latest in followers(indicators) if partitions else ():
+        series, touched = list(latest.spec.key), indicators.read(partitions)
+        gone = indicators.within(latest.read(), partitions).join(touched, list(indicators.spec.key), "left_anti")
         with cached_lookup(gone.select(*series)) as bereft:
             if not bereft.isEmpty():
-                touched = touched.unionByName(history.read().join(bereft, series, "left_semi"))
+                touched = touched.unionByName(indicators.read().join(bereft, series, "left_semi"))
             _keep_newer(latest, latest.read().join(bereft, series, "left_anti"), touched)
 
 
-def _keep_newer(latest: Table, known: DataFrame, stored: DataFrame) -> None:
-    both = known.selectExpr("*", "false AS is_stored").unionByName(stored.selectExpr("*", "true AS is_stored"))
-    latest.replace(newest_per_key(both, latest.spec.key, "struct(ts, is_stored)"))
+def _needed_by(follower: TableSpec, rows: DataFrame, order: str) -> DataFrame:
+    return summary_bars(rows, order) if follower == SUMMARY_PRICES else newest_per_key(rows, follower.key, order)
+
+
+def _keep_newer(follower: Table, known: DataFrame, stored: DataFrame) -> None:
+    columns = follower.spec.columns
+    both = known.selectExpr(*columns, "false AS is_stored").union(stored.selectExpr(*columns, "true"))
+    follower.replace(_needed_by(follower.spec, both, "struct(ts, is_stored)"))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import instant
-from candlemill.jobs.latest import follow_writes
-from candlemill.jobs.writes import insert_absent, upsert_rows
+from candlemill.jobs.writes import insert_absent, upsert_rows, write_merge
 from candlemill.operators.history import with_date
 from candlemill.operators.indicators import (
     IndicatorSet,
@@ -19,7 +18,7 @@ from candlemill.operators.indicators import (
     indicator_values,
 )
 from candlemill.operators.joins import cached_lookup, join_by_bar
-from candlemill.operators.merge import newest_per_key, upsert
+from candlemill.operators.merge import Merge, merge_batch, newest_per_key, upsert
 from candlemill.operators.normalize import newest_bars, rejected_bars, rejected_values, storable_values
 from candlemill.schemas import (
     BAR_KEY,
@@ -37,10 +36,6 @@ from candlemill.session import cached, run_together
 from candlemill.sources.store import Store
 
 
-def _deliveries(batch: DataFrame) -> int:
-    return batch.selectExpr("coalesce(sum(deliveries), 0)").first()[0]
-
-
 def quarantine_vendor_rows(store: Store, vendor_rows: DataFrame) -> None:
     """Keep the invalid vendor rows in `rejected_bars`."""
     insert_absent(store.table(REJECTED_BARS), rejected_bars(vendor_rows))
@@ -76,17 +71,15 @@ def load_prices(store: Store, vendor_rows: DataFrame, clock: datetime) -> int:
     """
     prices = store.table(PRICES)
 
-    def merge_batch() -> int:
+    def load() -> int:
         with cached(newest_bars(vendor_rows)) as bars:
             partitions = prices.partitions_of(bars)
-            with cached(upsert(prices.read(partitions), bars, BAR_KEY, clock)) as merged:
-                changes = merged.where("action != 'untouched'").selectExpr("*", f"{instant(clock)} AS merged_at")
-                insert_absent(store.table(PRICE_CHANGES), changes)
-                prices.replace(merged, partitions)
-            follow_writes(prices, partitions)
-            return _deliveries(bars)
+            merge = merge_batch(prices.read(partitions), bars, BAR_KEY, clock).settled()
+            changes = merge.written.selectExpr("*", f"{instant(clock)} AS merged_at")
+            insert_absent(store.table(PRICE_CHANGES), changes, partitions, among=f"merged_at = {instant(clock)}")
+            return write_merge(prices, merge, partitions).deliveries
 
-    return run_together(store.spark, merge_batch, lambda: quarantine_vendor_rows(store, vendor_rows))[0]
+    return run_together(store.spark, load, lambda: quarantine_vendor_rows(store, vendor_rows))[0]
 
 
 def audited_prices(store: Store, clock: datetime) -> DataFrame:
@@ -100,24 +93,23 @@ def audited_prices(store: Store, clock: datetime) -> DataFrame:
 
 def load_indicator_updates(store: Store, updates: DataFrame, clock: datetime) -> int:
     """Upsert values into `indicators`, the highest `update_id` winning, and return the number of valid updates."""
-    valid = storable_values(updates)
-    return run_together(
-        store.spark,
-        valid.count,
-        lambda: upsert_rows(store.table(INDICATORS), newest_per_key(valid, INDICATOR_KEY, "update_id"), clock),
-        lambda: insert_absent(store.table(REJECTED_UPDATES), rejected_values(updates)),
-    )[0]
+
+    def load() -> int:
+        with cached(newest_per_key(storable_values(updates), INDICATOR_KEY, "update_id", "deliveries")) as values:
+            return upsert_rows(store.table(INDICATORS), values, clock).deliveries
+
+    rejected = store.table(REJECTED_UPDATES)
+    return run_together(store.spark, load, lambda: insert_absent(rejected, rejected_values(updates)))[0]
 
 
 def backfill_indicators(store: Store, bars: DataFrame, wanted: IndicatorSet, clock: datetime) -> None:
-    """Compute the `wanted` series for whole days of `bars` and upsert them. Other series bypass the merge."""
+    """Compute the `wanted` series for whole days of `bars` and upsert them. Other series are just copied."""
     indicators = store.table(INDICATORS)
 
     def merge_series() -> None:
         partitions = indicators.partitions_of(bars)
         stored = indicators.read(partitions)
         merged = upsert(stored.where(wanted.condition), calculate_indicators(bars, wanted), INDICATOR_KEY, clock)
-        indicators.replace(merged.drop("action").unionByName(stored.where(f"NOT {wanted.condition}")), partitions)
-        follow_writes(indicators, partitions)
+        write_merge(indicators, Merge(merged, stored.where(f"NOT {wanted.condition}")), partitions)
 
     run_together(store.spark, merge_series, lambda: quarantine_oversized(store, bars, wanted, clock))

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from candlemill.functions.times import as_utc, instant
-from candlemill.jobs.latest import latest_table
+from candlemill.jobs.latest import followers
 from candlemill.jobs.writes import keep_newest
 from candlemill.operators.merge import newest_per_key
 from candlemill.schemas import (
@@ -52,7 +52,7 @@ def expire(table: Table, cutoff: datetime) -> int:
     expired = table.read(affected).where(is_expired).count()
     if expired:
         table.replace(table.read(boundary).where(f"NOT {is_expired}"), affected)
-    if latest := latest_table(table):
+    for latest in followers(table):
         latest.replace(latest.read().where(f"NOT {is_expired}"))
     log.info("dropped %d expired rows from %s", expired, table.spec.name)
     return expired

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from candlemill.jobs.daily import rebuild_daily_aggregates
 from candlemill.jobs.latest import create_latest_tables
 from candlemill.jobs.views import expose_store
-from candlemill.jobs.writes import insert_absent
+from candlemill.jobs.writes import copy_into, insert_absent
 from candlemill.operators.merge import stamped
 from candlemill.operators.normalize import newest_bars
 from candlemill.operators.reports import control_totals
@@ -41,14 +41,14 @@ def size_for(store: Store, bars: DataFrame) -> None:
 
 def import_tables(store: Store, sources: Mapping[TableSpec, DataFrame]) -> None:
     """Copy whole tables into the store, stamps included. Rows that are stored already stay as they are."""
-    run_together(store.spark, *(partial(insert_absent, store.table(spec), rows) for spec, rows in sources.items()))
+    run_together(store.spark, *(partial(copy_into, store.table(spec), rows) for spec, rows in sources.items()))
 
 
 def import_database(store: Store, database: Database) -> DataFrame:
     """Copy `prices` and `indicators` out of a SQL database, and return the control totals of the stored tables."""
 
     def copy(spec: TableSpec) -> None:
-        insert_absent(store.table(spec), read_database_table(store.spark, database, spec))
+        copy_into(store.table(spec), read_database_table(store.spark, database, spec))
 
     run_together(store.spark, *(partial(copy, spec) for spec in MAIN_TABLES))
     return control_totals(store.read(PRICES), store.read(INDICATORS))

@@ -13,6 +13,7 @@ from candlemill.functions.times import instant
 from candlemill.jobs.loading import quarantine_oversized, quarantine_vendor_rows
 from candlemill.jobs.retention import RETENTION_DAYS, apply_retention
 from candlemill.jobs.writes import upsert_rows
+from candlemill.operators.bloom import sift_by_minute
 from candlemill.operators.indicators import STANDARD, session_indicators, stack_indicators
 from candlemill.operators.joins import broadcast_if_small, join_by_bar
 from candlemill.operators.merge import absent_rows
@@ -48,14 +49,16 @@ def load_fetches(store: Store, vendor_rows: DataFrame, clock: datetime) -> None:
     versions = store.table(FETCH_VERSIONS)
     with cached(newest_bars(vendor_rows, within=["fetch_id"])) as bars:
         partitions = versions.partitions_of(bars)
-        known = versions.read(partitions).selectExpr(*BAR_KEY, f"struct({', '.join(_VERSIONS)}) AS known")
+        stored = sift_by_minute(versions.read(partitions), bars, ["symbol"])
+        known = stored.may_name.selectExpr(*BAR_KEY, f"struct({', '.join(_VERSIONS)}) AS known")
         offered, _ = run_together(
             store.spark,
             lambda: checkpoint(join_by_bar(_last_words(bars), known)),
             lambda: quarantine_oversized(store, bars, STANDARD, clock, within=["fetch_id"]),
         )
-    every_version = versions.read(partitions).unionByName(offered.select(*FETCH_VERSIONS.columns))
-    versions.replace(every_version.groupBy(*BAR_KEY).agg(*(F.max(name).alias(name) for name in _VERSIONS)), partitions)
+        every_version = stored.may_name.unionByName(offered.select(*FETCH_VERSIONS.columns))
+        last = every_version.groupBy(*BAR_KEY).agg(*(F.max(name).alias(name) for name in _VERSIONS))
+        versions.replace(last, partitions, stored.others)
 
     def is_last(name: str) -> str:
         return f"{name}_fetch >= coalesce(known.{name}_fetch, {name}_fetch)"

@@ -1,17 +1,19 @@
 """Make the tables and their standard views available to `spark.sql` by name.
 
-A store's names are views over its catalog tables, so they follow every later load and cleanup.
+A store's names are views over its catalog tables, so they follow every later load and cleanup. The
+latest-value views and the market summary read small tables that the jobs keep current, and no history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.functions.sql import literal
 from candlemill.jobs.latest import create_latest_tables
 from candlemill.operators.reads import latest_indicators, latest_prices
 from candlemill.operators.signals import rsi_zone
 from candlemill.operators.summary import market_summary, market_summary_query
-from candlemill.schemas import DAILY_AGGREGATES, DAILY_OHLCV, MAIN_TABLES, PRICES
+from candlemill.schemas import DAILY_AGGREGATES, DAILY_OHLCV, MAIN_TABLES, SUMMARY_PRICES
 from candlemill.sources.store import Store
 
 SCREENER = f"""
@@ -27,8 +29,8 @@ SCREENER = f"""
     LEFT JOIN latest_indicators rsi ON rsi.symbol = bar.symbol AND rsi.indicator_type = 'rsi' AND rsi.period = 14
 """
 _SUMMARY_FUNCTION = """
-    CREATE OR REPLACE TEMPORARY FUNCTION get_market_summary() RETURNS TABLE
-    RETURN SELECT * FROM market_summary ORDER BY symbol
+    CREATE OR REPLACE {kind} FUNCTION {prefix}get_market_summary() RETURNS TABLE
+    RETURN SELECT * FROM {prefix}market_summary ORDER BY symbol
 """
 
 
@@ -45,23 +47,40 @@ def expose_latest_indicators(indicators: DataFrame) -> None:
 def expose_market_summary(bars: DataFrame) -> None:
     """The view `market_summary`, and the table function `get_market_summary()`, which sorts it by symbol."""
     market_summary(bars).createOrReplaceTempView("market_summary")
-    bars.sparkSession.sql(_SUMMARY_FUNCTION)
+    bars.sparkSession.sql(_SUMMARY_FUNCTION.format(kind="TEMPORARY", prefix=""))
 
 
 def expose_store(store: Store) -> None:
-    """Give the store's tables their short names, and define the market summary over them.
+    """Give the store's tables their short names in this session, and define the market summary over them.
 
     The main, latest-value and daily tables are created if they are missing.
     """
-    spark = store.spark
+    _define_names(store, "TEMPORARY", "")
+
+
+def publish_store(store: Store, database: str = "default") -> None:
+    """Like `expose_store`, but once and for all: the names are lasting views and a function in `database`.
+
+    Every session that shares the catalog can use them without any set-up, and without this library.
+    Views and a function of the same names in that database are replaced.
+    """
+    if not database.isidentifier() or database == store.database:
+        raise ValueError(f"{database!r} cannot hold the store's names")
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(f'{store.location}/published')}")
+    _define_names(store, "", f"`{database}`.")
+
+
+def _define_names(store: Store, kind: str, prefix: str) -> None:
     for spec in (*MAIN_TABLES, DAILY_AGGREGATES, DAILY_OHLCV):
         store.table(spec).create()
     create_latest_tables(store)
-    for spec in store.tables():
-        columns = ", ".join(spec.scanned_columns)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {spec.name} AS SELECT {columns} FROM {store.table(spec).name}")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW market_summary AS {market_summary_query(store.table(PRICES).name)}")
-    spark.sql(_SUMMARY_FUNCTION)
+    views = {
+        spec.name: f"SELECT {', '.join(spec.scanned_columns)} FROM {store.table(spec).name}" for spec in store.tables()
+    }
+    views["market_summary"] = market_summary_query(store.table(SUMMARY_PRICES).name)
+    for name, query in views.items():
+        store.spark.sql(f"CREATE OR REPLACE {kind} VIEW {prefix}{name} AS {query}")
+    store.spark.sql(_SUMMARY_FUNCTION.format(kind=kind, prefix=prefix))
 
 
 def screen_market(spark: SparkSession) -> DataFrame:

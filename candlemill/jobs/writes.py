@@ -1,4 +1,4 @@
-"""The idempotent ways to change a table. Each reads and rewrites only the partitions that the batch touches.
+"""The idempotent ways to change a table. Each lists, reads and rewrites only the partitions that the batch touches.
 
 A caller that knows those `partitions` saves a pass over the batch by naming them. Tables that are
 split and dated alike share their partitions, so one table's answer serves for those derived from it.
@@ -6,51 +6,95 @@ split and dated alike share their partitions, so one table's answer serves for t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from candlemill.jobs.latest import follow_writes
-from candlemill.operators.merge import absent_rows, newest_per_key, upsert
+from candlemill.jobs.latest import follow_writes, followers
+from candlemill.operators.merge import Merge, absent_rows, merge_batch, newest_per_key
 from candlemill.session import cached
 from candlemill.sources.partitions import Partitions
 from candlemill.sources.table import Table
 
+log = logging.getLogger(__name__)
+
+
+class WriteCounts(NamedTuple):
+    """What an upsert did, as counted by the tasks that wrote its files.
+
+    The batch stood for so many `deliveries`, repeats included. Of the stored rows that it did not name, some
+    were `joined` with it in vain, and all others were `copied` without a shuffle.
+    """
+
+    deliveries: int = 0
+    inserted: int = 0
+    revised: int = 0
+    rewritten: int = 0
+    joined: int = 0
+    copied: int = 0
+
+
+_COUNTED = {
+    **{action: f"action <=> '{action}'" for action in ("inserted", "revised", "rewritten")},
+    "joined": "action <=> 'untouched'",
+    "deliveries": "deliveries",
+}
 
-def _merge_into(
-    table: Table, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], partitions: Partitions | None
-) -> Partitions:
-    """Replace the batch's partitions by what `merge` makes of their stored rows, and return them."""
-    if partitions is None and table.partitions():
-        partitions = table.partitions_of(batch)
-    table.replace(merge(table.read(partitions)), partitions)
-    touched = table.partitions() if partitions is None else partitions
-    follow_writes(table, touched)
-    return touched
 
+def insert_absent(table: Table, rows: DataFrame, partitions: Partitions | None = None, among: str = "true") -> None:
+    """Add the rows whose key is not stored yet. Each key comes once.
 
-def insert_absent(table: Table, rows: DataFrame) -> Partitions:
-    """Add the rows whose key is not stored yet, and return the partitions of all `rows`. Each key comes once."""
-    if not table.partitions():
-        return _merge_into(table, rows, lambda _: rows, None)
+    `among` is a condition that all stored rows with such a key meet. It spares the search the other files.
+    """
+    if not table.exists():
+        copy_into(table, rows)
+        return
     with cached(rows.selectExpr(*table.spec.columns)) as batch:
-        partitions = table.partitions_of(batch)
+        partitions = table.partitions_of(batch) if partitions is None else partitions
         if partitions:
-            table.append(absent_rows(table.read(partitions), batch, table.spec.key), partitions)
-    follow_writes(table, partitions)
-    return partitions
+            table.append(absent_rows(table.read(partitions).where(among), batch, table.spec.key), partitions)
+            follow_writes(table, table.read(partitions))
+
+
+def copy_into(table: Table, rows: DataFrame) -> None:
+    """`insert_absent` for whole tables. If nothing is stored yet, the rows are read once and not compared."""
+    if table.partitions():
+        insert_absent(table, rows)
+    else:
+        table.replace(rows)
+        follow_writes(table, table.read())
+
 
+def upsert_rows(table: Table, batch: DataFrame, clock: datetime, partitions: Partitions | None = None) -> WriteCounts:
+    """Insert or overwrite the batch's keys and keep their audit stamps.
 
-def upsert_rows(table: Table, batch: DataFrame, clock: datetime, partitions: Partitions | None = None) -> None:
-    """Insert or overwrite the batch's keys and keep their audit stamps. `batch` has one row per key."""
-    _merge_into(table, batch, lambda stored: upsert(stored, batch, table.spec.key, clock), partitions)
+    `batch` has one row per key. It is read more than once, so cache it if it is costly.
+    """
+    partitions = table.partitions_of(batch) if partitions is None else partitions
+    return write_merge(table, merge_batch(table.read(partitions), batch, table.spec.key, clock), partitions)
+
+
+def write_merge(table: Table, merge: Merge, partitions: Partitions) -> WriteCounts:
+    """Put the result of `merge_batch` in place of the partitions that it has read."""
+    if not partitions:
+        return WriteCounts()
+    merge = merge.settled() if followers(table) else merge
+    counts = WriteCounts(**table.replace(merge.joined, partitions, merge.copied, _COUNTED))
+    follow_writes(table, merge.joined)
+    log.info("wrote to %s: %s", table.spec.name, counts)
+    return counts
 
 
 def keep_newest(table: Table, rows: DataFrame, order: str, partitions: Partitions | None = None) -> Partitions:
     """Keep for each key the row with the greatest `order`, stored or new, and return the partitions touched."""
-    batch, key = rows.selectExpr(*table.spec.columns), table.spec.key
-    return _merge_into(table, batch, lambda stored: newest_per_key(stored.unionByName(batch), key, order), partitions)
+    batch = rows.selectExpr(*table.spec.columns)
+    if partitions is None and table.exists():
+        partitions = table.partitions_of(batch)
+    table.replace(newest_per_key(table.read(partitions).unionByName(batch), table.spec.key, order), partitions)
+    follow_writes(table, table.read(partitions))
+    return table.partitions() if partitions is None else partitions
 
 
 def restate(table: Table, fresh: DataFrame, groups: DataFrame, partitions: Partitions) -> None:

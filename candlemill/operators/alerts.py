@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import double
-from candlemill.functions.sql import exprs
+from candlemill.functions.sql import SO_FAR, exprs, over
 from candlemill.functions.times import MINUTE, bucket_number, instant, next_boundary_number, shift
 from candlemill.operators.filters import since_earliest, time_range
 from candlemill.operators.history import points_in_force, with_date, with_neighbours
@@ -116,6 +116,36 @@ def alert_timeline(rules: DataFrame, bars: DataFrame, start: datetime, end: date
     return evaluations.selectExpr("rule_id", "evaluated_at", _STATE, "value")
 
 
+def evaluated_stretches(stretches: DataFrame) -> DataFrame:
+    """Evaluate rules that come with the point (`ts`, `value`) in force from `first_minute` to `last_minute`.
+
+    Each gives the minutes, `first_at` to `last_at`, in which it sees the point, and those after them with no data.
+    """
+    last_seen = f"coalesce({bucket_number(shift('ts', 'lookback_s'), MINUTE)}, first_minute - 1) AS last_seen"
+    seen, blind = "first_minute, least(last_seen, last_minute)", "greatest(last_seen + 1, first_minute), last_minute"
+    parts = stretches.selectExpr("*", last_seen).selectExpr(
+        "rule_id", *CONDITION, f"stack(2, {seen}, value, {blind}, NULL) AS (first, last, value)"
+    )
+    ends = (f"timestamp_seconds({end} * {MINUTE}) AS {end}_at" for end in ("first", "last"))
+    return parts.where("first <= last").selectExpr("rule_id", *ends, _STATE, "value")
+
+
+def state_runs(stretches: DataFrame, within: str) -> DataFrame:
+    """Join each rule's gapless `evaluated_stretches` into runs of one state and one value of the column `within`."""
+    keys, minutes = ["rule_id", within], f"((unix_seconds(last_at) - unix_seconds(first_at)) div {MINUTE} + 1)"
+    opens = f"IF(state <=> lag(state) {over(keys, 'first_at')}, NULL, first_at) AS opens"
+    runs = stretches.selectExpr("*", opens).selectExpr("*", f"max(opens) {over(keys, 'first_at', SO_FAR)} AS run")
+    totals = runs.groupBy(*keys, "run", "state").agg(
+        *exprs(
+            "max(last_at) AS last_at",
+            f"sum({minutes}) AS minutes",
+            f"CAST(sum(value * {minutes}) AS DECIMAL(20,2)) AS value_sum",
+            "max_by(value, last_at) AS last_value",
+        )
+    )
+    return totals.selectExpr("rule_id", "run AS first_at", "last_at", "state", within, *totals.columns[-3:])
+
+
 def conditions(rules: DataFrame, series: Sequence[str]) -> DataFrame:
     """What the rules ask of each series. Many people pick the same threshold, and it is worked out once."""
     return rules.select(*series, *CONDITION).distinct()
@@ -162,8 +192,13 @@ def crossings(rules: DataFrame, steps: DataFrame, series: Sequence[str]) -> Data
 
 def status_changes(rules: DataFrame, reachable: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per rule and change of `status` over `reachable_points`, with all of the rule's columns."""
+    return changes_at_steps(rules, evaluated_steps(reachable, keys), keys)
+
+
+def changes_at_steps(rules: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`status_changes` for evaluated points that come with the `previous_value` of their series and `reach`."""
     rules, series = with_reach(rules), [*keys, "reach"]
-    changes = crossings(rules, evaluated_steps(reachable, keys), series).selectExpr(
+    changes = crossings(rules, steps, series).selectExpr(
         *series, *CONDITION, "evaluated_at", f"IF({holds('value')}, 'firing', 'resolved') AS status", "value"
     )
     return for_each_rule(rules, changes, series)
@@ -224,5 +259,10 @@ def sliding_evaluations(
         f"timestamp_seconds(minute * {MINUTE}) AS evaluated_at",
         "bars",
         "last_close",
-        f"IF(CAST(last_close AS DOUBLE) > {double(threshold)}, 'firing', 'normal') AS state",
+        window_state(threshold),
     )
+
+
+def window_state(threshold: float) -> str:
+    """The `state` of an 'above' rule for a window's `last_close`."""
+    return f"IF(CAST(last_close AS DOUBLE) > {double(threshold)}, 'firing', 'normal') AS state"

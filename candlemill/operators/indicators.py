@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.numbers import cents
 from candlemill.functions.sql import WHOLE, exprs, last_rows, over
-from candlemill.operators.history import CHUNK_ROWS, days_of, split_history, with_date
+from candlemill.operators.exchanges import UTC_DAYS, ExchangeZones
+from candlemill.operators.history import CHUNK_ROWS, days_of, split_history
 from candlemill.operators.joins import join_by_bar
 from candlemill.operators.normalize import storable_values
 from candlemill.operators.smoothing import ema_decay, memory_rows, with_ema
@@ -55,12 +56,14 @@ def is_series(kind: str, period: int) -> str:
     return f"(indicator_type = '{kind}' AND period = {period})"
 
 
-def close_steps(bars: DataFrame, keys: Sequence[str] = SESSION_KEY, keep: Sequence[str] = ()) -> DataFrame:
+def close_steps(
+    bars: DataFrame, keys: Sequence[str] = SESSION_KEY, keep: Sequence[str] = (), zones: ExchangeZones = UTC_DAYS
+) -> DataFrame:
     """Each bar's `position` from 0 among the `group_bars` of its group, with `close` and `delta` in cents.
 
     `delta` is the change from the previous close, and 0 for the first bar.
     """
-    closes = with_date(bars).selectExpr(*keys, *keep, "ts", f"{cents('c')} AS close")
+    closes = zones.dated(bars).selectExpr(*keys, *keep, "ts", f"{cents('c')} AS close")
     return spread(closes, keys).selectExpr(
         "*",
         f"row_number() {over(keys)} - 1 AS position",
@@ -102,14 +105,16 @@ def _gated(wanted: IndicatorSet, bars: str) -> list[str]:
     return [f"IF({bars} >= {period}, {name}, NULL) AS {name}" for name, (_, period) in wanted.series.items()]
 
 
-def session_indicators(bars: DataFrame, wanted: IndicatorSet = STANDARD, within: Sequence[str] = ()) -> DataFrame:
-    """One row per bar and one unrounded column per series, restarting every UTC day.
+def session_indicators(
+    bars: DataFrame, wanted: IndicatorSet = STANDARD, within: Sequence[str] = (), zones: ExchangeZones = UTC_DAYS
+) -> DataFrame:
+    """One row per bar and one unrounded column per series, restarting every day in the symbol's zone.
 
     `within` names further columns that separate the groups, such as the fetch that brought a bar.
     A day that is too short has no rows; once it is long enough, its early bars get values too.
     """
     keys = [*within, *SESSION_KEY]
-    steps = close_steps(bars, keys).where(f"group_bars >= {wanted.min_bars}")
+    steps = close_steps(bars, keys, zones=zones).where(f"group_bars >= {wanted.min_bars}")
     return with_indicators(steps, keys, wanted).selectExpr(*keys, "ts", *_gated(wanted, "group_bars"))
 
 
@@ -145,14 +150,18 @@ def with_stored_indicators(bars: DataFrame, indicators: DataFrame, wanted: Indic
     return join_by_bar(bars, beside)
 
 
-def indicator_values(bars: DataFrame, wanted: IndicatorSet = STANDARD, within: Sequence[str] = ()) -> DataFrame:
+def indicator_values(
+    bars: DataFrame, wanted: IndicatorSet = STANDARD, within: Sequence[str] = (), zones: ExchangeZones = UTC_DAYS
+) -> DataFrame:
     """The daily indicators in the stored format, still unrounded."""
-    return stack_indicators(session_indicators(bars, wanted, within), wanted, within)
+    return stack_indicators(session_indicators(bars, wanted, within, zones), wanted, within)
 
 
-def calculate_indicators(bars: DataFrame, wanted: IndicatorSet = STANDARD, within: Sequence[str] = ()) -> DataFrame:
+def calculate_indicators(
+    bars: DataFrame, wanted: IndicatorSet = STANDARD, within: Sequence[str] = (), zones: ExchangeZones = UTC_DAYS
+) -> DataFrame:
     """The daily indicators as they are stored: to four places, without values that do not fit."""
-    return storable_values(indicator_values(bars, wanted, within))
+    return storable_values(indicator_values(bars, wanted, within, zones))
 
 
 def days_at_risk_of_overflow(bars: DataFrame) -> DataFrame:

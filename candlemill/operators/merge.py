@@ -4,11 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import exprs
 from candlemill.functions.times import instant, utc_date
+from candlemill.operators.bloom import sift_by_minute
+from candlemill.session import checkpoint
+
+
+class Merge(NamedTuple):
+    """The rows after an upsert: those that were `joined` with the batch, and the stored ones that are just `copied`."""
+
+    joined: DataFrame
+    copied: DataFrame
+    is_settled: bool = False
+
+    @property
+    def written(self) -> DataFrame:
+        """The batch's rows, with their stamps and the `action` on each."""
+        return self.joined.where("action != 'untouched'")
+
+    def settled(self) -> Merge:
+        """Run the join now, so that its rows can be read again, even after the table has changed."""
+        return self if self.is_settled else Merge(checkpoint(self.joined), self.copied, True)
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: str, count_as: str | None = None) -> DataFrame:
@@ -35,11 +55,12 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], clock: datet
 
     A new key is 'inserted' and gets both stamps. A stored key in the batch keeps `created_at` and
     gets a new `updated_at`; it is 'revised' if a value changed and 'rewritten' if none did. All
-    other rows are 'untouched'.
+    other rows are 'untouched'. A row of the batch keeps its `deliveries`, or counts as one.
     """
     values = [name for name in stored.columns if name not in (*key, "created_at", "updated_at")]
     old = stored.selectExpr("*", "true AS was_stored")
-    new = batch.selectExpr(*key, *(f"{name} AS new_{name}" for name in values), "true AS in_batch")
+    deliveries = "deliveries" if "deliveries" in batch.columns else "1L AS deliveries"
+    new = batch.selectExpr(*key, *(f"{name} AS new_{name}" for name in values), deliveries, "true AS in_batch")
     unchanged = " AND ".join(f"{name} <=> new_{name}" for name in values)
     merged = old.join(new, list(key), "full").selectExpr(
         *key,
@@ -50,8 +71,15 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], clock: datet
                  WHEN was_stored IS NULL THEN 'inserted'
                  WHEN {unchanged} THEN 'rewritten'
                  ELSE 'revised' END AS action""",
+        "deliveries",
     )
-    return merged.selectExpr(*stored.columns, "action")
+    return merged.selectExpr(*stored.columns, "action", "deliveries")
+
+
+def merge_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], clock: datetime) -> Merge:
+    """`upsert` at a cost that follows the batch: stored rows of other series or minutes are never shuffled."""
+    sifted = sift_by_minute(stored, batch, [name for name in key if name != "ts"])
+    return Merge(upsert(sifted.may_name, batch, key, clock), sifted.others)
 
 
 def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from candlemill.functions.sql import SO_FAR, WHOLE, exprs, over
 from candlemill.functions.times import HOUR, MINUTE, bucket_start, next_boundary_number, shift
 from candlemill.operators.history import with_date
 from candlemill.operators.joins import broadcast_if_small
+from candlemill.operators.merge import newest_per_key
 from candlemill.schemas import SESSION_KEY
 
 _CUTOFF = shift("max(ts)", -MINUTE)
@@ -35,6 +36,15 @@ def with_cutoff(bars: DataFrame) -> DataFrame:
     return bars.withColumn("cutoff", bars.selectExpr(_CUTOFF).scalar())
 
 
+def summary_bars(bars: DataFrame, order: str = "ts") -> DataFrame:
+    """All that a summary can need, now or later: the bars since the cutoff, and each symbol's last one before it.
+
+    The cutoff only moves forward. `order` must rise with `ts`, and decides among the versions of a bar.
+    """
+    slots = with_cutoff(bars).selectExpr(*bars.columns, "IF(ts < cutoff, NULL, ts) AS slot")
+    return newest_per_key(slots, ["symbol", "slot"], order).drop("slot")
+
+
 def latest_with_previous(bars: DataFrame) -> DataFrame:
     """Each symbol's newest close, volume and time, and as `base` its last close before the cutoff, if any."""
     return with_cutoff(bars).groupBy("symbol").agg(*exprs(*_LATEST_AND_BASE))

@@ -37,6 +37,16 @@ def _transitions(points: str, is_evaluated: str = "true") -> str:
     )"""
 
 
+def timeline_between(first: str, last: str) -> str:
+    """Each active price rule's state at every minute from `first`, which is a whole one, to `last`."""
+    return f"""
+        SELECT rule_id, evaluated_at, {_STATE}, value
+        FROM (SELECT *, unnest(generate_series({first}, {last}, INTERVAL 1 MINUTE)) AS evaluated_at
+              FROM alert_rules WHERE NOT is_paused AND indicator_type IS NULL)
+        LEFT JOIN (SELECT rule_id, evaluated_at, value FROM {_evaluations(_RULE_CLOSES)}) USING (rule_id, evaluated_at)
+    """
+
+
 PRICE_TRANSITIONS = _transitions(_RULE_CLOSES)
 _CHECKED_TRANSITIONS = _transitions(
     f"(FROM {_RULE_CLOSES} UNION ALL FROM {_RULE_VALUES})",
@@ -56,13 +66,7 @@ THRESHOLD_ALERTS = f"""
     WHERE NOT is_paused
 """
 
-ALERT_TIMELINE = f"""
-    SELECT rule_id, evaluated_at, {_STATE}, value
-    FROM (SELECT *, unnest(generate_series({READ_CLOCK} - INTERVAL 24 HOUR, {READ_CLOCK}, INTERVAL 1 MINUTE))
-                    AS evaluated_at
-          FROM alert_rules WHERE NOT is_paused AND indicator_type IS NULL)
-    LEFT JOIN (SELECT rule_id, evaluated_at, value FROM {_evaluations(_RULE_CLOSES)}) USING (rule_id, evaluated_at)
-"""
+ALERT_TIMELINE = timeline_between(f"{READ_CLOCK} - INTERVAL 24 HOUR", READ_CLOCK)
 
 ALERT_NOTIFICATIONS = f"SELECT rule_id, evaluated_at, symbol, status, value, {_MESSAGE} FROM {PRICE_TRANSITIONS}"
 

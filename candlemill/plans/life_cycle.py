@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
-from candlemill.jobs import alerting, retention
+from candlemill.functions.times import MINUTE, bucket_number
+from candlemill.jobs import alerting, compaction, retention
 from candlemill.jobs.backup import back_up, restore
 from candlemill.jobs.daily import rebuild_daily_aggregates
 from candlemill.jobs.ingest import ingest
 from candlemill.jobs.latest import create_latest_tables, latest_rows
 from candlemill.jobs.loading import load_indicator_updates, load_prices, quarantine_vendor_rows
 from candlemill.jobs.setup import bootstrap
-from candlemill.operators.merge import differences_by_day
+from candlemill.jobs.views import publish_store
+from candlemill.jobs.writes import upsert_rows
+from candlemill.operators.merge import differences_by_day, newest_per_key
 from candlemill.plans.clocks import LOAD_CLOCK, REVISION_CLOCK, UPKEEP_CLOCK
-from candlemill.plans.stores import new_store, store_with_copies
+from candlemill.plans.stores import new_store, store_for, store_with_copies
 from candlemill.schemas import (
     ALERT_OUTBOX,
     ALERT_RULES,
+    BAR_FEED,
+    BAR_KEY,
     INDICATOR_UPDATES,
     INDICATORS,
     MAIN_TABLES,
@@ -30,6 +35,7 @@ from candlemill.schemas import (
     SERIES_KEY,
     TRANSITION_OUTBOX,
     WATCHLIST,
+    TableSpec,
 )
 from candlemill.session import checkpoint, run_together, scratch_folder
 from candlemill.sources.dataset import read_table, stream_table
@@ -47,7 +53,13 @@ STORE_OVERVIEW = """
     LEFT JOIN latest_prices USING (symbol)
     LEFT JOIN market_summary USING (symbol)
 """
+SUMMARY_WITH_SERIES = """
+    SELECT summary.*, coalesce(series, 0) AS series
+    FROM get_market_summary() summary
+    LEFT JOIN (SELECT symbol, count(*) AS series FROM latest_indicators GROUP BY symbol) USING (symbol)
+"""
 
+_APPENDS = 6
 _OUTBOXES = {"notifications": ALERT_OUTBOX, "transitions": TRANSITION_OUTBOX}
 
 
@@ -59,6 +71,14 @@ def _load(store: Store, data_dir: str) -> None:
     ingest(store, *(read_table(store.spark, data_dir, spec) for spec in (RAW_BARS, WATCHLIST)), LOAD_CLOCK)
 
 
+def _merge_both(store: Store, data_dir: str) -> None:
+    run_together(
+        store.spark,
+        lambda: load_prices(store, read_table(store.spark, data_dir, RAW_BARS), LOAD_CLOCK),
+        lambda: load_indicator_updates(store, read_table(store.spark, data_dir, INDICATOR_UPDATES), LOAD_CLOCK),
+    )
+
+
 def maintain_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored latest prices and indicators after a load, after a revision and after the cleanup."""
     store = store_with_copies(spark, data_dir, *MAIN_TABLES)
@@ -95,16 +115,65 @@ def live_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return initial.union(loaded).union(answer("cleaned"))
 
 
+def shared_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the store's SQL names once, and ask a new session for the summary after each load and the cleanup."""
+    store = store_with_copies(spark, data_dir, *MAIN_TABLES)
+    database = f"{store.database}_sql"
+    publish_store(store, database)
+
+    def answer(stage: str) -> DataFrame:
+        reader, folder = spark.newSession(), scratch_folder(spark, "summary")
+        reader.catalog.setCurrentDatabase(database)
+        _labelled(reader.sql(SUMMARY_WITH_SERIES), stage=stage).write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    initial = answer("initial")
+    feed = newest_per_key(read_table(spark, data_dir, BAR_FEED), BAR_KEY, "struct(batch_no, delivery_id)")
+    upsert_rows(store.table(PRICES), checkpoint(feed), LOAD_CLOCK)
+    revised = answer("revised")
+    _merge_both(store, data_dir)
+    loaded = answer("loaded")
+    retention.apply_retention(store, UPKEEP_CLOCK)
+    return initial.union(revised).union(loaded).union(answer("cleaned"))
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scatter the store by small appends, load and clean it, compact it, and total each table's days and files."""
+    sources = {spec: read_table(spark, data_dir, spec) for spec in MAIN_TABLES}
+    store = store_for(sources[PRICES])
+
+    def scatter(spec: TableSpec) -> None:
+        for turn in range(_APPENDS):
+            store.table(spec).append(sources[spec].where(f"pmod({bucket_number('ts', MINUTE)}, {_APPENDS}) = {turn}"))
+
+    def days(files_as: str) -> DataFrame:
+        def of_table(spec: TableSpec, value: str) -> DataFrame:
+            totals = exprs(
+                "count(*) AS row_count",
+                "count(DISTINCT symbol) AS symbols",
+                f"CAST(sum({value}) AS DECIMAL(28,4)) AS value_sum",
+                "max(updated_at) AS last_updated",
+            )
+            files = store.table(spec).files().groupBy("date").agg(F.expr(f"count(*) AS {files_as}"))
+            return _labelled(store.scan(spec).groupBy("date").agg(*totals).join(files, "date"), table_name=spec.name)
+
+        return of_table(PRICES, "c").union(of_table(INDICATORS, "value"))
+
+    run_together(spark, *(partial(scatter, spec) for spec in MAIN_TABLES))
+    load_prices(store, read_table(spark, data_dir, RAW_BARS), LOAD_CLOCK)
+    retention.apply_retention(store, UPKEEP_CLOCK)
+    before = checkpoint(days("files_before").select("table_name", "date", "files_before"))
+    compaction.compact_store(store)
+    after = days("files_after")
+    return after.join(before, ["table_name", "date"]).select(*after.columns[:-1], "files_before", "files_after")
+
+
 def backup_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back the store up, load and clean it, restore the backup, and count what going back would change per day."""
     live, restored = store_with_copies(spark, data_dir, *MAIN_TABLES), new_store(spark)
     folder = scratch_folder(spark, "backup")
     back_up(live, folder)
-    run_together(
-        spark,
-        lambda: load_prices(live, read_table(spark, data_dir, RAW_BARS), LOAD_CLOCK),
-        lambda: load_indicator_updates(live, read_table(spark, data_dir, INDICATOR_UPDATES), LOAD_CLOCK),
-    )
+    _merge_both(live, data_dir)
     retention.apply_retention(live, UPKEEP_CLOCK)
     restore(restored, folder)
     counts = (

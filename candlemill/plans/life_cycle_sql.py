@@ -60,6 +60,36 @@ LIVE_SQL_VIEWS = f"""
 """
 
 
+def _summary_with_series(stage: str, bars: str, values: str) -> str:
+    return f"""(
+        SELECT '{stage}' AS stage, summary.*, coalesce(series, 0) AS series
+        FROM (WITH prices AS (FROM {bars}) {MARKET_SUMMARY}) summary
+        LEFT JOIN (SELECT symbol, count(DISTINCT (indicator_type, period)) AS series FROM {values} GROUP BY ALL)
+            USING (symbol)
+    )"""
+
+
+SHARED_SQL_CATALOG = f"""
+    WITH given AS (FROM prices),
+    fed AS MATERIALIZED {upserted_prices(last_per_key("bar_feed", "symbol, ts", "batch_no DESC, delivery_id DESC"))},
+    loaded AS MATERIALIZED {upserted("fed", NEWEST_BARS, "symbol, ts", "o, h, l, c, v")},
+    updated AS MATERIALIZED {upserted_indicators(_NEWEST_UPDATES)}
+    {_summary_with_series("initial", "given", "indicators")}
+    UNION ALL {_summary_with_series("revised", "fed", "indicators")}
+    UNION ALL {_summary_with_series("loaded", "loaded", "updated")}
+    UNION ALL {_summary_with_series("cleaned", f"(FROM loaded WHERE {_IS_KEPT})", f"(FROM updated WHERE {_IS_KEPT})")}
+"""
+
+# All of `compact_store` but its numbers of files, which depend on the layout.
+COMPACTED_DAY_TOTALS = f"""
+    SELECT table_name, {UTC_DATE} AS date, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
+           sum(value)::DECIMAL(28,4) AS value_sum, max(updated_at) AS last_updated
+    FROM (SELECT 'prices' AS table_name, symbol, ts, c AS value, updated_at FROM {upserted_prices(NEWEST_BARS)}
+          UNION ALL SELECT 'indicators', symbol, ts, value, updated_at FROM indicators)
+    WHERE {_IS_KEPT} GROUP BY ALL
+"""
+
+
 def _differences(table: str, live: str, key: str, values: str) -> str:
     row = f"{key}, [{values}]::VARCHAR AS held, [created_at, updated_at]::VARCHAR AS stamps"
     return f"""

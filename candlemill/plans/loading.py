@@ -7,14 +7,30 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs.ingest import ingest, report_runs
+from candlemill.jobs.ledger import load_feed
 from candlemill.jobs.loading import audited_prices, load_indicator_updates, load_prices, quarantine_vendor_rows
+from candlemill.jobs.sessions import load_sessions, restate_sessions
 from candlemill.operators import normalize, quality, reports
+from candlemill.operators.exchanges import ExchangeZones
 from candlemill.operators.indicators import with_stored_indicators
-from candlemill.plans.clocks import LOAD_CLOCK
-from candlemill.plans.stores import new_store, store_with_copies
-from candlemill.schemas import FETCHES, INDICATOR_UPDATES, INDICATORS, PRICES, RAW_BARS, REJECTED_BARS, WATCHLIST
+from candlemill.plans.clocks import LOAD_CLOCK, READ_CLOCK
+from candlemill.plans.stores import new_store, store_for, store_with_copies
+from candlemill.schemas import (
+    BAR_FEED,
+    FETCHES,
+    INDICATOR_KEY,
+    INDICATOR_UPDATES,
+    INDICATORS,
+    LOAD_LEDGER,
+    PRICES,
+    RAW_BARS,
+    REJECTED_BARS,
+    WATCHLIST,
+)
 from candlemill.sources.dataset import read_table
 
+EXCHANGES = ExchangeZones("America/New_York", {".QE": "Australia/Sydney"})
+
 log = logging.getLogger(__name__)
 
 
@@ -52,6 +68,23 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_stored_indicators(store.read(PRICES), store.read(INDICATORS))
 
 
+def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into an empty store batch by batch, and show what each load did to each symbol."""
+    feed = read_table(spark, data_dir, BAR_FEED)
+    store = store_for(feed)
+    load_feed(store, feed, LOAD_CLOCK)
+    return store.read(LOAD_LEDGER).drop("loaded_at")
+
+
+def exchange_day_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the indicators by each exchange's own day, load the vendor rows, and show the restated table."""
+    store = store_with_copies(spark, data_dir, PRICES)
+    restate_sessions(store, store.read(PRICES), READ_CLOCK, EXCHANGES)
+    load_sessions(store, read_table(spark, data_dir, RAW_BARS), LOAD_CLOCK, EXCHANGES)
+    session_date = f"{EXCHANGES.local_date} AS session_date"
+    return store.read(INDICATORS).selectExpr(*INDICATOR_KEY, "value", session_date, "created_at", "updated_at")
+
+
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loader run's successes, failures, prices and indicators, per symbol and in total."""
     return report_runs(new_store(spark), read_table(spark, data_dir, FETCHES), read_table(spark, data_dir, RAW_BARS))

@@ -2,7 +2,10 @@
 
 from candlemill.plans.shared_sql import (
     CHECKED_VENDOR_ROWS,
+    LOAD_CLOCK,
     NEWEST_BARS,
+    READ_CLOCK,
+    UTC_DATE,
     VALID_BARS,
     VALID_UPDATES,
     WATCHED,
@@ -89,3 +92,37 @@ BAR_REVISION_HISTORY = f"""
     FROM (SELECT symbol, ts, version, o, h, l, c, v, count(*) AS deliveries, arg_min(fetched_at, row_id) AS valid_from
           FROM numbered GROUP BY ALL)
 """
+
+LOAD_LEDGER = f"""
+    WITH winners AS MATERIALIZED (
+        SELECT *, {UTC_DATE} AS day, lag(held) OVER bar AS before, lead(batch_no) OVER bar AS next_batch
+        FROM (SELECT *, [o, h, l, c, v]::VARCHAR AS held, count(*) OVER (PARTITION BY batch_no, symbol, ts) AS sent
+              FROM bar_feed QUALIFY delivery_id = max(delivery_id) OVER (PARTITION BY batch_no, symbol, ts))
+        WINDOW bar AS (PARTITION BY symbol, ts ORDER BY batch_no)
+    ), days_after_load AS (
+        SELECT load.batch_no, symbol, ts, c
+        FROM (SELECT DISTINCT batch_no, symbol, day FROM winners) load JOIN winners USING (symbol, day)
+        WHERE winners.batch_no <= load.batch_no AND coalesce(next_batch > load.batch_no, true)
+    ), upserts AS (
+        SELECT batch_no, symbol, count(*) FILTER (is_new) AS inserted, count(*) FILTER (NOT is_new) AS updated
+        FROM (SELECT *, batch_no = min(batch_no) OVER (PARTITION BY symbol, ts, indicator_type, period) AS is_new
+              FROM {indicators_of("days_after_load", "batch_no, symbol")})
+        GROUP BY ALL
+    )
+    SELECT batch_no, symbol, sum(sent)::BIGINT AS deliveries, count(*) FILTER (before IS NULL) AS prices_inserted,
+           count(*) FILTER (before != held) AS prices_revised, count(*) FILTER (before = held) AS prices_rewritten,
+           coalesce(max(inserted), 0) AS indicators_inserted, coalesce(max(updated), 0) AS indicators_updated
+    FROM winners LEFT JOIN upserts USING (batch_no, symbol) GROUP BY ALL
+"""
+
+_SESSION_DATE = "CAST(timezone(if(ends_with(symbol, '.QE'), 'Australia/Sydney', 'America/New_York'), ts) AS DATE)"
+
+EXCHANGE_DAY_INDICATORS = f"""
+    WITH loaded AS MATERIALIZED {upserted_prices(NEWEST_BARS)},
+    touched AS (SELECT DISTINCT symbol, {_SESSION_DATE} AS session_date, {LOAD_CLOCK} AS loaded_at FROM {NEWEST_BARS}),
+    earlier AS (SELECT * EXCLUDE (value), {READ_CLOCK} AS filled_at FROM {indicators_of("prices", date=_SESSION_DATE)})
+    SELECT symbol, ts, indicator_type, period, value, session_date,
+           coalesce(filled_at, {LOAD_CLOCK}) AS created_at, coalesce(loaded_at, {READ_CLOCK}) AS updated_at
+    FROM (SELECT *, {_SESSION_DATE} AS session_date FROM {indicators_of("loaded", date=_SESSION_DATE)})
+    LEFT JOIN earlier USING (symbol, ts, indicator_type, period) LEFT JOIN touched USING (symbol, session_date)
+"""

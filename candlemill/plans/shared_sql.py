@@ -78,14 +78,14 @@ def weighted_mean(values: str, period: int | str) -> str:
     return f"(list_dot_product({values}, {weights}) / list_sum({weights}))"
 
 
-def indicators_of(bars: str, group: str = "symbol") -> str:
-    """The stored form of EMA 9, 21, 50 and RSI 14 for each group and UTC date of `bars`."""
+def indicators_of(bars: str, group: str = "symbol", date: str = UTC_DATE) -> str:
+    """The stored form of EMA 9, 21, 50 and RSI 14 for each group and `date` of `bars`."""
     return f"""(
         WITH steps AS MATERIALIZED (
             SELECT {group}, date, ts, row_number() OVER day AS place,
                    count(*) OVER (PARTITION BY {group}, date) AS bars,
                    list(c::DOUBLE) OVER day AS closes, coalesce((c - lag(c) OVER day) * 100, 0)::HUGEINT AS delta
-            FROM (SELECT *, {UTC_DATE} AS date FROM {bars})
+            FROM (SELECT *, {date} AS date FROM {bars})
             WINDOW day AS (PARTITION BY {group}, date ORDER BY ts)
         ), sums AS (
             SELECT {group}, ts, place, sum(greatest(delta, 0)) OVER recent AS gains,

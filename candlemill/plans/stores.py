@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs.setup import import_tables, shards_for
 from candlemill.schemas import TableSpec
@@ -15,10 +15,14 @@ def new_store(spark: SparkSession) -> Store:
     return Store.scratch(spark)
 
 
+def store_for(bars: DataFrame) -> Store:
+    """An empty store with shards to suit `bars`. It will not grow beyond them, so it needs none in reserve."""
+    return Store.scratch(bars.sparkSession, shards_for(bars, at_least=2))
+
+
 def store_with_copies(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Store:
     """A new store that holds copies of the data folder's tables, with shards to suit the first."""
     sources = {spec: read_table(spark, data_dir, spec) for spec in specs}
-    # A working store will not grow, so it needs no shards in reserve.
-    store = Store.scratch(spark, shards_for(sources[specs[0]], at_least=2))
+    store = store_for(sources[specs[0]])
     import_tables(store, sources)
     return store

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 PRICE = "DECIMAL(10,2)"
 INDICATOR_VALUE = "DECIMAL(10,4)"
@@ -30,7 +30,8 @@ class TableSpec:
 
     A stored table is partitioned by the UTC date of the column `dated_by`, if there is one. `split_by`
     divides a day further: by 'shard' of the symbols where jobs write whole days of some symbols, and by
-    'hour' where they write a few minutes of all symbols.
+    'hour' where they write a few minutes of all symbols. 'whole' gives a table without dates a single
+    partition. A session remembers where a table lies but looks partitions up anew, so all sessions see it replaced.
     """
 
     name: str
@@ -78,9 +79,12 @@ INDICATORS = TableSpec(
 )
 # For each of them, the table of every series' newest row.
 LATEST = {
-    PRICES: TableSpec("latest_prices", PRICES.ddl, ("symbol",)),
-    INDICATORS: TableSpec("latest_indicators", INDICATORS.ddl, SERIES_KEY),
+    PRICES: TableSpec("latest_prices", PRICES.ddl, ("symbol",), split_by="whole"),
+    INDICATORS: TableSpec("latest_indicators", INDICATORS.ddl, SERIES_KEY, split_by="whole"),
 }
+# The few bars of each symbol that the market summary needs.
+SUMMARY_PRICES = TableSpec("summary_prices", BAR, BAR_KEY, split_by="whole")
+FOLLOWERS = {PRICES: (LATEST[PRICES], SUMMARY_PRICES), INDICATORS: (LATEST[INDICATORS],)}
 
 # Input from vendors and users.
 RAW_BARS = TableSpec(
@@ -127,6 +131,8 @@ REJECTED_LINES = TableSpec(
     "rejected_lines", "file_path STRING, line STRING, reason STRING, copies BIGINT", ("file_path", "line")
 )
 LATE_BARS = TableSpec("late_bars", BAR_FEED.ddl, BAR_FEED.key, "ts")
+LATE_TIMELINE_BARS = replace(LATE_BARS, name="late_timeline_bars")
+LATE_WINDOW_BARS = replace(LATE_BARS, name="late_window_bars")
 REJECTED_REQUESTS = TableSpec(
     "rejected_requests",
     "request_id BIGINT, requested_at TIMESTAMP, endpoint STRING, argument STRING, given INT, allowed STRING",
@@ -157,6 +163,19 @@ FETCH_OUTCOMES = TableSpec(
 LOADED_FETCHES = TableSpec(
     "loaded_fetches", "fetch_id BIGINT, vendor_rows BIGINT, loaded_at TIMESTAMP", ("fetch_id", "vendor_rows")
 )
+LOAD_LEDGER = TableSpec(
+    "load_ledger",
+    "batch_no INT, symbol STRING, deliveries BIGINT, prices_inserted BIGINT, prices_revised BIGINT, "
+    "prices_rewritten BIGINT, indicators_inserted BIGINT, indicators_updated BIGINT, loaded_at TIMESTAMP",
+    ("batch_no", "symbol"),
+)
+PENDING_LEDGER = replace(LOAD_LEDGER, name="pending_ledger")
+FILE_CATALOGUE = TableSpec(
+    "file_catalogue",
+    "landing STRING, scan BIGINT, file_path STRING, symbol STRING, date DATE, "
+    "first_ts TIMESTAMP, last_ts TIMESTAMP, bars BIGINT",
+    (*SESSION_KEY, "file_path"),
+)
 BAR_VERSIONS = TableSpec("bar_versions", "symbol STRING, ts TIMESTAMP, row_id BIGINT", BAR_KEY, "ts", "shard")
 # For each bar, the last fetch that brought it and the last that gave it a value of each series.
 FETCH_VERSIONS = TableSpec(
@@ -223,6 +242,18 @@ ALERT_WINDOWS = TableSpec(
     "evaluated_at",
     "hour",
 )
+LIVE_WINDOWS = TableSpec(
+    "live_windows",
+    f"symbol STRING, evaluated_at TIMESTAMP, deliveries BIGINT, last_close {PRICE}, state STRING",
+    ALERT_WINDOWS.key,
+    "evaluated_at",
+)
+LIVE_TIMELINE = TableSpec(
+    "live_timeline",
+    f"rule_id STRING, first_at TIMESTAMP, last_at TIMESTAMP, state STRING, value {PRICE}, batch_no INT",
+    ("rule_id", "first_at"),
+    "last_at",
+)
 TRANSITION_OUTBOX = TableSpec(
     "transition_outbox", f"{_CHANGE}, value {PRICE}, reach INT", ("symbol", *CHANGE_KEY), "evaluated_at", "hour"
 )
@@ -251,13 +282,6 @@ RULE_POINTS = TableSpec(
     "evaluated_at",
     "hour",
 )
-LAST_SEEN = TableSpec(
-    "last_seen",
-    f"symbol STRING, reach INT, ts TIMESTAMP, value {PRICE}, evaluated_at TIMESTAMP, date DATE",
-    ("symbol", "reach"),
-)
-PENDING_BARS = TableSpec("pending_bars", f"{_CLOSE}, batch_no INT, delivery_id BIGINT", BAR_KEY)
-FEED_PROGRESS = TableSpec("feed_progress", "trigger BIGINT, batch_no INT, horizon_micros BIGINT", ("trigger",))
 # For a table whose key is a series followed by its time, the table of each day's last point.
 DAY_ENDS = {
     spec: TableSpec(f"{spec.name}_day_ends", f"{spec.ddl}, date DATE", (*spec.key[:-1], "date"), "date")
@@ -266,15 +290,24 @@ DAY_ENDS = {
 
 # Every table of a store, by its role.
 MAIN_TABLES = (PRICES, INDICATORS)
-DERIVED_TABLES = (DAILY_AGGREGATES, DAILY_OHLCV, QUOTE_EXPORT, *LATEST.values())
-QUARANTINE_TABLES = (REJECTED_BARS, REJECTED_UPDATES, REJECTED_VALUES, REJECTED_LINES, REJECTED_REQUESTS, LATE_BARS)
-LOADER_RECORDS = (PRICE_CHANGES, INGEST_COUNTS, FETCH_OUTCOMES, LOADED_FETCHES, BAR_VERSIONS, FETCH_VERSIONS)
+DERIVED_TABLES = (DAILY_AGGREGATES, DAILY_OHLCV, QUOTE_EXPORT, *LATEST.values(), SUMMARY_PRICES)
+QUARANTINE_TABLES = (
+    *(REJECTED_BARS, REJECTED_UPDATES, REJECTED_VALUES, REJECTED_LINES, REJECTED_REQUESTS),
+    *(LATE_BARS, LATE_TIMELINE_BARS, LATE_WINDOW_BARS),
+)
+LOADER_RECORDS = (
+    *(PRICE_CHANGES, INGEST_COUNTS, FETCH_OUTCOMES, LOADED_FETCHES, BAR_VERSIONS, FETCH_VERSIONS),
+    *(LOAD_LEDGER, PENDING_LEDGER, FILE_CATALOGUE),
+)
 OUTBOXES = (ALERT_OUTBOX, CHECK_OUTBOX, LIVE_OUTBOX, TRANSITION_OUTBOX)
 ALERT_TABLES = (*OUTBOXES, RULE_STATUSES, CHECK_PROGRESS, TRIMMED_STATUSES)
-STREAM_RESULTS = (TRADE_BARS, CANDLES, BARS_WITH_INDICATORS, LIVE_SUMMARY, LIVE_INDICATORS, ALERT_WINDOWS, FEED_OUTAGES)
+STREAM_RESULTS = (
+    *(TRADE_BARS, CANDLES, BARS_WITH_INDICATORS, LIVE_SUMMARY, LIVE_INDICATORS, ALERT_WINDOWS, FEED_OUTAGES),
+    *(LIVE_TIMELINE, LIVE_WINDOWS),
+)
 STREAM_STATE = (
-    *(TRADES, CANDLE_BARS, JOIN_BARS, JOIN_VALUES, SUMMARY_BARS, WINDOW_BARS, FEED_BARS, RULE_POINTS, LAST_SEEN),
-    *(PENDING_BARS, FEED_PROGRESS, *DAY_ENDS.values()),
+    *(TRADES, CANDLE_BARS, JOIN_BARS, JOIN_VALUES, SUMMARY_BARS, WINDOW_BARS, FEED_BARS, RULE_POINTS),
+    *DAY_ENDS.values(),
 )
 SIDE_TABLES = QUARANTINE_TABLES + LOADER_RECORDS + ALERT_TABLES + STREAM_RESULTS + STREAM_STATE
 STORED_TABLES = MAIN_TABLES + DERIVED_TABLES + SIDE_TABLES

@@ -112,13 +112,14 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     tune(spark)
-    with _setting(spark, _RELEASE_SHUFFLE_FILES, "true"):
+    with setting(spark, _RELEASE_SHUFFLE_FILES, "true"):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give the session another setting inside the block."""
     with _setting_lock:
         before = spark.conf.get(key)
         spark.conf.set(key, value)
@@ -132,7 +133,7 @@ def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lost partitions are recomputed."""
     # By default even a few cached rows keep all shuffle partitions, and every action runs a task for each.
-    with _setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+    with setting(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
         rows.persist()
     try:
         yield rows
@@ -147,16 +148,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
+def useful_partitions(rows: DataFrame) -> int:
+    """`shuffle_partitions`, except that a single machine gains nothing from more than two per core."""
+    partitions = shuffle_partitions(rows)
+    if is_local(rows.sparkSession):
+        return min(partitions, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    return partitions
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by `keys` into the full number of partitions, ahead of work that is heavy for its bytes.
 
     Left to itself, Spark merges partitions by their size, and bars compress to a few bytes each.
-    A single machine gains nothing from more than two partitions per core.
     """
-    partitions = shuffle_partitions(rows)
-    if is_local(rows.sparkSession):
-        partitions = min(partitions, 2 * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(useful_partitions(rows), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -17,7 +17,7 @@ from candlemill.schemas import TableSpec
 HOURS = 24
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PARTITIONED_FILE = re.compile(r"/(date=([^/]+)(?:/\w+=(\d+))?)/[^/]+$")
+_PARTITIONED_FILE = re.compile(r"/(date=([^/]+)(?:/\w+=(\d+))?|whole=0)/[^/]+$")
 
 
 class Partition(NamedTuple):
@@ -48,6 +48,7 @@ def partition_columns(spec: TableSpec, shards: int, time: str | None = None) ->
         "date": "date" if time == "date" else utc_date(time),
         "shard": f"CAST(crc32(CAST(coalesce(symbol, '') AS BINARY)) % {shards} AS INT)",
         "hour": f"CAST(pmod({bucket_number(time, HOUR)}, {HOURS}) AS INT)",
+        "whole": "0",
     }
     return {name: expressions[name] for name in spec.partition_types}
 
@@ -70,15 +71,21 @@ def is_among(spec: TableSpec, partitions: Partitions) -> str:
 
 def partition_clause(spec: TableSpec, partition: Partition) -> str:
     """How `ALTER TABLE` names a partition."""
-    values = zip(spec.partition_types, (_date_literal(partition.day), partition.part))
-    return f"PARTITION ({', '.join(f'{name} = {value}' for name, value in values)})" if spec.dated_by else ""
+    day, part = partition
+    values = (day_clause(day) if name == "date" else f"{name} = {part}" for name in spec.partition_types)
+    return f"PARTITION ({', '.join(values)})" if spec.partition_types else ""
+
+
+def day_clause(day: int | None) -> str:
+    """The part of a partition's name that all partitions of a day share."""
+    return f"date = {_date_literal(day)}"
 
 
 def partition_folders(files: Iterable[str]) -> dict[Partition, str]:
     """The partitions of the files that Spark has written, each with its subfolder."""
     found = {_PARTITIONED_FILE.search(unquote(file)).groups() for file in files}
     return {
-        Partition(None if day == _NULL_PARTITION else day_number(day), int(part or 0)): folder
+        Partition(None if day in (None, _NULL_PARTITION) else day_number(day), int(part or 0)): folder
         for folder, day, part in found
     }
 

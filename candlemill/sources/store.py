@@ -1,7 +1,8 @@
 """The store: one folder, and one database in Spark's catalog, for the prices, the indicators and all derived tables.
 
 `partition_log` records where every write put its partitions. A catalog that does not know the store,
-as in any new session without a metastore, is filled from that record.
+as in any new session without a metastore, is filled from that record. A *fold* sums the log up in one
+file, so that only the entries after the last fold have to be read.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import threading
 import time
 import uuid
 from collections.abc import Collection
+from functools import reduce
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -26,6 +28,8 @@ from candlemill.sources.table import WITHOUT_SIDE_FILES, Table
 
 DEFAULT_SHARDS = 8
 
+_FOLDS = f"{PARTITION_LOG.name}_folds"
+
 
 class Store:
     """`location` is a folder that all executors can reach."""
@@ -55,7 +59,7 @@ class Store:
     def exists(self) -> bool:
         """Whether anything was ever written to the store."""
         is_known = self.spark.catalog.databaseExists(self._database) and bool(self.tables())
-        return is_known or self._logged() is not None
+        return is_known or self._since_last_fold() is not None
 
     def shards(self) -> int:
         """Into how many partitions each day's symbols are split."""
@@ -102,25 +106,62 @@ class Store:
 
     def log(self, entries: pa.Table) -> None:
         """Add to `partition_log`. Each addition has a folder of its own, because tables are written side by side."""
-        rows = self.spark.createDataFrame(entries, PARTITION_LOG.ddl).coalesce(1)
-        rows.write.options(**WITHOUT_SIDE_FILES).parquet(f"{self.location}/{PARTITION_LOG.name}/{uuid.uuid4().hex}")
+        rows = self.spark.createDataFrame(entries, PARTITION_LOG.ddl)
+        self._write_entries(rows, f"{PARTITION_LOG.name}/{_time_name()}-{uuid.uuid4().hex}")
+
+    def fold_log(self) -> None:
+        """Sum the log up, unless nothing was written since the last fold. No other job may be writing meanwhile."""
+        if self._read_entries(_entries_after(self._last_fold())):
+            name, current = _time_name(), _with_replacement(self._since_last_fold()).where("replaced_at IS NULL")
+            ranked = current.selectExpr("*", f"row_number() {over(['table_name'], 'moved_at DESC')} AS age")
+            self._write_entries(ranked.where("folder IS NOT NULL OR age = 1"), f"{_FOLDS}/{name}")
 
     def folders(self) -> DataFrame:
         """`partition_log`, with each entry's full `path` and the time `replaced_at`, null while it is current."""
-        logged = self._logged() or self.spark.createDataFrame([], PARTITION_LOG.ddl)
-        return logged.selectExpr(
-            "*",
-            f"concat({literal(self.location)}, '/', folder) AS path",
-            f"lead(moved_at) {over(PARTITION_LOG.key[:-1], 'moved_at')} AS replaced_at",
-        )
-
-    def _logged(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(PARTITION_LOG.ddl).parquet(f"{self.location}/{PARTITION_LOG.name}/*")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        return _with_replacement(self._whole_log().drop("entry").distinct()).selectExpr("*", self._path)
+
+    def folded_entries(self) -> DataFrame:
+        """The `folder` and `path` of each part of the log itself that the last fold has replaced."""
+        fold = self._last_fold() or "t0"
+        name = "substring_index(entry, '/', -1)"
+        folded = self._whole_log().where(f"{fold != 't0'} AND {name} < '{fold}'")
+        replaced_at = f"timestamp_micros({int(fold[1:])}L) AS replaced_at"
+        entries = folded.selectExpr(f"'{PARTITION_LOG.name}' AS table_name", "entry AS folder", replaced_at)
+        return entries.distinct().selectExpr("*", self._path)
+
+    @property
+    def _path(self) -> str:
+        return f"concat({literal(self.location)}, '/', folder) AS path"
+
+    def _last_fold(self) -> str | None:
+        folds = self._read_entries(f"{_FOLDS}/*")
+        return folds and max((file.split("/")[-2] for file in folds.inputFiles()), default=None)
+
+    def _since_last_fold(self) -> DataFrame | None:
+        fold = self._last_fold()
+        return self._read_entries(_entries_after(fold), *([f"{_FOLDS}/{fold}"] if fold else []))
+
+    def _whole_log(self) -> DataFrame:
+        logged = self._read_entries(_entries_after(None), f"{_FOLDS}/*")
+        return logged or self.spark.createDataFrame([], f"{PARTITION_LOG.ddl}, entry STRING")
+
+    def _write_entries(self, entries: DataFrame, folder: str) -> None:
+        """A single file appears whole or not at all."""
+        writer = entries.selectExpr(*PARTITION_LOG.columns).coalesce(1).write
+        writer.options(**WITHOUT_SIDE_FILES).parquet(f"{self.location}/{folder}")
+
+    def _read_entries(self, *patterns: str) -> DataFrame | None:
+        """The log's rows in the matching folders, each with that folder as its `entry`."""
+        found, entry = [], "regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$') AS entry"
+        for pattern in patterns:
+            try:
+                rows = self.spark.read.schema(PARTITION_LOG.ddl).parquet(f"{self.location}/{pattern}")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+            else:
+                found.append(rows.selectExpr("*", entry))
+        return reduce(DataFrame.union, found) if found else None
 
     def _open(self) -> None:
         """Find the store in the catalog, or enter it there. The view `settings` comes last and marks that as done."""
@@ -132,8 +173,8 @@ class Store:
                 self._shards = self.spark.table(f"{self._database}.settings").first().shards
                 return
             self._create_database()
-            is_new = self._logged() is None
-            current = [] if is_new else self.folders().where("replaced_at IS NULL").orderBy("moved_at").collect()
+            log = self._since_last_fold()
+            current = _with_replacement(log).where("replaced_at IS NULL").orderBy("moved_at").collect() if log else []
             self._shards = current[-1].shards if current else DEFAULT_SHARDS
             try:
                 for spec in STORED_TABLES:
@@ -151,3 +192,20 @@ class Store:
     def _publish_shards(self, shards: int) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._database}.settings (shards) AS VALUES ({shards})")
         self._shards = shards
+
+
+def _time_name() -> str:
+    """A name that sorts by time, and after any that is made of hexadecimal digits alone."""
+    return f"t{time.time_ns() // 1000:017d}"
+
+
+def _entries_after(fold: str | None) -> str:
+    """A pattern for the log's folders whose names sort after that of a fold, so that no other is opened."""
+    if not fold:
+        return f"{PARTITION_LOG.name}/*"
+    later = (f"{fold[:place]}[{int(fold[place]) + 1}-9]*" for place in range(1, len(fold)) if fold[place] != "9")
+    return f"{PARTITION_LOG.name}/{{{','.join(later)}}}"
+
+
+def _with_replacement(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("*", f"lead(moved_at) {over(PARTITION_LOG.key[:-1], 'moved_at')} AS replaced_at")

@@ -17,7 +17,7 @@ from functools import partial
 from typing import TYPE_CHECKING
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import literal
@@ -26,6 +26,7 @@ from candlemill.session import is_local, run_together, spread
 from candlemill.sources.partitions import (
     Partition,
     Partitions,
+    day_clause,
     is_among,
     partition_clause,
     partition_columns,
@@ -81,14 +82,22 @@ class Table:
         if not self.exists():
             self.replace(self.read())
 
-    def partitions(self) -> set[Partition]:
-        """The partitions that the table holds."""
+    def partitions(self, among: Partitions | None = None) -> set[Partition]:
+        """The partitions that the table holds, of all or of the given ones. Other dates are not even listed."""
         if not self.exists():
             return set()
-        if not self.spec.dated_by:
+        if not self.spec.partition_types:
             return {Partition()}
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return set(partition_folders(f"/{row.partition}/*" for row in listed))
+        scopes = {f"PARTITION ({day_clause(day)})" for day, _ in among or ()}
+        scopes = scopes if self.spec.dated_by and among is not None else [""]
+        listed = self._run([f"SHOW PARTITIONS {self.name} {scope}" for scope in scopes], with_rows=True)
+        found = set(partition_folders(f"/{row.partition}/*" for row in listed))
+        return found if among is None else found & set(among)
+
+    def partitions_named(self, names: DataFrame) -> set[Partition]:
+        """The partitions whose values `names` holds in the table's partition columns."""
+        day = "unix_date(date)" if self.spec.dated_by else "int(NULL)"
+        return {Partition(*row) for row in names.selectExpr(day, self.spec.split_by or "0").distinct().collect()}
 
     def partitions_for(self, symbols: Iterable[str]) -> set[Partition]:
         """The stored partitions that can hold any of the symbols."""
@@ -112,36 +121,64 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The declared columns, for all partitions or only the given ones."""
-        return self.scan(partitions).select(*self.spec.columns)
+        return self.stored(partitions).select(*self.spec.columns)
 
     def scan(self, partitions: Partitions | None = None) -> DataFrame:
         """Like `read`, but keeps the partition column `date`, so that filters on it skip folders."""
+        return self.stored(partitions).select(*self.spec.scanned_columns)
+
+    def stored(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows as the catalog has them, with all partition columns."""
         if self.exists():
             rows = self.spark.table(self.name)
         else:
             # The limit tells the optimiser that there is nothing to join with.
             rows = self.spark.read.schema(self.spec.stored_ddl).parquet().limit(0)
-        wanted = rows if partitions is None else rows.where(is_among(self.spec, partitions))
-        return wanted.select(*self.spec.scanned_columns)
+        return rows if partitions is None else rows.where(is_among(self.spec, partitions))
+
+    def files(self, partitions: Partitions | None = None) -> DataFrame:
+        """Each `file` from which the table reads rows, with its `bytes` and its partition columns."""
+        about = "_metadata.file_path AS file", "_metadata.file_size AS bytes"
+        return self.stored(partitions).selectExpr(*self.spec.partition_types, *about).distinct()
 
     def append(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add `rows` as new files. A caller that knows their `partitions` saves a pass over them."""
         if not self.exists():
             self.replace(rows)
             return
-        missing = set(self.partitions_of(rows) if partitions is None else partitions) - self.partitions()
-        self._move({partition: self._new_folder() for partition in missing})
-        self._arranged(rows).write.insertInto(self.name)
+        needed = set(self.partitions_of(rows) if partitions is None else partitions)
+        self._move({partition: self._new_folder() for partition in needed - self.partitions(needed)})
+        self._sorted(self._dealt(self._placed(rows))).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
-    def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Put `rows` in place of the whole table, or of the given partitions."""
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Partitions | None = None,
+        copied: DataFrame | None = None,
+        counted: Mapping[str, str] | None = None,
+    ) -> dict[str, int]:
+        """Put `rows`, and any `copied` ones, in place of the whole table or of the given partitions.
+
+        Copied rows are not shuffled but written by the tasks that hold them, so they should come straight
+        from the table's files. `counted` names numbers or conditions of `rows`. Their sums are returned, with
+        the number of rows `copied`. Only the writing tasks add them up, so a retry counts nothing twice.
+        """
         if partitions is not None and not partitions:
-            return
-        written = self._write(rows)
+            return {}
+        counts = {name: f"bigint({expression})" for name, expression in (counted or {}).items()}
+        placed = self._dealt(self._placed(rows, counts | {"copied": "0L"}))
+        if copied is not None:
+            placed = placed.unionByName(self._placed(copied, {"copied": "1L"}), allowMissingColumns=True)
+        observation = Observation()
+        if counted:
+            sums = (F.expr(f"coalesce(sum(count_{name}), 0) AS {name}") for name in (*counts, "copied"))
+            placed = placed.observe(observation, *sums)
+        written = self._write(placed)
         if partitions is not None and (strays := written.keys() - set(partitions)):
             raise ValueError(f"rows for {self.spec.name} lie outside the partitions to replace, as in {strays.pop()}")
         self._move(dict.fromkeys(self.partitions() if partitions is None else partitions) | written)
+        return observation.get if counted else {}
 
     def drop(self, partitions: Partitions) -> None:
         """Take whole partitions out of the table, without reading or writing a row."""
@@ -153,14 +190,14 @@ class Table:
         def location(folder: str) -> str:
             return f"LOCATION {literal(f'{self.store.location}/{folder}')}"
 
-        spec, stored = self.spec, self.partitions()
-        if not stored:
+        spec, stored = self.spec, self.partitions(folders)
+        if not self.exists():
             options = ", ".join(" ".join(map(literal, option)) for option in FORMAT_OPTIONS[spec.file_format].items())
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.stored_ddl}) USING {spec.file_format} "
                 + (f"OPTIONS ({options}) " if options else "")
-                + (f"PARTITIONED BY ({', '.join(spec.partition_types)}) " if spec.dated_by else "")
-                + location(spec.name if spec.dated_by else folders[Partition()])
+                + (f"PARTITIONED BY ({', '.join(spec.partition_types)}) " if spec.partition_types else "")
+                + location(spec.name if spec.partition_types else folders[Partition()])
             )
         moved, added, dropped = [], [], []
         for partition, folder in folders.items():
@@ -171,63 +208,70 @@ class Table:
                 dropped.append(clause)
             elif folder and clause:
                 added.append(f"{clause} {location(folder)}")
-        self._alter(moved)
+        self._run([f"ALTER TABLE {self.name} {change}" for change in moved])
         if added:
-            self._alter([f"ADD {' '.join(added)}"])
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
         if dropped:
-            self._alter([f"DROP {', '.join(dropped)}"])
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(dropped)}")
 
-    def _alter(self, changes: Sequence[str]) -> None:
-        """A statement moves only one partition and waits for the metastore, so many of them run side by side."""
+    def _run(self, statements: Sequence[str], with_rows: bool = False) -> list[Row]:
+        """A statement names only one date or partition and waits for the metastore, so many run side by side."""
 
-        def in_turn(some: Sequence[str]) -> None:
-            for change in some:
-                self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        def in_turn(some: Sequence[str]) -> list[Row]:
+            answers = [self.spark.sql(statement) for statement in some]
+            return [row for answer in answers if with_rows for row in answer.collect()]
 
-        if len(changes) <= _STATEMENTS_AT_ONCE:
-            in_turn(changes)
-        else:
-            lanes = (changes[lane::_STATEMENTS_AT_ONCE] for lane in range(_STATEMENTS_AT_ONCE))
-            run_together(self.spark, *(partial(in_turn, lane) for lane in lanes))
+        if len(statements) <= _STATEMENTS_AT_ONCE:
+            return in_turn(statements)
+        lanes = (partial(in_turn, statements[lane::_STATEMENTS_AT_ONCE]) for lane in range(_STATEMENTS_AT_ONCE))
+        return [row for rows in run_together(self.spark, *lanes) for row in rows]
 
     def _move(self, folders: Mapping[Partition, str | None]) -> None:
-        if folders:
+        if folders or not self.exists():
+            # An entry without a folder records that a table exists, though it has no rows.
+            logged = folders or {Partition(): None}
             move = {"table_name": self.spec.name, "moved_at": time.time_ns() // 1000, "shards": self.store.shards()}
-            entries = [{**move, **partition._asdict(), "folder": folder} for partition, folder in folders.items()]
+            entries = [{**move, **partition._asdict(), "folder": folder} for partition, folder in logged.items()]
             self.store.log(pa.Table.from_pylist(entries).select(PARTITION_LOG.columns))
-        if folders or not self.exists():
             self.register(folders)
 
     def _new_folder(self) -> str:
         # The underscore hides the files from anyone who reads the table's folder and would count replaced rows.
         return f"{self.spec.name}/_files/{uuid.uuid4().hex}"
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items()))
-        columns = partition_columns(self.spec, self.store.shards())
-        placed = typed.withColumns({name: F.expr(expression) for name, expression in columns.items()})
-        return placed.fillna(0, self.spec.split_by or []).select(*self.spec.stored_types)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _placed(self, rows: DataFrame, counts: Mapping[str, str] | None = None) -> DataFrame:
+        """The stored columns in their types, and each of `counts` as `count_<name>`."""
+        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items())
+        typed = rows.selectExpr(*casts, *(f"{number} AS count_{name}" for name, number in (counts or {}).items()))
+        places = (
+            f"{place if name == 'date' else f'coalesce({place}, 0)'} AS {name}"
+            for name, place in partition_columns(self.spec, self.store.shards()).items()
+            if name not in self.spec.columns
+        )
+        return typed.selectExpr("*", *places)
+
+    def _dealt(self, placed: DataFrame) -> DataFrame:
         """Rebalancing splits a large partition over many tasks and keeps a small one in one file.
 
         On one machine, making files costs more than their bytes, so all cores share that work.
-        Sorting by the key lets a read of one symbol skip most of each file.
         """
-        placed, partition = self._placed(rows), list(self.spec.partition_types)
-        by_cores = partition and is_local(self.spark)
-        dealt = spread(placed, partition) if by_cores else placed.hint("rebalance", *partition)
-        return dealt.sortWithinPartitions(*partition, *self.spec.key)
+        partition = list(self.spec.partition_types) if self.spec.dated_by else []
+        return spread(placed, partition) if partition and is_local(self.spark) else placed.hint("rebalance", *partition)
+
+    def _sorted(self, placed: DataFrame) -> DataFrame:
+        """Sorting by the key lets a read of one symbol skip most of each file."""
+        stored = placed.selectExpr(*self.spec.stored_types)
+        return stored.sortWithinPartitions(*self.spec.partition_types, *self.spec.key)
 
-    def _write(self, rows: DataFrame) -> dict[Partition, str]:
+    def _write(self, placed: DataFrame) -> dict[Partition, str]:
         """Write to a new folder, and return where each partition went."""
         spec, folder = self.spec, self._new_folder()
         target = f"{self.store.location}/{folder}"
-        writer = self._arranged(rows).write.options(**FORMAT_OPTIONS[spec.file_format])
+        writer = self._sorted(placed).write.options(**FORMAT_OPTIONS[spec.file_format])
         if spec.file_format == "parquet":
             writer = writer.options(**WITHOUT_SIDE_FILES)
         writer.save(target, spec.file_format, partitionBy=list(spec.partition_types))
-        if not spec.dated_by:
+        if not spec.partition_types:
             return {Partition(): folder}
         files = self.spark.read.load(target, spec.file_format, spec.stored_ddl, recursiveFileLookup=True).inputFiles()
         return {partition: f"{folder}/{subfolder}" for partition, subfolder in partition_folders(files).items()}

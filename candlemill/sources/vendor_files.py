@@ -12,6 +12,8 @@ import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +31,52 @@ PERIOD_DAYS = {"d": 1, "wk": 7, "mo": 30, "y": 365}
 _HEADER = ("Symbol", "Datetime", "Open", "High", "Low", "Close", "Volume")
 _PRICES = ("Open", "High", "Low", "Close")
 
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_TEXT_COLUMNS = ("value", "_metadata.file_path", "_metadata.file_block_start")
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(_HEADER) - 1}}}\z"
 _DECIMAL_TEXT = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER_TEXT = r"\A[+-]?\d++\z"
 
 
-def _text_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return files.select("value", "_metadata.file_path", "_metadata.file_block_start")
+class Period(NamedTuple):
+    """So many of one of the `PERIOD_DAYS`."""
+
+    count: int
+    unit: str
+
+    @classmethod
+    def of(cls, text: str) -> Period:
+        parts = re.fullmatch(rf"([1-9]\d*)({'|'.join(PERIOD_DAYS)})", text)
+        if not parts:
+            raise ValueError(f"a period is a number and one of {', '.join(PERIOD_DAYS)}, not {text!r}")
+        return cls(int(parts[1]), parts[2])
+
+    @property
+    def days(self) -> int:
+        return self.count * PERIOD_DAYS[self.unit]
+
+    def before(self, clock: datetime) -> datetime:
+        return clock - timedelta(days=self.days)
+
+
+def _text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.options(**_TEXT_OPTIONS).text(paths).select(*_TEXT_COLUMNS)
+
+
+def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """The text of each file that lands below `folder`, once, for `parse_landed`. A file may be of any age."""
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.text(folder).select(*_TEXT_COLUMNS)
+
+
+def read_listed(listed: DataFrame) -> DataFrame:
+    """The text of just the files in the column `file_path`, for `parse_landed`.
+
+    Their names go to the driver, as those of any scan do, since that is where Spark deals files to tasks.
+    """
+    paths = (unquote(row.file_path) for row in listed.select("file_path").distinct().collect())
+    return _text_files(listed.sparkSession, [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
 
 
 def _lines(files: DataFrame) -> DataFrame:
@@ -93,17 +132,26 @@ def read_landing(
     under another name. `symbol`, in any case, and `period`, such as "1d" or "5d" back from `clock`,
     leave other bars out. Lines that name no symbol or time stay, so that they can be quarantined.
     """
+    return narrowed(parse_landed(_text_files(spark, folder), landings), clock, symbol, period)
+
+
+def narrowed(lines: DataFrame, clock: datetime, symbol: str | None, period: str | None) -> DataFrame:
+    """The rows whose `symbol` and `ts` are not ruled out by a symbol and a period back from `clock`, if given."""
+    if symbol:
+        lines = lines.where(F.coalesce(F.col("symbol") == symbol.upper(), F.lit(True)))
+    if period:
+        lines = lines.where(f"coalesce(ts >= {instant(Period.of(period).before(clock))}, true)")
+    return lines
+
+
+def parse_landed(files: DataFrame, landings: DataFrame | None = None) -> DataFrame:
+    """`read_landing` for the text of some of a landing folder's files."""
     in_landing = r"regexp_extract(file_path, r'.*/(csv|json)/(([^/]+).*)', {})".format
-    files = _text_files(spark, folder)
     parsers = {"csv": _csv_bars, "json": _json_bars}
     parsed = (parse(_lines(files.where(f"{in_landing(1)} = '{name}'"))) for name, parse in parsers.items())
     lines = reduce(DataFrame.unionByName, parsed).selectExpr(
         "*", f"{in_landing(2)} AS subpath", f"url_decode(replace({in_landing(3)}, '+', '%2B')) AS entry"
     )
-    if symbol:
-        lines = lines.where(F.coalesce(F.col("symbol") == symbol.upper(), F.lit(True)))
-    if period:
-        lines = lines.where(f"coalesce(ts >= {instant(clock - _length_of(period))}, true)")
     if landings is None:
         return lines.selectExpr("*", "entry AS file_name", "CAST(NULL AS TIMESTAMP) AS landed_at")
     entry = F.col("entry" if "entry" in landings.columns else "file_name").alias("entry")
@@ -111,13 +159,6 @@ def read_landing(
     return lines.join(logged, "entry", "left").withColumn("file_name", F.coalesce("file_name", "entry"))
 
 
-def _length_of(period: str) -> timedelta:
-    parts = re.fullmatch(rf"([1-9]\d*)({'|'.join(PERIOD_DAYS)})", period)
-    if not parts:
-        raise ValueError(f"a period is a number and one of {', '.join(PERIOD_DAYS)}, not {period!r}")
-    return timedelta(days=int(parts[1]) * PERIOD_DAYS[parts[2]])
-
-
 def _csv_bars(lines: DataFrame) -> DataFrame:
     def number(name: str, form: str, kind: str) -> str:
         return f"IF(record.{name} RLIKE r'{form}', try_cast(record.{name} AS {kind}), NULL)"

@@ -6,66 +6,42 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.times import utc_date
-from candlemill.jobs.latest import follow_restatement
-from candlemill.jobs.loading import quarantine_values, quarantine_vendor_rows
-from candlemill.jobs.writes import keep_newest, upsert_rows
+from candlemill.jobs.loading import quarantine_vendor_rows
+from candlemill.jobs.sessions import restate_sessions
+from candlemill.jobs.writes import upsert_rows
+from candlemill.operators.bloom import sift_by_minute
+from candlemill.operators.exchanges import UTC_DAYS, ExchangeZones
 from candlemill.operators.filters import watched
-from candlemill.operators.history import days_of
-from candlemill.operators.indicators import STANDARD, IndicatorSet, session_indicators, stack_indicators
-from candlemill.operators.joins import cached_lookup, join_by_bar
-from candlemill.operators.merge import upsert
-from candlemill.operators.normalize import newest_bars, storable_values
-from candlemill.schemas import BAR_VERSIONS, INDICATOR_KEY, INDICATORS, PRICES, SESSION_KEY
-from candlemill.session import cached, run_together
-from candlemill.sources.partitions import Partitions
+from candlemill.operators.indicators import STANDARD, IndicatorSet
+from candlemill.operators.joins import join_by_bar
+from candlemill.operators.merge import newest_per_key
+from candlemill.operators.normalize import newest_bars
+from candlemill.schemas import BAR_KEY, BAR_VERSIONS, PRICES
+from candlemill.session import cached, checkpoint, run_together
 from candlemill.sources.store import Store
 from candlemill.streaming.runner import start_stream
 
 
-def restate_indicators(
-    store: Store, days: DataFrame, partitions: Partitions, wanted: IndicatorSet, clock: datetime
-) -> None:
-    """Replace the `wanted` series of the given symbols and dates by those of all their stored bars.
-
-    A revised bar changes every later average of its day and can make a value undefined, so stored
-    values that are not computed again are dropped. Those that are keep their `created_at`.
-    """
-    indicators = store.table(INDICATORS)
-    bars = store.table(PRICES).scan(partitions).join(days, list(SESSION_KEY), "left_semi")
-    is_stale = f"symbol = day_symbol AND {utc_date('ts')} = day AND action = 'untouched' AND {wanted.condition}"
-    with cached(session_indicators(bars, wanted)) as by_bar:
-        values = stack_indicators(by_bar, wanted)
-        merged = upsert(indicators.read(partitions), storable_values(values), INDICATOR_KEY, clock)
-        current = merged.join(days.toDF("day_symbol", "day"), F.expr(is_stale), "left_anti")
-        run_together(
-            store.spark,
-            lambda: indicators.replace(current, partitions),
-            lambda: quarantine_values(store, values, clock),
-        )
-    follow_restatement(indicators, partitions)
-
-
-def absorb_bars(store: Store, bars: DataFrame, wanted: IndicatorSet, clock: datetime) -> None:
-    """Write the bars that no later `row_id` has overtaken, and restate their days.
+def absorb_bars(store: Store, bars: DataFrame, clock: datetime, zones: ExchangeZones, wanted: IndicatorSet) -> None:
+    """Write the bars that no later `row_id` has overtaken, and restate their sessions.
 
     `bar_versions` remembers each bar's highest `row_id`, which `prices` has no place for. A replay
     finds the same bars whether or not that table was written, so the writes need no order.
     """
     versions = store.table(BAR_VERSIONS)
     partitions = versions.partitions_of(bars)
-    known = versions.read(partitions).withColumnRenamed("row_id", "known_id")
-    current = join_by_bar(bars, known).where("row_id >= coalesce(known_id, row_id)")
+    known, others = sift_by_minute(versions.read(partitions), bars, ["symbol"])
+    compared = join_by_bar(bars, known.withColumnRenamed("row_id", "known_id"))
+    current = checkpoint(compared.where("row_id >= coalesce(known_id, row_id)"))
+    highest = newest_per_key(known.unionByName(current.select(*BAR_VERSIONS.columns)), BAR_KEY, "row_id")
 
     def write_main_tables() -> None:
         upsert_rows(store.table(PRICES), current, clock, partitions)
-        with cached_lookup(days_of(current)) as days:
-            restate_indicators(store, days, partitions, wanted, clock)
+        restate_sessions(store, current, clock, zones, wanted)
 
-    run_together(store.spark, write_main_tables, lambda: keep_newest(versions, bars, "row_id", partitions))
+    run_together(store.spark, write_main_tables, lambda: versions.replace(highest, partitions, others))
 
 
 def start_ingest(
@@ -75,6 +51,7 @@ def start_ingest(
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     wanted: IndicatorSet = STANDARD,
     every: str | None = None,
+    zones: ExchangeZones = UTC_DAYS,
 ) -> StreamingQuery:
     """Load the watched symbols' rows as they arrive. `clock` is asked once per batch for the audit stamps."""
 
@@ -82,7 +59,7 @@ def start_ingest(
         with cached(watched(newest_bars(batch), watchlist)) as bars:
             run_together(
                 store.spark,
-                lambda: absorb_bars(store, bars, wanted, clock()),
+                lambda: absorb_bars(store, bars, clock(), zones, wanted),
                 lambda: quarantine_vendor_rows(store, batch),
             )
 

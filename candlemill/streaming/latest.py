@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.jobs.writes import insert_absent, keep_newest
-from candlemill.operators.merge import newest_per_key
 from candlemill.operators.normalize import rejected_values, storable_values
 from candlemill.operators.reads import latest_indicators
-from candlemill.operators.summary import market_summary, with_cutoff
+from candlemill.operators.summary import market_summary, summary_bars
 from candlemill.schemas import INDICATORS, LIVE_INDICATORS, LIVE_SUMMARY, REJECTED_UPDATES, SUMMARY_BARS
 from candlemill.session import run_together
 from candlemill.sources.store import Store
@@ -19,15 +18,13 @@ from candlemill.streaming.runner import start_stream
 def start_market_summary(store: Store, bars: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `live_summary` equal to the market summary of all bars so far.
 
-    The cutoff only moves forward, so the state needs just the bars since then and each symbol's
-    last one before it. Of several versions of a bar, the one updated last counts.
+    Of several versions of a bar, the one updated last counts.
     """
 
     def absorb(batch: DataFrame) -> None:
         state = store.table(SUMMARY_BARS)
-        known = with_cutoff(state.read().unionByName(batch.selectExpr(*SUMMARY_BARS.columns)))
-        slots = known.selectExpr(*SUMMARY_BARS.columns, "IF(ts < cutoff, NULL, ts) AS slot")
-        state.replace(newest_per_key(slots, ["symbol", "slot"], "struct(ts, updated_at, c, v)"))
+        known = state.read().unionByName(batch.selectExpr(*SUMMARY_BARS.columns))
+        state.replace(summary_bars(known, "struct(ts, updated_at, c, v)"))
         store.table(LIVE_SUMMARY).replace(market_summary(state.read()))
 
     return start_stream(store, LIVE_SUMMARY.name, bars, absorb, every)

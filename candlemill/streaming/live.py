@@ -1,36 +1,48 @@
-"""Final alert messages from a live feed, which delivers bars in numbered batches.
+"""Final alert results from a live feed, which delivers bars in numbered batches.
 
-Unlike the other streams, this one waits only for a stated lateness. The *horizon* is the newest bar
-time so far minus that lateness. A minute before the horizon is decided for good, so a message is
-never withdrawn. A bar that arrives behind the horizon changes nothing and is kept in `late_bars`.
+Unlike the other streams, these wait only for a stated lateness, and keep their state in Spark's state
+store. The *horizon* is the newest bar time so far minus that lateness. A minute before the horizon is
+decided for good, so a row is never withdrawn. A bar that arrives behind the horizon is kept aside.
+
+Each trigger must bring one batch, so read the feed with as many files per trigger as a batch has.
+Batches that arrive together count as one, under the highest of their numbers.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from candlemill.functions.sql import exprs
 from candlemill.functions.times import MINUTE, shift
 from candlemill.jobs.alerting import DEFAULT_RECEIVER
-from candlemill.jobs.writes import insert_absent, keep_newest
+from candlemill.jobs.writes import insert_absent
 from candlemill.operators import alerts
-from candlemill.operators.alerts import PRICE_SERIES
-from candlemill.operators.merge import newest_per_key
-from candlemill.schemas import BAR_KEY, FEED_PROGRESS, LAST_SEEN, LATE_BARS, LIVE_OUTBOX, PENDING_BARS
-from candlemill.session import cached, checkpoint, run_together
+from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S, STANDARD_THRESHOLD
+from candlemill.operators.joins import salted_join
+from candlemill.schemas import (
+    LATE_BARS,
+    LATE_TIMELINE_BARS,
+    LATE_WINDOW_BARS,
+    LIVE_OUTBOX,
+    LIVE_TIMELINE,
+    LIVE_WINDOWS,
+    TableSpec,
+)
+from candlemill.session import checkpoint, run_together, setting, useful_partitions
 from candlemill.sources.store import Store
-from candlemill.streaming.runner import start_numbered_stream
+from candlemill.streaming.horizon import Advance, reported_points, series_reports
+from candlemill.streaming.runner import start_stream
 
 STANDARD_LATENESS_S = 10 * MINUTE
-# A backlog is worked off in steps, whose batches share their writes.
-BATCHES_PER_STEP = 3
 
-# Earlier than any bar, so that nothing in the first batch is late.
-_NO_HORIZON = -(2**62)
+# The reach of a symbol without rules: its bars move the horizon, but no minute sees them.
+_UNWATCHED = -1
 
 
 def start_live_notifications(
@@ -43,74 +55,146 @@ def start_live_notifications(
 ) -> StreamingQuery:
     """Add a message to `live_outbox` whenever a price rule fires or resolves in a minute that the horizon has passed.
 
-    Batches that are waiting together move the horizon one by one, in the order of their `batch_no`, so a
-    backlog gives the same messages as a stream that kept up. Of a bar's deliveries, the last counts.
+    A rule's status is whether it holds for its series' last decided bar. So the state has no entry per rule,
+    and a busy symbol's rules are evaluated by many tasks. The rules must stay the same for the life of the
+    stream. Late deliveries go to `late_bars`.
     """
-    if lateness_s < 0:
-        raise ValueError(f"lateness_s must not be negative, but is {lateness_s}")
-    feed = _Feed(store, alerts.price_rules(alerts.active(rules)), lateness_s, receiver)
-    return start_numbered_stream(store, LIVE_OUTBOX.name, deliveries, feed.absorb, every)
-
-
-class _Batch(NamedTuple):
-    """A batch of the feed with the horizon `before` and `after` it, in microseconds since 1970."""
-
-    number: int
-    before: int
-    after: int
-
-
-@dataclass(frozen=True)
-class _Feed:
-    store: Store
-    rules: DataFrame
-    lateness_s: int
-    receiver: str
-
-    def absorb(self, waiting: DataFrame, trigger: int) -> None:
-        """Progress is written after each step, so after a stop only the unfinished one is taken again."""
-        progress = self.store.table(FEED_PROGRESS)
-        *done, horizon = progress.read().first() or (-1, 0, _NO_HORIZON)
-        with cached(waiting) as deliveries:
-            newest_times = deliveries.groupBy("batch_no").agg(F.expr("unix_micros(max(ts))"))
-            batches = []
-            for number, newest in sorted(newest_times.collect()):
-                if [trigger, number] > done:
-                    before, horizon = horizon, max(horizon, newest - self.lateness_s * 1_000_000)
-                    batches.append(_Batch(number, before, horizon))
-            for first in range(0, len(batches), BATCHES_PER_STEP):
-                step = batches[first : first + BATCHES_PER_STEP]
-                self._take(deliveries.where(F.col("batch_no").between(step[0].number, step[-1].number)), step)
-                reached = f"VALUES ({trigger}, {step[-1].number}, {step[-1].after}L)"
-                progress.replace(self.store.spark.sql(reached).toDF(*FEED_PROGRESS.columns))
-
-    def _take(self, deliveries: DataFrame, step: list[_Batch]) -> None:
-        """`pending_bars` lets go of a minute one step after it was decided, so the three writes need no order."""
-        old, new = f"timestamp_micros({step[0].before}L)", f"timestamp_micros({step[-1].after}L)"
-        horizons = " ".join(f"WHEN {batch.number} THEN {batch.before}L" for batch in step)
-        is_late = f"unix_micros(ts) < CASE batch_no {horizons} END"
-        pending = self.store.table(PENDING_BARS)
-        on_time = deliveries.where(f"NOT {is_late}").select(*PENDING_BARS.columns)
-        undecided = pending.read().where(f"ts > {shift(old, -MINUTE)}").unionByName(on_time)
-        bars = checkpoint(newest_per_key(undecided, BAR_KEY, "struct(batch_no, delivery_id)"))
-        points = alerts.reachable_points(self.rules, alerts.closes(bars), PRICE_SERIES)
+    rules = checkpoint(alerts.price_rules(alerts.active(rules)))
+    reaches = alerts.with_reach(rules).select("symbol", "reach").distinct()
+    series = deliveries.join(reaches, "symbol", "left").fillna({"reach": _UNWATCHED})
+
+    def messages(reports: DataFrame, advance: Advance) -> DataFrame:
+        points = reported_points(reports).selectExpr("*", f"timestamp_seconds(minute * {MINUTE}) AS evaluated_at")
+        steps = points.where(f"unix_micros(evaluated_at) >= {advance.since}L")
+        return alerts.alert_messages(alerts.changes_at_steps(rules, steps, PRICE_SERIES), receiver)
+
+    return _start_deciding(store, LIVE_OUTBOX, LATE_BARS, deliveries, series, messages, lateness_s, every)
+
+
+def start_live_timeline(
+    store: Store,
+    deliveries: DataFrame,
+    rules: DataFrame,
+    lateness_s: int = STANDARD_LATENESS_S,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Add to `live_timeline` the state of every active price rule in each minute that the horizon has passed.
+
+    A row stands for consecutive minutes with one value. Rules on a silent or unknown symbol get 'no_data' as
+    the horizon moves on, without waiting for its next bar. Late deliveries go to `late_timeline_bars`.
+    """
+    rules = checkpoint(alerts.price_rules(alerts.active(rules)).drop("title", "summary"))
+
+    def evaluations(reports: DataFrame, advance: Advance) -> DataFrame:
+        watched = rules.select("symbol").distinct().join(reports, "symbol", "left")
+        stretches = reported_points(salted_join(rules, watched, PRICE_SERIES, "rule_id")).selectExpr(
+            "*",
+            f"greatest(minute, {advance.minutes.start}L) AS first_minute",
+            f"least(next_minute, {advance.minutes.stop}L) - 1 AS last_minute",
+        )
+        return alerts.evaluated_stretches(stretches)
+
+    series = deliveries.withColumn("reach", F.lit(MINUTE))
+    return _start_deciding(store, LIVE_TIMELINE, LATE_TIMELINE_BARS, deliveries, series, evaluations, lateness_s, every)
+
+
+def start_live_windows(
+    store: Store,
+    deliveries: DataFrame,
+    threshold: float = STANDARD_THRESHOLD,
+    lookback_s: int = STANDARD_LOOKBACK_S,
+    lateness_s: int = STANDARD_LATENESS_S,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Add to `live_windows` one 'above' rule's evaluation for every symbol and minute with data, once it is final.
+
+    This is a sliding window under a watermark, so here the horizon is cut to whole milliseconds. A late
+    delivery still counts in those of its windows that are open, and goes to `late_window_bars`.
+    """
+    if lookback_s < MINUTE:
+        raise ValueError(f"windows slide by a minute, so lookback_s must be at least {MINUTE}, not {lookback_s}")
+    timed = deliveries.withWatermark("ts", f"{_checked(lateness_s)} seconds")
+    # The extra microsecond makes a window include the minute at which it ends.
+    window = F.window("ts", f"{lookback_s} seconds 1 microsecond", "1 minute", f"{-lookback_s % MINUTE} seconds")
+    closed = timed.groupBy("symbol", window).agg(
+        *exprs("count(*) AS deliveries", "max_by(c, struct(ts, batch_no, delivery_id)) AS last_close")
+    )
+    evaluated = closed.selectExpr(
+        "* EXCEPT (window)", f"{shift('window.start', lookback_s)} AS evaluated_at", alerts.window_state(threshold)
+    )
+
+    def tell_horizon(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        for _ in arrivals:
+            yield pd.DataFrame({"horizon": [1000 * state.getCurrentWatermarkMs()]})
+
+    lanes = timed.selectExpr("ts", f"pmod(delivery_id, {useful_partitions(timed)}) AS lane").groupBy("lane")
+    horizons = lanes.applyInPandasWithState(
+        tell_horizon, "horizon BIGINT", "unused INT", "append", GroupStateTimeout.NoTimeout
+    )
+
+    def write(windows: DataFrame, horizons: DataFrame, arrived: DataFrame) -> None:
+        (horizon,) = horizons.selectExpr("nullif(max(horizon), 0)").first()
+        (oldest,) = windows.selectExpr("coalesce(unix_micros(min(evaluated_at)), 0)").first()
+        is_recent = f"evaluated_at >= timestamp_micros({oldest}L)"
         run_together(
-            self.store.spark,
-            lambda: self._decide(checkpoint(points.where(f"evaluated_at >= {old} AND evaluated_at < {new}")), step),
-            lambda: pending.replace(bars),
-            lambda: insert_absent(self.store.table(LATE_BARS), deliveries.where(is_late).distinct()),
+            store.spark,
+            lambda: insert_absent(store.table(LIVE_WINDOWS), windows, among=is_recent),
+            lambda: _keep_late(store, LATE_WINDOW_BARS, arrived, horizon),
         )
 
-    def _decide(self, points: DataFrame, step: list[_Batch]) -> None:
-        """Minutes are decided in order, so each series' last point is all that its rules need to remember."""
-        if points.isEmpty():
-            return
-        last_seen, series = self.store.table(LAST_SEEN), list(LAST_SEEN.key)
-        known = last_seen.read()
-        changes = alerts.status_changes(self.rules, known.unionByName(points).distinct(), PRICE_SERIES)
-        reported = known.selectExpr(*series, "evaluated_at AS reported_until")
-        news = changes.join(reported, series, "left").where("coalesce(evaluated_at > reported_until, true)")
-        passed_by = " ".join(f"WHEN unix_micros(evaluated_at) < {batch.after}L THEN {batch.number}" for batch in step)
-        messages = alerts.alert_messages(news, self.receiver).selectExpr("*", f"CASE {passed_by} END AS batch_no")
-        insert_absent(self.store.table(LIVE_OUTBOX), messages)
-        keep_newest(last_seen, points, "ts")
+    # Otherwise Spark judges lateness by the watermark of the trigger before, and results depend on idle triggers.
+    with setting(store.spark, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
+        return _start_together(store, LIVE_WINDOWS.name, [evaluated, horizons, deliveries], write, every)
+
+
+def _checked(lateness_s: int) -> int:
+    if lateness_s < 0:
+        raise ValueError(f"lateness_s must not be negative, but is {lateness_s}")
+    return lateness_s
+
+
+def _keep_late(store: Store, spec: TableSpec, arrived: DataFrame, horizon: int | None) -> None:
+    insert_absent(store.table(spec), arrived.where(F.unix_micros("ts") < F.lit(horizon)).distinct())
+
+
+def _start_deciding(
+    store: Store,
+    results: TableSpec,
+    late: TableSpec,
+    deliveries: DataFrame,
+    series: DataFrame,
+    decide: Callable[[DataFrame, Advance], DataFrame],
+    lateness_s: int,
+    every: str | None,
+) -> StreamingQuery:
+    """Whenever the horizon has moved, add to `results` what `decide` makes of the reports of the `series`."""
+
+    def write(reports: DataFrame, arrived: DataFrame) -> None:
+        def add_results() -> None:
+            if advance.since < advance.horizon:
+                decided = decide(reports, advance).withColumn("batch_no", F.lit(advance.batch_no))
+                insert_absent(store.table(results), decided, among=f"batch_no = {advance.batch_no}")
+
+        if advance := Advance.of(reports):
+            run_together(store.spark, add_results, lambda: _keep_late(store, late, arrived, advance.horizon))
+
+    reports = series_reports(series, _checked(lateness_s))
+    return _start_together(store, results.name, [reports, deliveries], write, every)
+
+
+def _start_together(
+    store: Store, name: str, branches: list[DataFrame], write: Callable[..., None], every: str | None
+) -> StreamingQuery:
+    """Run the branches of one feed as a single query, so that they share triggers, watermark and progress."""
+    parts = [f"branch_{number}" for number in range(len(branches))]
+    united, *others = (branch.select(F.struct("*").alias(part)) for branch, part in zip(branches, parts))
+    for other in others:
+        united = united.unionByName(other, allowMissingColumns=True)
+
+    def absorb(output: DataFrame) -> None:
+        # Every action on the trigger's own output would update the state anew.
+        settled = checkpoint(output)
+        write(*(settled.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in parts))
+
+    with setting(store.spark, "spark.sql.shuffle.partitions", str(useful_partitions(united))):
+        return start_stream(store, name, united, absorb, every)

@@ -31,10 +31,10 @@ def start_numbered_stream(
     """Like `start_stream`, but `absorb` also gets the batch's number, which is the same on a second attempt."""
 
     def take_batch(batch: DataFrame, number: int) -> None:
-        absorb(batch, number)
+        # A stream runs in a copy of the session, where adaptive execution may be off. The union leads back.
+        absorb(store.spark.read.schema(batch.schema).parquet().limit(0).union(batch), number)
         log.info("stream %s has taken in batch %d", name, number)
 
-    # Batches run in a copy of the session, which is made when the stream starts.
     tune(store.spark)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(take_batch).trigger(**trigger)

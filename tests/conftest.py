@@ -69,20 +69,23 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def stopped_at(monkeypatch):
-    """A block in which the job is stopped just before it would change the named table."""
+    """A block in which the job is stopped just before it would change the named table.
+
+    With `steps=[Table.register]` it is stopped later: after the write is logged, but before the catalog follows.
+    """
 
     @contextmanager
-    def block(table_name: str):
+    def block(table_name: str, steps=(Table.append, Table.replace, Table.drop)):
         def stopping(write):
-            def write_or_stop(table: Table, *arguments) -> None:
+            def write_or_stop(table: Table, *arguments):
                 if table.spec.name == table_name:
                     raise InterruptedError("stopped by the test")
-                write(table, *arguments)
+                return write(table, *arguments)
 
             return write_or_stop
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            for write in (Table.append, Table.replace, Table.drop):
+            for write in steps:
                 patch.setattr(Table, write.__name__, stopping(write))
             yield
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -84,6 +85,11 @@ def fetch(fetch_id: int, bars: Iterable[Mapping]) -> list[dict]:
     ]
 
 
+def batch(batch_no: int, bars: Iterable[Mapping]) -> list[dict]:
+    """Bars as the deliveries of one batch of a feed. Their ids rise with the batch and within it."""
+    return [{**sent, "batch_no": batch_no, "delivery_id": batch_no * 10_000 + index} for index, sent in enumerate(bars)]
+
+
 def vendor_rows(spark: SparkSession, *fetches: Iterable[Mapping]) -> DataFrame:
     return frame(spark, RAW_BARS, [row for sent in fetches for row in sent])
 
@@ -125,6 +131,19 @@ def files_read(result: DataFrame) -> list[Path]:
     return sorted(Path(unquote(urlparse(file).path)) for file in result.inputFiles())
 
 
+def corrupt(files: Iterable[Path]) -> None:
+    """Damage files on purpose, so that reading them would fail."""
+    for file in files:
+        file.write_bytes(b"no longer Parquet")
+
+
+def reopened(store: Store) -> Store:
+    """The store as a new catalog finds it. A link to its folder is a location that this session has never seen."""
+    link = Path(f"{store.location}-{uuid.uuid4().hex}")
+    link.symlink_to(store.location)
+    return Store(store.spark, str(link))
+
+
 def rows_on_disk(store: Store, *specs: TableSpec) -> int:
     """All rows that were ever written to the tables, replaced ones included."""
     files = (file for spec in specs for file in Path(store.location, spec.name).rglob("*.parquet"))

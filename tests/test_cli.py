@@ -8,7 +8,7 @@ from candlemill.cli import main
 from candlemill.plans.catalogue import named_queries
 from candlemill.schemas import ALERT_OUTBOX, CHECK_OUTBOX, INDICATORS, PRICES
 from tests.comparison import assert_same_rows
-from tests.frames import rows
+from tests.frames import at, batch, frame, rows, series
 
 
 @pytest.fixture
@@ -86,6 +86,23 @@ def test_streams(store, run, line, kept):
     assert store.read(kept).count() > 0
 
 
+def test_feeds_exchanges_and_compaction(spark, store, run, tmp_path):
+    run("init --shards 1")
+    feed = str(tmp_path / "feed")
+    frame(spark, schemas.BAR_FEED, batch(1, series(range(250, 280), start=at(705)))).coalesce(1).write.parquet(feed)
+    run("load-feed --feed", feed)
+    assert rows(store.read(schemas.LOAD_LEDGER), "prices_inserted", "indicators_inserted") == [(30, 0)]
+    run("restate --zones Europe/London AA=Asia/Tokyo")
+    assert store.read(INDICATORS).count() == 3 * 30 - 13
+    run("live-windows --folder", feed)
+    assert store.read(schemas.LIVE_WINDOWS).count() == 19
+    assert "prices: 0 partitions" in run("compact --tables prices")
+    run("publish --database desk")
+    assert spark.newSession().table("desk.market_summary").count() == 1
+    with pytest.raises(SystemExit, match="no time zone"):
+        run("load-sessions --vendor-rows @raw_bars --zones Nowhere/Town")
+
+
 def test_a_store_gives_the_same_answers_as_its_data_folder(spark, run, awkward_dir, tmp_path):
     commands = {
         "serve_quotes": "answer-requests --requests @read_requests --endpoint quotes",

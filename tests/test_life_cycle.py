@@ -9,14 +9,27 @@ from candlemill.jobs.backup import back_up, restore
 from candlemill.jobs.latest import latest_rows
 from candlemill.jobs.loading import load_prices
 from candlemill.jobs.retention import apply_retention
+from candlemill.jobs.sessions import restate_sessions
 from candlemill.jobs.setup import bootstrap, import_tables
-from candlemill.operators.history import days_of
-from candlemill.operators.indicators import STANDARD
+from candlemill.jobs.views import publish_store
+from candlemill.jobs.writes import upsert_rows
 from candlemill.operators.reads import latest_quotes
 from candlemill.schemas import INDICATORS, LATEST, MAIN_TABLES, PRICES
 from candlemill.sources.store import Store
-from candlemill.streaming.ingest import restate_indicators
-from tests.frames import NOON, at, fetch, files_read, indicators, prices, rows, series, shard_of, vendor_rows
+from tests.frames import (
+    NOON,
+    at,
+    bar,
+    corrupt,
+    fetch,
+    files_read,
+    indicators,
+    prices,
+    reopened,
+    rows,
+    series,
+    vendor_rows,
+)
 
 
 @pytest.fixture
@@ -49,14 +62,41 @@ def test_sql_names_and_latest_tables_follow_every_job_even_after_a_stop(spark, m
 
 def test_a_latest_read_opens_no_history(market):
     table = market.table(PRICES)
-    # The history's files are corrupted on purpose, so that reading them would fail.
-    for file in files_read(table.read(table.partitions())):
-        file.write_bytes(b"no longer Parquet")
+    corrupt(files_read(table.read(table.partitions())))
     assert rows(latest_quotes(latest_rows(market, PRICES), "old,aaa"), "close") == [(3,), (2,)]
 
 
+def test_a_second_session_follows_loads_and_retention_without_set_up_or_history(spark, market):
+    publish_store(market)
+    reader = spark.newSession()
+
+    def changes():
+        names = ("market_summary ORDER BY symbol", "get_market_summary()")
+        first, second = (rows(reader.sql(f"SELECT symbol, price_change FROM {name}")) for name in names)
+        assert first == second and reader.table("latest_prices").count() == len(first)
+        return dict(first)
+
+    def load(*bars):
+        upsert_rows(market.table(PRICES), prices(spark, bars), at(9))
+        return changes()
+
+    assert changes() == {"AAA": 0, "OLD": 0}
+    assert load(bar("NEW", at(2), 7)) == {"AAA": 1, "NEW": 0, "OLD": 0}
+    assert load(bar("AAA", NOON, 5), bar("NEW", at(days=-9), 3)) == {"AAA": -3, "NEW": 4, "OLD": 0}
+    apply_retention(market, NOON, days=5)
+    assert reader.table("prices").count() == 3
+    corrupt(file for spec in MAIN_TABLES for file in Path(market.location, spec.name).rglob("*.parquet"))
+    assert changes() == {"AAA": -3, "NEW": 0}
+    assert rows(reader.table("latest_indicators"), "value") == [(50,)]
+
+
+def test_a_store_that_was_set_up_empty_keeps_its_latest_tables_in_a_new_catalog(store):
+    bootstrap(store, NOON)
+    assert reopened(store).tables() == store.tables()
+
+
 def test_a_series_whose_newest_value_vanishes_falls_back_to_an_older_one(market):
-    restate_indicators(market, days_of(market.read(PRICES).where("c < 3")), [shard_of("AAA", NOON)], STANDARD, at(5))
+    restate_sessions(market, market.read(PRICES).where("c < 3"), at(5))
     assert rows(latest_rows(market, INDICATORS), "ts", "value") == [(at(days=-10), 40)]
 
 

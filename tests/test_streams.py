@@ -14,10 +14,10 @@ from candlemill.operators.alerts import sliding_evaluations
 from candlemill.operators.candles import resample
 from candlemill.operators.normalize import newest_bars
 from candlemill.plans import streams, streams_sql
-from candlemill.schemas import BAR_FEED, INDICATOR_UPDATES, INDICATORS, PRICES, RAW_BARS, REJECTED_BARS, TICKS
+from candlemill.schemas import INDICATOR_UPDATES, INDICATORS, PRICES, RAW_BARS, REJECTED_BARS, TICKS
 from candlemill.sources.dataset import read_table, stream_files
 from candlemill.sources.table import Table
-from candlemill.streaming import alerts, candles, ingest, latest, live
+from candlemill.streaming import alerts, candles, ingest, latest
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import (
     NOON,
@@ -173,21 +173,6 @@ def test_a_running_stream_takes_files_as_they_land(store, land):
     assert changes == [(2,), (5,), (0,)]
 
 
-@pytest.mark.parametrize("fragile", [schemas.LAST_SEEN, schemas.FEED_PROGRESS], ids=lambda spec: spec.name)
-def test_a_live_alert_is_final_and_a_late_bar_is_kept_aside(spark, store, land, stopped_at, fragile):
-    def deliver(batch_no, bars):
-        numbered = [{**item, "batch_no": batch_no, "delivery_id": 100 * batch_no + n} for n, item in enumerate(bars)]
-        live.start_live_notifications(store, land(BAR_FEED, numbered), rules(spark, {}), 120).awaitTermination()
-
-    deliver(1, series([250, 270, 265, 265, 265]))
-    with stopped_at(fragile.name):
-        deliver(2, [bar("AAA", at(1), 240), bar("AAA", at(2), 255), bar("BBB", at(5), 1)])
-    deliver(2, [])
-    messages = rows(store.read(schemas.LIVE_OUTBOX), "evaluated_at", "status", "batch_no")
-    assert sorted(messages) == [(at(1), "firing", 1), (at(2), "resolved", 2)]
-    assert rows(store.read(schemas.LATE_BARS), "delivery_id", "c") == [(200, 240)]
-
-
 def test_rows_written_per_batch_level_off_during_a_day(store, land):
     written = [0]
     for number in range(20):

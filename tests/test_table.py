@@ -65,7 +65,7 @@ def test_a_late_bar_rewrites_a_small_part_of_its_day(spark, store):
     assert column(store.read(PRICES), "c", "symbol") == [1] * 399 + [2]
     for symbol in ("S7", "", "ÄÖ"):
         own_shard = store.scan(PRICES, [symbol])
-        assert len(files_read(own_shard)) == 1
+        assert len({file.parent for file in files_read(own_shard)}) == 1
         assert symbol in column(own_shard, "symbol")
 
 
