@@ -224,8 +224,21 @@ def _item_windows(items: DataFrame, search: LeakSearch) -> DataFrame:
 
 def _block_keys(fingerprints: DataFrame, search: LeakSearch) -> DataFrame:
     masks = ", ".join(f"{mask}L" for mask in search.masks)
-    masked = fingerprints.selectExpr("*", f"explode(array({masks})) AS mask")
-    return masked.selectExpr("*", "xxhash64(mask ^ size, fingerprint & mask) AS key")
+    sized = fingerprints.selectExpr("*", "fingerprint ^ xxhash64(size) AS sized")
+    return sized.selectExpr("*", f"explode(array({masks})) AS mask").selectExpr("*", "xxhash64(sized | ~mask) AS key")
+
+
+def _with_known_bit(probes: DataFrame, entries: DataFrame, keys: int) -> DataFrame:
+    """The `probes` whose key has its bit set in a bitmap of the `entries`, which have about so many `keys`.
+
+    Nearly all probes miss. The bitmap has a few bytes per key, so unlike the join's table it stays in the cache.
+    """
+    words = 2 ** (keys // 8).bit_length()
+    word, bit = F.expr(f"int(shiftright(key, 6) & {words - 1})"), F.expr("shiftleft(1L, int(key & 63))")
+    blank = entries.sparkSession.range(words).selectExpr("int(id) AS word", "0L AS bits")
+    filled = blank.union(entries.select(word, bit)).groupBy("word").agg(F.expr("bit_or(bits) AS bits"))
+    bitmap = filled.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return probes.where(~F.get(bitmap, word).bitwiseAND(bit).eqNullSafe(0))
 
 
 def _near(texts: DataFrame, fingerprinter: Fingerprinter, index: DataFrame, search: LeakSearch) -> DataFrame:
@@ -234,14 +247,16 @@ def _near(texts: DataFrame, fingerprinter: Fingerprinter, index: DataFrame, sear
     Only distinct fingerprints are broadcast, so their parts are even, and one part is done before the next.
     """
     windows = index.select(*_WINDOW).distinct()
-    parts = -(-windows.count() * len(search.masks) // search.index_rows)
+    keys = windows.count() * len(search.masks)
+    parts = -(-keys // search.index_rows)
     if not parts:
         return index.limit(0).selectExpr("*", "0L AS doc_id", "0 AS position", "0L AS votes")
     probes = _block_keys(fingerprinter(_worded(texts, "doc_id"), ["doc_id"], _sizes(index)), search)
 
     def hits(part: int) -> DataFrame:
         entries = _block_keys(windows.where(f"pmod(xxhash64(fingerprint), {parts}) = {part}"), search)
-        met = probes.join(F.broadcast(entries.selectExpr("key", "fingerprint AS indexed")), "key")
+        likely = _with_known_bit(probes, entries, keys // parts)
+        met = likely.join(F.broadcast(entries.selectExpr("key", "fingerprint AS indexed")), "key")
         near = met.where(f"bit_count(fingerprint ^ indexed) <= {search.radius}")
         met_once = near.groupBy("doc_id", "position", "size", F.expr("indexed AS fingerprint"))
         return staged(met_once.agg(F.expr("count(*) AS votes")), "leak-hits")
