@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
 from candlemill.llm.arrays import Texts, Words, byte_set, changes, distinct, runs
