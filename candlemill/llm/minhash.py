@@ -13,7 +13,7 @@ a group of near copies in linear time. Then only the members outside the largest
 others. Both steps run in tiles of bounded size and emit only links that join two components.
 
 Pages that share a template but stay below the threshold would all meet in that second step. So where its
-probes overflow a tile, an exact bound on their rarest shingles rules out the pairs that cannot link, and
+probes fill many tiles, an exact bound on their rarest shingles rules out the pairs that cannot link, and
 the others meet under new leaders.
 """
 
@@ -43,6 +43,8 @@ _SEPARATORS = byte_set(WHITE_SPACE.encode())
 _BYTES_AT_ONCE = 2**19
 _SHINGLES_AT_ONCE = 2048
 _TILE = ("leader", "probe_block", "member_block")
+# Each tile of probes costs one copy of every member's text. The bound shuffles each shingle twice, as much as several.
+_CROWD_TILES = 4
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     roots = connected_components(_links(_around_leaders(followers), candidates, minhash), "node", "root")
     unsettled = _unsettled(followers, roots)
     probing = unsettled.where("probes").groupBy("leader").agg(F.expr("sum(weight) AS weight"))
-    crowds = probing.where(f"weight > {minhash.tile_shingles}").select("leader")
+    crowds = probing.where(f"weight > {_CROWD_TILES * minhash.tile_shingles}").select("leader")
     if not crowds.isEmpty():
         hopeful = _hopeful(join_totals(unsettled, crowds, ["leader"]), candidates, minhash)
         roots = _joined(roots, _links(_around_leaders(hopeful), candidates, minhash))

@@ -26,7 +26,9 @@ def edited(original, seed, edits):
     return " ".join(f"edit{seed}" if place in places else word for place, word in enumerate(original))
 
 
-def test_groups_are_those_of_all_pairs(spark):
+@pytest.mark.parametrize("crowd_tiles", [0, 1000], ids=["with the bound", "without it"])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, crowd_tiles):
+    monkeypatch.setattr("candlemill.llm.minhash._CROWD_TILES", crowd_tiles)
     chain, original, edge = words("chain", 400), words("original", 150), words("edge", 104)
     texts = [
         *("Few Words", "few\twords ", "É", "é"),
