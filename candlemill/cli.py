@@ -17,6 +17,7 @@ from candlemill import analyses, schemas
 from candlemill.jobs import alerting, backup, compaction, daily, landing, ledger, loading, publishing, sessions, setup
 from candlemill.jobs.ingest import ingest, load_vendor_files, report_runs
 from candlemill.jobs.latest import create_latest_tables, latest_rows
+from candlemill.jobs.monitoring import load_and_alert
 from candlemill.jobs.retention import RETENTION_DAYS, apply_retention, trim_side_tables
 from candlemill.jobs.upkeep import run_upkeep
 from candlemill.jobs.views import expose_store, publish_store
@@ -83,6 +84,7 @@ OPTIONS = {
     "tables": {"nargs": "+", "choices": list(STORED), "metavar": "TABLE", "help": "default: all"},
     "file_mb": {"type": int, "help": "megabytes that a file should have (default: %(default)s)"},
     "since": {"type": datetime.fromisoformat, "help": "ISO time before which no fetch is waiting (default: open)"},
+    "first_check": {"type": datetime.fromisoformat, "help": "ISO time from which the first run checks (default: now)"},
     "quarantine_days": {"type": int, "help": "days to keep in quarantine (default: as --days)"},
     "url": {"help": "JDBC URL of the database"},
     "jdbc_options": {"type": Path, "help": "JSON file with further JDBC options, such as user and password"},
@@ -360,6 +362,19 @@ def catch_up_rules(
     alerting.catch_up_rules(store, rules, changes, store.scan(PRICES), store.scan(INDICATORS), clock, receiver)
 
 
+@command
+def monitor(
+    store: Store,
+    vendor_rows: DataFrame,
+    rules: DataFrame,
+    clock: datetime,
+    first_check: datetime | None = None,
+    receiver: str = alerting.DEFAULT_RECEIVER,
+) -> None:
+    """Load the waiting fetches, and check every minute since the last run against what had been fetched by then."""
+    load_and_alert(store, vendor_rows, rules, clock, first_check, receiver)
+
+
 @command
 def notify(store: Store, rules: DataFrame, receiver: str = alerting.DEFAULT_RECEIVER) -> None:
     """Write a message for every time in the stored history that a price rule fired or resolved."""

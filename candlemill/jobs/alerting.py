@@ -45,13 +45,22 @@ def notify(store: Store, rules: DataFrame, bars: DataFrame, receiver: str = DEFA
     insert_absent(store.table(ALERT_OUTBOX), not_trimmed(store, ALERT_OUTBOX, messages))
 
 
-def _report(store: Store, evaluations: DataFrame, receiver: str) -> None:
-    """Messages are written before statuses, which lets a rerun neither lose nor double one."""
-    statuses = store.table(RULE_STATUSES)
-    with cached(news(evaluations, statuses.read())) as changes:
+def report_news(
+    store: Store,
+    evaluations: DataFrame,
+    receiver: str,
+    outbox: TableSpec = CHECK_OUTBOX,
+    statuses: TableSpec = RULE_STATUSES,
+) -> None:
+    """Write a message for each evaluation that changes its rule's remembered status.
+
+    Messages are written before statuses, which lets a rerun neither lose nor double one.
+    """
+    details = [name for name in outbox.columns if name not in ALERT_OUTBOX.columns]
+    with cached(news(evaluations, store.read(statuses))) as changes:
         if not changes.isEmpty():
-            insert_absent(store.table(CHECK_OUTBOX), alert_messages(changes, receiver, keep=["change_id"]))
-            keep_newest(statuses, changes, "evaluated_at")
+            insert_absent(store.table(outbox), alert_messages(changes, receiver, details))
+            keep_newest(store.table(statuses), changes, "evaluated_at")
 
 
 def check_rules(
@@ -75,7 +84,7 @@ def check_rules(
         "IF(state = 'firing', 'firing', 'resolved') AS status",
         "CAST(NULL AS BIGINT) AS change_id",
     )
-    _report(store, found.join(rules, "rule_id"), receiver)
+    report_news(store, found.join(rules, "rule_id"), receiver)
 
 
 def catch_up_rules(
@@ -98,5 +107,5 @@ def catch_up_rules(
     if now > done:
         versions = versions_in_force(rules, changes, done + 1, now)
         seen = (time_range(points, end=clock) for points in (bars, indicators))
-        _report(store, deciding_evaluations(versions, *seen), receiver)
+        report_news(store, deciding_evaluations(versions, *seen), receiver)
         progress.replace(store.spark.sql(f"SELECT {now}L AS last_minute"))

@@ -48,6 +48,7 @@ def oldest_in_reach(evaluated_at: str, seconds: str = "lookback_s") -> str:
     return shift(evaluated_at, f"-CAST({seconds} AS BIGINT)")
 
 
+STATUS = f"IF({holds('value')}, 'firing', 'resolved') AS status"
 _STATE = f"CASE WHEN value IS NULL THEN 'no_data' WHEN {holds('value')} THEN 'firing' ELSE 'normal' END AS state"
 
 
@@ -198,9 +199,7 @@ def status_changes(rules: DataFrame, reachable: DataFrame, keys: Sequence[str])
 def changes_at_steps(rules: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`status_changes` for evaluated points that come with the `previous_value` of their series and `reach`."""
     rules, series = with_reach(rules), [*keys, "reach"]
-    changes = crossings(rules, steps, series).selectExpr(
-        *series, *CONDITION, "evaluated_at", f"IF({holds('value')}, 'firing', 'resolved') AS status", "value"
-    )
+    changes = crossings(rules, steps, series).selectExpr(*series, *CONDITION, "evaluated_at", STATUS, "value")
     return for_each_rule(rules, changes, series)
 
 

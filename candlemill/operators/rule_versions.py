@@ -6,6 +6,8 @@ and where its series crosses its threshold. So it is evaluated there, and not at
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import over
@@ -21,12 +23,25 @@ from candlemill.session import checkpoint
 # Earlier than any vendor time, by more than the longest lookback.
 BEFORE_ALL_MINUTES = -(2**31)
 
-_SERIES = ("symbol", "series")
-_STEPS = (*_SERIES, "reach")
+SERIES = ("symbol", "series")
+
+_STEPS = (*SERIES, "reach")
 _INDICATOR_SERIES = "concat(period, ':', indicator_type)"
 _EVALUATION = (*ALERT_RULES.columns, "change_id", "evaluated_at", "value")
 
 
+def with_series(rules: DataFrame) -> DataFrame:
+    """Add the name of the `series` that each rule watches. A rule on an indicator without a period watches none."""
+    watching = rules.selectExpr("*", f"IF(indicator_type IS NULL, 'close', {_INDICATOR_SERIES}) AS series")
+    return watching.where("series IS NOT NULL")
+
+
+def series_points(bars: DataFrame, indicators: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Closes and indicator values alike, as `symbol`, `series`, `ts` and `value`, with the columns in `keep`."""
+    closes = bars.selectExpr("symbol", "'close' AS series", "ts", "CAST(c AS DOUBLE) AS value", *keep)
+    return closes.union(indicators.selectExpr("symbol", _INDICATOR_SERIES, "ts", "CAST(value AS DOUBLE)", *keep))
+
+
 def versions_in_force(rules: DataFrame, changes: DataFrame, first_minute: int, last_minute: int) -> DataFrame:
     """Each active version of a rule, with the first and last of the given minutes, `since` and `until`, that it rules.
 
@@ -50,17 +65,13 @@ def versions_in_force(rules: DataFrame, changes: DataFrame, first_minute: int, l
 
 def deciding_evaluations(versions: DataFrame, bars: DataFrame, indicators: DataFrame) -> DataFrame:
     """The evaluations of `versions` that can change a status, each with its `value` and the `status` that it finds."""
-    watching = versions.selectExpr("*", f"IF(indicator_type IS NULL, 'close', {_INDICATOR_SERIES}) AS series")
-    versions = checkpoint(alerts.with_reach(watching.where("series IS NOT NULL")))
+    versions = checkpoint(alerts.with_reach(with_series(versions)))
     oldest = alerts.oldest_in_reach("since")
-    bars, indicators = (since_earliest(points, versions, oldest) for points in (bars, indicators))
-    closes = bars.selectExpr("symbol", "'close' AS series", "ts", "CAST(c AS DOUBLE) AS value")
-    values = indicators.selectExpr("symbol", f"{_INDICATOR_SERIES} AS series", "ts", "CAST(value AS DOUBLE) AS value")
-    reachable = alerts.reachable_points(versions, closes.unionByName(values), _SERIES)
-    steps = checkpoint(alerts.evaluated_steps(reachable, _SERIES))
+    recent = series_points(*(since_earliest(points, versions, oldest) for points in (bars, indicators)))
+    steps = checkpoint(alerts.evaluated_steps(alerts.reachable_points(versions, recent, SERIES), SERIES))
 
     found = _at_start(versions, steps).union(_at_first_point(versions, steps)).union(_at_crossings(versions, steps))
-    return found.selectExpr("*", f"IF({alerts.holds('value')}, 'firing', 'resolved') AS status")
+    return found.selectExpr("*", alerts.STATUS)
 
 
 def news(evaluations: DataFrame, statuses: DataFrame) -> DataFrame:

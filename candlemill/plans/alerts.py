@@ -6,17 +6,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.jobs import alerting
+from candlemill.jobs import alerting, monitoring
 from candlemill.operators import alert_history, alerts
 from candlemill.plans.clocks import END_OF_TIME, READ_CLOCK
-from candlemill.plans.stores import new_store
+from candlemill.plans.stores import new_store, store_with_copies
 from candlemill.schemas import (
     ALERT_OUTBOX,
     ALERT_RULES,
     CHANGE_KEY,
     CHECK_OUTBOX,
     INDICATORS,
+    MONITOR_OUTBOX,
     PRICES,
+    RAW_BARS,
     RULE_CHANGES,
     SERIES_KEY,
 )
@@ -62,6 +64,15 @@ def check_rules_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CHECK_OUTBOX).select(*CHANGE_KEY, "change_id", "symbol", "status", "value", "subject", "message")
 
 
+def load_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fetches in two runs, check each minute against what had been fetched by then, and show the outbox."""
+    store = store_with_copies(spark, data_dir, PRICES, INDICATORS)
+    vendor_rows, rules = read_table(spark, data_dir, RAW_BARS), read_table(spark, data_dir, ALERT_RULES)
+    for clock in (READ_CLOCK + timedelta(hours=2), END_OF_TIME):
+        monitoring.load_and_alert(store, vendor_rows, rules, clock, start=READ_CLOCK)
+    return store.read(MONITOR_OUTBOX).drop("receiver")
+
+
 def indicator_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When stored indicators crossed their rules' thresholds, and when they came back."""
     rules, indicators = read_table(spark, data_dir, ALERT_RULES), read_table(spark, data_dir, INDICATORS)

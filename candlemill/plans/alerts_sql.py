@@ -1,6 +1,7 @@
 """What the queries in `alerts` compute, in plain SQL: every rule is evaluated at every minute."""
 
-from candlemill.plans.shared_sql import READ_CLOCK
+from candlemill.plans.loading_sql import FETCHED_BARS
+from candlemill.plans.shared_sql import READ_CLOCK, indicators_of
 
 _HOLDS = """coalesce(
     NOT isnan(threshold) AND (op = 'gt' AND value::DOUBLE > threshold OR op = 'lt' AND value::DOUBLE < threshold), false
@@ -120,3 +121,25 @@ CHECK_RULES_WITH_CHANGES = f"""
     FROM minutes WHERE evaluated_at < least(next_ts, ended_at)
     QUALIFY status != lag(status, 1, 'resolved') OVER (PARTITION BY rule_id ORDER BY evaluated_at)
 """
+
+LOAD_AND_ALERT = f"""
+    WITH fetched AS (
+        SELECT fetch_id, symbol, ts, c AS value FROM {FETCHED_BARS}
+        UNION ALL BY NAME FROM {indicators_of(FETCHED_BARS, "fetch_id, symbol")}
+    ), versions AS (
+        SELECT symbol, indicator_type AS kind, period AS span, ts, value::DOUBLE AS value, fetch_id, known_at
+        FROM (FROM fetched JOIN (SELECT fetch_id, max(fetched_at) AS known_at FROM raw_bars GROUP BY 1) USING (fetch_id)
+              UNION ALL BY NAME SELECT symbol, ts, c AS value FROM prices UNION ALL BY NAME FROM indicators)
+    ), evaluations AS (
+        FROM (SELECT *, to_timestamp(60 * unnest(generate_series(
+                  (epoch_us(greatest(ts, known_at, {READ_CLOCK})) + 59999999) // 60000000,
+                  epoch_us(ts + to_seconds(lookback_s)) // 60000000))) AS evaluated_at
+              FROM alert_rules JOIN versions USING (symbol)
+              WHERE NOT is_paused AND kind IS NOT DISTINCT FROM indicator_type AND (kind IS NULL OR span = period))
+        QUALIFY row_number() OVER (PARTITION BY rule_id, evaluated_at
+                                   ORDER BY ts DESC, known_at DESC NULLS LAST, fetch_id DESC) = 1
+    )
+    SELECT rule_id, evaluated_at, symbol, if({_HOLDS}, 'firing', 'resolved') AS status, value, ts AS value_ts,
+           fetch_id, {_MESSAGE}
+    FROM evaluations QUALIFY status != lag(status, 1, 'resolved') OVER (PARTITION BY rule_id ORDER BY evaluated_at)
+"""

@@ -186,6 +186,14 @@ FETCH_VERSIONS = TableSpec(
     "ts",
     "shard",
 )
+# For each close and indicator value that the monitor has loaded, the fetch that wrote it last.
+POINT_FETCHES = TableSpec(
+    "point_fetches",
+    f"symbol STRING, series STRING, ts TIMESTAMP, fetch_id BIGINT, {_STAMPS}",
+    ("symbol", "series", "ts"),
+    "ts",
+    "shard",
+)
 
 # Where each write put the partitions of its table, and what a backup must add up to.
 PARTITION_LOG = TableSpec(
@@ -214,6 +222,14 @@ CHECK_OUTBOX = TableSpec(
 LIVE_OUTBOX = TableSpec("live_outbox", f"{ALERT_OUTBOX.ddl}, batch_no INT", CHANGE_KEY, "evaluated_at")
 CHECK_PROGRESS = TableSpec("check_progress", "last_minute BIGINT", ("last_minute",))
 RULE_STATUSES = TableSpec("rule_statuses", "rule_id STRING, status STRING, evaluated_at TIMESTAMP", ("rule_id",))
+MONITOR_OUTBOX = TableSpec(
+    "monitor_outbox",
+    f"{_CHANGE}, value DOUBLE, value_ts TIMESTAMP, fetch_id BIGINT, {_MESSAGE}",
+    CHANGE_KEY,
+    "evaluated_at",
+)
+MONITOR_PROGRESS = replace(CHECK_PROGRESS, name="monitor_progress")
+MONITOR_STATUSES = replace(RULE_STATUSES, name="monitor_statuses")
 TRIMMED_STATUSES = TableSpec("trimmed_statuses", f"outbox STRING, {RULE_STATUSES.ddl}", ("outbox", "rule_id"))
 
 # What the streams keep current.
@@ -297,10 +313,10 @@ QUARANTINE_TABLES = (
 )
 LOADER_RECORDS = (
     *(PRICE_CHANGES, INGEST_COUNTS, FETCH_OUTCOMES, LOADED_FETCHES, BAR_VERSIONS, FETCH_VERSIONS),
-    *(LOAD_LEDGER, PENDING_LEDGER, FILE_CATALOGUE),
+    *(LOAD_LEDGER, PENDING_LEDGER, FILE_CATALOGUE, POINT_FETCHES),
 )
-OUTBOXES = (ALERT_OUTBOX, CHECK_OUTBOX, LIVE_OUTBOX, TRANSITION_OUTBOX)
-ALERT_TABLES = (*OUTBOXES, RULE_STATUSES, CHECK_PROGRESS, TRIMMED_STATUSES)
+OUTBOXES = (ALERT_OUTBOX, CHECK_OUTBOX, LIVE_OUTBOX, MONITOR_OUTBOX, TRANSITION_OUTBOX)
+ALERT_TABLES = (*OUTBOXES, RULE_STATUSES, CHECK_PROGRESS, MONITOR_STATUSES, MONITOR_PROGRESS, TRIMMED_STATUSES)
 STREAM_RESULTS = (
     *(TRADE_BARS, CANDLES, BARS_WITH_INDICATORS, LIVE_SUMMARY, LIVE_INDICATORS, ALERT_WINDOWS, FEED_OUTAGES),
     *(LIVE_TIMELINE, LIVE_WINDOWS),

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from candlemill import schemas
 from candlemill.jobs import alerting, daily, loading, publishing
 from candlemill.jobs.ingest import ingest, report_runs
+from candlemill.jobs.monitoring import load_and_alert
 from candlemill.jobs.retention import apply_retention, trim_side_tables
 from candlemill.jobs.setup import bootstrap, import_tables
 from candlemill.jobs.upkeep import run_upkeep
@@ -274,6 +275,23 @@ def test_checking_every_minute_reports_each_change_once(spark, store, stopped_at
     ]
 
 
+def test_a_minute_sees_only_what_was_fetched_by_then_wherever_the_monitor_stops(spark, store, stopped_at):
+    landings = {3: (at(4), [250.0, 270.0]), 2: (at(6, seconds=1), [250.0, 240.0]), 1: (at(30), [250.0, 280.0])}
+    fetches = ([row | {"fetched_at": ts} for row in fetch(n, series(closes))] for n, (ts, closes) in landings.items())
+    ahead_of_time = [row | {"fetched_at": NOON} for row in fetch(4, series([290.0], start=at(35)))]
+    inputs = vendor_rows(spark, *fetches, ahead_of_time), rules(spark, {})
+    for fragile in (schemas.MONITOR_PROGRESS, schemas.POINT_FETCHES):
+        with stopped_at(fragile.name):
+            load_and_alert(store, *inputs, at(8), start=NOON)
+    load_and_alert(store, *inputs, at(40))
+    assert sorted(rows(store.read(schemas.MONITOR_OUTBOX), "evaluated_at", "status", "value_ts", "fetch_id")) == [
+        (at(4), "firing", at(1), 3),
+        (at(7), "resolved", at(1), 2),
+        (at(35), "firing", at(35), 4),
+    ]
+    assert column(store.read(PRICES), "c") == [250, 280, 290]
+
+
 def test_an_export_is_json_lines_and_replaces_the_one_before(spark, store):
     bars = prices(spark, [bar("AAA", at(microseconds=7), 1.5), bar("BBB", NOON, 2)])
     publishing.export_quotes(store, bars, watchlist(spark, "BBB"), EVENING)
