@@ -18,7 +18,7 @@ from candlemill.operators.joins import cached_lookup
 from candlemill.operators.normalize import newest_bars, storable_values
 from candlemill.operators.reports import fetch_outcomes, run_report
 from candlemill.schemas import FETCH_OUTCOMES, INDICATORS, INGEST_COUNTS, PRICES, SESSION_KEY
-from candlemill.session import cached, run_together
+from candlemill.session import cached, checkpoint, run_together
 from candlemill.sources.partitions import Partition, Partitions, day_number
 from candlemill.sources.store import Store
 from candlemill.sources.vendor_files import narrowed, parse_landed, read_landing, read_listed
@@ -48,6 +48,23 @@ def _record_counts(store: Store, watchlist: DataFrame, bars: DataFrame, values:
     table.replace(table.read(today).where(f"run_at != {instant(clock)}").unionByName(counts), today)
 
 
+def _computed(whole_days: DataFrame, wanted: IndicatorSet = STANDARD) -> DataFrame:
+    return stack_indicators(checkpoint(session_indicators(whole_days, wanted)), wanted)
+
+
+def _load_indicators(
+    store: Store, values: DataFrame, bars: DataFrame, watchlist: DataFrame, partitions: Partitions, clock: datetime
+) -> None:
+    """Upsert computed `values`, and record their counts beside those of the loaded `bars`."""
+    storable = storable_values(values)
+    run_together(
+        store.spark,
+        lambda: upsert_rows(store.table(INDICATORS), storable, clock, partitions),
+        lambda: quarantine_values(store, values, clock),
+        lambda: _record_counts(store, watchlist, bars, storable, clock),
+    )
+
+
 def ingest(
     store: Store, vendor_rows: DataFrame, watchlist: DataFrame, clock: datetime, wanted: IndicatorSet = STANDARD
 ) -> DataFrame:
@@ -59,20 +76,12 @@ def ingest(
 
     def load() -> None:
         prices = store.table(PRICES)
-        with (
-            cached(watched(newest_bars(vendor_rows), watchlist)) as bars,
-            cached(session_indicators(bars, wanted)) as by_bar,
-        ):
-            partitions = prices.partitions_of(bars)
-            values = stack_indicators(by_bar, wanted)
-            storable = storable_values(values)
-            run_together(
-                store.spark,
-                lambda: upsert_rows(store.table(INDICATORS), storable, clock, partitions),
-                lambda: upsert_rows(prices, bars, clock, partitions),
-                lambda: quarantine_values(store, values, clock),
-                lambda: _record_counts(store, watchlist, bars, storable, clock),
-            )
+        bars, partitions = prices.settle(watched(newest_bars(vendor_rows), watchlist))
+        run_together(
+            store.spark,
+            lambda: upsert_rows(prices, bars, clock, partitions),
+            lambda: _load_indicators(store, _computed(bars, wanted), bars, watchlist, partitions, clock),
+        )
 
     run_together(store.spark, load, lambda: quarantine_vendor_rows(store, vendor_rows))
     return _recorded_counts(store, clock)
@@ -98,19 +107,14 @@ def load_vendor_files(
         asked = narrowed(parse_landed(read_listed(entries), landings), clock, symbol, period)
     else:
         asked = read_landing(store.spark, folder, clock, landings)
-    with cached(asked) as lines, cached(winning_lines(lines)) as bars, cached_lookup(days_of(bars)) as days:
-        partitions = prices.partitions_of(days, dated_by="date")
+    with cached(asked) as lines:
+        bars, partitions = prices.settle(winning_lines(lines))
         run_together(
             store.spark, lambda: upsert_rows(prices, bars, clock, partitions), lambda: quarantine_lines(store, lines)
         )
-        with cached(session_indicators(prices.scan(partitions).join(days, list(SESSION_KEY), "left_semi"))) as by_bar:
-            values = stack_indicators(by_bar)
-            run_together(
-                store.spark,
-                lambda: upsert_rows(store.table(INDICATORS), storable_values(values), clock, partitions),
-                lambda: quarantine_values(store, values, clock),
-                lambda: _record_counts(store, bars, bars, storable_values(values), clock),
-            )
+    with cached_lookup(days_of(bars)) as days:
+        values = _computed(prices.scan(partitions).join(days, list(SESSION_KEY), "left_semi"))
+    _load_indicators(store, values, bars, bars, partitions, clock)
     return _recorded_counts(store, clock)
 
 

@@ -7,6 +7,7 @@ been written. They come from the merge itself and wait in `pending_ledger` until
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,26 +50,28 @@ def load_feed(store: Store, feed: DataFrame, clock: datetime, wanted: IndicatorS
 
 def _load(store: Store, deliveries: DataFrame, number: int, clock: datetime, wanted: IndicatorSet) -> None:
     prices, indicators, ledger, pending = map(store.table, (PRICES, INDICATORS, LOAD_LEDGER, PENDING_LEDGER))
-    (stopped, is_recorded), bars = run_together(
+    (stopped, is_recorded), (bars, partitions) = run_together(
         store.spark,
         lambda: _progress(store, number),
-        lambda: checkpoint(newest_per_key(deliveries, BAR_KEY, "delivery_id", count_as="deliveries")),
+        lambda: prices.settle(newest_per_key(deliveries, BAR_KEY, "delivery_id", count_as="deliveries")),
     )
     if is_recorded and stopped != number:
         return
     if stopped not in (None, number):
         raise ValueError(f"the load of batch {stopped} was stopped; load it again before batch {number}")
 
-    partitions = prices.partitions_of(bars)
     new_prices = merge_batch(prices.read(partitions), bars, BAR_KEY, clock).settled()
     values = stack_indicators(checkpoint(session_indicators(_whole_days(new_prices, bars), wanted)), wanted)
     new_indicators = merge_batch(indicators.read(partitions), storable_values(values), INDICATOR_KEY, clock).settled()
-    if stopped is None:
-        pending.replace(_entries(new_prices, new_indicators, number, clock))
+
+    def keep_counts() -> None:
+        if stopped is None:
+            pending.replace(_entries(new_prices, new_indicators, number, clock))
+
+    write_prices = partial(write_merge, prices, new_prices, partitions, after=keep_counts)
     run_together(
         store.spark,
-        lambda: write_merge(prices, new_prices, partitions),
-        lambda: write_merge(indicators, new_indicators, partitions),
+        lambda: write_merge(indicators, new_indicators, partitions, after=write_prices),
         lambda: quarantine_values(store, values, clock),
     )
     insert_absent(ledger, pending.read(), among=f"batch_no = {number}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from candlemill.schemas import (
     REJECTED_VALUES,
     SESSION_KEY,
 )
-from candlemill.session import cached, run_together
+from candlemill.session import run_together
 from candlemill.sources.store import Store
 
 
@@ -69,15 +70,14 @@ def load_prices(store: Store, vendor_rows: DataFrame, clock: datetime) -> int:
     `price_changes` records what happened to each written bar. It is written first and never
     revised, so a rerun with the same clock still shows what the first attempt found.
     """
-    prices = store.table(PRICES)
+    prices, now = store.table(PRICES), instant(clock)
 
     def load() -> int:
-        with cached(newest_bars(vendor_rows)) as bars:
-            partitions = prices.partitions_of(bars)
-            merge = merge_batch(prices.read(partitions), bars, BAR_KEY, clock).settled()
-            changes = merge.written.selectExpr("*", f"{instant(clock)} AS merged_at")
-            insert_absent(store.table(PRICE_CHANGES), changes, partitions, among=f"merged_at = {instant(clock)}")
-            return write_merge(prices, merge, partitions).deliveries
+        bars, partitions = prices.settle(newest_bars(vendor_rows))
+        merge = merge_batch(prices.read(partitions), bars, BAR_KEY, clock).settled()
+        changes = merge.written.selectExpr("*", f"{now} AS merged_at")
+        record = partial(insert_absent, store.table(PRICE_CHANGES), changes, partitions, f"merged_at = {now}")
+        return write_merge(prices, merge, partitions, after=record).deliveries
 
     return run_together(store.spark, load, lambda: quarantine_vendor_rows(store, vendor_rows))[0]
 
@@ -93,13 +93,13 @@ def audited_prices(store: Store, clock: datetime) -> DataFrame:
 
 def load_indicator_updates(store: Store, updates: DataFrame, clock: datetime) -> int:
     """Upsert values into `indicators`, the highest `update_id` winning, and return the number of valid updates."""
-
-    def load() -> int:
-        with cached(newest_per_key(storable_values(updates), INDICATOR_KEY, "update_id", "deliveries")) as values:
-            return upsert_rows(store.table(INDICATORS), values, clock).deliveries
-
-    rejected = store.table(REJECTED_UPDATES)
-    return run_together(store.spark, load, lambda: insert_absent(rejected, rejected_values(updates)))[0]
+    values = newest_per_key(storable_values(updates), INDICATOR_KEY, "update_id", count_as="deliveries")
+    counts, _ = run_together(
+        store.spark,
+        lambda: upsert_rows(store.table(INDICATORS), values, clock),
+        lambda: insert_absent(store.table(REJECTED_UPDATES), rejected_values(updates)),
+    )
+    return counts.deliveries
 
 
 def backfill_indicators(store: Store, bars: DataFrame, wanted: IndicatorSet, clock: datetime) -> None:

@@ -35,7 +35,7 @@ from candlemill.schemas import (
     PRICES,
     TableSpec,
 )
-from candlemill.session import cached, checkpoint, run_together
+from candlemill.session import checkpoint, run_together
 from candlemill.sources.store import Store
 
 _LOAD = ("known_at", "fetch_id")
@@ -108,8 +108,7 @@ def _points(store: Store, waiting: _Waiting, rules: DataFrame, minutes: range, c
 
 def _load(store: Store, waiting: _Waiting, clock: datetime) -> None:
     def upsert_last(spec: TableSpec, versions: DataFrame) -> None:
-        with cached(newest_per_key(versions, spec.key, f"struct({', '.join(_LOAD)})")) as last:
-            upsert_rows(store.table(spec), last, clock)
+        upsert_rows(store.table(spec), newest_per_key(versions, spec.key, f"struct({', '.join(_LOAD)})"), clock)
 
     values = storable_values(waiting.values)
     run_together(

@@ -61,9 +61,9 @@ def load_sessions(
     """
 
     def load() -> WriteCounts:
-        with cached(newest_bars(vendor_rows)) as bars:
-            counts = upsert_rows(store.table(PRICES), bars, clock)
-            restate_sessions(store, bars, clock, zones, wanted)
+        bars, partitions = store.table(PRICES).settle(newest_bars(vendor_rows))
+        counts = upsert_rows(store.table(PRICES), bars, clock, partitions)
+        restate_sessions(store, bars, clock, zones, wanted)
         return counts
 
     return run_together(store.spark, load, lambda: quarantine_vendor_rows(store, vendor_rows))[0]

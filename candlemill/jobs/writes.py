@@ -1,12 +1,13 @@
 """The idempotent ways to change a table. Each lists, reads and rewrites only the partitions that the batch touches.
 
-A caller that knows those `partitions` saves a pass over the batch by naming them. Tables that are
+A batch is computed once, unless the caller has done so and names its `partitions`. Tables that are
 split and dated alike share their partitions, so one table's answer serves for those derived from it.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from candlemill.jobs.latest import follow_writes, followers
 from candlemill.operators.merge import Merge, absent_rows, merge_batch, newest_per_key
-from candlemill.session import cached
 from candlemill.sources.partitions import Partitions
 from candlemill.sources.table import Table
 
@@ -51,11 +51,12 @@ def insert_absent(table: Table, rows: DataFrame, partitions: Partitions | None =
     if not table.exists():
         copy_into(table, rows)
         return
-    with cached(rows.selectExpr(*table.spec.columns)) as batch:
-        partitions = table.partitions_of(batch) if partitions is None else partitions
-        if partitions:
-            table.append(absent_rows(table.read(partitions).where(among), batch, table.spec.key), partitions)
-            follow_writes(table, table.read(partitions))
+    batch = rows.selectExpr(*table.spec.columns)
+    if partitions is None:
+        batch, partitions = table.settle(batch)
+    if partitions:
+        table.append(absent_rows(table.read(partitions).where(among), batch, table.spec.key), partitions)
+        follow_writes(table, table.read(partitions))
 
 
 def copy_into(table: Table, rows: DataFrame) -> None:
@@ -68,20 +69,20 @@ def copy_into(table: Table, rows: DataFrame) -> None:
 
 
 def upsert_rows(table: Table, batch: DataFrame, clock: datetime, partitions: Partitions | None = None) -> WriteCounts:
-    """Insert or overwrite the batch's keys and keep their audit stamps.
-
-    `batch` has one row per key. It is read more than once, so cache it if it is costly.
-    """
-    partitions = table.partitions_of(batch) if partitions is None else partitions
+    """Insert or overwrite the batch's keys and keep their audit stamps. `batch` has one row per key."""
+    if partitions is None:
+        batch, partitions = table.settle(batch)
     return write_merge(table, merge_batch(table.read(partitions), batch, table.spec.key, clock), partitions)
 
 
-def write_merge(table: Table, merge: Merge, partitions: Partitions) -> WriteCounts:
-    """Put the result of `merge_batch` in place of the partitions that it has read."""
+def write_merge(
+    table: Table, merge: Merge, partitions: Partitions, after: Callable[[], object] | None = None
+) -> WriteCounts:
+    """Put the result of `merge_batch` in place of the partitions that it has read. For `after`, see `Table.replace`."""
     if not partitions:
         return WriteCounts()
     merge = merge.settled() if followers(table) else merge
-    counts = WriteCounts(**table.replace(merge.joined, partitions, merge.copied, _COUNTED))
+    counts = WriteCounts(**table.replace(merge.joined, partitions, merge.copied, _COUNTED, after))
     follow_writes(table, merge.joined)
     log.info("wrote to %s: %s", table.spec.name, counts)
     return counts

@@ -129,7 +129,7 @@ def shared_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     initial = answer("initial")
     feed = newest_per_key(read_table(spark, data_dir, BAR_FEED), BAR_KEY, "struct(batch_no, delivery_id)")
-    upsert_rows(store.table(PRICES), checkpoint(feed), LOAD_CLOCK)
+    upsert_rows(store.table(PRICES), feed, LOAD_CLOCK)
     revised = answer("revised")
     _merge_both(store, data_dir)
     loaded = answer("loaded")

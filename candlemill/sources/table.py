@@ -11,7 +11,7 @@ import json
 import time
 import uuid
 import zlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import TYPE_CHECKING
@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import literal
+from candlemill.functions.sql import exprs, literal
 from candlemill.schemas import PARTITION_LOG, TableSpec
-from candlemill.session import is_local, run_together, spread
+from candlemill.session import checkpoint, is_local, run_together, spread
 from candlemill.sources.partitions import (
     Partition,
     Partitions,
@@ -52,6 +52,7 @@ WITHOUT_SIDE_FILES = {
 }
 
 _STATEMENTS_AT_ONCE = 4
+_FEW_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class Table:
 
     def partitions(self, among: Partitions | None = None) -> set[Partition]:
         """The partitions that the table holds, of all or of the given ones. Other dates are not even listed."""
-        if not self.exists():
+        if (among is not None and not among) or not self.exists():
             return set()
         if not self.spec.partition_types:
             return {Partition()}
@@ -111,9 +112,18 @@ class Table:
         """
         if not self.spec.dated_by:
             return {Partition()}
-        day, *part = partition_columns(self.spec, self.store.shards(), dated_by).values()
-        found = rows.selectExpr(f"unix_date({day})", *(f"coalesce({number}, 0)" for number in part))
-        return {Partition(*row) for row in found.distinct().collect()}
+        return {Partition(*row) for row in rows.selectExpr(*self._numbers(dated_by)).distinct().collect()}
+
+    def settle(self, rows: DataFrame) -> tuple[DataFrame, set[Partition]]:
+        """Compute `rows` once and for all. The same job observes their partitions, which come with them.
+
+        A few rows are handed back in one piece, so that aggregates over them need no shuffle.
+        """
+        place = f"struct({', '.join(self._numbers() if self.spec.dated_by else ['int(NULL)'])})"
+        observation = Observation()
+        settled = checkpoint(rows.observe(observation, *exprs(f"collect_set({place}) AS places", "count(*) AS rows")))
+        places, count = map(observation.get.get, ("places", "rows"))
+        return settled.coalesce(1) if count <= _FEW_ROWS else settled, {Partition(*place) for place in places}
 
     def within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
         """Those of `rows` that the table would keep under the given partitions."""
@@ -157,12 +167,15 @@ class Table:
         partitions: Partitions | None = None,
         copied: DataFrame | None = None,
         counted: Mapping[str, str] | None = None,
+        after: Callable[[], object] | None = None,
     ) -> dict[str, int]:
         """Put `rows`, and any `copied` ones, in place of the whole table or of the given partitions.
 
         Copied rows are not shuffled but written by the tasks that hold them, so they should come straight
         from the table's files. `counted` names numbers or conditions of `rows`. Their sums are returned, with
         the number of rows `copied`. Only the writing tasks add them up, so a retry counts nothing twice.
+
+        The action `after` runs beside the write, and the table changes only after it has succeeded.
         """
         if partitions is not None and not partitions:
             return {}
@@ -174,7 +187,7 @@ class Table:
         if counted:
             sums = (F.expr(f"coalesce(sum(count_{name}), 0) AS {name}") for name in (*counts, "copied"))
             placed = placed.observe(observation, *sums)
-        written = self._write(placed)
+        written = run_together(self.spark, partial(self._write, placed), after)[0] if after else self._write(placed)
         if partitions is not None and (strays := written.keys() - set(partitions)):
             raise ValueError(f"rows for {self.spec.name} lie outside the partitions to replace, as in {strays.pop()}")
         self._move(dict.fromkeys(self.partitions() if partitions is None else partitions) | written)
@@ -190,7 +203,7 @@ class Table:
         def location(folder: str) -> str:
             return f"LOCATION {literal(f'{self.store.location}/{folder}')}"
 
-        spec, stored = self.spec, self.partitions(folders)
+        spec, stored = self.spec, self.partitions([partition for partition, folder in folders.items() if folder])
         if not self.exists():
             options = ", ".join(" ".join(map(literal, option)) for option in FORMAT_OPTIONS[spec.file_format].items())
             self.spark.sql(
@@ -202,17 +215,17 @@ class Table:
         moved, added, dropped = [], [], []
         for partition, folder in folders.items():
             clause = partition_clause(spec, partition)
-            if partition in stored and folder:
+            if partition in stored:
                 moved.append(f"{clause} SET {location(folder)}")
-            elif partition in stored:
-                dropped.append(clause)
-            elif folder and clause:
+            elif clause and folder:
                 added.append(f"{clause} {location(folder)}")
+            elif clause:
+                dropped.append(clause)
         self._run([f"ALTER TABLE {self.name} {change}" for change in moved])
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
         if dropped:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(dropped)}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(dropped)}")
 
     def _run(self, statements: Sequence[str], with_rows: bool = False) -> list[Row]:
         """A statement names only one date or partition and waits for the metastore, so many run side by side."""
@@ -235,6 +248,11 @@ class Table:
             self.store.log(pa.Table.from_pylist(entries).select(PARTITION_LOG.columns))
             self.register(folders)
 
+    def _numbers(self, dated_by: str | None = None) -> list[str]:
+        """A row's `Partition`, field by field."""
+        day, *part = partition_columns(self.spec, self.store.shards(), dated_by).values()
+        return [f"unix_date({day})", *(f"coalesce({number}, 0)" for number in part)]
+
     def _new_folder(self) -> str:
         # The underscore hides the files from anyone who reads the table's folder and would count replaced rows.
         return f"{self.spec.name}/_files/{uuid.uuid4().hex}"

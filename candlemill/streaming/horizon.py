@@ -57,8 +57,8 @@ def series_reports(deliveries: DataFrame, lateness_s: int) -> DataFrame:
     """For a stream of deliveries with a `reach`, one report per symbol and reach whenever that series is woken.
 
     A report has the series' last bar from before, and then the newest bar within reach of each minute that
-    has just become final. Of a bar's deliveries the last counts, and one behind the horizon is ignored.
-    Bars before 1970 set no horizon, and none moves it beyond the year 2262.
+    has just become final. Of a bar's deliveries the last counts, and one that is incomplete or behind the
+    horizon is ignored. Bars before 1970 set no horizon, and none moves it beyond the year 2262.
     """
 
     def seen_at(bars: np.ndarray) -> np.ndarray:
@@ -88,6 +88,7 @@ def series_reports(deliveries: DataFrame, lateness_s: int) -> DataFrame:
     event_time = f"timestamp_millis(least(greatest(micros, 0), {_LAST_EVENT_TIME}L))"
     return (
         deliveries.selectExpr("*", "unix_micros(ts) AS micros", f"{cents('c')} AS cents")
+        .dropna(subset=_BAR)
         .selectExpr("symbol", "reach", *_BAR, f"explode(array({event_time}, NULL)) AS event_time")
         .withWatermark("event_time", f"{1000 * lateness_s} seconds")
         .where("event_time IS NULL")

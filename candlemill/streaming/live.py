@@ -127,7 +127,9 @@ def start_live_windows(
         for _ in arrivals:
             yield pd.DataFrame({"horizon": [1000 * state.getCurrentWatermarkMs()]})
 
-    lanes = timed.selectExpr("ts", f"pmod(delivery_id, {useful_partitions(timed)}) AS lane").groupBy("lane")
+    # pandas cannot hold a time outside these years.
+    tellers = timed.where("year(ts) BETWEEN 1678 AND 2261")
+    lanes = tellers.selectExpr("ts", f"pmod(delivery_id, {useful_partitions(timed)}) AS lane").groupBy("lane")
     horizons = lanes.applyInPandasWithState(
         tell_horizon, "horizon BIGINT", "unused INT", "append", GroupStateTimeout.NoTimeout
     )
