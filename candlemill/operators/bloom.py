@@ -46,7 +46,9 @@ def sift_by_minute(rows: DataFrame, batch: DataFrame, series: Sequence[str]) ->
 
 def _sift(rows: DataFrame, batch: DataFrame, word: str, bits: str) -> Sifted:
     place = F.expr(f"int({word}) AS filter_word")
-    words = batch.groupBy(place).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
+    # A hash depends on the type as well, so the batch takes that of the rows.
+    typed = batch.withColumns({name: F.col(name).try_cast(kind) for name, kind in rows.dtypes if name in batch.columns})
+    words = typed.groupBy(place).agg(F.expr(f"bit_or({bits}) AS filter_bits"))
     probed = rows.select("*", place).join(F.broadcast(words), "filter_word", "left")
     is_set = f"(~coalesce(filter_bits, 0) & ({bits})) <=> 0"
     return Sifted(*(probed.where(condition).select(*rows.columns) for condition in (is_set, f"NOT ({is_set})")))

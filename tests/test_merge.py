@@ -114,3 +114,14 @@ def test_the_ledger_loses_and_doubles_no_count_wherever_a_load_stops(spark, stor
     ]
     assert [store.read(spec).count() for spec in (PRICES, INDICATORS)] == [21, 50]
     assert set(rows(store.read(PRICES), "updated_at")) == {(NOON,), (at(1),)}
+
+
+def test_a_key_in_a_wider_type_still_meets_its_stored_row(spark):
+    def values(period: str, value: int):
+        row = f"'AAA' AS symbol, timestamp_seconds(0) AS ts, 'ema' AS indicator_type, {period} AS period"
+        return spark.sql(f"SELECT {row}, {value} AS value, ts AS created_at, ts AS updated_at")
+
+    stored, sent = values("9", 1), values("9L", 2)
+    merge = merge_batch(stored, sent, INDICATORS.key, NOON)
+    assert (rows(merge.joined, "value", "action"), rows(merge.copied)) == ([(2, "revised")], [])
+    assert bloom.sift_by_key(stored, sent, INDICATORS.key).others.isEmpty()
