@@ -44,14 +44,20 @@ def _partitions_before(table: Table, day: int) -> set[Partition]:
 def expire(table: Table, cutoff: datetime) -> int:
     """Drop the rows from before the cutoff and return their number, from any table that is dated by a time.
 
-    Whole dates simply leave the table, and only the cutoff's own date is rewritten.
+    Whole dates simply leave the table, and are counted without reading a column. A partition of the cutoff's
+    own date is rewritten only if it loses a row, and its other rows are copied without a shuffle.
     """
     day, is_expired = day_number(as_utc(cutoff).date()), f"{table.spec.dated_by} < {instant(cutoff)}"
     affected = _partitions_before(table, day + 1)
     boundary = {partition for partition in affected if partition.day == day}
-    expired = table.read(affected).where(is_expired).count()
-    if expired:
-        table.replace(table.read(boundary).where(f"NOT {is_expired}"), affected)
+    going = table.stored(affected - boundary).union(table.stored(boundary).where(is_expired))
+    losses = table.rows_by_partition(going)
+    expired = sum(losses.values())
+    if cut := boundary & losses.keys():
+        kept = table.read(cut).where(f"NOT {is_expired}")
+        table.replace(kept.limit(0), affected - boundary | cut, kept)
+    elif expired:
+        table.drop(affected - boundary)
     for latest in followers(table):
         latest.replace(latest.read().where(f"NOT {is_expired}"))
     log.info("dropped %d expired rows from %s", expired, table.spec.name)

@@ -97,8 +97,13 @@ class Table:
 
     def partitions_named(self, names: DataFrame) -> set[Partition]:
         """The partitions whose values `names` holds in the table's partition columns."""
+        return set(self.rows_by_partition(names))
+
+    def rows_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
+        """Count `rows` by their values in the table's partition columns. No other column is read."""
         day = "unix_date(date)" if self.spec.dated_by else "int(NULL)"
-        return {Partition(*row) for row in names.selectExpr(day, self.spec.split_by or "0").distinct().collect()}
+        counts = rows.selectExpr(f"{day} AS day", f"{self.spec.split_by or 0} AS part").groupBy("day", "part").count()
+        return {Partition(day, part): count for day, part, count in counts.collect()}
 
     def partitions_for(self, symbols: Iterable[str]) -> set[Partition]:
         """The stored partitions that can hold any of the symbols."""

@@ -146,6 +146,19 @@ def test_retention_keeps_the_cutoff_and_finishes_after_a_stop(spark, store, stop
     assert files_read(store.table(PRICES).read([tomorrow])) == later_files
 
 
+def test_retention_rewrites_no_partition_that_loses_nothing(spark, store):
+    bars = [bar("AAA", at(days=-2), 1), *series([2, 3], start=at(-1)), *series([4, 5], "OTHER")]
+    table, untouched = store.table(PRICES), [shard_of("OTHER", NOON)]
+    table.replace(prices(spark, bars))
+    assert rows(apply_retention(store, at(days=30, hours=-12)), "rows_deleted") == [(1,), (0,)]
+    assert rows_on_disk(store, PRICES) == len(bars)
+
+    files = files_read(table.read(untouched))
+    assert rows(apply_retention(store, at(days=30)), "rows_deleted") == [(1,), (0,)]
+    assert column(table.read(), "c", "c") == [3, 4, 5]
+    assert (files_read(table.read(untouched)), rows_on_disk(store, PRICES)) == (files, len(bars) + 1)
+
+
 def test_trimming_drops_old_days_of_side_tables_only(spark, store):
     loading.load_prices(store, vendor_rows(spark, fetch(1, series([1.0, 2.0, None], step_s=86_400))), EVENING)
     daily.rebuild_daily_ohlcv(store, store.read(PRICES))
