@@ -228,6 +228,20 @@ def live_windows(
     live.start_live_windows(store, feed, lateness_s=lateness_s, every=every).awaitTermination()
 
 
+@command
+def live_sessions(
+    store: Store,
+    folder: str,
+    zones: Sequence[str] = (),
+    files_per_batch: int = 1,
+    lateness_s: int = live.STANDARD_LATENESS_S,
+    every: str | None = None,
+) -> None:
+    """Write the final indicators of a live feed's bars, each once, by each exchange's own day."""
+    feed, exchanges = stream_files(store.spark, folder, schemas.BAR_FEED, files_per_batch), _exchange_zones(zones)
+    live.start_live_indicators(store, feed, exchanges, lateness_s=lateness_s, every=every).awaitTermination()
+
+
 @command
 def stream_join(store: Store, folder: str, indicator_folder: str, every: str | None = None) -> None:
     """Join Parquet files of bars with those of their indicator values as either lands."""

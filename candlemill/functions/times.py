@@ -20,6 +20,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def from_micros(micros: int) -> datetime:
+    """The moment so many microseconds after the epoch."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
 def instant(moment: datetime) -> str:
     """`moment` as a constant that scans can filter on."""
     return f"timestamp_micros({(as_utc(moment) - _EPOCH) // timedelta(microseconds=1)}L)"

@@ -41,6 +41,10 @@ class ExchangeZones:
         """The date of a row's `ts` at its exchange, whatever the time zone of the Spark session."""
         return utc_date("ts" if self == UTC_DAYS else f"from_utc_timestamp(ts, {self.zone})")
 
+    def midnight(self, days_later: int = 0) -> str:
+        """The instant at which a row's local `date`, or a later one, begins at its exchange."""
+        return f"to_utc_timestamp(timestamp_seconds((unix_date(date) + {days_later}L) * {DAY}), {self.zone})"
+
     def dated(self, rows: DataFrame) -> DataFrame:
         """Set `date` to the date of each row's session."""
         return rows.withColumn("date", F.expr(self.local_date))
@@ -51,10 +55,7 @@ class ExchangeZones:
 
     def utc_days(self, sessions: DataFrame) -> DataFrame:
         """Each `symbol` with every UTC `date` that one of its `sessions` reaches into."""
-        start, end = (
-            f"to_utc_timestamp(timestamp_seconds((unix_date(date) + {days}L) * {DAY}), {self.zone})" for days in (0, 1)
-        )
-        last = f"timestamp_micros(unix_micros({end}) - 1)"
+        start, last = self.midnight(), f"timestamp_micros(unix_micros({self.midnight(1)}) - 1)"
         return sessions.selectExpr("symbol", f"explode(sequence({utc_date(start)}, {utc_date(last)})) AS date")
 
 

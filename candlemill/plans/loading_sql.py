@@ -115,14 +115,14 @@ LOAD_LEDGER = f"""
     FROM winners LEFT JOIN upserts USING (batch_no, symbol) GROUP BY ALL
 """
 
-_SESSION_DATE = "CAST(timezone(if(ends_with(symbol, '.QE'), 'Australia/Sydney', 'America/New_York'), ts) AS DATE)"
+SESSION_DATE = "CAST(timezone(if(ends_with(symbol, '.QE'), 'Australia/Sydney', 'America/New_York'), ts) AS DATE)"
 
 EXCHANGE_DAY_INDICATORS = f"""
     WITH loaded AS MATERIALIZED {upserted_prices(NEWEST_BARS)},
-    touched AS (SELECT DISTINCT symbol, {_SESSION_DATE} AS session_date, {LOAD_CLOCK} AS loaded_at FROM {NEWEST_BARS}),
-    earlier AS (SELECT * EXCLUDE (value), {READ_CLOCK} AS filled_at FROM {indicators_of("prices", date=_SESSION_DATE)})
+    touched AS (SELECT DISTINCT symbol, {SESSION_DATE} AS session_date, {LOAD_CLOCK} AS loaded_at FROM {NEWEST_BARS}),
+    earlier AS (SELECT * EXCLUDE (value), {READ_CLOCK} AS filled_at FROM {indicators_of("prices", date=SESSION_DATE)})
     SELECT symbol, ts, indicator_type, period, value, session_date,
            coalesce(filled_at, {LOAD_CLOCK}) AS created_at, coalesce(loaded_at, {READ_CLOCK}) AS updated_at
-    FROM (SELECT *, {_SESSION_DATE} AS session_date FROM {indicators_of("loaded", date=_SESSION_DATE)})
+    FROM (SELECT *, {SESSION_DATE} AS session_date FROM {indicators_of("loaded", date=SESSION_DATE)})
     LEFT JOIN earlier USING (symbol, ts, indicator_type, period) LEFT JOIN touched USING (symbol, session_date)
 """

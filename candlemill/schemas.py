@@ -133,6 +133,7 @@ REJECTED_LINES = TableSpec(
 LATE_BARS = TableSpec("late_bars", BAR_FEED.ddl, BAR_FEED.key, "ts")
 LATE_TIMELINE_BARS = replace(LATE_BARS, name="late_timeline_bars")
 LATE_WINDOW_BARS = replace(LATE_BARS, name="late_window_bars")
+LATE_SESSION_BARS = replace(LATE_BARS, name="late_session_bars")
 REJECTED_REQUESTS = TableSpec(
     "rejected_requests",
     "request_id BIGINT, requested_at TIMESTAMP, endpoint STRING, argument STRING, given INT, allowed STRING",
@@ -270,6 +271,9 @@ LIVE_TIMELINE = TableSpec(
     ("rule_id", "first_at"),
     "last_at",
 )
+FINAL_INDICATORS = TableSpec(
+    "final_indicators", f"symbol STRING, ts TIMESTAMP, {_SERIES_VALUE}, final_at TIMESTAMP", INDICATOR_KEY, "ts"
+)
 TRANSITION_OUTBOX = TableSpec(
     "transition_outbox", f"{_CHANGE}, value {PRICE}, reach INT", ("symbol", *CHANGE_KEY), "evaluated_at", "hour"
 )
@@ -309,7 +313,7 @@ MAIN_TABLES = (PRICES, INDICATORS)
 DERIVED_TABLES = (DAILY_AGGREGATES, DAILY_OHLCV, QUOTE_EXPORT, *LATEST.values(), SUMMARY_PRICES)
 QUARANTINE_TABLES = (
     *(REJECTED_BARS, REJECTED_UPDATES, REJECTED_VALUES, REJECTED_LINES, REJECTED_REQUESTS),
-    *(LATE_BARS, LATE_TIMELINE_BARS, LATE_WINDOW_BARS),
+    *(LATE_BARS, LATE_TIMELINE_BARS, LATE_WINDOW_BARS, LATE_SESSION_BARS),
 )
 LOADER_RECORDS = (
     *(PRICE_CHANGES, INGEST_COUNTS, FETCH_OUTCOMES, LOADED_FETCHES, BAR_VERSIONS, FETCH_VERSIONS),
@@ -319,7 +323,7 @@ OUTBOXES = (ALERT_OUTBOX, CHECK_OUTBOX, LIVE_OUTBOX, MONITOR_OUTBOX, TRANSITION_
 ALERT_TABLES = (*OUTBOXES, RULE_STATUSES, CHECK_PROGRESS, MONITOR_STATUSES, MONITOR_PROGRESS, TRIMMED_STATUSES)
 STREAM_RESULTS = (
     *(TRADE_BARS, CANDLES, BARS_WITH_INDICATORS, LIVE_SUMMARY, LIVE_INDICATORS, ALERT_WINDOWS, FEED_OUTAGES),
-    *(LIVE_TIMELINE, LIVE_WINDOWS),
+    *(LIVE_TIMELINE, LIVE_WINDOWS, FINAL_INDICATORS),
 )
 STREAM_STATE = (
     *(TRADES, CANDLE_BARS, JOIN_BARS, JOIN_VALUES, SUMMARY_BARS, WINDOW_BARS, FEED_BARS, RULE_POINTS),

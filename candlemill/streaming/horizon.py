@@ -8,12 +8,12 @@ the horizon moves, so its minutes are decided even if it has fallen silent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlemill.functions.numbers import cents
@@ -21,11 +21,11 @@ from candlemill.functions.times import MINUTE
 from candlemill.schemas import PRICE
 
 # Times are microseconds since 1970.
-_NO_HORIZON, _NEVER = -(2**62), 2**62
+NO_HORIZON, _NEVER = -(2**62), 2**62
 _MINUTE = MINUTE * 1_000_000
 _LAST_EVENT_TIME = (2**63 - 1) // 1000
 
-_BAR = ["micros", "batch_no", "delivery_id", "cents"]
+DELIVERY = ["micros", "batch_no", "delivery_id", "cents"]
 _STATE = "decided_until BIGINT, first_ts BIGINT, last_batch INT, bars BINARY"
 _REPORT = (
     "symbol STRING, reach INT, decided_until BIGINT, horizon BIGINT, first_ts BIGINT, last_batch INT, "
@@ -53,6 +53,28 @@ class Advance(NamedTuple):
         return range(-(-max(self.since, self.first_ts) // _MINUTE), -(-self.horizon // _MINUTE))
 
 
+def checked_lateness(lateness_s: int) -> int:
+    """Refuse to wait for less than no time."""
+    if lateness_s < 0:
+        raise ValueError(f"lateness_s must not be negative, but is {lateness_s}")
+    return lateness_s
+
+
+def under_horizon(deliveries: DataFrame, keys: Sequence[str], lateness_s: int) -> GroupedData:
+    """Group the `DELIVERY` columns of complete deliveries, under a watermark that is the horizon in microseconds."""
+    # Spark keeps watermarks in milliseconds, so event time counts one of those for each microsecond of bar time.
+    # It also drops rows that lie exactly on the watermark, so a delivery moves it and then goes on without a time.
+    event_time = f"timestamp_millis(least(greatest(micros, 0), {_LAST_EVENT_TIME}L))"
+    return (
+        deliveries.selectExpr("*", "unix_micros(ts) AS micros", f"{cents('c')} AS cents")
+        .dropna(subset=DELIVERY)
+        .selectExpr(*keys, *DELIVERY, f"explode(array({event_time}, NULL)) AS event_time")
+        .withWatermark("event_time", f"{1000 * checked_lateness(lateness_s)} seconds")
+        .where("event_time IS NULL")
+        .groupBy(*keys)
+    )
+
+
 def series_reports(deliveries: DataFrame, lateness_s: int) -> DataFrame:
     """For a stream of deliveries with a `reach`, one report per symbol and reach whenever that series is woken.
 
@@ -65,17 +87,17 @@ def series_reports(deliveries: DataFrame, lateness_s: int) -> DataFrame:
         return -(-bars[:, 0] // _MINUTE) * _MINUTE
 
     def wake(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        horizon = state.getCurrentWatermarkMs() or _NO_HORIZON
+        horizon = state.getCurrentWatermarkMs() or NO_HORIZON
         decided_until, first_ts, last_batch, packed = state.getOption or (horizon, _NEVER, -(2**31), b"")
-        bars = np.frombuffer(packed, np.int64).reshape(-1, len(_BAR))
+        bars = np.frombuffer(packed, np.int64).reshape(-1, len(DELIVERY))
         is_due = seen_at(bars) < horizon
         final = bars[is_due & (seen_at(bars) - bars[:, 0] <= int(key[1]) * 1_000_000)]
         report = (*key, decided_until, horizon, first_ts, last_batch, final[:, 0], final[:, -1])
 
         bars = np.concatenate([final[-1:], bars[~is_due]])
-        for new in (chunk[_BAR].to_numpy(np.int64) for chunk in arrivals if len(chunk)):
+        for new in (chunk[DELIVERY].to_numpy(np.int64) for chunk in arrivals if len(chunk)):
             last_batch = max(last_batch, int(new[:, 1].max()))
-            first_ts = min(first_ts, int(new[:, 0].min())) if horizon == _NO_HORIZON else first_ts
+            first_ts = min(first_ts, int(new[:, 0].min())) if horizon == NO_HORIZON else first_ts
             bars = np.concatenate([bars, new[new[:, 0] >= horizon]])
             bars = bars[np.lexsort(bars.T[::-1])]
             bars = bars[np.diff(seen_at(bars), append=_NEVER) > 0]
@@ -83,18 +105,8 @@ def series_reports(deliveries: DataFrame, lateness_s: int) -> DataFrame:
         state.setTimeoutTimestamp(max(horizon, 1))
         yield pd.DataFrame([report], columns=[field.split()[0] for field in _REPORT.split(", ")])
 
-    # Spark keeps watermarks in milliseconds, so event time counts one of those for each microsecond of bar time.
-    # It also drops rows that lie exactly on the watermark, so a delivery moves it and then goes on without a time.
-    event_time = f"timestamp_millis(least(greatest(micros, 0), {_LAST_EVENT_TIME}L))"
-    return (
-        deliveries.selectExpr("*", "unix_micros(ts) AS micros", f"{cents('c')} AS cents")
-        .dropna(subset=_BAR)
-        .selectExpr("symbol", "reach", *_BAR, f"explode(array({event_time}, NULL)) AS event_time")
-        .withWatermark("event_time", f"{1000 * lateness_s} seconds")
-        .where("event_time IS NULL")
-        .groupBy("symbol", "reach")
-        .applyInPandasWithState(wake, _REPORT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    by_series = under_horizon(deliveries, ["symbol", "reach"], lateness_s)
+    return by_series.applyInPandasWithState(wake, _REPORT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def reported_points(reports: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Final alert results from a live feed, which delivers bars in numbered batches.
+"""Final alerts and indicator values from a live feed, which delivers bars in numbered batches.
 
 Unlike the other streams, these wait only for a stated lateness, and keep their state in Spark's state
 store. The *horizon* is the newest bar time so far minus that lateness. A minute before the horizon is
@@ -11,6 +11,7 @@ Batches that arrive together count as one, under the highest of their numbers.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,14 +20,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlemill.functions.sql import exprs
-from candlemill.functions.times import MINUTE, shift
+from candlemill.functions.times import MINUTE, from_micros, instant, shift
 from candlemill.jobs.alerting import DEFAULT_RECEIVER
+from candlemill.jobs.loading import quarantine_values
 from candlemill.jobs.writes import insert_absent
 from candlemill.operators import alerts
 from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S, STANDARD_THRESHOLD
+from candlemill.operators.exchanges import UTC_DAYS, ExchangeZones
+from candlemill.operators.indicators import STANDARD, IndicatorSet
 from candlemill.operators.joins import salted_join
+from candlemill.operators.normalize import storable_values
 from candlemill.schemas import (
+    FINAL_INDICATORS,
     LATE_BARS,
+    LATE_SESSION_BARS,
     LATE_TIMELINE_BARS,
     LATE_WINDOW_BARS,
     LIVE_OUTBOX,
@@ -36,8 +43,9 @@ from candlemill.schemas import (
 )
 from candlemill.session import checkpoint, run_together, setting, useful_partitions
 from candlemill.sources.store import Store
-from candlemill.streaming.horizon import Advance, reported_points, series_reports
+from candlemill.streaming.horizon import Advance, checked_lateness, reported_points, series_reports
 from candlemill.streaming.runner import start_stream
+from candlemill.streaming.sessions import reported_values, session_reports
 
 STANDARD_LATENESS_S = 10 * MINUTE
 
@@ -113,7 +121,7 @@ def start_live_windows(
     """
     if lookback_s < MINUTE:
         raise ValueError(f"windows slide by a minute, so lookback_s must be at least {MINUTE}, not {lookback_s}")
-    timed = deliveries.withWatermark("ts", f"{_checked(lateness_s)} seconds")
+    timed = deliveries.withWatermark("ts", f"{checked_lateness(lateness_s)} seconds")
     # The extra microsecond makes a window include the minute at which it ends.
     window = F.window("ts", f"{lookback_s} seconds 1 microsecond", "1 minute", f"{-lookback_s % MINUTE} seconds")
     closed = timed.groupBy("symbol", window).agg(
@@ -149,10 +157,36 @@ def start_live_windows(
         return _start_together(store, LIVE_WINDOWS.name, [evaluated, horizons, deliveries], write, every)
 
 
-def _checked(lateness_s: int) -> int:
-    if lateness_s < 0:
-        raise ValueError(f"lateness_s must not be negative, but is {lateness_s}")
-    return lateness_s
+def start_live_indicators(
+    store: Store,
+    deliveries: DataFrame,
+    zones: ExchangeZones = UTC_DAYS,
+    wanted: IndicatorSet = STANDARD,
+    lateness_s: int = STANDARD_LATENESS_S,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Add to `final_indicators` the values of each bar that the horizon has passed, by each exchange's own day.
+
+    They equal `calculate_indicators` over the bars that came in time, but each is computed and written only
+    once, so a trigger costs the same late in the day as early. `final_at` is the horizon that released a value.
+    `zones` and `wanted` must stay the same for the life of the stream. Late deliveries go to
+    `late_session_bars`, and values that are too large to store go to `rejected_values`.
+    """
+
+    def write(reports: DataFrame, arrived: DataFrame) -> None:
+        horizon, count = reports.selectExpr("max(horizon)", "sum(array_size(times))").first()
+        writes = [partial(_keep_late, store, LATE_SESSION_BARS, arrived, horizon)]
+        if count:
+            values, final_at = reported_values(reports), from_micros(horizon)
+            final = storable_values(values).withColumn("final_at", F.expr(instant(final_at)))
+            writes += [
+                partial(insert_absent, store.table(FINAL_INDICATORS), final, among=f"final_at = {instant(final_at)}"),
+                partial(quarantine_values, store, values, final_at),
+            ]
+        run_together(store.spark, *writes)
+
+    reports = session_reports(deliveries, zones, wanted, lateness_s)
+    return _start_together(store, FINAL_INDICATORS.name, [reports, deliveries], write, every)
 
 
 def _keep_late(store: Store, spec: TableSpec, arrived: DataFrame, horizon: int | None) -> None:
@@ -180,7 +214,7 @@ def _start_deciding(
         if advance := Advance.of(reports):
             run_together(store.spark, add_results, lambda: _keep_late(store, late, arrived, advance.horizon))
 
-    reports = series_reports(series, _checked(lateness_s))
+    reports = series_reports(series, lateness_s)
     return _start_together(store, results.name, [reports, deliveries], write, every)
 
 

@@ -1,21 +1,28 @@
-"""Live alerts: one trigger per batch, state in Spark's state store, and results that never change."""
+"""Live alerts and indicators: one trigger per batch, state in Spark's state store, and results that never change."""
 
 import os
 import random
 from datetime import timedelta
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from candlemill import schemas
 from candlemill.operators.alerts import alert_timeline, price_transitions, sliding_evaluations, state_runs
-from candlemill.schemas import BAR_FEED, LIVE_OUTBOX, LIVE_TIMELINE, LIVE_WINDOWS
+from candlemill.operators.exchanges import ExchangeZones
+from candlemill.operators.indicators import IndicatorSet, calculate_indicators
+from candlemill.schemas import BAR_FEED, FINAL_INDICATORS, LIVE_OUTBOX, LIVE_TIMELINE, LIVE_WINDOWS
 from candlemill.sources.dataset import stream_files
 from candlemill.streaming import live
+from candlemill.streaming.sessions import Progress
 from tests.comparison import assert_same_rows
-from tests.frames import NOON, arrow_table, at, bar, batch, prices, rows, rules, series
+from tests.frames import NOON, arrow_table, at, bar, batch, prices, rows, rows_on_disk, rules, series
 
 LATENESS_S = 120
+SHORT_SERIES = IndicatorSet(ema_periods=(1, 4, 12), rsi_periods=(3, 12), sma_periods=(2,), min_bars=5)
 
 
 @pytest.fixture
@@ -138,3 +145,64 @@ def test_state_levels_off(spark, store, land):
     (state,) = spark.read.load(store.stream_checkpoint(LIVE_TIMELINE.name), "statestore").collect()
     bar_bytes = 32
     assert len(state.value.groupState.bars) == 4 * bar_bytes
+
+
+def by_definition(cents: list[int], kind: str, period: int) -> float | None:
+    """The value of a series at the last of the closes."""
+    if kind == "ema":
+        return np.average(cents[::-1], weights=((period - 1) / (period + 1)) ** np.arange(len(cents))) / 100
+    moves = np.diff(cents, prepend=cents[0])[-period:]
+    if len(cents) < period or (kind == "rsi" and not moves.any()):
+        return None
+    return np.mean(cents[-period:]) / 100 if kind == "sma" else 100 * moves.clip(0).sum() / abs(moves).sum()
+
+
+@settings(deadline=None, max_examples=60, database=None)
+@given(st.lists(st.lists(st.sampled_from([-5, 0, 700, 700, 701, 10**9]), max_size=20), max_size=6))
+def test_a_session_gives_each_value_once_however_its_bars_are_split(portions):
+    progress, closes, found = Progress.at_open(SHORT_SERIES), [], []
+    for portion in portions:
+        due = np.array(list(enumerate(portion, len(closes))), np.int64).reshape(-1, 2)
+        progress, news = progress.advance(due, SHORT_SERIES)
+        closes += portion
+        found += [((kind, period, ts), value) for kind, period, *points in news for ts, value in zip(*points)]
+        assert len(progress.recent) <= 12
+    expected = {
+        (kind, period, place): value
+        for kind, period in SHORT_SERIES.series.values()
+        for place in range(len(closes) if len(closes) >= max(period, SHORT_SERIES.min_bars) else 0)
+        if (value := by_definition(closes[: place + 1], kind, period)) is not None
+    }
+    assert len(found) == len(expected)
+    assert dict(found) == pytest.approx(expected, rel=1e-9, abs=1e-7)
+
+
+def test_final_indicators_equal_the_batch_ones_and_are_written_once(spark, store, land, stopped_at):
+    def run(*batches):
+        live.start_live_indicators(store, land(*batches), wanted=SHORT_SERIES, lateness_s=LATENESS_S).awaitTermination()
+
+    batches, bars, late = unruly_feed()
+    run(*batches[:2])
+    with stopped_at(schemas.LATE_SESSION_BARS.name):
+        run(*batches[2:])
+    run()
+    expected = calculate_indicators(prices(spark, bars).where(f"ts < '{at(38)}'"), SHORT_SERIES)
+    assert_same_rows(store.read(FINAL_INDICATORS).select(*expected.columns), expected)
+    assert rows_on_disk(store, FINAL_INDICATORS) == expected.count()
+    assert set(rows(store.read(FINAL_INDICATORS), "final_at")) == {(at(minute),) for minute in (8, 18, 28, 38)}
+    assert sorted(rows(store.read(schemas.LATE_SESSION_BARS), "delivery_id")) == late
+
+
+def test_a_live_session_spans_utc_midnight_and_is_forgotten_at_its_own(spark, store, land):
+    zones, only_ema = ExchangeZones("UTC", {".QE": "Australia/Sydney"}), IndicatorSet((3,), (), min_bars=4)
+    closes = {"AAA.QE": [1, 2, 3, 4], "AAA": [1, 2, 3, 4], "BIG.QE": [2e6] * 4}
+    night = [item for symbol, own in closes.items() for item in series(own, symbol, at(-2, hours=12))]
+    feed = land(batch(1, night), batch(2, [bar("NEXT", at(days=2), 1)]), batch(3, night[:1]))
+    live.start_live_indicators(store, feed, zones, only_ema, LATENESS_S).awaitTermination()
+
+    found = rows(store.read(FINAL_INDICATORS).orderBy("ts").selectExpr("symbol", "double(value)"))
+    assert found == [("AAA.QE", value) for value in (1, 1.6667, 2.4286, 3.2667)]
+    assert rows(store.read(schemas.REJECTED_VALUES), "symbol") == [("BIG.QE",)] * 4
+    assert rows(store.read(schemas.LATE_SESSION_BARS), "batch_no") == [(3,)]
+    state = spark.read.load(store.stream_checkpoint(FINAL_INDICATORS.name), "statestore")
+    assert rows(state, "key.symbol") == [("NEXT",)]
