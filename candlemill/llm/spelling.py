@@ -34,6 +34,7 @@ _SUBTRIE = ["length", "node"]
 _TILE = [*_SUBTRIE, "block", "slice"]
 _SEARCHES_PER_WORD = 8
 _LETTERS_AT_ONCE = 2**21
+_TALL_STACK = 16
 
 
 @dataclass(frozen=True)
@@ -219,18 +220,16 @@ class _Trie:
         searches = _Trie(letters, len(self.children))
         by_vector = np.argsort(searches.leaves, kind="stable")
         firsts, sizes = runs(changes(searches.leaves[by_vector]))
-        head, extra = letters.shape[1] // 2, self.letters.shape[1] - letters.shape[1]
-        halves = [
-            (_hashes(letters[:, :head]), _Shelf(_hashes(self.letters[:, :head]), self.leaves)),
-            (_hashes(letters[:, head:]), _Shelf(_hashes(self.letters[:, head + extra :]), self.leaves)),
-        ]
-        pairs, at_once = [np.empty(0, np.int64)], _LETTERS_AT_ONCE // self.letters.shape[1] + 1
+        whole, extra = slice(0, letters.shape[1]), self.letters.shape[1] - letters.shape[1]
+        shelves = _Shelf.by_halves(self.letters, np.arange(len(self.letters)), self.leaves, whole, extra)
+        halves = [(_hashes(letters[:, shelf.shared]), shelf) for shelf in shelves]
+        pairs = [np.empty(0, np.int64)]
         for vectors, leaves, is_own in self.reach(searches.vectors[by_vector[firsts]], deficit=not extra):
             asking, leaves = by_vector[ranges(firsts[vectors], sizes[vectors])], np.repeat(leaves, sizes[vectors])
             for hashes, shelf in halves:
-                for places, others in shelf.look_up(hashes[asking], leaves, at_once):
-                    is_near = _one_edit_apart(letters[asking[places]], self.letters[others], is_own)
-                    pairs.append(asking[places[is_near]] << 32 | others[is_near])
+                for ones, others in shelf.look_up(letters, asking, hashes[asking], leaves):
+                    is_near = _one_edit_apart(letters[ones], self.letters[others], is_own)
+                    pairs.append(ones[is_near] << 32 | others[is_near])
         return np.divmod(distinct(np.concatenate(pairs)), 2**32)
 
 
@@ -239,22 +238,51 @@ def _hashes(letters: np.ndarray) -> np.ndarray:
 
 
 class _Shelf:
-    """Rows in the order of their leaf and of a 32-bit hash."""
-
-    def __init__(self, hashes: np.ndarray, leaves: np.ndarray) -> None:
-        keys = leaves.astype(np.int64) << 32 | hashes
-        self.rows = np.argsort(keys)
-        self.firsts, self.sizes = runs(changes(keys[self.rows]))
-        self.keys = keys[self.rows[self.firsts]]
-
-    def look_up(self, hashes: np.ndarray, leaves: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a place in the arguments and a row with the same leaf and hash, about `at_once` at a time."""
-        keys = leaves.astype(np.int64) << 32 | hashes
-        at = np.searchsorted(self.keys[:-1], keys)
-        places = np.flatnonzero(self.keys[at] == keys)
-        firsts, sizes = self.firsts[at[places]], self.sizes[at[places]]
-        for some in portions(sizes, at_once):
-            yield np.repeat(places[some], sizes[some]), self.rows[ranges(firsts[some], sizes[some])]
+    """Words in stacks, by their group and a 32-bit hash of the letters that a searching word has to share.
+
+    `shared` and `rest` are places in the searching word, which is `extra` letters shorter. The edit lies in `rest`.
+    """
+
+    def __init__(
+        self, letters: np.ndarray, rows: np.ndarray, keys: np.ndarray, shared: slice, rest: slice, extra: int
+    ) -> None:
+        self.letters, self.shared, self.rest, self.extra = letters, shared, rest, extra
+        order = np.argsort(keys)
+        self.firsts, self.sizes = runs(changes(keys[order]))
+        self.rows, self.keys = rows[order], keys[order[self.firsts]]
+
+    @classmethod
+    def by_halves(
+        cls, letters: np.ndarray, rows: np.ndarray, groups: np.ndarray, edited: slice, extra: int
+    ) -> Iterator[_Shelf]:
+        """One shelf of the `rows` for an edit in the second half of the `edited` places, and one for the first."""
+        middle = (edited.start + edited.stop) // 2
+        head, tail = slice(edited.start, middle), slice(middle, edited.stop)
+        for shared, rest, shift in ((head, tail, 0), (tail, head, extra)):
+            hashes = _hashes(letters[rows, shared.start + shift : shared.stop + shift])
+            yield cls(letters, rows, groups.astype(np.int64) << 32 | hashes, shared, rest, extra)
+
+    def look_up(
+        self, searching: np.ndarray, asking: np.ndarray, hashes: np.ndarray, groups: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pair the rows `asking` of the `searching` words with those of their stack, a bounded number at a time.
+
+        A tall stack is shelved again by the halves of the rest, until at most one letter is left to differ.
+        """
+        keys = groups.astype(np.int64) << 32 | hashes
+        stacks = np.searchsorted(self.keys[:-1], keys)
+        is_found = self.keys[stacks] == keys
+        asking, stacks = asking[is_found], stacks[is_found]
+        is_tall = self.sizes[stacks] > _TALL_STACK
+        if self.rest.stop - self.rest.start > 1 and is_tall.any():
+            tall, deeper = distinct(stacks[is_tall]), asking[is_tall]
+            rows = self.rows[ranges(self.firsts[tall], self.sizes[tall])]
+            for shelf in self.by_halves(self.letters, rows, np.repeat(tall, self.sizes[tall]), self.rest, self.extra):
+                yield from shelf.look_up(searching, deeper, _hashes(searching[deeper, shelf.shared]), stacks[is_tall])
+            asking, stacks = asking[~is_tall], stacks[~is_tall]
+        firsts, sizes = self.firsts[stacks], self.sizes[stacks]
+        for some in portions(sizes, _LETTERS_AT_ONCE // self.letters.shape[1] + 1):
+            yield np.repeat(asking[some], sizes[some]), self.rows[ranges(firsts[some], sizes[some])]
 
 
 def _one_edit_apart(ones: np.ndarray, others: np.ndarray, share_a_leaf: bool) -> np.ndarray:

@@ -3,10 +3,12 @@
 import random
 import re
 from collections import Counter
-from itertools import permutations
+from itertools import permutations, product
 
+import numpy as np
 import pytest
 
+from candlemill.llm import spelling
 from candlemill.llm.spelling import VariantSearch, spelling_variants, word_counts
 from tests.frames import frame, rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_strays
@@ -51,6 +53,39 @@ def test_a_leaf_of_anagrams_is_divided_and_loses_nothing(spark):
     assert variants(spark, counts.items(), VariantSearch(groups=4, subtrie_letters=9000)) == by_every_edit(counts)
 
 
+def near_counts(words: list[str], groups: int) -> dict[str, int]:
+    """Each word's number of near words, from one trie for each length."""
+    by_length = {length: [word for word in words if len(word) == length] for length in set(map(len, words))}
+    letters = {length: np.array([list(map(ord, word)) for word in own], np.uint32) for length, own in by_length.items()}
+    found = Counter(dict.fromkeys(words, 0))
+    for length, held in by_length.items():
+        for own in {length, length - 1} & by_length.keys():
+            ones, others = spelling._Trie(letters[length], groups).near(letters[own])
+            found.update([by_length[own][row] for row in ones] + [held[row] for row in others])
+    return dict(found)
+
+
+@pytest.mark.parametrize("tall_stack", [0, 2, 16])
+def test_halving_tall_stacks_loses_no_pair(monkeypatch, tall_stack):
+    monkeypatch.setattr(spelling, "_TALL_STACK", tall_stack)
+    words = ["".join(letters) for length in range(1, 9) for letters in product("abl", repeat=length)]
+    words = random.Random(0).sample(words, 5000)
+    assert near_counts(words, 1) == {word: n_near for word, *_, n_near, _ in by_every_edit(dict.fromkeys(words, 1))}
+
+
+def test_anagrams_with_a_common_half_are_not_compared_in_pairs(monkeypatch):
+    verify, compared = spelling._one_edit_apart, []
+
+    def counting(ones, *rest):
+        compared.append(len(ones))
+        return verify(ones, *rest)
+
+    monkeypatch.setattr(spelling, "_one_edit_apart", counting)
+    words = ["prefixed" + "".join(letters) for letters in permutations("abcdefg")] + ["prefixedabcdef"]
+    assert near_counts(words, 11)["prefixedabcdef"] == 7
+    assert sum(compared) < 20 * len(words)
+
+
 def test_chains_ties_and_rows_that_are_no_words(spark):
     chain = [("spelling" + "s" * more, 10**more) for more in range(7)]
     tied = [("colour", 1), ("colour", 1), ("color", 20), ("colours", 20), ("cloour", 90)]
