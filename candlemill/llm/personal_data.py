@@ -8,7 +8,7 @@
    their kind on to their other instances, which vouch for further patterns in the next pass (after
    Agichtein and Gravano, "Snowball", 2000). So a number in a local format, or a mistyped card, is found.
 
-Everything runs in Spark SQL, and only mentions are shuffled, never a text.
+Everything runs in Spark SQL. Only mentions are shuffled, and texts only if their redacted form is asked for.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ class Bootstrap:
 
 
 class Findings(NamedTuple):
-    """`documents` has each row's `doc_id` and `spans`, and `patterns` each trusted `pattern`, `kind` and `score`."""
+    """Each row's `doc_id`, `spans` and `redacted` text, and each trusted `pattern` with its `kind` and `score`."""
 
     documents: DataFrame
     patterns: DataFrame
@@ -93,9 +93,12 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> F
     of the forms, and then by start. A discovered identifier is marked wherever it stands, and if two
     kinds are equally likely for it, the later in the alphabet counts.
 
-    A null or empty text has no spans, and one of any length is read whole. Repeated rows each get the same
-    answer, and no number of copies adds to a pattern's score. A row without an id is no document, other
-    columns are ignored, and an empty table gives empty results.
+    The redacted text has a mark such as `<EMAIL>` in place of each span. Spans that overlap share one mark,
+    that of the first, or of the longest if they start together. Every other code point stays as it is.
+
+    A null or empty text has no spans and is redacted to the empty string, and one of any length is read
+    whole. Repeated rows each get the same answer, and no number of copies adds to a pattern's score. A row
+    without an id is no document, other columns are ignored, and an empty table gives empty results.
     """
     texts = texts_of(docs).selectExpr("*", "xxhash64(text) AS version")
     mentions = staged(_mentions(texts), "personal-mentions")
@@ -107,8 +110,29 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> F
     span = "struct(kind, start, end, confidence, is_strict) AS span"
     in_order = f"sort_array(collect_list(struct(coalesce({rank}, {len(STRICT_FORMS) + 1}), {span}))).span AS spans"
     found = strict.unionByName(others).groupBy(*_TEXT).agg(F.expr(in_order))
-    documents = texts.join(found.hint("merge"), _TEXT, "left")
-    return Findings(documents.selectExpr("doc_id", "coalesce(spans, array()) AS spans"), patterns)
+    documents = texts.join(found.hint("merge"), _TEXT, "left").withColumn("redacted", F.expr(_redacted()))
+    return Findings(documents.selectExpr("doc_id", "coalesce(spans, array()) AS spans", "redacted"), patterns)
+
+
+def _redacted() -> str:
+    """`text` with marks in place of its `spans`, which may be null, in time that is linear in its length.
+
+    It is cut in UTF-32, because a substring of the text itself would count code points anew for each span.
+    """
+    in_order = "sort_array(transform(spans, span -> struct(span.start, -span.end AS brevity, span.end, span.kind)))"
+    # A span opens a mark if as many spans have ended by its start as have begun before it.
+    opening = "filter(ordered, (span, place) -> place = 0 OR ends[place - 1] <= span.start)"
+    closing = "filter(ends, (stop, place) -> coalesce(get(ordered, place + 1).start >= stop, true))"
+    until = "coalesce(4 * get(opening, place).start, length(wide))"
+    # The decoder takes away a leading byte order mark, so each piece gets one that is not the text's own.
+    kept = f"decode(X'0000FEFF' || substr(wide, int(4 * since + 1), int({until} - 4 * since)), 'UTF-32')"
+    piece = f"concat_ws('', {kept}, '<' || upper(get(opening, place).kind) || '>')"
+    redacted = f"array_join(transform(array_prepend(closing, 0L), (since, place) -> {piece}), '')"
+    steps = {"ordered": in_order, "ends": "sort_array(spans.end)", "opening": opening, "closing": closing}
+    # Each step becomes the argument of a lambda, so that it is computed once and not for every span.
+    for name, value in reversed((steps | {"wide": "encode(text, 'UTF-32')"}).items()):
+        redacted = f"transform(array({value}), {name} -> {redacted})[0]"
+    return f"IF(spans IS NULL, text, {redacted})"
 
 
 def _matches(texts: DataFrame) -> DataFrame:

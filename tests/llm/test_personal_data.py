@@ -68,6 +68,41 @@ def test_patterns_find_unseen_identifiers_and_these_find_further_patterns(spark)
     assert discovered(spark, texts) == first | {("phone", "555-0199"), ("phone", "555 0199")}
 
 
+def plainly_redacted(text: str, spans: list) -> str:
+    pieces, reached = [], 0
+    for kind, start, end, *_ in sorted(spans, key=lambda span: (span.start, -span.end, span.kind)):
+        if start >= reached:
+            pieces += [text[reached:start], f"<{kind.upper()}>"]
+        reached = max(reached, end)
+    return "".join(pieces) + text[reached:]
+
+
+def test_redaction_hides_every_span_and_keeps_all_else(spark):
+    draw = random.Random(1)
+    bits = [*"@.-+ a😀\ufeff", "x@y.z", "1.2.3.4", "4111111111111111", "+1 555 010 0100", " token=ab12cd34 "]
+    texts = ["é x@y.z\ufeff, 10.0.0.1", "a1.2.3.4b5.6.7.8@y.z!", "😀 +1 (555) 010-0100; " * 5000]
+    texts += ["".join(draw.choices(bits, k=30)) for _ in range(300)] + ODD_TEXTS
+    found = by_id(find_personal_data(with_strays(documents(spark, texts))).documents, "spans", "redacted")
+    assert [found[n][1] for n in range(3)] == ["é <EMAIL>\ufeff, <IP>", "<EMAIL>!", "😀 <PHONE>; " * 5000]
+    assert len(found) == len(texts)
+    for number, (spans, redacted) in found.items():
+        assert redacted == plainly_redacted(texts[number] or "", spans)
+
+
+def test_held_out_identifiers_are_found_and_other_numbers_are_left_alone(spark):
+    draw = random.Random(2)
+    cues = {"phone": ["call", "ring us on", "mobile"], "email": ["write to", "contact"]}
+    seen = {"phone": "+44 20 7946 {:04}", "email": "user{}@example.org"}
+    unseen = {"phone": "(020) 7946-{:04}", "email": "user{}@intranet"}
+    lines, held_out = [], set()
+    for number in range(900):
+        kind, is_held_out = draw.choice(sorted(cues)), draw.random() < 0.25
+        value = (unseen if is_held_out else seen)[kind].format(number)
+        held_out |= {(kind, value)} if is_held_out else set()
+        lines += [f"{draw.choice(cues[kind])} {value}", f"{draw.choice(['order', 'invoice', 'part'])} 555-{number:04}"]
+    assert discovered(spark, [f"{prose(n, 4)} {line} {prose(-n, 4)}" for n, line in enumerate(lines)]) == held_out
+
+
 def test_copies_of_one_seed_teach_nothing(spark):
     assert discovered(spark, ["room +44 20 7946 0000"] * 50 + ["room 100-200"]) == set()
 
