@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from candlemill.functions.sql import exprs
 from candlemill.functions.times import as_utc, instant
 from candlemill.jobs.landing import catalogue_files, winning_lines
-from candlemill.jobs.loading import quarantine_lines, quarantine_values, quarantine_vendor_rows
+from candlemill.jobs.loading import Computed, quarantine_lines, quarantine_vendor_rows
 from candlemill.jobs.writes import restate, upsert_rows
 from candlemill.operators.filters import watched, watched_symbols
 from candlemill.operators.history import days_of
-from candlemill.operators.indicators import STANDARD, IndicatorSet, session_indicators, stack_indicators
+from candlemill.operators.indicators import STANDARD, IndicatorSet
 from candlemill.operators.joins import cached_lookup
-from candlemill.operators.normalize import newest_bars, storable_values
+from candlemill.operators.normalize import newest_bars
 from candlemill.operators.reports import fetch_outcomes, run_report
 from candlemill.schemas import FETCH_OUTCOMES, INDICATORS, INGEST_COUNTS, PRICES, SESSION_KEY
-from candlemill.session import cached, checkpoint, run_together
+from candlemill.session import cached, run_together
 from candlemill.sources.partitions import Partition, Partitions, day_number
 from candlemill.sources.store import Store
 from candlemill.sources.vendor_files import narrowed, parse_landed, read_landing, read_listed
@@ -48,19 +48,15 @@ def _record_counts(store: Store, watchlist: DataFrame, bars: DataFrame, values:
     table.replace(table.read(today).where(f"run_at != {instant(clock)}").unionByName(counts), today)
 
 
-def _computed(whole_days: DataFrame, wanted: IndicatorSet = STANDARD) -> DataFrame:
-    return stack_indicators(checkpoint(session_indicators(whole_days, wanted)), wanted)
-
-
 def _load_indicators(
-    store: Store, values: DataFrame, bars: DataFrame, watchlist: DataFrame, partitions: Partitions, clock: datetime
+    store: Store, values: Computed, bars: DataFrame, watchlist: DataFrame, partitions: Partitions, clock: datetime
 ) -> None:
     """Upsert computed `values`, and record their counts beside those of the loaded `bars`."""
-    storable = storable_values(values)
+    storable = values.storable
     run_together(
         store.spark,
         lambda: upsert_rows(store.table(INDICATORS), storable, clock, partitions),
-        lambda: quarantine_values(store, values, clock),
+        lambda: values.quarantine(store, clock),
         lambda: _record_counts(store, watchlist, bars, storable, clock),
     )
 
@@ -80,7 +76,7 @@ def ingest(
         run_together(
             store.spark,
             lambda: upsert_rows(prices, bars, clock, partitions),
-            lambda: _load_indicators(store, _computed(bars, wanted), bars, watchlist, partitions, clock),
+            lambda: _load_indicators(store, Computed.of(bars, wanted), bars, watchlist, partitions, clock),
         )
 
     run_together(store.spark, load, lambda: quarantine_vendor_rows(store, vendor_rows))
@@ -113,7 +109,7 @@ def load_vendor_files(
             store.spark, lambda: upsert_rows(prices, bars, clock, partitions), lambda: quarantine_lines(store, lines)
         )
     with cached_lookup(days_of(bars)) as days:
-        values = _computed(prices.scan(partitions).join(days, list(SESSION_KEY), "left_semi"))
+        values = Computed.of(prices.scan(partitions).join(days, list(SESSION_KEY), "left_semi"), STANDARD)
     _load_indicators(store, values, bars, bars, partitions, clock)
     return _recorded_counts(store, clock)
 

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs
 from candlemill.functions.times import instant
-from candlemill.jobs.loading import quarantine_values
+from candlemill.jobs.loading import Computed
 from candlemill.jobs.writes import insert_absent, write_merge
 from candlemill.operators.bloom import sift_by_key
 from candlemill.operators.history import days_of, with_date
-from candlemill.operators.indicators import STANDARD, IndicatorSet, session_indicators, stack_indicators
+from candlemill.operators.indicators import STANDARD, IndicatorSet
 from candlemill.operators.merge import Merge, merge_batch, newest_per_key
-from candlemill.operators.normalize import storable_values
 from candlemill.schemas import BAR_KEY, INDICATOR_KEY, INDICATORS, LOAD_LEDGER, PENDING_LEDGER, PRICES, SESSION_KEY
-from candlemill.session import checkpoint, run_together, scratch_folder
+from candlemill.session import run_together, scratch_folder
+from candlemill.sources.partitions import Partition
 from candlemill.sources.store import Store
 
 
@@ -61,8 +61,8 @@ def _load(store: Store, deliveries: DataFrame, number: int, clock: datetime, wan
         raise ValueError(f"the load of batch {stopped} was stopped; load it again before batch {number}")
 
     new_prices = merge_batch(prices.read(partitions), bars, BAR_KEY, clock).settled()
-    values = stack_indicators(checkpoint(session_indicators(_whole_days(new_prices, bars), wanted)), wanted)
-    new_indicators = merge_batch(indicators.read(partitions), storable_values(values), INDICATOR_KEY, clock).settled()
+    values = Computed.of(_whole_days(new_prices, bars), wanted)
+    new_indicators = merge_batch(indicators.read(partitions), values.storable, INDICATOR_KEY, clock).settled()
 
     def keep_counts() -> None:
         if stopped is None:
@@ -72,9 +72,9 @@ def _load(store: Store, deliveries: DataFrame, number: int, clock: datetime, wan
     run_together(
         store.spark,
         lambda: write_merge(indicators, new_indicators, partitions, after=write_prices),
-        lambda: quarantine_values(store, values, clock),
+        lambda: values.quarantine(store, clock),
     )
-    insert_absent(ledger, pending.read(), among=f"batch_no = {number}")
+    insert_absent(ledger, pending.read(), [Partition()], among=f"batch_no = {number}")
 
 
 def _progress(store: Store, number: int) -> tuple[int | None, bool]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import instant
@@ -17,10 +18,18 @@ from candlemill.operators.indicators import (
     calculate_indicators,
     days_at_risk_of_overflow,
     indicator_values,
+    session_indicators,
+    stack_indicators,
 )
 from candlemill.operators.joins import cached_lookup, join_by_bar
 from candlemill.operators.merge import Merge, merge_batch, newest_per_key, upsert
-from candlemill.operators.normalize import newest_bars, rejected_bars, rejected_values, storable_values
+from candlemill.operators.normalize import (
+    has_rejected_value,
+    newest_bars,
+    rejected_bars,
+    rejected_values,
+    storable_values,
+)
 from candlemill.schemas import (
     BAR_KEY,
     INDICATOR_KEY,
@@ -33,10 +42,35 @@ from candlemill.schemas import (
     REJECTED_VALUES,
     SESSION_KEY,
 )
-from candlemill.session import run_together
+from candlemill.session import checkpoint, run_together
 from candlemill.sources.store import Store
 
 
+class Computed(NamedTuple):
+    """Unrounded indicator `values` that have been computed once and for all, and whether `all_fit` the store."""
+
+    values: DataFrame
+    all_fit: bool
+
+    @classmethod
+    def of(cls, whole_days: DataFrame, wanted: IndicatorSet) -> Computed:
+        """The job that computes the values also observes whether they fit."""
+        observation, faulty = Observation(), F.expr(f"count_if({has_rejected_value(wanted.series)}) AS faulty")
+        by_bar = checkpoint(session_indicators(whole_days, wanted).observe(observation, faulty))
+        return cls(stack_indicators(by_bar, wanted), observation.get["faulty"] == 0)
+
+    @property
+    def storable(self) -> DataFrame:
+        return storable_values(self.values)
+
+    def quarantine(self, store: Store, clock: datetime) -> None:
+        """`quarantine_values`, without another pass over the values if they all fit."""
+        if self.all_fit:
+            store.table(REJECTED_VALUES).create()
+        else:
+            quarantine_values(store, self.values, clock)
+
+
 def quarantine_vendor_rows(store: Store, vendor_rows: DataFrame) -> None:
     """Keep the invalid vendor rows in `rejected_bars`."""
     insert_absent(store.table(REJECTED_BARS), rejected_bars(vendor_rows))

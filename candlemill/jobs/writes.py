@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from candlemill.jobs.latest import follow_writes, followers
+from candlemill.operators.bloom import sift_by_key
 from candlemill.operators.merge import Merge, absent_rows, merge_batch, newest_per_key
 from candlemill.sources.partitions import Partitions
 from candlemill.sources.table import Table
@@ -43,20 +44,26 @@ _COUNTED = {
 }
 
 
-def insert_absent(table: Table, rows: DataFrame, partitions: Partitions | None = None, among: str = "true") -> None:
-    """Add the rows whose key is not stored yet. Each key comes once.
+def insert_absent(
+    table: Table, rows: DataFrame, partitions: Partitions | None = None, among: str | None = None
+) -> Partitions:
+    """Add the rows whose key is not stored yet, and return the partitions of all `rows`. Each key comes once.
 
     `among` is a condition that all stored rows with such a key meet. It spares the search the other files.
+    Without one, a Bloom filter of the new keys keeps the other stored rows out of the shuffle.
     """
     if not table.exists():
         copy_into(table, rows)
-        return
+        return table.partitions()
     batch = rows.selectExpr(*table.spec.columns)
     if partitions is None:
         batch, partitions = table.settle(batch)
     if partitions:
-        table.append(absent_rows(table.read(partitions).where(among), batch, table.spec.key), partitions)
+        stored, key = table.read(partitions), table.spec.key
+        rivals = stored.where(among) if among else sift_by_key(stored.select(*key), batch, key).may_name
+        table.append(absent_rows(rivals, batch, key), partitions)
         follow_writes(table, table.read(partitions))
+    return partitions
 
 
 def copy_into(table: Table, rows: DataFrame) -> None:

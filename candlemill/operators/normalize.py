@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +78,12 @@ def storable_values(values: DataFrame) -> DataFrame:
     return values.where(f"{_VALUE_FAULT} IS NULL").withColumn("value", F.expr(round_indicator("value")))
 
 
+def has_rejected_value(series: Iterable[str]) -> str:
+    """A condition on a bar with one column per series, which holds if `rejected_values` would take any of them."""
+    unfit = (f"{name} IS NOT NULL AND (isnan({name}) OR NOT {fits_indicator(name)})" for name in series)
+    return " OR ".join(["symbol IS NULL", "ts IS NULL", *unfit])
+
+
 def rejected_values(values: DataFrame) -> DataFrame:
     """The rows that `storable_values` leaves out, unchanged, each with its `reason`."""
     return values.selectExpr("*", f"{_VALUE_FAULT} AS reason").where("reason IS NOT NULL")

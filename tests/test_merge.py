@@ -1,17 +1,20 @@
 """What an upsert costs and counts, and the ledger of a feed's loads."""
 
 import random
+import uuid
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from candlemill.jobs.ledger import load_batch, load_feed
+from candlemill.jobs.loading import Computed
 from candlemill.jobs.setup import bootstrap
-from candlemill.jobs.writes import WriteCounts, upsert_rows
+from candlemill.jobs.writes import WriteCounts, insert_absent, upsert_rows
 from candlemill.operators import bloom
+from candlemill.operators.indicators import STANDARD
 from candlemill.operators.merge import merge_batch, upsert
-from candlemill.schemas import BAR_FEED, BAR_KEY, INDICATORS, LOAD_LEDGER, PENDING_LEDGER, PRICES
+from candlemill.schemas import BAR_FEED, BAR_KEY, INDICATORS, LOAD_LEDGER, PENDING_LEDGER, PRICES, REJECTED_VALUES
 from candlemill.session import setting
 from candlemill.sources.table import Table
 from tests.comparison import assert_same_rows
@@ -52,6 +55,39 @@ def test_stored_rows_that_the_batch_does_not_name_are_not_shuffled(spark, table,
     assert_same_rows(table.read(), in_one_join.select(*PRICES.columns))
 
 
+def test_adding_absent_rows_shuffles_only_the_stored_keys_that_they_name(spark, table, monkeypatch):
+    append, shuffled = Table.append, []
+
+    def measure(target, absent, partitions):
+        with setting(spark, "spark.sql.adaptive.enabled", "false"):
+            absent.collect()
+        shuffled.append(shuffled_rows(absent._jdf.queryExecution().executedPlan()))
+        append(target, absent, partitions)
+
+    monkeypatch.setattr(Table, "append", measure)
+    assert insert_absent(table, prices(spark, SENT)) == table.partitions()
+    assert 0 < sum(shuffled) <= 2 * len(SENT)
+    assert_same_rows(table.read(), prices(spark, STORED + SENT[2:]))
+
+
+def test_values_that_all_fit_start_no_job_for_the_quarantine(spark, store):
+    def quarantine_jobs(closes: list[float]) -> int:
+        values, group = Computed.of(prices(spark, series(closes)), STANDARD), uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            values.quarantine(store, NOON)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    quarantine_jobs([])
+    assert store.tables() == [REJECTED_VALUES]
+    assert quarantine_jobs([999_999.99] * 20) == quarantine_jobs([10**6] * 19) == 0
+    assert quarantine_jobs([10**6] + [1] * 19) > 0
+    assert rows(store.read(REJECTED_VALUES), "ts", "period", "reason") == [(NOON, 9, "value_overflow")]
+
+
 def test_a_writing_task_that_dies_after_counting_counts_once_in_a_clusters_plan(spark, table, monkeypatch):
     def die_once(batches):
         yield from batches
