@@ -4,6 +4,8 @@ The watermark is the feed's *horizon*: the newest bar time of all earlier trigge
 lateness. A series' state is its last decided bar and one bar for each undecided minute, so it grows
 neither with the history nor with repeated deliveries. An event-time timeout wakes the series whenever
 the horizon moves, so its minutes are decided even if it has fallen silent.
+
+Deliveries are thinned in the tasks that read them, so a busy symbol sends its state few rows for each minute.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -24,6 +27,7 @@ from candlemill.schemas import PRICE
 NO_HORIZON, _NEVER = -(2**62), 2**62
 _MINUTE = MINUTE * 1_000_000
 _LAST_EVENT_TIME = (2**63 - 1) // 1000
+_THINNED_AT_ONCE = 2**18
 
 DELIVERY = ["micros", "batch_no", "delivery_id", "cents"]
 _STATE = "decided_until BIGINT, first_ts BIGINT, last_batch INT, bars BINARY"
@@ -60,15 +64,43 @@ def checked_lateness(lateness_s: int) -> int:
     return lateness_s
 
 
+def thinned(deliveries: DataFrame, keys: Sequence[str], slot_micros: int = _MINUTE) -> DataFrame:
+    """The `keys` and `DELIVERY` columns of complete deliveries, less those that the same task has seen overtaken.
+
+    Of one batch's deliveries in a slot of time, which includes its end, only the last for the newest bar can
+    count. A stream has no partial aggregate ahead of keyed state, so this stands in for one, in bounded memory.
+    """
+
+    def leaders(chunks: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        ordered = pa.Table.from_batches(chunks).sort_by([(name, "ascending") for name in DELIVERY])
+        slotted = ordered.append_column("slot", [-(-ordered["micros"].to_numpy() // slot_micros)])
+        groups = slotted.append_column("place", [np.arange(len(ordered))]).group_by([*keys, "batch_no", "slot"])
+        return ordered.take(groups.aggregate([("place", "max")])["place_max"]).to_batches()
+
+    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for chunk in filter(len, chunks):
+            held.append(chunk)
+            if sum(map(len, held)) >= _THINNED_AT_ONCE:
+                held = leaders(held)
+                if sum(map(len, held)) > _THINNED_AT_ONCE // 2:
+                    yield from held
+                    held = []
+        if held:
+            yield from leaders(held)
+
+    packed = deliveries.selectExpr("*", "unix_micros(ts) AS micros", f"{cents('c')} AS cents")
+    complete = packed.dropna(subset=DELIVERY).select(*keys, *DELIVERY)
+    return complete.mapInArrow(thin, complete.schema)
+
+
 def under_horizon(deliveries: DataFrame, keys: Sequence[str], lateness_s: int) -> GroupedData:
-    """Group the `DELIVERY` columns of complete deliveries, under a watermark that is the horizon in microseconds."""
+    """Group `thinned` deliveries, under a watermark that is the horizon in microseconds."""
     # Spark keeps watermarks in milliseconds, so event time counts one of those for each microsecond of bar time.
     # It also drops rows that lie exactly on the watermark, so a delivery moves it and then goes on without a time.
     event_time = f"timestamp_millis(least(greatest(micros, 0), {_LAST_EVENT_TIME}L))"
     return (
-        deliveries.selectExpr("*", "unix_micros(ts) AS micros", f"{cents('c')} AS cents")
-        .dropna(subset=DELIVERY)
-        .selectExpr(*keys, *DELIVERY, f"explode(array({event_time}, NULL)) AS event_time")
+        deliveries.selectExpr(*keys, *DELIVERY, f"explode(array({event_time}, NULL)) AS event_time")
         .withWatermark("event_time", f"{1000 * checked_lateness(lateness_s)} seconds")
         .where("event_time IS NULL")
         .groupBy(*keys)
@@ -76,7 +108,7 @@ def under_horizon(deliveries: DataFrame, keys: Sequence[str], lateness_s: int) -
 
 
 def series_reports(deliveries: DataFrame, lateness_s: int) -> DataFrame:
-    """For a stream of deliveries with a `reach`, one report per symbol and reach whenever that series is woken.
+    """For a stream of `thinned` deliveries with a `reach`, one report per symbol and reach whenever it is woken.
 
     A report has the series' last bar from before, and then the newest bar within reach of each minute that
     has just become final. Of a bar's deliveries the last counts, and one that is incomplete or behind the

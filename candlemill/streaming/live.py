@@ -43,7 +43,7 @@ from candlemill.schemas import (
 )
 from candlemill.session import checkpoint, run_together, setting, useful_partitions
 from candlemill.sources.store import Store
-from candlemill.streaming.horizon import Advance, checked_lateness, reported_points, series_reports
+from candlemill.streaming.horizon import Advance, checked_lateness, reported_points, series_reports, thinned
 from candlemill.streaming.runner import start_stream
 from candlemill.streaming.sessions import reported_values, session_reports
 
@@ -69,7 +69,7 @@ def start_live_notifications(
     """
     rules = checkpoint(alerts.price_rules(alerts.active(rules)))
     reaches = alerts.with_reach(rules).select("symbol", "reach").distinct()
-    series = deliveries.join(reaches, "symbol", "left").fillna({"reach": _UNWATCHED})
+    series = thinned(deliveries, ["symbol"]).join(reaches, "symbol", "left").fillna({"reach": _UNWATCHED})
 
     def messages(reports: DataFrame, advance: Advance) -> DataFrame:
         points = reported_points(reports).selectExpr("*", f"timestamp_seconds(minute * {MINUTE}) AS evaluated_at")
@@ -102,7 +102,7 @@ def start_live_timeline(
         )
         return alerts.evaluated_stretches(stretches)
 
-    series = deliveries.withColumn("reach", F.lit(MINUTE))
+    series = thinned(deliveries, ["symbol"]).withColumn("reach", F.lit(MINUTE))
     return _start_deciding(store, LIVE_TIMELINE, LATE_TIMELINE_BARS, deliveries, series, evaluations, lateness_s, every)
 
 

@@ -19,8 +19,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from candlemill.operators.exchanges import ExchangeZones
 from candlemill.operators.indicators import IndicatorSet
 from candlemill.operators.smoothing import ema_decay
-from candlemill.streaming.horizon import DELIVERY, NO_HORIZON, under_horizon
+from candlemill.streaming.horizon import DELIVERY, NO_HORIZON, thinned, under_horizon
 
+_KEYS = ("symbol", "session_end")
 _STATE = "forgotten BIGINT, means BINARY, recent BINARY, waiting BINARY"
 _REPORT = "symbol STRING, horizon BIGINT, indicator_type STRING, period INT, times ARRAY<BIGINT>, values ARRAY<DOUBLE>"
 
@@ -104,7 +105,7 @@ def session_reports(deliveries: DataFrame, zones: ExchangeZones, wanted: Indicat
         yield pd.DataFrame([(symbol, horizon, *series) for series in news], columns=columns)
 
     sessions = zones.dated(deliveries).selectExpr("*", f"unix_micros({zones.midnight(1)}) AS session_end")
-    by_session = under_horizon(sessions, ["symbol", "session_end"], lateness_s)
+    by_session = under_horizon(thinned(sessions, _KEYS, slot_micros=1), _KEYS, lateness_s)
     return by_session.applyInPandasWithState(wake, _REPORT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 

@@ -15,11 +15,13 @@ from candlemill.operators.alerts import alert_timeline, price_transitions, slidi
 from candlemill.operators.exchanges import ExchangeZones
 from candlemill.operators.indicators import IndicatorSet, calculate_indicators
 from candlemill.schemas import BAR_FEED, FINAL_INDICATORS, LIVE_OUTBOX, LIVE_TIMELINE, LIVE_WINDOWS
+from candlemill.session import setting
 from candlemill.sources.dataset import stream_files
 from candlemill.streaming import live
+from candlemill.streaming.horizon import thinned
 from candlemill.streaming.sessions import Progress
 from tests.comparison import assert_same_rows
-from tests.frames import NOON, arrow_table, at, bar, batch, prices, rows, rows_on_disk, rules, series
+from tests.frames import NOON, arrow_table, at, bar, batch, frame, prices, rows, rows_on_disk, rules, series
 
 LATENESS_S = 120
 SHORT_SERIES = IndicatorSet(ema_periods=(1, 4, 12), rsi_periods=(3, 12), sma_periods=(2,), min_bars=5)
@@ -147,6 +149,30 @@ def test_state_levels_off(spark, store, land):
     assert len(state.value.groupState.bars) == 4 * bar_bytes
 
 
+def test_a_busy_symbol_sends_its_state_one_row_per_task_and_minute(spark):
+    crowd = spark.range(60_000, numPartitions=4).selectExpr(
+        "'BUSY' AS symbol", "timestamp_seconds(1 + id % 300) AS ts", "id AS delivery_id", "1 AS batch_no", "1.0 AS c"
+    )
+    assert thinned(crowd, ["symbol"]).count() == 4 * 5
+
+
+@pytest.mark.parametrize("slot_s, at_once", [(60, 10**6), (60, 40), (60, 8), (1e-6, 10**6)])
+def test_thinning_keeps_every_delivery_that_can_count(spark, monkeypatch, slot_s, at_once):
+    draw = random.Random(0)
+    bars = [bar(draw.choice(["AAA", None]), at(draw.randrange(9) / 3), draw.choice([1, 2, None])) for _ in range(400)]
+    sent, leaders = batch(1, bars[:200]) + batch(2, bars[200:]), {}
+    for item in sorted((item for item in sent if item["c"]), key=lambda item: (item["ts"], item["delivery_id"])):
+        slot = (NOON - item["ts"]) // timedelta(seconds=slot_s)
+        leaders[item["symbol"], item["batch_no"], slot] = (item["delivery_id"],)
+
+    monkeypatch.setattr("candlemill.streaming.horizon._THINNED_AT_ONCE", at_once)
+    feed = frame(spark, BAR_FEED, draw.sample(sent, len(sent))).coalesce(1)
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "200"):
+        kept = rows(thinned(feed, ["symbol"], round(slot_s * 10**6)), "delivery_id")
+    assert len(set(kept)) == len(kept) and set(kept) >= set(leaders.values())
+    assert (len(kept) == len(leaders)) == (len(leaders) <= at_once // 2)
+
+
 def by_definition(cents: list[int], kind: str, period: int) -> float | None:
     """The value of a series at the last of the closes."""
     if kind == "ema":
