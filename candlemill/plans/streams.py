@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill import schemas
 from candlemill.operators.joins import join_by_bar
 from candlemill.plans.clocks import LOAD_CLOCK
+from candlemill.plans.loading import EXCHANGES
 from candlemill.plans.stores import new_store, store_with_copies
 from candlemill.schemas import (
     ALERT_RULES,
@@ -30,6 +31,14 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_by_bar(store.read(INDICATORS), store.read(PRICES)).select(*INDICATOR_KEY, "value", "c")
 
 
+def stream_exchange_day_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vendor rows as a stream, and show the indicators of every exchange day that they touched."""
+    store = store_with_copies(spark, data_dir, PRICES)
+    vendor_rows, watchlist = stream_table(spark, data_dir, RAW_BARS), read_table(spark, data_dir, WATCHLIST)
+    ingest.start_ingest(store, vendor_rows, watchlist, lambda: LOAD_CLOCK, zones=EXCHANGES).awaitTermination()
+    return store.read(INDICATORS).selectExpr(*INDICATOR_KEY, "value", f"{EXCHANGES.local_date} AS session_date")
+
+
 def stream_ticks_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars from a stream of trades with late and repeated deliveries."""
     store = new_store(spark)

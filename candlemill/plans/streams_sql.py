@@ -2,7 +2,7 @@
 
 from candlemill.plans.alerts_sql import PRICE_TRANSITIONS
 from candlemill.plans.bars_sql import TICKS_TO_BARS
-from candlemill.plans.loading_sql import WATCHED_BARS
+from candlemill.plans.loading_sql import SESSION_DATE, WATCHED_BARS
 from candlemill.plans.serving_sql import MARKET_SUMMARY
 from candlemill.plans.shared_sql import (
     CANDLE,
@@ -26,6 +26,14 @@ INGEST_STREAM = f"""
     LEFT JOIN final_bars USING (symbol, ts)
 """
 
+STREAM_EXCHANGE_DAY_INDICATORS = f"""
+    WITH final_bars AS MATERIALIZED {upserted_prices(WATCHED_BARS)},
+    touched AS MATERIALIZED (SELECT DISTINCT symbol AS day_symbol, {SESSION_DATE} AS day FROM {WATCHED_BARS}),
+    touched_bars AS (SELECT * FROM final_bars SEMI JOIN touched ON symbol = day_symbol AND {SESSION_DATE} = day)
+    SELECT symbol, ts, indicator_type, period, value, {SESSION_DATE} AS session_date
+    FROM {indicators_of("touched_bars", date=SESSION_DATE)}
+"""
+
 STREAM_TICKS_TO_BARS = f"SELECT * EXCLUDE (trades) FROM ({TICKS_TO_BARS})"
 
 STREAM_REVISED_CANDLES = f"""

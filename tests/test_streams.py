@@ -37,6 +37,7 @@ from tests.frames import (
 # For each query: the tables that it streams, and a table before whose write it is stopped once.
 STREAMS = {
     "ingest_stream": ([RAW_BARS], "prices"),
+    "stream_exchange_day_indicators": ([RAW_BARS], "indicators"),
     "stream_ticks_to_bars": ([TICKS], "trade_bars"),
     "stream_revised_candles": ([RAW_BARS], "candles"),
     "stream_market_summary": ([PRICES], "live_summary"),
@@ -46,6 +47,7 @@ STREAMS = {
     "stream_feed_outages": ([PRICES], "feed_outages"),
     "stream_bars_with_indicators": ([PRICES, INDICATORS], "bars_with_indicators"),
 }
+STORED_AT_FIRST = {"ingest_stream": (PRICES, INDICATORS), "stream_exchange_day_indicators": (PRICES,)}
 
 
 def deliveries(source: Path, seed: int) -> list:
@@ -67,8 +69,8 @@ def test_any_arrival_with_restarts_gives_the_batch_result(
     streamed, fragile = STREAMS[name]
     landing = tmp_path / "landing"
     shutil.copytree(awkward_dir, landing, ignore=shutil.ignore_patterns(*(f"{spec.name}.parquet" for spec in streamed)))
-    if name == "ingest_stream":
-        import_tables(store, {spec: read_table(spark, awkward_dir, spec) for spec in (PRICES, INDICATORS)})
+    if name in STORED_AT_FIRST:
+        import_tables(store, {spec: read_table(spark, awkward_dir, spec) for spec in STORED_AT_FIRST[name]})
     for maker in ("new_store", "store_with_copies"):
         monkeypatch.setattr(streams, maker, lambda *_: store)
 
@@ -182,6 +184,15 @@ def test_rows_written_per_batch_level_off_during_a_day(store, land):
     assert [after - before for before, after in zip(written, written[1:])] == [30 + 6, 60 + 12] * 10
 
 
+def test_trades_rebuild_only_the_hours_that_they_touch(store, land):
+    written = []
+    for number, hour in enumerate((0, 1, 2, 0)):
+        candles.start_trade_bars(store, land(TICKS, [(number, "AAA", at(hours=hour), 5, 10)])).awaitTermination()
+        written.append(rows_on_disk(store, schemas.TRADE_BARS))
+    assert written == [1, 2, 3, 4]
+    assert sorted(rows(store.read(schemas.TRADE_BARS), "ts", "v")) == [(NOON, 20), (at(hours=1), 10), (at(hours=2), 10)]
+
+
 def test_a_candle_may_span_many_hourly_partitions(spark, store, land):
     bars = series(map(float, range(255, 267)), step_s=3000)
     for number, part in enumerate((bars[::3] + bars[1::3], bars[2::3])):
