@@ -12,7 +12,9 @@ documents either, so the job shuffles nothing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +28,20 @@ MIN_RUN_WORDS = 12
 
 _RUN_FIELDS = ("start", "length", "period")
 _BYTES_AT_ONCE = 2**19
+# A word with the white space before it. The last match is what follows the last word.
+_SPACED_WORD = re.compile(r"\s*\S*", re.ASCII)
 
 
-def periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, keep_layout: bool = False) -> DataFrame:
     """For each row of `docs`: `doc_id`, `n_words`, its `runs` by start and period, and the `collapsed` text.
 
     Words lie between white space and are compared exactly. A run (`start`, `length`, `period`) counts in
     words, holds its smallest period at least twice, has at least `min_words` words and cannot be extended.
     Runs may overlap or lie inside each other. The collapsed text lacks every word that any run holds after
-    its first period, and has one space between the others.
+    its first period, and has one space between the others. With `keep_layout`, a dropped word takes only the
+    white space before it along, so lines and paragraphs survive and a text without runs stays as it is.
 
-    A null or blank text has no runs and collapses to the empty string. A text of any length is searched
+    A null text is empty, and a blank one has no runs and no words. A text of any length is searched
     whole, in one task. Repeated rows each get the same answer, a row without an id is no document, other
     columns are ignored, and an empty table gives an empty result.
     """
@@ -46,7 +51,7 @@ def periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
-                yield _searched(batch[rows], min_words)
+                yield _searched(batch[rows], min_words, keep_layout)
 
     run = ", ".join(f"{name}: BIGINT" for name in _RUN_FIELDS)
     schema = f"doc_id BIGINT, n_words BIGINT, runs ARRAY<STRUCT<{run}>>, collapsed STRING"
@@ -92,7 +97,7 @@ def lyndon_array(symbols: Sequence[int]) -> list[int]:
     return lengths
 
 
-def _searched(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+def _searched(batch: pa.RecordBatch, min_words: int, keep_layout: bool) -> pa.RecordBatch:
     split = pc.ascii_split_whitespace(batch["text"])
     is_word = pc.not_equal(split.flatten(), "")
     words, row_of = split.flatten().filter(is_word), pc.list_parent_indices(split).filter(is_word).to_numpy()
@@ -104,15 +109,24 @@ def _searched(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
 
     n_words, kept = np.bincount(row_of, minlength=len(batch)), ~_covered(start + period, start + length, len(words))
     found = pa.StructArray.from_arrays([start - starts_of(n_words)[row_of[start]], length, period], _RUN_FIELDS)
+    if keep_layout:
+        kept_by_text = np.split(kept, starts_of(n_words)[1:])
+        collapsed = pa.array(map(_with_only, batch["text"].to_pylist(), kept_by_text), words.type)
+    else:
+        collapsed = pc.binary_join(by_row(row_of[kept], words.filter(kept)), pa.scalar(" ", words.type))
     columns = {
         "doc_id": batch["doc_id"],
         "n_words": n_words,
         "runs": by_row(row_of[start], found),
-        "collapsed": pc.binary_join(by_row(row_of[kept], words.filter(kept)), pa.scalar(" ", words.type)),
+        "collapsed": collapsed,
     }
     return pa.record_batch(columns)
 
 
+def _with_only(text: str, kept: np.ndarray) -> str:
+    return text if kept.all() else "".join(compress(_SPACED_WORD.findall(text), [*kept, True]))
+
+
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
 

@@ -67,6 +67,20 @@ def test_odd_documents(spark):
     assert by_id(periodic_runs(documents(spark, [None])), "runs") == {0: []}
 
 
+def test_the_layout_around_a_run_and_of_a_clean_text_can_be_kept(spark):
+    cases = {
+        "Title\n\n" + "buy é now\n" * 5 + "\n\tThe end. \n": "Title\n\nbuy é now\n\n\tThe end. \n",
+        " " + "a\xa0b\x0b" * 12 + "c\x1cd " * 12: " a\xa0b\x0bc\x1cd ",
+        " ".join("x" * 12): "x",
+        **{text: text or "" for text in ["one\n\n  two\r\n", " \n", *ODD_TEXTS[:-1]]},
+    }
+    docs = with_strays(documents(spark, list(cases))).coalesce(1)
+    laid_out, plain = (by_id(periodic_runs(docs, keep_layout=keep), "collapsed") for keep in (True, False))
+    assert laid_out == dict(enumerate(cases.values()))
+    assert {doc_id: " ".join(tokens(text)) for doc_id, text in laid_out.items()} == plain
+    assert periodic_runs(documents(spark, []), keep_layout=True).collect() == []
+
+
 def test_the_earliest_of_equally_long_runs_is_reported(spark):
     digests = run_digests(periodic_runs(documents(spark, ["z " + "a b c d e " * 3 + "x " * 15, None])))
     hashes = [sha256(text.encode()).hexdigest() for text in ("1,15,5\n16,15,1\n", "z a b c d e x", "", "")]
