@@ -68,8 +68,11 @@ def predict_next_move(bars: DataFrame, split: datetime) -> DataFrame:
     model, later = _fit_before(estimator, _move_examples, bars, split)
     if model is None:
         return later.selectExpr("symbol", "ts", "went_up", "0.5D AS p_up")
-    p_up = vector_to_array(F.col("probability"))[1].alias("p_up")
-    return model.transform(later).select("symbol", "ts", "went_up", p_up)
+    # `model.transform` would send the training summary to the tasks, and with it the session, which cannot
+    # be serialised once it has had an `Observation`.
+    features = vector_to_array(F.col("features"))
+    log_odds = sum(features[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    return later.select("symbol", "ts", "went_up", (1 / (1 + F.exp(-(log_odds + model.intercept)))).alias("p_up"))
 
 
 def _volume_examples(bars: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from candlemill.models import forecasts, market, neighbours, outliers, sessions
@@ -227,3 +228,12 @@ def test_forecasts_from_training_bars_that_are_all_alike(spark):
     days = prices(spark, series(range(8), start=at(days=-1)) + series(range(8)))
     assert set(rows(forecasts.predict_next_move(days, NOON), "p_up")) == {(1.0,)}
     assert rows(forecasts.forecast_volume(days, NOON), "forecast") == [pytest.approx((np.log(101),))] * 3
+
+
+def test_the_next_move_is_predicted_in_a_session_that_has_observed_a_job(spark):
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    zigzag = [10, 11] * 15
+    days = prices(spark, series(zigzag, start=at(days=-1)) + series(zigzag))
+    scored = rows(forecasts.predict_next_move(days, NOON), "went_up", "p_up")
+    assert len(scored) == 29
+    assert all(0 <= p_up <= 1 and (p_up > 0.5) == went_up for went_up, p_up in scored)
