@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlemill.functions.sql import exprs
-from candlemill.functions.times import MINUTE, from_micros, instant, shift
+from candlemill.functions.times import HOUR, MINUTE, bucket_number, from_micros, instant, shift
 from candlemill.jobs.alerting import DEFAULT_RECEIVER
 from candlemill.jobs.loading import quarantine_values
 from candlemill.jobs.writes import insert_absent
@@ -41,7 +41,7 @@ from candlemill.schemas import (
     LIVE_WINDOWS,
     TableSpec,
 )
-from candlemill.session import checkpoint, run_together, setting, useful_partitions
+from candlemill.session import checkpoint, run_together, setting, spread, useful_partitions
 from candlemill.sources.store import Store
 from candlemill.streaming.horizon import Advance, checked_lateness, reported_points, series_reports, thinned
 from candlemill.streaming.runner import start_stream
@@ -124,7 +124,9 @@ def start_live_windows(
     timed = deliveries.withWatermark("ts", f"{checked_lateness(lateness_s)} seconds")
     # The extra microsecond makes a window include the minute at which it ends.
     window = F.window("ts", f"{lookback_s} seconds 1 microsecond", "1 minute", f"{-lookback_s % MINUTE} seconds")
-    closed = timed.groupBy("symbol", window).agg(
+    # A task sorts one copy of its deliveries for each of their windows, which is too much for a file's only reader.
+    shared = spread(timed.selectExpr("*", f"{bucket_number('ts', HOUR)} AS hour"), ["symbol", "hour"])
+    closed = shared.groupBy("symbol", window).agg(
         *exprs("count(*) AS deliveries", "max_by(c, struct(ts, batch_no, delivery_id)) AS last_close")
     )
     evaluated = closed.selectExpr(

@@ -232,3 +232,12 @@ def test_a_live_session_spans_utc_midnight_and_is_forgotten_at_its_own(spark, st
     assert rows(store.read(schemas.LATE_SESSION_BARS), "batch_no") == [(3,)]
     state = spark.read.load(store.stream_checkpoint(FINAL_INDICATORS.name), "statestore")
     assert rows(state, "key.symbol") == [("NEXT",)]
+
+
+def test_deliveries_are_shared_out_before_they_are_copied_into_windows(store, land, capsys):
+    stream = live.start_live_windows(store, land(batch(1, series([270] * 30))))
+    stream.awaitTermination()
+    stream.explain()
+    below_copies = capsys.readouterr().out.partition("Expand")[2].partition("FileScan")[0]
+    assert "Exchange hashpartitioning(symbol" in below_copies
+    assert sorted(rows(store.read(LIVE_WINDOWS), "deliveries")) == [(min(count, 11),) for count in range(1, 20)]
