@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.sql import once
 from candlemill.functions.times import instant, parse_bar_date, parse_bar_time
+from candlemill.session import useful_partitions
 
 FIELDS = ("symbol", "ts", "open", "high", "low", "close", "volume")
 # Of several lines for one bar, the last in this order counts. A file without a landing time is the earliest.
@@ -79,6 +80,11 @@ def read_listed(listed: DataFrame) -> DataFrame:
     return _text_files(listed.sparkSession, [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
 
 
+def bundled(files: DataFrame) -> DataFrame:
+    """The text of `files` in no more tasks than a shuffle has. Spark would start one for every 32 tiny files."""
+    return files.coalesce(useful_partitions(files))
+
+
 def _lines(files: DataFrame) -> DataFrame:
     place = "struct(file_block_start, monotonically_increasing_id() AS counter) AS place"
     return files.selectExpr(r"trim(TRAILING '\r' FROM value) AS line", "file_path", place).where("trim(line) != ''")
@@ -148,7 +154,7 @@ def parse_landed(files: DataFrame, landings: DataFrame | None = None) -> DataFra
     """`read_landing` for the text of some of a landing folder's files."""
     in_landing = r"regexp_extract(file_path, r'.*/(csv|json)/(([^/]+).*)', {})".format
     parsers = {"csv": _csv_bars, "json": _json_bars}
-    parsed = (parse(_lines(files.where(f"{in_landing(1)} = '{name}'"))) for name, parse in parsers.items())
+    parsed = (parse(_lines(bundled(files.where(f"{in_landing(1)} = '{name}'")))) for name, parse in parsers.items())
     lines = reduce(DataFrame.unionByName, parsed).selectExpr(
         "*", f"{in_landing(2)} AS subpath", f"url_decode(replace({in_landing(3)}, '+', '%2B')) AS entry"
     )

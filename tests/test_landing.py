@@ -7,6 +7,8 @@ import pytest
 from candlemill.jobs.ingest import load_vendor_files
 from candlemill.jobs.landing import catalogue_files, fetch_history
 from candlemill.schemas import FILE_CATALOGUE, PRICES, REJECTED_LINES
+from candlemill.session import setting, useful_partitions
+from candlemill.sources.vendor_files import read_landing
 from tests.frames import at, files_read, rows, watchlist
 
 CLOCK = at(days=18)
@@ -57,3 +59,13 @@ def test_later_files_extend_the_catalogue_without_a_second_look_at_earlier_ones(
     load_vendor_files(store, str(folder), CLOCK, symbol="ccc", period="5d")
     assert rows(store.read(PRICES), "symbol", "c") == [("CCC", 8)]
     assert store.read(REJECTED_LINES).count() == 3
+
+
+def test_the_number_of_tasks_does_not_grow_with_the_number_of_files(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    for number in range(60):
+        (tmp_path / "csv" / f"{number}.csv").write_text(line("AAA", 2, number))
+    with setting(spark, "spark.sql.files.openCostInBytes", "128m"):
+        lines = read_landing(spark, str(tmp_path), CLOCK)
+        assert lines.rdd.getNumPartitions() <= 2 * useful_partitions(lines)
+        assert sorted(rows(lines, "close", "file_name")) == [(number, f"{number}.csv") for number in range(60)]
