@@ -16,6 +16,8 @@ from candlemill.schemas import TableSpec
 
 HOURS = 24
 
+# Beyond every day and every part, so it both separates the two in one number and stands for a missing day.
+_BEYOND = 2**31
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONED_FILE = re.compile(r"/(date=([^/]+)(?:/\w+=(\d+))?|whole=0)/[^/]+$")
 
@@ -69,6 +71,14 @@ def is_among(spec: TableSpec, partitions: Partitions) -> str:
     return " OR ".join(condition(part, days) for part, days in days_by_part.items())
 
 
+def falls_in(spec: TableSpec, partitions: Partitions) -> str:
+    """`is_among` for rows whose partition columns are computed: one lookup, where that has a test for each part."""
+    if not spec.dated_by or not spec.split_by or not partitions:
+        return is_among(spec, partitions)
+    numbers = ", ".join(f"{(_BEYOND if day is None else day) * _BEYOND + part}L" for day, part in partitions)
+    return f"coalesce(unix_date(date), {_BEYOND}L) * {_BEYOND}L + {spec.split_by} IN ({numbers})"
+
+
 def partition_clause(spec: TableSpec, partition: Partition) -> str:
     """How `ALTER TABLE` names a partition."""
     day, part = partition

@@ -27,6 +27,7 @@ from candlemill.sources.partitions import (
     Partition,
     Partitions,
     day_clause,
+    falls_in,
     is_among,
     partition_clause,
     partition_columns,
@@ -132,7 +133,7 @@ class Table:
 
     def within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
         """Those of `rows` that the table would keep under the given partitions."""
-        return self._placed(rows).where(is_among(self.spec, partitions)).select(*self.spec.columns)
+        return self._placed(rows).where(falls_in(self.spec, partitions)).select(*self.spec.columns)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The declared columns, for all partitions or only the given ones."""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from candlemill.operators import joins, reads
 from candlemill.operators.filters import lookback
-from candlemill.schemas import PRICES
+from candlemill.schemas import PRICES, WINDOW_BARS
+from candlemill.sources.partitions import Partition, day_number
 from tests.comparison import assert_same_rows, run_sql
-from tests.frames import NOON, at, files_read, prices, rows, series, shard_of
+from tests.frames import NOON, at, bar, files_read, prices, rows, series, shard_of
 from tests.test_named_queries import QUERIES, definition_of
 
 LAZY_AREAS = ("serving", "indicators", "bars", "alerts", "market", "estimates")
@@ -90,3 +91,12 @@ def test_a_lookback_on_the_store_never_opens_older_days(spark, store):
     for file in files_read(store.table(PRICES).read([shard_of("AAA", NOON)])):
         file.write_bytes(b"no longer Parquet")
     assert rows(lookback(store.scan(PRICES), at(days=5)), "c") == [(2,)]
+
+
+def test_a_rows_hour_is_worked_out_once_however_many_hours_are_wanted(spark, store, plan_of):
+    day, table = day_number(NOON.date()), store.table(WINDOW_BARS)
+    bars = prices(spark, [*series(range(14), step_s=3600), bar("AAA", None, 99)]).localCheckpoint()
+    one = table.within(bars, [Partition(day, 12)])
+    many = table.within(bars, [Partition(), Partition(day + 1, 1), *(Partition(day, hour) for hour in range(15))])
+    assert sorted(rows(many, "c")) == [(0,), (1,), (2,), (13,), (99,)]
+    assert plan_of(many).count("unix_seconds") == plan_of(one).count("unix_seconds")
