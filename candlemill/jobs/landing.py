@@ -21,7 +21,7 @@ from candlemill.operators.normalize import newest_bars, normalize_bars
 from candlemill.schemas import BAR_KEY, BAR_VALUES, FILE_CATALOGUE, SESSION_KEY
 from candlemill.session import cached, checkpoint, run_together
 from candlemill.sources.store import Store
-from candlemill.sources.vendor_files import LINE_ORDER, Period, parse_landed, read_listed, stream_landing
+from candlemill.sources.vendor_files import LINE_ORDER, Period, bundled, parse_landed, read_listed, stream_landing
 from candlemill.streaming.runner import start_numbered_stream
 
 
@@ -34,7 +34,8 @@ def catalogue_files(store: Store, folder: str) -> DataFrame:
     is_own = f"landing = {literal(landing)}"
 
     def enter(text: DataFrame, scan: int) -> None:
-        with cached(parse_landed(text)) as lines:
+        # No filter reaches a stream's scan, so the parser of each format would open all files.
+        with cached(bundled(text)) as opened, cached(parse_landed(opened)) as lines:
             bars = with_date(normalize_bars(lines, keep=["file_path"]))
             entries = bars.groupBy("file_path", *SESSION_KEY).agg(
                 *exprs("min(ts) AS first_ts", "max(ts) AS last_ts", "count(*) AS bars")

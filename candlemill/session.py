@@ -24,12 +24,14 @@ STARTUP_SETTINGS = {
     # A job or stream runs more distinct plans than the default keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-# These two also reach a session that the caller has built; see `tune`.
+# These also reach a session that the caller has built; see `tune`.
 SCALE_DEFAULTS = {
     # Split a skewed join even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default each of up to 10,000 paths is listed by a task of its own, which costs far more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC", **SCALE_DEFAULTS}
 # On one machine the data is small and the disk is near: split work finely, and list folders without a job.

@@ -69,3 +69,20 @@ def test_the_number_of_tasks_does_not_grow_with_the_number_of_files(spark, tmp_p
         lines = read_landing(spark, str(tmp_path), CLOCK)
         assert lines.rdd.getNumPartitions() <= 2 * useful_partitions(lines)
         assert sorted(rows(lines, "close", "file_name")) == [(number, f"{number}.csv") for number in range(60)]
+
+
+def test_a_fetch_does_not_start_a_task_for_each_file_that_it_lists(spark, store, tmp_path, request):
+    (tmp_path / "landed" / "csv").mkdir(parents=True)
+    for number in range(100, 300):
+        (tmp_path / "landed" / "csv" / f"{number}.csv").write_text(line("AAA", 2, number))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(threshold)
+    request.addfinalizer(lambda: spark.conf.set(threshold, before))
+    spark.conf.set(threshold, 32)
+    bars = fetch_history(store, str(tmp_path / "landed"), watchlist(spark, "AAA"), "1d", CLOCK)
+    assert rows(bars, "c", "file_name") == [(299, "299.csv")]
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 100
