@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from candlemill.functions.numbers import fits_indicator
 from candlemill.functions.sql import exprs
 from candlemill.functions.times import HOUR, MINUTE, bucket_number, from_micros, instant, shift
 from candlemill.jobs.alerting import DEFAULT_RECEIVER
-from candlemill.jobs.loading import quarantine_values
+from candlemill.jobs.loading import Computed
 from candlemill.jobs.writes import insert_absent
 from candlemill.operators import alerts
 from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S, STANDARD_THRESHOLD
 from candlemill.operators.exchanges import UTC_DAYS, ExchangeZones
 from candlemill.operators.indicators import STANDARD, IndicatorSet
 from candlemill.operators.joins import salted_join
-from candlemill.operators.normalize import storable_values
 from candlemill.schemas import (
     FINAL_INDICATORS,
     LATE_BARS,
@@ -43,6 +43,7 @@ from candlemill.schemas import (
 )
 from candlemill.session import checkpoint, run_together, setting, spread, useful_partitions
 from candlemill.sources.store import Store
+from candlemill.sources.table import Table
 from candlemill.streaming.horizon import Advance, checked_lateness, reported_points, series_reports, thinned
 from candlemill.streaming.runner import start_stream
 from candlemill.streaming.sessions import reported_values, session_reports
@@ -176,14 +177,15 @@ def start_live_indicators(
     """
 
     def write(reports: DataFrame, arrived: DataFrame) -> None:
-        horizon, count = reports.selectExpr("max(horizon)", "sum(array_size(times))").first()
+        fits = f"bool_and(symbol IS NOT NULL AND forall(values, value -> {fits_indicator('value')}))"
+        horizon, count, all_fit = reports.selectExpr("max(horizon)", "sum(array_size(times))", fits).first()
         writes = [partial(_keep_late, store, LATE_SESSION_BARS, arrived, horizon)]
         if count:
-            values, final_at = reported_values(reports), from_micros(horizon)
-            final = storable_values(values).withColumn("final_at", F.expr(instant(final_at)))
+            values, final_at = Computed(reported_values(reports), all_fit), from_micros(horizon)
+            final = values.storable.withColumn("final_at", F.expr(instant(final_at)))
             writes += [
-                partial(insert_absent, store.table(FINAL_INDICATORS), final, among=f"final_at = {instant(final_at)}"),
-                partial(quarantine_values, store, values, final_at),
+                partial(_insert_expanded, store.table(FINAL_INDICATORS), final, f"final_at = {instant(final_at)}"),
+                partial(values.quarantine, store, final_at),
             ]
         run_together(store.spark, *writes)
 
@@ -191,6 +193,12 @@ def start_live_indicators(
     return _start_together(store, FINAL_INDICATORS.name, [reports, deliveries], write, every)
 
 
+def _insert_expanded(table: Table, rows: DataFrame, among: str) -> None:
+    """`insert_absent` for many rows that come from a few reports. Expanding those twice costs less than a copy."""
+    table.create()
+    insert_absent(table, rows, table.partitions_of(rows), among)
+
+
 def _keep_late(store: Store, spec: TableSpec, arrived: DataFrame, horizon: int | None) -> None:
     insert_absent(store.table(spec), arrived.where(F.unix_micros("ts") < F.lit(horizon)).distinct())
 

@@ -46,6 +46,8 @@ class Progress(NamedTuple):
 
         When a session becomes long enough for a series, its earlier bars get their values too.
         """
+        if not len(due):
+            return self, [(*series, due[:, 0], np.empty(0)) for series in wanted.series.values()]
         bars = np.concatenate([self.recent, due])
         closes, least_bars = pd.Series(bars[:, 1], dtype=float), wanted.min_bars
         cut = max(len(bars) - max(least_bars, *(period for _, period in wanted.series.values())), 0)

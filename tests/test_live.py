@@ -17,6 +17,7 @@ from candlemill.operators.indicators import IndicatorSet, calculate_indicators
 from candlemill.schemas import BAR_FEED, FINAL_INDICATORS, LIVE_OUTBOX, LIVE_TIMELINE, LIVE_WINDOWS
 from candlemill.session import setting
 from candlemill.sources.dataset import stream_files
+from candlemill.sources.table import Table
 from candlemill.streaming import live
 from candlemill.streaming.horizon import thinned
 from candlemill.streaming.sessions import Progress
@@ -241,3 +242,20 @@ def test_deliveries_are_shared_out_before_they_are_copied_into_windows(store, la
     below_copies = capsys.readouterr().out.partition("Expand")[2].partition("FileScan")[0]
     assert "Exchange hashpartitioning(symbol" in below_copies
     assert sorted(rows(store.read(LIVE_WINDOWS), "deliveries")) == [(min(count, 11),) for count in range(1, 20)]
+
+
+@pytest.fixture
+def copied_tables(monkeypatch):
+    """The tables for which a working copy of new rows has been made."""
+    specs, settle = set(), Table.settle
+    monkeypatch.setattr(Table, "settle", lambda table, new: specs.add(table.spec) or settle(table, new))
+    return specs
+
+
+def test_final_values_are_stored_without_a_working_copy_and_oversized_ones_set_aside(store, land, copied_tables):
+    sent, wanted = series([1, 2, 3, 2_000_000, 5, 6]), IndicatorSet(ema_periods=(1,), rsi_periods=(), min_bars=1)
+    feed = land(batch(1, sent[:3]), batch(2, sent[3:]))
+    live.start_live_indicators(store, feed, wanted=wanted, lateness_s=0).awaitTermination()
+    assert sorted(rows(store.read(FINAL_INDICATORS), "value")) == [(1,), (2,), (3,), (5,)]
+    assert rows(store.read(schemas.REJECTED_VALUES), "value", "reason") == [(2_000_000, "value_overflow")]
+    assert FINAL_INDICATORS not in copied_tables
