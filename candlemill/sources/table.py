@@ -54,6 +54,7 @@ WITHOUT_SIDE_FILES = {
 
 _STATEMENTS_AT_ONCE = 4
 _FEW_ROWS = 100_000
+_FILES_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -164,7 +165,7 @@ class Table:
             return
         needed = set(self.partitions_of(rows) if partitions is None else partitions)
         self._move({partition: self._new_folder() for partition in needed - self.partitions(needed)})
-        self._sorted(self._dealt(self._placed(rows))).write.insertInto(self.name)
+        self._sorted(self._dealt(self._placed(rows), needed)).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def replace(
@@ -274,13 +275,22 @@ class Table:
         )
         return typed.selectExpr("*", *places)
 
-    def _dealt(self, placed: DataFrame) -> DataFrame:
+    def _dealt(self, placed: DataFrame, among: Partitions = ()) -> DataFrame:
         """Rebalancing splits a large partition over many tasks and keeps a small one in one file.
 
+        It splits only at millions of rows. So rows that are known to lie `among` only a few partitions
+        are dealt to lanes by their leading key, and Spark merges those again if they are small.
         On one machine, making files costs more than their bytes, so all cores share that work.
         """
         partition = list(self.spec.partition_types) if self.spec.dated_by else []
-        return spread(placed, partition) if partition and is_local(self.spark) else placed.hint("rebalance", *partition)
+        if partition and is_local(self.spark):
+            return spread(placed, partition)
+        cores = self.spark.sparkContext.defaultParallelism
+        lanes = min(cores, _FILES_PER_CORE * cores // len(among)) if partition and among else 1
+        if lanes < 2:
+            return placed.hint("rebalance", *partition)
+        in_lanes = placed.selectExpr("*", f"pmod(xxhash64({self.spec.key[0]}), {lanes}) AS lane")
+        return in_lanes.hint("rebalance", *partition, "lane").drop("lane")
 
     def _sorted(self, placed: DataFrame) -> DataFrame:
         """Sorting by the key lets a read of one symbol skip most of each file."""

@@ -104,7 +104,9 @@ def start_live_timeline(
         return alerts.evaluated_stretches(stretches)
 
     series = thinned(deliveries, ["symbol"]).withColumn("reach", F.lit(MINUTE))
-    return _start_deciding(store, LIVE_TIMELINE, LATE_TIMELINE_BARS, deliveries, series, evaluations, lateness_s, every)
+    return _start_deciding(
+        store, LIVE_TIMELINE, LATE_TIMELINE_BARS, deliveries, series, evaluations, lateness_s, every, _insert_expanded
+    )
 
 
 def start_live_windows(
@@ -212,14 +214,15 @@ def _start_deciding(
     decide: Callable[[DataFrame, Advance], DataFrame],
     lateness_s: int,
     every: str | None,
+    insert: Callable[..., object] = insert_absent,
 ) -> StreamingQuery:
-    """Whenever the horizon has moved, add to `results` what `decide` makes of the reports of the `series`."""
+    """Whenever the horizon has moved, `insert` into `results` what `decide` makes of the reports of the `series`."""
 
     def write(reports: DataFrame, arrived: DataFrame) -> None:
         def add_results() -> None:
             if advance.since < advance.horizon:
                 decided = decide(reports, advance).withColumn("batch_no", F.lit(advance.batch_no))
-                insert_absent(store.table(results), decided, among=f"batch_no = {advance.batch_no}")
+                insert(store.table(results), decided, among=f"batch_no = {advance.batch_no}")
 
         if advance := Advance.of(reports):
             run_together(store.spark, add_results, lambda: _keep_late(store, late, arrived, advance.horizon))

@@ -259,3 +259,12 @@ def test_final_values_are_stored_without_a_working_copy_and_oversized_ones_set_a
     assert sorted(rows(store.read(FINAL_INDICATORS), "value")) == [(1,), (2,), (3,), (5,)]
     assert rows(store.read(schemas.REJECTED_VALUES), "value", "reason") == [(2_000_000, "value_overflow")]
     assert FINAL_INDICATORS not in copied_tables
+
+
+def test_evaluations_are_stored_without_a_working_copy(spark, store, land, copied_tables):
+    sent = series([250, 270, 280, 240, 230])
+    feed = land(batch(1, sent[:3]), batch(2, sent[3:]))
+    live.start_live_timeline(store, feed, rules(spark, {}), lateness_s=0).awaitTermination()
+    stored = rows(store.read(LIVE_TIMELINE).orderBy("first_at"), "value", "state", "batch_no")
+    assert stored == [(250, "normal", 1), (270, "firing", 1), (280, "firing", 2), (240, "normal", 2)]
+    assert LIVE_TIMELINE not in copied_tables

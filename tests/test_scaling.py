@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.operators import joins, reads
 from candlemill.operators.filters import lookback
-from candlemill.schemas import PRICES, WINDOW_BARS
+from candlemill.schemas import PRICES, WINDOW_BARS, TableSpec
 from candlemill.sources.partitions import Partition, day_number
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import NOON, at, bar, files_read, prices, rows, series, shard_of
@@ -100,3 +100,14 @@ def test_a_rows_hour_is_worked_out_once_however_many_hours_are_wanted(spark, sto
     many = table.within(bars, [Partition(), Partition(day + 1, 1), *(Partition(day, hour) for hour in range(15))])
     assert sorted(rows(many, "c")) == [(0,), (1,), (2,), (13,), (99,)]
     assert plan_of(many).count("unix_seconds") == plan_of(one).count("unix_seconds")
+
+
+@pytest.mark.parametrize(("count", "is_shared"), [(100, False), (300_000, True)])
+def test_on_a_cluster_a_large_append_to_one_day_is_shared_by_the_cores(spark, store, monkeypatch, count, is_shared):
+    monkeypatch.setattr("candlemill.sources.table.is_local", lambda _: False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    table = store.table(TableSpec("notes", "note STRING, ts TIMESTAMP", ("note",), "ts"))
+    table.create()
+    table.append(spark.range(count).selectExpr("md5(string(id)) AS note", "timestamp_micros(id) AS ts"))
+    assert table.read().count() == count
+    assert (table.files().count() > 1) == is_shared
