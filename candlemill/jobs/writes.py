@@ -49,8 +49,9 @@ def insert_absent(
 ) -> Partitions:
     """Add the rows whose key is not stored yet, and return the partitions of all `rows`. Each key comes once.
 
-    `among` is a condition that all stored rows with such a key meet. It spares the search the other files.
-    Without one, a Bloom filter of the new keys keeps the other stored rows out of the shuffle.
+    `among` is a condition that all stored rows with such a key meet. It spares the search the other files, and
+    if no row meets it, as on any first attempt, `rows` are not joined at all. Without such a condition, a Bloom
+    filter of the new keys keeps the other stored rows out of the shuffle.
     """
     if not table.exists():
         copy_into(table, rows)
@@ -61,7 +62,7 @@ def insert_absent(
     if partitions:
         stored, key = table.read(partitions), table.spec.key
         rivals = stored.where(among) if among else sift_by_key(stored.select(*key), batch, key).may_name
-        table.append(absent_rows(rivals, batch, key), partitions)
+        table.append(batch if among and rivals.isEmpty() else absent_rows(rivals, batch, key), partitions)
         follow_writes(table, table.read(partitions))
     return partitions
 

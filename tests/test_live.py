@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candlemill import schemas
+from candlemill.jobs import writes
 from candlemill.operators.alerts import alert_timeline, price_transitions, sliding_evaluations, state_runs
 from candlemill.operators.exchanges import ExchangeZones
 from candlemill.operators.indicators import IndicatorSet, calculate_indicators
@@ -268,3 +269,13 @@ def test_evaluations_are_stored_without_a_working_copy(spark, store, land, copie
     stored = rows(store.read(LIVE_TIMELINE).orderBy("first_at"), "value", "state", "batch_no")
     assert stored == [(250, "normal", 1), (270, "firing", 1), (280, "firing", 2), (240, "normal", 2)]
     assert LIVE_TIMELINE not in copied_tables
+
+
+def test_messages_of_a_first_attempt_are_not_joined_with_the_outbox(spark, store, land, monkeypatch):
+    keys, absent_rows = [], writes.absent_rows
+    monkeypatch.setattr(writes, "absent_rows", lambda old, new, key: keys.append(key) or absent_rows(old, new, key))
+    sent = series([250, 270, 280, 240, 230])
+    feed = land(batch(1, sent[:3]), batch(2, sent[3:]))
+    live.start_live_notifications(store, feed, rules(spark, {}), lateness_s=0).awaitTermination()
+    assert sorted(rows(store.read(LIVE_OUTBOX), "batch_no", "status")) == [(1, "firing"), (2, "resolved")]
+    assert LIVE_OUTBOX.key not in keys
