@@ -19,7 +19,7 @@ from candlemill.jobs.writes import keep_newest
 from candlemill.operators.history import with_date
 from candlemill.operators.merge import newest_per_key
 from candlemill.schemas import DAY_ENDS, TableSpec
-from candlemill.session import cached, checkpoint, run_together
+from candlemill.session import cached, checkpoint, run_together, spread
 from candlemill.sources.partitions import Partitions
 from candlemill.sources.store import Store
 
@@ -55,6 +55,7 @@ def absorb_points(store: Store, spec: TableSpec, points: DataFrame, order: str)
     # A day's points from before it is due share one slot, in which only the last is left.
     slots = of_those_days.join(restated, day).unionByName(needed.drop("leads_in"))
     slots = slots.selectExpr(*ends.spec.columns, f"IF({time} >= due_from, {time}, NULL) AS slot")
-    in_view = checkpoint(newest_per_key(slots, [*day, "slot"], order))
+    # The aggregate sorts its input, and a join that turns into a broadcast can leave most of that in one task.
+    in_view = checkpoint(newest_per_key(spread(slots, day), [*day, "slot"], order))
     due = in_view.where("slot IS NOT NULL").select(*spec.key)
     return Restatement(due, stored.partitions_of(due), in_view.drop("slot"))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from candlemill.operators import joins, reads
 from candlemill.operators.filters import lookback
-from candlemill.schemas import PRICES, WINDOW_BARS, TableSpec
+from candlemill.schemas import FEED_BARS, PRICES, WINDOW_BARS, TableSpec
 from candlemill.sources.partitions import Partition, day_number
+from candlemill.streaming import sequences
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import NOON, at, bar, files_read, prices, rows, series, shard_of
 from tests.test_named_queries import QUERIES, definition_of
@@ -111,3 +112,11 @@ def test_on_a_cluster_a_large_append_to_one_day_is_shared_by_the_cores(spark, st
     table.append(spark.range(count).selectExpr("md5(string(id)) AS note", "timestamp_micros(id) AS ts"))
     assert table.read().count() == count
     assert (table.files().count() > 1) == is_shared
+
+
+def test_restated_points_are_sorted_by_many_tasks(spark, store):
+    bars = prices(spark, [sent for number in range(40) for sent in series([1, 2], f"S{number}")])
+    points = sequences.absorb_points(store, FEED_BARS, bars, "ts").points
+    by_task = [count for _, count in rows(points.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(by_task) == 80
+    assert max(by_task) < 40
