@@ -171,7 +171,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All of them end before the first failure is raised, so no write is left running.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # Each wrapper holds one copy of the local properties, in which Spark notes the thread's running query.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

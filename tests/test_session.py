@@ -1,6 +1,7 @@
 """The shared folder, and running actions side by side."""
 
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -38,3 +39,14 @@ def test_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
     assert counted == [3]
+
+
+def test_actions_do_not_see_each_others_local_properties(spark):
+    both_set = Barrier(2, timeout=60)
+
+    def note(name: str) -> str:
+        spark.sparkContext.setLocalProperty("action", name)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("action")
+
+    assert run_together(spark, lambda: note("one"), lambda: note("other")) == ["one", "other"]
