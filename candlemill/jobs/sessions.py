@@ -43,9 +43,10 @@ def restate_sessions(
             values = stack_indicators(by_bar, wanted)
             merged = upsert(stored.may_name.drop("date"), storable_values(values), INDICATOR_KEY, clock)
             current = merged.join(sessions.toDF("day_symbol", "day"), F.expr(is_stale), "left_anti")
+            sizes = dict.fromkeys(partitions, 0) | indicators.sizes_of(by_bar, each=len(wanted.series))
             run_together(
                 store.spark,
-                lambda: indicators.replace(current, partitions, stored.others),
+                lambda: indicators.replace(current, sizes, stored.others),
                 lambda: quarantine_values(store, values, clock),
             )
     follow_restatement(indicators, partitions)

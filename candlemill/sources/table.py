@@ -8,6 +8,7 @@ whole partition at a time. A running query, or a task that is retried, still fin
 from __future__ import annotations
 
 import json
+import math
 import time
 import uuid
 import zlib
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import exprs, literal
+from candlemill.functions.times import HOUR, bucket_number
 from candlemill.schemas import PARTITION_LOG, TableSpec
 from candlemill.session import checkpoint, is_local, run_together, spread
 from candlemill.sources.partitions import (
@@ -55,6 +57,7 @@ WITHOUT_SIDE_FILES = {
 _STATEMENTS_AT_ONCE = 4
 _FEW_ROWS = 100_000
 _FILES_PER_CORE = 4
+_ROWS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -121,6 +124,12 @@ class Table:
             return {Partition()}
         return {Partition(*row) for row in rows.selectExpr(*self._numbers(dated_by)).distinct().collect()}
 
+    def sizes_of(self, rows: DataFrame, each: int = 1) -> dict[Partition, int]:
+        """`partitions_of`, each with its number of rows, where one of `rows` stands for `each` stored ones."""
+        numbers = self._numbers() if self.spec.dated_by else ["int(NULL)"]
+        counts = rows.groupBy(*exprs(*numbers)).count()
+        return {Partition(*place): each * count for *place, count in counts.collect()}
+
     def settle(self, rows: DataFrame) -> tuple[DataFrame, set[Partition]]:
         """Compute `rows` once and for all. The same job observes their partitions, which come with them.
 
@@ -182,12 +191,14 @@ class Table:
         from the table's files. `counted` names numbers or conditions of `rows`. Their sums are returned, with
         the number of rows `copied`. Only the writing tasks add them up, so a retry counts nothing twice.
 
+        If `partitions` comes from `sizes_of`, a large write is shared out by its rows and not by their bytes.
         The action `after` runs beside the write, and the table changes only after it has succeeded.
         """
         if partitions is not None and not partitions:
             return {}
         counts = {name: f"bigint({expression})" for name, expression in (counted or {}).items()}
-        placed = self._dealt(self._placed(rows, counts | {"copied": "0L"}))
+        placed = self._placed(rows, counts | {"copied": "0L"})
+        placed = self._dealt_by_size(placed, partitions) if isinstance(partitions, Mapping) else self._dealt(placed)
         if copied is not None:
             placed = placed.unionByName(self._placed(copied, {"copied": "1L"}), allowMissingColumns=True)
         observation = Observation()
@@ -292,6 +303,19 @@ class Table:
         in_lanes = placed.selectExpr("*", f"pmod(xxhash64({self.spec.key[0]}), {lanes}) AS lane")
         return in_lanes.hint("rebalance", *partition, "lane").drop("lane")
 
+    def _dealt_by_size(self, placed: DataFrame, sizes: Mapping[Partition, int]) -> DataFrame:
+        """Take as many tasks as the rows call for, once they are more than the cores can sort in one go.
+
+        Rebalancing goes by shuffled bytes, and a row takes ten times as many in the writer's sort. Large partitions
+        are cut into lanes by series and hour, which keeps neighbouring rows in one file.
+        """
+        spec, tasks = self.spec, math.ceil(sum(sizes.values()) / _ROWS_PER_TASK)
+        if tasks <= self.spark.sparkContext.defaultParallelism or not spec.dated_by:
+            return self._dealt(placed)
+        piece = ", ".join(bucket_number(name, HOUR) if spec.types[name] == "TIMESTAMP" else name for name in spec.key)
+        lanes = math.ceil(max(sizes.values()) / _ROWS_PER_TASK)
+        return placed.repartition(tasks, *spec.partition_types, F.expr(f"pmod(xxhash64({piece}), {lanes})"))
+
     def _sorted(self, placed: DataFrame) -> DataFrame:
         """Sorting by the key lets a read of one symbol skip most of each file."""
         stored = placed.selectExpr(*self.spec.stored_types)

@@ -6,10 +6,11 @@ from datetime import UTC, datetime
 import pandas as pd
 import pytest
 
-from candlemill.jobs.sessions import load_sessions
+from candlemill.jobs.sessions import load_sessions, restate_sessions
 from candlemill.operators.exchanges import ExchangeZones
-from candlemill.operators.indicators import session_indicators
-from candlemill.schemas import INDICATORS, REJECTED_BARS, REJECTED_VALUES
+from candlemill.operators.indicators import calculate_indicators, session_indicators
+from candlemill.schemas import INDICATORS, PRICES, REJECTED_BARS, REJECTED_VALUES
+from tests.comparison import assert_same_rows
 from tests.frames import at, fetch, prices, rows, series, to_pandas, vendor_rows
 
 ZONES = ExchangeZones("America/New_York", {"E": "Asia/Kolkata", ".QE": "Australia/Sydney"})
@@ -60,3 +61,17 @@ def test_a_late_bar_restates_its_session_on_both_stored_dates_and_no_other(spark
         ("BBB", 3, "ema", first, first, 10),
     ]
     assert [store.read(spec).count() for spec in (REJECTED_BARS, REJECTED_VALUES)] == [1, 20]
+
+
+def test_on_a_cluster_the_tasks_that_write_restated_values_grow_with_the_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("candlemill.sources.table.is_local", lambda _: False)
+    monkeypatch.setattr("candlemill.sources.table._ROWS_PER_TASK", 1000, raising=False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    bars = prices(spark, [sent for number in range(100) for sent in series(range(60), f"S{number}")])
+    store.set_shards(1)
+    store.table(PRICES).replace(bars)
+    restate_sessions(store, bars, at(days=1), ZONES)
+    by_file = rows(store.table(INDICATORS).stored().groupBy("_metadata.file_path").count(), "count")
+    assert max(by_file) < (6000,)
+    expected = calculate_indicators(bars, zones=ZONES)
+    assert_same_rows(store.read(INDICATORS).select(*expected.columns), expected)
