@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from candlemill.functions.sql import exprs
 from candlemill.functions.times import instant
 from candlemill.jobs.loading import Computed
-from candlemill.jobs.writes import insert_absent, write_merge
+from candlemill.jobs.writes import insert_absent, write_merge, write_values
 from candlemill.operators.bloom import sift_by_key
 from candlemill.operators.history import days_of, with_date
 from candlemill.operators.indicators import STANDARD, IndicatorSet
+from candlemill.operators.joins import broadcast_if_small
 from candlemill.operators.merge import Merge, merge_batch, newest_per_key
-from candlemill.schemas import BAR_KEY, INDICATOR_KEY, INDICATORS, LOAD_LEDGER, PENDING_LEDGER, PRICES, SESSION_KEY
+from candlemill.operators.value_merge import ValueMerge, merge_values
+from candlemill.schemas import BAR_KEY, INDICATORS, LOAD_LEDGER, PENDING_LEDGER, PRICES, SESSION_KEY
 from candlemill.session import run_together, scratch_folder
 from candlemill.sources.partitions import Partition
 from candlemill.sources.store import Store
@@ -60,9 +62,13 @@ def _load(store: Store, deliveries: DataFrame, number: int, clock: datetime, wan
     if stopped not in (None, number):
         raise ValueError(f"the load of batch {stopped} was stopped; load it again before batch {number}")
 
-    new_prices = merge_batch(prices.read(partitions), bars, BAR_KEY, clock).settled()
-    values = Computed.of(_whole_days(new_prices, bars), wanted)
-    new_indicators = merge_batch(indicators.read(partitions), values.storable, INDICATOR_KEY, clock).settled()
+    new_prices, days = run_together(
+        store.spark,
+        lambda: merge_batch(prices.read(partitions), bars, BAR_KEY, clock).settled(),
+        lambda: broadcast_if_small(days_of(bars)),
+    )
+    values = Computed.of(_whole_days(new_prices, days), wanted)
+    new_indicators = merge_values(indicators.scan(partitions), values.by_bar, days, wanted)
 
     def keep_counts() -> None:
         if stopped is None:
@@ -71,7 +77,7 @@ def _load(store: Store, deliveries: DataFrame, number: int, clock: datetime, wan
     write_prices = partial(write_merge, prices, new_prices, partitions, after=keep_counts)
     run_together(
         store.spark,
-        lambda: write_merge(indicators, new_indicators, partitions, after=write_prices),
+        lambda: write_values(indicators, new_indicators, partitions, clock, after=write_prices),
         lambda: values.quarantine(store, clock),
     )
     insert_absent(ledger, pending.read(), [Partition()], among=f"batch_no = {number}")
@@ -85,23 +91,22 @@ def _progress(store: Store, number: int) -> tuple[int | None, bool]:
     return last if recorded.get(last, 0) < due else None, number in recorded
 
 
-def _whole_days(merge: Merge, bars: DataFrame) -> DataFrame:
-    """All bars, as the merge leaves them, of each symbol and date that has one of `bars`."""
-    days = days_of(bars)
+def _whole_days(merge: Merge, days: DataFrame) -> DataFrame:
+    """All bars, as the merge leaves them, of each symbol and date of `days`."""
     earlier = sift_by_key(with_date(merge.copied), days, SESSION_KEY).may_name
     nearby = earlier.unionByName(with_date(merge.joined).select(*earlier.columns))
     return nearby.join(days, list(SESSION_KEY), "left_semi")
 
 
-def _entries(prices: Merge, indicators: Merge, number: int, clock: datetime) -> DataFrame:
+def _entries(prices: Merge, indicators: ValueMerge, number: int, clock: datetime) -> DataFrame:
     actions = prices.written.selectExpr("symbol", "deliveries", "action AS on_price").unionByName(
-        indicators.written.selectExpr("symbol", "action AS on_indicator"), allowMissingColumns=True
+        indicators.counts(), allowMissingColumns=True
     )
     counts = exprs(
         "sum(deliveries) AS deliveries",
         *(f"count_if(on_price = '{action}') AS prices_{action}" for action in ("inserted", "revised", "rewritten")),
-        "count_if(on_indicator = 'inserted') AS indicators_inserted",
-        "count_if(on_indicator != 'inserted') AS indicators_updated",
+        "coalesce(sum(inserted), 0) AS indicators_inserted",
+        "coalesce(sum(updated), 0) AS indicators_updated",
     )
     by_symbol = actions.groupBy("symbol").agg(*counts)
     return by_symbol.selectExpr("*", f"{number} AS batch_no", f"{instant(clock)} AS loaded_at")

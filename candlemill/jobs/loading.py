@@ -47,17 +47,21 @@ from candlemill.sources.store import Store
 
 
 class Computed(NamedTuple):
-    """Unrounded indicator `values` that have been computed once and for all, and whether `all_fit` the store."""
+    """Unrounded indicator `values` that have been computed once and for all, and whether `all_fit` the store.
+
+    Values that were computed from whole days also come `by_bar`, with one column per series.
+    """
 
     values: DataFrame
     all_fit: bool
+    by_bar: DataFrame | None = None
 
     @classmethod
     def of(cls, whole_days: DataFrame, wanted: IndicatorSet) -> Computed:
         """The job that computes the values also observes whether they fit."""
         observation, faulty = Observation(), F.expr(f"count_if({has_rejected_value(wanted.series)}) AS faulty")
         by_bar = checkpoint(session_indicators(whole_days, wanted).observe(observation, faulty))
-        return cls(stack_indicators(by_bar, wanted), observation.get["faulty"] == 0)
+        return cls(stack_indicators(by_bar, wanted), observation.get["faulty"] == 0, by_bar)
 
     @property
     def storable(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from candlemill.jobs.latest import follow_writes, followers
 from candlemill.operators.bloom import sift_by_key
 from candlemill.operators.merge import Merge, absent_rows, merge_batch, newest_per_key
+from candlemill.operators.value_merge import ValueMerge
 from candlemill.sources.partitions import Partitions
 from candlemill.sources.table import Table
 
@@ -96,6 +97,16 @@ def write_merge(
     return counts
 
 
+def write_values(
+    table: Table, merge: ValueMerge, partitions: Partitions, clock: datetime, after: Callable[[], object] | None = None
+) -> None:
+    """`write_merge` for the result of `merge_values`. The values of a bar reach their writer as one row."""
+    unshuffled = merge.unfold(table.deal(merge.by_bar), clock).unionByName(merge.copied)
+    table.replace(table.read([]), partitions, unshuffled, None, after)
+    follow_writes(table, merge.unfold(merge.by_bar, clock))
+    log.info("wrote to %d partitions of %s", len(partitions), table.spec.name)
+
+
 def keep_newest(table: Table, rows: DataFrame, order: str, partitions: Partitions | None = None) -> Partitions:
     """Keep for each key the row with the greatest `order`, stored or new, and return the partitions touched."""
     batch = rows.selectExpr(*table.spec.columns)

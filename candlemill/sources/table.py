@@ -145,6 +145,11 @@ class Table:
         """Those of `rows` that the table would keep under the given partitions."""
         return self._placed(rows).where(falls_in(self.spec, partitions)).select(*self.spec.columns)
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` as a write would. Rows made from them without another shuffle can be written as `copied`."""
+        places = partition_columns(self.spec, self.store.shards())
+        return self._dealt(rows.withColumns({name: F.expr(place) for name, place in places.items()}))
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The declared columns, for all partitions or only the given ones."""
         return self.stored(partitions).select(*self.spec.columns)

@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -12,7 +13,7 @@ from candlemill.jobs.loading import Computed
 from candlemill.jobs.setup import bootstrap
 from candlemill.jobs.writes import WriteCounts, insert_absent, upsert_rows
 from candlemill.operators import bloom
-from candlemill.operators.indicators import STANDARD
+from candlemill.operators.indicators import STANDARD, calculate_indicators
 from candlemill.operators.merge import merge_batch, upsert
 from candlemill.schemas import BAR_FEED, BAR_KEY, INDICATORS, LOAD_LEDGER, PENDING_LEDGER, PRICES, REJECTED_VALUES
 from candlemill.session import setting
@@ -152,6 +153,36 @@ def test_the_ledger_loses_and_doubles_no_count_wherever_a_load_stops(spark, stor
     assert set(rows(store.read(PRICES), "updated_at")) == {(NOON,), (at(1),)}
 
 
+def test_a_load_shuffles_one_row_per_bar_and_stores_what_an_upsert_of_each_value_would(spark, store, monkeypatch):
+    store.set_shards(1)
+    sent = series([5] * 20 + list(range(40))) + series([2e6] + [1] * 19, "BIG") + series(range(20), None)
+    named = [("AAA", NOON, "ema", 9), ("AAA", at(1), "ema", 21), ("AAA", at(1), "ema", 21), ("BIG", at(19), "ema", 9)]
+    undefined = [("AAA", at(14), "rsi", 14), ("BIG", NOON, "ema", 9), ("AAA", at(99), "ema", 9)]
+    foreign = [("AAA", NOON, "sma", 20), ("AAA", NOON, None, 9), ("BBB", NOON, "ema", 9), (None, NOON, "ema", 9)]
+    held = [(*key[:3], 7, key[3], at(days=-2), at(days=-1)) for key in named + undefined + foreign]
+    stored = frame(spark, INDICATORS, [*held, ("AAA", at(2), "ema", None, 9)])
+    store.table(INDICATORS).replace(stored)
+    write, shuffled = Table._write, []
+
+    def measure(target, placed):
+        if target.spec == INDICATORS:
+            with setting(spark, "spark.sql.adaptive.enabled", "false"):
+                rehearsal = target._sorted(placed)
+                rehearsal.collect()
+            shuffled.append(shuffled_rows(rehearsal._jdf.queryExecution().executedPlan()))
+        return write(target, placed)
+
+    monkeypatch.setattr(Table, "_write", measure)
+    load_batch(store, frame(spark, BAR_FEED, batch(1, sent)), NOON)
+    assert 0 < sum(shuffled) < len(sent)
+    expected = upsert(stored, calculate_indicators(prices(spark, sent)), INDICATORS.key, NOON).localCheckpoint()
+    assert_same_rows(store.read(INDICATORS), expected.select(*INDICATORS.columns))
+    actions = Counter(rows(expected.where("action != 'untouched'").selectExpr("symbol", "action = 'inserted'")))
+    assert set(rows(store.read(LOAD_LEDGER), "symbol", "indicators_inserted", "indicators_updated")) == {
+        (symbol, actions[symbol, True], actions[symbol, False]) for symbol in ("AAA", "BIG", None)
+    }
+
+
 def test_a_key_in_a_wider_type_still_meets_its_stored_row(spark):
     def values(period: str, value: int):
         row = f"'AAA' AS symbol, timestamp_seconds(0) AS ts, 'ema' AS indicator_type, {period} AS period"
