@@ -7,25 +7,29 @@ a stop, no minute that still has to be checked can see a bar from its future.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from candlemill.functions.numbers import fits_indicator
 from candlemill.functions.sql import exprs
 from candlemill.functions.times import MINUTE, as_utc, instant
 from candlemill.jobs.alerting import DEFAULT_RECEIVER, report_news
 from candlemill.jobs.loading import quarantine_values, quarantine_vendor_rows
 from candlemill.jobs.writes import upsert_rows
 from candlemill.operators.alerts import oldest_in_reach
-from candlemill.operators.arrivals import evaluations_as_known
+from candlemill.operators.arrivals import FIRST_SEEN, evaluations_as_known
 from candlemill.operators.filters import since_earliest, time_range
-from candlemill.operators.indicators import session_indicators, stack_indicators
+from candlemill.operators.indicators import STANDARD, session_indicators, stack_indicators
 from candlemill.operators.joins import broadcast_if_small
 from candlemill.operators.merge import absent_rows, newest_per_key
-from candlemill.operators.normalize import newest_bars, storable_values
+from candlemill.operators.normalize import has_rejected_value, newest_bars, storable_values
 from candlemill.operators.rule_versions import series_points
 from candlemill.schemas import (
+    BAR_KEY,
+    BAR_VALUES,
     INDICATORS,
     LOADED_FETCHES,
     MONITOR_OUTBOX,
@@ -33,16 +37,19 @@ from candlemill.schemas import (
     MONITOR_STATUSES,
     POINT_FETCHES,
     PRICES,
-    TableSpec,
 )
-from candlemill.session import checkpoint, run_together
+from candlemill.session import checkpoint, run_together, staged
 from candlemill.sources.store import Store
 
-_LOAD = ("known_at", "fetch_id")
+_LOAD = ("known_at", "fetch_id", "turn")
 
 
 class _Waiting(NamedTuple):
-    """The `fetches` that are not loaded yet, their `vendor_rows`, and the `bars` and indicator `values` of each."""
+    """The `fetches` that are not loaded yet, their `vendor_rows`, and the `bars` and indicator `values` of each.
+
+    A fetch's `turn` rises in the order of the loads. Unlike a pair of time and id, it lets aggregates pick the last
+    version without sorting. `values` has one row per bar of a fetch, and one unrounded column per series.
+    """
 
     fetches: DataFrame
     vendor_rows: DataFrame
@@ -70,7 +77,8 @@ def load_and_alert(
 
     def due_by(minute: int) -> DataFrame:
         due = landed.where(f"known_at <= timestamp_seconds({minute * MINUTE}L)")
-        return broadcast_if_small(absent_rows(store.read(LOADED_FETCHES), due, LOADED_FETCHES.key))
+        in_order = absent_rows(store.read(LOADED_FETCHES), due, LOADED_FETCHES.key).orderBy("known_at", "fetch_id")
+        return broadcast_if_small(in_order.selectExpr("*", "monotonically_increasing_id() AS turn"))
 
     now = math.floor(as_utc(clock).timestamp() / MINUTE)
     first = math.ceil(as_utc(start).timestamp() / MINUTE) if start else now
@@ -88,13 +96,34 @@ def load_and_alert(
 
 def _waiting(fetches: DataFrame, vendor_rows: DataFrame) -> _Waiting:
     due = vendor_rows.join(fetches.select(*_LOAD), "fetch_id")
-    bars = checkpoint(newest_bars(due, within=_LOAD))
-    by_bar = checkpoint(session_indicators(bars, within=_LOAD))
-    return _Waiting(fetches, due, bars, stack_indicators(by_bar, keep=_LOAD))
+    bars = staged(newest_bars(due, within=_LOAD).select(*_LOAD, *BAR_KEY, *BAR_VALUES), "fetched-bars")
+    values = staged(session_indicators(bars, within=_LOAD).drop("date"), "fetched-values")
+    return _Waiting(fetches, due, bars, values)
+
+
+def _last_of_each_series(values: DataFrame, keys: Sequence[str], order: str, detail: str) -> DataFrame:
+    """For each group, every series' storable value of the greatest `order`, and that row's column `detail`."""
+    picks = (
+        f"max_by({column}, IF({fits_indicator(name)}, {order}, NULL)) AS {picked}"
+        for name in STANDARD.series
+        for column, picked in ((name, name), (detail, f"{name}_{detail}"))
+    )
+    return values.groupBy(*keys).agg(*exprs(*picks))
+
+
+def _stacked(last: DataFrame, keep: Sequence[str], detail: str) -> DataFrame:
+    """`_last_of_each_series` in the stored format."""
+    series = STANDARD.series
+    cells = ", ".join(f"'{kind}', {name}, {period}, {name}_{detail}" for name, (kind, period) in series.items())
+    stacked = f"stack({len(series)}, {cells}) AS (indicator_type, value, period, {detail})"
+    return storable_values(last.selectExpr(*keep, stacked))
 
 
 def _points(store: Store, waiting: _Waiting, rules: DataFrame, minutes: range, clock: datetime) -> DataFrame:
-    """The stored points that a rule can still see in the `minutes`, and every version that the fetches bring."""
+    """The stored points that a rule can still see in the `minutes`, and the fetched ones that it can come to see.
+
+    Of the points of a series that one fetch makes known in the same minute, no check sees any but the newest.
+    """
     oldest = oldest_in_reach(f"timestamp_seconds({minutes.start * MINUTE}L)")
     bars, values, origins = (
         since_earliest(time_range(store.scan(spec), end=clock), rules, oldest)
@@ -102,21 +131,35 @@ def _points(store: Store, waiting: _Waiting, rules: DataFrame, minutes: range, c
     )
     key = list(POINT_FETCHES.key)
     stored = series_points(bars, values).join(origins.select(*key, "fetch_id").hint("merge"), key, "left")
-    fetched = series_points(waiting.bars, storable_values(waiting.values), _LOAD)
+    sighting, minute = [*_LOAD, "symbol", "minute"], f"{FIRST_SEEN} AS minute"
+    closes = newest_per_key(waiting.bars.selectExpr(*_LOAD, *BAR_KEY, "c", minute), sighting, "ts")
+    newest = _last_of_each_series(waiting.values.selectExpr("*", minute), sighting, "ts", "ts")
+    fetched = series_points(closes, _stacked(newest, sighting, "ts"), _LOAD)
     return fetched.unionByName(stored, allowMissingColumns=True)
 
 
 def _load(store: Store, waiting: _Waiting, clock: datetime) -> None:
-    def upsert_last(spec: TableSpec, versions: DataFrame) -> None:
-        upsert_rows(store.table(spec), newest_per_key(versions, spec.key, f"struct({', '.join(_LOAD)})"), clock)
-
-    values = storable_values(waiting.values)
+    prices, indicators, origins = map(store.table, (PRICES, INDICATORS, POINT_FETCHES))
+
+    def upsert_last_versions() -> None:
+        (bars, with_bars), (by_bar, with_values) = run_together(
+            store.spark,
+            lambda: prices.settle(newest_per_key(waiting.bars, BAR_KEY, "turn").drop("known_at", "turn")),
+            lambda: indicators.settle(_last_of_each_series(waiting.values, BAR_KEY, "turn", "fetch_id")),
+        )
+        values = _stacked(by_bar, BAR_KEY, "fetch_id")
+        run_together(
+            store.spark,
+            lambda: upsert_rows(prices, bars, clock, with_bars),
+            lambda: upsert_rows(indicators, values, clock, with_values),
+            lambda: upsert_rows(origins, series_points(bars, values, ["fetch_id"]), clock, with_bars),
+        )
+
+    oversized = stack_indicators(waiting.values.where(has_rejected_value(STANDARD.series)))
     run_together(
         store.spark,
-        lambda: upsert_last(PRICES, waiting.bars),
-        lambda: upsert_last(INDICATORS, values),
-        lambda: upsert_last(POINT_FETCHES, series_points(waiting.bars, values, _LOAD)),
+        upsert_last_versions,
         lambda: quarantine_vendor_rows(store, waiting.vendor_rows),
-        lambda: quarantine_values(store, waiting.values, clock),
+        lambda: quarantine_values(store, oversized, clock),
     )
     store.table(LOADED_FETCHES).append(waiting.fetches.selectExpr("*", f"{instant(clock)} AS loaded_at"))

@@ -17,6 +17,9 @@ from candlemill.operators.joins import lookup_join
 from candlemill.operators.rule_versions import SERIES, with_series
 from candlemill.session import checkpoint
 
+# The first minute since 1970 at which a check can see a point.
+FIRST_SEEN = next_boundary_number("greatest(ts, known_at)", MINUTE)
+
 _VIEW = (*SERIES, "lookback_s")
 
 
@@ -28,7 +31,7 @@ def evaluations_as_known(rules: DataFrame, points: DataFrame, minutes: range) ->
     `value_ts` and `fetch_id` of its point.
     """
     rules = checkpoint(with_series(alerts.active(rules)))
-    minute = f"greatest({next_boundary_number('greatest(ts, known_at)', MINUTE)}, {minutes.start}L) AS minute"
+    minute = f"greatest({FIRST_SEEN}, {minutes.start}L) AS minute"
     arrivals = (
         lookup_join(points, rules.select(*SERIES).distinct(), SERIES, "left_semi")
         .selectExpr(*SERIES, "struct(ts AS value_ts, known_at, fetch_id, value) AS point", minute)
