@@ -7,7 +7,7 @@ split and dated alike share their partitions, so one table's answer serves for t
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -108,11 +108,17 @@ def write_values(
 
 
 def keep_newest(table: Table, rows: DataFrame, order: str, partitions: Partitions | None = None) -> Partitions:
-    """Keep for each key the row with the greatest `order`, stored or new, and return the partitions touched."""
+    """Keep for each key the row with the greatest `order`, stored or new, and return the partitions touched.
+
+    Picking them may take a sort. If `partitions` has the sizes of stored and new rows, that is shared out by rows.
+    """
     batch = rows.selectExpr(*table.spec.columns)
     if partitions is None and table.exists():
         partitions = table.partitions_of(batch)
-    table.replace(newest_per_key(table.read(partitions).unionByName(batch), table.spec.key, order), partitions)
+    versions = table.read(partitions).unionByName(batch)
+    if isinstance(partitions, Mapping):
+        versions = table.share_out(versions, partitions)
+    table.replace(newest_per_key(versions, table.spec.key, order), partitions)
     follow_writes(table, table.read(partitions))
     return table.partitions() if partitions is None else partitions
 

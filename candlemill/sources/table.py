@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.sql import exprs, literal
 from candlemill.functions.times import HOUR, bucket_number
 from candlemill.schemas import PARTITION_LOG, TableSpec
-from candlemill.session import checkpoint, is_local, run_together, spread
+from candlemill.session import checkpoint, is_local, run_together, spread, useful_partitions
 from candlemill.sources.partitions import (
     Partition,
     Partitions,
@@ -150,6 +150,11 @@ class Table:
         places = partition_columns(self.spec, self.store.shards())
         return self._dealt(rows.withColumns({name: F.expr(place) for name, place in places.items()}))
 
+    def share_out(self, rows: DataFrame, sizes: Mapping[Partition, int]) -> DataFrame:
+        """Ahead of a sort, shuffle `rows` by the key into as many tasks as their `sizes` call for, unless few."""
+        tasks = math.ceil(sum(sizes.values()) / _ROWS_PER_TASK)
+        return rows.repartition(max(tasks, useful_partitions(rows)), *self.spec.key) if tasks > 1 else rows
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The declared columns, for all partitions or only the given ones."""
         return self.stored(partitions).select(*self.spec.columns)

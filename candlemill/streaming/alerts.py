@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import HOUR, bucket_number, shift
 from candlemill.jobs.alerting import not_trimmed
-from candlemill.jobs.writes import keep_newest, restate
+from candlemill.jobs.writes import keep_newest
 from candlemill.operators import alerts
 from candlemill.operators.alerts import PRICE_SERIES, STANDARD_LOOKBACK_S, STANDARD_THRESHOLD
 from candlemill.operators.quality import OUTAGE_SECONDS, closed_outages, open_outages, outage_landmarks
@@ -63,8 +63,8 @@ def start_alert_transitions(
         points = alerts.reachable_points(rules, closes, PRICE_SERIES)
         restated = absorb_points(store, RULE_POINTS, points, "struct(ts, updated_at, value)")
         changes = not_trimmed(store, TRANSITION_OUTBOX, alerts.status_changes(rules, restated.points, PRICE_SERIES))
-        fresh = changes.join(restated.due, restated.due.columns, "left_semi")
-        restate(store.table(TRANSITION_OUTBOX), fresh, restated.due, restated.partitions)
+        outbox = store.table(TRANSITION_OUTBOX)
+        outbox.replace(restated.applied(outbox, changes), restated.partitions)
 
     return start_stream(store, TRANSITION_OUTBOX.name, bars, absorb, every)
 
@@ -82,10 +82,9 @@ def start_feed_outages(
 
     def absorb(batch: DataFrame) -> None:
         restated = absorb_points(store, FEED_BARS, outage_landmarks(batch, seconds), "ts")
-        outages, due = store.table(FEED_OUTAGES), restated.due.withColumnRenamed("ts", "resumed_ts")
-        kept = outages.read(restated.partitions).join(due, due.columns, "left_anti")
-        ended = closed_outages(restated.points, seconds).join(due, due.columns, "left_semi")
+        outages = store.table(FEED_OUTAGES)
+        ended = restated.applied(outages, closed_outages(restated.points, seconds))
         still_open = open_outages(store.read(DAY_ENDS[FEED_BARS]), seconds)
-        outages.replace(kept.unionByName(ended).unionByName(still_open), {*restated.partitions, Partition()})
+        outages.replace(ended.unionByName(still_open), {*restated.partitions, Partition()})
 
     return start_stream(store, FEED_OUTAGES.name, bars, absorb, every)

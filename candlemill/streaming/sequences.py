@@ -8,6 +8,7 @@ own day or from a small table of every day's last point.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,16 +23,29 @@ from candlemill.schemas import DAY_ENDS, TableSpec
 from candlemill.session import cached, checkpoint, run_together, spread
 from candlemill.sources.partitions import Partitions
 from candlemill.sources.store import Store
+from candlemill.sources.table import Table
 
 
 @dataclass(frozen=True)
 class Restatement:
-    """The series and times whose output is `due` again, their hourly `partitions`, and the `points` that this takes."""
+    """The series' `days` whose output is due again, its hourly `partitions`, and the `points` that this takes.
 
-    due: DataFrame
+    A day is due from its time `since` on, so output is matched with one row per series and day, not with every point.
+    """
+
+    days: DataFrame
     partitions: Partitions
     points: DataFrame
 
+    def applied(self, output: Table, fresh: DataFrame) -> DataFrame:
+        """What `output` is to hold in the `partitions`: the `fresh` rows that are due, and its own that are not."""
+        time, due = output.spec.dated_by, self.days.toDF(*(f"due_{name}" for name in self.days.columns))
+        same_day = [f"{name} = due_{name}" for name in self.days.columns if name != "since"]
+        is_due = F.expr(" AND ".join([*same_day, f"{time} >= due_since"]))
+        kept = with_date(output.read(self.partitions), time).join(due, is_due, "left_anti")
+        restated = with_date(fresh.select(*output.spec.columns), time).join(due, is_due, "left_semi")
+        return kept.unionByName(restated).drop("date")
+
 
 def absorb_points(store: Store, spec: TableSpec, points: DataFrame, order: str) -> Restatement:
     """Merge `points` into their table and tell what has to be restated. `order` starts with the time."""
@@ -39,7 +53,7 @@ def absorb_points(store: Store, spec: TableSpec, points: DataFrame, order: str)
     *series, time = spec.key
     day = [*series, "date"]
     with cached(with_date(points, time).select(*ends.spec.columns)) as batch:
-        run_together(store.spark, lambda: keep_newest(stored, batch, order), lambda: keep_newest(ends, batch, order))
+        _keep_points(stored, ends, batch, order)
         touched = batch.groupBy(*day).agg(F.min(time).alias("first_new"))
         follows = f"lag(first_new) {over(series, 'date')} IS NOT NULL"
         marked = ends.read().join(touched, day, "left").selectExpr(
@@ -57,5 +71,16 @@ def absorb_points(store: Store, spec: TableSpec, points: DataFrame, order: str)
     slots = slots.selectExpr(*ends.spec.columns, f"IF({time} >= due_from, {time}, NULL) AS slot")
     # The aggregate sorts its input, and a join that turns into a broadcast can leave most of that in one task.
     in_view = checkpoint(newest_per_key(spread(slots, day), [*day, "slot"], order))
-    due = in_view.where("slot IS NOT NULL").select(*spec.key)
-    return Restatement(due, stored.partitions_of(due), in_view.drop("slot"))
+    hours = stored.partitions_of(in_view.where("slot IS NOT NULL"))
+    return Restatement(restated.withColumnRenamed("due_from", "since"), hours, in_view.drop("slot"))
+
+
+def _keep_points(stored: Table, ends: Table, batch: DataFrame, order: str) -> None:
+    """Both tables sort the batch, which may be a whole backlog, so the rows are counted first to size their tasks."""
+    new = stored.sizes_of(batch)
+    sizes = Counter(new) + Counter(stored.rows_by_partition(stored.stored(new)))
+    run_together(
+        stored.spark,
+        lambda: keep_newest(stored, batch, order, sizes or None),
+        lambda: keep_newest(ends, stored.share_out(batch, new), order),
+    )

@@ -120,3 +120,24 @@ def test_restated_points_are_sorted_by_many_tasks(spark, store):
     by_task = [count for _, count in rows(points.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
     assert sum(by_task) == 80
     assert max(by_task) < 40
+
+
+def test_restated_output_is_matched_with_days_and_not_with_every_point(spark, store):
+    output = store.table(WINDOW_BARS)
+    earlier = prices(spark, series([1] * 50) + series([1, 1], "AAA", at(days=3), 86_400) + series([1], "BBB"))
+    output.replace(earlier)
+    sequences.absorb_points(store, FEED_BARS, earlier, "ts")
+    restated = sequences.absorb_points(store, FEED_BARS, prices(spark, [bar("AAA", at(10), 2)]), "ts")
+    assert sorted(rows(restated.days, "symbol", "since")) == [("AAA", at(10)), ("AAA", at(days=3, hours=-12))]
+    output.replace(restated.applied(output, earlier.selectExpr("* EXCEPT (c)", "2 AS c")), restated.partitions)
+    assert rows(output.read().orderBy("symbol", "ts"), "c") == [(1,)] * 10 + [(2,)] * 41 + [(1,)] * 2
+
+
+def test_on_a_cluster_the_tasks_that_write_a_streams_points_grow_with_the_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("candlemill.sources.table.is_local", lambda _: False)
+    monkeypatch.setattr("candlemill.sources.table._ROWS_PER_TASK", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    for sent in ([item for number in range(200) for item in series([1] * 10, f"S{number}")], series([1])):
+        sequences.absorb_points(store, FEED_BARS, prices(spark, sent), "ts")
+        assert max(rows(store.table(FEED_BARS).stored().groupBy("_metadata.file_path").count(), "count")) < (600,)
+    assert store.read(FEED_BARS).count() == 2001
